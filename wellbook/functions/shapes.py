@@ -1,0 +1,25 @@
+"""Expressions that name columns and turn wide rows into long ones."""
+
+from collections.abc import Callable, Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wellbook.fluids import GAS, OIL, Fluid
+
+
+def named(columns: Mapping[str, Any]) -> list[Column]:
+    """Alias each column with its key; other values become literals."""
+    return [F.lit(value).alias(name) for name, value in columns.items()]
+
+
+def one_row_each(variants: Iterable[Mapping[str, Any]]) -> Column:
+    """Generate one row per variant, in one pass; all variants name the same columns."""
+    return F.inline(F.array(*[F.struct(*named(variant)) for variant in variants]))
+
+
+def by_fluid(value: Callable[[Fluid], Any], column: str = "fluid") -> Column:
+    """Pick ``value(fluid)`` for the fluid that ``column`` names; null for any other name."""
+    name = F.col(column)
+    return F.when(name == OIL.name, value(OIL)).when(name == GAS.name, value(GAS))
