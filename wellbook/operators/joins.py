@@ -6,24 +6,33 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.session import max_broadcast_rows
+from wellbook.session import max_broadcast_rows, max_group_rows
+from wellbook.storage.scratch import materialize
 
-_SALTS = 16
+# A key outside the 1,000 most frequent holds under 0.1% of the rows and needs no salt.
+_SALTED_KEYS = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a narrow table with one row per key, where one key may hold most of the rows.
 
-    The table is counted, so it should be stored or materialized. A small one is broadcast. A
-    large one is joined on the key and a salt. The salt spreads a hot key, and it keeps later
-    steps from relying on the join's partitioning, which lets adaptive execution split it further.
+    The table is counted, so it should be stored or materialized. A small one is broadcast. With a
+    large one the frequent keys are salted, each in proportion to its rows. ``how`` is an inner or
+    any left join.
     """
-    if table.count() <= max_broadcast_rows(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(on), how)
+    spark, on = rows.sparkSession, list(on)
+    if table.count() <= max_broadcast_rows(spark):
+        return rows.join(F.broadcast(table), on, how)
+
+    salts = F.ceil(F.count("*") / max_group_rows(spark)).cast("int").alias("_salts")
+    frequent = rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1)
+    hot = F.broadcast(materialize(frequent.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
+    spread = F.coalesce("_salts", F.lit(1))
     # Salting by input partition spreads even identical rows, and repeats exactly on a retry.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    salted = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % spread)
+    copies = table.join(hot, on, "left")
+    copies = copies.select(*table.columns, F.explode(F.sequence(F.lit(0), spread - 1)).alias("_salt"))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salts", "_salt")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.plans.audit import baseline, snapshots
+from wellbook.plans.warehouse.entities import AREA
 from wellbook.plans.warehouse.facts import FACT_KEY
 from wellbook.plans.warehouse.models import Models
 from wellbook.settings import DEFAULTS, Settings
@@ -59,6 +60,23 @@ def anchor_reconcile(
     return baseline.reconcile_anchors(baseline.accepted_baseline(models.prior), models.volume_panel)
 
 
+def correction_review(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Say for each reviewed correction whether it can be applied to the baseline, or why not."""
+    revision = _corrected(Models(Tables(spark, data_dir), settings))
+    return revision.verdicts("correction_id", "well_id", "period", "company_id", "area_id")
+
+
+def transfer_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Say for each restatement whether it can be transferred between areas, or why not."""
+    models = Models(Tables(spark, data_dir), settings, [AREA])
+    transitions = snapshots.dimension_transitions(models.prior.fact, models.fact)
+    revision = baseline.transfer(baseline.accepted_baseline(models.prior), transitions)
+    ids = ["old_company_id", "new_company_id", "old_area_id", "new_area_id"]
+    return revision.verdicts("period", *ids, "well_months")
+
+
 def apply_corrections(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from wellbook.functions.numbers import or_zero
 from wellbook.plans.ingest import landing
 from wellbook.plans.ingest.price_snapshot import load_prices, prepare_prices, price_snapshot
-from wellbook.plans.ingest.review import REVIEW_COLUMNS, Downloads, well_month_census
+from wellbook.plans.ingest.review import (
+    FEED_YEAR,
+    REVIEW_COLUMNS,
+    Downloads,
+    files_to_land,
+    well_month_census,
+)
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.sources.price_html import read_pages, trusted_pages
 from wellbook.sources.tables import Tables
@@ -32,6 +38,15 @@ def source_file_review(
     return downloads.review(well_month_census(downloads.records())).select(*REVIEW_COLUMNS)
 
 
+def source_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Preview a landing: the files that it would take, with their hashes and rows per month."""
+    downloads = Downloads.of(Tables(spark, data_dir), settings)
+    chosen = files_to_land(downloads.review(well_month_census(downloads.findings)))
+    described = [*FEED_YEAR, "file_id", "source_sha256", "extracted_at", "year_rows"]
+    months = F.inline("month_rows").alias("period", "row_count")
+    return landing.file_manifest(downloads, chosen).select(*described, months)
+
+
 def history_landing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from wellbook.operators.digests import line_digests
 from wellbook.operators.joins import lookup
 from wellbook.operators.ordered import top_rows
 from wellbook.settings import Settings
-from wellbook.sources.declaration_csv import read_layouts, read_records
+from wellbook.sources.declaration_csv import BAD_HEADER, read_layouts, read_records
 from wellbook.sources.tables import Tables, spread
 from wellbook.storage.scratch import materialize
 
@@ -60,8 +60,7 @@ class Downloads:
         repeated = sound.groupBy(*grain).agg(F.min("line_no").alias("first"), F.count("*").alias("n"))
         marked = lookup(self.findings, materialize(repeated.where("n > 1")), grain, "left")
         reason = F.coalesce("fault", F.when(F.col("line_no") > F.col("first"), "duplicate_grain"))
-        bad = marked.select("file_id", "line_no", reason.alias("reason")).dropna(subset="reason")
-        bad = bad.join(self.layouts.dropna(subset="width"), "file_id", "left_semi")
+        bad = marked.where(reason != BAD_HEADER).select("file_id", "line_no", reason.alias("reason"))
         texts = lookup(self.lines, materialize(bad), ["file_id", "line_no"])
         return texts.select("file_id", "line_no", "reason", "record_text")
 

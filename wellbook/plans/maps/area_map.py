@@ -43,6 +43,14 @@ class AreaMap:
         mapped = self.areas.where(F.col("status") == "mapped")
         return mapped.select("area_id", "anchor_lon", "anchor_lat")
 
+    def overview(self) -> DataFrame:
+        """Give the extent of all matched polygons, and how many of the areas are mapped."""
+        return self.areas.agg(
+            F.count("*").alias("area_count"),
+            F.count_if(F.col("status") == "mapped").alias("mapped_count"),
+            *[extreme(name).alias(name) for name, extreme in _EXTENT.items()],
+        )
+
     def containment(self) -> DataFrame:
         """Pair each anchor with every feature that contains it; foreign ones are overlaps."""
         anchor = geometry.point(to_grid(F.col("anchor_lon")), to_grid(F.col("anchor_lat")))
@@ -86,17 +94,12 @@ class AreaMap:
         draft = files.draft_of(folder)
         unmatched = self.areas.where(F.col("status") == "unmatched").select("area_id", "area_name")
         rejected = self.features.where(F.col("status") != "ok").drop("parts")
-        summary = self.areas.agg(
-            F.count("*").alias("area_count"),
-            F.count_if(F.col("status") == "mapped").alias("mapped_count"),
-            *[extreme(name).alias(name) for name, extreme in _EXTENT.items()],
-        )
         in_parallel(
             spark,
             lambda: write_json_lines(self.geojson(), f"{draft}/features"),
             lambda: write_json_lines(unmatched, f"{draft}/unmatched"),
             lambda: write_json_lines(rejected, f"{draft}/rejected"),
-            lambda: files.write_json(spark, f"{draft}/map.json", summary.first().asDict()),
+            lambda: files.write_json(spark, f"{draft}/map.json", self.overview().first().asDict()),
         )
         files.publish(spark, draft, folder)
 

@@ -38,6 +38,12 @@ def area_map_compile(
     return area_map.areas
 
 
+def geometry_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give the extent that a view of the whole map needs, and how many areas it shows."""
+    _, area_map = _mapped_areas(Tables(spark, data_dir), settings)
+    return area_map.overview()
+
+
 def anchor_containment(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -40,6 +40,15 @@ def source_monitor_run(
     return monitor.run(tables["source_files"], tables["source_lines"], pages)
 
 
+def monitor_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Bring the monitor up to date with the downloads, and list every alert that it has raised."""
+    folder = out_dir or scratch_folder(spark, "monitor")
+    source_monitor_run(spark, data_dir, settings, folder)
+    return SourceMonitor(spark, settings, folder).events.read()
+
+
 def monitor_bootstrap(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:

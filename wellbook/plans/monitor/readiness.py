@@ -149,7 +149,8 @@ def _with_prices_on_arrival(pending: DataFrame, pages: DataFrame, settings: Sett
         ]
     )
     # Pages have no observation id, so they come before the observations of the same instant.
-    timeline = OrderedGroups(moments, [], ["at", F.asc_nulls_first("observation_id"), "page_id"])
+    order = ["at", F.asc_nulls_first("observation_id"), "page_id"]
+    timeline = OrderedGroups(moments.withColumn("clock", F.lit("UTC")), ["clock"], order)
     last_pages = {name: (F.max, F.when(F.col("product") == name, F.col("page"))) for name in FLUID_NAMES}
     informed = timeline.with_earlier(timeline.rows, **last_pages).dropna(subset="observation_id")
     is_priced = all_of(F.array_contains(f"{name}.months", F.col("period")) for name in FLUID_NAMES)

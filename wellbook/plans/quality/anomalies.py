@@ -1,4 +1,4 @@
-"""Listings of suspect declarations and facts, for a person to look into."""
+"""Listings of suspect declarations, prices and facts, for a person to look into."""
 
 from collections.abc import Sequence
 
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import in_window
 from wellbook.functions.numbers import finite_or_null, is_finite
-from wellbook.functions.rules import first_label, holds
+from wellbook.functions.rules import fails, first_label, holds
 from wellbook.functions.shapes import one_row_each
 from wellbook.operators.checks import repeated_keys
 from wellbook.operators.joins import lookup, stack
 from wellbook.plans.warehouse.entities import per_legal_entity
+from wellbook.plans.warehouse.prices import provenance_requirements, validity_requirements
 from wellbook.settings import MonthWindow, Settings
 from wellbook.sources.schemas import in_scope, is_amendment
 from wellbook.storage.scratch import materialize
@@ -53,6 +54,18 @@ def negative_volumes(declarations: DataFrame, settings: Settings) -> DataFrame:
     ).distinct()
 
 
+def price_violations(prices: DataFrame, settings: Settings) -> DataFrame:
+    """Count, per product and month, the quotes that fail each validity or provenance rule."""
+    requirements = validity_requirements() | provenance_requirements(settings)
+    failed = F.array(*[F.when(fails(is_met), name) for name, is_met in requirements.items()])
+    violations = prices.select(
+        "product",
+        F.col("periodo").alias("period"),
+        F.explode(F.array_compact(failed)).alias("requirement"),
+    )
+    return violations.groupBy(*violations.columns).agg(F.count("*").alias("failing_quotes"))
+
+
 def duplicate_keys(declarations: DataFrame) -> DataFrame:
     """List well-months declared more than once, telling replayed rows from real versions.
 

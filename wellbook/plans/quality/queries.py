@@ -75,6 +75,11 @@ def negative_volume_review(
     return anomalies.negative_volumes(Tables(spark, data_dir)["declarations"], settings)
 
 
+def price_contract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Name every validity or provenance requirement that a loaded benchmark quote fails."""
+    return anomalies.price_violations(Tables(spark, data_dir)["reference_prices"], settings)
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find well-months declared more than once, and tell replayed rows from real amendments."""
     return anomalies.duplicate_keys(Tables(spark, data_dir)["declarations"])

@@ -41,6 +41,8 @@ _ATTRIBUTES = {
     "row_id": "row_id",
 }
 MEASURES = list(_MEASURES)
+STAGED_FIELDS = [*_ATTRIBUTES.values(), *_MEASURES.values()]
+STAGED_FIELDS += ["periodo", "rectificado", "formacion", "tipo_de_recurso"]
 
 
 def period_matches_key() -> Column:

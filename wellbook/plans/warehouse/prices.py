@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wellbook.fluids import FLUIDS, GAS, OIL
 from wellbook.functions.calendar import in_window, utc_date
 from wellbook.functions.numbers import finite_or_null, is_finite
-from wellbook.functions.rules import fails, first_label, holds
+from wellbook.functions.rules import all_of, fails, first_label, holds
 from wellbook.functions.shapes import by_fluid, named, one_row_each
 from wellbook.functions.text import matches
 from wellbook.operators.checks import repeated_keys
@@ -17,35 +17,41 @@ VALIDITY_COLUMNS = """
 """.split()
 
 
-def price_is_valid() -> Column:
-    """Test for a positive USD quote up to its cutoff, in its product's benchmark and unit."""
+def validity_requirements() -> dict[str, Column]:
+    """Name what a quote must satisfy before anything is valued with it."""
     price, unit = F.col("price"), F.col("price_unit")
     unit_fits = {OIL: unit == OIL.price_unit, GAS: matches(unit, f"(?i){GAS.price_unit}")}
-    fits_product = by_fluid(
-        lambda fluid: (F.col("benchmark") == fluid.benchmark)
-        & unit_fits[fluid]
-        & F.col("energy_basis").eqNullSafe(fluid.energy_basis),
-        "product",
-    )
-    return holds(
-        is_finite(price)
-        & (price > 0)
-        & (F.col("currency") == "USD")
-        & (F.col("periodo") <= F.col("accepted_cutoff"))
-        & fits_product
-    )
+    basis = F.col("energy_basis")
+    return {
+        "positive_price": is_finite(price) & (price > 0),
+        "in_usd": F.col("currency") == "USD",
+        "within_cutoff": F.col("periodo") <= F.col("accepted_cutoff"),
+        "product_benchmark": F.col("benchmark") == by_fluid(lambda f: f.benchmark, "product"),
+        "product_unit": by_fluid(unit_fits.get, "product"),
+        "product_energy_basis": by_fluid(lambda f: basis.eqNullSafe(f.energy_basis), "product"),
+    }
+
+
+def provenance_requirements(settings: Settings) -> dict[str, Column]:
+    """Name what a quote must satisfy to be traceable to the page that it came from."""
+    return {
+        "source_hash": matches(F.col("source_sha256"), "[0-9a-f]{64}"),
+        "snapshot_id": F.col("snapshot_id") == F.col("source_sha256"),
+        "source_url": F.col("source_url") == F.concat(F.lit(settings.price_source_url), "product"),
+        "month_start": F.dayofmonth("periodo") == 1,
+        "released_before_retrieval": F.col("source_updated_at") <= utc_date("retrieved_at"),
+        "retrieved_before_now": F.col("retrieved_at") <= settings.now,
+    }
+
+
+def price_is_valid() -> Column:
+    """Test all :func:`validity_requirements`; an unknown result fails."""
+    return holds(all_of(validity_requirements().values()))
 
 
 def provenance_is_sound(settings: Settings) -> Column:
-    """Test that a quote names its source page and was released, then retrieved, before now."""
-    return holds(
-        matches(F.col("source_sha256"), "[0-9a-f]{64}")
-        & (F.col("snapshot_id") == F.col("source_sha256"))
-        & (F.col("source_url") == F.concat(F.lit(settings.price_source_url), "product"))
-        & (F.dayofmonth("periodo") == 1)
-        & (F.col("source_updated_at") <= utc_date("retrieved_at"))
-        & (F.col("retrieved_at") <= settings.now)
-    )
+    """Test all :func:`provenance_requirements`; an unknown result fails."""
+    return holds(all_of(provenance_requirements(settings).values()))
 
 
 def flag_prices(prices: DataFrame, settings: Settings) -> DataFrame:

@@ -63,6 +63,13 @@ def valuation_entity_month(
     return valuation.entity_valuation(well_valuation(spark, data_dir, settings))
 
 
+def valuation_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show how many wells and how much volume could be valued each month, and why not the rest."""
+    return valuation.valuation_coverage(well_valuation(spark, data_dir, settings))
+
+
 def entity_directory(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -120,3 +127,11 @@ def warehouse_build(
     """Store and test every warehouse model, and list their row counts and control totals."""
     folder = out_dir or scratch_folder(spark, "warehouse")
     return build.summarize(build.build_warehouse(Tables(spark, data_dir), settings, folder).models)
+
+
+def warehouse_tests(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Store and test every warehouse model, and list the result of each test."""
+    folder = out_dir or scratch_folder(spark, "warehouse")
+    return build.build_warehouse(Tables(spark, data_dir), settings, folder).tests

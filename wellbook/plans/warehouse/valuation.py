@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.fluids import FLUIDS, GAS, OIL
-from wellbook.functions.numbers import percent_change, strict_sum
+from wellbook.functions.numbers import or_zero, percent_change, strict_sum
 from wellbook.functions.rules import first_label
 from wellbook.functions.shapes import named, one_row_each
 from wellbook.operators.timeline import COMPARISONS, Timeline
@@ -37,6 +37,28 @@ def well_valuation(fact: DataFrame, quotes: DataFrame) -> DataFrame:
     return priced.withColumns(figures).select(*WELL_VALUATION_COLUMNS)
 
 
+def valuation_coverage(valuation: DataFrame) -> DataFrame:
+    """Split each fluid's month by valuation status, to show what stands behind a null total."""
+    fluids = one_row_each(
+        {
+            "fluid": fluid.name,
+            "volume": F.col(f"{fluid.name}_{fluid.base_unit}") / fluid.base_per_volume,
+            **{name: F.col(f"{fluid.name}_{name}") for name in ("status", "price", "usd")},
+        }
+        for fluid in FLUIDS
+    )
+    return (
+        valuation.select("period", fluids)
+        .groupBy("fluid", "period", "status")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            or_zero(F.sum("volume")).alias("volume"),
+            F.max("price").alias("price_usd"),
+            F.sum("usd").alias("value_usd"),
+        )
+    )
+
+
 def entity_valuation(valuation: DataFrame) -> DataFrame:
     """Total a :func:`well_valuation` per basin, legal company and area, with changes and YTD.
 

@@ -46,7 +46,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list(F.struct("line", text)))["value"], "\n").alias("text"),
         F.max("line").alias("last_line"),
     )
-    return _with_exact_bytes(records, files.rows)
+    return materialize(_with_exact_bytes(records, files.rows))
 
 
 def _with_exact_bytes(records: DataFrame, physical: DataFrame) -> DataFrame:

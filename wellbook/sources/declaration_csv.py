@@ -20,6 +20,9 @@ from wellbook.sources.schemas import (
     in_scope,
 )
 
+# The fault of records that can't be judged, because their file's header is missing or wrong.
+BAD_HEADER = "bad_header"
+
 _PARSERS = {"bigint": parse_bigint, "double": parse_double, "timestamp": parse_instant}
 
 
@@ -48,33 +51,41 @@ def read_layouts(files: DataFrame, lines: DataFrame) -> DataFrame:
 def read_records(lines: DataFrame, layouts: DataFrame, scope: Scope) -> DataFrame:
     """Type every record of the files in ``layouts``, and name its ``fault`` if it has one.
 
-    Empty text stays empty, other empty fields are null, and nothing is trimmed. Records under a
-    bad header count as malformed. Repeated well-months are not looked for here.
+    Empty text stays empty, other empty fields are null, and nothing is trimmed. Repeated
+    well-months are not looked for here.
     """
     placed = lookup(lines.where(F.col("line_no") != 0), layouts, ["file_id"])
     split = placed.withColumn("fields", csv_fields(F.col("record_text")))
-    positions = F.col("positions")
-    texts = split.select(
-        "file_id",
-        "line_no",
-        "file_year",
-        fails(F.size("fields") == F.col("width")).alias("is_malformed"),
-        *[F.get("fields", positions[place]).alias(name) for place, name in enumerate(RECORD_FIELDS)],
-    )
-    parsed = {}
-    for name, kind in RECORD_FIELDS.items():
-        if kind in _PARSERS:
-            text = F.col(name)
-            parsed |= {name: _PARSERS[kind](text), f"has_{name}": text != ""}
-    return texts.withColumns(parsed).select(
-        "file_id", "line_no", *RECORD_FIELDS, _fault(scope).alias("fault")
-    )
+    # Parsing a type's fields as one array keeps the generated code small enough for the JVM to
+    # compile; with an expression per field it would be interpreted.
+    values = {f"{kind}_values": F.transform(_texts(kind), parse) for kind, parse in _PARSERS.items()}
+    typed = split.withColumns(values).select("*", *map(_value, RECORD_FIELDS))
+    return typed.select("file_id", "line_no", *RECORD_FIELDS, _fault(scope).alias("fault"))
+
+
+def _fields_of(kind: str) -> list[str]:
+    return [name for name in RECORD_FIELDS if RECORD_FIELDS[name] == kind]
+
+
+def _text(field: str) -> Column:
+    return F.expr(f"get(fields, positions[{list(RECORD_FIELDS).index(field)}])")
+
+
+def _texts(kind: str) -> Column:
+    return F.array(*map(_text, _fields_of(kind)))
+
+
+def _value(field: str) -> Column:
+    kind = RECORD_FIELDS[field]
+    if kind in _PARSERS:
+        return F.get(f"{kind}_values", _fields_of(kind).index(field)).alias(field)
+    return _text(field).alias(field)
 
 
 def _fault(scope: Scope) -> Column:
-    def unreadable(*kinds: str) -> Column:
-        names = [name for name, kind in RECORD_FIELDS.items() if kind in kinds]
-        return any_of(F.col(f"has_{name}") & F.isnull(name) for name in names)
+    def unreadable(kind: str) -> Column:
+        unread = F.zip_with(_texts(kind), f"{kind}_values", lambda t, v: (t != "") & v.isNull())
+        return F.array_contains(unread, True)
 
     volumes = [F.col(fluid.source_field) for fluid in FLUIDS]
     has_grain = (
@@ -82,8 +93,9 @@ def _fault(scope: Scope) -> Column:
     )
     return first_label(
         {
-            "malformed": F.col("is_malformed"),
-            "bad_number": unreadable("bigint", "double"),
+            BAD_HEADER: F.isnull("width"),
+            "malformed": fails(F.size("fields") == F.col("width")),
+            "bad_number": unreadable("bigint") | unreadable("double"),
             "bad_timestamp": unreadable("timestamp"),
             "bad_grain": fails(has_grain),
             "bad_volume": any_of(v.isNull() | (in_scope(scope) & (v < 0)) for v in volumes),

@@ -2,13 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellbook.sources.csv_folder import read_csv_folder
+from wellbook.sources.formats import read_group_seed
 from wellbook.sources.schemas import SCHEMAS
+from wellbook.storage import files
+
+# Tables that may lie in the folder in their original form instead of as Parquet.
+_ORIGINALS = {
+    "source_lines": ("downloads", read_csv_folder),
+    "company_groups": ("company_groups.csv", read_group_seed),
+}
 
 
 class Tables:
     """The input tables by name: ``NAME.parquet`` in a folder, or DataFrames given in their place.
 
     A table is opened when it is first asked for, so a folder needs only those that a job reads.
+    Without their Parquet tables, the lines are read from the files ``downloads/FILE_ID.csv`` and
+    the groups from ``company_groups.csv``.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame) -> None:
@@ -18,16 +29,22 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            if self._folder is None:
-                raise KeyError(f"table {name} was not given, and there is no folder to read")
-            reader = self.spark.read.schema(SCHEMAS[name])
-            self._opened[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def replacing(self, **given: DataFrame) -> "Tables":
         """Return the same inputs with some tables swapped for others."""
         return Tables(self.spark, self._folder, **{**self._opened, **given})
 
+    def _open(self, name: str) -> DataFrame:
+        if self._folder is None:
+            raise KeyError(f"table {name} was not given, and there is no folder to read")
+        path = f"{self._folder}/{name}.parquet"
+        if name in _ORIGINALS and not files.exists(self.spark, path):
+            original, read = _ORIGINALS[name]
+            return read(self.spark, f"{self._folder}/{original}")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Share a stored table among all cores before costly parsing, if its scan would not.

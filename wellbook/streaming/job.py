@@ -12,6 +12,8 @@ from wellbook.sources.schemas import SCHEMAS
 from wellbook.storage import files
 from wellbook.storage.table import Table
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 class StreamJob(ABC):
     """Folds Parquet files that arrive in an inbox into tables under ``folder``.
@@ -51,7 +53,7 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
         stream = self.prepare(reader.parquet(inbox, recursiveFileLookup=True))
         return (
-            stream.writeStream.foreachBatch(self.apply)
+            stream.writeStream.foreachBatch(self._apply_adaptively)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
@@ -76,3 +78,8 @@ class StreamJob(ABC):
                 files.publish(self.spark, f"{outbox}/delivery={number}", f"{inbox}/{number:06d}")
                 self.start(inbox).awaitTermination()
         return self.result()
+
+    def _apply_adaptively(self, batch: DataFrame, batch_id: int) -> None:
+        """A stream's private session has adaptive execution off, but its batches are batch jobs."""
+        batch.sparkSession.conf.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))
+        self.apply(batch, batch_id)

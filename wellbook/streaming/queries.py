@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.plans.ingest.landing import describe_months
+from wellbook.plans.warehouse.facts import STAGED_FIELDS
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.sources.tables import Tables
 from wellbook.storage.scratch import scratch_folder
@@ -26,7 +27,7 @@ def stream_well_month_upsert(
 ) -> DataFrame:
     """Maintain the well-month fact from a stream, upserting amendments however late they come."""
     job = FactUpsert(spark, settings, out_dir or scratch_folder(spark, "fact-upsert"))
-    return job.backfill(Tables(spark, data_dir)[job.source])
+    return job.backfill(Tables(spark, data_dir)[job.source].select(*STAGED_FIELDS))
 
 
 def stream_company_month(
@@ -34,7 +35,7 @@ def stream_company_month(
 ) -> DataFrame:
     """Keep live monthly totals per company, retracting what amendments supersede."""
     job = CompanyTotals(spark, settings, out_dir or scratch_folder(spark, "company-totals"))
-    return job.backfill(Tables(spark, data_dir)[job.source])
+    return job.backfill(Tables(spark, data_dir)[job.source].select(*STAGED_FIELDS))
 
 
 def stream_observation_state(
