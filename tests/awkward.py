@@ -173,7 +173,7 @@ def _download(random: Random, number: int) -> dict:
     return support.download(
         number,
         _mostly(random, records, [[]], 0.05),
-        _mostly(random, random.choice(["", "﻿"]) + ",".join(header), [None], 0.05),
+        _mostly(random, random.choice(["", "\ufeff"]) + ",".join(header), [None], 0.05),
         feed_id=number % 5,
         anio=year,
         downloaded_at=_mostly(random, ago(days=random.randrange(5)), _ODD_TIMES[1:], 0.2),

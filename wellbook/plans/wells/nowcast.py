@@ -59,10 +59,11 @@ def examples(history: DataFrame) -> DataFrame:
 
 
 def train(described: DataFrame) -> GeneralizedLinearRegressionModel | None:
-    """Fit by iteratively reweighted least squares; there is no model if nothing can be learnt."""
+    """Fit by iteratively reweighted least squares; there is no model unless labels vary."""
     size = F.greatest(*FEATURES)
     labelled = described.where(F.col("label").isNotNull() & (size > 0))
-    if labelled.where(F.col("label") > 0).isEmpty():
+    lowest, highest = labelled.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
         return None
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(labelled)
     regression = GeneralizedLinearRegression(fitIntercept=False, regParam=1e-3, weightCol="weight")
