@@ -151,7 +151,9 @@ def _quotes(random: Random) -> list[dict]:
             if random.random() < 0.2:
                 row[random.choice(list(row))] = None
             rows.append(row)
-    return [*rows, support.quote("gas", "2021-01", 2.0, periodo=date(2025, 5, 2), price_unit="MMBtu")]
+    return [
+        *rows, support.quote("gas", "2021-01", 2.0, periodo=date(2025, 5, 2), price_unit="MMBtu")
+    ]
 
 
 def _download(random: Random, number: int) -> dict:

@@ -171,7 +171,9 @@ def group_rule(company: str, valid_from: str | None, valid_to: str | None, **fie
     }
 
 
-def record(well: object = 1, mes: object = 8, header: Iterable[str] = SOURCE_FIELDS, **cells) -> str:
+def record(
+    well: object = 1, mes: object = 8, header: Iterable[str] = SOURCE_FIELDS, **cells
+) -> str:
     """Make the text of an in-scope CSV record of 2026."""
     row = {
         "idpozo": well,
@@ -230,7 +232,9 @@ def page(
     }
 
 
-def observation(observed_at: datetime, content: str = "a", period: str = "2026-09", **fields) -> dict:
+def observation(
+    observed_at: datetime, content: str = "a", period: str = "2026-09", **fields
+) -> dict:
     """Make a look at a month of feed 1 that arrives at once; later ones have greater ids."""
     return {
         "observation_id": next(_serial),

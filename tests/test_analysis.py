@@ -14,7 +14,9 @@ SPRING = accepting("2026-01", "2026-04")
 
 
 def gas_basin(million_m3, settings=SPRING, quotes=()):
-    rows = [declaration(1, period, prod_gas=volume * 1000.0) for period, volume in million_m3.items()]
+    rows = [
+        declaration(1, period, prod_gas=volume * 1000.0) for period, volume in million_m3.items()
+    ]
     return Models(tables(declarations=rows, reference_prices=quotes), settings, [BASIN])
 
 
@@ -60,7 +62,9 @@ def test_output_per_well_uses_calendar_days_and_needs_wells():
 
 
 def test_only_the_price_card_has_a_base_before_the_window():
-    basin = gas_basin({"2026-01": 1}, quotes=[quote("gas", "2025-12", 2.0), quote("gas", "2026-01", 3.0)])
+    basin = gas_basin(
+        {"2026-01": 1}, quotes=[quote("gas", "2025-12", 2.0), quote("gas", "2026-01", 3.0)]
+    )
     metrics = cards.kpi_metrics(basin.panel, basin.tables["reference_prices"], SPRING.window)
     assert set(values(metrics.dropna(subset="mom_pct"), "kind", "mom_pct")) == {("price", 50.0)}
 

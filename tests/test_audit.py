@@ -25,7 +25,9 @@ def retained():
 @pytest.fixture(scope="module")
 def revision(retained):
     entries = [(7, "A1", 1.0), (8, "A1", 2.0), (8, "A1", -2.0), (9, "elsewhere", 4.0)]
-    rows = [(n, well, "C1", area, month("2026-08"), gas) for n, (well, area, gas) in enumerate(entries)]
+    rows = [
+        (n, well, "C1", area, month("2026-08"), gas) for n, (well, area, gas) in enumerate(entries)
+    ]
     corrections, groups = frame("reviewed_corrections", rows * 2), frame("company_groups", [])
     return baseline.correct(baseline.accepted_baseline(retained), corrections, groups)
 
@@ -33,7 +35,8 @@ def revision(retained):
 def test_a_correction_reaches_all_three_levels_or_none(spark, revision, out):
     gas = baseline.store_corrected(revision, out).where("fluid = 'gas'")
     assert values(gas, "volume", "producing_wells") == [(11.0, 3)] * 3
-    assert values(Table(spark, f"{out}/unapplied_corrections").read(), "correction_id", "reason") == [
+    set_aside = Table(spark, f"{out}/unapplied_corrections").read()
+    assert values(set_aside, "correction_id", "reason") == [
         (1, "superseded"),
         (2, "invalid_delta"),
         (3, "unknown_area_month"),
@@ -42,7 +45,9 @@ def test_a_correction_reaches_all_three_levels_or_none(spark, revision, out):
 
 def test_a_baseline_that_lost_a_correction_is_not_stored(spark, revision, out):
     with pytest.raises(CheckFailed):
-        baseline.store_corrected(replace(revision, rows=revision.rows.where("dimension != 'area'")), out)
+        baseline.store_corrected(
+            replace(revision, rows=revision.rows.where("dimension != 'area'")), out
+        )
     assert not Table(spark, f"{out}/baseline").exists
 
 
@@ -85,4 +90,5 @@ def test_a_merge_can_be_resumed_and_repeated(spark, tmp_path, out):
     log = queries.snapshot_merge(spark, data_dir, out_dir=out)
     assert values(log, "well_id", "action") == [(1, "delete"), (2, "update"), (4, "insert")]
     assert queries.snapshot_merge(spark, data_dir, out_dir=out).isEmpty()
-    assert values(Table(spark, out).read(), "well_id", "oil_m3") == [(2, None), (3, 10.0), (4, 10.0)]
+    merged = Table(spark, out).read()
+    assert values(merged, "well_id", "oil_m3") == [(2, None), (3, 10.0), (4, 10.0)]

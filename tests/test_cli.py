@@ -2,7 +2,15 @@
 
 import pytest
 
-from tests.support import declaration, download, download_tables, month, record, values, write_tables
+from tests.support import (
+    declaration,
+    download,
+    download_tables,
+    month,
+    record,
+    values,
+    write_tables,
+)
 from wellbook.catalog import QUERIES
 from wellbook.cli import main
 from wellbook.storage.table import Table

@@ -82,7 +82,9 @@ def test_calendar_functions_at_their_borders():
     assert_maps(calendar.days_in_month, {date(2024, 2, 1): 29, date(2023, 2, 1): 28}, "date")
     in_2026 = {12: date(2026, 12, 1), 13: None, 0: None, 2**40: None}
     assert_maps(lambda number: calendar.month_start(F.lit(2026), number), in_2026, "bigint")
-    around_midnight = {utc(2026, 10, 1, 2): date(2026, 9, 30), utc(2026, 10, 1, 3): date(2026, 10, 1)}
+    around_midnight = {
+        utc(2026, 10, 1, 2): date(2026, 9, 30), utc(2026, 10, 1, 3): date(2026, 10, 1)
+    }
     zone = "America/Argentina/Buenos_Aires"
     assert_maps(lambda instant: calendar.local_date(instant, zone), around_midnight, "timestamp")
 
@@ -98,7 +100,9 @@ def test_a_null_and_an_empty_id_get_different_keys():
 
 
 def test_a_multiset_digest_ignores_order_but_not_repeats_or_field_borders():
-    groups = {"ab": ["a|", "b|"], "ba": ["b|", "a|"], "aab": ["a|", "a|", "b|"], "moved": ["|a", "b|"]}
+    groups = {
+        "ab": ["a|", "b|"], "ba": ["b|", "a|"], "aab": ["a|", "a|", "b|"], "moved": ["|a", "b|"]
+    }
     rows = [(name, *member.split("|")) for name, members in groups.items() for member in members]
     digest = MultisetDigest("digest")
     hashed = frame("name string, x string, y string", [*rows, ("none", None, None)]).withColumns(

@@ -81,7 +81,9 @@ def test_each_download_gets_its_first_status():
 
 def test_landing_takes_the_last_accepted_file_and_changes_no_value(out):
     backwards = list(SOURCE_FIELDS)[::-1]
-    kept = record(2**53 + 1, header=backwards, observaciones=NOTE, fecha_data="2026-10-15T09:00:00-03:00")
+    kept = record(
+        2**53 + 1, header=backwards, observaciones=NOTE, fecha_data="2026-10-15T09:00:00-03:00"
+    )
     downloads = downloads_of(
         download(1, [record(1)], downloaded_at=ago(days=3)),
         download(2, [kept], header=",".join(backwards), downloaded_at=ago(days=2)),
@@ -89,9 +91,13 @@ def test_landing_takes_the_last_accepted_file_and_changes_no_value(out):
     )
     landed = landing.land_history(downloads, out)
     rows = landed.table("declarations").read()
-    shown = ["idpozo", "observaciones", "sigla", "idusuario", "id", "fecha_data", "_sdc_extracted_at"]
+    shown = [
+        "idpozo", "observaciones", "sigla", "idusuario", "id", "fecha_data", "_sdc_extracted_at"
+    ]
     assert values(rows, *shown) == [(2**53 + 1, NOTE, "", None, None, NOW, ago(days=2))]
-    assert values(landed.table("rejected_files").read(), "file_id", "status") == [(3, "bad_records")]
+    assert values(landed.table("rejected_files").read(), "file_id", "status") == [
+        (3, "bad_records")
+    ]
     assert values(landed.table("rejected_records").read(), "file_id", "line_no") == [(3, 2)]
     assert landed.summary()["oldest_retrieval"] == ago(days=2).isoformat()
 
@@ -146,7 +152,9 @@ def test_the_raw_table_is_partitioned_by_ingestion_and_clustered(spark, out):
         (month("2026-10"), 60),
     ]
     paths = sorted(Path(table.folders[0], "ingestion_month=2026-10-01").glob("*.parquet"))
-    stored = [(row["empresa"], row["idpozo"]) for p in paths for row in pq.read_table(p).to_pylist()]
+    stored = [
+        (row["empresa"], row["idpozo"]) for p in paths for row in pq.read_table(p).to_pylist()
+    ]
     assert stored == sorted((row["empresa"], row["idpozo"]) for row in rows[:-1])
 
 

@@ -24,7 +24,9 @@ def features_of(*layers):
 
 
 def map_of(names, *layers):
-    return AreaMap(frame("entity_id string, entity_name string", names.items()), features_of(*layers))
+    return AreaMap(
+        frame("entity_id string, entity_name string", names.items()), features_of(*layers)
+    )
 
 
 def test_each_feature_gets_its_first_status():
@@ -61,7 +63,8 @@ def test_an_area_needs_its_id_and_its_name_and_an_anchor_off_any_hole(out):
     )
     names = {"A1": "Área Uno", "A2": "Área Dos", "A3": "Flat"}
     area_map = map_of(names, sheet, layer(2, geojson=sheet["geojson"][:-1]))
-    assert values(area_map.areas, "area_id", "status", "part_count", "anchor_lon", "anchor_lat") == [
+    shown = ["area_id", "status", "part_count", "anchor_lon", "anchor_lat"]
+    assert values(area_map.areas, *shown) == [
         ("A1", "mapped", 2, -69.95, -39.9125),
         ("A2", "unmatched", 0, None, None),
         ("A3", "no_anchor", 1, None, None),
@@ -73,7 +76,8 @@ def test_an_area_needs_its_id_and_its_name_and_an_anchor_off_any_hole(out):
 
     area_map.write(out)
     (drawn,) = written("features")
-    assert drawn["geometry"] == {"type": "MultiPolygon", "coordinates": [HOLED, [box(20, 20, 21, 21)]]}
+    assert drawn["geometry"]["type"] == "MultiPolygon"
+    assert drawn["geometry"]["coordinates"] == [HOLED, [box(20, 20, 21, 21)]]
     assert drawn["properties"]["anchor"] == [-69.95, -39.9125]
     assert [row["area_id"] for row in written("unmatched")] == ["A2"]
     assert [row["status"] for row in written("rejected")] == ["invalid_document"]

@@ -151,7 +151,9 @@ def test_the_monitor_remembers_between_runs_and_alerts_once(spark, tmp_path):
 
     after_failure, later_alerts = run("stepwise", history[2:])
     assert after_failure[-1] == (*state[-1][:-2], "observing", "source_observation_failed")
-    assert later_alerts == sorted([*alerts, "month_readiness_withdrawn", "source_observation_failed"])
+    assert later_alerts == sorted(
+        [*alerts, "month_readiness_withdrawn", "source_observation_failed"]
+    )
     assert run("stepwise", history) == (after_failure, later_alerts)
     assert run("at-once", history)[0] == after_failure
 
@@ -166,5 +168,7 @@ def test_only_verified_feeds_are_seeded(spark, out):
     with pytest.raises(FileExistsError):
         SourceMonitor(spark, DEFAULTS, out).bootstrap(*file_tables(*files))
 
-    state = SourceMonitor(spark, DEFAULTS, out).run(*file_tables(season(4, 1)), priced_through_september())
+    state = SourceMonitor(spark, DEFAULTS, out).run(
+        *file_tables(season(4, 1)), priced_through_september()
+    )
     assert values(state, "feed_id", "observations") == [(1, 2)] * 4

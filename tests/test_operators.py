@@ -82,7 +82,9 @@ def test_a_file_is_hashed_in_line_order_across_blocks_and_batches():
     contents = {file: "".join(f"{text}\n" for text in texts[file]).encode() for file in texts}
     with options({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         found = values(line_digests(frame("source_lines", lines[::-1]), lines_per_block=4))
-    assert found == [(f, len(data), hashlib.sha256(data).hexdigest()) for f, data in contents.items()]
+    assert found == [
+        (f, len(data), hashlib.sha256(data).hexdigest()) for f, data in contents.items()
+    ]
 
 
 def test_a_missing_month_is_no_base_and_voids_the_year_to_date():

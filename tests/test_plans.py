@@ -24,7 +24,9 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-def test_the_fact_filters_at_the_scan_and_drops_losers_before_its_one_shuffle(spark, sample_dir, plan_of):
+def test_the_fact_filters_at_the_scan_and_drops_losers_before_its_one_shuffle(
+    spark, sample_dir, plan_of
+):
     plan = plan_of(Models(Tables(spark, sample_dir)).fact.select("well_id", "oil_m3"))
     assert "EqualTo(formacion,piedra umbria)" in plan
     assert "observaciones" not in plan
@@ -61,5 +63,7 @@ def test_a_record_is_split_once_and_outside_any_loop(spark, sample_dir, plan_of)
     ("name", "parser", "calls"),
     [("polygon_measures", "from_json(", 3), ("price_page_quotes", "regexp_extract_all(", 2)],
 )
-def test_filters_do_not_make_documents_be_parsed_again(spark, sample_dir, plan_of, name, parser, calls):
+def test_filters_do_not_make_documents_be_parsed_again(
+    spark, sample_dir, plan_of, name, parser, calls
+):
     assert plan_of(QUERIES[name](spark, sample_dir)).count(parser) == calls

@@ -41,7 +41,9 @@ GATES = {
 def models():
     quotes = [quote("oil", "2026-08", 80.0), quote("gas", "2026-08", 2.0)]
     rows = [declaration(1), declaration(2, idempresa="C2")]
-    return Models(tables(declarations=rows, reference_prices=quotes), accepting("2026-08", "2026-08"))
+    return Models(
+        tables(declarations=rows, reference_prices=quotes), accepting("2026-08", "2026-08")
+    )
 
 
 @pytest.mark.parametrize("gate", GATES)
@@ -82,7 +84,9 @@ def test_the_release_gate_names_its_reasons():
 def test_only_feeds_that_pass_this_runs_gates_reach_the_fact(spark, out):
     def run(*second_rows):
         rows = [declaration(1, load_id=feed) for feed in (1, 2, 3)]
-        rows += [declaration(2, load_id=n, **change) for n, change in enumerate(second_rows, start=1)]
+        rows += [
+            declaration(2, load_id=n, **change) for n, change in enumerate(second_rows, start=1)
+        ]
         claims = [manifest({"2026-08": 2}, load_id=feed, feed_id=feed) for feed in (1, 2, 3)]
         inputs = frame("declarations", rows), frame("load_manifests", claims)
         stops = run_gated_transform(*inputs, DEFAULTS, out).where("status = 'failed'")
@@ -113,5 +117,7 @@ def test_a_lost_entity_breaks_the_hierarchy(models):
 def test_revaluation_notices_marts_that_are_wrong_in_the_same_way(models):
     wells = valuation.well_valuation(models.fact, models.quotes)
     wells = wells.withColumn("gas_usd", wells.gas_usd * 1.000001)
-    checked = reconcile.revalue(models.fact, models.quotes, wells, valuation.entity_valuation(wells))
+    checked = reconcile.revalue(
+        models.fact, models.quotes, wells, valuation.entity_valuation(wells)
+    )
     assert values(checked, "fluid", "status") == [("gas", "differs"), ("oil", "match")]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import accepting, download, download_tables, frame, page, record, tables, values
 from wellbook.errors import CheckFailed
-from wellbook.plans.release import export, shards
+from wellbook.plans.release import candidate, export, shards
 from wellbook.plans.release.candidate import PHASES, CandidateRun
 from wellbook.storage.table import Table
 
@@ -56,7 +56,9 @@ def test_a_sound_release_passes_but_is_not_approved(finished):
     assert (manifest["status"], manifest["approved"]) == ("passing", False)
     assert manifest["rows"] == {"production": 4, "entities": 32}
     assert manifest["missing_price_months"] == {"oil": [], "gas": ["2026-07-01"]}
-    leaders = finished.release.rows().where("fluid = 'oil' and dimension = 'area' and volume_rank = 1")
+    leaders = finished.release.rows().where(
+        "fluid = 'oil' and dimension = 'area' and volume_rank = 1"
+    )
     assert [area for _, area in values(leaders, "period", "entity_id")] == ["A7", "A1"]
 
 
@@ -77,7 +79,9 @@ def test_a_spoilt_shard_is_noticed(spark, finished, column):
     schema = finished.release.manifest["schema"] + ", shard string"
     stored = spark.read.schema(schema).json(f"{finished.folder}/delivery/shards")
     wrong = {"volume": -1.0, "fluid": "gas", "section": "production"}[column]
-    spoilt = stored.withColumn(column, F.when(F.col("shard") == "oil-area", wrong).otherwise(F.col(column)))
+    spoilt = stored.withColumn(
+        column, F.when(F.col("shard") == "oil-area", wrong).otherwise(F.col(column))
+    )
     described = shards.describe_shards(spoilt, frame("shard string, sha256 string", []))
     with pytest.raises(CheckFailed):
         shards.require_complete(described.toArrow().to_pylist(), finished.release.manifest["rows"])
@@ -114,17 +118,21 @@ def test_a_phase_continues_only_from_matching_evidence(out):
     with pytest.raises(CheckFailed, match="settings"):
         CandidateRun(inputs(), accepting("2026-06", "2026-08"), out).run("load")
 
-    prices = next(Path(out, "price_snapshot", "rows").glob("*.json"))
-    shutil.copy(prices, prices.with_name("added.json"))
     stopped = CandidateRun(inputs(), SUMMER, out)
-    with pytest.raises(CheckFailed, match="prepared prices"):
+    with patch.object(candidate, "load_prices", side_effect=OSError), pytest.raises(OSError):
         stopped.run("load")
     assert [(entry["stage"], entry["status"]) for entry in stopped.report()[-2:]] == [
         ("load_declarations", "passed"),
         ("load_quotes", "failed"),
     ]
 
-    rows = next(Path(out, "landing", "declarations").glob("*/*.parquet"))
-    shutil.copy(rows, rows.with_name("added.parquet"))
+    stopped.run("load")
+
+
+@pytest.mark.parametrize("files", ["landing/declarations/*/*.parquet", "price_snapshot/*/*.json"])
+def test_a_phase_notices_altered_input(out, files):
+    CandidateRun(inputs(), SUMMER, out).run("prepare")
+    original = next(Path(out).glob(files))
+    shutil.copy(original, original.with_stem("added"))
     with pytest.raises(CheckFailed, match="outputs"):
         CandidateRun(inputs(), SUMMER, out).run("load")

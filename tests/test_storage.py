@@ -70,7 +70,9 @@ def test_a_document_is_never_overwritten(spark, out):
 
 @pytest.mark.parametrize("write", [write_csv, write_json_lines])
 def test_exports_read_back_exactly(out, write):
-    texts = [None, "", " ", " padded ", 'a,"b"', "\\", "NULL", "one\ntwo", "one\r\ntwo\r", "#ñ", '""']
+    texts = [
+        None, "", " ", " padded ", 'a,"b"', "\\", "NULL", "one\ntwo", "one\r\ntwo\r", "#ñ", '""'
+    ]
     instant = datetime(2026, 1, 2, 3, 4, 5, 678901, timezone.utc)
     rows = [(text, 2**53 + n, 0.1 + n * 1e21, instant) for n, text in enumerate(texts)]
     original = frame("t string, n bigint, x double, at timestamp", [*rows, (None,) * 4])

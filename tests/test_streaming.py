@@ -67,9 +67,13 @@ def test_totals_withdraw_what_is_superseded_exactly_once(spark, out, stop_after)
     def new_job():
         return CompanyTotals(spark, DEFAULTS, out)
 
-    first = [declaration(1, prod_pet=0.1), declaration(2, prod_pet=0.2), declaration(3, idempresa="")]
+    first = [
+        declaration(1, prod_pet=0.1), declaration(2, prod_pet=0.2), declaration(3, idempresa="")
+    ]
     deliver(new_job, first)
-    moved = [declaration(1, prod_pet=0.0), declaration(2, idempresa=None), declaration(3, idempresa=None)]
+    moved = [
+        declaration(1, prod_pet=0.0), declaration(2, idempresa=None), declaration(3, idempresa=None)
+    ]
     job = deliver(new_job, [*moved, *first], stop_after)
     assert values(job.result(), "company_id", "row_count", "oil_rows", "oil_m3") == [
         ("C1", 1, 0, 0.0),
@@ -82,7 +86,9 @@ def test_an_observation_counts_once_however_often_it_comes(spark, out, stop_afte
     def new_job():
         return ObservationState(spark, DEFAULTS, out)
 
-    early = [observation(ago(days=9)), observation(ago(days=8)), observation(ago(), period="2026-11")]
+    early = [
+        observation(ago(days=9)), observation(ago(days=8)), observation(ago(), period="2026-11")
+    ]
     later = [observation(ago(days=8), "b"), observation(ago(days=7))]
     deliver(new_job, early)
     job = deliver(new_job, [*later[::-1], *early, *later], stop_after)
@@ -108,7 +114,8 @@ def test_a_newer_good_file_replaces_its_whole_year(spark, tmp_path, out):
     first = download(1, [record(1, 7), record(1, 8)], downloaded_at=ago(days=3))
     newer = download(2, [record(2, 8)], downloaded_at=ago(days=2))
     other_feed = download(3, [record(3)], feed_id=2)
-    older, spoilt = download(4, [record(4)], feed_id=2, downloaded_at=ago(days=4)), download(5, ["x"])
+    older = download(4, [record(4)], feed_id=2, downloaded_at=ago(days=4))
+    spoilt = download(5, ["x"])
     data_dir = write_tables(tmp_path, **download_tables(first, newer, other_feed, older, spoilt))
 
     def new_job():

@@ -138,7 +138,9 @@ def test_the_panel_keeps_zero_absent_and_unknown_apart():
         declaration(2, "2026-07", idareapermisoconcesion="A2", prod_pet=None),
     ]
     quotes = [quote("oil", f"2026-0{number}", 80.0) for number in (5, 6, 7, 8)]
-    models = Models(tables(declarations=rows, reference_prices=quotes), accepting("2026-05", "2026-08"))
+    models = Models(
+        tables(declarations=rows, reference_prices=quotes), accepting("2026-05", "2026-08")
+    )
     area = models.panel.where("entity_id = 'A1' and fluid = 'oil'")
     assert [row[1:] for row in values(area, "period", "volume", "is_absent", "value_usd")] == [
         (0.0, False, 0.0),
@@ -152,7 +154,9 @@ def test_contributors_and_the_rest_add_up_to_the_basins_change():
     rows = [
         declaration(n, period, prod_gas=gas, idareapermisoconcesion=f"A{n}")
         for n in range(1, 8)
-        for period, gas in (("2025-08", 31_000.0 * 10), ("2026-08", 31_000.0 * (10 + n * (-1) ** n)))
+        for period, gas in (
+            ("2025-08", 31_000.0 * 10), ("2026-08", 31_000.0 * (10 + n * (-1) ** n))
+        )
     ]
     mart = dashboard_month(Models(tables(declarations=rows), accepting("2025-08", "2026-08")))
     latest = mart.where("fluid = 'gas' and period = '2026-08-01' and dimension != 'company'")

@@ -56,7 +56,8 @@ def test_sketches_stay_small_and_do_not_add_up_months(spark):
     )
     monthly = sketches.monthly_well_sketches(fact, frame("company_groups", []))
     assert max(values(monthly.select(F.length("wells").alias("size")))) < 17_000
-    assert values(sketches.wells_per_span(monthly), "approx_wells") == [approx(200_000, rel=0.03)] * 6
+    estimates = values(sketches.wells_per_span(monthly), "approx_wells")
+    assert estimates == [approx(200_000, rel=0.03)] * 6
 
 
 def test_quantiles_are_within_one_percent_in_rank(spark, sample_dir, producing):
@@ -75,7 +76,9 @@ def test_quantiles_are_within_one_percent_in_rank(spark, sample_dir, producing):
 
 
 def test_a_decline_is_recovered_across_gaps_and_over_many_years():
-    elapsed = {"2019-01": 0, "2019-02": 1, "2020-01": 12, "2024-05": 64, "2024-06": 65, "2026-01": 84}
+    elapsed = {
+        "2019-01": 0, "2019-02": 1, "2020-01": 12, "2024-05": 64, "2024-06": 65, "2026-01": 84
+    }
     rows = [declaration(1, p, prod_pet=500 * 0.98**n, tef=10.0) for p, n in elapsed.items()]
     rows += [declaration(2, period) for period in list(elapsed)[:5]]
     rows.append(declaration(2, "2021-01", periodo=month("2020-01")))
@@ -86,7 +89,9 @@ def test_a_decline_is_recovered_across_gaps_and_over_many_years():
     ]
 
 
-def test_the_nowcast_beats_carrying_forward_without_seeing_its_month(spark, sample_dir, tmp_path, out):
+def test_the_nowcast_beats_carrying_forward_without_seeing_its_month(
+    spark, sample_dir, tmp_path, out
+):
     fact = Models(Tables(spark, sample_dir)).fact
     rows = values(nowcast(fact, AUGUST, out))
     tested = [row for row in rows if row[3] is not None]

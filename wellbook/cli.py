@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date, datetime, timezone
@@ -31,6 +32,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a check failed or an output folder was taken."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wellbook").setLevel(logging.INFO)
     try:
         return args.command(args)
     except (CheckFailed, FileExistsError) as error:

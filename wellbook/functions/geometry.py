@@ -59,8 +59,8 @@ def centroid(ring: Column) -> Column:
 
     def add_triangle(sums: Column, edge: Column) -> Column:
         weight = _swept(edge, origin)
-        corners = [edge.a[axis] + edge.b[axis] - origin[axis] * 2 for axis in "xy"]
-        return F.array(sums[0] + weight, sums[1] + corners[0] * weight, sums[2] + corners[1] * weight)
+        x, y = (edge.a[axis] + edge.b[axis] - origin[axis] * 2 for axis in "xy")
+        return F.array(sums[0] + weight, sums[1] + x * weight, sums[2] + y * weight)
 
     def average(sums: Column) -> Column:
         x, y = origin.x + sums[1] / (sums[0] * 3), origin.y + sums[2] / (sums[0] * 3)

@@ -49,9 +49,9 @@ def trend(delta: Column) -> Column:
     return F.when(delta > 0, "positive").when(delta < 0, "negative").otherwise("neutral")
 
 
-def in_millionths(value: Column) -> Column:
-    """Make a sort key under which figures that agree to six decimals tie."""
-    return F.rint(value * 1e6)
+def sort_key(value: Column, decimals: int = 6) -> Column:
+    """Make figures that agree to ``decimals`` places tie, so that noise never decides an order."""
+    return F.rint(value * 10.0**decimals)
 
 
 def differs(left: Column, right: Column, absolute: float, scale: Column) -> Column:

@@ -58,8 +58,10 @@ def csv_fields(record: Column) -> Column:
     """Split one RFC 4180 record into its unquoted fields, changing nothing else in them."""
     terminated = F.concat(record, F.lit(","))
     raw_fields = F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"))
-    return F.when(~record.contains('"'), F.split(record, ",", -1)).when(
-        matches(terminated, f"(?:(?:{_CSV_FIELD}),)++"), F.transform(raw_fields, _unquote)
+    return (
+        F.when(~F.is_valid_utf8(record), None)
+        .when(~record.contains('"'), F.split(record, ",", -1))
+        .when(matches(terminated, f"(?:(?:{_CSV_FIELD}),)++"), F.transform(raw_fields, _unquote))
     )
 
 

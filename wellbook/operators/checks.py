@@ -59,6 +59,12 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def count_by(rows: DataFrame, column: str, values: Sequence[str]) -> dict[str, int]:
+    """Count the rows that have each of the given values, for a report."""
+    counts = [F.count_if(F.col(column) == value).alias(value) for value in values]
+    return rows.agg(*counts).first().asDict()
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """List the keys that occur more than once, with row_count and excess_rows."""
     counted = rows.groupBy(*key).agg(F.count("*").alias("row_count"))

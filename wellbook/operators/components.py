@@ -52,10 +52,11 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_star_forest(links: DataFrame) -> bool:
     """Tell whether every node is either a root or points straight at one root."""
-    ends = one_row_each({"end": F.col(end), "is_child": end == "node"} for end in ("node", "parent"))
-    nodes = links.select(ends).groupBy("end").agg(
-        (F.bool_or("is_child") & (F.count("*") > 1)).alias("is_unsettled")
+    ends = one_row_each(
+        [{"end": F.col("node"), "is_child": True}, {"end": F.col("parent"), "is_child": False}]
     )
+    is_unsettled = F.bool_or("is_child") & (F.count("*") > 1)
+    nodes = links.select(ends).groupBy("end").agg(is_unsettled.alias("is_unsettled"))
     return nodes.where("is_unsettled").isEmpty()
 
 

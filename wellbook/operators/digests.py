@@ -43,9 +43,9 @@ def line_digests(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> D
 
     line_end = F.col("line_end") if "line_end" in lines.columns else F.lit("\n")
     line = F.struct("line_no", F.concat("record_text", line_end).alias("text"))
-    blocks = lines.groupBy("file_id", F.floor(F.col("line_no") / lines_per_block).alias("block")).agg(
-        F.array_join(F.sort_array(F.collect_list(line))["text"], "").alias("content")
-    )
+    block = F.floor(F.col("line_no") / lines_per_block).alias("block")
+    content = F.array_join(F.sort_array(F.collect_list(line))["text"], "").alias("content")
+    blocks = lines.groupBy("file_id", block).agg(content)
     in_order = blocks.repartition("file_id").sortWithinPartitions("file_id", "block")
     return in_order.select("file_id", F.col("content").cast("binary")).mapInArrow(
         hash_blocks, "file_id bigint, byte_count bigint, sha256 string"

@@ -30,11 +30,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     spread = F.coalesce("_salts", F.lit(1))
     # Salting by input partition spreads even identical rows, and repeats exactly on a retry.
     salted = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % spread)
-    copies = table.join(hot, on, "left")
-    copies = copies.select(*table.columns, F.explode(F.sequence(F.lit(0), spread - 1)).alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), spread - 1)).alias("_salt")
+    copies = table.join(hot, on, "left").select(*table.columns, every_salt)
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salts", "_salt")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames)
+
+
+def labelled(rows: DataFrame, **labels: str) -> DataFrame:
+    """Put constant columns in front of a frame, to tell it from those it is stacked with."""
+    return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")

@@ -56,8 +56,10 @@ def number_rows(
     # These ids count up by one within a range, so a row's number is its id plus a shift per run.
     ranged = _in_ranges(rows, keys, order).sortWithinPartitions(*keys, *order)
     ranged = materialize(ranged.withColumn("_id", F.monotonically_increasing_id()))
-    runs = ranged.groupBy(*keys, "_range").agg(F.max("_id").alias("_last"), F.count("*").alias("_n"))
-    through_run = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_range"))
+    runs = ranged.groupBy(*keys, "_range").agg(
+        F.max("_id").alias("_last"), F.count("*").alias("_rows")
+    )
+    through_run = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
     shifts = runs.select(_run_key(keys), (through_run - F.col("_last")).alias("_shift"))
     shifted = lookup(ranged.select("*", _run_key(keys)), materialize(shifts), ["_run"])
     return shifted.select(*rows.columns, (F.col("_id") + F.col("_shift")).alias(name))

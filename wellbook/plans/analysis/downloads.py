@@ -95,7 +95,8 @@ def export_entity_history(models: Models, shown: MonthWindow, folder: str) -> Da
         "delta": _shown_in_base_units("delta"),
         "pct": F.col("pct"),
     }
-    rows = rankings.compare(history, comparisons=["yoy"]).select(*PANEL_KEY, "mode", *named(figures))
+    compared = rankings.compare(history, comparisons=["yoy"])
+    rows = compared.select(*PANEL_KEY, "mode", *named(figures))
 
     def export(fluid: Fluid, mode: str) -> DataFrame:
         headers = {name: f"{name}_{_unit(fluid, mode)}" for name in ("shown", "base", "delta")}

@@ -29,7 +29,7 @@ def monthly_leaderboard(
 
 def entity_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the companies and areas that produced, only reported or were absent each month."""
-    models = Models(Tables(spark, data_dir), settings, BELOW_BASIN)
+    models = Models(Tables(spark, data_dir), settings, BELOW_BASIN, named=False)
     return rankings.entity_counts(models.volume_panel)
 
 
@@ -69,7 +69,7 @@ def production_series(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each entity's last 36 months in volume or USD, keeping holes as nulls."""
-    panel = Models(Tables(spark, data_dir), settings).panel
+    panel = Models(Tables(spark, data_dir), settings, named=False).panel
     return series.production_series(panel, settings.window.last(SHOWN_MONTHS))
 
 
@@ -77,18 +77,18 @@ def history_coverage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Tell how much of the last 12, 24 or 36 months, or of its history, each entity reported."""
-    months = Models(Tables(spark, data_dir), settings).entity_months
+    months = Models(Tables(spark, data_dir), settings, named=False).entity_months
     return series.history_coverage(months, settings.window)
 
 
 def production_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each entity's year to date, its growth and its record month, as of every month."""
-    return series.production_kpis(Models(Tables(spark, data_dir), settings).panel)
+    return series.production_kpis(Models(Tables(spark, data_dir), settings, named=False).panel)
 
 
 def year_overlay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lay each entity's last three observed years side by side, month by month."""
-    return series.year_overlay(Models(Tables(spark, data_dir), settings).panel)
+    return series.year_overlay(Models(Tables(spark, data_dir), settings, named=False).panel)
 
 
 def kpi_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -102,7 +102,7 @@ def activity_series(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Deliver every entity's producing wells and output per well and day as CSV."""
-    panel = Models(Tables(spark, data_dir), settings).volume_panel
+    panel = Models(Tables(spark, data_dir), settings, named=False).volume_panel
     activity = series.activity_series(panel, settings.window.last(SHOWN_MONTHS))
     return downloads.export_activity(activity, out_dir or scratch_folder(spark, "activity"))
 

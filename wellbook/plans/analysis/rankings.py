@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.functions.numbers import change, in_millionths, percent
+from wellbook.functions.numbers import change, percent, sort_key
 from wellbook.functions.shapes import one_row_each
 from wellbook.functions.text import display_form, search_form
 from wellbook.operators.ordered import number_rows, top_rows
@@ -86,7 +86,7 @@ def entity_counts(panel: DataFrame) -> DataFrame:
 def largest_movers(ranking: DataFrame) -> DataFrame:
     """Pick the entity that rose or fell most in each league, mode and comparison."""
     selection = ["fluid", "dimension", "period", "mode", "comparison"]
-    order = [in_millionths(F.abs("delta")).desc(), "volume_rank"]
+    order = [sort_key(F.abs("delta")).desc(), "volume_rank"]
     movers = top_rows(ranking.where(F.col("delta").isNotNull()), selection, order)
     figures = ["volume_rank", "shown", "base", "delta", "pct"]
     return movers.select(*selection, "entity_id", "entity_name", *figures)
@@ -103,7 +103,7 @@ def filtered_lists(models: Models) -> DataFrame:
     ranking = compare(models.with_ranks(panel.join(names, ENTITY)), [VOLUME], ["yoy"])
 
     delta, volume = F.col("delta"), F.col("volume")
-    growth = in_millionths(F.when(F.col("dimension") == COMPANY, delta).otherwise(F.col("pct")))
+    growth = sort_key(F.when(F.col("dimension") == COMPANY, delta).otherwise(F.col("pct")))
     # Each list's members, then its order: a number descending and a text ascending.
     lists = {
         "growing": (delta > 0, growth, None),
@@ -116,7 +116,7 @@ def filtered_lists(models: Models) -> DataFrame:
         {"list_name": name, "is_member": members, "by_number": number, "by_text": text}
         for name, (members, number, text) in lists.items()
     )
-    figures = ["entity_name", "volume_rank", "producing_wells", "volume", "delta", "pct", "share_pct"]
+    figures = "entity_name volume_rank producing_wells volume delta pct share_pct".split()
     listed = ranking.select(*PANEL_KEY, *figures, entries).where("is_member")
     order = [F.desc_nulls_last("by_number"), "by_text", "volume_rank"]
     numbered = number_rows(listed, [*LEAGUE, "list_name"], order, "position", models.league_size)
@@ -143,7 +143,9 @@ def search_names(names: DataFrame, groups: DataFrame, terms: Sequence[str]) -> D
             search_form(F.col("entity_id")).alias("id"),
         )
     )
-    sought = one_row_each({"term": term, "sought": search_form(F.lit(term.strip()))} for term in terms)
+    sought = one_row_each(
+        {"term": term, "sought": search_form(F.lit(term.strip()))} for term in terms
+    )
     texts = F.when(is_company, F.array("shown", "name", "id")).otherwise(
         F.array(F.concat_ws(" ", "name", "id"))
     )
@@ -196,7 +198,7 @@ def monthly_leaderboard(fact: DataFrame) -> DataFrame:
     )
     order = [
         F.desc("period"),
-        in_millionths(F.col("oil_m3")).desc_nulls_last(),
+        sort_key(F.col("oil_m3")).desc_nulls_last(),
         F.asc_nulls_last("entity_id"),
     ]
     numbered = number_rows(months, ["dimension"], order, "position")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.calendar import month_at, month_index
-from wellbook.functions.numbers import change, in_millionths, percent, percent_change
+from wellbook.functions.numbers import change, percent, percent_change, sort_key
 from wellbook.functions.shapes import by_fluid, named, one_row_each
 from wellbook.operators.timeline import COMPARISONS, Timeline
 from wellbook.plans.analysis.modes import SHOWN, per_mode
@@ -58,7 +58,7 @@ def production_kpis(panel: DataFrame) -> DataFrame:
     timeline = Timeline(*ENTITY, "fluid", "mode", dense=True)
     series = timeline.with_year_to_date(per_mode(observed(panel, *SHOWN.values())), ytd="shown")
     shown, is_observed = F.col("shown"), ~F.col("is_absent")
-    contender = F.when(is_observed, F.struct(in_millionths(shown), "period", "shown"))
+    contender = F.when(is_observed, F.struct(sort_key(shown), "period", "shown"))
     all_valued = timeline.so_far(F.count_if(is_observed & shown.isNull())) == 0
     kpis = series.withColumns(
         {
@@ -116,7 +116,8 @@ def year_overlay(panel: DataFrame, years: int = 3) -> DataFrame:
     """Lay each entity's last observed years side by side in twelve rows, latest year first."""
     series = ["fluid", "dimension", "entity_id", "mode"]
     point = F.struct(month_index("period"), "shown")
-    histories = per_mode(panel.where(~F.col("is_absent"))).groupBy(*series).agg(
+    observations = per_mode(panel.where(~F.col("is_absent")))
+    histories = observations.groupBy(*series).agg(
         F.sort_array(F.collect_set(F.year("period")), asc=False).alias("years"),
         F.map_from_entries(F.collect_list(point)).alias("points"),
     )

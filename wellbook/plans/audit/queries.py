@@ -14,16 +14,16 @@ from wellbook.storage.table import Table
 
 def snapshot_diff(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Classify every well-month between the two snapshots, and count the explained changes."""
-    tables = Tables(spark, data_dir)
-    models = Models(tables, settings)
-    return snapshots.snapshot_diff(models.prior.fact, models.fact, tables["reviewed_corrections"])
+    models = _models(spark, data_dir, settings)
+    corrections = models.tables["reviewed_corrections"]
+    return snapshots.snapshot_diff(models.prior.fact, models.fact, corrections)
 
 
 def dimension_transitions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Audit well-months whose company or area was restated, with the production that moved."""
-    models = Models(Tables(spark, data_dir), settings)
+    models = _models(spark, data_dir, settings)
     return snapshots.dimension_transitions(models.prior.fact, models.fact)
 
 
@@ -34,7 +34,7 @@ def area_lineage(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def orphan_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find company and area ids that the other snapshot's dimensions would lack."""
-    models = Models(Tables(spark, data_dir), settings)
+    models = _models(spark, data_dir, settings)
     return snapshots.orphan_keys(models.fact, models.prior.fact)
 
 
@@ -45,7 +45,7 @@ def snapshot_merge(
 
     A table that doesn't exist yet starts as the retained snapshot.
     """
-    models = Models(Tables(spark, data_dir), settings)
+    models = _models(spark, data_dir, settings)
     table = Table(spark, out_dir or scratch_folder(spark, "merged-fact"), key=FACT_KEY)
     if not table.exists:
         table.replace(models.prior.fact.select(*FACT_KEY, *snapshots.STORED_VALUES))
@@ -56,7 +56,7 @@ def anchor_reconcile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare every volume, rate and well count of the new mart with the accepted baseline."""
-    models = Models(Tables(spark, data_dir), settings)
+    models = _models(spark, data_dir, settings)
     return baseline.reconcile_anchors(baseline.accepted_baseline(models.prior), models.volume_panel)
 
 
@@ -64,13 +64,13 @@ def correction_review(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Say for each reviewed correction whether it can be applied to the baseline, or why not."""
-    revision = _corrected(Models(Tables(spark, data_dir), settings))
+    revision = _corrected(_models(spark, data_dir, settings))
     return revision.verdicts("correction_id", "well_id", "period", "company_id", "area_id")
 
 
 def transfer_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Say for each restatement whether it can be transferred between areas, or why not."""
-    models = Models(Tables(spark, data_dir), settings, [AREA])
+    models = Models(Tables(spark, data_dir), settings, [AREA], named=False)
     transitions = snapshots.dimension_transitions(models.prior.fact, models.fact)
     revision = baseline.transfer(baseline.accepted_baseline(models.prior), transitions)
     ids = ["old_company_id", "new_company_id", "old_area_id", "new_area_id"]
@@ -81,7 +81,7 @@ def apply_corrections(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Store the baseline with the reviewed well reclassifications merged in at all levels."""
-    revision = _corrected(Models(Tables(spark, data_dir), settings))
+    revision = _corrected(_models(spark, data_dir, settings))
     return baseline.store_corrected(revision, out_dir or scratch_folder(spark, "corrected"))
 
 
@@ -89,12 +89,17 @@ def apply_transfers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Store the corrected baseline with restated production moved between areas."""
-    models = Models(Tables(spark, data_dir), settings)
+    models = _models(spark, data_dir, settings)
     transitions = snapshots.dimension_transitions(models.prior.fact, models.fact)
     folder = out_dir or scratch_folder(spark, "transferred")
     return baseline.store_transferred(_corrected(models).rows, transitions, folder)
 
 
+def _models(spark: SparkSession, data_dir: str, settings: Settings) -> Models:
+    """Audits compare ids and figures, never names."""
+    return Models(Tables(spark, data_dir), settings, named=False)
+
+
 def _corrected(models: Models) -> baseline.Revision:
     accepted, tables = baseline.accepted_baseline(models.prior), models.tables
     return baseline.correct(accepted, tables["reviewed_corrections"], tables["company_groups"])

@@ -10,8 +10,13 @@ from wellbook.functions.rules import any_of, first_label
 from wellbook.functions.shapes import named
 from wellbook.operators.components import connected_components
 from wellbook.operators.diff import keyed_diff
-from wellbook.operators.joins import stack
-from wellbook.plans.warehouse.entities import BELOW_BASIN, MISSING_ID, id_or_missing, per_legal_entity
+from wellbook.operators.joins import labelled, lookup, stack
+from wellbook.plans.warehouse.entities import (
+    BELOW_BASIN,
+    MISSING_ID,
+    id_or_missing,
+    per_legal_entity,
+)
 from wellbook.plans.warehouse.facts import FACT_KEY, MEASURES
 from wellbook.storage.scratch import materialize
 from wellbook.storage.table import Table
@@ -29,8 +34,8 @@ def snapshot_diff(before: DataFrame, after: DataFrame, corrections: DataFrame) -
         F.year("periodo").cast("bigint").alias("year"),
         F.month("periodo").cast("bigint").alias("month"),
         F.lit(True).alias("is_explained"),
-    )
-    keys = keyed_diff(before, after, FACT_KEY, _VOLUMES).join(corrected.distinct(), FACT_KEY, "left")
+    ).distinct()
+    keys = keyed_diff(before, after, FACT_KEY, _VOLUMES).join(corrected, FACT_KEY, "left")
     return keys.groupBy("year", "month", "classification").agg(
         F.count("*").alias("row_count"), F.count("is_explained").alias("explained_rows")
     )
@@ -66,7 +71,7 @@ def area_families(transitions: DataFrame) -> DataFrame:
     sizes = materialize(members.groupBy("family_id").agg(F.count("*").alias("family_size")))
     areas = links.select(F.explode(F.array("low", "high")).alias("area_id"))
     degrees = areas.groupBy("area_id").agg(F.count("*").alias("linked_areas"))
-    described = members.join(sizes, "family_id").join(degrees, "area_id")
+    described = lookup(members, sizes, ["family_id"]).join(degrees, "area_id")
     return described.select("area_id", "family_id", "family_size", "linked_areas")
 
 
@@ -77,8 +82,7 @@ def orphan_keys(current: DataFrame, prior: DataFrame) -> DataFrame:
     dimension row if facts and dimensions came from different snapshots.
     """
     both = stack(
-        fact.withColumn("fact_snapshot", F.lit(name))
-        for name, fact in (("current", current), ("prior", prior))
+        [labelled(current, fact_snapshot="current"), labelled(prior, fact_snapshot="prior")]
     )
     used = per_legal_entity(both).dropna(subset="entity_id")
     usage = used.groupBy("fact_snapshot", "dimension", "entity_id").agg(

@@ -54,12 +54,13 @@ def land_history(downloads: Downloads, folder: str) -> Landing:
     review = materialize(downloads.review(well_month_census(downloads.findings)))
 
     def land() -> dict:
-        manifest = landing.table("manifest").replace(file_manifest(downloads, files_to_land(review)))
+        chosen = files_to_land(review)
+        manifest = landing.table("manifest").replace(file_manifest(downloads, chosen))
         table = landing.table("declarations")
         rows = stamp_lineage(downloads.records(of=manifest), manifest)
         table.replace(rows, verify=lambda written: require_manifest(written, manifest))
         stored_types = dict(spark.read.parquet(*table.folders).dtypes)
-        require(stored_types == LANDED_FIELDS, "the landed table doesn't have the contract's schema")
+        require(stored_types == LANDED_FIELDS, "the landed table has the wrong schema")
         return summarize_manifest(manifest)
 
     summary, *_ = in_parallel(
@@ -98,7 +99,8 @@ def load_through_json(downloads: Downloads, folder: str) -> DataFrame:
 def load_raw_table(declarations: DataFrame, table: Table) -> DataFrame:
     """Replace the raw table, laid out by ingestion month, provided that no row goes missing."""
     expected = declarations.count()
-    dated = declarations.withColumn("ingestion_month", F.trunc(utc_date("_sdc_batched_at"), "month"))
+    ingestion_month = F.trunc(utc_date("_sdc_batched_at"), "month")
+    dated = declarations.withColumn("ingestion_month", ingestion_month)
     return table.replace(
         clustered(dated, "ingestion_month", "empresa", "idpozo", "cuenca"),
         partition_by=["ingestion_month"],
@@ -120,7 +122,10 @@ def describe_partitions(raw: DataFrame) -> DataFrame:
 def describe_months(landed: DataFrame, scope: Scope) -> DataFrame:
     """Give control figures per feed and month, including some that show nulls and ids survived."""
     scoped = in_scope(scope)
-    volumes = {f.native_column: or_zero(F.sum(F.when(scoped, F.col(f.source_field)))) for f in FLUIDS}
+    volumes = {
+        fluid.native_column: or_zero(F.sum(F.when(scoped, F.col(fluid.source_field))))
+        for fluid in FLUIDS
+    }
     return landed.groupBy("feed_id", F.col("periodo").alias("period"), "file_id").agg(
         F.count("*").alias("row_count"),
         F.count_if(scoped).alias("scope_rows"),
@@ -134,7 +139,8 @@ def describe_months(landed: DataFrame, scope: Scope) -> DataFrame:
 def file_manifest(downloads: Downloads, chosen: DataFrame) -> DataFrame:
     """Describe each chosen file: its hash, its times, and its rows in all and per month."""
     months = downloads.findings.where(F.col("fault").isNull()).groupBy("file_id", "mes").count()
-    per_file = months.groupBy("file_id").agg(F.collect_list(F.struct("mes", "count")).alias("months"))
+    up_to_twelve = F.collect_list(F.struct("mes", "count")).alias("months")
+    per_file = months.groupBy("file_id").agg(up_to_twelve)
     month_rows = F.transform(
         F.sort_array("months"),
         lambda month: F.struct(

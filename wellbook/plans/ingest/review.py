@@ -20,6 +20,8 @@ DOWNLOAD_ORDER = ["downloaded_at", "file_id"]
 CENSUS_COUNTS = ["record_count", "faulty_records", "duplicate_records"]
 REVIEW_COLUMNS = ["file_id", *FEED_YEAR, "byte_count", "record_count", "bad_records", "status"]
 
+_GRAIN = ["file_id", "idpozo", "mes"]
+
 
 class Downloads:
     """Retrieval records together with their lines; lines of other files are ignored."""
@@ -48,19 +50,25 @@ class Downloads:
     def findings(self) -> DataFrame:
         """What parsing found out about each record, kept so that it isn't parsed again."""
         lowest = F.least("prod_pet", "prod_gas").alias("lowest_volume")
-        return materialize(self.records().select("file_id", "line_no", "idpozo", "mes", "fault", lowest))
+        return materialize(self.records().select(*_GRAIN, "line_no", "fault", lowest))
 
     def rejects(self) -> DataFrame:
         """List the bad records of files with a good header, each with its reason and its text.
 
         Of several sound records of one well and month, the first stands and the rest are bad.
         """
-        grain = ["file_id", "idpozo", "mes"]
-        sound = self.findings.where(F.col("fault").isNull())
-        repeated = sound.groupBy(*grain).agg(F.min("line_no").alias("first"), F.count("*").alias("n"))
-        marked = lookup(self.findings, materialize(repeated.where("n > 1")), grain, "left")
+        repeated = (
+            self.findings.where(F.col("fault").isNull())
+            .groupBy(*_GRAIN)
+            .agg(F.min("line_no").alias("first"), F.count("*").alias("copies"))
+            .where(F.col("copies") > 1)
+        )
         reason = F.coalesce("fault", F.when(F.col("line_no") > F.col("first"), "duplicate_grain"))
-        bad = marked.where(reason != BAD_HEADER).select("file_id", "line_no", reason.alias("reason"))
+        bad = (
+            lookup(self.findings, materialize(repeated), _GRAIN, "left")
+            .select("file_id", "line_no", reason.alias("reason"))
+            .where(F.col("reason") != BAD_HEADER)
+        )
         texts = lookup(self.lines, materialize(bad), ["file_id", "line_no"])
         return texts.select("file_id", "line_no", "reason", "record_text")
 
@@ -72,9 +80,10 @@ class Downloads:
         counts = census.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in CENSUS_COUNTS])
         digests = line_digests(lookup(self.lines, self.layouts, ["file_id"], "left_semi"))
         now, has_header = self.settings.now, F.col("width").isNotNull()
+        oldest_fresh = now - self.settings.gates.load_max_age
         faults = {
-            "changed_during_download": ~F.col("modified_before").eqNullSafe(F.col("modified_after")),
-            "not_fresh": ~F.col("downloaded_at").between(now - self.settings.gates.load_max_age, now),
+            "changed_during_download": ~F.equal_null("modified_before", "modified_after"),
+            "not_fresh": ~F.col("downloaded_at").between(oldest_fresh, now),
             "hash_differs": F.coalesce("sha256", F.sha2(F.lit(""), 256)) != F.col("claimed_sha256"),
             "bad_header": ~has_header,
             "empty": F.col("record_count").isNull(),

@@ -10,9 +10,10 @@ from wellbook.functions.rules import first_label
 from wellbook.functions.text import match_key
 from wellbook.operators.joins import lookup
 from wellbook.operators.ordered import top_rows
-from wellbook.plans.maps.polygons import FEATURE_KEY, PART_KEY, join_containing, parts_of, with_anchor
+from wellbook.plans.maps.polygons import PART_KEY, join_containing, parts_of, with_anchor
 from wellbook.session import in_parallel
 from wellbook.sources.formats import write_json_lines
+from wellbook.sources.geojson import FEATURE_KEY
 from wellbook.storage import files
 from wellbook.storage.scratch import materialize
 
@@ -28,11 +29,9 @@ class AreaMap:
 
     def __init__(self, names: DataFrame, features: DataFrame) -> None:
         self.features = features
-        catalog = names.select(
-            F.col("entity_id").alias("area_id"), F.col("entity_name").alias("area_name")
-        )
-        sound = features.where(F.col("status") == "ok")
-        coded = sound.join(catalog, F.col("area_code") == F.col("area_id"))
+        catalog = materialize(names.select("entity_id", "entity_name").toDF("area_id", "area_name"))
+        sound = features.where(F.col("status") == "ok").withColumnRenamed("area_code", "area_id")
+        coded = lookup(sound, catalog, ["area_id"])
         matched = coded.where(match_key(F.col("area_label")) == match_key(F.col("area_name")))
         self.parts = materialize(parts_of(matched.select("area_id", *FEATURE_KEY, "parts")))
         self.areas = materialize(self._locate(catalog))
@@ -105,7 +104,8 @@ class AreaMap:
 
     def _locate(self, catalog: DataFrame) -> DataFrame:
         """Give every area its bounds over all its parts, and an anchor in the largest."""
-        extents = self.parts.withColumns(geometry.bounds(F.flatten("polygon"))).groupBy("area_id").agg(
+        bounded = self.parts.withColumns(geometry.bounds(F.flatten("polygon")))
+        extents = bounded.groupBy("area_id").agg(
             F.count("*").alias("part_count"),
             *[extreme(name).alias(name) for name, extreme in _EXTENT.items()],
         )

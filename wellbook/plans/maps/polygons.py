@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wellbook.functions import geometry
 from wellbook.functions.geometry import to_degrees
 from wellbook.functions.shapes import named
+from wellbook.sources.geojson import FEATURE_KEY
 
-FEATURE_KEY = ["layer_id", "feature_no"]
 PART_KEY = [*FEATURE_KEY, "part_no"]
 
 
@@ -42,7 +42,8 @@ def measure_parts(features: DataFrame) -> DataFrame:
     sized = features.withColumn("areas", F.transform("parts", geometry.area))
     sized = sized.withColumn("largest", F.array_position("areas", F.array_max("areas")) - 1)
     polygon, centroid = F.col("polygon"), F.col("centroid")
-    return parts_of(sized).withColumn("centroid", geometry.centroid(polygon[0])).select(
+    centred = parts_of(sized).withColumn("centroid", geometry.centroid(polygon[0]))
+    return centred.select(
         *PART_KEY,
         F.get("areas", "part_no").alias("area"),
         to_degrees(centroid.x).alias("centroid_lon"),

@@ -34,8 +34,8 @@ def map_symbols(area_panel: DataFrame, anchors: DataFrame) -> DataFrame:
     view = [*FLUID_MONTH, "mode"]
     mapped = per_mode(area_panel.join(anchors, F.col("entity_id") == F.col("area_id")))
     valued = mapped.withColumn("map_value", F.when(~F.col("is_absent"), F.col("shown")))
-    scales = valued.groupBy(*view).agg(F.greatest(F.max("map_value"), F.lit(0.0)).alias("scale_max"))
     value = F.col("map_value")
+    scales = valued.groupBy(*view).agg(F.greatest(F.max(value), F.lit(0.0)).alias("scale_max"))
     radius = F.when(value > 0, F.sqrt(value / F.col("scale_max")) * MAX_RADIUS).otherwise(0.0)
     # One scale per fluid, month and mode.
     return valued.join(F.broadcast(scales), view).select(

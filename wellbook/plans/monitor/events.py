@@ -20,10 +20,11 @@ ALERT_IDENTITY = [*FEED_MONTH, "kind", "before_fingerprint", "after_fingerprint"
 def raise_events(looks: DataFrame, window: MonthWindow) -> DataFrame:
     """Repeat each look at a month, given its ``verdict``, per ``kind`` and ``reason`` it raises."""
     is_accepted, verdict = F.col("period") <= window.cutoff, F.col("verdict")
+    has_vanished = F.col("row_count") == 0
     triggers = [
         ("new_month_observed", "", ~is_accepted & (verdict == "first")),
         ("accepted_month_revised", "", is_accepted & (verdict == "changed")),
-        ("source_quality_failure", "accepted_month_missing", is_accepted & (F.col("row_count") == 0)),
+        ("source_quality_failure", "accepted_month_missing", is_accepted & has_vanished),
         ("source_quality_failure", "duplicate_well_month", F.col("duplicate_rows") > 0),
     ]
     candidates = one_row_each(

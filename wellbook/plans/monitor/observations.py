@@ -49,7 +49,8 @@ def judge(log: DataFrame, settings: Settings, state: DataFrame | None = None) ->
     rows = log.withColumnRenamed("periodo", "period")
     longest = longest_group(rows, FEED_MONTH)
     rows = rows.withColumns({name: F.col(name).cast("double") for name in ("oil_m3", "gas_km3")})
-    months = OrderedGroups(_with_saved(rows.distinct(), state), FEED_MONTH, ["observation_id"], longest)
+    unseen = _with_saved(rows.distinct(), state)
+    months = OrderedGroups(unseen, FEED_MONTH, ["observation_id"], longest)
 
     observed_at, previous = F.col("observed_at"), F.col("previous")
     is_future = (observed_at > F.col("received_at")) | (
@@ -127,7 +128,8 @@ def _with_stability(months: OrderedGroups, rows: DataFrame) -> DataFrame:
     """Add ``stable_since`` and ``observations``: the last change, and what was taken since."""
     is_taken = F.col("verdict").isin(TAKEN).cast("bigint")
     counted = months.with_earlier(rows, taken_before=(F.sum, is_taken)).fillna(0, ["taken_before"])
-    reset = F.when(F.col("verdict").isin("first", "changed"), F.struct("taken_before", "observed_at"))
+    starts_afresh = F.col("verdict").isin("first", "changed")
+    reset = F.when(starts_afresh, F.struct("taken_before", "observed_at"))
     marked = months.with_earlier(counted, last_reset=(F.max, reset))
     streak = F.coalesce(reset, "last_reset")
     before_streak = F.coalesce(streak.taken_before, -or_zero("saved.observations"))

@@ -115,7 +115,8 @@ def with_vanished_months(months: DataFrame) -> DataFrame:
 def with_changes(profiles: DataFrame) -> DataFrame:
     """Add each month's ``previous`` fingerprints, and whether they ``changed``; null at first."""
     profiles = materialize(profiles)
-    history = OrderedGroups(profiles, FEED_MONTH, DOWNLOAD_ORDER, longest_group(profiles, FEED_MONTH))
+    longest = longest_group(profiles, FEED_MONTH)
+    history = OrderedGroups(profiles, FEED_MONTH, DOWNLOAD_ORDER, longest)
     previous = (F.max, F.struct(*DOWNLOAD_ORDER, *FINGERPRINTS))
     return history.with_earlier(history.rows, previous=previous).select(
         *profiles.columns,

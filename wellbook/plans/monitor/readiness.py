@@ -88,15 +88,20 @@ def assess_now(
     return assess(months.join(priced, "period", "left"), F.lit(settings.now), settings, further)
 
 
-def period_readiness(verdicts: DataFrame, trusted_pages: DataFrame, settings: Settings) -> DataFrame:
+def period_readiness(
+    verdicts: DataFrame, trusted_pages: DataFrame, settings: Settings
+) -> DataFrame:
     """Assess every pending month of the judged log at the run time."""
     taken = _first_and_pending(verdicts, settings)
     states = observed_months(month_states(taken.where(_is_pending(settings))))
     assessed = assess_now(states, taken.where("verdict = 'first'"), trusted_pages, settings)
-    return assessed.select(*FEED_MONTH, "status", "reasons", *[f"{name}_ratio" for name in _METRICS])
+    ratios = [f"{metric}_ratio" for metric in _METRICS]
+    return assessed.select(*FEED_MONTH, "status", "reasons", *ratios)
 
 
-def readiness_events(verdicts: DataFrame, trusted_pages: DataFrame, settings: Settings) -> DataFrame:
+def readiness_events(
+    verdicts: DataFrame, trusted_pages: DataFrame, settings: Settings
+) -> DataFrame:
     """Assess a pending month whenever an observation is taken, and list each change of status."""
     taken = _first_and_pending(verdicts, settings)
     pending = taken.where(_is_pending(settings))
@@ -105,7 +110,8 @@ def readiness_events(verdicts: DataFrame, trusted_pages: DataFrame, settings: Se
     assessed = assess(lookup(priced, usual, ["feed_id"], "left"), F.col("received_at"), settings)
 
     looks = assessed.select("observation_id", *FEED_MONTH, "received_at", "fingerprint", "reasons")
-    months = OrderedGroups(looks, FEED_MONTH, ["observation_id"], longest_group(pending, FEED_MONTH))
+    longest = longest_group(pending, FEED_MONTH)
+    months = OrderedGroups(looks, FEED_MONTH, ["observation_id"], longest)
     is_ready = F.col("reasons") == ""
     look = F.struct("observation_id", is_ready.alias("is_ready"))
     followed = months.with_earlier(months.rows, previous=(F.max, look))
@@ -141,17 +147,15 @@ def _with_prices_on_arrival(pending: DataFrame, pages: DataFrame, settings: Sett
     Pages and observations are merged into one timeline, along which each page is carried forward.
     """
     months = F.filter("quotes.period", lambda period: period > settings.window.cutoff)
-    page = F.struct("retrieved_at", "page_id", months.alias("months"))
-    moments = stack(
-        [
-            pending.withColumn("at", F.col("received_at")),
-            pages.select(F.col("retrieved_at").alias("at"), "page_id", "product", page.alias("page")),
-        ]
-    )
+    page = F.struct("retrieved_at", "page_id", months.alias("months")).alias("page")
+    retrievals = pages.select(F.col("retrieved_at").alias("at"), "page_id", "product", page)
+    moments = stack([pending.withColumn("at", F.col("received_at")), retrievals])
     # Pages have no observation id, so they come before the observations of the same instant.
     order = ["at", F.asc_nulls_first("observation_id"), "page_id"]
-    timeline = OrderedGroups(moments.withColumn("clock", F.lit("UTC")), ["clock"], order)
-    last_pages = {name: (F.max, F.when(F.col("product") == name, F.col("page"))) for name in FLUID_NAMES}
+    timeline = OrderedGroups(moments.withColumn("timeline", F.lit(0)), ["timeline"], order)
+    last_pages = {
+        name: (F.max, F.when(F.col("product") == name, F.col("page"))) for name in FLUID_NAMES
+    }
     informed = timeline.with_earlier(timeline.rows, **last_pages).dropna(subset="observation_id")
     is_priced = all_of(F.array_contains(f"{name}.months", F.col("period")) for name in FLUID_NAMES)
     return informed.select(*pending.columns, is_priced.alias("is_priced"))

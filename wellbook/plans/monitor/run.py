@@ -13,6 +13,7 @@ from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import in_window
 from wellbook.functions.numbers import differs
 from wellbook.functions.rules import any_of, first_label, holds
+from wellbook.operators.checks import count_by
 from wellbook.operators.joins import lookup, stack
 from wellbook.plans.ingest.review import DOWNLOAD_ORDER, Downloads, files_to_land, latest_downloads
 from wellbook.plans.monitor import events, profiles, readiness
@@ -69,7 +70,9 @@ class SourceMonitor:
         store(self.downloads, seen.review)
         return seeds
 
-    def run(self, source_files: DataFrame, source_lines: DataFrame, trusted_pages: DataFrame) -> DataFrame:
+    def run(
+        self, source_files: DataFrame, source_lines: DataFrame, trusted_pages: DataFrame
+    ) -> DataFrame:
         """Take in the new downloads, judge every month, deliver new events and return the state."""
         self._take_in(source_files, source_lines)
         history = profiles.with_changes(profiles.with_vanished_months(self.profiles.read()))
@@ -93,11 +96,15 @@ class SourceMonitor:
         """Assess the pending months; trouble anywhere in a feed holds all of them back."""
         is_accepted = F.col("period") <= self.settings.window.cutoff
         is_faulty = (F.col("duplicate_rows") > 0) | (is_accepted & (F.col("row_count") == 0))
-        outages = latest_downloads(self.downloads.read()).groupBy("feed_id").agg(
+        last_tries = latest_downloads(self.downloads.read())
+        outages = last_tries.groupBy("feed_id").agg(
             F.bool_or(~F.col("status").isin(USABLE_STATUSES)).alias("has_outage")
         )
-        states = _stability(history).join(outages, "feed_id", "left")
-        states = states.withColumn("has_fault", F.bool_or(is_faulty).over(Window.partitionBy("feed_id")))
+        states = (
+            _stability(history)
+            .join(outages, "feed_id", "left")
+            .withColumn("has_fault", F.bool_or(is_faulty).over(Window.partitionBy("feed_id")))
+        )
         trouble = {
             "source_observation_failed": F.col("has_outage"),
             "source_quality_failure": F.col("has_fault") & ~holds(F.col("has_outage")),
@@ -114,7 +121,8 @@ class SourceMonitor:
     def _events(self, history: DataFrame, states: DataFrame) -> DataFrame:
         verdicts = {"first": F.isnull("previous"), "changed": F.col("changed")}
         looks = history.withColumn("verdict", first_label(verdicts, otherwise="confirmed"))
-        failures = self.downloads.read().where(~F.col("status").isin(USABLE_STATUSES)).select(
+        unusable = self.downloads.read().where(~F.col("status").isin(USABLE_STATUSES))
+        failures = unusable.select(
             "feed_id",
             *DOWNLOAD_ORDER,
             F.lit("source_observation_failed").alias("kind"),
@@ -133,11 +141,10 @@ class SourceMonitor:
         return stack([from_files.withColumnRenamed("downloaded_at", "observed_at"), turned])
 
     def _write_report(self, states: DataFrame) -> None:
-        months = [F.count_if(F.col("status") == name).alias(name) for name in (ACCEPTED, READY, OBSERVING)]
         report = {
             "judged_at": self.settings.now,
             "cutoff": self.settings.window.cutoff,
-            "months": states.agg(*months).first().asDict(),
+            "months": count_by(states, "status", [ACCEPTED, READY, OBSERVING]),
             "new_events": self.events.folders[-1],
         }
         path = f"{self.folder}/reports/{self.state.receipt['version']:08d}.json"
@@ -145,7 +152,7 @@ class SourceMonitor:
 
 
 def _stability(history: DataFrame) -> DataFrame:
-    """Give each month's last profile, its revisions, and since when and how often it was the same."""
+    """Give each month's last profile, its revisions, and how long it has stayed the same."""
     is_reset = F.col("previous").isNull() | F.col("changed")
     latest = F.max(F.struct(*DOWNLOAD_ORDER, "fingerprint", *METRICS))
     months = history.groupBy(*FEED_MONTH).agg(
@@ -154,10 +161,14 @@ def _stability(history: DataFrame) -> DataFrame:
         latest.alias("latest"),
     )
     months = materialize(months)
-    times = lookup(history, months.select(*FEED_MONTH, "stable_since"), FEED_MONTH)
-    streaks = times.where(F.col("downloaded_at") >= F.col("stable_since")).groupBy(*FEED_MONTH)
-    counted = months.join(streaks.agg(F.count_distinct("downloaded_at").alias("observations")), FEED_MONTH)
-    return counted.select("*", "latest.*").withColumnRenamed("downloaded_at", "observed_at")
+    streaks = (
+        lookup(history, months.select(*FEED_MONTH, "stable_since"), FEED_MONTH)
+        .where(F.col("downloaded_at") >= F.col("stable_since"))
+        .groupBy(*FEED_MONTH)
+        .agg(F.count_distinct("downloaded_at").alias("observations"))
+    )
+    counted = months.join(streaks, FEED_MONTH).select("*", "latest.*")
+    return counted.withColumnRenamed("downloaded_at", "observed_at")
 
 
 def _verify_seeds(seen: profiles.Profiled, settings: Settings) -> DataFrame:
@@ -180,11 +191,11 @@ def _verify_seeds(seen: profiles.Profiled, settings: Settings) -> DataFrame:
         seeded = fluid.to_volume(F.col(fluid.native_column))
         gaps.append(differs(seeded, fluid.to_volume(released[fluid.native_column]), 1e-6, seeded))
     is_released = holds(F.struct(*DOWNLOAD_ORDER) <= F.col("landed"))
-    status = first_label({"unreleased": ~is_released, "differs": any_of(gaps)}, otherwise="verified")
+    doubts = {"unreleased": ~is_released, "differs": any_of(gaps)}
     return seeds.select(
         *FEED_MONTH,
         "file_id",
         F.col("downloaded_at").alias("stable_since"),
         *_SEED_FIGURES,
-        status.alias("status"),
+        first_label(doubts, otherwise="verified").alias("status"),
     )

@@ -71,9 +71,11 @@ def duplicate_keys(declarations: DataFrame) -> DataFrame:
 
     Only keys go through the first shuffle. The costlier distinct counts see repeated keys alone.
     """
-    keyed = declarations.withColumn("key", F.struct(F.col("idpozo").alias("well_id"), "anio", "mes"))
+    key = F.struct(F.col("idpozo").alias("well_id"), "anio", "mes")
+    keyed = declarations.withColumn("key", key)
     repeated = materialize(repeated_keys(keyed, ["key"]).select("key"))
-    counts = lookup(keyed, repeated, ["key"], "left_semi").groupBy("key").agg(
+    versions = lookup(keyed, repeated, ["key"], "left_semi")
+    counts = versions.groupBy("key").agg(
         F.count("*").alias("row_count"),
         (F.count("*") - 1).alias("excess_rows"),
         F.count_distinct("row_id").alias("version_count"),

@@ -47,8 +47,8 @@ def run_gated_transform(
     reports = in_parallel(spark, *[partial(report, *gate) for gate in zip(GATES, gates)])
     feeds = materialize(_gate_failures(manifests, *reports))
 
-    cleared = feeds.where(F.greatest(*GATES) == 0)
-    loads = materialize(manifests.join(cleared, "feed_id", "left_semi").select("load_id", "feed_id"))
+    cleared = manifests.join(feeds.where(F.greatest(*GATES) == 0), "feed_id", "left_semi")
+    loads = materialize(cleared.select("load_id", "feed_id"))
     staged = facts.stage(lookup(declarations, loads, ["load_id"]), settings.scope, ["feed_id"])
     candidates = materialize(facts.well_month_fact(staged, settings.window, within=["feed_id"]))
     conflicts = report("build", name_conflicts(candidates, within=["feed_id"]))
@@ -66,13 +66,13 @@ def _gate_failures(
 ) -> DataFrame:
     """Count what fails each gate per feed. For freshness, a warning or a load without rows does."""
     has_failed = F.col("status") == "fail"
-    is_fresh = F.col("newest_status") == "pass"
+    is_fresh = (F.col("newest_status") == "pass").alias("fresh")
     findings = stack(
         [
             manifests.select("load_id", "feed_id"),
             months.select("load_id", has_failed.alias("raw_gate")),
             lineage.select("load_id", has_failed.alias("lineage")),
-            ages.select(F.col("source_key").cast("bigint").alias("load_id"), is_fresh.alias("fresh")),
+            ages.select(F.col("source_key").cast("bigint").alias("load_id"), is_fresh),
         ]
     )
     loads = findings.groupBy("load_id").agg(

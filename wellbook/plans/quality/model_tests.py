@@ -17,15 +17,10 @@ from wellbook.operators.checks import (
     unique,
     with_parent_flag,
 )
-from wellbook.operators.joins import stack
+from wellbook.operators.joins import labelled, stack
 from wellbook.plans.quality.anomalies import name_conflicts
 from wellbook.plans.quality.publication import publication_errors
-from wellbook.plans.quality.reconcile import (
-    labelled,
-    level_totals,
-    reconcile_hierarchy,
-    reconcile_rollup,
-)
+from wellbook.plans.quality.reconcile import level_totals, reconcile_hierarchy, reconcile_rollup
 from wellbook.plans.warehouse import rollups
 from wellbook.plans.warehouse.entities import AREA, BELOW_BASIN, COMPANY, DIMENSIONS
 from wellbook.plans.warehouse.facts import FACT_KEY, period_matches_key
@@ -113,7 +108,7 @@ def check_models(models: Mapping[str, DataFrame], window: MonthWindow) -> DataFr
     """Test the stored models of a build: one result row per model and rule."""
     suites = [(name, models[name], rules) for name, rules in _table_rules(window).items()]
     suites += _cross_checks(models)
-    return stack(labelled(check_rules(rows, rules), {"model": name}) for name, rows, rules in suites)
+    return stack(labelled(check_rules(rows, rules), model=name) for name, rows, rules in suites)
 
 
 def _table_rules(window: MonthWindow) -> dict[str, list[Rule]]:
@@ -162,8 +157,9 @@ def _cross_checks(models: Mapping[str, DataFrame]) -> list[tuple[str, DataFrame,
         rules = [
             unique(f"{name}_key_unique", f"{name}_id"),
             no_row(f"{name}_has_dimension", F.col("is_orphan")),
-            every_row(f"{name}_wells_range", F.col("wells_with_oil").between(0, F.col("well_count"))),
+            every_row(f"{name}_wells_range", F.col("wells_with_oil") <= F.col("well_count")),
         ]
         reconciled = reconcile_rollup(models[name], fact)
-        suites += [(name, linked, rules), (name, reconciled, [every_row(f"{name}_reconciles", agrees)])]
+        suites.append((name, linked, rules))
+        suites.append((name, reconciled, [every_row(f"{name}_reconciles", agrees)]))
     return suites

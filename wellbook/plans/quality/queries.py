@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellbook.operators.joins import stack
+from wellbook.operators.joins import labelled, stack
 from wellbook.plans.quality import anomalies, model_tests, raw_gates, reconcile, timeliness
 from wellbook.plans.quality.gated_run import run_gated_transform
 from wellbook.plans.quality.publication import publication_errors
@@ -114,7 +114,7 @@ def publication_contract(
 
     Every figure that is checked comes from the panel, so the rest of the mart isn't built.
     """
-    return publication_errors(Models(Tables(spark, data_dir), settings).panel)
+    return publication_errors(Models(Tables(spark, data_dir), settings, named=False).panel)
 
 
 def rollup_reconcile(
@@ -126,12 +126,9 @@ def rollup_reconcile(
         spark, lambda: materialize(models.fact), lambda: materialize(models.prior.fact)
     )
     return stack(
-        reconcile.labelled(
-            reconcile.reconcile_rollup(roll_up(fact), current),
-            {"snapshot": snapshot, "dimension": dimension},
-        )
-        for snapshot, fact in (("current", current), ("prior", prior))
-        for dimension, roll_up in ((COMPANY, rollups.company_month), (AREA, rollups.area_month))
+        labelled(reconcile.reconcile_rollup(roll_up(fact), current), snapshot=name, dimension=kind)
+        for name, fact in (("current", current), ("prior", prior))
+        for kind, roll_up in ((COMPANY, rollups.company_month), (AREA, rollups.area_month))
     )
 
 
@@ -139,14 +136,14 @@ def hierarchy_reconcile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Check that the fresh and the retained companies and areas add up to the current basin."""
-    models = Models(Tables(spark, data_dir), settings)
+    models = Models(Tables(spark, data_dir), settings, named=False)
     current, prior = in_parallel(
         spark,
         lambda: materialize(reconcile.level_totals(models.panel)),
         lambda: materialize(reconcile.level_totals(models.prior.panel)),
     )
     return stack(
-        reconcile.labelled(reconcile.reconcile_hierarchy(current, levels), {"snapshot": snapshot})
+        labelled(reconcile.reconcile_hierarchy(current, levels), snapshot=snapshot)
         for snapshot, levels in (("current", current), ("prior", prior))
     )
 

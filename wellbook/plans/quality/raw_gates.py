@@ -61,8 +61,7 @@ def snapshot_gate(declarations: DataFrame, manifests: DataFrame, settings: Setti
             F.max("newest_load").alias("newest_load"),
         )
     )
-    defects = ["outside_year_rows", "null_keys", "invalid_periods", "null_load_times"]
-    defects += ["duplicate_rows"]
+    defects = "outside_year_rows null_keys invalid_periods null_load_times duplicate_rows".split()
     counts = ["row_count", *defects, "roundoff_rows", "invalid_volumes"]
     profile = (
         manifests.join(loads, "load_id", "left")
@@ -154,9 +153,14 @@ def lineage_check(declarations: DataFrame, manifests: DataFrame) -> DataFrame:
     stamps = declarations.groupBy(
         "load_id", "anio", "_source_sha256", "_sdc_extracted_at", *load_times
     ).count()
-    mismatches = {name: F.sum(F.when(fails(met), F.col("count"))) for name, met in expectations.items()}
-    loads = lookup(stamps, claims, ["load_id"], "left").groupBy("load_id").agg(
-        F.sum("count").alias("row_count"), *named(mismatches)
+    mismatches = [
+        F.sum(F.when(fails(is_met), F.col("count"))).alias(name)
+        for name, is_met in expectations.items()
+    ]
+    loads = (
+        lookup(stamps, claims, ["load_id"], "left")
+        .groupBy("load_id")
+        .agg(F.sum("count").alias("row_count"), *mismatches)
     )
     expected = manifests.select("load_id", "feed_id", F.col("year_rows").alias("expected_rows"))
     checked = expected.join(loads, "load_id", "full").fillna(0, ["row_count", *expectations])

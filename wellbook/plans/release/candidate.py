@@ -11,6 +11,7 @@ Phases can run in one application or in several. Each leaves evidence of what it
 application continues only if the settings and the stored bytes still match that evidence.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import asdict
 
@@ -31,15 +32,17 @@ from wellbook.sources.tables import Tables
 from wellbook.storage import files
 from wellbook.storage.table import Table
 
+_log = logging.getLogger(__name__)
+
 PHASES = ("prepare", "load", "transform", "export")
 ALL = "all"
 
-# The tables that each phase hands on to later ones.
+# The folders that each phase hands on to later ones, or to the consumer.
 _HANDED_ON = {
-    "prepare": ["landing/declarations", "landing/manifest"],
+    "prepare": ["landing/declarations", "landing/manifest", "price_snapshot"],
     "load": ["raw/declarations", "raw/reference_prices"],
     "transform": ["warehouse/dashboard_month"],
-    "export": [],
+    "export": ["delivery"],
 }
 
 
@@ -112,8 +115,9 @@ class CandidateRun:
 
     def build_models(self) -> dict:
         """Build the warehouse. Where feeds tie on a well-month, the greatest feed id wins."""
+        declarations = self._table("raw/declarations").read()
         loaded = self.tables.replacing(
-            declarations=self._table("raw/declarations").read().withColumn("row_id", F.col("feed_id")),
+            declarations=declarations.withColumn("row_id", F.col("feed_id")),
             reference_prices=self._table("raw/reference_prices").read(),
         )
         return {"models": list(write_models(loaded, self.settings, f"{self.folder}/warehouse"))}
@@ -146,6 +150,7 @@ class CandidateRun:
         number = len(files.names_in(self.spark, f"{self.folder}/report")) + 1
         path = f"{self.folder}/report/{number:03d}-{stage.__name__}.json"
         entry = {"phase": phase, "stage": stage.__name__}
+        _log.info("phase %s: starting %s", phase, stage.__name__)
         try:
             result = stage()
         except Exception as error:
@@ -154,8 +159,7 @@ class CandidateRun:
         files.write_json(self.spark, path, {**entry, "status": "passed", "result": result})
 
     def _evidence(self, phase: str) -> dict:
-        folders = [folder for name in _HANDED_ON[phase] for folder in self._table(name).folders]
-        outputs = stored_digest(self.spark, folders) if folders else None
+        outputs = stored_digest(self.spark, [f"{self.folder}/{name}" for name in _HANDED_ON[phase]])
         return files.as_json({"settings": asdict(self.settings), "outputs": outputs})
 
     def _require_evidence(self, phase: str) -> None:

@@ -37,8 +37,8 @@ def release_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
     """Export the mart as an immutable JSON candidate release, with prices and a manifest."""
-    release = _export(Tables(spark, data_dir), settings, out_dir or scratch_folder(spark, "release"))
-    return release.rows().select(*_RELEASE_COLUMNS)
+    folder = out_dir or scratch_folder(spark, "release")
+    return _export(Tables(spark, data_dir), settings, folder).rows().select(*_RELEASE_COLUMNS)
 
 
 def sharded_delivery(

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellbook.operators.checks import count_by
 from wellbook.operators.joins import stack
 from wellbook.plans.quality.model_tests import check_models
 from wellbook.plans.warehouse import dashboard, facts, prices, rollups, valuation
@@ -73,7 +74,8 @@ def write_models(tables: Tables, settings: Settings, folder: str) -> dict[str, D
 
     def store_valuations() -> None:
         store("well_valuation", partial(valuation.well_valuation, fact, quotes))
-        store("valuation_entity_month", partial(valuation.entity_valuation, stored["well_valuation"]))
+        wells = stored["well_valuation"]
+        store("valuation_entity_month", partial(valuation.entity_valuation, wells))
 
     independent = {
         "company_groups": lambda: tables["company_groups"],
@@ -102,6 +104,5 @@ def summarize(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _verdict(results: DataFrame) -> dict:
-    statuses = [F.count_if(F.col("status") == name).alias(name) for name in ("pass", "warn", "fail")]
-    counts = results.agg(*statuses).first().asDict()
+    counts = count_by(results, "status", ["pass", "warn", "fail"])
     return {**counts, "accepted": counts["fail"] == 0}

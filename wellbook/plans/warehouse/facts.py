@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import days_in_month, in_window, month_start
 from wellbook.functions.hashing import surrogate_key
 from wellbook.functions.numbers import finite_or_null
 from wellbook.functions.rules import all_of
+from wellbook.functions.shapes import one_row_each
 from wellbook.operators.ordered import top_rows
 from wellbook.settings import MonthWindow, Scope
 from wellbook.sources.schemas import SOURCE_KEY, in_scope, is_amendment
@@ -41,8 +43,10 @@ _ATTRIBUTES = {
     "row_id": "row_id",
 }
 MEASURES = list(_MEASURES)
-STAGED_FIELDS = [*_ATTRIBUTES.values(), *_MEASURES.values()]
-STAGED_FIELDS += ["periodo", "rectificado", "formacion", "tipo_de_recurso"]
+
+# Everything that staging reads from a declaration.
+_SELECTING_FIELDS = ["periodo", "rectificado", "formacion", "tipo_de_recurso"]
+STAGED_FIELDS = [*_ATTRIBUTES.values(), *_MEASURES.values(), *_SELECTING_FIELDS]
 
 
 def period_matches_key() -> Column:
@@ -95,6 +99,14 @@ def well_month_fact(
     )
 
 
+def per_fluid(fact: DataFrame) -> DataFrame:
+    """Repeat each fact per ``fluid``, with that fluid's declared volume as ``native``."""
+    fluids = one_row_each(
+        {"fluid": fluid.name, "native": F.col(fluid.native_column)} for fluid in FLUIDS
+    )
+    return fact.select("*", fluids)
+
+
 def write_fact(fact: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
     """Store the fact clustered by company and well, and return it as stored."""
     return table.replace(clustered(fact.select(*keep, *FACT_COLUMNS), "company_id", *FACT_KEY))

@@ -18,8 +18,8 @@ from wellbook.storage.scratch import materialize
 class Models:
     """Builds each model when it is first asked for and shares it between those that follow.
 
-    ``dimensions`` limits the panel to the entities that a job needs. ``fact`` stands in for the
-    fact of ``tables`` when that has been stored already.
+    A job saves work by asking only for the ``dimensions`` that it needs, and for ``named=False``
+    if it shows no names. ``fact`` stands in for the fact of ``tables`` once that has been stored.
     """
 
     def __init__(
@@ -27,18 +27,21 @@ class Models:
         tables: Tables,
         settings: Settings = DEFAULTS,
         dimensions: Sequence[str] = DIMENSIONS,
+        *,
+        named: bool = True,
         fact: DataFrame | None = None,
     ) -> None:
         self.tables = tables
         self.settings = settings
         self.dimensions = dimensions
+        self._named = named
         self._stored_fact = fact
 
     @cached_property
     def prior(self) -> "Models":
         """The same models over the retained snapshot."""
         retained = self.tables.replacing(declarations=self.tables["prior_declarations"])
-        return Models(retained, self.settings, self.dimensions)
+        return Models(retained, self.settings, self.dimensions, named=self._named)
 
     @cached_property
     def staged(self) -> DataFrame:
@@ -67,7 +70,8 @@ class Models:
     def cells(self) -> DataFrame:
         """The only pass over the fact that the entity models need."""
         kinds = [kind for kind in BELOW_BASIN if kind in self.dimensions]
-        by = [f"{kind}_{part}" for kind in kinds for part in ("id", "name")]
+        parts = ("id", "name") if self._named else ("id",)
+        by = [f"{kind}_{part}" for kind in kinds for part in parts]
         cells = monthly_cells(self.countable_fact, by)
         if COMPANY in kinds:
             cells = entities.with_groups(cells, self.tables["company_groups"])

@@ -7,10 +7,11 @@ volume is 0 and ``is_absent`` is set. *Unknown* is a null USD value.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.fluids import FLUIDS
+from wellbook.fluids import FLUID_NAMES, FLUIDS
 from wellbook.functions.calendar import days_in_month
-from wellbook.functions.numbers import change, in_millionths, or_zero, percent, percent_change, trend
+from wellbook.functions.numbers import change, or_zero, percent, percent_change, sort_key, trend
 from wellbook.functions.shapes import by_fluid, named, one_row_each
+from wellbook.operators.joins import stack
 from wellbook.operators.timeline import COMPARISONS, Timeline, fill_months
 from wellbook.plans.warehouse.entities import ENTITY
 from wellbook.plans.warehouse.prices import quotes_by_fluid
@@ -39,13 +40,17 @@ def entity_months(entity_cells: DataFrame) -> DataFrame:
     for fluid in FLUIDS:
         sums += [fluid.native_column, f"{fluid.name}_valid_rows", f"{fluid.name}_positive_rows"]
     totals = {name: F.sum(name) for name in sums} | {"last_batched_at": F.max("last_batched_at")}
-    wells = {}
-    for fluid in FLUIDS:
-        rows = F.col(f"{fluid.name}_positive_rows")
-        counted = F.when(F.col("shared_well").isNull(), rows).otherwise(F.least(rows, F.lit(1)))
-        wells[f"{fluid.name}_wells"] = F.sum(counted)
-    per_well = entity_cells.groupBy(*ENTITY, "period", "shared_well").agg(*named(totals))
-    return per_well.groupBy(*ENTITY, "period").agg(*named(totals | wells))
+    producing = {f"{name}_wells": F.col(f"{name}_positive_rows") for name in FLUID_NAMES}
+    is_shared = F.col("shared_well").isNotNull()
+    ordinary = entity_cells.where(~is_shared).withColumns(producing)
+    shared = (
+        entity_cells.where(is_shared)
+        .groupBy(*ENTITY, "period", "shared_well")
+        .agg(*named(totals))
+        .withColumns({wells: F.least(rows, F.lit(1)) for wells, rows in producing.items()})
+    )
+    totals |= {wells: F.sum(wells) for wells in producing}
+    return stack([ordinary, shared]).groupBy(*ENTITY, "period").agg(*named(totals))
 
 
 def basin_months(cells: DataFrame) -> DataFrame:
@@ -122,7 +127,7 @@ def with_values(panel: DataFrame, context: DataFrame) -> DataFrame:
 
 def by_volume() -> list[Column]:
     """Return the order of a league: largest volume first, then smallest id."""
-    return [in_millionths(F.col("volume")).desc(), F.col("entity_id")]
+    return [sort_key(F.col("volume")).desc(), F.col("entity_id")]
 
 
 def with_bases(panel: DataFrame, *measures: str) -> DataFrame:

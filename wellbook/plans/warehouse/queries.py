@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellbook.plans.warehouse import build, dashboard, facts, leagues, panel, prices, rollups, valuation
+from wellbook.plans.warehouse import dashboard, facts, leagues, panel, prices, rollups, valuation
+from wellbook.plans.warehouse.build import build_warehouse, summarize
 from wellbook.plans.warehouse.entities import BELOW_BASIN
 from wellbook.plans.warehouse.models import Models
 from wellbook.settings import DEFAULTS, Settings
@@ -79,7 +80,7 @@ def entity_directory(
 
 def entity_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank every entity in every fluid and month, keeping zero, absent and unknown apart."""
-    models = Models(Tables(spark, data_dir), settings)
+    models = Models(Tables(spark, data_dir), settings, named=False)
     return models.with_ranks(models.panel.select(*panel.PANEL_COLUMNS))
 
 
@@ -87,19 +88,19 @@ def calendar_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare every entity's volume and daily rate with the month and the year before."""
-    return panel.calendar_comparison(Models(Tables(spark, data_dir), settings).panel)
+    return panel.calendar_comparison(Models(Tables(spark, data_dir), settings, named=False).panel)
 
 
 def ytd_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare every entity's year-to-date volume and USD with the same span a year before."""
-    return panel.ytd_growth(Models(Tables(spark, data_dir), settings).panel)
+    return panel.ytd_growth(Models(Tables(spark, data_dir), settings, named=False).panel)
 
 
 def top_concentration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give the five largest companies' and areas' monthly share, and its change on the year."""
-    models = Models(Tables(spark, data_dir), settings, BELOW_BASIN)
+    models = Models(Tables(spark, data_dir), settings, BELOW_BASIN, named=False)
     return leagues.concentration(leagues.leaders(models.volume_panel), models.basin)
 
 
@@ -126,7 +127,7 @@ def warehouse_build(
 ) -> DataFrame:
     """Store and test every warehouse model, and list their row counts and control totals."""
     folder = out_dir or scratch_folder(spark, "warehouse")
-    return build.summarize(build.build_warehouse(Tables(spark, data_dir), settings, folder).models)
+    return summarize(build_warehouse(Tables(spark, data_dir), settings, folder).models)
 
 
 def warehouse_tests(
@@ -134,4 +135,4 @@ def warehouse_tests(
 ) -> DataFrame:
     """Store and test every warehouse model, and list the result of each test."""
     folder = out_dir or scratch_folder(spark, "warehouse")
-    return build.build_warehouse(Tables(spark, data_dir), settings, folder).tests
+    return build_warehouse(Tables(spark, data_dir), settings, folder).tests

@@ -13,7 +13,7 @@ steps AS (
 )
 SELECT fluid, dimension, period,
   (row_number() OVER (
-    PARTITION BY fluid, dimension, period ORDER BY is_rest, rate_delta DESC, entity_id
+    PARTITION BY fluid, dimension, period ORDER BY is_rest, round(rate_delta, 9) DESC, entity_id
   ))::INT AS position,
   entity_id, entity_name, is_rest, rate_delta
 FROM steps

@@ -7,7 +7,7 @@ makes every total that contains it null.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.fluids import FLUIDS, GAS, OIL
+from wellbook.fluids import FLUIDS, GAS
 from wellbook.functions.numbers import or_zero, percent_change, strict_sum
 from wellbook.functions.rules import first_label
 from wellbook.functions.shapes import named, one_row_each
@@ -67,7 +67,8 @@ def entity_valuation(valuation: DataFrame) -> DataFrame:
     entity = ["entity_type", "entity_id"]
     ids = {BASIN: BASIN_ID, COMPANY: id_or_missing("company_id"), AREA: id_or_missing("area_id")}
     entities = one_row_each({"entity_type": kind, "entity_id": key} for kind, key in ids.items())
-    totals = valuation.select("*", entities).groupBy(*entity, "period").agg(
+    counted = valuation.select("*", entities)
+    totals = counted.groupBy(*entity, "period").agg(
         *[F.sum(name).alias(name) for name in ("oil_bbl", "gas_m3")],
         *[strict_sum(name).alias(name) for name in ("gas_mmbtu", "oil_usd", "gas_usd")],
     )

@@ -1,37 +1,29 @@
 """Exponential decline curves per well and fluid."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.calendar import month_index
-from wellbook.plans.wells.sketches import producing
+from wellbook.plans.warehouse.facts import per_fluid
 from wellbook.settings import MonthWindow, month_number
 
-_MONTHS_PER_MASK = 64
+_MASK_BITS = 64
 
 
 def fit_decline(fact: DataFrame, window: MonthWindow, min_months: int = 6) -> DataFrame:
-    """Fit the logarithm of output per effective day against calendar months by least squares.
-
-    The fit is one aggregation. Even the distinct months are counted in it, as bits of a mask.
-    """
-    points = producing(fact.where(F.col("effective_days") > 0)).select(
+    """Fit the logarithm of output per effective day against calendar months by least squares."""
+    outputs = per_fluid(fact).where((F.col("native") > 0) & (F.col("effective_days") > 0))
+    points = outputs.select(
         "well_id",
         "fluid",
         "period",
         (month_index("period") - month_number(window.start)).alias("x"),
         (F.log("native") - F.log("effective_days")).alias("y"),
     )
-    x = F.col("x")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), x % _MONTHS_PER_MASK)
-    months = sum(
-        F.bit_count(F.bit_or(F.when(x.between(first, first + _MONTHS_PER_MASK - 1), bit).otherwise(0)))
-        for first in range(0, window.length, _MONTHS_PER_MASK)
-    )
     fits = points.groupBy("well_id", "fluid").agg(
         F.min("period").alias("first_period"),
         F.count("*").alias("point_count"),
-        months.alias("months"),
+        _count_distinct(F.col("x"), window.length).alias("months"),
         F.min("x").alias("first_x"),
         F.regr_slope("y", "x").alias("slope"),
         F.regr_intercept("y", "x").alias("intercept"),
@@ -46,3 +38,13 @@ def fit_decline(fact: DataFrame, window: MonthWindow, min_months: int = 6) -> Da
         F.exp(slope).alias("monthly_retention"),
         F.exp(intercept + slope * (window.length - 1)).alias("cutoff_rate"),
     )
+
+
+def _count_distinct(number: Column, limit: int) -> Column:
+    """Count distinct numbers below ``limit`` as bits of masks, which takes no extra shuffle."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % _MASK_BITS)
+    masks = [
+        F.bit_or(F.when(number.between(first, first + _MASK_BITS - 1), bit).otherwise(0))
+        for first in range(0, limit, _MASK_BITS)
+    ]
+    return sum(map(F.bit_count, masks))

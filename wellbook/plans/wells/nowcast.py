@@ -17,7 +17,6 @@ from wellbook.functions.calendar import days_in_month, month_index
 from wellbook.functions.numbers import finite_or_null, or_zero
 from wellbook.functions.shapes import named
 from wellbook.operators.timeline import Timeline
-from wellbook.session import in_parallel
 from wellbook.settings import shift_month
 from wellbook.storage import files
 from wellbook.storage.scratch import materialize
@@ -31,7 +30,8 @@ _RESIDUAL_FLOOR = 0.02
 
 def monthly_oil(fact: DataFrame) -> DataFrame:
     """Sum each well's valid oil and its effective days per period."""
-    return fact.where(F.col("oil_m3") >= 0).groupBy("well_id", "period").agg(
+    valid = fact.where(F.col("oil_m3") >= 0)
+    return valid.groupBy("well_id", "period").agg(
         F.sum("oil_m3").alias("oil_m3"), F.sum("effective_days").alias("effective_days")
     )
 
@@ -79,7 +79,7 @@ def predict(model: GeneralizedLinearRegressionModel | None) -> Column:
     """Estimate next month's oil for :func:`examples`; without a model, carry this month's over."""
     if model is None:
         return F.col("oil_m3")
-    estimate = sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients))
+    estimate = sum(F.col(name) * weight for name, weight in _weights(model).items())
     return F.greatest(finite_or_null(estimate), F.lit(0.0))
 
 
@@ -91,7 +91,9 @@ def nowcast(fact: DataFrame, month: date, folder: str) -> DataFrame:
     described = materialize(examples(months.where(F.col("period") < month)))
     model = train(described)
 
-    actual = months.where(F.col("period") == month).select("well_id", F.col("oil_m3").alias("actual_oil_m3"))
+    actual = months.where(F.col("period") == month).select(
+        "well_id", F.col("oil_m3").alias("actual_oil_m3")
+    )
     estimates = described.where(F.col("period") == shift_month(month, -1)).select(
         "well_id", F.col("oil_m3").alias("last_oil_m3"), predict(model).alias("predicted_oil_m3")
     )
@@ -101,7 +103,13 @@ def nowcast(fact: DataFrame, month: date, folder: str) -> DataFrame:
         F.avg(F.abs(F.col("predicted_oil_m3") - F.col("actual_oil_m3"))).alias("model_mae_m3"),
         F.avg(F.abs(F.col("last_oil_m3") - F.col("actual_oil_m3"))).alias("carry_forward_mae_m3"),
     )
-    report, _ = in_parallel(spark, errors.first, lambda: model and model.save(f"{folder}/model"))
-    weights = model and dict(zip(FEATURES, map(float, model.coefficients)))
-    files.write_json(spark, f"{folder}/report.json", {"month": month, "weights": weights, **report.asDict()})
+    report = {"month": month, **errors.first().asDict()}
+    if model is not None:
+        model.save(f"{folder}/model")
+        report["weights"] = _weights(model)
+    files.write_json(spark, f"{folder}/report.json", report)
     return result
+
+
+def _weights(model: GeneralizedLinearRegressionModel) -> dict[str, float]:
+    return dict(zip(FEATURES, map(float, model.coefficients)))

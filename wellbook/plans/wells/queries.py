@@ -17,7 +17,8 @@ def approx_producing_wells(
 ) -> DataFrame:
     """Store monthly well sketches, and estimate distinct producing wells per year and overall."""
     tables = Tables(spark, data_dir)
-    monthly = sketches.monthly_well_sketches(Models(tables, settings).fact, tables["company_groups"])
+    fact = Models(tables, settings).fact
+    monthly = sketches.monthly_well_sketches(fact, tables["company_groups"])
     stored = Table(spark, out_dir or scratch_folder(spark, "well-sketches")).replace(monthly)
     return sketches.wells_per_span(stored)
 

@@ -1,11 +1,13 @@
 """Estimates from summaries of bounded size, which merge on the map side for any entity."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.fluids import FLUIDS
-from wellbook.functions.shapes import by_fluid, one_row_each
-from wellbook.plans.warehouse.entities import per_entity, with_groups
+from wellbook.fluids import FLUIDS, OIL, Fluid
+from wellbook.functions.shapes import named
+from wellbook.plans.warehouse.entities import ENTITY, per_entity, with_groups
 from wellbook.plans.warehouse.panel import PANEL_KEY
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB; small sets take far less.
@@ -15,26 +17,21 @@ _QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 
-def producing(fact: DataFrame) -> DataFrame:
-    """Repeat each fact per ``fluid`` that it produced, with that fluid's ``native`` volume."""
-    fluids = one_row_each(
-        {"fluid": fluid.name, "native": F.col(fluid.native_column)} for fluid in FLUIDS
-    )
-    return fact.select("*", fluids).where(F.col("native") > 0)
-
-
 def monthly_well_sketches(fact: DataFrame, groups: DataFrame) -> DataFrame:
     """Summarise the producing wells of each fluid, entity and month in a HyperLogLog sketch."""
-    return per_entity(producing(with_groups(fact, groups))).groupBy(*PANEL_KEY).agg(
-        F.count("*").alias("producing_rows"),
-        F.hll_sketch_agg("well_id", _SKETCH_BITS).alias("wells"),
-    )
+
+    def summary(fluid: Fluid) -> dict[str, Column]:
+        well = F.when(F.col(fluid.native_column) > 0, F.col("well_id"))
+        return {"producing_rows": F.count(well), "wells": F.hll_sketch_agg(well, _SKETCH_BITS)}
+
+    return _summarise(fact, groups, summary).where(F.col("producing_rows") > 0)
 
 
 def wells_per_span(sketches: DataFrame) -> DataFrame:
     """Merge monthly sketches into distinct producing wells per year and for 'all' history."""
     spans = F.explode(F.array(F.year("period").cast("string"), F.lit("all")))
-    return sketches.withColumn("span", spans).groupBy("fluid", "dimension", "entity_id", "span").agg(
+    members = sketches.withColumn("span", spans)
+    return members.groupBy("fluid", "dimension", "entity_id", "span").agg(
         F.sum("producing_rows").alias("producing_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("wells")).alias("approx_wells"),
     )
@@ -42,11 +39,26 @@ def wells_per_span(sketches: DataFrame) -> DataFrame:
 
 def rate_quantiles(fact: DataFrame, groups: DataFrame) -> DataFrame:
     """Give the spread of daily output, in bbl or m3, among each entity's producing wells."""
-    rate = by_fluid(lambda fluid: fluid.to_base(F.col("native"))) / F.col("days_in_month")
-    rates = per_entity(producing(with_groups(fact, groups)).withColumn("rate", rate))
-    quantiles = F.percentile_approx("rate", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return rates.groupBy(*PANEL_KEY).agg(
-        F.count("*").alias("rate_count"),
-        *[quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)],
-        F.max("rate").alias("max_rate"),
+
+    def summary(fluid: Fluid) -> dict[str, Column]:
+        native = F.col(fluid.native_column)
+        rate = F.when(native > 0, fluid.to_base(native) / F.col("days_in_month"))
+        quantiles = F.percentile_approx(rate, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+        estimates = {name: quantiles[place] for place, name in enumerate(_QUANTILES)}
+        return {"rate_count": F.count(rate), **estimates, "max_rate": F.max(rate)}
+
+    return _summarise(fact, groups, summary).where(F.col("rate_count") > 0)
+
+
+def _summarise(
+    fact: DataFrame, groups: DataFrame, summary: Callable[[Fluid], dict[str, Column]]
+) -> DataFrame:
+    """Aggregate both fluids side by side per entity and month, then give each a row of its own."""
+    fluids = [F.struct(*named({"fluid": fluid.name, **summary(fluid)})) for fluid in FLUIDS]
+    return (
+        per_entity(with_groups(fact, groups))
+        .groupBy(*ENTITY, "period")
+        .agg(F.array(*fluids).alias("fluids"))
+        .select(*ENTITY, "period", F.inline("fluids"))
+        .select(*PANEL_KEY, *summary(OIL))
     )

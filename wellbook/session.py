@@ -44,7 +44,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_broadcast_rows(spark: SparkSession) -> int:
     """Return the size above which a lookup table is salted instead of broadcast."""
-    return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
+    return int(spark.conf.get(MAX_BROADCAST_ROWS, "200000"))
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -26,8 +26,9 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     and a running count of quotes tells which line breaks lie inside a field.
     """
     text = F.col("value")
+    file_id = F.regexp_extract("_metadata.file_name", r"^(-?\d+)\.csv$", 1).try_cast("bigint")
     physical = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").select(
-        F.regexp_extract("_metadata.file_name", r"^(-?\d+)\.csv$", 1).try_cast("bigint").alias("file_id"),
+        file_id.alias("file_id"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
@@ -42,9 +43,9 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     lines = files.with_earlier(counted, last_opening=(F.max, opening))
     into_record = (F.col("line") - F.coalesce(opening, "last_opening")) % _MAX_LINES_PER_RECORD
 
+    in_order = F.sort_array(F.collect_list(F.struct("line", text)))["value"]
     records = lines.groupBy("file_id", (F.col("line") - into_record).alias("line_no")).agg(
-        F.array_join(F.sort_array(F.collect_list(F.struct("line", text)))["value"], "\n").alias("text"),
-        F.max("line").alias("last_line"),
+        F.array_join(in_order, "\n").alias("text"), F.max("line").alias("last_line")
     )
     return materialize(_with_exact_bytes(records, files.rows))
 

@@ -58,7 +58,7 @@ def read_records(lines: DataFrame, layouts: DataFrame, scope: Scope) -> DataFram
     split = placed.withColumn("fields", csv_fields(F.col("record_text")))
     # Parsing a type's fields as one array keeps the generated code small enough for the JVM to
     # compile; with an expression per field it would be interpreted.
-    values = {f"{kind}_values": F.transform(_texts(kind), parse) for kind, parse in _PARSERS.items()}
+    values = {f"{kind}_values": F.transform(_texts(kind), _PARSERS[kind]) for kind in _PARSERS}
     typed = split.withColumns(values).select("*", *map(_value, RECORD_FIELDS))
     return typed.select("file_id", "line_no", *RECORD_FIELDS, _fault(scope).alias("fault"))
 

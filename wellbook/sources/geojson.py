@@ -7,7 +7,8 @@ from wellbook.functions.geometry import point, to_grid
 from wellbook.functions.rules import fails, first_label
 from wellbook.functions.text import strip
 from wellbook.settings import Region
-from wellbook.sources.tables import spread
+
+FEATURE_KEY = ["layer_id", "feature_no"]
 
 # Each level is read as text by the level above. The depth of the coordinates depends on the
 # geometry's type, and one odd feature must not spoil the rest of its document.
@@ -17,6 +18,7 @@ _FEATURE_SCHEMA = """
     geometry struct<type: string, coordinates: string>
 """
 _POLYGONS_SCHEMA = "array<array<array<array<double>>>>"
+_STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
 def read_features(layers: DataFrame, region: Region) -> DataFrame:
@@ -25,31 +27,39 @@ def read_features(layers: DataFrame, region: Region) -> DataFrame:
     A Polygon is one part. A document that can't be read has one row with a null ``feature_no``
     and the status 'invalid_document'.
     """
+    feature = F.from_json("text", _FEATURE_SCHEMA).alias("feature")
+    kind, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
+    as_multi = F.when(kind == "MultiPolygon", coordinates)
+    as_multi = as_multi.when(kind == "Polygon", _as_list(coordinates))
+    shapes = (
+        _feature_texts(layers)
+        .select(*FEATURE_KEY, feature)
+        .select(
+            *FEATURE_KEY,
+            F.coalesce(strip(F.col("feature.properties.SIGLA")), F.lit("")).alias("area_code"),
+            F.coalesce("feature.properties.NOMBRE", F.lit("")).alias("area_label"),
+            F.from_json(as_multi, _POLYGONS_SCHEMA).alias("parts"),
+        )
+    )
+    judged = shapes.withColumn("status", _status(F.col("parts"), region))
+    return judged.withColumn("parts", F.when(F.col("status") == "ok", _on_grid(F.col("parts"))))
+
+
+def _feature_texts(layers: DataFrame) -> DataFrame:
+    """Cut documents into features and share those out, since one sheet may hold most of them."""
     # Read as a list of one document, so that text after its end makes it invalid too.
-    documents = F.from_json(_as_list(F.col("geojson")), _DOCUMENT_SCHEMA, {"allowSingleQuotes": "false"})
+    documents = F.from_json(_as_list(F.col("geojson")), _DOCUMENT_SCHEMA, _STRICT_JSON)
     listed = F.when(F.size("documents") == 1, F.get("documents", 0)["features"])
-    features = (
-        spread(layers)
-        .select("layer_id", documents.alias("documents"))
+    return (
+        layers.select("layer_id", documents.alias("documents"))
         .select(
             "layer_id",
             listed.isNull().alias("is_invalid"),
             F.posexplode_outer(listed).alias("feature_no", "text"),
         )
         .where(F.col("is_invalid") | F.col("feature_no").isNotNull())
-        .select("layer_id", "feature_no", F.from_json("text", _FEATURE_SCHEMA).alias("feature"))
-    )
-    kind, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
-    as_multi = F.when(kind == "MultiPolygon", coordinates).when(kind == "Polygon", _as_list(coordinates))
-    shapes = features.select(
-        "layer_id",
-        "feature_no",
-        F.coalesce(strip(F.col("feature.properties.SIGLA")), F.lit("")).alias("area_code"),
-        F.coalesce("feature.properties.NOMBRE", F.lit("")).alias("area_label"),
-        F.from_json(as_multi, _POLYGONS_SCHEMA).alias("parts"),
+        .repartition(*FEATURE_KEY)
     )
-    judged = shapes.withColumn("status", _status(F.col("parts"), region))
-    return judged.withColumn("parts", F.when(F.col("status") == "ok", _on_grid(F.col("parts"))))
 
 
 def _as_list(json: Column) -> Column:
@@ -63,7 +73,8 @@ def _status(parts: Column, region: Region) -> Column:
 
     def in_region(position: Column) -> Column:
         lon, lat = F.get(position, 0), F.get(position, 1)
-        return (lon > region.west) & (lon < region.east) & (lat > region.south) & (lat < region.north)
+        within_meridians = (lon > region.west) & (lon < region.east)
+        return within_meridians & (lat > region.south) & (lat < region.north)
 
     rings = F.flatten(parts)
     has_rings = (F.size(parts) > 0) & F.forall(parts, lambda part: F.size(part) > 0)

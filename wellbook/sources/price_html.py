@@ -75,7 +75,8 @@ def _quotes(html: Column) -> Column:
 
         return F.array_compact(F.transform(F.slice(row, 2, 12), quote))
 
-    rows = F.transform(F.regexp_extract_all(F.regexp_replace(html, _COMMENT, ""), F.lit(_ROW)), cells)
+    visible = F.regexp_replace(html, _COMMENT, "")
+    rows = F.transform(F.regexp_extract_all(visible, F.lit(_ROW)), cells)
     years = F.filter(rows, lambda row: (F.size(row) == 13) & matches(F.get(row, 0), r"\d{4}"))
     return F.flatten(F.transform(years, months))
 

@@ -5,6 +5,7 @@ Every write goes to a new subfolder and takes effect when its numbered receipt a
 halfway therefore leaves the table as it was, and readers never see a partial load.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from uuid import uuid4
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from wellbook.operators.ordered import top_rows
 from wellbook.storage import files
 
+_log = logging.getLogger(__name__)
+
 Verify = Callable[[DataFrame], dict | None]
 
 _CHANGE_FIELDS = "_version int, _deleted boolean"
@@ -142,6 +145,7 @@ class Table:
         }
         path = f"{self.path}/_receipts/{self._next_version:08d}.json"
         self.receipt = files.write_json(self.spark, path, receipt)
+        _log.info("%s is now at version %d", self.path, receipt["version"])
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:

@@ -88,8 +88,9 @@ class CompanyTotals(FactUpsert):
 
     def result(self) -> DataFrame:
         """Read the totals."""
-        volumes = {name: snap_to_zero(F.col(name), _RETRACTION_NOISE) for name in ("oil_m3", "gas_km3")}
-        return self.totals.read().withColumns(volumes)
+        return self.totals.read().withColumns(
+            {name: snap_to_zero(F.col(name), _RETRACTION_NOISE) for name in ("oil_m3", "gas_km3")}
+        )
 
     def _signed_amounts(self, successions: DataFrame) -> DataFrame:
         legs = one_row_each([{"sign": 1, "fact": F.col("new")}, {"sign": -1, "fact": F.col("old")}])

@@ -28,7 +28,9 @@ class FileLanding(StreamJob):
     source = "source_files"
     arrival = "file_id"
 
-    def __init__(self, spark: SparkSession, settings: Settings, folder: str, lines_path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, settings: Settings, folder: str, lines_path: str
+    ) -> None:
         super().__init__(spark, settings, folder)
         self.lines_path = lines_path
 
@@ -66,12 +68,11 @@ class FileLanding(StreamJob):
 
     def result(self) -> DataFrame:
         """Read the rows of the current files."""
-        rows = self.landed.read()
-        current = lookup(rows, self.current_files.read().select("file_id"), ["file_id"], "left_semi")
-        return current.select(*rows.columns)
+        rows, current = self.landed.read(), self.current_files.read().select("file_id")
+        return lookup(rows, current, ["file_id"], "left_semi").select(*rows.columns)
 
     def compact(self) -> None:
-        """Rewrite ``landed`` without replaced files; only while the stream is caught up and idle."""
+        """Rewrite ``landed`` without replaced files; only while the stream is stopped."""
         require(
             self.current_files.has_batch(self.landed.receipt.get("batch_id")),
             "the last batch is unfinished; resume the stream before compacting",

@@ -60,25 +60,33 @@ class StreamJob(ABC):
         )
 
     def backfill(self, history: DataFrame, batches: int = 3) -> DataFrame:
-        """Stream a stored table through a new job in order of arrival, and return the result.
+        """Stream a stored table through the job in order of arrival, and return the result.
 
         The rows are cut into ``batches`` deliveries of about equal size. The stream stops after
         each and resumes from its checkpoint for the next, as it does when run on a schedule.
+        Calling this again finishes a backfill that was interrupted.
         """
         outbox, inbox = f"{self.folder}/outbox", f"{self.folder}/inbox"
-        shares = [number / batches for number in range(1, batches)]
-        borders = history.approxQuantile(self.arrival, shares, 0.01)
-        arrival = F.col(self.arrival).cast("double")
-        delivery = sum(((arrival > border).cast("int") for border in borders), F.lit(0))
-        history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
-        if not borders:
-            history.write.parquet(f"{outbox}/delivery=0")
-        for number in range(batches):
-            if files.exists(self.spark, f"{outbox}/delivery={number}"):
-                files.publish(self.spark, f"{outbox}/delivery={number}", f"{inbox}/{number:06d}")
+        if not files.exists(self.spark, outbox):
+            self._cut_into_deliveries(history, batches, outbox)
+        for delivery in (f"delivery={number}" for number in range(batches)):
+            if files.exists(self.spark, f"{outbox}/{delivery}"):
+                files.publish(self.spark, f"{outbox}/{delivery}", f"{inbox}/{delivery}")
+            if files.exists(self.spark, f"{inbox}/{delivery}"):
                 self.start(inbox).awaitTermination()
         return self.result()
 
+    def _cut_into_deliveries(self, history: DataFrame, batches: int, outbox: str) -> None:
+        shares = [number / batches for number in range(1, batches)]
+        borders = history.approxQuantile(self.arrival, shares, 0.01)
+        draft = files.draft_of(outbox)
+        if borders:
+            delivery = sum((F.col(self.arrival) > border).cast("int") for border in borders)
+            history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
+        else:
+            history.write.parquet(f"{draft}/delivery=0")
+        files.publish(self.spark, draft, outbox)
+
     def _apply_adaptively(self, batch: DataFrame, batch_id: int) -> None:
         """A stream's private session has adaptive execution off, but its batches are batch jobs."""
         batch.sparkSession.conf.set(_ADAPTIVE, self.spark.conf.get(_ADAPTIVE))

@@ -43,9 +43,10 @@ class ObservationState(StreamJob):
 
     def record(self, verdicts: DataFrame, batch_id: int) -> None:
         """Append the batch's rejected observations, with their verdicts, to ``rejected``."""
-        rejected = verdicts.where(F.col("verdict").isin(REJECTED))
-        details = ["observed_at", "received_at", "fingerprint", "verdict"]
-        self.table("rejected").append(rejected.select("observation_id", *FEED_MONTH, *details), batch_id)
+        rejected = verdicts.where(F.col("verdict").isin(REJECTED)).select(
+            "observation_id", *FEED_MONTH, "observed_at", "received_at", "fingerprint", "verdict"
+        )
+        self.table("rejected").append(rejected, batch_id)
 
     def result(self) -> DataFrame:
         """Read the state of every month that has a taken observation."""
@@ -58,7 +59,8 @@ class AlertDelivery(ObservationState):
     def record(self, verdicts: DataFrame, batch_id: int) -> None:
         """Deliver the batch's alerts that are new."""
         raised = events.revision_events(verdicts, self.settings.window)
-        events.deliver_once(events.as_alerts(raised, "observation_id"), self.table("delivered"), batch_id)
+        alerts = events.as_alerts(raised, "observation_id")
+        events.deliver_once(alerts, self.table("delivered"), batch_id)
 
     def result(self) -> DataFrame:
         """Read the delivered alerts."""
