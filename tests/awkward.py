@@ -222,9 +222,10 @@ def _layers(random: Random) -> list[dict]:
         x, y, size = random.randrange(30), random.randrange(30), random.choice([4, 4, 8, 40])
         far_x, far_y = x + size, y + size
         notch = [(far_x - 1, far_y), (far_x - 1, y + 1), (x + 1, y + 1), (x + 1, far_y)]
+        hole = support.box(x + 1, y + 1, far_x - 1, far_y - 1)
         shapes = [
             [support.box(x, y, far_x, far_y)],
-            [support.box(x, y, far_x, far_y)[::-1], support.box(x + 1, y + 1, far_x - 1, far_y - 1)],
+            [support.box(x, y, far_x, far_y)[::-1], hole],
             [support.ring((x, y), (far_x, y), (far_x, far_y), *notch, (x, far_y))],
             [support.ring((x, y), (far_x, y + 1), (x + 2, far_y))],
         ]

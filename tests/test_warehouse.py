@@ -64,7 +64,7 @@ def test_a_well_with_two_facts_in_one_period_counts_once():
     ],
 )
 def test_the_headline_is_the_latest_month_per_calendar_and_effective_day(wells, rate, productivity):
-    rows = [declaration(n, period, prod_pet=oil, tef=days) for n, (period, oil, days) in enumerate(wells)]
+    rows = [declaration(n, p, prod_pet=oil, tef=days) for n, (p, oil, days) in enumerate(wells)]
     headline = rollups.headline_rate(fact_of(*rows))
     assert values(headline, "rate_m3_per_day", "productivity_m3_per_day") == [(rate, productivity)]
     assert values(headline, "rate_bbl_per_day") == [approx(12.57962154)]
