@@ -14,8 +14,9 @@ from wellbook.operators.components import connected_components
 from wellbook.operators.diff import keyed_diff, same_rows
 from wellbook.operators.digests import line_digests
 from wellbook.operators.joins import lookup
-from wellbook.operators.ordered import OrderedGroups, longest_group, number_rows, top_rows
+from wellbook.operators.ordered import OrderedGroups, long_groups, number_rows, top_rows
 from wellbook.operators.timeline import Timeline, fill_months
+from wellbook.session import MAX_GROUP_ROWS
 from wellbook.settings import MonthWindow
 
 random = Random(7)
@@ -29,24 +30,25 @@ def skewed():
     return frame("step int, key string, amount bigint", random.sample(SKEWED, len(SKEWED)))
 
 
-@pytest.mark.parametrize("longest", [None, len(SKEWED)])
-def test_rows_are_numbered_within_groups(longest):
+@pytest.mark.parametrize("longest", [None, 0], ids=["in ranges", "in one window"])
+def test_rows_are_numbered_within_groups(as_if_huge, longest):
     expected, seen = [], Counter()
     for step, key, _ in sorted(SKEWED, key=lambda row: (row[2] is None, -(row[2] or 0), row[0])):
         seen[key] += 1
         expected.append((step, seen[key]))
     numbered = number_rows(skewed(), ["key"], [F.desc("amount"), "step"], "place", longest)
     assert values(numbered, "step", "place") == sorted(expected)
-    assert longest_group(skewed(), ["key"]) == seen["hot"]
 
 
-@pytest.mark.parametrize("longest", [None, len(SKEWED)])
-def test_running_summaries_see_all_earlier_rows(longest):
+@pytest.mark.parametrize("limit", [None, 60, 1000], ids=["all split", "some split", "none split"])
+def test_running_summaries_see_all_earlier_rows(as_if_huge, limit):
     expected = []
     for step, key, _ in SKEWED:
         earlier = [row[2] for row in SKEWED[:step] if row[1] == key and row[2] is not None]
         expected.append((step, *[fold(earlier) if earlier else None for fold in (sum, max, min)]))
-    groups, amount = OrderedGroups(skewed(), ["key"], ["step"], longest), F.col("amount")
+    with options({MAX_GROUP_ROWS: str(limit)}):
+        long = limit and long_groups(skewed(), ["key"])
+    groups, amount = OrderedGroups(skewed(), ["key"], ["step"], long), F.col("amount")
     summaries = {"total": (F.sum, amount), "most": (F.max, amount), "least": (F.min, amount)}
     assert values(groups.with_earlier(groups.rows, **summaries), "step", *summaries) == expected
 

@@ -1,8 +1,8 @@
 """Top rows, row numbers and running summaries within ordered groups of any size.
 
-A window function sends a whole group to one task. These operators do that only when the caller
-has measured the longest group and it is small. Otherwise they cut the sorted rows into ranges,
-work on the ranges in parallel, and pass one summary row from each range to those after it.
+A window function sends a whole group to one task. These operators do that only with groups that
+have been measured and are small. They cut the other sorted rows into ranges, work on the ranges in
+parallel, and pass one summary row from each range to those after it.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wellbook.operators.joins import lookup
+from wellbook.operators.joins import lookup, stack
 from wellbook.session import max_group_rows
 from wellbook.storage.scratch import materialize
 
@@ -37,9 +37,11 @@ def top_rows(
     return kept.withColumnRenamed("_place", place) if place else kept.drop("_place")
 
 
-def longest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    """Measure the number of rows in the largest group."""
-    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def long_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Find the groups that have too many rows for one task, for :class:`OrderedGroups`."""
+    sizes = rows.groupBy(*keys).count()
+    too_long = sizes.where(F.col("count") > max_group_rows(rows.sparkSession))
+    return materialize(too_long.select(F.struct(*keys).alias("_group")))
 
 
 def number_rows(
@@ -49,7 +51,7 @@ def number_rows(
 
     ``longest`` is the size of the largest group, if known.
     """
-    if _fits_one_task(rows, longest):
+    if longest is not None and longest <= max_group_rows(rows.sparkSession):
         number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return rows.withColumn(name, number.cast("bigint"))
 
@@ -69,16 +71,16 @@ class OrderedGroups:
     """Rows prepared for looking back along ``order`` within each group.
 
     Start from :attr:`rows`. Columns can be added and rows filtered out between calls of
-    :meth:`with_earlier`. ``longest`` is the size of the largest group, if known.
+    :meth:`with_earlier`. Given the :func:`long_groups`, only those are split; otherwise all are.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Order, longest: int | None = None
+        self, rows: DataFrame, keys: Sequence[str], order: Order, long: DataFrame | None = None
     ) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        self._is_split = not _fits_one_task(rows, longest)
-        self.rows = materialize(_in_ranges(rows, keys, order)) if self._is_split else rows
+        self._is_split = long is None or not long.isEmpty()
+        self.rows = _split(rows, keys, order, long) if self._is_split else rows
 
     def with_earlier(self, rows: DataFrame, **summaries: Summary) -> DataFrame:
         """Add summaries of the group's strictly earlier rows; null where there are none.
@@ -101,7 +103,8 @@ class OrderedGroups:
         return joined.withColumns(combined).drop("_run", "_carried")
 
     def _carried_into_ranges(self, rows: DataFrame, summaries: dict[str, Summary]) -> DataFrame:
-        runs = rows.groupBy(*self._keys, "_range").agg(
+        split = rows.where(F.col("_range").isNotNull())
+        runs = split.groupBy(*self._keys, "_range").agg(
             *[fold(value).alias(name) for name, (fold, value) in summaries.items()]
         )
         before = _strictly_before(self._keys, ["_range"])
@@ -114,8 +117,15 @@ class OrderedGroups:
         return materialize(runs.where(F.col("_earlier_runs") > 0).drop("_earlier_runs"))
 
 
-def _fits_one_task(rows: DataFrame, longest: int | None) -> bool:
-    return longest is not None and longest <= max_group_rows(rows.sparkSession)
+def _split(rows: DataFrame, keys: Sequence[str], order: Order, long: DataFrame | None) -> DataFrame:
+    """Cut the long groups into ranges; the rows of other groups get a null range."""
+    if long is None:
+        return materialize(_in_ranges(rows, keys, order))
+    grouped = rows.withColumn("_group", F.struct(*keys))
+    of_long, of_short = (
+        lookup(grouped, long, ["_group"], how).drop("_group") for how in ("left_semi", "left_anti")
+    )
+    return stack([of_short, materialize(_in_ranges(of_long, keys, order))])
 
 
 def _in_ranges(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

@@ -13,7 +13,7 @@ from wellbook.functions.calendar import local_date
 from wellbook.functions.numbers import or_zero
 from wellbook.functions.rules import first_label
 from wellbook.operators.joins import lookup
-from wellbook.operators.ordered import OrderedGroups, longest_group
+from wellbook.operators.ordered import OrderedGroups, long_groups
 from wellbook.plans.monitor.profiles import FEED_MONTH, FINGERPRINTS
 from wellbook.settings import Settings
 
@@ -47,10 +47,10 @@ def judge(log: DataFrame, settings: Settings, state: DataFrame | None = None) ->
     earlier part of the log, judging continues from there and skips what that part has seen.
     """
     rows = log.withColumnRenamed("periodo", "period")
-    longest = longest_group(rows, FEED_MONTH)
+    long = long_groups(rows, FEED_MONTH)
     rows = rows.withColumns({name: F.col(name).cast("double") for name in ("oil_m3", "gas_km3")})
     unseen = _with_saved(rows.distinct(), state)
-    months = OrderedGroups(unseen, FEED_MONTH, ["observation_id"], longest)
+    months = OrderedGroups(unseen, FEED_MONTH, ["observation_id"], long)
 
     observed_at, previous = F.col("observed_at"), F.col("previous")
     is_future = (observed_at > F.col("received_at")) | (

@@ -12,7 +12,7 @@ from wellbook.functions.numbers import or_zero
 from wellbook.functions.rules import holds
 from wellbook.functions.shapes import named
 from wellbook.operators.joins import lookup
-from wellbook.operators.ordered import OrderedGroups, longest_group, top_rows
+from wellbook.operators.ordered import OrderedGroups, long_groups, top_rows
 from wellbook.plans.ingest.review import (
     CENSUS_COUNTS,
     DOWNLOAD_ORDER,
@@ -115,8 +115,7 @@ def with_vanished_months(months: DataFrame) -> DataFrame:
 def with_changes(profiles: DataFrame) -> DataFrame:
     """Add each month's ``previous`` fingerprints, and whether they ``changed``; null at first."""
     profiles = materialize(profiles)
-    longest = longest_group(profiles, FEED_MONTH)
-    history = OrderedGroups(profiles, FEED_MONTH, DOWNLOAD_ORDER, longest)
+    history = OrderedGroups(profiles, FEED_MONTH, DOWNLOAD_ORDER, long_groups(profiles, FEED_MONTH))
     previous = (F.max, F.struct(*DOWNLOAD_ORDER, *FINGERPRINTS))
     return history.with_earlier(history.rows, previous=previous).select(
         *profiles.columns,

@@ -13,7 +13,7 @@ from wellbook.fluids import FLUID_NAMES
 from wellbook.functions.calendar import later_by, local_date
 from wellbook.functions.rules import all_labels, all_of, fails, first_label, holds
 from wellbook.operators.joins import lookup, stack
-from wellbook.operators.ordered import OrderedGroups, longest_group, top_rows
+from wellbook.operators.ordered import OrderedGroups, long_groups, top_rows
 from wellbook.plans.ingest.price_snapshot import latest_pages
 from wellbook.plans.monitor.observations import TAKEN, month_states, observed_months
 from wellbook.plans.monitor.profiles import FEED_MONTH
@@ -110,8 +110,7 @@ def readiness_events(
     assessed = assess(lookup(priced, usual, ["feed_id"], "left"), F.col("received_at"), settings)
 
     looks = assessed.select("observation_id", *FEED_MONTH, "received_at", "fingerprint", "reasons")
-    longest = longest_group(pending, FEED_MONTH)
-    months = OrderedGroups(looks, FEED_MONTH, ["observation_id"], longest)
+    months = OrderedGroups(looks, FEED_MONTH, ["observation_id"], long_groups(pending, FEED_MONTH))
     is_ready = F.col("reasons") == ""
     look = F.struct("observation_id", is_ready.alias("is_ready"))
     followed = months.with_earlier(months.rows, previous=(F.max, look))

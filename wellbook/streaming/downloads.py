@@ -48,9 +48,7 @@ class FileLanding(StreamJob):
         """Review the batch's files, land the newer accepted ones, and then make them current."""
         if self.current_files.has_batch(batch_id):
             return
-        # Listed anew for every batch, since lines arrive along with their files.
-        lines = self.spark.read.schema(SCHEMAS["source_lines"]).parquet(self.lines_path)
-        downloads = Downloads(batch.distinct(), lines, self.settings)
+        downloads = Downloads(batch.distinct(), self._lines_of(batch), self.settings)
         review = materialize(downloads.review(well_month_census(downloads.records())))
         newer = files_to_land(review)
         if self.current_files.exists:
@@ -71,10 +69,16 @@ class FileLanding(StreamJob):
         rows, current = self.landed.read(), self.current_files.read().select("file_id")
         return lookup(rows, current, ["file_id"], "left_semi").select(*rows.columns)
 
-    def compact(self) -> None:
-        """Rewrite ``landed`` without replaced files; only while the stream is stopped."""
+    def compact(self) -> DataFrame:
+        """Rewrite ``landed`` without replaced files and return it; the stream must be stopped."""
         require(
             self.current_files.has_batch(self.landed.receipt.get("batch_id")),
             "the last batch is unfinished; resume the stream before compacting",
         )
-        self.landed.replace(self.result())
+        return self.landed.replace(self.result())
+
+    def _lines_of(self, batch: DataFrame) -> DataFrame:
+        """List the lines anew, as they arrive with their files, and let the scan skip old ones."""
+        lines = self.spark.read.schema(SCHEMAS["source_lines"]).parquet(self.lines_path)
+        lowest, highest = batch.agg(F.min("file_id"), F.max("file_id")).first()
+        return lines.where(F.col("file_id").between(lowest, highest))

@@ -18,7 +18,8 @@ def stream_file_landing(
     """Land downloads as they arrive, each newer good file replacing its feed's year."""
     folder = out_dir or scratch_folder(spark, "file-landing")
     job = FileLanding(spark, settings, folder, f"{data_dir}/source_lines.parquet")
-    months = describe_months(job.backfill(Tables(spark, data_dir)[job.source]), settings.scope)
+    job.backfill(Tables(spark, data_dir)[job.source])
+    months = describe_months(job.compact(), settings.scope)
     return months.select("feed_id", "period", "file_id", "row_count", "oil_m3", "gas_km3")
 
 
