@@ -23,6 +23,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_every_query_says_more_than_its_purpose(capsys):
+    for name in QUERIES:
+        assert main(["describe", name]) == 0
+        assert "\n\n" in capsys.readouterr().out, name
+
+
 def test_a_query_takes_its_settings_from_the_options(spark, tmp_path, out):
     rows = [declaration(1, period, formacion="other") for period in ("2025-01", "2025-02")]
     data_dir = write_tables(tmp_path, declarations=rows)

@@ -99,6 +99,23 @@ def test_faulty_rows_are_exported_and_fail_the_candidate(mart, out):
         export.export_release(mart, prices, SUMMER, out)
 
 
+def test_a_candidate_may_add_to_released_history_but_not_change_it(mart, tmp_path):
+    july, prices = mart.where("period = '2026-07-01'"), frame("reference_prices", [])
+    restated = july.where("entity_id = 'A2'").withColumn("producing_wells", F.lit(5))
+    for name, baseline, changes in (("same", july, 0), ("other", restated, 2)):
+        release = export.export_release(mart, prices, SUMMER, str(tmp_path / name), baseline)
+        assert release.manifest["findings"]["changed_history"] == changes
+        assert release.manifest["status"] == ("failing" if changes else "passing")
+
+
+def test_a_strict_run_stops_at_failed_model_tests(out):
+    run = CandidateRun(inputs(), accepting("2026-06", "2026-08"), out, strict=True)
+    with pytest.raises(CheckFailed, match="model tests"):
+        run.run()
+    assert run.report()[-1]["stage"] == "build_models"
+    assert not Path(run.release.folder).exists()
+
+
 def test_an_interrupted_export_shows_no_release(mart, out):
     with patch.object(export, "stored_digest", side_effect=OSError), pytest.raises(OSError):
         export.export_release(mart, frame("reference_prices", []), SUMMER, out)

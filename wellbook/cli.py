@@ -15,6 +15,7 @@ from wellbook.plans.release.candidate import ALL, PHASES, CandidateRun
 from wellbook.session import build_session
 from wellbook.settings import DEFAULTS, MonthWindow, Scope, Settings
 from wellbook.sources.tables import Tables
+from wellbook.storage.table import Table
 from wellbook.streaming.declarations import CompanyTotals, FactUpsert
 from wellbook.streaming.downloads import FileLanding
 from wellbook.streaming.observations import AlertDelivery, ObservationState
@@ -50,6 +51,11 @@ def _list_queries(_: argparse.Namespace) -> int:
     return 0
 
 
+def _describe_query(args: argparse.Namespace) -> int:
+    print(inspect.getdoc(QUERIES[args.name]))
+    return 0
+
+
 def _run_query(args: argparse.Namespace) -> int:
     query = QUERIES[args.name]
     accepted = inspect.signature(query).parameters
@@ -68,8 +74,9 @@ def _run_query(args: argparse.Namespace) -> int:
 
 
 def _run_phases(args: argparse.Namespace) -> int:
-    settings = _settings(args)
-    run = CandidateRun(Tables(_session(args), args.data), settings, args.out)
+    settings, tables = _settings(args), Tables(_session(args), args.data)
+    baseline = Table(tables.spark, args.baseline).read() if args.baseline else None
+    run = CandidateRun(tables, settings, args.out, strict=args.strict, baseline=baseline)
     run.run(args.phase)
     for entry in run.report():
         print(f"{entry['phase']:10}{entry['stage']:20}{entry['status']}")
@@ -122,6 +129,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the queries").set_defaults(command=_list_queries)
 
+    describe = commands.add_parser("describe", help="explain one query")
+    describe.set_defaults(command=_describe_query)
+    describe.add_argument("name", choices=QUERIES, metavar="NAME", help="see 'wellbook list'")
+
     query = commands.add_parser("query", parents=[shared], help="run one query or job")
     query.set_defaults(command=_run_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see 'wellbook list'")
@@ -136,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("phase", choices=[*PHASES, ALL])
     run.add_argument("--data", required=True, help="folder of input tables")
     run.add_argument("--out", required=True, help="the run's folder; new for 'prepare' and 'all'")
+    run.add_argument("--strict", action="store_true", help="test the models; stop if they fail")
+    run.add_argument("--baseline", help="stored mart or revised baseline that must not change")
 
     stream = commands.add_parser("stream", parents=[shared], help="start or resume a stream")
     stream.set_defaults(command=_run_stream)

@@ -16,32 +16,50 @@ SAVED_SEARCHES = (" agil ", "CAÑADON", "eq1", "(grupo)")
 
 
 def top_entities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List each month's top five companies and areas, with share and yearly change in rate."""
+    """List each month's top five companies and areas, with share and yearly change in rate.
+
+    Rows are keyed by fluid, dimension, month and rank.
+    """
     return rankings.top_entities(Models(Tables(spark, data_dir), settings, BELOW_BASIN))
 
 
 def monthly_leaderboard(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List all legal company months and area months, newest and largest in oil first."""
+    """List all legal company months and area months, newest and largest in oil first.
+
+    Positions run through a whole dimension, so that the listing can be paged.
+    """
     return rankings.monthly_leaderboard(Models(Tables(spark, data_dir), settings).countable_fact)
 
 
 def entity_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Count the companies and areas that produced, only reported or were absent each month."""
+    """Count the companies and areas that produced, only reported or were absent each month.
+
+    Rows are keyed by fluid, dimension and month. A rise in absent entities points to late filings
+    rather than to falling production.
+    """
     models = Models(Tables(spark, data_dir), settings, BELOW_BASIN, named=False)
     return rankings.entity_counts(models.volume_panel)
 
 
 def entity_ranking(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank all companies and areas each month, in volume or USD, against last month or year."""
+    """Rank all companies and areas each month, in volume or USD, against last month or year.
+
+    Each row of the panel comes four times, once per mode and comparison. Rank and share are
+    physical in all four.
+    """
     return rankings.entity_ranking(Models(Tables(spark, data_dir), settings, BELOW_BASIN))
 
 
 def ranking_filter_sort(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Order each month's growing, declining, baseless, producing and inactive entities."""
+    """Order each month's growing, declining, baseless, producing and inactive entities.
+
+    An entity has a row, with its position, in each list that it belongs to. It keeps the rank and
+    share that it has among all entities.
+    """
     return rankings.filtered_lists(Models(Tables(spark, data_dir), settings, BELOW_BASIN))
 
 
@@ -51,24 +69,39 @@ def entity_search(
     settings: Settings = DEFAULTS,
     terms: Sequence[str] = SAVED_SEARCHES,
 ) -> DataFrame:
-    """Find companies and areas by part of a name or id, ignoring case and accents."""
+    """Find companies and areas by part of a name or id, ignoring case and accents.
+
+    There is a row per term, match and fluid, with the standing in the cutoff month.
+    """
     return rankings.entity_search(Models(Tables(spark, data_dir), settings, BELOW_BASIN), terms)
 
 
 def largest_mover(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Name the company and the area whose volume or USD value moved most in each month."""
+    """Name the company and the area whose volume or USD value moved most in each month.
+
+    Rows are keyed by fluid, dimension, month, mode and comparison. Falls count like rises, so an
+    entity that stopped reporting can be the mover.
+    """
     return rankings.largest_movers(entity_ranking(spark, data_dir, settings))
 
 
 def leader_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Trace, for every month, the history of the three companies and areas that lead in it."""
+    """Trace, for every month, the history of the three companies and areas that lead in it.
+
+    A leader has a row for each of the up to 36 months that end at ``selected_period``, with the
+    rank that it had then.
+    """
     return rankings.leader_series(Models(Tables(spark, data_dir), settings, BELOW_BASIN))
 
 
 def production_series(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give each entity's last 36 months in volume or USD, keeping holes as nulls."""
+    """Give each entity's last 36 months in volume or USD, keeping holes as nulls.
+
+    A series starts at the entity's first report. Its changes may have bases before the months
+    shown.
+    """
     panel = Models(Tables(spark, data_dir), settings, named=False).panel
     return series.production_series(panel, settings.window.last(SHOWN_MONTHS))
 
@@ -76,23 +109,36 @@ def production_series(
 def history_coverage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Tell how much of the last 12, 24 or 36 months, or of its history, each entity reported."""
+    """Tell how much of the last 12, 24 or 36 months, or of its history, each entity reported.
+
+    A chart can use this to offer only ranges that fit and to flag partial ones. A request for 0
+    months stands for the whole history.
+    """
     months = Models(Tables(spark, data_dir), settings, named=False).entity_months
     return series.history_coverage(months, settings.window)
 
 
 def production_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each entity's year to date, its growth and its record month, as of every month."""
+    """Give each entity's year to date, its growth and its record month, as of every month.
+
+    There is a row per reported month and mode, and later months never change it.
+    """
     return series.production_kpis(Models(Tables(spark, data_dir), settings, named=False).panel)
 
 
 def year_overlay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Lay each entity's last three observed years side by side, month by month."""
+    """Lay each entity's last three observed years side by side, month by month.
+
+    There are twelve rows per fluid, entity and mode, which shows seasonality apart from growth.
+    """
     return series.year_overlay(Models(Tables(spark, data_dir), settings, named=False).panel)
 
 
 def kpi_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give each month's summary cards: rate, volume, wells, estimated value and price."""
+    """Give each month's summary cards: rate, volume, wells, estimated value and price.
+
+    Rows are keyed by fluid, month, mode and kind of card, and describe the whole basin.
+    """
     tables = Tables(spark, data_dir)
     basin = Models(tables, settings, [BASIN])
     return cards.kpi_metrics(basin.panel, tables["reference_prices"], settings.window)
@@ -101,7 +147,11 @@ def kpi_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def activity_series(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Deliver every entity's producing wells and output per well and day as CSV."""
+    """Deliver every entity's producing wells and output per well and day as CSV.
+
+    It tells growth from more wells apart from growth from better wells. There is one download per
+    fluid under ``out_dir``, and the result is read back from them.
+    """
     panel = Models(Tables(spark, data_dir), settings, named=False).volume_panel
     activity = series.activity_series(panel, settings.window.last(SHOWN_MONTHS))
     return downloads.export_activity(activity, out_dir or scratch_folder(spark, "activity"))
@@ -110,7 +160,11 @@ def activity_series(
 def production_csv_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Deliver the basin's production series as CSV with explicit units and the gas scenario."""
+    """Deliver the basin's production series as CSV with explicit units and the gas scenario.
+
+    There is one download per fluid and mode under ``out_dir``, and the result is read back from
+    them.
+    """
     basin = Models(Tables(spark, data_dir), settings, [BASIN])
     folder = out_dir or scratch_folder(spark, "production")
     return downloads.export_production(basin, settings.window.last(SHOWN_MONTHS), folder)
@@ -119,7 +173,11 @@ def production_csv_export(
 def entity_history_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Deliver every company's and area's 36-month history, with share and change, as CSV."""
+    """Deliver every company's and area's 36-month history, with share and change, as CSV.
+
+    All entities have the same months, with zeros where they didn't report. There is one download
+    per fluid, mode and dimension under ``out_dir``, and the result is read back from them.
+    """
     models = Models(Tables(spark, data_dir), settings, BELOW_BASIN)
     folder = out_dir or scratch_folder(spark, "histories")
     return downloads.export_entity_history(models, settings.window.last(SHOWN_MONTHS), folder)

@@ -13,7 +13,11 @@ from wellbook.storage.table import Table
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Classify every well-month between the two snapshots, and count the explained changes."""
+    """Classify every well-month between the two snapshots, and count the explained changes.
+
+    Only oil and gas are compared. Rows are keyed by year, month and class: added, removed,
+    identical or modified.
+    """
     models = _models(spark, data_dir, settings)
     corrections = models.tables["reviewed_corrections"]
     return snapshots.snapshot_diff(models.prior.fact, models.fact, corrections)
@@ -22,18 +26,28 @@ def snapshot_diff(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def dimension_transitions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Audit well-months whose company or area was restated, with the production that moved."""
+    """Audit well-months whose company or area was restated, with the production that moved.
+
+    Such changes leave the basin's totals alone but alter ranks and shares. Rows are keyed by month
+    and the old and new ids.
+    """
     models = _models(spark, data_dir, settings)
     return snapshots.dimension_transitions(models.prior.fact, models.fact)
 
 
 def area_lineage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Group areas into families linked by restated wells, to compare across splits and mergers."""
+    """Group areas into families linked by restated wells, to compare across splits and mergers.
+
+    Every linked area gets a row, and a family is named after its smallest area id.
+    """
     return snapshots.area_families(dimension_transitions(spark, data_dir, settings))
 
 
 def orphan_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find company and area ids that the other snapshot's dimensions would lack."""
+    """Find company and area ids that the other snapshot's dimensions would lack.
+
+    These would drop out of joins if facts and dimensions were refreshed at different times.
+    """
     models = _models(spark, data_dir, settings)
     return snapshots.orphan_keys(models.fact, models.prior.fact)
 
@@ -55,7 +69,11 @@ def snapshot_merge(
 def anchor_reconcile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compare every volume, rate and well count of the new mart with the accepted baseline."""
+    """Compare every volume, rate and well count of the new mart with the accepted baseline.
+
+    History that was released must not change unnoticed: any difference or lost row blocks an
+    export, while new entities and months don't.
+    """
     models = _models(spark, data_dir, settings)
     return baseline.reconcile_anchors(baseline.accepted_baseline(models.prior), models.volume_panel)
 
@@ -63,13 +81,19 @@ def anchor_reconcile(
 def correction_review(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Say for each reviewed correction whether it can be applied to the baseline, or why not."""
+    """Say for each reviewed correction whether it can be applied to the baseline, or why not.
+
+    Every distinct correction gets a row. Nothing is stored.
+    """
     revision = _corrected(_models(spark, data_dir, settings))
     return revision.verdicts("correction_id", "well_id", "period", "company_id", "area_id")
 
 
 def transfer_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Say for each restatement whether it can be transferred between areas, or why not."""
+    """Say for each restatement whether it can be transferred between areas, or why not.
+
+    There is a row for each of ``dimension_transitions``. Nothing is stored.
+    """
     models = Models(Tables(spark, data_dir), settings, [AREA], named=False)
     transitions = snapshots.dimension_transitions(models.prior.fact, models.fact)
     revision = baseline.transfer(baseline.accepted_baseline(models.prior), transitions)
@@ -80,7 +104,10 @@ def transfer_review(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def apply_corrections(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the baseline with the reviewed well reclassifications merged in at all levels."""
+    """Store the baseline with the reviewed well reclassifications merged in at all levels.
+
+    Under ``out_dir`` it writes ``baseline``, which is returned, and ``unapplied_corrections``.
+    """
     revision = _corrected(_models(spark, data_dir, settings))
     return baseline.store_corrected(revision, out_dir or scratch_folder(spark, "corrected"))
 
@@ -88,7 +115,11 @@ def apply_corrections(
 def apply_transfers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the corrected baseline with restated production moved between areas."""
+    """Store the corrected baseline with restated production moved between areas.
+
+    Under ``out_dir`` it writes ``baseline`` and ``ineligible_transitions``. The result has the area
+    rows, with what arrived and what left.
+    """
     models = _models(spark, data_dir, settings)
     transitions = snapshots.dimension_transitions(models.prior.fact, models.fact)
     folder = out_dir or scratch_folder(spark, "transferred")

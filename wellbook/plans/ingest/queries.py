@@ -24,7 +24,12 @@ from wellbook.storage.table import Table
 def csv_record_rejects(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Quarantine every CSV record that breaks the field contract, and list the reasons."""
+    """Quarantine every CSV record that breaks the field contract, and list the reasons.
+
+    Rows are keyed by file and line. A record gets the first reason of malformed, bad_number,
+    bad_timestamp, bad_grain, bad_volume and duplicate_grain. The quarantine table in ``out_dir``
+    also keeps its text, so that the publisher can be shown what was wrong.
+    """
     rejects = Downloads.of(Tables(spark, data_dir), settings).rejects()
     quarantine = Table(spark, out_dir or scratch_folder(spark, "quarantine"))
     return quarantine.replace(rejects).drop("record_text")
@@ -33,13 +38,20 @@ def csv_record_rejects(
 def source_file_review(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Verify each download's bytes, freshness, header and records, and say if it may be loaded."""
+    """Verify each download's bytes, freshness, header and records, and say if it may be loaded.
+
+    Every retrieval record gets a row. Only an 'accepted' file is ever landed: a single bad record
+    keeps the whole year out, because a partial year would pass for a fall in production.
+    """
     downloads = Downloads.of(Tables(spark, data_dir), settings)
     return downloads.review(well_month_census(downloads.records())).select(*REVIEW_COLUMNS)
 
 
 def source_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Preview a landing: the files that it would take, with their hashes and rows per month."""
+    """Preview a landing: the files that it would take, with their hashes and rows per month.
+
+    Rows are keyed by file and month. Nothing is stored.
+    """
     downloads = Downloads.of(Tables(spark, data_dir), settings)
     chosen = files_to_land(downloads.review(well_month_census(downloads.findings)))
     described = [*FEED_YEAR, "file_id", "source_sha256", "extracted_at", "year_rows"]
@@ -50,7 +62,11 @@ def source_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def history_landing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn the annual CSV downloads into one typed history table with lineage and a manifest."""
+    """Turn the annual CSV downloads into one typed history table with lineage and a manifest.
+
+    For each feed and year the last accepted download is taken, with all its records, in scope or
+    not. ``out_dir`` must be new; it also receives the rejected files and records.
+    """
     downloads = Downloads.of(Tables(spark, data_dir), settings)
     landed = landing.land_history(downloads, out_dir or scratch_folder(spark, "landing"))
     return landed.table("declarations").read()
@@ -59,7 +75,11 @@ def history_landing(
 def annual_ndjson_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Load the cutoff year's downloads strictly, by way of JSON lines, and report what arrived."""
+    """Load the cutoff year's downloads strictly, by way of JSON lines, and report what arrived.
+
+    This is the route for refreshing one year. The report has a row per feed and month, with control
+    figures that would show a lost null, empty text or 64-bit id.
+    """
     tables = Tables(spark, data_dir)
     files = tables["source_files"].where(F.col("anio") == settings.window.cutoff.year)
     downloads = Downloads(files, tables["source_lines"], settings)
@@ -68,21 +88,32 @@ def annual_ndjson_load(
 
 
 def raw_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replace the raw warehouse table with the landed declarations, and describe its partitions."""
+    """Replace the raw warehouse table with the landed declarations, and describe its partitions.
+
+    Every row is kept as it is. The table is laid out by the month of loading, not of production,
+    and the result has a row for each such month.
+    """
     table = Table(spark, out_dir or scratch_folder(spark, "raw"))
     raw = landing.load_raw_table(Tables(spark, data_dir)["declarations"], table)
     return landing.describe_partitions(raw)
 
 
 def price_page_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every saved price page and decide whether its table can be trusted."""
+    """Parse every saved price page and decide whether its table can be trusted.
+
+    Each distinct page gets 'ok' or its first fault, so that an outage page or a changed layout is
+    never mistaken for prices.
+    """
     pages = read_pages(Tables(spark, data_dir)["price_pages"])
     quote_count = or_zero(F.array_size("quotes")).cast("bigint").alias("quote_count")
     return pages.select("page_id", "product", "status", "released_on", quote_count)
 
 
 def price_page_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the quotes of all trusted pages: the price history as known at each retrieval."""
+    """Extract the quotes of all trusted pages: the price history as known at each retrieval.
+
+    Rows are keyed by page and month. No cutoff applies, and a placeholder gives no row.
+    """
     quotes = trusted_pages(Tables(spark, data_dir)["price_pages"]).select("*", F.inline("quotes"))
     return quotes.select("page_id", "period", "product", "price", "released_on", "retrieved_at")
 
@@ -90,7 +121,11 @@ def price_page_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_snapshot_load(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Build the benchmark price table from the saved pages, with provenance, and load it."""
+    """Build the benchmark price table from the saved pages, with provenance, and load it.
+
+    The result has the shape of ``reference_prices``. It is empty unless both products have a fresh,
+    trusted page that quotes the cutoff month.
+    """
     folder = out_dir or scratch_folder(spark, "prices")
     prepared = new_folder(f"{folder}/snapshots")
     trusted = trusted_pages(Tables(spark, data_dir)["price_pages"])

@@ -16,7 +16,10 @@ from wellbook.storage.scratch import materialize, scratch_folder
 def geojson_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Read the concession features of all map sheets and validate their rings and coordinates."""
+    """Read the concession features of all map sheets and validate their rings and coordinates.
+
+    Rows are keyed by sheet and place in it. A sheet that isn't valid JSON gives none.
+    """
     features = read_features(Tables(spark, data_dir)["map_layers"], settings.region)
     return polygons.describe_features(features)
 
@@ -24,7 +27,11 @@ def geojson_features(
 def polygon_measures(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Measure every concession polygon: its area, its centroid and whether that lies inside."""
+    """Measure every concession polygon: its area, its centroid and whether that lies inside.
+
+    Each part of a valid feature gets a row. Degrees are taken as planar, which is enough to compare
+    the parts of one area.
+    """
     features = read_features(Tables(spark, data_dir)["map_layers"], settings.region)
     return polygons.measure_parts(features)
 
@@ -32,14 +39,20 @@ def polygon_measures(
 def area_map_compile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Match polygons to the producing areas, anchor a symbol in each, and write the map."""
+    """Match polygons to the producing areas, anchor a symbol in each, and write the map.
+
+    Every area gets a row: 'mapped', 'no_anchor' or 'unmatched'. ``out_dir`` must be new.
+    """
     _, area_map = _mapped_areas(Tables(spark, data_dir), settings)
     area_map.write(out_dir or scratch_folder(spark, "map"))
     return area_map.areas
 
 
 def geometry_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give the extent that a view of the whole map needs, and how many areas it shows."""
+    """Give the extent that a view of the whole map needs, and how many areas it shows.
+
+    There is one row.
+    """
     _, area_map = _mapped_areas(Tables(spark, data_dir), settings)
     return area_map.overview()
 
@@ -47,19 +60,29 @@ def geometry_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def anchor_containment(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Find every polygon that contains an area's anchor, which exposes overlapping concessions."""
+    """Find every polygon that contains an area's anchor, which exposes overlapping concessions.
+
+    There is a row per area and feature. One with ``is_own`` confirms the anchor; any other is an
+    overlap.
+    """
     _, area_map = _mapped_areas(Tables(spark, data_dir), settings)
     return area_map.containment()
 
 
 def map_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tell how much of each month's production lies in areas that the map can show."""
+    """Tell how much of each month's production lies in areas that the map can show.
+
+    Rows are keyed by fluid and month. It is the caveat to print beside the map.
+    """
     models, area_map = _mapped_areas(Tables(spark, data_dir), settings)
     return symbols.map_coverage(models.volume_panel, area_map.anchors)
 
 
 def map_symbols(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Size and place a proportional circle for every mapped area and month, in volume or USD."""
+    """Size and place a proportional circle for every mapped area and month, in volume or USD.
+
+    The largest circle of each fluid, month and mode has radius 28.
+    """
     models, area_map = _mapped_areas(Tables(spark, data_dir), settings)
     return symbols.map_symbols(models.panel, area_map.anchors)
 

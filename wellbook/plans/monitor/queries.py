@@ -13,7 +13,11 @@ from wellbook.storage.scratch import materialize, scratch_folder
 
 
 def source_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Profile each month of every usable download: rows, volumes, wells and anomalies."""
+    """Profile each month of every usable download: rows, volumes, wells and anomalies.
+
+    Rows are keyed by file and month. A month that an earlier download held and this one lacks has a
+    row of zeros.
+    """
     downloads = Downloads.of(Tables(spark, data_dir), settings)
     held = materialize(profiles.profile_downloads(downloads, fingerprints=False).months)
     months = profiles.with_vanished_months(held)
@@ -23,7 +27,11 @@ def source_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def period_fingerprints(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fingerprint each downloaded month, to detect revisions even where totals don't move."""
+    """Fingerprint each downloaded month, to detect revisions even where totals don't move.
+
+    Reordering or respelling records changes nothing; moving a well to another company does. Rows
+    are keyed by file and month.
+    """
     downloads = Downloads.of(Tables(spark, data_dir), settings)
     held = materialize(profiles.profile_downloads(downloads).months)
     months = profiles.with_changes(profiles.with_vanished_months(held))
@@ -33,7 +41,11 @@ def period_fingerprints(
 def source_monitor_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the monitor up to date with the downloads, and say which months are ready."""
+    """Bring the monitor up to date with the downloads, and say which months are ready.
+
+    The result is the state per feed and month. Give the same ``out_dir`` on every run, so that only
+    new downloads are parsed and no alert is raised twice.
+    """
     tables = Tables(spark, data_dir)
     monitor = SourceMonitor(spark, settings, out_dir or scratch_folder(spark, "monitor"))
     pages = trusted_pages(tables["price_pages"])
@@ -43,7 +55,10 @@ def source_monitor_run(
 def monitor_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the monitor up to date with the downloads, and list every alert that it has raised."""
+    """Bring the monitor up to date with the downloads, and list every alert that it has raised.
+
+    Rows are keyed by ``event_id``. The alert for a failed download has no month.
+    """
     folder = out_dir or scratch_folder(spark, "monitor")
     source_monitor_run(spark, data_dir, settings, folder)
     return SourceMonitor(spark, settings, folder).events.read()
@@ -52,7 +67,11 @@ def monitor_alerts(
 def monitor_bootstrap(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Seed a monitor with frozen profiles of the accepted months, checked against the history."""
+    """Seed a monitor with frozen profiles of the accepted months, checked against the history.
+
+    Each feed's month is 'verified', 'differs' or 'unreleased'. Only wholly verified feeds are
+    seeded in ``out_dir``, which must be new.
+    """
     tables = Tables(spark, data_dir)
     monitor = SourceMonitor(spark, settings, out_dir or scratch_folder(spark, "monitor"))
     return monitor.bootstrap(tables["source_files"], tables["source_lines"])
@@ -61,14 +80,22 @@ def monitor_bootstrap(
 def observation_verdicts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Judge each logged observation, and track how long its month has been stable."""
+    """Judge each logged observation, and track how long its month has been stable.
+
+    An observation is taken if it is 'first', 'changed' or 'confirmed'. A 'replay' is ignored, and
+    'future', 'backward' and 'conflict' are rejected.
+    """
     verdicts = observations.judge(Tables(spark, data_dir)["source_observations"], settings)
     stability = ["verdict", "stable_since", "observations"]
     return verdicts.select("observation_id", *FEED_MONTH, "observed_at", *stability)
 
 
 def revision_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Derive new months, revisions of accepted months and quality failures from the log."""
+    """Derive new months, revisions of accepted months and quality failures from the log.
+
+    There is a row per taken observation and event. A quality failure recurs for as long as it
+    lasts.
+    """
     verdicts = observations.judge(Tables(spark, data_dir)["source_observations"], settings)
     return events.revision_events(verdicts, settings.window)
 
@@ -76,7 +103,11 @@ def revision_events(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def period_readiness(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Decide which pending months are complete and stable enough for review, with reasons."""
+    """Decide which pending months are complete and stable enough for review, with reasons.
+
+    Each feed's month after the cutoff gets a row. Being ready is advice; it doesn't accept the
+    month.
+    """
     tables = Tables(spark, data_dir)
     verdicts = observations.judge(tables["source_observations"], settings)
     return readiness.period_readiness(verdicts, trusted_pages(tables["price_pages"]), settings)
@@ -85,13 +116,21 @@ def period_readiness(
 def readiness_events(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Trace when each pending month became ready for review and when that was withdrawn."""
+    """Trace when each pending month became ready for review and when that was withdrawn.
+
+    A month is judged at each observation with what was known by then, and gets a row when its
+    status turns.
+    """
     tables = Tables(spark, data_dir)
     verdicts = observations.judge(tables["source_observations"], settings)
     return readiness.readiness_events(verdicts, trusted_pages(tables["price_pages"]), settings)
 
 
 def price_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Detect quotes of accepted months that changed or disappeared between price pages."""
+    """Detect quotes of accepted months that changed or disappeared between price pages.
+
+    Either would change USD figures that were already released. Rows are keyed by the later page and
+    the month.
+    """
     pages = trusted_pages(Tables(spark, data_dir)["price_pages"])
     return events.price_revisions(pages, settings.window)

@@ -19,7 +19,10 @@ from wellbook.storage.table import Table
 def raw_snapshot_gate(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Profile each annual raw load and store whether it passes against its manifest."""
+    """Profile each annual raw load and store whether it passes against its manifest.
+
+    Every manifest gets a row, so a load that left no rows fails too.
+    """
     tables = Tables(spark, data_dir)
     report = raw_gates.snapshot_gate(tables["declarations"], tables["load_manifests"], settings)
     return Table(spark, out_dir or scratch_folder(spark, "snapshot-gate")).replace(report)
@@ -28,14 +31,21 @@ def raw_snapshot_gate(
 def raw_history_gate(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Check each loaded month's count, hash, keys, volumes and times, and store the report."""
+    """Check each loaded month's count, hash, keys, volumes and times, and store the report.
+
+    There is a row per load and month that was either loaded or claimed, which locates a fault more
+    closely than the gate on whole loads.
+    """
     tables = Tables(spark, data_dir)
     report = raw_gates.history_gate(tables["declarations"], tables["load_manifests"], settings)
     return Table(spark, out_dir or scratch_folder(spark, "history-gate")).replace(report)
 
 
 def loaded_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify that every loaded row carries the hash, year and times of its load's manifest."""
+    """Verify that every loaded row carries the hash, year and times of its load's manifest.
+
+    There is a row per load. One without a manifest fails, since its rows can't be traced to a file.
+    """
     tables = Tables(spark, data_dir)
     return raw_gates.lineage_check(tables["declarations"], tables["load_manifests"])
 
@@ -43,7 +53,10 @@ def loaded_lineage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_freshness(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Judge the age of each raw load and price series by its newest and its oldest row."""
+    """Judge the age of each raw load and price series by its newest and its oldest row.
+
+    By default a source warns after five days and fails after seven.
+    """
     tables = Tables(spark, data_dir)
     watched = {
         "declarations": ("load_id", "_sdc_batched_at"),
@@ -56,14 +69,21 @@ def source_freshness(
 
 
 def release_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Decide per feed whether its accepted history is contiguous and recent enough to release."""
+    """Decide per feed whether its accepted history is contiguous and recent enough to release.
+
+    It reads only the manifests, and lists all of a feed's errors and warnings at once.
+    """
     return timeliness.release_gate(Tables(spark, data_dir)["load_manifests"], settings)
 
 
 def gated_transform_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the fact of the feeds that pass every gate, and report each feed's stages."""
+    """Store the fact of the feeds that pass every gate, and report each feed's stages.
+
+    The stages are raw_gate, lineage, freshness and build. A feed's stages after its first failure
+    are skipped, and the other feeds go on.
+    """
     tables, folder = Tables(spark, data_dir), out_dir or scratch_folder(spark, "gated-run")
     return run_gated_transform(tables["declarations"], tables["load_manifests"], settings, folder)
 
@@ -71,27 +91,44 @@ def gated_transform_run(
 def negative_volume_review(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List every negative or unusable volume with what each load policy does about it."""
+    """List every negative or unusable volume with what each load policy does about it.
+
+    Rows are keyed by declaration and field, and cover superseded and out-of-scope declarations too.
+    """
     return anomalies.negative_volumes(Tables(spark, data_dir)["declarations"], settings)
 
 
 def price_contract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Name every validity or provenance requirement that a loaded benchmark quote fails."""
+    """Name every validity or provenance requirement that a loaded benchmark quote fails.
+
+    Rows are keyed by product, month and requirement. Sound quotes give none.
+    """
     return anomalies.price_violations(Tables(spark, data_dir)["reference_prices"], settings)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find well-months declared more than once, and tell replayed rows from real amendments."""
+    """Find well-months declared more than once, and tell replayed rows from real amendments.
+
+    A ``version_count`` of 1 means that a loader wrote one row again; more means that the company
+    filed again.
+    """
     return anomalies.duplicate_keys(Tables(spark, data_dir)["declarations"])
 
 
 def name_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find companies and areas that were declared under several names within a month."""
+    """Find companies and areas that were declared under several names within a month.
+
+    Such a month has no single name to show. A rename between months is fine.
+    """
     return anomalies.name_conflicts(Models(Tables(spark, data_dir), settings).fact)
 
 
 def missing_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Find accepted months for which a feed delivered no facts."""
+    """Find accepted months for which a feed delivered no facts.
+
+    The dense panel would show such a month as zero production. Each gap comes with the covered
+    months on either side.
+    """
     tables = Tables(spark, data_dir)
     staged = facts.stage(tables["declarations"], settings.scope, keep=["load_id"])
     fact = facts.well_month_fact(staged, settings.window)
@@ -101,7 +138,10 @@ def missing_periods(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def column_constraints(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the column rules of the raw table, fact and dimensions, and count their failures."""
+    """Run the column rules of the raw table, fact and dimensions, and count their failures.
+
+    Every rule gets a row with its severity and status. Nothing is stored.
+    """
     tables = Tables(spark, data_dir)
     fact = Models(tables, settings).fact
     return model_tests.column_constraints(tables["declarations"], fact, settings.window)
@@ -120,7 +160,10 @@ def publication_contract(
 def rollup_reconcile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Reconcile monthly oil of the fresh and the retained rollups with the current fact."""
+    """Reconcile monthly oil of the fresh and the retained rollups with the current fact.
+
+    Fresh rollups must match. The retained ones show which months need rebuilding.
+    """
     models = Models(Tables(spark, data_dir), settings)
     current, prior = in_parallel(
         spark, lambda: materialize(models.fact), lambda: materialize(models.prior.fact)
@@ -135,7 +178,10 @@ def rollup_reconcile(
 def hierarchy_reconcile(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Check that the fresh and the retained companies and areas add up to the current basin."""
+    """Check that the fresh and the retained companies and areas add up to the current basin.
+
+    Fresh rows must match. The retained ones show what a half-finished refresh would publish.
+    """
     models = Models(Tables(spark, data_dir), settings, named=False)
     current, prior = in_parallel(
         spark,
@@ -151,7 +197,10 @@ def hierarchy_reconcile(
 def independent_revaluation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Recompute each month's USD from its total volume, and compare it with the marts."""
+    """Recompute each month's USD from its total volume, and compare it with the marts.
+
+    The expected value doesn't use the valued rows, so it catches a mistake that all marts share.
+    """
     models = Models(Tables(spark, data_dir), settings)
     needed = [*facts.FACT_KEY, "period", "company_id", "area_id", "oil_m3", "gas_km3"]
     fact = materialize(models.fact.select(*needed))
@@ -160,6 +209,9 @@ def independent_revaluation(
 
 
 def price_binding(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Bind the price shown in the mart to the loaded quote, and list months without a price."""
+    """Bind the price shown in the mart to the loaded quote, and list months without a price.
+
+    Every fluid and accepted month gets a row. Only a missing price at the cutoff blocks a release.
+    """
     basin = Models(Tables(spark, data_dir), settings, [BASIN])
     return reconcile.bind_prices(basin.price_context, basin.quotes, settings.window)

@@ -15,6 +15,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.errors import require
@@ -25,7 +26,7 @@ from wellbook.plans.ingest.review import Downloads
 from wellbook.plans.quality.raw_gates import lineage_check
 from wellbook.plans.release.export import Release, export_release
 from wellbook.plans.release.shards import deliver
-from wellbook.plans.warehouse.build import write_models
+from wellbook.plans.warehouse.build import build_warehouse, write_models
 from wellbook.settings import Settings
 from wellbook.sources.price_html import read_pages
 from wellbook.sources.tables import Tables
@@ -47,13 +48,27 @@ _HANDED_ON = {
 
 
 class CandidateRun:
-    """One run in a folder of its own."""
-
-    def __init__(self, tables: Tables, settings: Settings, folder: str) -> None:
+    """One run in a folder of its own.
+
+    A ``strict`` run also tests the models and stops if they fail. Given the accepted ``baseline``,
+    the candidate is failing if it changes any figure of it.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        settings: Settings,
+        folder: str,
+        *,
+        strict: bool = False,
+        baseline: DataFrame | None = None,
+    ) -> None:
         self.spark = tables.spark
         self.tables = tables
         self.settings = settings
         self.folder = folder
+        self.strict = strict
+        self.baseline = baseline
 
     @property
     def release(self) -> Release:
@@ -120,14 +135,21 @@ class CandidateRun:
             declarations=declarations.withColumn("row_id", F.col("feed_id")),
             reference_prices=self._table("raw/reference_prices").read(),
         )
-        return {"models": list(write_models(loaded, self.settings, f"{self.folder}/warehouse"))}
+        folder = f"{self.folder}/warehouse"
+        if self.strict:
+            build = build_warehouse(loaded, self.settings, folder)
+            require(build.accepted, f"model tests failed; see {folder}/test_results")
+        else:
+            write_models(loaded, self.settings, folder)
+        mart = self._table("warehouse/dashboard_month").receipt["verified"]
+        return {"tested": self.strict, "mart_rows": mart["row_count"]}
 
     def write_release(self) -> dict:
         """Export the mart, unless an attempt that failed later has done so already."""
         if not files.exists(self.spark, self.release.folder):
             mart = self._table("warehouse/dashboard_month").read()
             prices = self._table("raw/reference_prices").read()
-            export_release(mart, prices, self.settings, self.release.folder)
+            export_release(mart, prices, self.settings, self.release.folder, self.baseline)
         manifest = self.release.manifest
         return {name: manifest[name] for name in ("status", "rows", "findings", "sha256")}
 

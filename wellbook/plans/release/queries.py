@@ -27,7 +27,11 @@ _CANDIDATE_COLUMNS = """
 def price_series_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Export each product's ordered quotes as a JSON document under its source metadata."""
+    """Export each product's ordered quotes as a JSON document under its source metadata.
+
+    Only quotes that valuation would use are included. The result has a row per quote, read back
+    from the documents.
+    """
     documents = price_documents(Tables(spark, data_dir)["reference_prices"], settings)
     folder = out_dir or scratch_folder(spark, "price-series")
     return unnest_documents(write_json_lines(documents, folder, partition_by=["product"]))
@@ -36,7 +40,11 @@ def price_series_export(
 def release_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Export the mart as an immutable JSON candidate release, with prices and a manifest."""
+    """Export the mart as an immutable JSON candidate release, with prices and a manifest.
+
+    The result is read back from ``out_dir``, which must be new. Totals form the section
+    'production' and companies and areas the section 'entities'.
+    """
     folder = out_dir or scratch_folder(spark, "release")
     return _export(Tables(spark, data_dir), settings, folder).rows().select(*_RELEASE_COLUMNS)
 
@@ -44,7 +52,10 @@ def release_export(
 def sharded_delivery(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Export a release, split it into verified gzip shards, and return their manifest."""
+    """Export a release, split it into verified gzip shards, and return their manifest.
+
+    There is a row for the overview and for each of the four detail shards.
+    """
     folder = out_dir or scratch_folder(spark, "delivery")
     release = _export(Tables(spark, data_dir), settings, f"{folder}/release")
     return deliver(release, f"{folder}/delivery")
@@ -53,7 +64,12 @@ def sharded_delivery(
 def candidate_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Run every phase from downloads to sharded release, and return the release's main figures."""
+    """Run every phase from downloads to sharded release, and return the release's main figures.
+
+    ``out_dir`` must be new. Rejected files and pages contribute nothing, and without prices the USD
+    figures are null. To run the phases apart, or to stop on failed model tests, use
+    :class:`CandidateRun`.
+    """
     run = CandidateRun(Tables(spark, data_dir), settings, out_dir or scratch_folder(spark, "run"))
     run.run()
     return run.release.as_panel().select(*_CANDIDATE_COLUMNS)

@@ -15,44 +15,70 @@ from wellbook.storage.table import Table
 def well_month_fact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Store one in-scope declaration per well and accepted month, with amendments resolved."""
+    """Store one in-scope declaration per well and accepted month, with amendments resolved.
+
+    All other models start from this table. Non-finite measures become null, while negative ones
+    stay for the checks to find.
+    """
     table = Table(spark, out_dir or scratch_folder(spark, "fact"))
     return facts.write_fact(Models(Tables(spark, data_dir), settings).fact, table)
 
 
 def company_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Sum production, wells and effective days per legal company and month."""
+    """Sum production, wells and effective days per legal company and month.
+
+    Only months with facts have a row. Ids are as declared, without groups, and null is an id.
+    """
     return rollups.company_month(Models(Tables(spark, data_dir), settings).countable_fact)
 
 
 def area_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Sum production, wells and companies per concession area and month."""
+    """Sum production, wells and companies per concession area and month.
+
+    Only months with facts have a row. Ids are as declared, and null is an id.
+    """
     return rollups.area_month(Models(Tables(spark, data_dir), settings).countable_fact)
 
 
 def dim_company(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List each legal company with its current name, wells and active span."""
+    """List each legal company with its current name, wells and active span.
+
+    A well that changed hands counts for each of its companies.
+    """
     return rollups.dim_company(Models(Tables(spark, data_dir), settings).fact)
 
 
 def dim_area(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List each concession area with its current name, wells, companies and active span."""
+    """List each concession area with its current name, wells, companies and active span.
+
+    Wells and companies are counted over all accepted months, whether they produced or not.
+    """
     return rollups.dim_area(Models(Tables(spark, data_dir), settings).fact)
 
 
 def headline_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give the latest accepted month's oil per calendar day and per effective well day."""
+    """Give the latest accepted month's oil per calendar day and per effective well day.
+
+    The first is what the basin delivers; the second is how productive its wells are while they run.
+    There is one row, or none if there are no facts.
+    """
     return rollups.headline_rate(Models(Tables(spark, data_dir), settings).fact)
 
 
 def price_validity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Flag each loaded benchmark quote as valid, ambiguous and properly sourced."""
+    """Flag each loaded benchmark quote as valid, ambiguous and properly sourced.
+
+    No quote is dropped. Only one that is valid and the only one of its month is used for valuation.
+    """
     flagged = prices.flag_prices(Tables(spark, data_dir)["reference_prices"], settings)
     return flagged.select(*prices.VALIDITY_COLUMNS)
 
 
 def well_valuation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Value each well-month's oil and gas at that month's price, never filling a missing one."""
+    """Value each well-month's oil and gas at that month's price, never filling a missing one.
+
+    Every fact keeps its row. Where a fluid has no USD value, its status says what was lacking.
+    """
     models = Models(Tables(spark, data_dir), settings)
     return valuation.well_valuation(models.fact, models.quotes)
 
@@ -60,26 +86,41 @@ def well_valuation(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def valuation_entity_month(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Total USD per basin, legal company and area, with changes and year-to-date sums."""
+    """Total USD per basin, legal company and area, with changes and year-to-date sums.
+
+    Unlike the dashboard mart, this has both fluids side by side, legal ids instead of groups, and
+    rows only for months with facts.
+    """
     return valuation.entity_valuation(well_valuation(spark, data_dir, settings))
 
 
 def valuation_coverage(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Show how many wells and how much volume could be valued each month, and why not the rest."""
+    """Show how many wells and how much volume could be valued each month, and why not the rest.
+
+    Rows are keyed by fluid, month and valuation status.
+    """
     return valuation.valuation_coverage(well_valuation(spark, data_dir, settings))
 
 
 def entity_directory(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """List every reporting entity with its current name and the legal companies behind it."""
+    """List every reporting entity with its current name and the legal companies behind it.
+
+    The entities are the basin, the areas, and the companies or the groups that they belonged to at
+    the time. One name stands for an entity's whole history, so charts don't split at a rename.
+    """
     return Models(Tables(spark, data_dir), settings).directory
 
 
 def entity_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rank every entity in every fluid and month, keeping zero, absent and unknown apart."""
+    """Rank every entity in every fluid and month, keeping zero, absent and unknown apart.
+
+    The panel is dense: a month that an entity didn't report has volume 0 and ``is_absent``. Volumes
+    are in bbl or million m3.
+    """
     models = Models(Tables(spark, data_dir), settings, named=False)
     return models.with_ranks(models.panel.select(*panel.PANEL_COLUMNS))
 
@@ -87,19 +128,30 @@ def entity_panel(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def calendar_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Compare every entity's volume and daily rate with the month and the year before."""
+    """Compare every entity's volume and daily rate with the month and the year before.
+
+    There is a row for each row of the panel. Months differ in length, so the change in rate is the
+    fairer measure of growth.
+    """
     return panel.calendar_comparison(Models(Tables(spark, data_dir), settings, named=False).panel)
 
 
 def ytd_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare every entity's year-to-date volume and USD with the same span a year before."""
+    """Compare every entity's year-to-date volume and USD with the same span a year before.
+
+    There is a row for each row of the panel. One unvalued month makes the USD total null for the
+    rest of its year.
+    """
     return panel.ytd_growth(Models(Tables(spark, data_dir), settings, named=False).panel)
 
 
 def top_concentration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Give the five largest companies' and areas' monthly share, and its change on the year."""
+    """Give the five largest companies' and areas' monthly share, and its change on the year.
+
+    Rows are keyed by fluid, dimension and month. Last year's share is that of last year's own five.
+    """
     models = Models(Tables(spark, data_dir), settings, BELOW_BASIN, named=False)
     return leagues.concentration(leagues.leaders(models.volume_panel), models.basin)
 
@@ -107,7 +159,11 @@ def top_concentration(
 def contribution_bridge(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Explain each month's yearly change in daily rate by five contributors and a remainder."""
+    """Explain each month's yearly change in daily rate by five contributors and a remainder.
+
+    The rows of a fluid, dimension and month are the steps of a waterfall chart, and add up to the
+    basin's change. Where no entity has a base there is only a null remainder.
+    """
     models = Models(Tables(spark, data_dir), settings, BELOW_BASIN)
     compared = panel.with_changes(panel.with_bases(models.volume_panel, "rate"), "rate")
     changes = materialize(compared.select(*panel.PANEL_KEY, "yoy_rate_delta"))
@@ -117,7 +173,11 @@ def contribution_bridge(
 def dashboard_month(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the dashboard mart: volumes, USD, ranks, comparisons, concentration, contributions."""
+    """Store the dashboard mart: volumes, USD, ranks, comparisons, concentration, contributions.
+
+    This is the table that releases are made from, with a row per fluid, entity and accepted month.
+    It replaces the one in ``out_dir`` only if its key is unique.
+    """
     mart = dashboard.dashboard_month(Models(Tables(spark, data_dir), settings))
     return dashboard.write_mart(mart, Table(spark, out_dir or scratch_folder(spark, "mart")))
 
@@ -125,7 +185,11 @@ def dashboard_month(
 def warehouse_build(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and test every warehouse model, and list their row counts and control totals."""
+    """Store and test every warehouse model, and list their row counts and control totals.
+
+    The models and ``test_results`` are replaced under ``out_dir``. The receipt of the latter says
+    whether the build is accepted.
+    """
     folder = out_dir or scratch_folder(spark, "warehouse")
     return summarize(build_warehouse(Tables(spark, data_dir), settings, folder).models)
 
@@ -133,6 +197,9 @@ def warehouse_build(
 def warehouse_tests(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and test every warehouse model, and list the result of each test."""
+    """Store and test every warehouse model, and list the result of each test.
+
+    Rows are keyed by model and rule. A build is accepted if none has the status 'fail'.
+    """
     folder = out_dir or scratch_folder(spark, "warehouse")
     return build_warehouse(Tables(spark, data_dir), settings, folder).tests

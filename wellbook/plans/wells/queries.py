@@ -15,7 +15,11 @@ from wellbook.storage.table import Table
 def approx_producing_wells(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Store monthly well sketches, and estimate distinct producing wells per year and overall."""
+    """Store monthly well sketches, and estimate distinct producing wells per year and overall.
+
+    Monthly counts can't be added, but sketches can be merged over any span without going back to
+    the fact. The standard error is 0.8%.
+    """
     tables = Tables(spark, data_dir)
     fact = Models(tables, settings).fact
     monthly = sketches.monthly_well_sketches(fact, tables["company_groups"])
@@ -26,7 +30,11 @@ def approx_producing_wells(
 def approx_well_rate_quantiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate the spread of daily output among each entity's producing wells in each month."""
+    """Estimate the spread of daily output among each entity's producing wells in each month.
+
+    A few strong wells can carry an average. The 10th, 50th and 90th percentiles are exact to a
+    thousandth in rank.
+    """
     tables = Tables(spark, data_dir)
     return sketches.rate_quantiles(Models(tables, settings).fact, tables["company_groups"])
 
@@ -34,13 +42,21 @@ def approx_well_rate_quantiles(
 def well_decline_fit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Fit each well's exponential decline of output per effective day, for oil and for gas."""
+    """Fit each well's exponential decline of output per effective day, for oil and for gas.
+
+    A well and fluid needs six producing months. A ``monthly_retention`` below 1 means decline, and
+    ``cutoff_rate`` is the curve's value in the cutoff month.
+    """
     return fit_decline(Models(Tables(spark, data_dir), settings).fact, settings.window)
 
 
 def well_oil_nowcast(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Estimate each well's oil in the cutoff month from earlier months, beside the actual."""
+    """Estimate each well's oil in the cutoff month from earlier months, beside the actual.
+
+    Every well with oil in the month before gets a row. The model and a report of its error go to
+    ``out_dir``, which must be new.
+    """
     fact = Models(Tables(spark, data_dir), settings).fact
     return nowcast(fact, settings.window.cutoff, out_dir or scratch_folder(spark, "nowcast"))

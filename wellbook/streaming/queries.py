@@ -15,7 +15,10 @@ from wellbook.streaming.observations import AlertDelivery, ObservationState
 def stream_file_landing(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Land downloads as they arrive, each newer good file replacing its feed's year."""
+    """Land downloads as they arrive, each newer good file replacing its feed's year.
+
+    The table ends as ``history_landing`` would write it. The result totals it per feed and month.
+    """
     folder = out_dir or scratch_folder(spark, "file-landing")
     job = FileLanding(spark, settings, folder, f"{data_dir}/source_lines.parquet")
     job.backfill(Tables(spark, data_dir)[job.source])
@@ -26,7 +29,10 @@ def stream_file_landing(
 def stream_well_month_upsert(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Maintain the well-month fact from a stream, upserting amendments however late they come."""
+    """Maintain the well-month fact from a stream, upserting amendments however late they come.
+
+    In any order of arrival, the result has the rows of ``well_month_fact``.
+    """
     job = FactUpsert(spark, settings, out_dir or scratch_folder(spark, "fact-upsert"))
     return job.backfill(Tables(spark, data_dir)[job.source].select(*STAGED_FIELDS))
 
@@ -34,7 +40,11 @@ def stream_well_month_upsert(
 def stream_company_month(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep live monthly totals per company, retracting what amendments supersede."""
+    """Keep live monthly totals per company, retracting what amendments supersede.
+
+    An amendment can move a well to another company or month; a total that loses its last well loses
+    its row.
+    """
     job = CompanyTotals(spark, settings, out_dir or scratch_folder(spark, "company-totals"))
     return job.backfill(Tables(spark, data_dir)[job.source].select(*STAGED_FIELDS))
 
@@ -42,7 +52,11 @@ def stream_company_month(
 def stream_observation_state(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each feed's per-month observation state up to date, across restarts."""
+    """Keep each feed's per-month observation state up to date, across restarts.
+
+    The result has the last taken observation of each feed and month, with its stability and its
+    counts of revisions and rejections.
+    """
     job = ObservationState(spark, settings, out_dir or scratch_folder(spark, "observation-state"))
     return job.backfill(Tables(spark, data_dir)[job.source])
 
@@ -50,6 +64,10 @@ def stream_observation_state(
 def stream_event_delivery(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
 ) -> DataFrame:
-    """Deliver each distinct monitor alert exactly once, across replays and restarts."""
+    """Deliver each distinct monitor alert exactly once, across replays and restarts.
+
+    Events are the same alert if feed, month, kind and both fingerprints agree. The result is the
+    table of delivered alerts.
+    """
     job = AlertDelivery(spark, settings, out_dir or scratch_folder(spark, "alerts"))
     return job.backfill(Tables(spark, data_dir)[job.source])
