@@ -23,7 +23,10 @@ WITH_TWO_ROUTES = """
 
 
 def check(spark, name, data_dir):
-    assert_same(QUERIES[name](spark, data_dir).toArrow(), run_sql(sql_for(name), data_dir))
+    """Compare a query with its SQL, and return the number of rows that were compared."""
+    expected = run_sql(sql_for(name), data_dir)
+    assert_same(QUERIES[name](spark, data_dir).toArrow(), expected)
+    return expected.num_rows
 
 
 @pytest.fixture(scope="module")
@@ -34,17 +37,17 @@ def awkward_dir(tmp_path_factory):
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows_in_a_foreign_time_zone(spark, awkward_dir, name):
     with options({"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        check(spark, name, awkward_dir)
+        assert check(spark, name, awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", ON_SAMPLE)
 def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    assert check(spark, name, sample_dir) > 0
 
 
 @pytest.mark.parametrize("name", WITH_TWO_ROUTES)
 def test_by_the_route_for_large_data(spark, awkward_dir, as_if_huge, name):
-    check(spark, name, awkward_dir)
+    assert check(spark, name, awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", ["candidate_run", "column_constraints", "stream_company_month"])

@@ -167,6 +167,15 @@ def test_price_cells_are_read_through_any_markup():
     assert values(quotes) == [(month("2026-01"), 1.5), (month("2026-03"), 2.25)]
 
 
+def test_saved_pages_are_read_from_their_files(spark, tmp_path):
+    (tmp_path / "pages" / "gas").mkdir(parents=True)
+    for name in ("7.html", "index.html"):
+        html = page(7, "gas", ["2.78"], released="1/2/2020")["html"]
+        (tmp_path / "pages" / "gas" / name).write_text(html.replace("<td>", "\n<td>"))
+    quotes = queries.price_page_quotes(spark, str(tmp_path))
+    assert values(quotes, "page_id", "product", "price") == [(7, "gas", 2.78)]
+
+
 def test_each_page_gets_its_first_status():
     pages = {
         "ok": page(1, "oil", ["1.00"], released="10/15/2026"),

@@ -9,7 +9,7 @@ from pytest import approx
 
 from tests.support import box, feature, frame, layer, ring, values
 from wellbook.functions import geometry
-from wellbook.plans.maps import polygons
+from wellbook.plans.maps import polygons, queries
 from wellbook.plans.maps.area_map import AreaMap
 from wellbook.settings import DEFAULTS
 from wellbook.sources.geojson import read_features
@@ -43,6 +43,14 @@ def test_each_feature_gets_its_first_status():
     assert [status for _, status in judged] == [status for status, _ in cases]
 
 
+def test_sheets_are_read_from_their_files(spark, tmp_path):
+    (tmp_path / "sheets").mkdir()
+    document = json.loads(layer(4, feature("A", "", HOLED))["geojson"])
+    (tmp_path / "sheets" / "4.geojson").write_text(json.dumps(document, indent=2))
+    features = queries.geojson_features(spark, str(tmp_path))
+    assert values(features, "layer_id", "status", "hole_count") == [(4, "ok", 1)]
+
+
 def test_measures_subtract_holes_and_ignore_ring_direction():
     parts = [COLLAPSED, HOLED, [box(20, 0, 32, 8)[::-1]]]
     measured = polygons.measure_parts(features_of(layer(1, feature("A", "", *parts))))

@@ -51,7 +51,8 @@ def test_a_winner_outside_the_window_hides_its_original():
 
 def test_a_well_with_two_facts_in_one_period_counts_once():
     stray = declaration(1, "2026-07", periodo=date(2026, 8, 20))
-    months = rollups.company_month(fact_of(declaration(1), stray, declaration(2, prod_pet=0.0)))
+    models = Models(tables(declarations=[declaration(1), stray, declaration(2, prod_pet=0.0)]))
+    months = rollups.company_month(models.legal_cells)
     assert values(months, "row_count", "well_count", "wells_with_oil") == [(3, 2, 1)]
 
 

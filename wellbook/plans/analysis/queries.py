@@ -30,7 +30,8 @@ def monthly_leaderboard(
 
     Positions run through a whole dimension, so that the listing can be paged.
     """
-    return rankings.monthly_leaderboard(Models(Tables(spark, data_dir), settings).countable_fact)
+    models = Models(Tables(spark, data_dir), settings, named=False)
+    return rankings.monthly_leaderboard(models.legal_cells)
 
 
 def entity_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

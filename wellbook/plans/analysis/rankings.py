@@ -16,10 +16,11 @@ from wellbook.operators.ordered import number_rows, top_rows
 from wellbook.operators.timeline import COMPARISONS
 from wellbook.plans.analysis.modes import SHOWN, VOLUME
 from wellbook.plans.warehouse import leagues
-from wellbook.plans.warehouse.cells import distinct_wells, monthly_cells
+from wellbook.plans.warehouse.cells import with_well_counts
 from wellbook.plans.warehouse.entities import COMPANY, ENTITY, per_legal_entity
 from wellbook.plans.warehouse.models import Models
 from wellbook.plans.warehouse.panel import LEAGUE, PANEL_KEY, with_bases, with_changes, with_shares
+from wellbook.plans.warehouse.rollups import WELL_COUNTERS
 from wellbook.storage.scratch import materialize
 
 GROUP_LABEL = " (GRUPO)"
@@ -187,15 +188,11 @@ def leader_series(models: Models, count: int = 3, months: int = 36) -> DataFrame
     )
 
 
-def monthly_leaderboard(fact: DataFrame) -> DataFrame:
+def monthly_leaderboard(cells: DataFrame) -> DataFrame:
     """Number all legal company months, and all area months, newest and largest in oil first."""
-    cells = per_legal_entity(monthly_cells(fact, ["company_id", "area_id"]))
-    months = cells.groupBy("dimension", "period", "entity_id").agg(
-        F.sum("oil_m3").alias("oil_m3"),
-        distinct_wells("row_count").alias("well_count"),
-        distinct_wells("oil_positive_rows").alias("wells_with_oil"),
-        F.sum("effective_days").alias("effective_days"),
-    )
+    counted = with_well_counts(per_legal_entity(cells), ENTITY, **WELL_COUNTERS)
+    sums = [F.sum(name).alias(name) for name in ("oil_m3", *WELL_COUNTERS, "effective_days")]
+    months = counted.groupBy("dimension", "period", "entity_id").agg(*sums)
     order = [
         F.desc("period"),
         sort_key(F.col("oil_m3")).desc_nulls_last(),

@@ -165,12 +165,15 @@ def rollup_reconcile(
     Fresh rollups must match. The retained ones show which months need rebuilding.
     """
     models = Models(Tables(spark, data_dir), settings)
-    current, prior = in_parallel(
-        spark, lambda: materialize(models.fact), lambda: materialize(models.prior.fact)
+    fact, current, prior = in_parallel(
+        spark,
+        lambda: materialize(reconcile.monthly_oil(models.fact)),
+        lambda: models.legal_cells,
+        lambda: models.prior.legal_cells,
     )
     return stack(
-        labelled(reconcile.reconcile_rollup(roll_up(fact), current), snapshot=name, dimension=kind)
-        for name, fact in (("current", current), ("prior", prior))
+        labelled(reconcile.reconcile_rollup(roll_up(cells), fact), snapshot=name, dimension=kind)
+        for name, cells in (("current", current), ("prior", prior))
         for kind, roll_up in ((COMPANY, rollups.company_month), (AREA, rollups.area_month))
     )
 

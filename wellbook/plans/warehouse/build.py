@@ -1,8 +1,7 @@
 """Build and store every warehouse model, then test what was stored."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,32 +61,35 @@ def write_models(tables: Tables, settings: Settings, folder: str) -> dict[str, D
 
     fact = facts.write_fact(Models(tables, settings).fact, table("well_month_fact"))
     models = Models(tables, settings, fact=fact)
-    quotes, flagged = models.quotes, prices.flag_prices(tables["reference_prices"], settings)
+    flagged = prices.flag_prices(tables["reference_prices"], settings)
     stored = {"well_month_fact": fact}
 
-    def store(name: str, model: Callable[[], DataFrame]) -> None:
-        stored[name] = table(name).replace(model())
+    def store(name: str, rows: DataFrame) -> None:
+        stored[name] = table(name).replace(rows)
 
     def store_mart() -> None:
         mart = dashboard.dashboard_month(models)
         stored["dashboard_month"] = dashboard.write_mart(mart, table("dashboard_month"))
 
     def store_valuations() -> None:
-        store("well_valuation", partial(valuation.well_valuation, fact, quotes))
-        wells = stored["well_valuation"]
-        store("valuation_entity_month", partial(valuation.entity_valuation, wells))
-
-    independent = {
-        "company_groups": lambda: tables["company_groups"],
-        "price_validity": lambda: flagged.select(*prices.VALIDITY_COLUMNS),
-        "company_month": partial(rollups.company_month, fact),
-        "area_month": partial(rollups.area_month, fact),
-        "dim_company": partial(rollups.dim_company, fact),
-        "dim_area": partial(rollups.dim_area, fact),
-        "headline_rate": partial(rollups.headline_rate, fact),
-    }
-    others = [partial(store, name, model) for name, model in independent.items()]
-    in_parallel(tables.spark, store_mart, store_valuations, *others)
+        store("well_valuation", valuation.well_valuation(fact, models.quotes))
+        store("valuation_entity_month", valuation.entity_valuation(stored["well_valuation"]))
+
+    def store_rollups() -> None:
+        store("company_month", rollups.company_month(models.legal_cells))
+        store("area_month", rollups.area_month(models.legal_cells))
+
+    in_parallel(
+        tables.spark,
+        store_mart,
+        store_valuations,
+        store_rollups,
+        lambda: store("company_groups", tables["company_groups"]),
+        lambda: store("price_validity", flagged.select(*prices.VALIDITY_COLUMNS)),
+        lambda: store("dim_company", rollups.dim_company(fact)),
+        lambda: store("dim_area", rollups.dim_area(fact)),
+        lambda: store("headline_rate", rollups.headline_rate(fact)),
+    )
     return {name: stored[name] for name in CONTROL_COLUMNS}
 
 

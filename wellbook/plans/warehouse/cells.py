@@ -8,12 +8,12 @@ simply counted, so no rollup has to shuffle every well id again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.fluids import FLUIDS
-from wellbook.functions.numbers import or_zero
 from wellbook.functions.shapes import named
+from wellbook.operators.joins import stack
 from wellbook.plans.warehouse.facts import MEASURES, period_matches_key
 
 
@@ -28,9 +28,7 @@ def mark_shared_wells(fact: DataFrame, filings: DataFrame) -> DataFrame:
 
 
 def monthly_cells(fact: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum and count the facts of each period and combination of the ``by`` columns."""
-    if "shared_well" not in fact.columns:
-        fact = mark_shared_wells(fact, fact)
+    """Sum and count marked facts for each period and combination of the ``by`` columns."""
     figures = {
         "row_count": F.count("*"),
         "last_batched_at": F.max("batched_at"),
@@ -43,7 +41,14 @@ def monthly_cells(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     return fact.groupBy(*by, "period", "shared_well").agg(*named(figures))
 
 
-def distinct_wells(counter: str) -> Column:
-    """Aggregate one period's cells to the number of distinct wells behind a row counter."""
-    rows, well = F.col(counter), F.col("shared_well")
-    return or_zero(F.sum(F.when(well.isNull(), rows))) + F.count_distinct(F.when(rows > 0, well))
+def with_well_counts(cells: DataFrame, keys: Sequence[str], **counters: str) -> DataFrame:
+    """Add columns whose sums per ``keys`` and period are the distinct wells behind row counters.
+
+    Each shared well gets one added row, in which all other figures are null. The cells are read
+    twice, so they should be materialized.
+    """
+    is_shared = F.col("shared_well").isNotNull()
+    ordinary = {wells: F.when(~is_shared, F.col(rows)) for wells, rows in counters.items()}
+    once = {wells: (F.max(rows) > 0).cast("bigint") for wells, rows in counters.items()}
+    shared = cells.where(is_shared).groupBy(*keys, "period", "shared_well").agg(*named(once))
+    return stack([cells.withColumns(ordinary), shared])

@@ -55,27 +55,23 @@ class Models:
             return self._stored_fact
         return facts.well_month_fact(self.staged, self.settings.window)
 
-    @cached_property
-    def countable_fact(self) -> DataFrame:
-        """The fact with its shared wells marked, without resolving amendments a second time."""
-        filings = self.staged if self._stored_fact is None else self._stored_fact
-        return mark_shared_wells(self.fact, filings)
-
     @cached_property
     def quotes(self) -> DataFrame:
         """Both fluids' prices, one row per quoted accepted month."""
         return prices.monthly_quotes(self.tables["reference_prices"], self.settings.window)
 
+    @cached_property
+    def legal_cells(self) -> DataFrame:
+        """Cells of all measures under the declared ids: the rollups' only pass over the fact."""
+        return materialize(self._summed_fact())
+
     @cached_property
     def cells(self) -> DataFrame:
-        """The only pass over the fact that the entity models need."""
-        kinds = [kind for kind in BELOW_BASIN if kind in self.dimensions]
-        parts = ("id", "name") if self._named else ("id",)
-        by = [f"{kind}_{part}" for kind in kinds for part in parts]
-        cells = monthly_cells(self.countable_fact, by)
-        if COMPANY in kinds:
+        """Cells of oil and gas with the companies' groups: the panel's only pass over the fact."""
+        cells = self._summed_fact().drop("water_m3", "effective_days", "last_data_date")
+        if COMPANY in self.dimensions:
             cells = entities.with_groups(cells, self.tables["company_groups"])
-        return materialize(cells.drop("water_m3", "effective_days", "last_data_date"))
+        return materialize(cells)
 
     @cached_property
     def names(self) -> DataFrame:
@@ -125,3 +121,11 @@ class Models:
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Add ``entity_name`` to panel rows."""
         return rows.join(self.names, ENTITY)
+
+    def _summed_fact(self) -> DataFrame:
+        # Looking for strays among the staged rows avoids resolving amendments a second time.
+        filings = self.staged if self._stored_fact is None else self._stored_fact
+        kinds = [kind for kind in BELOW_BASIN if kind in self.dimensions]
+        parts = ("id", "name") if self._named else ("id",)
+        by = [f"{kind}_{part}" for kind in kinds for part in parts]
+        return monthly_cells(mark_shared_wells(self.fact, filings), by)

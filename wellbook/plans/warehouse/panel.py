@@ -7,12 +7,12 @@ volume is 0 and ``is_absent`` is set. *Unknown* is a null USD value.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.fluids import FLUID_NAMES, FLUIDS
+from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import days_in_month
 from wellbook.functions.numbers import change, or_zero, percent, percent_change, sort_key, trend
 from wellbook.functions.shapes import by_fluid, named, one_row_each
-from wellbook.operators.joins import stack
 from wellbook.operators.timeline import COMPARISONS, Timeline, fill_months
+from wellbook.plans.warehouse.cells import with_well_counts
 from wellbook.plans.warehouse.entities import ENTITY
 from wellbook.plans.warehouse.prices import quotes_by_fluid
 from wellbook.settings import MonthWindow
@@ -36,21 +36,13 @@ COMPARISON_COLUMNS = """
 
 def entity_months(entity_cells: DataFrame) -> DataFrame:
     """Merge the cells of each entity and month, counting a shared well once."""
-    sums = ["row_count"]
+    wells = {f"{fluid.name}_wells": f"{fluid.name}_positive_rows" for fluid in FLUIDS}
+    sums = ["row_count", *wells]
     for fluid in FLUIDS:
-        sums += [fluid.native_column, f"{fluid.name}_valid_rows", f"{fluid.name}_positive_rows"]
-    totals = {name: F.sum(name) for name in sums} | {"last_batched_at": F.max("last_batched_at")}
-    producing = {f"{name}_wells": F.col(f"{name}_positive_rows") for name in FLUID_NAMES}
-    is_shared = F.col("shared_well").isNotNull()
-    ordinary = entity_cells.where(~is_shared).withColumns(producing)
-    shared = (
-        entity_cells.where(is_shared)
-        .groupBy(*ENTITY, "period", "shared_well")
-        .agg(*named(totals))
-        .withColumns({wells: F.least(rows, F.lit(1)) for wells, rows in producing.items()})
-    )
-    totals |= {wells: F.sum(wells) for wells in producing}
-    return stack([ordinary, shared]).groupBy(*ENTITY, "period").agg(*named(totals))
+        sums += [fluid.native_column, f"{fluid.name}_valid_rows"]
+    figures = {name: F.sum(name) for name in sums} | {"last_batched_at": F.max("last_batched_at")}
+    counted = with_well_counts(entity_cells, ENTITY, **wells)
+    return counted.groupBy(*ENTITY, "period").agg(*named(figures))
 
 
 def basin_months(cells: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.plans.warehouse import dashboard, facts, leagues, panel, prices, rollups, valuation
 from wellbook.plans.warehouse.build import build_warehouse, summarize
-from wellbook.plans.warehouse.entities import BELOW_BASIN
+from wellbook.plans.warehouse.entities import BELOW_BASIN, COMPANY
 from wellbook.plans.warehouse.models import Models
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.sources.tables import Tables
@@ -29,7 +29,7 @@ def company_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
     Only months with facts have a row. Ids are as declared, without groups, and null is an id.
     """
-    return rollups.company_month(Models(Tables(spark, data_dir), settings).countable_fact)
+    return rollups.company_month(Models(Tables(spark, data_dir), settings, [COMPANY]).legal_cells)
 
 
 def area_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,7 +37,7 @@ def area_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
     Only months with facts have a row. Ids are as declared, and null is an id.
     """
-    return rollups.area_month(Models(Tables(spark, data_dir), settings).countable_fact)
+    return rollups.area_month(Models(Tables(spark, data_dir), settings).legal_cells)
 
 
 def dim_company(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,18 +7,21 @@ from wellbook.fluids import OIL
 from wellbook.functions.calendar import days_in_month
 from wellbook.functions.hashing import surrogate_key
 from wellbook.functions.shapes import named
-from wellbook.plans.warehouse.cells import distinct_wells, monthly_cells
+from wellbook.plans.warehouse.cells import with_well_counts
 from wellbook.plans.warehouse.facts import MEASURES
 
+# The distinct well counts of a rollup, and the row counters of the cells behind them.
+WELL_COUNTERS = {"well_count": "row_count", "wells_with_oil": "oil_positive_rows"}
 
-def company_month(fact: DataFrame) -> DataFrame:
+
+def company_month(cells: DataFrame) -> DataFrame:
     """Sum production and count wells per legal company and month; a null id is a group too."""
-    return _entity_month(fact, "company")
+    return _entity_month(cells, "company")
 
 
-def area_month(fact: DataFrame) -> DataFrame:
+def area_month(cells: DataFrame) -> DataFrame:
     """Sum production and count wells and companies per area and month."""
-    return _entity_month(fact, "area", company_count="company_id")
+    return _entity_month(cells, "area", company_count="company_id")
 
 
 def dim_company(fact: DataFrame) -> DataFrame:
@@ -64,22 +67,22 @@ def latest_name(name: str, period: str) -> Column:
     return F.min(F.when(F.col(name).isNotNull(), dated))["name"]
 
 
-def _entity_month(fact: DataFrame, entity: str, **distinct: str) -> DataFrame:
-    """Roll facts up to ``entity`` and period, also counting the ``distinct`` columns."""
+def _entity_month(cells: DataFrame, entity: str, **distinct: str) -> DataFrame:
+    """Roll cells up to ``entity`` and period, also counting the ``distinct`` columns."""
     key, name = f"{entity}_id", f"{entity}_name"
     figures = {
         name: F.max(name),
         "days_in_month": days_in_month("period"),
         "row_count": F.sum("row_count"),
-        "well_count": distinct_wells("row_count"),
+        "well_count": F.sum("well_count"),
         **{counter: F.count_distinct(column) for counter, column in distinct.items()},
-        "wells_with_oil": distinct_wells("oil_positive_rows"),
+        "wells_with_oil": F.sum("wells_with_oil"),
         **{measure: F.sum(measure) for measure in MEASURES},
         "last_batched_at": F.max("last_batched_at"),
         "last_data_date": F.max("last_data_date"),
     }
-    cells = monthly_cells(fact, [key, name, *distinct.values()])
-    months = cells.groupBy(key, "period").agg(*named(figures))
+    counted = with_well_counts(cells, [key], **WELL_COUNTERS)
+    months = counted.groupBy(key, "period").agg(*named(figures))
     return months.select(surrogate_key("period", key).alias(f"{entity}_month_id"), "*")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellbook.functions.calendar import days_in_month, month_index
-from wellbook.functions.numbers import finite_or_null, or_zero
+from wellbook.functions.numbers import finite_or_null, is_finite, or_zero
 from wellbook.functions.shapes import named
 from wellbook.operators.timeline import Timeline
 from wellbook.settings import shift_month
@@ -61,7 +61,7 @@ def examples(history: DataFrame) -> DataFrame:
 def train(described: DataFrame) -> GeneralizedLinearRegressionModel | None:
     """Fit by iteratively reweighted least squares; there is no model unless labels vary."""
     size = F.greatest(*FEATURES)
-    labelled = described.where(F.col("label").isNotNull() & (size > 0))
+    labelled = described.where(is_finite(F.col("label")) & is_finite(size) & (size > 0))
     lowest, highest = labelled.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return None

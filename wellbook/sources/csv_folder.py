@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wellbook.functions.numbers import or_zero
 from wellbook.operators.joins import lookup
 from wellbook.operators.ordered import OrderedGroups
+from wellbook.sources.documents import file_number
 from wellbook.storage.scratch import materialize
 
 _BOM = "\ufeff"
@@ -26,9 +27,8 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     and a running count of quotes tells which line breaks lie inside a field.
     """
     text = F.col("value")
-    file_id = F.regexp_extract("_metadata.file_name", r"^(-?\d+)\.csv$", 1).try_cast("bigint")
     physical = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").select(
-        file_id.alias("file_id"),
+        file_number().alias("file_id"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),

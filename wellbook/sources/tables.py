@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.sources.csv_folder import read_csv_folder
+from wellbook.sources.documents import read_page_folder, read_sheet_folder
 from wellbook.sources.formats import read_group_seed
 from wellbook.sources.schemas import SCHEMAS
 from wellbook.storage import files
@@ -10,6 +11,8 @@ from wellbook.storage import files
 # Tables that may lie in the folder in their original form instead of as Parquet.
 _ORIGINALS = {
     "source_lines": ("downloads", read_csv_folder),
+    "price_pages": ("pages", read_page_folder),
+    "map_layers": ("sheets", read_sheet_folder),
     "company_groups": ("company_groups.csv", read_group_seed),
 }
 
@@ -18,8 +21,7 @@ class Tables:
     """The input tables by name: ``NAME.parquet`` in a folder, or DataFrames given in their place.
 
     A table is opened when it is first asked for, so a folder needs only those that a job reads.
-    Without their Parquet tables, the lines are read from the files ``downloads/FILE_ID.csv`` and
-    the groups from ``company_groups.csv``.
+    Where its Parquet is missing, a table of downloaded or hand-kept text is read from the files.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame) -> None:
