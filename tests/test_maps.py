@@ -100,7 +100,7 @@ def test_an_area_of_very_many_parts_is_written_in_pieces_without_losing_any():
     assert sum(sizes) == 30
 
 
-def test_the_grid_join_finds_what_trying_every_pair_finds():
+def test_the_grid_join_finds_what_trying_every_pair_finds(as_if_huge):
     random = Random(3)
     boxes = []
     for _ in range(60):

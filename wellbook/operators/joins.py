@@ -16,14 +16,22 @@ _SALTED_KEYS = 1000
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a narrow table with one row per key, where one key may hold most of the rows.
 
-    The table is counted, so it should be stored or materialized. A small one is broadcast. With a
-    large one the frequent keys are salted, each in proportion to its rows. ``how`` is an inner or
-    any left join.
+    The table is counted, so it should be stored or materialized. A small one is broadcast, and a
+    large one takes the :func:`salted_join`.
     """
-    spark, on = rows.sparkSession, list(on)
-    if table.count() <= max_broadcast_rows(spark):
-        return rows.join(F.broadcast(table), on, how)
+    if table.count() <= max_broadcast_rows(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Shuffle both sides, spreading each frequent key of ``rows`` in proportion to its size.
 
+    Only the table's rows for those keys are copied. ``how`` is an inner or any left join.
+    """
+    spark, on = rows.sparkSession, list(on)
     salts = F.ceil(F.count("*") / max_group_rows(spark)).cast("int").alias("_salts")
     frequent = rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1)
     hot = F.broadcast(materialize(frequent.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
@@ -32,6 +40,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     salted = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % spread)
     every_salt = F.explode(F.sequence(F.lit(0), spread - 1)).alias("_salt")
     copies = table.join(hot, on, "left").select(*table.columns, every_salt)
+    # Size estimates ignore exploded rows, so Spark must not choose to broadcast after all.
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salts", "_salt")
 
 

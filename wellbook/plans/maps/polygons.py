@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wellbook.functions import geometry
 from wellbook.functions.geometry import to_degrees
 from wellbook.functions.shapes import named
+from wellbook.operators.joins import salted_join
 from wellbook.sources.geojson import FEATURE_KEY
 
 PART_KEY = [*FEATURE_KEY, "part_no"]
@@ -72,7 +73,8 @@ def join_containing(points: DataFrame, parts: DataFrame) -> DataFrame:
 
     There is a grid for every power of two. A polygon goes into the finest one in which it covers
     at most two by two cells, and a point looks up its one cell in each grid that is in use. So
-    large polygons aren't copied into many cells, and small ones don't meet faraway points.
+    large polygons aren't copied into many cells, and small ones don't meet faraway points. A cell
+    that holds very many points is salted.
     """
     outline = F.col("polygon")[0]
     west, east, south, north = (F.col(name) for name in ("west", "east", "south", "north"))
@@ -93,8 +95,7 @@ def join_containing(points: DataFrame, parts: DataFrame) -> DataFrame:
     probes = points.withColumn("grid", F.explode(grids))
     probes = probes.withColumns({"column": _cell(point.x), "row": _cell(point.y)})
     in_box = point.x.between(west, east) & point.y.between(south, north)
-    # Spark's size estimates ignore exploded rows, so it must not choose to broadcast either side.
-    candidates = probes.join(covered.hint("merge"), ["column", "row", "grid"])
+    candidates = salted_join(probes, covered, ["column", "row", "grid"])
     matched = candidates.where(in_box & geometry.contains(F.col("polygon"), point))
     return matched.select(*points.columns, *parts.columns)
 
