@@ -43,6 +43,11 @@ def test_options_that_do_not_fit_are_a_usage_error(options):
         main(["query", "headline_rate", "--data", "anywhere", *options])
 
 
+def test_a_missing_input_is_named(tmp_path, capsys):
+    assert main(["query", "dim_area", "--data", str(tmp_path)]) == 1
+    assert "declarations.parquet is missing" in capsys.readouterr().err
+
+
 def test_a_run_fails_out_of_order_and_without_prices(tmp_path, out, capsys):
     files = download_tables(download(1, [record()]))
     data_dir = write_tables(tmp_path, **files, price_pages=[], company_groups=[])

@@ -30,14 +30,14 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a check failed or an output folder was taken."""
+    """Run one command. The exit code is 1 on a failed check, missing input or taken output."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("wellbook").setLevel(logging.INFO)
     try:
         return args.command(args)
-    except (CheckFailed, FileExistsError) as error:
+    except (CheckFailed, FileExistsError, FileNotFoundError) as error:
         print(f"stopped: {error}", file=sys.stderr)
         return 1
     except ValueError as error:

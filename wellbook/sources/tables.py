@@ -42,10 +42,12 @@ class Tables:
         if self._folder is None:
             raise KeyError(f"table {name} was not given, and there is no folder to read")
         path = f"{self._folder}/{name}.parquet"
-        if name in _ORIGINALS and not files.exists(self.spark, path):
-            original, read = _ORIGINALS[name]
+        if files.exists(self.spark, path):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        original, read = _ORIGINALS.get(name, (None, None))
+        if original and files.exists(self.spark, f"{self._folder}/{original}"):
             return read(self.spark, f"{self._folder}/{original}")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        raise FileNotFoundError(f"the input table {path} is missing")
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
