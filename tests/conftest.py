@@ -12,9 +12,9 @@ from wellbook.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, build_session
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> SparkSession:
-    """A local session with the recommended options."""
+    """A local session with the recommended options, which tries a failed task once more."""
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+        "local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

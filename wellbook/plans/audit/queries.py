@@ -6,6 +6,7 @@ from wellbook.plans.audit import baseline, snapshots
 from wellbook.plans.warehouse.entities import AREA
 from wellbook.plans.warehouse.facts import FACT_KEY
 from wellbook.plans.warehouse.models import Models
+from wellbook.session import in_parallel
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.sources.tables import Tables
 from wellbook.storage.scratch import scratch_folder
@@ -75,7 +76,10 @@ def anchor_reconcile(
     export, while new entities and months don't.
     """
     models = _models(spark, data_dir, settings)
-    return baseline.reconcile_anchors(baseline.accepted_baseline(models.prior), models.volume_panel)
+    accepted, current = in_parallel(
+        spark, lambda: baseline.accepted_baseline(models.prior), lambda: models.volume_panel
+    )
+    return baseline.reconcile_anchors(accepted, current)
 
 
 def correction_review(

@@ -82,7 +82,8 @@ def load_through_json(downloads: Downloads, folder: str) -> DataFrame:
     spark = downloads.files.sparkSession
     review = downloads.review(well_month_census(downloads.findings))
     too_low = F.col("lowest_volume") < -downloads.settings.gates.negative_roundoff
-    clean = files_to_land(review).join(downloads.findings.where(too_low), "file_id", "left_anti")
+    spoilt = downloads.findings.where(too_low).select("file_id").distinct()
+    clean = files_to_land(review).join(spoilt, "file_id", "left_anti")
     manifest = Table(spark, f"{folder}/manifest").replace(file_manifest(downloads, clean))
 
     records = downloads.records(of=manifest).select(*sorted(["file_id", *RECORD_FIELDS]))

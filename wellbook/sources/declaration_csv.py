@@ -5,6 +5,8 @@ header. Every header is turned into a list of field positions and joined to the
 with different column orders are parsed together, each record wherever it happens to lie.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,13 +58,20 @@ def read_records(lines: DataFrame, layouts: DataFrame, scope: Scope) -> DataFram
     """
     placed = lookup(lines.where(F.col("line_no") != 0), layouts, ["file_id"])
     split = placed.withColumn("fields", csv_fields(F.col("record_text")))
-    # Parsing a type's fields as one array keeps the generated code small enough for the JVM to
-    # compile; with an expression per field it would be interpreted.
-    values = {f"{kind}_values": F.transform(_texts(kind), _PARSERS[kind]) for kind in _PARSERS}
-    typed = split.withColumns(values).select("*", *map(_value, RECORD_FIELDS))
+    typed = split.withColumns(_parsed_arrays()).select("*", *map(_value, RECORD_FIELDS))
     return typed.select("file_id", "line_no", *RECORD_FIELDS, _fault(scope).alias("fault"))
 
 
+# The expressions below are large, and a stream needs them twice per batch, so they are built once.
+@cache
+def _parsed_arrays() -> dict[str, Column]:
+    """Parse each type's fields as one array.
+
+    With an expression per field, the generated method is too long for the JVM to compile.
+    """
+    return {f"{kind}_values": F.transform(_texts(kind), _PARSERS[kind]) for kind in _PARSERS}
+
+
 def _fields_of(kind: str) -> list[str]:
     return [name for name in RECORD_FIELDS if RECORD_FIELDS[name] == kind]
 
@@ -75,6 +84,7 @@ def _texts(kind: str) -> Column:
     return F.array(*map(_text, _fields_of(kind)))
 
 
+@cache
 def _value(field: str) -> Column:
     kind = RECORD_FIELDS[field]
     if kind in _PARSERS:
@@ -82,6 +92,7 @@ def _value(field: str) -> Column:
     return _text(field).alias(field)
 
 
+@cache
 def _fault(scope: Scope) -> Column:
     def unreadable(kind: str) -> Column:
         unread = F.zip_with(_texts(kind), f"{kind}_values", lambda t, v: (t != "") & v.isNull())

@@ -21,6 +21,8 @@ _log = logging.getLogger(__name__)
 Verify = Callable[[DataFrame], dict | None]
 
 _CHANGE_FIELDS = "_version int, _deleted boolean"
+# Keeps each file small enough to be hashed in memory, however few tasks write the table.
+_ROWS_PER_FILE = 1_000_000
 
 
 class Table:
@@ -123,7 +125,9 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = f"v{self._next_version:08d}-{uuid4().hex[:8]}"
-        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
+        writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path}/{part}", compression="zstd")
         return part
 
