@@ -78,6 +78,13 @@ def test_components_follow_long_chains_cycles_and_hubs(as_if_huge):
     assert values(connected_components(frame("a int, b int", edges), "a", "b")) == expected
 
 
+def test_components_finish_a_chain_that_takes_more_than_a_dozen_passes(spark):
+    chain = spark.range(20_000).select("id", (F.col("id") + 1).alias("next"))
+    with options({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        labels = connected_components(chain, "id", "next")
+    assert values(labels.groupBy("component").count()) == [(0, 20_001)]
+
+
 def test_a_file_is_hashed_in_line_order_across_blocks_and_batches():
     texts = {1: [f"línea {number}" for number in range(50)], 2: [""], 3: ["a\nb", "c"]}
     lines = [(file, number, text) for file in texts for number, text in enumerate(texts[file])]

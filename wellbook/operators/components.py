@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from wellbook.functions.shapes import one_row_each
 from wellbook.operators.joins import lookup
-from wellbook.storage.scratch import materialize
+from wellbook.storage.scratch import materialize, store_scratch
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Give each ``node`` that is linked to another its ``component``, the smallest node in it."""
-    links = materialize(_contract_batches(_downward(edges, left, right)))
+    # Nodes with similar ids tend to be linked, so sorting brings whole components into one batch.
+    links = materialize(_contract_batches(_downward(edges, left, right).orderBy("parent", "node")))
     while not _is_star_forest(links):
-        links = materialize(_contract_batches(_small_star(materialize(_large_star(links)))))
+        links = store_scratch(_contract_batches(_small_star(materialize(_large_star(links)))))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 

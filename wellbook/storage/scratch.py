@@ -34,3 +34,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, now, for several readers, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store_scratch(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for rows that a loop feeds back into joins.
+
+    A checkpoint inherits its plan's size estimate. Joins multiply those, so after a dozen passes
+    the estimate has millions of digits and planning stalls. A written table has its real size.
+    """
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
