@@ -155,8 +155,10 @@ class Table:
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Lay rows out in order across and within files, so that readers can skip by these columns.
 
-    The input partition ends the sort key, so even rows that agree in every column are spread over
-    several tasks.
+    A row's place in the input ends the sort key, so even rows that agree in all these columns are
+    spread over several tasks. If such rows exist, the input must be a stored table, whose order
+    repeats on a retry.
     """
-    ranged = rows.withColumn("_from", F.spark_partition_id()).repartitionByRange(*columns, "_from")
-    return ranged.drop("_from").sortWithinPartitions(*columns)
+    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    ranged = placed.repartitionByRange(*columns, "_place").drop("_place")
+    return ranged.sortWithinPartitions(*columns)
