@@ -22,45 +22,15 @@ from wellbook.sources.schemas import SOURCE_KEY, in_scope
 REVIEWED_COVERAGE = "reviewed_complete_snapshot"
 PUBLISHED_BYTES = "official_csv_bytes"
 
+_MONTH_KEY = ["load_id", "anio", "mes"]
+
 
 def snapshot_gate(declarations: DataFrame, manifests: DataFrame, settings: Settings) -> DataFrame:
     """Profile each annual load and pass it only if it is whole, clean, reviewed and fresh.
 
     Negative volumes of round-off size are tolerated in rows that are known to be out of scope.
     """
-    now, year, month = settings.now, F.col("anio"), F.col("mes")
-    is_outside = holds(
-        ~in_scope(settings.scope)
-        & F.col("formacion").isNotNull()
-        & F.col("tipo_de_recurso").isNotNull()
-    )
-    volumes = [F.col(fluid.source_field) for fluid in FLUIDS]
-    floor = F.when(is_outside, -settings.gates.negative_roundoff).otherwise(0.0)
-    has_begun = (year < now.year) | ((year == now.year) & (month <= now.month))
-    counters = {
-        "row_count": F.lit(True),
-        "null_keys": any_of(F.col(field).isNull() for field in SOURCE_KEY),
-        "invalid_periods": fails(month.between(1, 12) & has_begun),
-        "null_load_times": F.col("_sdc_batched_at").isNull(),
-        "roundoff_rows": any_of((volume < 0) & (volume >= floor) for volume in volumes),
-        "invalid_volumes": fails(all_of(is_finite(v) & (v >= floor) for v in volumes)),
-    }
-    years = declarations.groupBy("load_id", year.alias("declared_year")).agg(
-        *_counts(counters),
-        F.min("_sdc_batched_at").alias("oldest_load"),
-        F.max("_sdc_batched_at").alias("newest_load"),
-    )
-    elsewhere = F.when(fails(F.col("declared_year") == year), F.col("row_count"))
-    loads = (
-        years.join(manifests.select("load_id", "anio"), "load_id")
-        .groupBy("load_id")
-        .agg(
-            *[F.sum(name).alias(name) for name in counters],
-            F.sum(elsewhere).alias("outside_year_rows"),
-            F.min("oldest_load").alias("oldest_load"),
-            F.max("newest_load").alias("newest_load"),
-        )
-    )
+    now, loads = settings.now, _profile_loads(declarations, manifests, settings)
     defects = "outside_year_rows null_keys invalid_periods null_load_times duplicate_rows".split()
     counts = ["row_count", *defects, "roundoff_rows", "invalid_volumes"]
     profile = (
@@ -86,32 +56,8 @@ def history_gate(declarations: DataFrame, manifests: DataFrame, settings: Settin
 
     A month that only one side knows fails, and one repeated key fails all months of its load.
     """
-    month_key = ["load_id", "anio", "mes"]
-    scoped = holds(in_scope(settings.scope))
-    volumes = [F.col(fluid.source_field) for fluid in FLUIDS]
-    oldest, batched_at = settings.now - settings.gates.load_max_age, F.col("_sdc_batched_at")
-    defects = {
-        "invalid_keys": fails(
-            (F.col("idpozo") > 0)
-            & F.col("anio").between(settings.window.start.year, settings.window.cutoff.year)
-            & (F.col("periodo") == month_start(F.col("anio"), F.col("mes")))
-        ),
-        "invalid_volumes": fails(all_of(is_finite(v) & ((v >= 0) | ~scoped) for v in volumes)),
-        "invalid_times": fails(
-            F.col("_sdc_extracted_at").between(oldest, batched_at) & (batched_at <= settings.now)
-        ),
-    }
-    figures = {
-        "outside_negatives": sum(F.count_if(~scoped & (volume < 0)) for volume in volumes),
-        "scope_rows": F.count_if(scoped),
-        **{
-            fluid.native_column: F.sum(F.when(scoped, finite_or_null(F.col(fluid.source_field))))
-            for fluid in FLUIDS
-        },
-    }
-    loaded = declarations.groupBy(*month_key, "_source_sha256").agg(
-        F.count("*").alias("row_count"), *_counts(defects), *named(figures)
-    )
+    loaded = _profile_months(declarations, settings)
+    figures = loaded.drop(*_MONTH_KEY, "_source_sha256", "row_count").columns
     sources = manifests.select("load_id", F.col("anio").alias("file_year"), "source_sha256")
     loaded = loaded.join(sources, "load_id", "left").withColumn(
         "hash_mismatches", F.when(fails(_is_from_manifest_file()), F.col("row_count"))
@@ -126,12 +72,14 @@ def history_gate(declarations: DataFrame, manifests: DataFrame, settings: Settin
             F.col("row_count").alias("expected_rows"),
         )
     )
-    totals = ["row_count", "hash_mismatches", *defects, *figures]
-    months = stack([loaded, claimed]).groupBy(*month_key).agg(
+    totals = ["row_count", "hash_mismatches", *figures]
+    entries = stack([loaded, claimed])
+    months = entries.groupBy(*_MONTH_KEY).agg(
         F.sum("expected_rows").alias("expected_rows"),
         *[or_zero(F.sum(name)).alias(name) for name in totals],
     )
     duplicates = _duplicates_per_load(declarations, "load_duplicates")
+    defects = ["invalid_keys", "invalid_volumes", "invalid_times"]
     passes = _is_complete() & _all_zero("hash_mismatches", "load_duplicates", *defects)
     checked = months.join(duplicates, "load_id", "left").fillna(0, ["load_duplicates"])
     return checked.withColumn("status", pass_or_fail(passes))
@@ -167,6 +115,72 @@ def lineage_check(declarations: DataFrame, manifests: DataFrame) -> DataFrame:
     return checked.withColumn("status", pass_or_fail(_is_complete() & _all_zero(*expectations)))
 
 
+def _profile_loads(declarations: DataFrame, manifests: DataFrame, settings: Settings) -> DataFrame:
+    """Count the rows and defects of each load that has both rows and a manifest."""
+    now, year, month = settings.now, F.col("anio"), F.col("mes")
+    is_outside = holds(
+        ~in_scope(settings.scope)
+        & F.col("formacion").isNotNull()
+        & F.col("tipo_de_recurso").isNotNull()
+    )
+    volumes = [F.col(fluid.source_field) for fluid in FLUIDS]
+    floor = F.when(is_outside, -settings.gates.negative_roundoff).otherwise(0.0)
+    has_begun = (year < now.year) | ((year == now.year) & (month <= now.month))
+    counters = {
+        "row_count": F.lit(True),
+        "null_keys": any_of(F.col(field).isNull() for field in SOURCE_KEY),
+        "invalid_periods": fails(month.between(1, 12) & has_begun),
+        "null_load_times": F.col("_sdc_batched_at").isNull(),
+        "roundoff_rows": any_of((volume < 0) & (volume >= floor) for volume in volumes),
+        "invalid_volumes": fails(all_of(is_finite(v) & (v >= floor) for v in volumes)),
+    }
+    years = declarations.groupBy("load_id", year.alias("declared_year")).agg(
+        *_counts(counters),
+        F.min("_sdc_batched_at").alias("oldest_load"),
+        F.max("_sdc_batched_at").alias("newest_load"),
+    )
+    elsewhere = F.when(fails(F.col("declared_year") == year), F.col("row_count"))
+    return (
+        years.join(manifests.select("load_id", "anio"), "load_id")
+        .groupBy("load_id")
+        .agg(
+            *[F.sum(name).alias(name) for name in counters],
+            F.sum(elsewhere).alias("outside_year_rows"),
+            F.min("oldest_load").alias("oldest_load"),
+            F.max("newest_load").alias("newest_load"),
+        )
+    )
+
+
+def _profile_months(declarations: DataFrame, settings: Settings) -> DataFrame:
+    """Count rows and defects, and total the volumes in scope, per load, month and source hash."""
+    scoped = holds(in_scope(settings.scope))
+    volumes = [F.col(fluid.source_field) for fluid in FLUIDS]
+    oldest, batched_at = settings.now - settings.gates.load_max_age, F.col("_sdc_batched_at")
+    defects = {
+        "invalid_keys": fails(
+            (F.col("idpozo") > 0)
+            & F.col("anio").between(settings.window.start.year, settings.window.cutoff.year)
+            & (F.col("periodo") == month_start(F.col("anio"), F.col("mes")))
+        ),
+        "invalid_volumes": fails(all_of(is_finite(v) & ((v >= 0) | ~scoped) for v in volumes)),
+        "invalid_times": fails(
+            F.col("_sdc_extracted_at").between(oldest, batched_at) & (batched_at <= settings.now)
+        ),
+    }
+    figures = {
+        "outside_negatives": sum(F.count_if(~scoped & (volume < 0)) for volume in volumes),
+        "scope_rows": F.count_if(scoped),
+        **{
+            fluid.native_column: F.sum(F.when(scoped, finite_or_null(F.col(fluid.source_field))))
+            for fluid in FLUIDS
+        },
+    }
+    return declarations.groupBy(*_MONTH_KEY, "_source_sha256").agg(
+        F.count("*").alias("row_count"), *_counts(defects), *named(figures)
+    )
+
+
 def _counts(conditions: Mapping[str, Column]) -> list[Column]:
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
 
