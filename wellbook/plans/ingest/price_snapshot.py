@@ -16,6 +16,12 @@ from wellbook.storage import files
 from wellbook.storage.table import Table
 
 
+def fresh_pages(pages: DataFrame, settings: Settings) -> DataFrame:
+    """Keep the pages, parsed or not, that were retrieved recently enough to be loaded."""
+    oldest = settings.now - settings.gates.load_max_age
+    return pages.where(F.col("retrieved_at").between(oldest, settings.now))
+
+
 def latest_pages(trusted: DataFrame) -> DataFrame:
     """Keep the page that was retrieved last for each product."""
     return top_rows(trusted, ["product"], [F.desc("retrieved_at"), F.desc("page_id")])
@@ -26,11 +32,8 @@ def price_snapshot(trusted: DataFrame, settings: Settings) -> DataFrame:
 
     A page qualifies if it is fresh and quotes the cutoff month. Gaps are never filled.
     """
-    now, cutoff = settings.now, settings.window.cutoff
-    qualified = trusted.where(
-        F.col("retrieved_at").between(now - settings.gates.load_max_age, now)
-        & F.array_contains("quotes.period", cutoff)
-    )
+    cutoff = settings.window.cutoff
+    qualified = fresh_pages(trusted, settings).where(F.array_contains("quotes.period", cutoff))
     chosen = latest_pages(qualified).agg(F.collect_list(F.struct("*")).alias("pages"))
     pages = chosen.where(F.size("pages") == len(FLUID_NAMES)).select(F.inline("pages"))
     quotes = pages.select("*", F.inline("quotes"))

@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import or_zero
 from wellbook.plans.ingest import landing
-from wellbook.plans.ingest.price_snapshot import load_prices, prepare_prices, price_snapshot
+from wellbook.plans.ingest.price_snapshot import (
+    fresh_pages,
+    load_prices,
+    prepare_prices,
+    price_snapshot,
+)
 from wellbook.plans.ingest.review import (
     FEED_YEAR,
     REVIEW_COLUMNS,
@@ -128,6 +133,6 @@ def price_snapshot_load(
     """
     folder = out_dir or scratch_folder(spark, "prices")
     prepared = new_folder(f"{folder}/snapshots")
-    trusted = trusted_pages(Tables(spark, data_dir)["price_pages"])
+    trusted = trusted_pages(fresh_pages(Tables(spark, data_dir)["price_pages"], settings))
     prepare_prices(price_snapshot(trusted, settings), prepared)
     return load_prices(spark, prepared, Table(spark, f"{folder}/reference_prices"), settings)

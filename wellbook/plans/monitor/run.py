@@ -80,7 +80,8 @@ class SourceMonitor:
         states = materialize(self._judge(history, trusted_pages))
         # Events go first: they are found by comparing with the state that is about to be replaced.
         events.deliver_once(events.as_alerts(self._events(history, states), "file_id"), self.events)
-        self.state.upsert(states.select(*_STATE_COLUMNS))
+        current = states.select(*_STATE_COLUMNS)
+        self.state.upsert(current.subtract(self.state.read()) if self.state.exists else current)
         self._write_report(states)
         return self.state.read()
 

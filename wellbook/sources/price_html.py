@@ -20,15 +20,15 @@ _RELEASE_DATE = r"Release Date:(?U:\s)*(\d{1,2}/\d{1,2}/\d{4})"
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+>"""
 _ROW = rf"(?i)<tr\b{_TAG_REST}((?:[^<]++|<(?!/?(?:tr|table)\b))*+)"
 _CELL = rf"(?i)<td\b{_TAG_REST}((?:[^<]++|<(?!/?t[dh]\b))*+)"
-_TAG = rf"</?[A-Za-z]{_TAG_REST}"
-_COMMENT = r"(?s)<!--.*?-->"
+_OTHER_MARKUP = rf"(?is)<(?:!--.*?-->|/?(?!(?:table|t[rdh])\b)[a-z]{_TAG_REST})"
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
     """Give each distinct page its ``status``, ``released_on``, hash and, if it is ok, ``quotes``.
 
     Quotes are structs of ``period`` and ``price``. One bad cell discredits the whole page. Pages
-    are parsed before their copies are dropped, so that no HTML has to be shuffled.
+    are parsed before their copies are dropped, so that no HTML has to be shuffled. Spark can't
+    move filters ahead of the parsing, so pass in only the pages that are needed.
     """
     html = F.col("html")
     parsed = spread(pages).select(
@@ -75,17 +75,16 @@ def _quotes(html: Column) -> Column:
 
         return F.array_compact(F.transform(F.slice(row, 2, 12), quote))
 
-    visible = F.regexp_replace(html, _COMMENT, "")
-    rows = F.transform(F.regexp_extract_all(visible, F.lit(_ROW)), cells)
+    bare_tables = F.regexp_replace(html, _OTHER_MARKUP, "")
+    rows = F.transform(F.regexp_extract_all(bare_tables, F.lit(_ROW)), cells)
     years = F.filter(rows, lambda row: (F.size(row) == 13) & matches(F.get(row, 0), r"\d{4}"))
     return F.flatten(F.transform(years, months))
 
 
 def _cell_text(cell: Column) -> Column:
-    """Drop a cell's inner tags, decode its entities and trim it."""
-    text = F.regexp_replace(cell, _TAG, "")
+    """Decode a cell's entities, with a library that ships with Spark, and trim it."""
     unescape = [F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")]
-    return strip(F.coalesce(F.when(cell.contains("&"), F.try_reflect(*unescape, text)), text))
+    return strip(F.coalesce(F.when(cell.contains("&"), F.try_reflect(*unescape, cell)), cell))
 
 
 def _release_date(html: Column) -> Column:
