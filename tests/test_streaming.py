@@ -1,6 +1,8 @@
 """Streams give the batch result however they are cut, and after a stop between any two writes."""
 
 import itertools
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from pathlib import Path
 from unittest.mock import patch
 
@@ -8,17 +10,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
+    accepting,
     ago,
     declaration,
     download,
     download_tables,
+    frame,
     month,
     observation,
     record,
     values,
     write_tables,
 )
-from wellbook.settings import DEFAULTS
+from wellbook.settings import DEFAULTS, Settings
 from wellbook.storage import files
 from wellbook.streaming.declarations import CompanyTotals, FactUpsert
 from wellbook.streaming.downloads import FileLanding
@@ -27,21 +31,29 @@ from wellbook.streaming.observations import AlertDelivery, ObservationState
 _deliveries = itertools.count()
 
 
-def deliver(new_job, rows, stop_after=None):
-    """Put rows in the inbox and catch up, first stopping once table ``stop_after`` is written."""
-    job, publish = new_job(), files.publish
-    inbox = Path(job.folder, "inbox")
-    write_tables(inbox / str(next(_deliveries)), **{job.source: rows})
+@contextmanager
+def stopping_after(table):
+    """Expect a stream to die just after it has written the table."""
+    publish = files.publish
 
     def publish_then_stop(session, draft, path):
         publish(session, draft, path)
-        if f"/{stop_after}/" in path:
+        if f"/{table}/" in path:
             raise OSError("made-up outage")
 
+    with patch.object(files, "publish", publish_then_stop):
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            yield
+
+
+def deliver(new_job, rows, stop_after=None):
+    """Put rows in the inbox and catch up, first stopping once table ``stop_after`` is written."""
+    job = new_job()
+    inbox = Path(job.folder, "inbox")
+    write_tables(inbox / str(next(_deliveries)), **{job.source: rows})
     if stop_after:
-        with patch.object(files, "publish", publish_then_stop):
-            with pytest.raises(StreamingQueryException, match="made-up outage"):
-                new_job().start(str(inbox)).awaitTermination()
+        with stopping_after(stop_after):
+            new_job().start(str(inbox)).awaitTermination()
     job.start(str(inbox)).awaitTermination()
     return job
 
@@ -81,6 +93,27 @@ def test_totals_withdraw_what_is_superseded_exactly_once(spark, out, stop_after)
     ]
 
 
+def test_totals_are_complete_when_the_cutoff_moves_on(spark, out):
+    early = [declaration(1, "2026-09"), declaration(2, "2026-09")]
+    assert deliver(lambda: CompanyTotals(spark, DEFAULTS, out), early).result().isEmpty()
+    later = accepting("2023-01", "2026-09")
+    job = deliver(
+        lambda: CompanyTotals(spark, later, out), [declaration(2, "2026-09", prod_pet=1.0)]
+    )
+    assert values(job.result(), "row_count", "oil_m3") == [(2, 11.0)]
+
+
+def test_an_interrupted_backfill_is_finished_by_calling_it_again(spark, out):
+    history = frame(
+        "declarations", [declaration(well % 5, prod_pet=1.0 * well) for well in range(9)]
+    )
+    with stopping_after("totals"):
+        CompanyTotals(spark, DEFAULTS, out).backfill(history)
+    job = CompanyTotals(spark, DEFAULTS, out)
+    assert values(job.backfill(history), "row_count", "oil_m3") == [(5, 30.0)]
+    assert job.totals.receipt["batch_id"] == 2
+
+
 @pytest.mark.parametrize("stop_after", ["rejected", "state"])
 def test_an_observation_counts_once_however_often_it_comes(spark, out, stop_after):
     def new_job():
@@ -127,3 +160,12 @@ def test_a_newer_good_file_replaces_its_whole_year(spark, tmp_path, out):
     assert values(job.table("rejected_files").read(), "file_id") == [5]
     job.compact()
     assert values(job.landed.read(), "file_id") == [2, 3]
+
+
+def test_a_live_landing_accepts_files_downloaded_after_it_was_set_up(spark, tmp_path, out):
+    long_ago = Settings(now=datetime(2000, 1, 1, tzinfo=timezone.utc))
+    file = download(1, [record()], downloaded_at=datetime.now(timezone.utc))
+    lines = f"{write_tables(tmp_path, **download_tables(file))}/source_lines.parquet"
+    job = deliver(lambda: FileLanding(spark, long_ago, out, lines, live=True), [file])
+    (landed_at,) = values(job.result(), "_sdc_batched_at")
+    assert landed_at > file["downloaded_at"]

@@ -90,8 +90,9 @@ def _run_phases(args: argparse.Namespace) -> int:
 def _run_stream(args: argparse.Namespace) -> int:
     if (args.job == "landing") != bool(args.lines):
         raise ValueError("--lines goes with the landing stream, and with no other")
-    settings, lines = _settings(args), [args.lines] if args.lines else []
-    job = STREAMS[args.job](_session(args), settings, args.out, *lines)
+    settings = _settings(args)
+    landing = {"lines_path": args.lines, "live": bool(args.every)} if args.lines else {}
+    job = STREAMS[args.job](_session(args), settings, args.out, **landing)
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else {}
     job.start(args.inbox, **trigger).awaitTermination()
     return 0

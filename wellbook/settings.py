@@ -1,6 +1,6 @@
 """Everything a run depends on besides its input tables.
 
-No job reads the wall clock or assumes that the newest month is complete. The run time and the
+No batch job reads the wall clock or assumes that the newest month is complete. The run time and the
 cutoff are settings, so the same inputs and settings always give the same result.
 """
 

@@ -65,7 +65,10 @@ class FactUpsert(StreamJob):
 
 
 class CompanyTotals(FactUpsert):
-    """Maintains ``totals`` per legal company and month, withdrawing what gets superseded."""
+    """Maintains ``totals`` per legal company and month, withdrawing what gets superseded.
+
+    Pending months are totalled too, so the cutoff can move on without a reload.
+    """
 
     @cached_property
     def totals(self) -> Table:
@@ -87,8 +90,9 @@ class CompanyTotals(FactUpsert):
         self.winners.upsert(successions.select(*FACT_KEY, "new.*"), batch_id)
 
     def result(self) -> DataFrame:
-        """Read the totals."""
-        return self.totals.read().withColumns(
+        """Read the totals of the accepted months."""
+        accepted = self.totals.read().where(in_window(F.col("period"), self.settings.window))
+        return accepted.withColumns(
             {name: snap_to_zero(F.col(name), _RETRACTION_NOISE) for name in ("oil_m3", "gas_km3")}
         )
 
@@ -103,5 +107,4 @@ class CompanyTotals(FactUpsert):
             "oil_m3": sign * or_zero("fact.oil_m3"),
             "gas_km3": sign * or_zero("fact.gas_km3"),
         }
-        signed = successions.select(legs).select(*named(amounts))
-        return signed.where(in_window(F.col("period"), self.settings.window))
+        return successions.select(legs).select(*named(amounts)).dropna(subset="period")

@@ -1,5 +1,7 @@
 """The raw table, kept up to date from retrieval records that come in any order."""
 
+from dataclasses import replace
+from datetime import timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,16 +25,25 @@ class FileLanding(StreamJob):
     Rows are appended to ``landed``, and ``current_files`` says which file stands for each feed and
     year. One upsert there swaps a whole year, after its rows are complete, and no other year is
     rewritten. :meth:`compact` drops the rows of replaced files from storage.
+
+    Freshness is judged at the settings' run time. A stream that keeps running should be ``live``
+    instead: it then uses each batch's own time, which Spark repeats when it retries the batch.
     """
 
     source = "source_files"
     arrival = "file_id"
 
     def __init__(
-        self, spark: SparkSession, settings: Settings, folder: str, lines_path: str
+        self,
+        spark: SparkSession,
+        settings: Settings,
+        folder: str,
+        lines_path: str,
+        live: bool = False,
     ) -> None:
         super().__init__(spark, settings, folder)
         self.lines_path = lines_path
+        self.live = live
 
     @cached_property
     def landed(self) -> Table:
@@ -44,18 +55,23 @@ class FileLanding(StreamJob):
         """The review of the file that stands for each feed and year."""
         return self.table("current_files", *FEED_YEAR)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Add the time at which the files are judged."""
+        run_time = F.current_timestamp() if self.live else F.lit(self.settings.now)
+        return stream.withColumn("judged_at", run_time)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Review the batch's files, land the newer accepted ones, and then make them current."""
         if self.current_files.has_batch(batch_id):
             return
-        downloads = Downloads(batch.distinct(), self._lines_of(batch), self.settings)
+        downloads = self._downloads_of(batch)
         review = materialize(downloads.review(well_month_census(downloads.records())))
         newer = files_to_land(review)
         if self.current_files.exists:
             stored = self.current_files.read(matching=newer.select(*FEED_YEAR))
             newer = files_to_land(newer.unionByName(stored)).join(stored, "file_id", "left_anti")
         newer = materialize(newer)
-        rows = stamp_lineage(downloads.records(of=newer), file_lineage(newer, self.settings))
+        rows = stamp_lineage(downloads.records(of=newer), file_lineage(newer, downloads.settings))
         rejected = review.where(F.col("status") != "accepted")
         in_parallel(
             self.spark,
@@ -77,8 +93,13 @@ class FileLanding(StreamJob):
         )
         return self.landed.replace(self.result())
 
-    def _lines_of(self, batch: DataFrame) -> DataFrame:
+    def _downloads_of(self, batch: DataFrame) -> Downloads:
         """List the lines anew, as they arrive with their files, and let the scan skip old ones."""
+        extent = batch.agg(F.min("file_id"), F.max("file_id"), F.max("judged_at"))
+        lowest, highest, judged_at = extent.first()
         lines = self.spark.read.schema(SCHEMAS["source_lines"]).parquet(self.lines_path)
-        lowest, highest = batch.agg(F.min("file_id"), F.max("file_id")).first()
-        return lines.where(F.col("file_id").between(lowest, highest))
+        return Downloads(
+            batch.distinct(),
+            lines.where(F.col("file_id").between(lowest, highest)),
+            replace(self.settings, now=(judged_at or self.settings.now).astimezone(timezone.utc)),
+        )
