@@ -205,3 +205,12 @@ def test_prepared_prices_that_were_altered_do_not_load(spark, tmp_path, out):
     with pytest.raises(CheckFailed):
         load_prices(spark, out, table, DEFAULTS)
     assert not table.exists
+
+
+def test_an_empty_snapshot_leaves_the_loaded_prices_alone(spark, tmp_path, out):
+    pages = [page(1, "oil", NINE_MONTHS), page(2, "gas", NINE_MONTHS)]
+    both = write_tables(tmp_path / "both", price_pages=pages)
+    oil_only = write_tables(tmp_path / "oil", price_pages=pages[:1])
+    assert queries.price_snapshot_load(spark, both, out_dir=out).count() == 16
+    assert queries.price_snapshot_load(spark, oil_only, out_dir=out).isEmpty()
+    assert Table(spark, f"{out}/reference_prices").read().count() == 16

@@ -3,13 +3,24 @@
 import gzip
 import json
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import accepting, download, download_tables, frame, page, record, tables, values
+from tests.support import (
+    accepting,
+    ago,
+    download,
+    download_tables,
+    frame,
+    page,
+    record,
+    tables,
+    values,
+)
 from wellbook.errors import CheckFailed
 from wellbook.plans.release import candidate, export, shards
 from wellbook.plans.release.candidate import PHASES, CandidateRun
@@ -31,10 +42,10 @@ def inputs():
 
 @pytest.fixture(scope="module")
 def finished(tmp_path_factory):
-    """A run whose phases were each started on their own."""
+    """A run whose phases were each started on their own, a day apart."""
     folder = str(tmp_path_factory.mktemp("runs") / "run")
-    for phase in PHASES:
-        CandidateRun(inputs(), SUMMER, folder).run(phase)
+    for day, phase in enumerate(PHASES):
+        CandidateRun(inputs(), replace(SUMMER, now=ago(days=-day)), folder).run(phase)
     return CandidateRun(inputs(), SUMMER, folder)
 
 
@@ -134,6 +145,8 @@ def test_a_phase_continues_only_from_matching_evidence(out):
         CandidateRun(inputs(), SUMMER, out).run("transform")
     with pytest.raises(CheckFailed, match="settings"):
         CandidateRun(inputs(), accepting("2026-06", "2026-08"), out).run("load")
+    with pytest.raises(CheckFailed, match="too old"):
+        CandidateRun(inputs(), replace(SUMMER, now=ago(days=-8)), out).run("load")
 
     stopped = CandidateRun(inputs(), SUMMER, out)
     with patch.object(candidate, "load_prices", side_effect=OSError), pytest.raises(OSError):

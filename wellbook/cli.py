@@ -29,6 +29,10 @@ STREAMS = {
 }
 
 
+class _UsageError(Exception):
+    """Options that are valid one by one don't fit together."""
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 on a failed check, missing input or taken output."""
     parser = _parser()
@@ -40,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (CheckFailed, FileExistsError, FileNotFoundError) as error:
         print(f"stopped: {error}", file=sys.stderr)
         return 1
-    except ValueError as error:
+    except _UsageError as error:
         parser.error(str(error))
 
 
@@ -62,7 +66,7 @@ def _run_query(args: argparse.Namespace) -> int:
     options = {"settings": _settings(args)} if "settings" in accepted else {}
     for flag, parameter, value in (("--out", "out_dir", args.out), ("--term", "terms", args.term)):
         if value and parameter not in accepted:
-            raise ValueError(f"{args.name} takes no {flag}")
+            raise _UsageError(f"{args.name} takes no {flag}")
         if value:
             options[parameter] = value
     result = query(_session(args), args.data, **options)
@@ -89,7 +93,7 @@ def _run_phases(args: argparse.Namespace) -> int:
 
 def _run_stream(args: argparse.Namespace) -> int:
     if (args.job == "landing") != bool(args.lines):
-        raise ValueError("--lines goes with the landing stream, and with no other")
+        raise _UsageError("--lines goes with the landing stream, and with no other")
     settings = _settings(args)
     landing = {"lines_path": args.lines, "live": bool(args.every)} if args.lines else {}
     job = STREAMS[args.job](_session(args), settings, args.out, **landing)
@@ -103,8 +107,11 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    scope, window = Scope(args.formation, args.resource_type), MonthWindow(args.start, args.cutoff)
-    return Settings(scope=scope, window=window, now=args.now)
+    try:
+        window = MonthWindow(args.start, args.cutoff)
+    except ValueError as error:
+        raise _UsageError(error) from error
+    return Settings(scope=Scope(args.formation, args.resource_type), window=window, now=args.now)
 
 
 def _month(text: str) -> date:

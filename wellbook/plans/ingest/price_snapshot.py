@@ -66,8 +66,8 @@ def prepare_prices(snapshot: DataFrame, folder: str) -> dict:
 def load_prices(spark: SparkSession, folder: str, table: Table, settings: Settings) -> DataFrame:
     """Replace the price table with a prepared snapshot, once that agrees with its manifest.
 
-    Quotes from an unexpected address are loaded but counted in the receipt, since the price
-    models flag them one by one.
+    An empty snapshot never wipes out earlier prices. Quotes from an unexpected address are loaded
+    but counted in the receipt, since the price models flag them one by one.
     """
     manifest = files.read_json(spark, f"{folder}/manifest.json")
     rows = read_json_lines(spark, f"{folder}/rows", SCHEMAS["reference_prices"])
@@ -79,6 +79,8 @@ def load_prices(spark: SparkSession, folder: str, table: Table, settings: Settin
         F.count_if(~provenance_is_sound(settings)),
     ).first()
     require(invalid == repeated == 0, f"{invalid} quotes are invalid and {repeated} are repeated")
+    if table.exists and not any(manifest["rows"].values()):
+        return rows
     return table.replace(rows, verify=lambda _: {**manifest, "unsourced_rows": unsourced})
 
 

@@ -160,7 +160,7 @@ def _profile_months(declarations: DataFrame, settings: Settings) -> DataFrame:
     defects = {
         "invalid_keys": fails(
             (F.col("idpozo") > 0)
-            & F.col("anio").between(settings.window.start.year, settings.window.cutoff.year)
+            & F.col("anio").between(settings.window.start.year, settings.now.year)
             & (F.col("periodo") == month_start(F.col("anio"), F.col("mes")))
         ),
         "invalid_volumes": fails(all_of(is_finite(v) & ((v >= 0) | ~scoped) for v in volumes)),

@@ -8,12 +8,14 @@ export     write ``release/`` and ``delivery/``
 =========  ======================================================================
 
 Phases can run in one application or in several. Each leaves evidence of what it wrote, and a later
-application continues only if the settings and the stored bytes still match that evidence.
+application continues only if the settings and the stored bytes still match that evidence. It
+keeps the run time of the first, and refuses a run that has gone stale since.
 """
 
 import logging
-from collections.abc import Callable
-from dataclasses import asdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,8 +84,8 @@ class CandidateRun:
         phases = PHASES if phase == ALL else (phase,)
         earlier = PHASES[: PHASES.index(phases[0])]
         files.refuse_existing(self.spark, self._evidence_path(phase) if earlier else self.folder)
-        for finished in earlier:
-            self._require_evidence(finished)
+        if earlier:
+            self._resume_after(earlier)
         for current in phases:
             for stage in self._stages(current):
                 self._run_stage(current, stage)
@@ -184,12 +186,21 @@ class CandidateRun:
         outputs = stored_digest(self.spark, [f"{self.folder}/{name}" for name in _HANDED_ON[phase]])
         return files.as_json({"settings": asdict(self.settings), "outputs": outputs})
 
-    def _require_evidence(self, phase: str) -> None:
-        path = self._evidence_path(phase)
-        require(files.exists(self.spark, path), f"phase {phase} hasn't finished in {self.folder}")
-        recorded, current = files.read_json(self.spark, path), self._evidence(phase)
-        for part in recorded:
-            require(recorded[part] == current[part], f"the {part} of phase {phase} have changed")
+    def _resume_after(self, phases: Sequence[str]) -> None:
+        """Take over the run time of the finished phases, and check their evidence."""
+        recorded = {}
+        for phase in phases:
+            path = self._evidence_path(phase)
+            require(files.exists(self.spark, path), f"phase {phase} hasn't finished")
+            recorded[phase] = files.read_json(self.spark, path)
+
+        started_at = datetime.fromisoformat(recorded[phases[0]]["settings"]["now"])
+        is_fresh = self.settings.now - started_at <= self.settings.gates.load_max_age
+        require(is_fresh, f"the run of {started_at} is too old to continue")
+        self.settings = replace(self.settings, now=started_at)
+        for phase in phases:
+            for part, current in self._evidence(phase).items():
+                require(recorded[phase][part] == current, f"the {part} of {phase} have changed")
 
     def _evidence_path(self, phase: str) -> str:
         return f"{self.folder}/evidence/{phase}.json"

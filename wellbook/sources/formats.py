@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wellbook.sources.schemas import SCHEMAS
+from wellbook.storage import files
 
 # Stored files are hashed one at a time, and gzip and multi-line CSV can't be split when read.
 _ROWS_PER_FILE = 100_000
@@ -26,6 +27,7 @@ def write_json_lines(
     rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "none"
 ) -> DataFrame:
     """Write a new folder of JSON lines with explicit nulls, and return the rows as read back."""
+    files.refuse_existing(rows.sparkSession, path)
     writer = rows.write.options(**_JSON, maxRecordsPerFile=_ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -43,6 +45,7 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
     A null is an empty cell and an empty text is a quoted empty cell.
     """
+    files.refuse_existing(rows.sparkSession, path)
     writer = rows.write.options(**_CSV, maxRecordsPerFile=_ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
