@@ -181,6 +181,7 @@ def test_a_build_is_accepted_only_if_its_tests_pass_but_is_written_either_way(sp
     assert not dirty.accepted
     assert values(dirty.tests.where("status = 'fail'"), "rule") == [
         "company_id_not_null",
+        "company_month_is_identified",
         "mart_is_publishable",
         "one_name_per_month",
         "price_month_unique",

@@ -113,6 +113,8 @@ def check_models(models: Mapping[str, DataFrame], window: MonthWindow) -> DataFr
 
 def _table_rules(window: MonthWindow) -> dict[str, list[Rule]]:
     """Return the rules that look at one model alone."""
+    shown_rate = F.col("rate_bbl_per_day")
+    daily_bbl = OIL.to_base(F.col("oil_m3")) / F.col("days_in_month")
     return {
         "company_groups": [
             not_null("group_ids_not_null", "legal_operator_id", "operator_group_id"),
@@ -126,7 +128,11 @@ def _table_rules(window: MonthWindow) -> dict[str, list[Rule]]:
         ],
         "dim_company": [*dimension_rules(COMPANY), unique("company_id_unique", "company_id")],
         "dim_area": [*dimension_rules(AREA), unique("area_id_unique", "area_id")],
-        "headline_rate": headline_rules(window),
+        "headline_rate": [
+            *headline_rules(window),
+            not_null("headline_rate_not_null", "rate_bbl_per_day"),
+            no_row("headline_rate_recomputes", differs(shown_rate, daily_bbl, 1e-7, daily_bbl)),
+        ],
         "price_validity": price_rules(),
         "well_valuation": valuation_rules(),
         "valuation_entity_month": [
@@ -146,7 +152,9 @@ def _cross_checks(models: Mapping[str, DataFrame]) -> list[tuple[str, DataFrame,
     fact, mart = models["well_month_fact"], models["dashboard_month"]
     levels, agrees = level_totals(mart), F.col("status") == "match"
     hierarchy = reconcile_hierarchy(levels, levels)
+    headline = reconcile_rollup(models["headline_rate"], fact).dropna(subset="rollup_oil_m3")
     suites = [
+        ("headline_rate", headline, [every_row("headline_reconciles", agrees)]),
         ("well_month_fact", name_conflicts(fact), [Rule("one_name_per_month", F.count("*"))]),
         ("dashboard_month", publication_errors(mart), [Rule("mart_is_publishable", F.count("*"))]),
         ("dashboard_month", hierarchy, [every_row("mart_levels_reconcile", agrees)]),
@@ -156,6 +164,7 @@ def _cross_checks(models: Mapping[str, DataFrame]) -> list[tuple[str, DataFrame,
         linked = with_parent_flag(models[name], models[f"dim_{kind}"], f"{kind}_id")
         rules = [
             unique(f"{name}_key_unique", f"{name}_id"),
+            not_null(f"{name}_is_identified", f"{kind}_id", f"{kind}_name", "period"),
             no_row(f"{name}_has_dimension", F.col("is_orphan")),
             every_row(f"{name}_wells_range", F.col("wells_with_oil") <= F.col("well_count")),
         ]
