@@ -56,10 +56,10 @@ class SourceMonitor:
         files.refuse_existing(self.spark, self.folder)
         seen = profiles.profile_downloads(Downloads(source_files, source_lines, self.settings))
         seeds = materialize(_verify_seeds(seen, self.settings))
-        doubted = seeds.where(F.col("status") != "verified").select("feed_id").distinct()
+        doubted = materialize(seeds.where("status != 'verified'").select("feed_id").distinct())
 
         def store(table: Table, rows: DataFrame, how: str = "left_anti") -> None:
-            table.replace(rows.join(doubted, "feed_id", how).select(*rows.columns))
+            table.replace(lookup(rows, doubted, ["feed_id"], how).select(*rows.columns))
 
         in_parallel(
             self.spark,

@@ -47,7 +47,7 @@ def run_gated_transform(
     reports = in_parallel(spark, *[partial(report, *gate) for gate in zip(GATES, gates)])
     feeds = materialize(_gate_failures(manifests, *reports))
 
-    cleared = manifests.join(feeds.where(F.greatest(*GATES) == 0), "feed_id", "left_semi")
+    cleared = lookup(manifests, feeds.where(F.greatest(*GATES) == 0), ["feed_id"], "left_semi")
     loads = materialize(cleared.select("load_id", "feed_id"))
     staged = facts.stage(lookup(declarations, loads, ["load_id"]), settings.scope, ["feed_id"])
     candidates = materialize(facts.well_month_fact(staged, settings.window, within=["feed_id"]))

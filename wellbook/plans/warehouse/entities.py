@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wellbook.functions.parsing import parse_date
 from wellbook.functions.shapes import one_row_each
+from wellbook.operators.joins import lookup
 from wellbook.plans.warehouse.rollups import latest_name
 
 BASIN, COMPANY, AREA = DIMENSIONS = ("basin", "company", "area")
@@ -37,7 +38,7 @@ def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     bound that isn't a date never matches.
     """
     rules = groups.select(
-        "legal_operator_id",
+        F.col("legal_operator_id").alias("company_id"),
         F.col("operator_group_id").alias("group_id"),
         F.col("operator_group_name").alias("group_name"),
         "rule_version",
@@ -45,13 +46,12 @@ def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
         parse_date(F.col("valid_to")).alias("valid_to"),
         (F.coalesce("valid_to", F.lit("")) == "").alias("is_open"),
     )
-    in_force = (
-        (F.col("company_id") == F.col("legal_operator_id"))
-        & (F.col("valid_from") <= F.col("period"))
-        & (F.col("is_open") | (F.col("period") <= F.col("valid_to")))
+    period = F.col("period")
+    in_force = (F.col("valid_from") <= period) & (F.col("is_open") | (period <= F.col("valid_to")))
+    grouping = ("group_id", "group_name", "rule_version")
+    return lookup(rows, rules, ["company_id"], "left").select(
+        *rows.columns, *[F.when(in_force, F.col(name)).alias(name) for name in grouping]
     )
-    grouped = rows.join(rules, in_force, "left")
-    return grouped.select(*rows.columns, "group_id", "group_name", "rule_version")
 
 
 def entity_id(dimension: str) -> Column:
