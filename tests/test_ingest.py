@@ -41,6 +41,17 @@ def downloads_of(*files):
     return Downloads.of(tables(**download_tables(*files)), DEFAULTS)
 
 
+def folder_of_files(folder, contents):
+    """Write downloads as files, each for a feed of its own, beside their retrieval records."""
+    (folder / "downloads").mkdir()
+    files = []
+    for number, content in enumerate(contents):
+        (folder / "downloads" / f"{number}.csv").write_bytes(content)
+        claimed = hashlib.sha256(content).hexdigest()
+        files.append(download(number, [], feed_id=number, claimed_sha256=claimed))
+    return write_tables(folder, source_files=files)
+
+
 def snapshot_of(*pages):
     return price_snapshot(trusted_pages(frame("price_pages", pages)), DEFAULTS)
 
@@ -116,19 +127,28 @@ def test_files_in_a_folder_land_with_their_exact_bytes_verified(spark, tmp_path)
         "\ufeff" + "\n".join(lines),
         "\r\n".join(lines),
     ]
-    (tmp_path / "downloads").mkdir()
-    files = []
-    for number, content in enumerate(text.encode() for text in contents):
-        (tmp_path / "downloads" / f"{number}.csv").write_bytes(content)
-        claimed = hashlib.sha256(content).hexdigest()
-        files.append(download(number, [], feed_id=number, claimed_sha256=claimed))
+    data_dir = folder_of_files(tmp_path, [text.encode() for text in contents])
     with options({"spark.sql.files.maxPartitionBytes": "900"}):
-        landed = queries.history_landing(spark, write_tables(tmp_path, source_files=files))
+        landed = queries.history_landing(spark, data_dir)
     assert values(landed, "file_id", "idpozo", "observaciones") == [
         (number, well, NOTE * (well % 4)) for number in range(4) for well in range(1, 41)
     ]
 
 
+def test_files_that_are_not_utf8_or_never_close_a_quote_are_rejected_whole(spark, tmp_path):
+    contents = [
+        f"{HEADER}\n{record(1, sigla='Ñ')}\n{record(2)}\n".encode("latin-1"),
+        f'{HEADER}\n{record(1)}\n"{record(2)}\n{record(3)}\n'.encode(),
+        b"",
+    ]
+    review = queries.source_file_review(spark, folder_of_files(tmp_path, contents))
+    assert values(review, "file_id", "byte_count", "bad_records", "status") == [
+        (0, len(contents[0]), 1, "bad_records"),
+        (1, len(contents[1]), 1, "bad_records"),
+        (2, 0, 0, "bad_header"),
+    ]
+
+
 def test_the_json_route_is_stricter_and_writes_sorted_keys_with_nulls(spark, out):
     downloads = downloads_of(
         download(1, [record(formacion="", prod_gas="-1e-12")]),

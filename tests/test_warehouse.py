@@ -6,14 +6,25 @@ from datetime import date
 import pytest
 from pytest import approx
 
-from tests.support import accepting, ago, declaration, group_rule, month, quote, tables, values
+from tests.support import (
+    accepting,
+    ago,
+    declaration,
+    frame,
+    group_rule,
+    month,
+    quote,
+    tables,
+    values,
+)
 from wellbook.operators.checks import check_rules
 from wellbook.plans.quality.model_tests import valuation_rules
 from wellbook.plans.warehouse import rollups, valuation
 from wellbook.plans.warehouse.build import build_warehouse, summarize
 from wellbook.plans.warehouse.dashboard import dashboard_month
 from wellbook.plans.warehouse.models import Models
-from wellbook.settings import MonthWindow
+from wellbook.plans.warehouse.prices import flag_prices
+from wellbook.settings import DEFAULTS, MonthWindow
 from wellbook.sources.tables import Tables
 from wellbook.storage.table import Table
 
@@ -71,6 +82,15 @@ def test_the_headline_is_the_latest_month_per_calendar_and_effective_day(wells,
     assert values(headline, "rate_bbl_per_day") == [approx(12.57962154)]
 
 
+def test_a_gas_quote_needs_its_unit_its_basis_and_a_positive_finite_price():
+    quotes = [quote("gas", "2026-01", price) for price in (0.0, math.nan, math.inf, None)]
+    changes = [{"energy_basis": "other"}, {"energy_basis": None}, {"price_unit": "bbl"}]
+    quotes += [quote("gas", "2026-02", 2.0, **change) for change in changes]
+    quotes += [quote("gas", "2026-03", 3.0, price_unit="MMBtu"), quote("gas", "2026-09", 4.0)]
+    flagged = flag_prices(frame("reference_prices", quotes), DEFAULTS)
+    assert values(flagged.where("price_valid"), "price", "is_ambiguous") == [(3.0, False)]
+
+
 def test_oil_is_valued_only_with_a_valid_price_of_the_same_month():
     volumes = [("2026-01", 10.0), ("2026-01", 0.0), ("2026-01", -1.0)]
     volumes += [(period, 10.0) for period in ("2026-02", "2026-03", "2026-04")]

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wellbook.errors import require
 from wellbook.functions.numbers import or_zero
+from wellbook.functions.reshape import one_row_each
 from wellbook.functions.rules import all_of, fails, first_label
-from wellbook.functions.shapes import one_row_each
 
 
 @dataclass(frozen=True)

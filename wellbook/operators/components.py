@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.functions.shapes import one_row_each
+from wellbook.functions.reshape import one_row_each
 from wellbook.operators.joins import lookup
 from wellbook.storage.scratch import materialize, store_scratch
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import percent_change
-from wellbook.functions.shapes import named, one_row_each
+from wellbook.functions.reshape import named, one_row_each
 from wellbook.operators.timeline import COMPARISONS, Timeline
 from wellbook.plans.analysis.modes import by_mode, per_mode
 from wellbook.plans.warehouse.panel import FLUID_MONTH

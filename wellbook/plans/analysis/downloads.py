@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.fluids import FLUIDS, GAS, Fluid
-from wellbook.functions.shapes import by_fluid, named
+from wellbook.functions.reshape import by_fluid, named
 from wellbook.operators.joins import stack
 from wellbook.operators.timeline import COMPARISONS
 from wellbook.plans.analysis import rankings, series

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.functions.shapes import one_row_each
+from wellbook.functions.reshape import one_row_each
 
 VOLUME, VALUE = "volume", "value"
 # The panel column that each mode shows.

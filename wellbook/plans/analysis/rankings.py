@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import change, percent, sort_key
-from wellbook.functions.shapes import one_row_each
+from wellbook.functions.reshape import one_row_each
 from wellbook.functions.text import display_form, search_form
 from wellbook.operators.ordered import number_rows, top_rows
 from wellbook.operators.timeline import COMPARISONS

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wellbook.functions.calendar import month_at, month_index
 from wellbook.functions.numbers import change, percent, percent_change, sort_key
-from wellbook.functions.shapes import by_fluid, named, one_row_each
+from wellbook.functions.reshape import by_fluid, named, one_row_each
 from wellbook.operators.timeline import COMPARISONS, Timeline
 from wellbook.plans.analysis.modes import SHOWN, per_mode
 from wellbook.plans.warehouse.entities import ENTITY

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wellbook.errors import require
 from wellbook.fluids import FLUIDS
 from wellbook.functions.numbers import or_zero
+from wellbook.functions.reshape import named
 from wellbook.functions.rules import any_of, first_label
-from wellbook.functions.shapes import named
 from wellbook.operators.components import connected_components
 from wellbook.operators.diff import keyed_diff
 from wellbook.operators.joins import labelled, lookup, stack

@@ -14,7 +14,7 @@ from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import month_start, utc_date
 from wellbook.functions.hashing import MultisetDigest, row_hash
 from wellbook.functions.numbers import or_zero
-from wellbook.functions.shapes import named
+from wellbook.functions.reshape import named
 from wellbook.operators.checks import require_row_count
 from wellbook.operators.diff import same_rows
 from wellbook.operators.joins import lookup

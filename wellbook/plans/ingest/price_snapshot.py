@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wellbook.errors import require
 from wellbook.fluids import FLUID_NAMES
-from wellbook.functions.shapes import by_fluid, named
+from wellbook.functions.reshape import by_fluid, named
 from wellbook.operators.digests import stored_digest
 from wellbook.operators.ordered import top_rows
 from wellbook.plans.warehouse.prices import price_is_valid, provenance_is_sound

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wellbook.functions import geometry
 from wellbook.functions.geometry import to_degrees
-from wellbook.functions.shapes import named
+from wellbook.functions.reshape import named
 from wellbook.operators.joins import salted_join
 from wellbook.sources.geojson import FEATURE_KEY
 

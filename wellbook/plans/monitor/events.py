@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wellbook.functions.calendar import in_window
 from wellbook.functions.hashing import row_hash
+from wellbook.functions.reshape import one_row_each
 from wellbook.functions.rules import first_label
-from wellbook.functions.shapes import one_row_each
 from wellbook.operators.ordered import OrderedGroups
 from wellbook.plans.monitor.observations import TAKEN
 from wellbook.plans.monitor.profiles import FEED_MONTH

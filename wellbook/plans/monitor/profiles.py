@@ -9,8 +9,8 @@ from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import month_start
 from wellbook.functions.hashing import MultisetDigest, row_hash
 from wellbook.functions.numbers import or_zero
+from wellbook.functions.reshape import named
 from wellbook.functions.rules import holds
-from wellbook.functions.shapes import named
 from wellbook.operators.joins import lookup
 from wellbook.operators.ordered import OrderedGroups, long_groups, top_rows
 from wellbook.plans.ingest.review import (

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import in_window
 from wellbook.functions.numbers import finite_or_null, is_finite
+from wellbook.functions.reshape import one_row_each
 from wellbook.functions.rules import fails, first_label, holds
-from wellbook.functions.shapes import one_row_each
 from wellbook.operators.checks import repeated_keys
 from wellbook.operators.joins import lookup, stack
 from wellbook.plans.warehouse.entities import per_legal_entity

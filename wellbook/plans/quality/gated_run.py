@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import or_zero
+from wellbook.functions.reshape import one_row_each
 from wellbook.functions.rules import fails, first_label
-from wellbook.functions.shapes import one_row_each
 from wellbook.operators.joins import lookup, stack
 from wellbook.plans.quality import raw_gates
 from wellbook.plans.quality.anomalies import name_conflicts

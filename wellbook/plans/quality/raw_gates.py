@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import month_start
 from wellbook.functions.numbers import finite_or_null, is_finite, or_zero
+from wellbook.functions.reshape import named
 from wellbook.functions.rules import all_of, any_of, fails, holds, pass_or_fail
-from wellbook.functions.shapes import named
 from wellbook.operators.checks import repeated_keys
 from wellbook.operators.joins import lookup, stack
 from wellbook.settings import Settings

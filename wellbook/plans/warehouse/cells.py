@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.fluids import FLUIDS
-from wellbook.functions.shapes import named
+from wellbook.functions.reshape import named
 from wellbook.operators.joins import stack
 from wellbook.plans.warehouse.facts import MEASURES, period_matches_key
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.parsing import parse_date
-from wellbook.functions.shapes import one_row_each
+from wellbook.functions.reshape import one_row_each
 from wellbook.operators.joins import lookup
 from wellbook.plans.warehouse.rollups import latest_name
 

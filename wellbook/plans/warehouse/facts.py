@@ -9,8 +9,8 @@ from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import days_in_month, in_window, month_start
 from wellbook.functions.hashing import surrogate_key
 from wellbook.functions.numbers import finite_or_null
+from wellbook.functions.reshape import one_row_each
 from wellbook.functions.rules import all_of
-from wellbook.functions.shapes import one_row_each
 from wellbook.operators.ordered import top_rows
 from wellbook.settings import MonthWindow, Scope
 from wellbook.sources.schemas import SOURCE_KEY, in_scope, is_amendment

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import days_in_month
 from wellbook.functions.numbers import change, or_zero, percent, percent_change, sort_key, trend
-from wellbook.functions.shapes import by_fluid, named, one_row_each
+from wellbook.functions.reshape import by_fluid, named, one_row_each
 from wellbook.operators.timeline import COMPARISONS, Timeline, fill_months
 from wellbook.plans.warehouse.cells import with_well_counts
 from wellbook.plans.warehouse.entities import ENTITY

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wellbook.fluids import FLUIDS, GAS, OIL
 from wellbook.functions.calendar import in_window, utc_date
 from wellbook.functions.numbers import finite_or_null, is_finite
+from wellbook.functions.reshape import by_fluid, named, one_row_each
 from wellbook.functions.rules import all_of, fails, first_label, holds
-from wellbook.functions.shapes import by_fluid, named, one_row_each
 from wellbook.functions.text import matches
 from wellbook.operators.checks import repeated_keys
 from wellbook.settings import MonthWindow, Settings

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wellbook.fluids import OIL
 from wellbook.functions.calendar import days_in_month
 from wellbook.functions.hashing import surrogate_key
-from wellbook.functions.shapes import named
+from wellbook.functions.reshape import named
 from wellbook.plans.warehouse.cells import with_well_counts
 from wellbook.plans.warehouse.facts import MEASURES
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wellbook.fluids import FLUIDS, GAS
 from wellbook.functions.numbers import or_zero, percent_change, strict_sum
+from wellbook.functions.reshape import named, one_row_each
 from wellbook.functions.rules import first_label
-from wellbook.functions.shapes import named, one_row_each
 from wellbook.operators.timeline import COMPARISONS, Timeline
 from wellbook.plans.warehouse.entities import AREA, BASIN, BASIN_ID, COMPANY, id_or_missing
 

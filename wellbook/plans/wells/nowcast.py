@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wellbook.functions.calendar import days_in_month, month_index
 from wellbook.functions.numbers import finite_or_null, is_finite, or_zero
-from wellbook.functions.shapes import named
+from wellbook.functions.reshape import named
 from wellbook.operators.timeline import Timeline
 from wellbook.settings import shift_month
 from wellbook.storage import files

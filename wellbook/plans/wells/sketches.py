@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.fluids import FLUIDS, OIL, Fluid
-from wellbook.functions.shapes import named
+from wellbook.functions.reshape import named
 from wellbook.plans.warehouse.entities import ENTITY, per_entity, with_groups
 from wellbook.plans.warehouse.panel import PANEL_KEY
 

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.calendar import utc_date
+from wellbook.functions.reshape import by_fluid
 from wellbook.functions.rules import fails, first_label
-from wellbook.functions.shapes import by_fluid
 from wellbook.functions.text import matches, strip
 from wellbook.operators.ordered import top_rows
 from wellbook.sources.tables import spread

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wellbook.functions.calendar import in_window
 from wellbook.functions.numbers import or_zero, snap_to_zero
-from wellbook.functions.shapes import named, one_row_each
+from wellbook.functions.reshape import named, one_row_each
 from wellbook.plans.warehouse import facts
 from wellbook.plans.warehouse.entities import id_or_missing
 from wellbook.plans.warehouse.facts import FACT_KEY
