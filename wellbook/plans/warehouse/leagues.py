@@ -13,6 +13,7 @@ from wellbook.operators.ordered import top_rows
 from wellbook.operators.timeline import Timeline
 from wellbook.plans.warehouse.entities import ENTITY
 from wellbook.plans.warehouse.panel import FLUID_MONTH, LEAGUE, PANEL_KEY, by_volume
+from wellbook.storage.scratch import materialize
 
 TOP = 5
 SHARE_COLUMNS = ["top5_share_pct", "yoy_top5_share_pct", "top5_share_yoy_pp"]
@@ -53,9 +54,9 @@ def mark_contributors(compared: DataFrame) -> DataFrame:
     delta = F.col("yoy_rate_delta")
     order = [sort_key(F.abs(delta), _DELTA_DECIMALS).desc(), "entity_id"]
     top = top_rows(compared.where(delta.isNotNull()), LEAGUE, order, TOP)
-    # Five rows per fluid, dimension and month.
-    marks = F.broadcast(top.select(*PANEL_KEY, F.lit(True).alias("contribution_selected")))
-    marked = compared.join(marks, PANEL_KEY, "left")
+    # Five rows per fluid, dimension and month, kept because several readers need them.
+    marks = materialize(top.select(*PANEL_KEY, F.lit(True).alias("contribution_selected")))
+    marked = compared.join(F.broadcast(marks), PANEL_KEY, "left")
     return marked.withColumn("contribution_selected", holds(F.col("contribution_selected")))
 
 

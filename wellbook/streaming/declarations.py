@@ -1,7 +1,5 @@
 """The fact and its company totals, kept up to date from declarations that come in any order."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ class FactUpsert(StreamJob):
     source = "declarations"
     arrival = "row_id"
 
-    @cached_property
+    @property
     def winners(self) -> Table:
         """The stored fact."""
         return self.table("winners", *FACT_KEY)
@@ -70,7 +68,7 @@ class CompanyTotals(FactUpsert):
     Pending months are totalled too, so the cutoff can move on without a reload.
     """
 
-    @cached_property
+    @property
     def totals(self) -> Table:
         """The stored totals."""
         return self.table("totals", *_COMPANY_MONTH)

@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import timezone
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +44,12 @@ class FileLanding(StreamJob):
         self.lines_path = lines_path
         self.live = live
 
-    @cached_property
+    @property
     def landed(self) -> Table:
         """The rows of the current files, and of files replaced since the last compaction."""
         return self.table("landed")
 
-    @cached_property
+    @property
     def current_files(self) -> Table:
         """The review of the file that stands for each feed and year."""
         return self.table("current_files", *FEED_YEAR)

@@ -29,10 +29,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.settings = settings
         self.folder = folder
+        self._tables: dict[str, Table] = {}
 
     def table(self, name: str, *key: str) -> Table:
-        """Return one of the job's tables."""
-        return Table(self.spark, f"{self.folder}/{name}", key)
+        """Return one of the job's tables, looking up its latest receipt only the first time."""
+        return self._tables.setdefault(name, Table(self.spark, f"{self.folder}/{name}", key))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Filter and project the stream, so that only what is needed is read from the files."""

@@ -5,8 +5,6 @@ repeated row may come at any time. Each batch is judged by the batch code, conti
 stored state of just the months that it touches, so a busy month is still split over many tasks.
 """
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ class ObservationState(StreamJob):
     source = "source_observations"
     arrival = "observation_id"
 
-    @cached_property
+    @property
     def state(self) -> Table:
         """Each month's last taken observation, stability and counters."""
         return self.table("state", *FEED_MONTH)
