@@ -54,7 +54,7 @@ class Table:
 
     @property
     def folders(self) -> list[str]:
-        """The Parquet folders in use; any other subfolder is superseded and may be expired."""
+        """The Parquet folders in use; any other version folder is superseded and may be expired."""
         return [f"{self.path}/{part}" for part in self.receipt.get("parts", [])]
 
     def has_batch(self, batch_id: int | None) -> bool:
