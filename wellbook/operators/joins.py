@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from wellbook.session import max_broadcast_rows, max_group_rows
 from wellbook.storage.scratch import materialize
 
-# A key outside the 1,000 most frequent holds under 0.1% of the rows and needs no salt.
-_SALTED_KEYS = 1000
+# Frequent keys are known by a hash slot, so their list has a fixed bound however many there are.
+_SALT_SLOTS = 1 << 22
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,19 +29,23 @@ def salted_join(
 ) -> DataFrame:
     """Shuffle both sides, spreading each frequent key of ``rows`` in proportion to its size.
 
-    Only the table's rows for those keys are copied. ``how`` is an inner or any left join.
+    Every key above the group size limit is spread, also one with nulls. Only the table's rows in
+    the hash slots of those keys are copied. ``how`` is an inner or any left join.
     """
     spark, on = rows.sparkSession, list(on)
+    key = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    slot = F.pmod(key, F.lit(_SALT_SLOTS)).alias("_slot")
     salts = F.ceil(F.count("*") / max_group_rows(spark)).cast("int").alias("_salts")
     frequent = rows.groupBy(*on).agg(salts).where(F.col("_salts") > 1)
-    hot = F.broadcast(materialize(frequent.orderBy(F.desc("_salts")).limit(_SALTED_KEYS)))
+    hot = F.broadcast(materialize(frequent.groupBy(slot).agg(F.max("_salts").alias("_salts"))))
     spread = F.coalesce("_salts", F.lit(1))
     # Salting by input partition spreads even identical rows, and repeats exactly on a retry.
-    salted = rows.join(hot, on, "left").withColumn("_salt", F.spark_partition_id() % spread)
+    salted = rows.select("*", slot).join(hot, "_slot", "left")
+    salted = salted.withColumn("_salt", F.spark_partition_id() % spread).drop("_slot", "_salts")
     every_salt = F.explode(F.sequence(F.lit(0), spread - 1)).alias("_salt")
-    copies = table.join(hot, on, "left").select(*table.columns, every_salt)
+    copies = table.select("*", slot).join(hot, "_slot", "left").select(*table.columns, every_salt)
     # Size estimates ignore exploded rows, so Spark must not choose to broadcast after all.
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salts", "_salt")
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
