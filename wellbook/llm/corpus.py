@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellbook.session import max_broadcast_rows
 from wellbook.storage.scratch import store_scratch
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -58,8 +59,8 @@ def is_held_out() -> Column:
 def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """Return ``doc_id``, ``text`` and ``label`` for at most ``max_rows`` labelled documents.
 
-    Held-out documents, null labels and documents with conflicting labels are left out. A hash of
-    the id chooses the sample, so it is repeatable, and its bound lets it be broadcast.
+    Held-out documents, null labels and documents with conflicting labels are left out, and a
+    repeated id counts once. A hash of the id chooses the sample, so it is repeatable.
     """
     known = labels.select(doc_id(), F.col(label).alias("label")).where(~is_held_out()).dropna()
     agreed = (
@@ -67,8 +68,18 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .agg(F.min("label").alias("label"), F.max("label").alias("other"))
         .where("label = other")
     )
-    chosen = agreed.select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+    present = agreed.join(docs.select(doc_id()), "doc_id", "left_semi").drop("other")
+    chosen = F.broadcast(bounded_sample(stored(present), "doc_id", max_rows))
+    examples = id_and_text(docs).join(chosen, "doc_id").groupBy("doc_id", "label")
+    return examples.agg(F.min("text").alias("text")).select("doc_id", "text", "label")
+
+
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Take at most ``max_rows`` distinct rows, those whose ``key`` has the least hashes."""
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 52)) / (1 << 52)
+    # The threshold spares the last task from reading the best rows of every partition.
+    likely = rows.where(draw < (4 * max_rows + 100) / max(rows.count(), 1))
+    return likely.distinct().orderBy(draw).limit(max_rows)
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -89,3 +100,34 @@ def stored(rows: DataFrame) -> DataFrame:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """Name a working column so that it replaces none of those that ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def join_decisions(
+    docs: DataFrame, decisions: DataFrame, how: str = "inner"
+) -> tuple[DataFrame, str]:
+    """Join documents to a stored table with one row for each ``doc_id`` and ``version``.
+
+    Returns the documents with all their columns and, unless ``how`` only filters, the decision as
+    one more struct column, whose name is returned too. A null id matches a null id.
+    """
+    key, decision = unused_name(docs, "key"), unused_name(docs, "decision")
+    keyed = docs.withColumn(key, F.struct(doc_id(), text_version()))
+    table = decisions.select(
+        F.struct("doc_id", "version").alias(key), F.struct("*").alias(decision)
+    )
+    if table.count() <= max_broadcast_rows(docs.sparkSession):
+        table = F.broadcast(table)
+    return keyed.join(table, key, how).drop(key), decision
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Drop the rows whose ``doc_id`` and ``version`` are listed, and keep all columns."""
+    return join_decisions(docs, stored(rejected.select("doc_id", "version")), "left_anti")[0]

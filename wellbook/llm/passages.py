@@ -132,9 +132,8 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, routing: Routing) -> DataF
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_without_spans(chunk, matcher) for chunk in chunks(batches))
 
-    return texts.join(by_doc, ["doc_id", "version"], "left").mapInArrow(
-        cut_out, "doc_id long, n_units long, spans array<struct<start: long, end: long>>, kept binary"
-    )
+    schema = "doc_id long, n_units long, spans array<struct<start: long, end: long>>, kept binary"
+    return texts.join(by_doc, ["doc_id", "version"], "left").mapInArrow(cut_out, schema)
 
 
 def _without_spans(chunk: pa.RecordBatch, matcher: Matcher) -> pa.RecordBatch:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wellbook.llm.arrays import GOLDEN, equal_runs, mix, offsets_of, owners_of, true_runs
+from wellbook.llm import arrays
 
 # Work arrays take about 50 bytes for each byte of text, and should fit the processor's cache.
 CHUNK_BYTES = 256 * 1024
@@ -20,7 +20,7 @@ def chunk_bounds(strings: pa.Array) -> Iterator[tuple[int, int]]:
     """Yield the first row and row count of pieces of about ``CHUNK_BYTES``; no text is cut."""
     sizes = pc.binary_length(strings).fill_null(0).to_numpy()
     # Each row also counts a little, since some work arrays have a fixed size for each text.
-    return zip(*equal_runs(offsets_of(sizes + 128)[:-1] // CHUNK_BYTES))
+    return zip(*arrays.equal_runs(arrays.offsets_of(sizes + 128)[:-1] // CHUNK_BYTES))
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -63,13 +63,13 @@ class SubstringHashes:
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         values = (self._prefixes[ends] - self._prefixes[starts]) * self._inverses[starts]
-        return mix(values * GOLDEN + (ends - starts).astype(np.uint64))
+        return arrays.mix(values * arrays.GOLDEN + (ends - starts).astype(np.uint64))
 
 
 @lru_cache(maxsize=1)
 def _powers(bits: int) -> tuple[np.ndarray, ...]:
     """Return the first 2^bits powers of the hash's base and of its inverse modulo 2^64."""
-    bases = int(GOLDEN), pow(int(GOLDEN), -1, 1 << 64)
+    bases = int(arrays.GOLDEN), pow(int(arrays.GOLDEN), -1, 1 << 64)
     return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases)
 
 
@@ -103,20 +103,30 @@ class Tokens:
     @cached_property
     def owners(self) -> np.ndarray:
         """The text of each token."""
-        return owners_of(self.counts)
+        return arrays.owners_of(self.counts)
 
     @cached_property
     def remaining(self) -> np.ndarray:
         """For each token, how many its text has from there on, itself included."""
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.starts))
 
+    def distinct(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pick one token for each distinct hash of each text, and count how often it occurs."""
+        keys = hashes + self.owners.view(np.uint64)
+        order = np.argsort(keys)
+        firsts, sizes = arrays.equal_runs(keys[order])
+        occurrences = np.zeros(len(keys), np.int64)
+        occurrences[order[firsts]] = sizes
+        picked = np.flatnonzero(occurrences)
+        return picked, occurrences[picked]
+
 
 class Texts:
     """Several texts as one array of code points, each followed by a line feed."""
 
     def __init__(self, texts: list[str]) -> None:
         self.points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32)
-        self.offsets = offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        self.offsets = arrays.offsets_of(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
 
     @classmethod
     def of(cls, strings: pa.Array) -> "Texts":
@@ -147,11 +157,26 @@ class Texts:
 
     def words(self) -> Tokens:
         """Find the runs of anything but white space."""
-        return self.tokens(*true_runs(~is_space(self.points)))
+        return self.tokens(*arrays.true_runs(~is_space(self.points)))
 
     def terms(self) -> Tokens:
         """Find the runs of letters and digits."""
-        return self.tokens(*true_runs(self.classes != 0))
+        return self.tokens(*arrays.true_runs(self.classes != 0))
+
+    def shingles(self, width: int) -> tuple[Tokens, np.ndarray]:
+        """Hash each run of ``width`` lower-case words, and return its first word with it.
+
+        A text with fewer words has one shingle of all of them, and a blank text has none.
+        """
+        words = self.words()
+        hashes = self.folded_hash(words.starts, words.ends)
+        # Zeros between the texts stop the last windows of one from reaching into the next.
+        places = np.arange(len(hashes)) + (width - 1) * words.owners
+        padded = np.zeros(len(hashes) + (width - 1) * len(self), np.uint64)
+        padded[places] = hashes
+        is_first = words.remaining >= np.minimum(words.counts, width)[words.owners]
+        firsts = self.tokens(words.starts[is_first], words.ends[is_first])
+        return firsts, arrays.window_hashes(padded, width)[places[is_first]]
 
 
 def decode(strings: pa.Array) -> list[str]:
