@@ -3,9 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbook.llm.corpus import read_table
+from wellbook.llm import stages
+from wellbook.llm.corpus import is_held_out, read_table
+from wellbook.llm.decontamination import flag_contaminated
+from wellbook.llm.html_extraction import extract_main_text, fit_block_labeller
+from wellbook.llm.near_dedup import near_duplicate_classes
+from wellbook.llm.pii import BASE_RECOGNIZERS, find_personal_data
+from wellbook.llm.quality_classifier import MIN_QUALITY, fit_quality, score_quality
+from wellbook.llm.quality_rules import judge_quality
 from wellbook.llm.substring_dedup import remove_repeated_words
 from wellbook.llm.suffix_dedup import remove_repeated_bytes
+from wellbook.llm.toxicity import MIN_TOXICITY, fit_toxicity, score_toxicity
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for each document whether it contains a benchmark item, even a re-parameterised one."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity, and count its significant toxic passages."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = score_toxicity(docs, fit_toxicity(docs, labels))
+    return scores.select(*_verdict(MIN_TOXICITY), F.size("passages").alias("n_passages"))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +50,60 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the documents that are long enough, not repetitive, and normal for their source."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = judge_quality(read_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and locate each document's personal data, with a digest of the four basic kinds."""
+    kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the rate and the copies that bring the corpus to its target mixture."""
+    docs = read_table(spark, data_dir, "documents")
+    return stages.target_mixture(spark, docs, data_dir).rates.drop("version")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality with rules learnt from the labels."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, fit_quality(docs, labels)).select(*_verdict(MIN_QUALITY))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article from each web page."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, fit_block_labeller(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the smallest id among its exact and near copies."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("version")
+
+
+def _verdict(threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return ["doc_id", is_held_out().alias("held_out"), "score", predicted]
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
