@@ -28,8 +28,8 @@ _NUMBER_WORDS = """
 # Units of length, mass, volume, time, money and a few others. They may take a plural s.
 _UNIT_WORDS = """
     mm cm m km meter metre centimeter centimetre kilometer kilometre inch inches ft foot feet
-    yard mile mg g kg gram kilogram ton tonne oz ounce lb pound ml l liter litre cup pint quart gallon
-    s sec second min minute h hr hour day week month year mph kph
+    yard mile mg g kg gram kilogram ton tonne oz ounce lb pound ml l liter litre cup pint quart
+    gallon s sec second min minute h hr hour day week month year mph kph
     cent dollar euro yen usd eur gbp percent degree watt volt joule calorie acre hectare
 """.split()
 _UNIT_SIGNS = "$%°£¥€"
