@@ -92,12 +92,12 @@ def test_an_area_needs_its_id_and_its_name_and_an_anchor_off_any_hole(out):
     assert json.loads(Path(out, "map.json").read_text())["max_lon"] == -69.79
 
 
-def test_an_area_of_very_many_parts_is_written_in_pieces_without_losing_any():
-    sheet = layer(1, *[feature("A", "a", [box(x, 0, x + 1, 1)]) for x in range(30)])
-    pieces = map_of({"A": "a"}, sheet).geojson(parts_per_feature=8)
-    sizes = values(pieces.select(F.size("geometry.coordinates").alias("parts")))
-    assert len(sizes) > 1
-    assert sum(sizes) == 30
+def test_an_area_of_very_many_parts_is_one_feature_in_source_order():
+    parts = [[box(x / 4, 0, x / 4 + 1, 1)] for x in range(1001)]
+    sheets = [layer(2, feature("A", "a", *parts[600:])), layer(1, feature("A", "a", *parts[:600]))]
+    (drawn,) = map_of({"A": "a"}, *sheets).geojson().collect()
+    wests = [part[0][0][0] for part in drawn.geometry.coordinates]
+    assert wests == approx([part[0][0][0] for part in parts], abs=1e-7)
 
 
 def test_the_grid_join_finds_what_trying_every_pair_finds(as_if_huge):

@@ -60,26 +60,21 @@ class AreaMap:
         is_own = (F.col("area_code") == F.col("area_id")).alias("is_own")
         return pairs.select("area_id", *FEATURE_KEY, "area_code", is_own).distinct()
 
-    def geojson(self, parts_per_feature: int = 1000) -> DataFrame:
-        """Give each mapped area as a MultiPolygon feature.
-
-        An area of more than ``parts_per_feature`` parts becomes several features with one id, so
-        that no single row grows without bound.
-        """
+    def geojson(self) -> DataFrame:
+        """Give each mapped area as one MultiPolygon feature, with its parts in source order."""
         mapped = self.areas.where(F.col("status") == "mapped").drop(*_EXTENT)
-        piece = F.pmod(F.xxhash64(*PART_KEY), F.ceil(F.col("part_count") / parts_per_feature))
         coordinates = F.transform(
             "polygon",
             lambda ring: F.transform(ring, lambda p: F.array(to_degrees(p.x), to_degrees(p.y))),
         )
         part = F.struct(*PART_KEY, coordinates.alias("rings"))
-        pieces = (
+        shapes = (
             lookup(self.parts, mapped, ["area_id"])
-            .groupBy("area_id", "area_name", "anchor_lon", "anchor_lat", piece)
+            .groupBy("area_id", "area_name", "anchor_lon", "anchor_lat")
             .agg(F.sort_array(F.collect_list(part))["rings"].alias("coordinates"))
         )
         anchor = F.array("anchor_lon", "anchor_lat").alias("anchor")
-        return pieces.select(
+        return shapes.select(
             F.lit("Feature").alias("type"),
             F.col("area_id").alias("id"),
             F.struct("area_id", "area_name", anchor).alias("properties"),
