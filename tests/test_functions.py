@@ -1,6 +1,7 @@
 """Column expressions."""
 
 import csv
+import html
 import io
 from datetime import date, datetime, timezone
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, options, values
 from wellbook.functions import calendar, numbers, parsing, text
+from wellbook.functions.references import decode_plain_references
 from wellbook.functions.hashing import MultisetDigest, row_hash, surrogate_key
 
 
@@ -66,12 +68,19 @@ def test_csv_fields_undo_a_csv_writer(records):
     assert evaluate(parsing.csv_fields, written) == records
 
 
-def test_csv_fields_refuse_broken_quoting_and_take_very_long_fields():
-    assert_maps(parsing.csv_fields, dict.fromkeys(['a,"b', 'a"b,c', '"a"b,c']))
+def test_csv_fields_refuse_only_unclosed_quotes_and_take_very_long_fields():
+    lenient = {'a"b,c': ['a"b', "c"], '"a"b"",c': ['ab""', "c"], '""x,"y,"z': ["x", "y,z"]}
+    assert_maps(parsing.csv_fields, lenient | dict.fromkeys(['a,"b', '"a""b,c', '"""']))
     long = 'say "x", ' * 50_000
     assert evaluate(parsing.csv_fields, ['1,"' + long.replace('"', '""') + '"']) == [["1", long]]
 
 
+def test_plain_character_references_decode_as_in_html5():
+    written = ["&nbsp1&period;50&#160", "&#x32&#46;&#X0033;&Tab;", "&amp;nbsp;", "&period 1&#1;"]
+    written += ["&&#;&nope;", "plain"]
+    assert_maps(decode_plain_references, {text: html.unescape(text) for text in written})
+
+
 def test_names_fold_for_matching_search_and_display():
     assert_maps(text.match_key, {" Área—Nº 1.": "AREANO 1", "ﬁncá  uno": "FINCA UNO", None: None})
     assert_maps(text.search_form, {"CAÑADÓN Nº": "canadon nº"})

@@ -15,8 +15,10 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
-# An RFC 4180 field. Possessive repeats keep matching linear and off the stack for long fields.
-_CSV_FIELD = r'(?:"[^"]*+")++|[^",]*+'
+# A CSV field: an optional quoted part, then plain text in which a quote means nothing. Possessive
+# repeats keep matching linear and off the stack for long fields.
+_QUOTED = r'(?:"[^"]*+")*+'
+_CSV_FIELD = rf'{_QUOTED}(?!")[^,]*+'
 
 
 def parse_double(text: Column) -> Column:
@@ -54,17 +56,27 @@ def parse_instant(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def csv_is_open(text: Column) -> Column:
+    """Test whether the beginning of a CSV record ends inside a quoted field."""
+    return text.contains('"') & ~matches(text, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
+
+
 def csv_fields(record: Column) -> Column:
-    """Split one RFC 4180 record into its unquoted fields, changing nothing else in them."""
-    terminated = F.concat(record, F.lit(","))
-    raw_fields = F.regexp_extract_all(terminated, F.lit(f"({_CSV_FIELD}),"))
+    """Split one RFC 4180 record into its unquoted fields, changing nothing else in them.
+
+    As in common readers, a quote opens a field only at its start, and text after the closing quote
+    continues the field.
+    """
+    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
     return (
         F.when(~F.is_valid_utf8(record), None)
         .when(~record.contains('"'), F.split(record, ",", -1))
-        .when(matches(terminated, f"(?:(?:{_CSV_FIELD}),)++"), F.transform(raw_fields, _unquote))
+        .when(~csv_is_open(record), F.transform(raw_fields, _unquote))
     )
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    length = F.length(F.regexp_extract(field, _QUOTED, 0))
+    inner = F.replace(F.substr(field, F.lit(2), length - 2), F.lit('""'), F.lit('"'))
+    unquoted = F.concat(inner, F.substr(field, length + 1))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

@@ -1,5 +1,7 @@
 """Name normalisation for display, search and matching."""
 
+import unicodedata
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -21,8 +23,8 @@ def display_form(name: Column) -> Column:
     return F.upper(F.trim(F.regexp_replace(name, r"(?U)\s+", " ")))
 
 
-def search_form(text: Column) -> Column:
-    """Fold a text so that comparisons ignore case and accents."""
+def search_form(text: Column | str) -> Column:
+    """Fold a column or a constant text so that comparisons ignore case and accents."""
     return F.lower(F.regexp_replace(_decomposed(text, "NFD"), r"[\u0300-\u036F]", ""))
 
 
@@ -32,8 +34,10 @@ def match_key(name: Column) -> Column:
     return F.upper(F.trim(F.regexp_replace(ascii_only, "[^A-Za-z0-9]+", " ")))
 
 
-def _decomposed(text: Column, form: str) -> Column:
+def _decomposed(text: Column | str, form: str) -> Column:
     """Apply Unicode decomposition, which Spark has no built-in function for."""
+    if isinstance(text, str):
+        return F.lit(unicodedata.normalize(form, text))
 
     @F.arrow_udf("string")
     def decompose(values: pa.Array) -> pa.Array:

@@ -144,9 +144,7 @@ def search_names(names: DataFrame, groups: DataFrame, terms: Sequence[str]) -> D
             search_form(F.col("entity_id")).alias("id"),
         )
     )
-    sought = one_row_each(
-        {"term": term, "sought": search_form(F.lit(term.strip()))} for term in terms
-    )
+    sought = one_row_each({"term": term, "sought": search_form(term.strip())} for term in terms)
     texts = F.when(is_company, F.array("shown", "name", "id")).otherwise(
         F.array(F.concat_ws(" ", "name", "id"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import or_zero
+from wellbook.functions.parsing import csv_is_open
 from wellbook.operators.joins import lookup
 from wellbook.operators.ordered import OrderedGroups
 from wellbook.sources.documents import file_number
@@ -12,10 +13,6 @@ from wellbook.storage.scratch import materialize
 _BOM = "\ufeff"
 _BOM_BYTES = len(_BOM.encode())
 
-# A quote that never closes would swallow the rest of its file. Such a run is handed on in pieces
-# of this many lines, which are rejected as malformed; no text is lost.
-_MAX_LINES_PER_RECORD = 100_000
-
 
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read files named ``FILE_ID.csv`` into the shape of the ``source_lines`` table.
@@ -23,8 +20,34 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     ``line_no`` is the line on which a record starts, from 0. An added ``line_end`` column keeps
     each record's terminator, so the file's exact bytes can be hashed.
 
-    Spark's multi-line CSV reader gives each file to one task. Here files are split like any text,
-    and a running count of quotes tells which line breaks lie inside a field.
+    A quoted field that never closes makes one malformed record. Only its first line is that
+    record's text; the file's other lines stay rows of their own, marked ``is_remainder``.
+    """
+    lines = materialize(_numbered_lines(spark, folder))
+    final = F.max(F.struct("line", "ends_inside", "opening"))
+    files = lines.groupBy("file_id").agg(
+        (F.max("file_size") - F.sum(F.octet_length("value") + 1)).alias("spare"),
+        final.line.alias("final_line"),
+        F.when(final.ends_inside, final.opening).alias("unclosed"),
+    )
+    line, opening = F.col("line"), F.col("opening")
+    line_no = F.when(opening == F.col("unclosed"), line).otherwise(opening).alias("line_no")
+    in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    records = (
+        lookup(lines, materialize(files), ["file_id"])
+        .groupBy(*files.columns, line_no)
+        .agg(F.array_join(in_order, "\n").alias("text"), F.max("line").alias("last_line"))
+    )
+    return materialize(_with_exact_bytes(records))
+
+
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each ``line`` of a file the ``opening`` line of its record.
+
+    Spark's multi-line CSV reader gives each file to one task. Here files are split like any text.
+    Whether a line ends inside a quoted field is worked out for both ways that it may begin. If they
+    agree, the line *settles* the state. Otherwise it keeps or *flips* the state that it finds, so
+    any line's state follows from the last settling line and a running count of flips.
     """
     text = F.col("value")
     physical = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv").select(
@@ -32,41 +55,44 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
-        (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))).alias("quotes"),
+        csv_is_open(text).alias("opens"),
+        csv_is_open(F.concat(F.lit('"'), text)).alias("stays_open"),
         text,
     )
-    files = OrderedGroups(physical.dropna(subset="file_id"), ["file_id"], ["split", "place"])
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    files = OrderedGroups(physical, ["file_id"], ["split", "place"])
     counted = files.with_earlier(
-        files.rows, line=(F.sum, F.lit(1)), quotes_before=(F.sum, F.col("quotes"))
-    ).fillna(0, ["line", "quotes_before"])
-    opening = F.when(F.col("quotes_before") % 2 == 0, F.col("line"))
-    lines = files.with_earlier(counted, last_opening=(F.max, opening))
-    into_record = (F.col("line") - F.coalesce(opening, "last_opening")) % _MAX_LINES_PER_RECORD
+        files.rows, line=(F.sum, F.lit(1)), flips=(F.sum, (opens & ~stays_open).cast("int"))
+    ).fillna(0, ["line", "flips"])
 
-    in_order = F.sort_array(F.collect_list(F.struct("line", text)))["value"]
-    records = lines.groupBy("file_id", (F.col("line") - into_record).alias("line_no")).agg(
-        F.array_join(in_order, "\n").alias("text"), F.max("line").alias("last_line")
+    settles = F.struct("line", (opens.cast("int") + F.col("flips")).alias("parity"))
+    settled = files.with_earlier(counted, settled=(F.max, F.when(opens == stays_open, settles)))
+    is_outside = (or_zero("settled.parity") + F.col("flips")) % 2 == 0
+    opening = F.when(is_outside, F.col("line"))
+    return files.with_earlier(settled, last_opening=(F.max, opening)).select(
+        "file_id",
+        "file_size",
+        "line",
+        F.coalesce(opening, "last_opening").alias("opening"),
+        F.when(is_outside, opens).otherwise(stays_open).alias("ends_inside"),
+        text,
     )
-    return materialize(_with_exact_bytes(records, files.rows))
 
 
-def _with_exact_bytes(records: DataFrame, physical: DataFrame) -> DataFrame:
+def _with_exact_bytes(records: DataFrame) -> DataFrame:
     """Restore what the line reader hides: a leading BOM, and whether the last line was ended.
 
-    Both follow from the file's size less its lines with one line feed each. A BOM leaves three
-    bytes over, and an unended last line takes one away.
+    Both follow from ``spare``, the file's size less its lines with one line feed each. A BOM leaves
+    three bytes over, and an unended last line takes one away.
     """
-    line_bytes = or_zero(F.sum(F.octet_length("value") + 1))
-    sizes = physical.groupBy("file_id").agg(
-        (F.max("file_size") - line_bytes).alias("spare"), (F.count("*") - 1).alias("final_line")
-    )
     has_bom = (F.col("line_no") == 0) & (F.col("spare") > 0)
     is_unended = (F.col("last_line") == F.col("final_line")) & ~F.col("spare").isin(0, _BOM_BYTES)
     line_end = F.when(is_unended, "").when(F.col("text").endswith("\r"), "\r\n").otherwise("\n")
     body = F.when(line_end == "\r\n", F.left("text", F.length("text") - 1)).otherwise(F.col("text"))
-    return lookup(records, materialize(sizes), ["file_id"]).select(
+    return records.select(
         "file_id",
         "line_no",
         F.concat_ws("", F.when(has_bom, _BOM), body).alias("record_text"),
         line_end.alias("line_end"),
+        (F.col("line_no") > F.col("unclosed")).eqNullSafe(True).alias("is_remainder"),
     )

@@ -54,12 +54,16 @@ def read_records(lines: DataFrame, layouts: DataFrame, scope: Scope) -> DataFram
     """Type every record of the files in ``layouts``, and name its ``fault`` if it has one.
 
     Empty text stays empty, other empty fields are null, and nothing is trimmed. Repeated
-    well-months are not looked for here.
+    well-months are not looked for here. A faulty record keeps its text as ``faulty_text``.
     """
+    if "is_remainder" in lines.columns:
+        lines = lines.where(~F.col("is_remainder"))
     placed = lookup(lines.where(F.col("line_no") != 0), layouts, ["file_id"])
     split = placed.withColumn("fields", csv_fields(F.col("record_text")))
     typed = split.withColumns(_parsed_arrays()).select("*", *map(_value, RECORD_FIELDS))
-    return typed.select("file_id", "line_no", *RECORD_FIELDS, _fault(scope).alias("fault"))
+    faulty_text = F.when(F.col("fault") != BAD_HEADER, F.col("record_text")).alias("faulty_text")
+    judged = typed.withColumn("fault", _fault(scope))
+    return judged.select("file_id", "line_no", *RECORD_FIELDS, "fault", faulty_text)
 
 
 # The expressions below are large, and a stream needs them twice per batch, so they are built once.

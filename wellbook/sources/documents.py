@@ -10,8 +10,13 @@ from wellbook.functions.calendar import utc_date
 
 
 def file_number() -> Column:
-    """Return the number that a scanned file is named after; null if it has another name."""
-    return F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+    """Return the number that a scanned file is named after.
+
+    Any other name fails the job, since skipping the file would pass for missing data.
+    """
+    number = F.substring_index("_metadata.file_name", ".", 1).try_cast("bigint")
+    complaint = F.concat("_metadata.file_path", F.lit(" must be named after its numeric id"))
+    return F.coalesce(number, F.raise_error(complaint))
 
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,4 +48,4 @@ def _documents(spark: SparkSession, folder: str, extension: str) -> DataFrame:
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("retrieved_at"),
         "value",
-    ).dropna(subset="number")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from wellbook.sources.schemas import SCHEMAS
 from wellbook.storage import files
 
-# Stored files are hashed one at a time, and gzip and multi-line CSV can't be split when read.
+# Gzip and multi-line CSV can't be split when read, so they are written as many small files.
 _ROWS_PER_FILE = 100_000
 
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"

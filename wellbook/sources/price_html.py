@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.calendar import utc_date
+from wellbook.functions.references import decode_plain_references
 from wellbook.functions.reshape import by_fluid
 from wellbook.functions.rules import fails, first_label
 from wellbook.functions.text import matches, strip
@@ -82,9 +83,8 @@ def _quotes(html: Column) -> Column:
 
 
 def _cell_text(cell: Column) -> Column:
-    """Decode a cell's entities, with a library that ships with Spark, and trim it."""
-    unescape = [F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")]
-    return strip(F.coalesce(F.when(cell.contains("&"), F.try_reflect(*unescape, cell)), cell))
+    """Decode a cell's character references and trim it."""
+    return strip(decode_plain_references(cell))
 
 
 def _release_date(html: Column) -> Column:
