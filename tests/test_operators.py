@@ -12,12 +12,13 @@ from wellbook.errors import CheckFailed
 from wellbook.operators import checks
 from wellbook.operators.components import connected_components
 from wellbook.operators.diff import keyed_diff, same_rows
-from wellbook.operators.digests import line_digests
+from wellbook.operators.digests import line_digests, stored_digest
 from wellbook.operators.joins import lookup
 from wellbook.operators.ordered import OrderedGroups, long_groups, number_rows, top_rows
 from wellbook.operators.timeline import Timeline, fill_months
 from wellbook.session import MAX_GROUP_ROWS
 from wellbook.settings import MonthWindow
+from wellbook.storage.scratch import materialize
 
 random = Random(7)
 SKEWED = [
@@ -69,6 +70,13 @@ def test_a_salted_lookup_equals_a_plain_join(as_if_huge, how):
     assert values(lookup(rows, table, ["key"], how)) == values(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("key", ["hot", None])
+def test_a_frequent_key_is_spread_over_tasks_even_if_it_is_null(spark, as_if_huge, key):
+    rows = spark.range(400, numPartitions=16).select(F.lit(key).cast("string").alias("key"))
+    joined = lookup(materialize(rows), frame("key string, label int", [("a", 1)]), ["key"], "left")
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 200
+
+
 def test_components_follow_long_chains_cycles_and_hubs(as_if_huge):
     chain = random.sample(range(100, 140), 40)
     edges = [*zip(chain, chain[1:]), (3, 2), (2, 1), (1, 3), (1, 2), (7, 7), (8, None)]
@@ -96,6 +104,21 @@ def test_a_file_is_hashed_in_line_order_across_blocks_and_batches():
     ]
 
 
+def test_a_stored_file_has_one_digest_however_it_is_split_and_another_when_altered(spark, tmp_path):
+    content = Random(1).randbytes(50_000)
+    (tmp_path / "data.bin").write_bytes(content)
+    whole = stored_digest(spark, str(tmp_path))
+    limits = {
+        "spark.sql.files.maxPartitionBytes": "4k",
+        "spark.sql.sources.binaryFile.maxLength": "1000",
+    }
+    with options(limits):
+        assert stored_digest(spark, str(tmp_path)) == whole
+    (tmp_path / "data.bin").write_bytes(content[:777] + bytes([content[777] ^ 1]) + content[778:])
+    altered = stored_digest(spark, str(tmp_path))
+    assert whole["byte_count"] == altered["byte_count"] == 50_000 and altered != whole
+
+
 def test_a_missing_month_is_no_base_and_voids_the_year_to_date():
     amounts = {"2025-03": 5, "2026-01": 80, "2026-03": 90, "2026-04": 1}
     rows = frame("id int, period date, v bigint", [(1, month(m), v) for m, v in amounts.items()])

@@ -4,7 +4,7 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.functions.hashing import MultisetDigest
@@ -13,12 +13,15 @@ from wellbook.functions.numbers import or_zero
 _LINES_PER_BLOCK = 2048
 
 
-def line_digests(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> DataFrame:
+def line_digests(
+    lines: DataFrame, is_hashed: Column | bool = True, lines_per_block: int = _LINES_PER_BLOCK
+) -> DataFrame:
     """Give the ``byte_count`` and ``sha256`` of each file that is stored as numbered lines.
 
     A line ends in a line feed, or in its ``line_end`` if the table has that column. SHA-256 is
     sequential by construction, so everything else is done first and in parallel: lines are ordered
     and joined into blocks. A file's blocks then stream through the hash, never held together.
+    Lines for which ``is_hashed`` is false are only counted, and their text isn't shuffled.
     """
 
     def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -29,11 +32,11 @@ def line_digests(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> D
 
         open_files = {}
         for batch in batches:
-            for file_id, block in zip(batch["file_id"].to_pylist(), batch["content"]):
-                size, state = open_files.get(file_id) or (0, hashlib.sha256())
-                content = block.as_buffer()
-                state.update(content)
-                open_files[file_id] = (size + content.size, state)
+            ids, sizes = batch["file_id"].to_pylist(), batch["size"].to_pylist()
+            for file_id, size, block in zip(ids, sizes, batch["content"]):
+                total, state = open_files.get(file_id) or (0, hashlib.sha256())
+                state.update(block.as_buffer())
+                open_files[file_id] = (total + size, state)
             if len(open_files) > 1:
                 unfinished = open_files.popitem()
                 yield report(open_files)
@@ -44,10 +47,13 @@ def line_digests(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> D
     line_end = F.col("line_end") if "line_end" in lines.columns else F.lit("\n")
     line = F.struct("line_no", F.concat("record_text", line_end).alias("text"))
     block = F.floor(F.col("line_no") / lines_per_block).alias("block")
-    content = F.array_join(F.sort_array(F.collect_list(line))["text"], "").alias("content")
-    blocks = lines.groupBy("file_id", block).agg(content)
+    hashed_lines = F.sort_array(F.collect_list(F.when(F.lit(is_hashed), line)))
+    blocks = lines.groupBy("file_id", block).agg(
+        F.sum(F.octet_length(line["text"])).alias("size"),
+        F.array_join(hashed_lines["text"], "").alias("content"),
+    )
     in_order = blocks.repartition("file_id").sortWithinPartitions("file_id", "block")
-    return in_order.select("file_id", F.col("content").cast("binary")).mapInArrow(
+    return in_order.select("file_id", "size", F.col("content").cast("binary")).mapInArrow(
         hash_blocks, "file_id bigint, byte_count bigint, sha256 string"
     )
 
@@ -55,14 +61,20 @@ def line_digests(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> D
 def stored_digests(spark: SparkSession, path: str | list[str], *partitions: str) -> DataFrame:
     """Give ``byte_count`` and ``sha256`` of the data files in a folder, per text partition column.
 
-    Files are hashed in parallel and their hashes combined regardless of file names.
+    Files are cut into chunks at their line feeds, which binary formats have too, so that none is
+    held in memory and a large one is shared by many tasks. A gzip file is hashed by its content.
+    The chunks' hashes are combined regardless of their order and of file names.
     """
-    stored = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    reader = spark.read.option("recursiveFileLookup", True)
+    sizes = reader.load(path, format="binaryFile").select("path", "length")
+    chunks = reader.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.sha2("value", 256).alias("chunk_hash")
+    )
     labels = {name: F.regexp_extract("path", f".*/{name}=([^/]*)/", 1) for name in partitions}
     digest = MultisetDigest("sha256")
     return (
-        stored.withColumns({"file_hash": F.sha2("content", 256), **labels})
-        .withColumns(digest.lanes(F.col("file_hash")))
+        sizes.unionByName(chunks, allowMissingColumns=True)
+        .withColumns({**labels, **digest.lanes(F.col("chunk_hash"))})
         .groupBy(*partitions)
         .agg(or_zero(F.sum("length")).alias("byte_count"), *digest.sums())
         .select(*partitions, "byte_count", digest.finish())

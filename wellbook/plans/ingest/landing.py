@@ -51,13 +51,13 @@ def land_history(downloads: Downloads, folder: str) -> Landing:
     spark = downloads.files.sparkSession
     files.refuse_existing(spark, folder)
     landing = Landing(spark, folder)
-    review = materialize(downloads.review(well_month_census(downloads.findings)))
+    review = materialize(downloads.review(well_month_census(downloads.parsed)))
 
     def land() -> dict:
         chosen = files_to_land(review)
         manifest = landing.table("manifest").replace(file_manifest(downloads, chosen))
         table = landing.table("declarations")
-        rows = stamp_lineage(downloads.records(of=manifest), manifest)
+        rows = stamp_lineage(downloads.parsed, manifest)
         table.replace(rows, verify=lambda written: require_manifest(written, manifest))
         stored_types = dict(spark.read.parquet(*table.folders).dtypes)
         require(stored_types == LANDED_FIELDS, "the landed table has the wrong schema")
@@ -80,13 +80,14 @@ def load_through_json(downloads: Downloads, folder: str) -> DataFrame:
     accepted download has one loads nothing.
     """
     spark = downloads.files.sparkSession
-    review = downloads.review(well_month_census(downloads.findings))
-    too_low = F.col("lowest_volume") < -downloads.settings.gates.negative_roundoff
-    spoilt = downloads.findings.where(too_low).select("file_id").distinct()
+    review = downloads.review(well_month_census(downloads.parsed))
+    too_low = F.least("prod_pet", "prod_gas") < -downloads.settings.gates.negative_roundoff
+    spoilt = downloads.parsed.where(too_low).select("file_id").distinct()
     clean = files_to_land(review).join(spoilt, "file_id", "left_anti")
     manifest = Table(spark, f"{folder}/manifest").replace(file_manifest(downloads, clean))
 
-    records = downloads.records(of=manifest).select(*sorted(["file_id", *RECORD_FIELDS]))
+    records = lookup(downloads.parsed, manifest.select("file_id"), ["file_id"])
+    records = records.select(*sorted(["file_id", *RECORD_FIELDS]))
     source = files.new_folder(f"{folder}/ndjson")
     loaded = stamp_lineage(write_json_lines(records, source), manifest)
 
@@ -139,7 +140,7 @@ def describe_months(landed: DataFrame, scope: Scope) -> DataFrame:
 
 def file_manifest(downloads: Downloads, chosen: DataFrame) -> DataFrame:
     """Describe each chosen file: its hash, its times, and its rows in all and per month."""
-    months = downloads.findings.where(F.col("fault").isNull()).groupBy("file_id", "mes").count()
+    months = downloads.parsed.where(F.col("fault").isNull()).groupBy("file_id", "mes").count()
     up_to_twelve = F.collect_list(F.struct("mes", "count")).alias("months")
     per_file = months.groupBy("file_id").agg(up_to_twelve)
     month_rows = F.transform(
@@ -167,7 +168,7 @@ def file_lineage(reviewed: DataFrame, settings: Settings) -> DataFrame:
 
 
 def stamp_lineage(records: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Add the feed, business month, source hash and load times to typed records."""
+    """Keep the records of the files in ``lineage``, with their feed, month, hash and times."""
     known = ["file_id", "feed_id", "source_sha256", "extracted_at", "loaded_at"]
     sourced = lookup(records, lineage.select(*known), ["file_id"])
     dated = sourced.withColumn("periodo", month_start(F.col("anio"), F.col("mes")))

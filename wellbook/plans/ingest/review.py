@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import or_zero
-from wellbook.functions.rules import first_label
+from wellbook.functions.rules import any_of, fails, first_label
 from wellbook.operators.digests import line_digests
 from wellbook.operators.joins import lookup
 from wellbook.operators.ordered import top_rows
 from wellbook.settings import Settings
 from wellbook.sources.declaration_csv import BAD_HEADER, read_layouts, read_records
 from wellbook.sources.tables import Tables, spread
-from wellbook.storage.scratch import materialize
+from wellbook.storage.scratch import materialize, store_scratch
 
 FEED_YEAR = ["feed_id", "anio"]
 DOWNLOAD_ORDER = ["downloaded_at", "file_id"]
@@ -41,36 +41,35 @@ class Downloads:
         """Where each file keeps the contract's fields."""
         return materialize(read_layouts(self.files, self.lines))
 
-    def records(self, of: DataFrame | None = None) -> DataFrame:
-        """Parse the records of all files, or only of those whose ``file_id`` is in ``of``."""
-        layouts = self.layouts if of is None else self.layouts.join(of, "file_id", "left_semi")
-        return read_records(spread(self.lines), layouts, self.settings.scope)
+    def records(self) -> DataFrame:
+        """Parse the records of all files."""
+        return read_records(spread(self.lines), self.layouts, self.settings.scope)
 
     @cached_property
-    def findings(self) -> DataFrame:
-        """What parsing found out about each record, kept so that it isn't parsed again."""
-        lowest = F.least("prod_pet", "prod_gas").alias("lowest_volume")
-        return materialize(self.records().select(*_GRAIN, "line_no", "fault", lowest))
+    def parsed(self) -> DataFrame:
+        """The :meth:`records` as shared Parquet, for jobs that look at them more than once."""
+        return store_scratch(self.records())
 
     def rejects(self) -> DataFrame:
         """List the bad records of files with a good header, each with its reason and its text.
 
         Of several sound records of one well and month, the first stands and the rest are bad.
         """
-        repeated = (
-            self.findings.where(F.col("fault").isNull())
-            .groupBy(*_GRAIN)
+        columns = ["file_id", "line_no", "reason", "record_text"]
+        faulty = self.parsed.where(F.col("fault") != BAD_HEADER)
+        faulty = faulty.select("file_id", "line_no", "fault", "faulty_text").toDF(*columns)
+
+        sound = self.parsed.where(F.col("fault").isNull()).select(*_GRAIN, "line_no")
+        repeated = materialize(
+            sound.groupBy(*_GRAIN)
             .agg(F.min("line_no").alias("first"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
         )
-        reason = F.coalesce("fault", F.when(F.col("line_no") > F.col("first"), "duplicate_grain"))
-        bad = (
-            lookup(self.findings, materialize(repeated), _GRAIN, "left")
-            .select("file_id", "line_no", reason.alias("reason"))
-            .where(F.col("reason") != BAD_HEADER)
-        )
-        texts = lookup(self.lines, materialize(bad), ["file_id", "line_no"])
-        return texts.select("file_id", "line_no", "reason", "record_text")
+        later = lookup(sound, repeated, _GRAIN).where(F.col("line_no") > F.col("first"))
+        # Sound records don't keep their text, so it is fetched from the few files that need it.
+        spoilt = materialize(repeated.select("file_id").distinct())
+        texts = lookup(self.lines, spoilt, ["file_id"]).join(later, ["file_id", "line_no"])
+        return faulty.union(texts.withColumn("reason", F.lit("duplicate_grain")).select(*columns))
 
     def review(self, census: DataFrame) -> DataFrame:
         """Add each file's byte and record counts and its ``status`` to its retrieval record.
@@ -78,12 +77,16 @@ class Downloads:
         ``census`` holds the counts of :func:`well_month_census`, at that or any coarser grain.
         """
         counts = census.groupBy("file_id").agg(*[F.sum(name).alias(name) for name in CENSUS_COUNTS])
-        digests = line_digests(lookup(self.lines, self.layouts, ["file_id"], "left_semi"))
         now, has_header = self.settings.now, F.col("width").isNotNull()
         oldest_fresh = now - self.settings.gates.load_max_age
         faults = {
             "changed_during_download": ~F.equal_null("modified_before", "modified_after"),
             "not_fresh": ~F.col("downloaded_at").between(oldest_fresh, now),
+        }
+        # A file that its retrieval record already rejects is only measured.
+        wanted = self.files.select("file_id", fails(any_of(faults.values())).alias("is_hashed"))
+        digests = line_digests(lookup(self.lines, wanted, ["file_id"]), F.col("is_hashed"))
+        faults |= {
             "hash_differs": F.coalesce("sha256", F.sha2(F.lit(""), 256)) != F.col("claimed_sha256"),
             "bad_header": ~has_header,
             "empty": F.col("record_count").isNull(),
