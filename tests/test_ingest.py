@@ -1,8 +1,12 @@
 """Reviewing, landing and loading. Broken files and pages here are made up for the tests."""
 
+import csv
 import hashlib
+import io
 import json
 from pathlib import Path
+from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +22,7 @@ from tests.support import (
     month,
     options,
     page,
+    quote,
     record,
     tables,
     values,
@@ -25,9 +30,11 @@ from tests.support import (
 )
 from wellbook.errors import CheckFailed
 from wellbook.plans.ingest import landing, queries
+from wellbook.plans.ingest import review as review_module
 from wellbook.plans.ingest.price_snapshot import load_prices, prepare_prices, price_snapshot
 from wellbook.plans.ingest.review import Downloads, well_month_census
 from wellbook.settings import DEFAULTS
+from wellbook.sources.csv_folder import read_csv_folder
 from wellbook.sources.price_html import read_pages, trusted_pages
 from wellbook.sources.schemas import SOURCE_FIELDS
 from wellbook.storage.table import Table
@@ -35,6 +42,7 @@ from wellbook.storage.table import Table
 HEADER = ",".join(SOURCE_FIELDS)
 NOTE = ' first, "second"\nthird \\ NULL '
 NINE_MONTHS = ["2.78"] * 9
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def downloads_of(*files):
@@ -149,6 +157,52 @@ def test_files_that_are_not_utf8_or_never_close_a_quote_are_rejected_whole(spark
     ]
 
 
+def test_a_folder_and_a_table_agree_on_very_long_fields_and_stray_quotes(spark, tmp_path):
+    def spelt(well, raw, **cells):
+        return record(well, observaciones="@", **cells).replace("@", raw)
+
+    files = [
+        download(0, [record(1, observaciones="line\n" * 100_001), record(2)]),
+        download(1, [spelt(1, '5" pipe'), record(2), record("x"), spelt(4, '"a\n"b"'), record(5)]),
+        download(2, [spelt(1, '"a\nb,"'), record(2, observaciones='\n",\n,"\n'), spelt(2, 'c"')]),
+    ]
+    contents = ["".join(f"{line['record_text']}\n" for line in file["lines"]) for file in files]
+    as_table = write_tables(tmp_path / "table", **download_tables(*files))
+    for data_dir in (as_table, folder_of_files(tmp_path, [text.encode() for text in contents])):
+        review = queries.source_file_review(spark, data_dir)
+        assert values(review, "file_id", "record_count", "bad_records", "status") == [
+            (0, 2, 0, "accepted"),
+            (1, 5, 1, "bad_records"),
+            (2, 3, 1, "duplicates"),
+        ]
+        rejects = queries.csv_record_rejects(spark, data_dir)
+        assert values(rejects, "file_id", "reason") == [(1, "bad_number"), (2, "duplicate_grain")]
+
+
+def test_records_of_a_split_file_start_where_a_sequential_reader_finds_them(spark, tmp_path):
+    text = "".join(Random(5).choices('"",,a\n', k=3000)) + '\n",\n"a,"never closed\nx\ny\n'
+    (tmp_path / "1.csv").write_text(text)
+    reader = csv.reader(io.StringIO(text))
+    starts = [0, *[reader.line_num for _ in reader]][:-1]
+    split = {"spark.sql.files.maxPartitionBytes": "200", COALESCING: "false"}
+    with options(split):
+        rows = read_csv_folder(spark, str(tmp_path))
+    assert values(rows.where("not is_remainder"), "line_no") == starts
+    assert values(rows.where("is_remainder"), "record_text")[-2:] == ["x", "y"]
+    assert "".join(row[1] + row[2] for row in values(rows.drop("file_id"))) == text
+
+
+def test_a_landing_parses_once_and_joins_no_faulty_record_by_its_null_grain(out):
+    downloads = downloads_of(download(1, [record()] * 2), download(2, ["x"] * 50, header="x"))
+    with (
+        patch.object(review_module, "read_records", wraps=review_module.read_records) as parse,
+        patch.object(review_module, "lookup", wraps=review_module.lookup) as join,
+    ):
+        landing.land_history(downloads, out)
+    assert parse.call_count == 1
+    assert [call.args[0].count() for call in join.mock_calls if "idpozo" in call.args[2]] == [2]
+
+
 def test_the_json_route_is_stricter_and_writes_sorted_keys_with_nulls(spark, out):
     downloads = downloads_of(
         download(1, [record(formacion="", prod_gas="-1e-12")]),
@@ -187,14 +241,17 @@ def test_price_cells_are_read_through_any_markup():
     assert values(quotes) == [(month("2026-01"), 1.5), (month("2026-03"), 2.25)]
 
 
-def test_saved_pages_are_read_from_their_files(spark, tmp_path):
+def test_saved_pages_are_read_from_their_files_and_a_misnamed_one_is_refused(spark, tmp_path):
     (tmp_path / "pages" / "gas").mkdir(parents=True)
-    for name in ("7.html", "index.html"):
-        html = page(7, "gas", ["2.78"], released="1/2/2020")["html"]
-        (tmp_path / "pages" / "gas" / name).write_text(html.replace("<td>", "\n<td>"))
+    html = page(7, "gas", ["&nbsp2&period;78"], released="1/2/2020")["html"]
+    (tmp_path / "pages" / "gas" / "7.html").write_text(html.replace("<td>", "\n<td>"))
     quotes = queries.price_page_quotes(spark, str(tmp_path))
     assert values(quotes, "page_id", "product", "price") == [(7, "gas", 2.78)]
 
+    (tmp_path / "pages" / "gas" / "latest.html").write_text(html)
+    with pytest.raises(Exception, match="latest.html must be named"):
+        queries.price_page_quotes(spark, str(tmp_path)).collect()
+
 
 def test_each_page_gets_its_first_status():
     pages = {
@@ -234,3 +291,19 @@ def test_an_empty_snapshot_leaves_the_loaded_prices_alone(spark, tmp_path, out):
     assert queries.price_snapshot_load(spark, both, out_dir=out).count() == 16
     assert queries.price_snapshot_load(spark, oil_only, out_dir=out).isEmpty()
     assert Table(spark, f"{out}/reference_prices").read().count() == 16
+
+
+def test_a_price_table_from_another_load_fails_its_lineage(spark, tmp_path):
+    pages = [page(1, "oil", NINE_MONTHS), page(2, "gas", ["NA", *NINE_MONTHS])]
+    oil = snapshot_of(*pages).where("product = 'oil'").toArrow().to_pylist()
+    retained = [{**row, "price_unit": "BBL"} for row in oil]
+    retained += [quote("gas", "2026-08", 2.78), quote("gas", "2026-08", 0.0, currency=None)]
+    retained += [{**quote("oil", "2026-09", 1.0), "product": None}]
+    data_dir = write_tables(tmp_path, price_pages=pages, reference_prices=retained)
+    assert values(queries.price_lineage_check(spark, data_dir)) == [
+        ("loaded", "gas", 7, 7, 0, 0, 0, 0, 1, "pass"),
+        ("loaded", "oil", 8, 8, 0, 0, 0, 0, 1, "pass"),
+        ("retained", "__missing__", None, 1, 1, 1, 1, 0, 0, "fail"),
+        ("retained", "gas", 7, 2, 2, 1, 1, 1, 2, "fail"),
+        ("retained", "oil", 8, 8, 0, 0, 0, 0, 1, "pass"),
+    ]

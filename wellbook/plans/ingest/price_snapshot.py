@@ -6,13 +6,21 @@ from pyspark.sql import functions as F
 from wellbook.errors import require
 from wellbook.fluids import FLUID_NAMES
 from wellbook.functions.reshape import by_fluid, named
+from wellbook.operators.diff import same_rows
 from wellbook.operators.digests import stored_digest
 from wellbook.operators.ordered import top_rows
+from wellbook.plans.quality.price_lineage import (
+    PRICE_MANIFEST_SCHEMA,
+    check_price_lineage,
+    price_manifest,
+)
 from wellbook.plans.warehouse.prices import price_is_valid, provenance_is_sound
+from wellbook.session import in_parallel
 from wellbook.settings import Settings
 from wellbook.sources.formats import read_json_lines, write_json_lines
 from wellbook.sources.schemas import SCHEMAS
 from wellbook.storage import files
+from wellbook.storage.scratch import materialize
 from wellbook.storage.table import Table
 
 
@@ -27,16 +35,18 @@ def latest_pages(trusted: DataFrame) -> DataFrame:
     return top_rows(trusted, ["product"], [F.desc("retrieved_at"), F.desc("page_id")])
 
 
-def price_snapshot(trusted: DataFrame, settings: Settings) -> DataFrame:
-    """Give both products' quotes up to the cutoff with their provenance, or nothing at all.
-
-    A page qualifies if it is fresh and quotes the cutoff month. Gaps are never filled.
-    """
+def snapshot_pages(trusted: DataFrame, settings: Settings) -> DataFrame:
+    """Choose each product's last fresh page that quotes the cutoff, if both products have one."""
     cutoff = settings.window.cutoff
     qualified = fresh_pages(trusted, settings).where(F.array_contains("quotes.period", cutoff))
     chosen = latest_pages(qualified).agg(F.collect_list(F.struct("*")).alias("pages"))
-    pages = chosen.where(F.size("pages") == len(FLUID_NAMES)).select(F.inline("pages"))
-    quotes = pages.select("*", F.inline("quotes"))
+    return chosen.where(F.size("pages") == len(FLUID_NAMES)).select(F.inline("pages"))
+
+
+def price_snapshot(trusted: DataFrame, settings: Settings) -> DataFrame:
+    """Give the quotes of the :func:`snapshot_pages` up to the cutoff; gaps are never filled."""
+    cutoff = settings.window.cutoff
+    quotes = snapshot_pages(trusted, settings).select("*", F.inline("quotes"))
     columns = {
         "product": F.col("product"),
         "periodo": F.col("period"),
@@ -57,8 +67,12 @@ def price_snapshot(trusted: DataFrame, settings: Settings) -> DataFrame:
 
 def prepare_prices(snapshot: DataFrame, folder: str) -> dict:
     """Write a snapshot to a new folder as JSON lines, and return the manifest written beside it."""
-    spark = snapshot.sparkSession
-    written = write_json_lines(snapshot, f"{folder}/rows")
+    spark, snapshot = snapshot.sparkSession, materialize(snapshot)
+    written, _ = in_parallel(
+        spark,
+        lambda: write_json_lines(snapshot, f"{folder}/rows"),
+        lambda: write_json_lines(price_manifest(snapshot), f"{folder}/series"),
+    )
     manifest = {**_describe(written), **stored_digest(spark, f"{folder}/rows")}
     return files.write_json(spark, f"{folder}/manifest.json", manifest)
 
@@ -81,7 +95,18 @@ def load_prices(spark: SparkSession, folder: str, table: Table, settings: Settin
     require(invalid == repeated == 0, f"{invalid} quotes are invalid and {repeated} are repeated")
     if table.exists and not any(manifest["rows"].values()):
         return rows
-    return table.replace(rows, verify=lambda _: {**manifest, "unsourced_rows": unsourced})
+
+    def verify(written: DataFrame) -> dict:
+        require(same_rows(written, rows), "the stored prices aren't the prepared ones")
+        return {**manifest, "unsourced_rows": unsourced}
+
+    return table.replace(rows, verify=verify)
+
+
+def lineage_of(prices: DataFrame, folder: str, settings: Settings) -> DataFrame:
+    """Hold a price table against what the pages of the snapshot prepared in ``folder`` gave."""
+    manifest = read_json_lines(prices.sparkSession, f"{folder}/series", PRICE_MANIFEST_SCHEMA)
+    return check_price_lineage(prices, manifest, settings.window.cutoff)
 
 
 def _describe(prices: DataFrame) -> dict:

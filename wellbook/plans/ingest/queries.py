@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import or_zero
+from wellbook.operators.joins import labelled, stack
 from wellbook.plans.ingest import landing
 from wellbook.plans.ingest.price_snapshot import (
     fresh_pages,
+    lineage_of,
     load_prices,
     prepare_prices,
     price_snapshot,
@@ -58,7 +60,7 @@ def source_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEF
     Rows are keyed by file and month. Nothing is stored.
     """
     downloads = Downloads.of(Tables(spark, data_dir), settings)
-    chosen = files_to_land(downloads.review(well_month_census(downloads.findings)))
+    chosen = files_to_land(downloads.review(well_month_census(downloads.parsed)))
     described = [*FEED_YEAR, "file_id", "source_sha256", "extracted_at", "year_rows"]
     months = F.inline("month_rows").alias("period", "row_count")
     return landing.file_manifest(downloads, chosen).select(*described, months)
@@ -132,7 +134,30 @@ def price_snapshot_load(
     trusted page that quotes the cutoff month.
     """
     folder = out_dir or scratch_folder(spark, "prices")
+    return _load_snapshot(Tables(spark, data_dir), settings, folder)[0]
+
+
+def price_lineage_check(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Verify that price tables hold what the current pages gave, and store the report.
+
+    Rows are keyed by table and product. The table 'loaded' now must pass. The 'retained' one fails
+    if another load left it, which a check of counts and dates alone could miss.
+    """
+    tables, folder = Tables(spark, data_dir), out_dir or scratch_folder(spark, "price-lineage")
+    loaded, prepared = _load_snapshot(tables, settings, folder)
+    report = stack(
+        labelled(lineage_of(prices, prepared, settings), price_table=name)
+        for name, prices in (("loaded", loaded), ("retained", tables["reference_prices"]))
+    )
+    return Table(spark, f"{folder}/lineage_report").replace(report)
+
+
+def _load_snapshot(tables: Tables, settings: Settings, folder: str) -> tuple[DataFrame, str]:
+    """Return the loaded prices, and the folder in which they were prepared."""
     prepared = new_folder(f"{folder}/snapshots")
-    trusted = trusted_pages(fresh_pages(Tables(spark, data_dir)["price_pages"], settings))
+    trusted = trusted_pages(fresh_pages(tables["price_pages"], settings))
     prepare_prices(price_snapshot(trusted, settings), prepared)
-    return load_prices(spark, prepared, Table(spark, f"{folder}/reference_prices"), settings)
+    table = Table(tables.spark, f"{folder}/reference_prices")
+    return load_prices(tables.spark, prepared, table, settings), prepared
