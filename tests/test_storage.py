@@ -46,6 +46,25 @@ def test_upserts_and_deletes_survive_compaction(spark, out):
     assert values(table.read(matching=frame("id int", [(1,), (4,)]))) == [(4, "c")]
 
 
+def test_a_table_by_month_reads_and_folds_only_the_touched_months(spark, out):
+    def rows(*entries):
+        dated = [(period and month(period), text) for period, text in entries]
+        return frame("period date, v string", dated)
+
+    table = Table(spark, out, key=["period"], max_parts=2, month=F.col("period"))
+    table.upsert(rows())
+    assert table.read().isEmpty()
+    table.upsert(rows(("2026-07", "kept"), ("2026-08", "a"), (None, "undated")))
+    untouched = {folder for folder in table.folders if not folder.endswith("26-08")}
+    for text in "bcd":
+        table.upsert(rows(("2026-08", text)))
+    august = table.read(matching=rows(("2026-08", "")).select("period"))
+    assert values(august, "v") == ["d"]
+    assert [Path(path).parent.name for path in august.inputFiles()] == ["of_month=26-08"] * 2
+    assert len(untouched) == 2 and untouched < set(table.folders)
+    assert values(Table(spark, out).read(), "v") == ["d", "kept", "undated"]
+
+
 def test_a_batch_is_applied_once(spark, out):
     for batch_id in (0, 0, 1, 0):
         Table(spark, out).append(pairs((batch_id, "x")), batch_id)

@@ -169,3 +169,32 @@ def test_a_live_landing_accepts_files_downloaded_after_it_was_set_up(spark, tmp_
     job = deliver(lambda: FileLanding(spark, long_ago, out, lines, live=True), [file])
     (landed_at,) = values(job.result(), "_sdc_batched_at")
     assert landed_at > file["downloaded_at"]
+
+
+@pytest.mark.parametrize("kind", [FactUpsert, CompanyTotals, ObservationState, AlertDelivery])
+def test_a_batch_of_one_month_reads_no_state_of_another(spark, out, kind):
+    def arrivals(period, days_ago):
+        if kind.source == "declarations":
+            return [declaration(days_ago, period)]
+        return [observation(ago(days=days_ago), f"v{days_ago}", period, duplicate_rows=1)]
+
+    def new_job():
+        return kind(spark, DEFAULTS, out)
+
+    deliver(new_job, arrivals("2026-07", 9) + arrivals("2026-08", 9))
+    # July's files are corrupted on purpose, so that reading them would fail the batch.
+    july = {path: path.read_bytes() for path in Path(out).glob("*/*/of_month=26-07/*.parquet")}
+    for path in july:
+        path.write_bytes(b"unreadable")
+    job = deliver(new_job, arrivals("2026-08", 8))
+    for path, content in july.items():
+        path.write_bytes(content)
+    assert july and set(values(job.result(), "period")) == {month("2026-07"), month("2026-08")}
+
+
+def test_a_late_file_does_not_open_the_lines_of_the_files_since(spark, tmp_path, out):
+    history = [download(file_id, [record()], feed_id=file_id) for file_id in (1, 500, 999, 1000)]
+    lines = f"{write_tables(tmp_path, **download_tables(*history))}/source_lines.parquet"
+    job = FileLanding(spark, DEFAULTS, out, lines)
+    batch = job.prepare(frame("source_files", [history[0], *history[2:]]))
+    assert set(values(job._downloads_of(batch).lines, "file_id")) == {1, 999, 1000}

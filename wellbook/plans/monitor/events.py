@@ -1,5 +1,7 @@
 """Events that deserve a person's attention, and their delivery as alerts, each only once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from wellbook.operators.ordered import OrderedGroups
 from wellbook.plans.monitor.observations import TAKEN
 from wellbook.plans.monitor.profiles import FEED_MONTH
 from wellbook.settings import MonthWindow
+from wellbook.storage.scratch import materialize
 from wellbook.storage.table import Table
 
 # Two events that agree in these columns are the same alert.
@@ -56,27 +59,36 @@ def revision_events(verdicts: DataFrame, window: MonthWindow) -> DataFrame:
     )
 
 
-def as_alerts(events: DataFrame, source_id: str) -> DataFrame:
-    """Collapse events to alerts, each with an ``event_id`` and the first source that raised it."""
-    alerts = events.groupBy(*ALERT_IDENTITY).agg(
-        F.min(source_id).alias(f"first_{source_id}"),
-        F.min_by("observed_at", source_id).alias("observed_at"),
-    )
+def as_alerts(events: DataFrame, source_id: str, *details: str) -> DataFrame:
+    """Collapse events to alerts, each with an ``event_id`` and the first source that raised it.
+
+    Events that differ in any of the further ``details`` columns stay apart.
+    """
+    identity = [*ALERT_IDENTITY, *details]
+    alerts = events.groupBy(*identity).agg(F.min(F.struct(source_id, "observed_at")).alias("first"))
     return alerts.select(
-        f"first_{source_id}",
+        F.col(f"first.{source_id}").alias(f"first_{source_id}"),
         "kind",
-        row_hash(*ALERT_IDENTITY).alias("event_id"),
+        row_hash(*identity).alias("event_id"),
         *FEED_MONTH,
         "before_fingerprint",
         "after_fingerprint",
-        "observed_at",
+        "first.observed_at",
+        *details,
     )
 
 
-def deliver_once(alerts: DataFrame, delivered: Table, batch_id: int | None = None) -> None:
-    """Append the alerts that the table doesn't hold yet."""
+def deliver_once(
+    alerts: DataFrame,
+    delivered: Table,
+    batch_id: int | None = None,
+    by: Sequence[str] = ("event_id",),
+) -> None:
+    """Append the alerts that the table doesn't hold yet, looking them up ``by`` these columns."""
     if delivered.exists:
-        alerts = alerts.join(delivered.read(), "event_id", "left_anti").select(*alerts.columns)
+        alerts = materialize(alerts)
+        known = delivered.read(matching=alerts.select(*by))
+        alerts = alerts.join(known, "event_id", "left_anti").select(*alerts.columns)
     delivered.append(alerts, batch_id)
 
 

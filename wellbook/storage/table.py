@@ -6,6 +6,7 @@ halfway therefore leaves the table as it was, and readers never see a partial lo
 """
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from uuid import uuid4
@@ -21,7 +22,7 @@ _log = logging.getLogger(__name__)
 Verify = Callable[[DataFrame], dict | None]
 
 _CHANGE_FIELDS = "_version int, _deleted boolean"
-# Keeps each file small enough to be hashed in memory, however few tasks write the table.
+# Keeps files of a size that later jobs can share out, however few tasks write the table.
 _ROWS_PER_FILE = 1_000_000
 
 
@@ -30,15 +31,25 @@ class Table:
 
     An upsert writes only the changed rows, and readers take each key's newest row. Once the table
     consists of ``max_parts`` subfolders, the next change first folds them into one.
+
+    Given the ``month`` of a row, which must follow from its key, each month has subfolders of its
+    own. A change then reads and folds only the months that it touches, however long the history.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), max_parts: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        max_parts: int = 32,
+        month: Column | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.max_parts = max_parts
+        # Without the century, even nonsensical dates can't make more than 1,201 labels.
+        self._label = None if month is None else F.nvl(F.date_format(month, "yy-MM"), F.lit("none"))
 
     @cached_property
     def receipt(self) -> dict:
@@ -66,15 +77,11 @@ class Table:
         """Return the current rows, or only those whose key columns occur in ``matching``."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = f"{self.receipt['schema']}, {_CHANGE_FIELDS}"
-        rows = self.spark.read.schema(schema).parquet(*self.folders)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if self.receipt["key"] and len(self.folders) > 1:
-            rows = top_rows(rows, self.receipt["key"], [F.desc("_version")])
-        if self.receipt["key"]:
-            rows = rows.where(~F.col("_deleted").eqNullSafe(True))
-        return rows.select(*self.receipt["columns"])
+        parts = self.receipt["parts"]
+        if matching is not None and self._label is not None:
+            touched = {label for (label,) in matching.select(self._label).distinct().collect()}
+            parts = [part for part in parts if _month_of(part) in {*touched, ""}]
+        return self._current_rows({**self.receipt, "parts": parts}, matching)
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Verify | None = None
@@ -84,24 +91,27 @@ class Table:
         ``verify`` gets the written rows before they take effect. It raises to keep the earlier
         content, or returns figures to be noted in the receipt.
         """
-        part = self._write(rows, partition_by)
-        written = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{part}")
-        written = written.select(*rows.columns)
-        self._commit(rows, [part], verified=verify(written) if verify else None)
+        receipt = self._next_receipt(rows, self._write(rows, partition_by))
+        written = self._current_rows(receipt)
+        self._commit(receipt, verify(written) if verify else None)
         return written
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, unless ``batch_id`` has been applied already."""
         if not self.has_batch(batch_id):
-            self._commit(rows, [*self._kept_parts(), self._write(rows)], batch_id)
+            self._commit(self._next_receipt(rows, self._parts_with(rows), batch_id))
 
     def upsert(
-        self, rows: DataFrame, batch_id: int | None = None, delete_where: Column | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        delete_where: Column | None = None,
+        verify: Verify | None = None,
     ) -> None:
         """Insert or update one row per key, unless ``batch_id`` has been applied already.
 
         Rows for which ``delete_where`` holds remove their key instead. Columns that the table
-        doesn't have are left out.
+        doesn't have are left out. ``verify`` gets the whole table as it would be afterwards.
         """
         if not self.key:
             raise ValueError(f"the table at {self.path} needs a key for upserts")
@@ -113,45 +123,70 @@ class Table:
             F.lit(self._next_version).alias("_version"),
             F.lit(False if delete_where is None else delete_where).alias("_deleted"),
         )
-        self._commit(rows.select(*columns), [*self._kept_parts(), self._write(changes)], batch_id)
+        receipt = self._next_receipt(rows.select(*columns), self._parts_with(changes), batch_id)
+        self._commit(receipt, verify(self._current_rows(receipt)) if verify else None)
 
     @property
     def _next_version(self) -> int:
         return self.receipt.get("version", 0) + 1
 
-    def _kept_parts(self) -> list[str]:
-        parts = self.receipt.get("parts", [])
-        return parts if len(parts) < self.max_parts else [self._write(self.read())]
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _current_rows(self, receipt: dict, matching: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read.schema(f"{receipt['schema']}, {_CHANGE_FIELDS}")
+        rows = reader.parquet(*[f"{self.path}/{part}" for part in receipt["parts"]])
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if receipt["key"] and len({part.partition("/")[0] for part in receipt["parts"]}) > 1:
+            rows = top_rows(rows, receipt["key"], [F.desc("_version")])
+        if receipt["key"]:
+            rows = rows.where(~F.col("_deleted").eqNullSafe(True))
+        return rows.select(*receipt["columns"])
+
+    def _parts_with(self, rows: DataFrame) -> list[str]:
+        """Write rows beside the present parts, after folding those of any month that is full."""
+        present, added = self.receipt.get("parts", []), self._write(rows)
+        counts = Counter(map(_month_of, present))
+        full = {month for month in map(_month_of, added) if counts[month] >= self.max_parts}
+        # A part that was written without months overlaps all others, so they are folded together.
+        folded = [part for part in present if _month_of(part) in full or (full and "" in counts)]
+        if folded:
+            added = self._write(self._current_rows({**self.receipt, "parts": folded})) + added
+        return [part for part in present if part not in folded] + added
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
         part = f"v{self._next_version:08d}-{uuid4().hex[:8]}"
+        if self._label is not None:
+            rows = rows.withColumn("of_month", self._label).hint("rebalance", "of_month")
+            partition_by = ["of_month"]
         writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path}/{part}", compression="zstd")
-        return part
+        if self._label is None:
+            return [part]
+        names = files.names_in(self.spark, f"{self.path}/{part}")
+        return [f"{part}/{name}" for name in names if _month_of(name)]
 
-    def _commit(
-        self,
-        rows: DataFrame,
-        parts: list[str],
-        batch_id: int | None = None,
-        verified: dict | None = None,
-    ) -> None:
-        receipt = {
+    def _next_receipt(self, rows: DataFrame, parts: list[str], batch_id: int | None = None) -> dict:
+        return {
             "version": self._next_version,
             "parts": parts,
             "key": self.key,
             "columns": rows.columns,
             "schema": rows.schema.toNullable().toDDL(),
             "batch_id": self.receipt.get("batch_id") if batch_id is None else batch_id,
-            "verified": verified,
         }
-        path = f"{self.path}/_receipts/{self._next_version:08d}.json"
-        self.receipt = files.write_json(self.spark, path, receipt)
+
+    def _commit(self, receipt: dict, verified: dict | None = None) -> None:
+        path = f"{self.path}/_receipts/{receipt['version']:08d}.json"
+        self.receipt = files.write_json(self.spark, path, {**receipt, "verified": verified})
         _log.info("%s is now at version %d", self.path, receipt["version"])
 
 
+def _month_of(part: str) -> str:
+    """Return the label of the month that a subfolder holds; empty if it may hold any."""
+    return part.partition("=")[2]
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Lay rows out in order across and within files, so that readers can skip by these columns.
 

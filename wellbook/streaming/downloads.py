@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.errors import require
+from wellbook.functions.rules import any_of
 from wellbook.operators.joins import lookup
 from wellbook.plans.ingest.landing import file_lineage, stamp_lineage
 from wellbook.plans.ingest.review import FEED_YEAR, Downloads, files_to_land, well_month_census
@@ -17,6 +18,8 @@ from wellbook.storage.scratch import materialize
 from wellbook.storage.table import Table
 from wellbook.streaming.job import StreamJob
 
+_ID_RANGES = 64
+
 
 class FileLanding(StreamJob):
     """Lands each accepted download that is newer than the one stored for its feed and year.
@@ -64,13 +67,13 @@ class FileLanding(StreamJob):
         if self.current_files.has_batch(batch_id):
             return
         downloads = self._downloads_of(batch)
-        review = materialize(downloads.review(well_month_census(downloads.records())))
+        review = materialize(downloads.review(well_month_census(downloads.parsed)))
         newer = files_to_land(review)
         if self.current_files.exists:
             stored = self.current_files.read(matching=newer.select(*FEED_YEAR))
             newer = files_to_land(newer.unionByName(stored)).join(stored, "file_id", "left_anti")
         newer = materialize(newer)
-        rows = stamp_lineage(downloads.records(of=newer), file_lineage(newer, downloads.settings))
+        rows = stamp_lineage(downloads.parsed, file_lineage(newer, downloads.settings))
         rejected = review.where(F.col("status") != "accepted")
         in_parallel(
             self.spark,
@@ -94,11 +97,16 @@ class FileLanding(StreamJob):
 
     def _downloads_of(self, batch: DataFrame) -> Downloads:
         """List the lines anew, as they arrive with their files, and let the scan skip old ones."""
-        extent = batch.agg(F.min("file_id"), F.max("file_id"), F.max("judged_at"))
-        lowest, highest, judged_at = extent.first()
+        span = F.max("file_id").cast("double") - F.min("file_id") + 1
+        width, judged_at = batch.agg(span / _ID_RANGES, F.max("judged_at")).first()
+        # Several narrow ranges, so that one late file doesn't open all the history in between.
+        ranges = batch.groupBy(F.floor(F.col("file_id") / (width or 1))).agg(
+            F.min("file_id").alias("lowest"), F.max("file_id").alias("highest")
+        )
+        wanted = [F.col("file_id").between(ids.lowest, ids.highest) for ids in ranges.collect()]
         lines = self.spark.read.schema(SCHEMAS["source_lines"]).parquet(self.lines_path)
         return Downloads(
             batch.distinct(),
-            lines.where(F.col("file_id").between(lowest, highest)),
+            lines.where(any_of([F.lit(False), *wanted])),
             replace(self.settings, now=(judged_at or self.settings.now).astimezone(timezone.utc)),
         )

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,9 +31,10 @@ class StreamJob(ABC):
         self.folder = folder
         self._tables: dict[str, Table] = {}
 
-    def table(self, name: str, *key: str) -> Table:
+    def table(self, name: str, *key: str, month: Column | None = None) -> Table:
         """Return one of the job's tables, looking up its latest receipt only the first time."""
-        return self._tables.setdefault(name, Table(self.spark, f"{self.folder}/{name}", key))
+        table = Table(self.spark, f"{self.folder}/{name}", key, month=month)
+        return self._tables.setdefault(name, table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Filter and project the stream, so that only what is needed is read from the files."""

@@ -25,7 +25,7 @@ class ObservationState(StreamJob):
     @property
     def state(self) -> Table:
         """Each month's last taken observation, stability and counters."""
-        return self.table("state", *FEED_MONTH)
+        return self.table("state", *FEED_MONTH, month=F.col("period"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Judge a batch, record what follows from the verdicts, and then advance the state."""
@@ -54,12 +54,17 @@ class ObservationState(StreamJob):
 class AlertDelivery(ObservationState):
     """Appends each distinct alert to ``delivered`` once, however often it is raised."""
 
+    @property
+    def delivered(self) -> Table:
+        """The alerts so far, laid out by the month that they are about."""
+        return self.table("delivered", month=F.col("period"))
+
     def record(self, verdicts: DataFrame, batch_id: int) -> None:
         """Deliver the batch's alerts that are new."""
         raised = events.revision_events(verdicts, self.settings.window)
         alerts = events.as_alerts(raised, "observation_id")
-        events.deliver_once(alerts, self.table("delivered"), batch_id)
+        events.deliver_once(alerts, self.delivered, batch_id, by=["event_id", "period"])
 
     def result(self) -> DataFrame:
         """Read the delivered alerts."""
-        return self.table("delivered").read()
+        return self.delivered.read()
