@@ -158,6 +158,30 @@ def test_the_monitor_remembers_between_runs_and_alerts_once(spark, tmp_path):
     assert run("at-once", history)[0] == after_failure
 
 
+def test_each_turn_of_readiness_is_an_alert_with_its_own_cause(spark, out):
+    history = [season(1, 4), season(2, 1), season(3, 0.5, claimed_sha256=""), season(4, 0)]
+    for known in (2, 3, 4, 4):
+        monitor = SourceMonitor(spark, DEFAULTS, out)
+        monitor.run(*file_tables(*history[:known]), priced_through_september())
+    turns = monitor.events.read().where(F.col("kind").startswith("month_read"))
+    assert values(turns, "observed_at", "kind", "first_source_id", "cause") == [
+        (ago(days=1), "month_ready_for_review", 2, ""),
+        (ago(days=0.5), "month_readiness_withdrawn", 3, "source_observation_failed"),
+        (ago(), "month_ready_for_review", 4, ""),
+    ]
+
+
+def test_price_revisions_are_delivered_once(spark, out):
+    pages = [page(1, "oil", ["3.00", "3.00"], retrieved_at=ago(days=3)), page(2, "oil", ["4.50"])]
+    for _ in range(2):
+        monitor = SourceMonitor(spark, DEFAULTS, out)
+        monitor.run(*file_tables(), trusted_pages(frame("price_pages", pages)))
+    assert values(monitor.events.read(), "period", "kind", "first_source_id", "cause") == [
+        (month("2026-01"), "accepted_price_revised", 2, "oil 3.0 to 4.5"),
+        (month("2026-02"), "accepted_price_missing", 2, "oil 3.0 to none"),
+    ]
+
+
 def test_only_verified_feeds_are_seeded(spark, out):
     files = [season(1, 4), season(2, 4, feed_id=2), season(3, 1, july_oil=11, feed_id=2)]
     seeds = SourceMonitor(spark, DEFAULTS, out).bootstrap(*file_tables(*files))

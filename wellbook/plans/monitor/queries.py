@@ -57,7 +57,8 @@ def monitor_alerts(
 ) -> DataFrame:
     """Bring the monitor up to date with the downloads, and list every alert that it has raised.
 
-    Rows are keyed by ``event_id``. The alert for a failed download has no month.
+    Rows are keyed by ``event_id``, and name their ``cause`` and the file or page that first showed
+    it. The alert for a failed download has no month, and that for a revised price no feed.
     """
     folder = out_dir or scratch_folder(spark, "monitor")
     source_monitor_run(spark, data_dir, settings, folder)

@@ -77,9 +77,11 @@ class SourceMonitor:
         self._take_in(source_files, source_lines)
         history = profiles.with_changes(profiles.with_vanished_months(self.profiles.read()))
         history = materialize(history)
-        states = materialize(self._judge(history, trusted_pages))
+        pages = materialize(trusted_pages)
+        states = materialize(self._judge(history, pages))
         # Events go first: they are found by comparing with the state that is about to be replaced.
-        events.deliver_once(events.as_alerts(self._events(history, states), "file_id"), self.events)
+        raised = stack([self._file_events(history), self._turns(states), self._price_events(pages)])
+        events.deliver_once(events.as_alerts(raised, "source_id", "cause", "run"), self.events)
         current = states.select(*_STATE_COLUMNS)
         self.state.upsert(current.subtract(self.state.read()) if self.state.exists else current)
         self._write_report(states)
@@ -97,9 +99,11 @@ class SourceMonitor:
         """Assess the pending months; trouble anywhere in a feed holds all of them back."""
         is_accepted = F.col("period") <= self.settings.window.cutoff
         is_faulty = (F.col("duplicate_rows") > 0) | (is_accepted & (F.col("row_count") == 0))
+        has_failed, download = ~F.col("status").isin(USABLE_STATUSES), F.struct(*DOWNLOAD_ORDER)
         last_tries = latest_downloads(self.downloads.read())
         outages = last_tries.groupBy("feed_id").agg(
-            F.bool_or(~F.col("status").isin(USABLE_STATUSES)).alias("has_outage")
+            F.bool_or(has_failed).alias("has_outage"),
+            F.coalesce(F.max(F.when(has_failed, download)), F.max(download)).alias("decisive"),
         )
         states = (
             _stability(history)
@@ -117,9 +121,10 @@ class SourceMonitor:
                 "status": F.when(is_accepted, ACCEPTED).otherwise(F.col("status")),
                 "reasons": F.when(is_accepted, "").otherwise(F.col("reasons")),
             }
-        ).select(*_STATE_COLUMNS, "file_id", "fingerprint")
+        ).select(*_STATE_COLUMNS, "decisive", "fingerprint")
 
-    def _events(self, history: DataFrame, states: DataFrame) -> DataFrame:
+    def _file_events(self, history: DataFrame) -> DataFrame:
+        """List new and revised months, faulty ones, and downloads that can't be used."""
         verdicts = {"first": F.isnull("previous"), "changed": F.col("changed")}
         looks = history.withColumn("verdict", first_label(verdicts, otherwise="confirmed"))
         unusable = self.downloads.read().where(~F.col("status").isin(USABLE_STATUSES))
@@ -127,19 +132,51 @@ class SourceMonitor:
             "feed_id",
             *DOWNLOAD_ORDER,
             F.lit("source_observation_failed").alias("kind"),
-            F.concat_ws(":", "anio", "status", "claimed_sha256").alias("after_fingerprint"),
+            F.col("claimed_sha256").alias("after_fingerprint"),
+            F.concat_ws(" ", "anio", "status").alias("reason"),
         )
-        from_files = stack([events.raise_events(looks, self.settings.window), failures])
+        raised = stack([events.raise_events(looks, self.settings.window), failures])
+        return raised.withColumnsRenamed(
+            {"file_id": "source_id", "downloaded_at": "observed_at", "reason": "cause"}
+        )
+
+    def _turns(self, states: DataFrame) -> DataFrame:
+        """List the months that became ready since the last run, or stopped being so.
 
+        A turn is stamped with the feed's failed download, or else its last one. If only time or
+        prices can have caused it, it has the run time. Its ``run`` is the state's next version, so
+        a month can turn again and again, while a resumed run repeats no alert.
+        """
         is_ready = F.col("status") == READY
         turned = states.where(is_ready)
         if self.state.exists:
-            were_ready = states.join(self.state.read().where(is_ready), FEED_MONTH, "left_semi")
-            turned = turned.unionByName(were_ready.where(F.col("status") == OBSERVING))
-        turned = turned.withColumns(
-            {"kind": readiness.readiness_kind(is_ready), "after_fingerprint": F.col("fingerprint")}
+            were_ready = self.state.read().where(is_ready)
+            withdrawn = states.where(F.col("status") == OBSERVING)
+            turned = turned.join(were_ready, FEED_MONTH, "left_anti").unionByName(
+                withdrawn.join(were_ready, FEED_MONTH, "left_semi")
+            )
+        from_files = ~F.forall(F.split("reasons", ","), lambda why: why.rlike("not_fresh|price"))
+        download = F.when(from_files, F.col("decisive"))
+        return turned.select(
+            *FEED_MONTH,
+            readiness.readiness_kind(is_ready).alias("kind"),
+            F.col("fingerprint").alias("after_fingerprint"),
+            F.col("reasons").alias("cause"),
+            download.file_id.alias("source_id"),
+            F.coalesce(download.downloaded_at, F.lit(self.settings.now)).alias("observed_at"),
+            F.lit(self.state.receipt.get("version", 0) + 1).alias("run"),
+        )
+
+    def _price_events(self, trusted_pages: DataFrame) -> DataFrame:
+        """List the accepted months whose quote changed or went missing; they concern all feeds."""
+        after = F.coalesce(F.col("price_after").cast("string"), F.lit("none"))
+        return events.price_revisions(trusted_pages, self.settings.window).select(
+            "period",
+            "kind",
+            F.concat_ws(" ", "product", "price_before", F.lit("to"), after).alias("cause"),
+            F.col("page_id").alias("source_id"),
+            F.col("retrieved_at").alias("observed_at"),
         )
-        return stack([from_files.withColumnRenamed("downloaded_at", "observed_at"), turned])
 
     def _write_report(self, states: DataFrame) -> None:
         report = {
