@@ -14,17 +14,25 @@ from pyspark.sql import functions as F
 from wellbook.fluids import FLUIDS
 from wellbook.functions.reshape import named
 from wellbook.operators.joins import stack
-from wellbook.plans.warehouse.facts import MEASURES, period_matches_key
+from wellbook.plans.warehouse.facts import FACT_KEY, MEASURES, period_matches_key
 
 
 def mark_shared_wells(fact: DataFrame, filings: DataFrame) -> DataFrame:
     """Add ``shared_well``, the well id where a well may have several facts in a period.
 
-    ``filings`` is the fact itself or any superset that is cheaper to scan.
+    Those are the strays, and the facts declared for a month that a stray falls in. Looking for the
+    latter by the fact's own key reuses the shuffle that resolved its amendments. ``filings`` is the
+    fact itself or any superset that is cheaper to scan.
     """
-    strays = filings.where(~period_matches_key()).select("well_id", "period").distinct()
-    marks = strays.withColumn("shared_well", F.col("well_id"))
-    return fact.join(marks, ["well_id", "period"], "left")
+    visited = filings.where(~period_matches_key()).select(
+        "well_id",
+        F.year("period").cast("bigint").alias("year"),
+        F.month("period").cast("bigint").alias("month"),
+        F.lit(True).alias("is_visited"),
+    )
+    shared_well = F.when(F.col("is_visited") | ~period_matches_key(), F.col("well_id"))
+    marked = fact.join(visited.distinct(), FACT_KEY, "left")
+    return marked.withColumn("shared_well", shared_well).drop("is_visited")
 
 
 def monthly_cells(fact: DataFrame, by: Sequence[str]) -> DataFrame:

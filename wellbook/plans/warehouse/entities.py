@@ -93,22 +93,24 @@ def entity_names(cells: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> Da
     return spellings.groupBy(*ENTITY).agg(latest_name("spelling", "until").alias("entity_name"))
 
 
-def entity_directory(grouped_cells: DataFrame) -> DataFrame:
-    """List every entity with its current name, grouping rule and the legal companies behind it."""
-    spellings = _spellings(
-        grouped_cells,
-        DIMENSIONS,
-        id_or_missing("company_id").alias("legal_id"),
-        F.coalesce("company_name", F.lit(MISSING_COMPANY_NAME)).alias("legal_name"),
-        F.col("rule_version"),
+def entity_directory(grouped_cells: DataFrame, listed: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """List every entity with its current name, grouping rule and the legal companies behind it.
+
+    The basin's list names every company, so leave it out of ``listed`` unless it is needed.
+    """
+    legal = F.struct(
+        id_or_missing("company_id").alias("id"),
+        F.coalesce("company_name", F.lit(MISSING_COMPANY_NAME)).alias("name"),
     )
-    legal_pairs = F.sort_array(F.collect_set(F.struct("legal_id", "legal_name")))
-    listed = F.transform(legal_pairs, lambda pair: F.concat_ws("=", pair.legal_id, pair.legal_name))
+    wanted = F.when(F.col("dimension").isin(*listed), legal).alias("legal")
+    spellings = _spellings(grouped_cells, DIMENSIONS, wanted, F.col("rule_version"))
+    pairs = F.sort_array(F.collect_set("legal"))
+    entries = F.transform(pairs, lambda pair: F.concat_ws("=", pair["id"], pair["name"]))
     return spellings.groupBy("dimension", "entity_id").agg(
         latest_name("spelling", "until").alias("entity_name"),
         F.max("until").alias("name_period"),
         F.max("rule_version").alias("rule_version"),
-        F.array_join(listed, "|").alias("legal_companies"),
+        F.array_join(entries, "|").alias("legal_companies"),
     )
 
 

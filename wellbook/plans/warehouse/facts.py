@@ -54,14 +54,15 @@ def period_matches_key() -> Column:
     return (F.year("period") == F.col("year")) & (F.month("period") == F.col("month"))
 
 
-def stage(declarations: DataFrame, scope: Scope, keep: Sequence[str] = ()) -> DataFrame:
+def stage(declarations: DataFrame, scope: Scope | None, keep: Sequence[str] = ()) -> DataFrame:
     """Keep the declarations that are in scope and have a key, under the fact's column names.
 
-    Scope comes before deduplication, so an out-of-scope amendment never hides an original.
+    Scope comes before deduplication, so an out-of-scope amendment never hides an original. Without
+    a ``scope``, all declarations that have a key are kept.
     """
     keyed = all_of(F.col(field).isNotNull() for field in SOURCE_KEY)
     period = F.coalesce(F.trunc("periodo", "month"), month_start(F.col("anio"), F.col("mes")))
-    return declarations.where(in_scope(scope) & keyed).select(
+    return declarations.where(in_scope(scope) & keyed if scope else keyed).select(
         *keep,
         *[F.col(field).alias(name) for name, field in _ATTRIBUTES.items()],
         *[finite_or_null(F.col(field)).alias(name) for name, field in _MEASURES.items()],

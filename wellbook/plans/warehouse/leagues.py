@@ -7,7 +7,7 @@ are found by a top-k that starts on the map side, and the rest are summed.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellbook.functions.numbers import or_zero, sort_key
+from wellbook.functions.numbers import or_zero
 from wellbook.functions.rules import holds
 from wellbook.operators.ordered import top_rows
 from wellbook.operators.timeline import Timeline
@@ -22,9 +22,6 @@ SHARE_COLUMNS = ["top5_share_pct", "yoy_top5_share_pct", "top5_share_yoy_pp"]
 REST_ID = "rest"
 REST_NAME = "Resto"
 
-# Changes in daily gas are small numbers, so they tie only when they agree to nine decimals.
-_DELTA_DECIMALS = 9
-
 
 def leaders(panel: DataFrame, count: int = TOP) -> DataFrame:
     """Keep the ``count`` largest entities of each league, with their ``volume_rank``."""
@@ -52,7 +49,7 @@ def concentration(top: DataFrame, basin: DataFrame) -> DataFrame:
 def mark_contributors(compared: DataFrame) -> DataFrame:
     """Add ``contribution_selected``: among the league's five largest yearly changes in rate."""
     delta = F.col("yoy_rate_delta")
-    order = [sort_key(F.abs(delta), _DELTA_DECIMALS).desc(), "entity_id"]
+    order = [F.abs(delta).desc(), "entity_id"]
     top = top_rows(compared.where(delta.isNotNull()), LEAGUE, order, TOP)
     # Five rows per fluid, dimension and month, kept because several readers need them.
     marks = materialize(top.select(*PANEL_KEY, F.lit(True).alias("contribution_selected")))
@@ -83,8 +80,7 @@ def contribution_bridge(compared: DataFrame, names: DataFrame) -> DataFrame:
         .agg(F.array_append(selected, rest_step).alias("steps"))
         .select(*LEAGUE, F.inline("steps"))
     )
-    signed = sort_key(F.col("rate_delta"), _DELTA_DECIMALS)
-    order = Window.partitionBy(*LEAGUE).orderBy("is_rest", signed.desc(), "entity_id")
+    order = Window.partitionBy(*LEAGUE).orderBy("is_rest", F.desc("rate_delta"), "entity_id")
     numbered = steps.withColumn("position", F.row_number().over(order))
     name = F.when(F.col("is_rest"), REST_NAME).otherwise(F.col("entity_name"))
     return numbered.join(names, ENTITY, "left").select(
