@@ -4,9 +4,10 @@ from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import accepting, declaration, frame, month, tables, values, write_tables
+from tests.support import accepting, ago, declaration, frame, month, tables, values, write_tables
 from wellbook.errors import CheckFailed
 from wellbook.plans.audit import baseline, queries, snapshots
 from wellbook.plans.warehouse.models import Models
@@ -51,6 +52,28 @@ def test_a_baseline_that_lost_a_correction_is_not_stored(spark, revision, out):
     assert not Table(spark, f"{out}/baseline").exists
 
 
+def test_a_baseline_with_spoilt_volumes_is_not_stored(spark, revision, out):
+    spoilt = replace(revision, rows=revision.rows.withColumn("volume", F.lit(0.0)))
+    with pytest.raises(CheckFailed):
+        baseline.store_corrected(spoilt, out)
+    assert not Table(spark, f"{out}/baseline").exists
+
+
+def test_wells_whose_volumes_cancel_out_move_in_the_stored_baseline_too(spark, out):
+    def snapshot(area):
+        pair = [declaration(n, prod_pet=5.0 * n, idareapermisoconcesion=area) for n in (1, -1)]
+        third = declaration(3, idareapermisoconcesion="A2")
+        return Models(tables(declarations=[*pair, third]), AUGUST)
+
+    before, after = snapshot("A1"), snapshot("A2")
+    transitions = snapshots.dimension_transitions(before.fact, after.fact)
+    returned = baseline.store_transferred(baseline.accepted_baseline(before), transitions, out)
+    stored = Table(spark, f"{out}/baseline").read().where("fluid = 'oil' and dimension = 'area'")
+    expected = [("A1", 0), ("A2", 2)]
+    assert values(returned.where("fluid = 'oil'"), "area_id", "producing_wells") == expected
+    assert values(stored, "entity_id", "producing_wells") == expected
+
+
 def test_a_transfer_creates_its_destination_and_conserves_the_total(spark, retained, out):
     restated = [
         declaration(1, prod_gas=5000.0, idareapermisoconcesion="A2"),
@@ -92,3 +115,54 @@ def test_a_merge_can_be_resumed_and_repeated(spark, tmp_path, out):
     assert queries.snapshot_merge(spark, data_dir, out_dir=out).isEmpty()
     merged = Table(spark, out).read()
     assert values(merged, "well_id", "oil_m3") == [(2, None), (3, 10.0), (4, 10.0)]
+
+
+def test_a_merge_that_fails_its_check_never_becomes_current(spark, tmp_path, out):
+    data_dir = write_tables(
+        tmp_path, prior_declarations=[declaration(1)], declarations=[declaration(2)]
+    )
+    upsert = Table.upsert
+
+    def forget_deletes(table, rows, delete_where, **others):
+        upsert(table, rows, **others)
+
+    with patch.object(Table, "upsert", forget_deletes), pytest.raises(CheckFailed):
+        queries.snapshot_merge(spark, data_dir, out_dir=out)
+    assert values(Table(spark, out).read(), "well_id") == [1]
+
+
+def test_only_wells_declared_on_both_sides_count_as_reclassified(spark, tmp_path):
+    prior = [declaration(1, period, formacion=None) for period in ("2026-07", "2026-08")]
+    prior += [declaration(2, prod_gas=None), declaration(3)]
+    prior += [declaration(5, "2026-09", formacion="")]
+    current = [declaration(1, "2026-07"), *[declaration(1, prod_pet=None, prod_gas=500.0)] * 2]
+    current += [declaration(2, formacion="x", rectificado="t"), declaration(2, formacion="y")]
+    current += [declaration(3), declaration(3, formacion="x", rectificado="t")]
+    current += [declaration(4), declaration(5, "2026-09")]
+    corrections = [(n, 1, "C1", "A1", month("2026-07"), 1.0) for n in (1, 2)]
+    data_dir = write_tables(
+        tmp_path, prior_declarations=prior, declarations=current, reviewed_corrections=corrections
+    )
+    assert values(queries.scope_reclassifications(spark, data_dir)) == [
+        (1, 2026, "entered", None, "NO CONVENCIONAL", 2, approx(62.8981077), 1.5, 1, 1),
+        (2, 2026, "left", "x", "NO CONVENCIONAL", 1, approx(-62.8981077), 0.0, 0, 0),
+    ]
+
+
+def test_parity_tells_changed_figures_from_noise_and_new_load_times(spark, tmp_path):
+    revised = {"prod_pet": 10.0 + 1e-9, "prod_gas": 3000.0, "_sdc_batched_at": ago(hours=1)}
+    data_dir = write_tables(
+        tmp_path,
+        prior_declarations=[declaration(1, _sdc_batched_at=None)],
+        declarations=[declaration(1, idareapermisoconcesion="A2", empresa="New", **revised)],
+        reference_prices=[],
+        company_groups=[],
+    )
+    report = {row[:3]: row[3:] for row in values(queries.release_parity(spark, data_dir, AUGUST))}
+    assert len(report) == 2 * 3 * 45
+    assert report["oil", "basin", "volume"] == (1, 0, 0, 0, 0, None, "same")
+    assert report["gas", "basin", "volume"] == (1, 0, 0, 1, 0, 2.0, "differs")
+    assert report["gas", "basin", "value_usd"] == (1, 0, 0, 0, 0, None, "same")
+    assert report["gas", "basin", "source_loaded_at"] == (1, 0, 0, 1, 1, None, "same")
+    assert report["oil", "company", "entity_name"] == (1, 0, 0, 1, 0, None, "differs")
+    assert report["oil", "area", "volume"] == (0, 1, 1, 0, 0, None, "differs")

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.plans.audit import baseline, snapshots
+from wellbook.plans.audit.parity import compare_releases
+from wellbook.plans.audit.reclassifications import reclassified_wells
+from wellbook.plans.warehouse.dashboard import dashboard_month
 from wellbook.plans.warehouse.entities import AREA
 from wellbook.plans.warehouse.facts import FACT_KEY
 from wellbook.plans.warehouse.models import Models
@@ -82,6 +85,35 @@ def anchor_reconcile(
     return baseline.reconcile_anchors(accepted, current)
 
 
+def release_parity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Compare every field of the previous release with the new one, and store the report.
+
+    The previous release is the retained snapshot's mart, for the months that it covers. Rows are
+    keyed by fluid, dimension and field, and say how many figures changed and by how much at most.
+    """
+    models = Models(Tables(spark, data_dir), settings)
+    old, new = in_parallel(
+        spark, lambda: dashboard_month(models.prior), lambda: dashboard_month(models)
+    )
+    report = compare_releases(baseline.in_covered_months(old, models.prior), new)
+    return Table(spark, out_dir or scratch_folder(spark, "parity")).replace(report)
+
+
+def scope_reclassifications(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the wells that were reclassified into or out of scope, with the volume gained or lost.
+
+    Rows are keyed by well, year, direction and the classification that it has when out of scope.
+    Months that no reviewed correction explains yet are the reviewers' work list.
+    """
+    tables = Tables(spark, data_dir)
+    sides = tables["prior_declarations"], tables["declarations"]
+    return reclassified_wells(*sides, tables["reviewed_corrections"], settings)
+
+
 def correction_review(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

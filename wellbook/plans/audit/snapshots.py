@@ -27,14 +27,19 @@ _VOLUMES = [fluid.native_column for fluid in FLUIDS]
 _ACTIONS = {"added": "insert", "removed": "delete", "modified": "update"}
 
 
-def snapshot_diff(before: DataFrame, after: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Count well-months by how their volumes changed, and how many a correction accounts for."""
-    corrected = corrections.select(
+def explained_keys(corrections: DataFrame) -> DataFrame:
+    """List the well-months that a reviewed correction is about, marked ``is_explained``."""
+    return corrections.select(
         "well_id",
         F.year("periodo").cast("bigint").alias("year"),
         F.month("periodo").cast("bigint").alias("month"),
         F.lit(True).alias("is_explained"),
     ).distinct()
+
+
+def snapshot_diff(before: DataFrame, after: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Count well-months by how their volumes changed, and how many a correction accounts for."""
+    corrected = explained_keys(corrections)
     keys = keyed_diff(before, after, FACT_KEY, _VOLUMES).join(corrected, FACT_KEY, "left")
     return keys.groupBy("year", "month", "classification").agg(
         F.count("*").alias("row_count"), F.count("is_explained").alias("explained_rows")
@@ -108,7 +113,10 @@ def merge_snapshot(table: Table, fact: DataFrame) -> DataFrame:
     """Bring a stored fact up to ``fact`` by writing only what changed; return the change log."""
     target = materialize(fact.select(*FACT_KEY, *STORED_VALUES))
     changes = materialize(change_log(table.read(), target))
-    table.upsert(changes, delete_where=F.col("action") == "delete")
-    left_over = change_log(table.read(), target).count()
-    require(left_over == 0, f"{left_over} well-months still differ after the merge")
+
+    def verify(merged: DataFrame) -> None:
+        left_over = change_log(merged, target).count()
+        require(left_over == 0, f"{left_over} well-months would still differ after the merge")
+
+    table.upsert(changes, delete_where=F.col("action") == "delete", verify=verify)
     return changes
