@@ -1,11 +1,15 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from tests.support import options, values
 from wellbook.catalog import QUERIES
 from wellbook.plans.ingest.review import Downloads
+from wellbook.plans.release import queries as release_queries
+from wellbook.plans.warehouse.cells import mark_shared_wells
 from wellbook.plans.warehouse.models import Models
 from wellbook.settings import DEFAULTS
 from wellbook.sources.tables import Tables
@@ -67,3 +71,21 @@ def test_filters_do_not_make_documents_be_parsed_again(
     spark, sample_dir, plan_of, name, parser, calls
 ):
     assert plan_of(QUERIES[name](spark, sample_dir)).count(parser) == calls
+
+
+def test_cells_shuffle_the_fact_once_even_if_nothing_is_broadcast(spark, sample_dir, plan_of):
+    models = Models(Tables(spark, sample_dir))
+    with options({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(mark_shared_wells(models.fact, models.staged))
+    assert len(re.findall(r"\) Exchange\nInput .*oil_m3", plan)) == 1
+
+
+def test_ranks_carry_no_provenance_and_a_release_lists_only_companies(spark, sample_dir, out):
+    with (
+        patch.object(Models, "with_ranks", autospec=True, side_effect=Models.with_ranks) as rank,
+        patch.object(release_queries, "export_release") as export,
+    ):
+        release_queries.release_export(spark, sample_dir, out_dir=out)
+    assert not {"legal_companies", "entity_name"} & set(rank.call_args.args[1].columns)
+    listed = export.call_args.args[0].where("legal_companies != ''")
+    assert set(values(listed, "dimension")) == {"company"}

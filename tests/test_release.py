@@ -1,6 +1,7 @@
 """Releases, shards and the phases of a run."""
 
 import gzip
+import hashlib
 import json
 import shutil
 from dataclasses import replace
@@ -13,17 +14,24 @@ from pyspark.sql import functions as F
 from tests.support import (
     accepting,
     ago,
+    box,
     download,
     download_tables,
+    feature,
     frame,
+    layer,
     page,
     record,
     tables,
     values,
+    write_tables,
 )
 from wellbook.errors import CheckFailed
+from wellbook.plans.ingest.price_snapshot import load_prices
+from wellbook.plans.quality.publication import is_unfit_for_export
 from wellbook.plans.release import candidate, export, shards
 from wellbook.plans.release.candidate import PHASES, CandidateRun
+from wellbook.plans.release.queries import release_bundle
 from wellbook.storage.table import Table
 
 SUMMER = accepting("2026-07", "2026-08")
@@ -54,12 +62,17 @@ def mart(spark, finished):
     return Table(spark, f"{finished.folder}/warehouse/dashboard_month").read()
 
 
+@pytest.fixture
+def prices(spark, finished):
+    return Table(spark, f"{finished.folder}/raw/reference_prices").read()
+
+
 def test_the_phases_give_the_same_release_together_as_apart(finished, out):
     together = CandidateRun(inputs(), SUMMER, out)
     together.run()
     figures = ["position", "fluid", "period", "entity_id", "volume", "value_usd", "volume_rank"]
     assert values(together.release.rows(), *figures) == values(finished.release.rows(), *figures)
-    assert [entry["status"] for entry in together.report()] == ["passed"] * 8
+    assert [entry["status"] for entry in together.report()] == ["passed"] * 9
 
 
 def test_a_sound_release_passes_but_is_not_approved(finished):
@@ -98,9 +111,8 @@ def test_a_spoilt_shard_is_noticed(spark, finished, column):
         shards.require_complete(described.toArrow().to_pylist(), finished.release.manifest["rows"])
 
 
-def test_faulty_rows_are_exported_and_fail_the_candidate(mart, out):
+def test_faulty_rows_are_exported_and_fail_the_candidate(mart, prices, out):
     negated = F.when(F.col("entity_id") == "A2", -F.col("volume")).otherwise(F.col("volume"))
-    prices = frame("reference_prices", [])
     release = export.export_release(mart.withColumn("volume", negated), prices, SUMMER, out)
     assert release.manifest["status"] == "failing"
     assert release.manifest["findings"]["publication_errors"] == 4
@@ -110,8 +122,8 @@ def test_faulty_rows_are_exported_and_fail_the_candidate(mart, out):
         export.export_release(mart, prices, SUMMER, out)
 
 
-def test_a_candidate_may_add_to_released_history_but_not_change_it(mart, tmp_path):
-    july, prices = mart.where("period = '2026-07-01'"), frame("reference_prices", [])
+def test_a_candidate_may_add_to_released_history_but_not_change_it(mart, prices, tmp_path):
+    july = mart.where("period = '2026-07-01'")
     restated = july.where("entity_id = 'A2'").withColumn("producing_wells", F.lit(5))
     for name, baseline, changes in (("same", july, 0), ("other", restated, 2)):
         release = export.export_release(mart, prices, SUMMER, str(tmp_path / name), baseline)
@@ -119,6 +131,64 @@ def test_a_candidate_may_add_to_released_history_but_not_change_it(mart, tmp_pat
         assert release.manifest["status"] == ("failing" if changes else "passing")
 
 
+def test_a_mart_that_contradicts_its_price_series_is_failing(mart, prices, out):
+    manifest = export.export_release(mart, prices.replace(80.0, 99.0), SUMMER, out).manifest
+    assert (manifest["status"], manifest["findings"]["unbound_prices"]) == ("failing", 18)
+
+
+@pytest.mark.parametrize(
+    "column, wrong", [("volume_unit", "m3"), ("valuation_method", "guess"), ("rate", float("nan"))]
+)
+def test_a_wrong_unit_method_or_number_is_unfit_for_export(mart, column, wrong):
+    assert mart.where(is_unfit_for_export()).isEmpty()
+    assert mart.withColumn(column, F.lit(wrong)).where(is_unfit_for_export()).count() == 36
+
+
+def test_an_altered_price_table_stops_the_run(out):
+    def load_and_alter(spark, folder, table, settings):
+        table.replace(load_prices(spark, folder, table, settings).where("month(periodo) > 1"))
+
+    run = CandidateRun(inputs(), SUMMER, out)
+    with patch.object(candidate, "load_prices", load_and_alter):
+        with pytest.raises(CheckFailed, match="2 price series"):
+            run.run()
+    assert run.report()[-1]["stage"] == "check_lineage"
+
+
+def test_a_bundle_names_its_inputs_and_its_failed_tests_and_notices_damage(spark, tmp_path, out):
+    square = [box(0, 0, 1, 1)]
+    drawn = layer(1, feature("A1", "", square), feature("A1", "", square), feature("?", "", square))
+    conflicting = [record(1, empresa="One"), record(2, empresa="Uno"), record(3, formacion="")]
+    files = [download(1, conflicting), download(2, ["x"], feed_id=2)]
+    pages = [page(1, "oil", ["80.00"] * 9), page(2, "gas", ["2.00"] * 6 + ["NA", "2.00"])]
+    rest = {"price_pages": pages, "map_layers": [drawn, layer(2)], "company_groups": []}
+    data_dir = write_tables(tmp_path, **download_tables(*files), **rest)
+
+    listed = release_bundle(spark, data_dir, SUMMER, out)
+    assert values(listed, "kind", "input_id", "retrieved_at", "item_count", "used_count") == [
+        ("map_layer", 1, ago(hours=12), 3, 2),
+        ("price_page", 1, ago(hours=1), 8, 2),
+        ("price_page", 2, ago(hours=1), 7, 1),
+        ("source_file", 1, ago(hours=1), 3, 2),
+    ]
+    texts = [drawn["geojson"], *(each["html"] for each in pages)]
+    hashes = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+    assert values(listed, "sha256") == sorted([*hashes, files[0]["claimed_sha256"]])
+
+    bundle = export.Release(spark, out)
+    assert values(bundle.asset("map"), "id") == ["A1"]
+    cited = bundle.asset("prices").select(F.inline("source.pages"))
+    assert values(cited, "source_sha256") == sorted(hashes[1:])
+    findings = bundle.manifest["findings"]
+    assert (findings["failed_raw_months"], findings["failed_model_tests"]) == (0, 2)
+    assert bundle.manifest["status"] == "failing"
+    with pytest.raises(FileExistsError):
+        release_bundle(spark, data_dir, SUMMER, out)
+    Path(out, "groups", "added.json").write_text("{}")
+    with pytest.raises(CheckFailed, match="groups was altered"):
+        bundle.verify()
+
+
 def test_a_strict_run_stops_at_failed_model_tests(out):
     run = CandidateRun(inputs(), accepting("2026-06", "2026-08"), out, strict=True)
     with pytest.raises(CheckFailed, match="model tests"):

@@ -80,7 +80,8 @@ def _run_query(args: argparse.Namespace) -> int:
 def _run_phases(args: argparse.Namespace) -> int:
     settings, tables = _settings(args), Tables(_session(args), args.data)
     baseline = Table(tables.spark, args.baseline).read() if args.baseline else None
-    run = CandidateRun(tables, settings, args.out, strict=args.strict, baseline=baseline)
+    options = {"strict": args.strict, "baseline": baseline, "with_map": args.map}
+    run = CandidateRun(tables, settings, args.out, **options)
     run.run(args.phase)
     for entry in run.report():
         print(f"{entry['phase']:10}{entry['stage']:20}{entry['status']}")
@@ -155,7 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("phase", choices=[*PHASES, ALL])
     run.add_argument("--data", required=True, help="folder of input tables")
     run.add_argument("--out", required=True, help="the run's folder; new for 'prepare' and 'all'")
-    run.add_argument("--strict", action="store_true", help="test the models; stop if they fail")
+    run.add_argument("--strict", action="store_true", help="stop at a failed gate or model test")
+    run.add_argument("--map", action="store_true", help="add the map of the areas to the release")
     run.add_argument("--baseline", help="stored mart or revised baseline that must not change")
 
     stream = commands.add_parser("stream", parents=[shared], help="start or resume a stream")

@@ -1,12 +1,14 @@
 """The quality gates and reconciliations, run on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellbook.operators.joins import labelled, stack
 from wellbook.plans.quality import anomalies, model_tests, raw_gates, reconcile, timeliness
 from wellbook.plans.quality.gated_run import run_gated_transform
 from wellbook.plans.quality.publication import publication_errors
 from wellbook.plans.warehouse import facts, rollups, valuation
+from wellbook.plans.warehouse.dashboard import dashboard_month
 from wellbook.plans.warehouse.entities import AREA, BASIN, COMPANY
 from wellbook.plans.warehouse.models import Models
 from wellbook.session import in_parallel
@@ -58,14 +60,7 @@ def source_freshness(
     By default a source warns after five days and fails after seven.
     """
     tables = Tables(spark, data_dir)
-    watched = {
-        "declarations": ("load_id", "_sdc_batched_at"),
-        "reference_prices": ("product", "retrieved_at"),
-    }
-    return stack(
-        timeliness.freshness(tables[name], name, key, time, settings)
-        for name, (key, time) in watched.items()
-    )
+    return timeliness.source_ages(tables["declarations"], tables["reference_prices"], settings)
 
 
 def release_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -152,9 +147,9 @@ def publication_contract(
 ) -> DataFrame:
     """List the rows of the dashboard mart that must not be published, with the reason.
 
-    Every figure that is checked comes from the panel, so the rest of the mart isn't built.
+    The finished mart is checked, so a join that repeats or spoils its rows shows up too.
     """
-    return publication_errors(Models(Tables(spark, data_dir), settings, named=False).panel)
+    return publication_errors(dashboard_month(Models(Tables(spark, data_dir), settings)))
 
 
 def rollup_reconcile(
@@ -216,5 +211,6 @@ def price_binding(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
     Every fluid and accepted month gets a row. Only a missing price at the cutoff blocks a release.
     """
-    basin = Models(Tables(spark, data_dir), settings, [BASIN])
-    return reconcile.bind_prices(basin.price_context, basin.quotes, settings.window)
+    models = Models(Tables(spark, data_dir), settings)
+    totals = dashboard_month(models).where(F.col("dimension") == BASIN)
+    return reconcile.bind_prices(totals, models.quotes, settings.window)

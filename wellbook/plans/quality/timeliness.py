@@ -9,6 +9,12 @@ from wellbook.plans.warehouse.entities import MISSING_ID
 from wellbook.settings import Settings, month_number
 
 
+def source_ages(declarations: DataFrame, prices: DataFrame, settings: Settings) -> DataFrame:
+    """Judge the :func:`freshness` of each raw load and each price series."""
+    loads = freshness(declarations, "declarations", "load_id", "_sdc_batched_at", settings)
+    return loads.union(freshness(prices, "reference_prices", "product", "retrieved_at", settings))
+
+
 def freshness(rows: DataFrame, source: str, key: str, time: str, settings: Settings) -> DataFrame:
     """Judge the newest and the oldest row per key, so that a new batch can't hide a stale row."""
 

@@ -2,8 +2,8 @@
 
 =========  ======================================================================
 prepare    review files and pages; write ``landing/`` and ``price_snapshot/``
-load       replace the tables in ``raw/``; check their counts and lineage
-transform  build the models in ``warehouse/``
+load       replace the tables in ``raw/``; check their lineage; run the gates
+transform  build and test the models in ``warehouse/``
 export     write ``release/`` and ``delivery/``
 =========  ======================================================================
 
@@ -13,26 +13,42 @@ keeps the run time of the first, and refuses a run that has gone stale since.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.errors import require
+from wellbook.operators.checks import count_by
 from wellbook.operators.digests import stored_digest
+from wellbook.operators.joins import stack
 from wellbook.plans.ingest.landing import Landing, land_history, load_raw_table
-from wellbook.plans.ingest.price_snapshot import load_prices, prepare_prices, price_snapshot
+from wellbook.plans.ingest.price_snapshot import (
+    lineage_of,
+    load_prices,
+    prepare_prices,
+    price_snapshot,
+    snapshot_pages,
+)
 from wellbook.plans.ingest.review import Downloads
-from wellbook.plans.quality.raw_gates import lineage_check
+from wellbook.plans.maps.area_map import AreaMap
+from wellbook.plans.quality.raw_gates import history_gate, lineage_check
+from wellbook.plans.quality.timeliness import source_ages
+from wellbook.plans.release import provenance
 from wellbook.plans.release.export import Release, export_release
 from wellbook.plans.release.shards import deliver
-from wellbook.plans.warehouse.build import build_warehouse, write_models
+from wellbook.plans.warehouse.build import build_warehouse
+from wellbook.plans.warehouse.entities import AREA
+from wellbook.session import in_parallel
 from wellbook.settings import Settings
+from wellbook.sources.geojson import read_features
 from wellbook.sources.price_html import read_pages
 from wellbook.sources.tables import Tables
 from wellbook.storage import files
+from wellbook.storage.scratch import materialize
 from wellbook.storage.table import Table
 
 _log = logging.getLogger(__name__)
@@ -47,13 +63,20 @@ _HANDED_ON = {
     "transform": ["warehouse/dashboard_month"],
     "export": ["delivery"],
 }
+# The findings that a release takes over, and the reports whose failures they count.
+_REPORTS = {
+    "failed_raw_months": "gates/raw_history",
+    "stale_sources": "gates/freshness",
+    "failed_model_tests": "warehouse/test_results",
+}
 
 
 class CandidateRun:
     """One run in a folder of its own.
 
-    A ``strict`` run also tests the models and stops if they fail. Given the accepted ``baseline``,
-    the candidate is failing if it changes any figure of it.
+    A failed gate or model test marks the candidate as failing, and stops a ``strict`` run. Given
+    the accepted ``baseline``, the candidate is also failing if it changes any figure of it. A run
+    ``with_map`` adds the map of the release's areas.
     """
 
     def __init__(
@@ -64,6 +87,7 @@ class CandidateRun:
         *,
         strict: bool = False,
         baseline: DataFrame | None = None,
+        with_map: bool = False,
     ) -> None:
         self.spark = tables.spark
         self.tables = tables
@@ -71,6 +95,7 @@ class CandidateRun:
         self.folder = folder
         self.strict = strict
         self.baseline = baseline
+        self.with_map = with_map
 
     @property
     def release(self) -> Release:
@@ -121,37 +146,64 @@ class CandidateRun:
         return table.receipt["verified"]
 
     def check_lineage(self) -> dict:
-        """Require every loaded file to have its manifest's row count, hash and times."""
-        loaded, manifest = (
-            self._table(name).read().withColumnRenamed("file_id", "load_id")
-            for name in ("raw/declarations", "landing/manifest")
+        """Require each loaded file and price series to have its manifest's rows and lineage."""
+        loads = lineage_check(*self._loads()).where(F.col("status") == "fail")
+        prices = self._table("raw/reference_prices").read()
+        # A run may go on without any prices, but not with other prices than it prepared.
+        series = lineage_of(prices, f"{self.folder}/price_snapshot", self.settings).where(
+            "status = 'fail' and (row_count > 0 or expected_rows is not null)"
         )
-        failed = lineage_check(loaded, manifest).where(F.col("status") == "fail").count()
-        require(failed == 0, f"{failed} loaded files differ from their manifest")
+        bad_loads, bad_series = in_parallel(self.spark, loads.count, series.count)
+        require(bad_loads == 0, f"{bad_loads} loaded files differ from their manifest")
+        require(bad_series == 0, f"{bad_series} price series differ from their manifest")
         return Landing(self.spark, f"{self.folder}/landing").summary()
 
+    def run_gates(self) -> dict:
+        """Check each loaded month and the age of each source, and store both reports."""
+        loaded, manifest = self._loads()
+        ages = source_ages(loaded, self._table("raw/reference_prices").read(), self.settings)
+        reports = {
+            "failed_raw_months": history_gate(loaded, manifest, self.settings),
+            "stale_sources": ages.withColumn("status", F.col("oldest_status")),
+        }
+
+        def store(finding: str) -> None:
+            failures = partial(count_by, column="status", values=["fail"])
+            self._table(_REPORTS[finding]).replace(reports[finding], verify=failures)
+
+        in_parallel(self.spark, *[partial(store, finding) for finding in reports])
+        findings = self._findings(reports)
+        is_stopped = self.strict and any(findings.values())
+        require(not is_stopped, f"gates failed; see {self.folder}/gates")
+        return findings
+
     def build_models(self) -> dict:
-        """Build the warehouse. Where feeds tie on a well-month, the greatest feed id wins."""
+        """Build and test the warehouse. Where feeds tie on a well-month, the greatest id wins."""
         declarations = self._table("raw/declarations").read()
         loaded = self.tables.replacing(
             declarations=declarations.withColumn("row_id", F.col("feed_id")),
             reference_prices=self._table("raw/reference_prices").read(),
         )
         folder = f"{self.folder}/warehouse"
-        if self.strict:
-            build = build_warehouse(loaded, self.settings, folder)
-            require(build.accepted, f"model tests failed; see {folder}/test_results")
-        else:
-            write_models(loaded, self.settings, folder)
+        build = build_warehouse(loaded, self.settings, folder)
+        require(build.accepted or not self.strict, f"model tests failed; see {folder}/test_results")
         mart = self._table("warehouse/dashboard_month").receipt["verified"]
-        return {"tested": self.strict, "mart_rows": mart["row_count"]}
+        return {"mart_rows": mart["row_count"], **self._findings(["failed_model_tests"])}
 
     def write_release(self) -> dict:
         """Export the mart, unless an attempt that failed later has done so already."""
         if not files.exists(self.spark, self.release.folder):
             mart = self._table("warehouse/dashboard_month").read()
             prices = self._table("raw/reference_prices").read()
-            export_release(mart, prices, self.settings, self.release.folder, self.baseline)
+            export_release(
+                mart,
+                prices,
+                self.settings,
+                self.release.folder,
+                self.baseline,
+                assets=self._assets(mart, prices),
+                earlier_findings=self._findings(_REPORTS),
+            )
         manifest = self.release.manifest
         return {name: manifest[name] for name in ("status", "rows", "findings", "sha256")}
 
@@ -162,10 +214,43 @@ class CandidateRun:
             deliver(self.release, folder)
         return files.read_json(self.spark, f"{folder}/manifest.json")
 
+    def _loads(self) -> list[DataFrame]:
+        """Read the raw table and its manifest, with each file as one load."""
+        tables = map(self._table, ("raw/declarations", "landing/manifest"))
+        return [table.read().withColumnRenamed("file_id", "load_id") for table in tables]
+
+    def _findings(self, names: Iterable[str]) -> dict[str, int]:
+        return {name: self._table(_REPORTS[name]).receipt["verified"]["fail"] for name in names}
+
+    def _assets(self, mart: DataFrame, prices: DataFrame) -> dict[str, DataFrame]:
+        """List what a release carries besides figures: its inputs, group rules and map."""
+        manifest, pages, fact, groups = (
+            self._table(name).read()
+            for name in (
+                "landing/manifest",
+                "page_review",
+                "warehouse/well_month_fact",
+                "warehouse/company_groups",
+            )
+        )
+        chosen = snapshot_pages(pages.where(F.col("status") == "ok"), self.settings)
+        inputs = [
+            provenance.landed_files(manifest, self.tables["source_files"], fact),
+            provenance.loaded_pages(chosen, prices, self.settings.window),
+        ]
+        assets = {"groups": groups}
+        if self.with_map:
+            layers, cutoff = self.tables["map_layers"], self.settings.window.cutoff
+            areas = mart.where((F.col("dimension") == AREA) & (F.col("period") == cutoff))
+            area_map = AreaMap(areas, materialize(read_features(layers, self.settings.region)))
+            inputs.append(provenance.drawn_sheets(layers, area_map))
+            assets["map"] = area_map.geojson()
+        return {**assets, "inputs": stack(inputs)}
+
     def _stages(self, phase: str) -> list[Callable[[], dict]]:
         return {
             "prepare": [self.land_files, self.snapshot_prices],
-            "load": [self.load_declarations, self.load_quotes, self.check_lineage],
+            "load": [self.load_declarations, self.load_quotes, self.check_lineage, self.run_gates],
             "transform": [self.build_models],
             "export": [self.write_release, self.write_shards],
         }[phase]

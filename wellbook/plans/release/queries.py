@@ -1,16 +1,21 @@
 """The release jobs, run on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wellbook.errors import require
 from wellbook.plans.release.candidate import CandidateRun
 from wellbook.plans.release.export import Release, export_release
 from wellbook.plans.release.price_series import price_documents, unnest_documents
+from wellbook.plans.release.provenance import INPUT_COLUMNS
 from wellbook.plans.release.shards import deliver
 from wellbook.plans.warehouse.dashboard import dashboard_month
+from wellbook.plans.warehouse.entities import COMPANY
 from wellbook.plans.warehouse.models import Models
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.sources.formats import write_json_lines
 from wellbook.sources.tables import Tables
+from wellbook.storage import files
 from wellbook.storage.scratch import scratch_folder
 
 _RELEASE_COLUMNS = """
@@ -67,14 +72,36 @@ def candidate_run(
     """Run every phase from downloads to sharded release, and return the release's main figures.
 
     ``out_dir`` must be new. Rejected files and pages contribute nothing, and without prices the USD
-    figures are null. To run the phases apart, or to stop on failed model tests, use
-    :class:`CandidateRun`.
+    figures are null. Failed gates and model tests mark the release as failing. To stop on them, or
+    to run the phases apart, use :class:`CandidateRun`.
     """
     run = CandidateRun(Tables(spark, data_dir), settings, out_dir or scratch_folder(spark, "run"))
     run.run()
     return run.release.as_panel().select(*_CANDIDATE_COLUMNS)
 
 
+def release_bundle(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Package a release with its prices, group rules and map, and list every input behind it.
+
+    Each landed file, loaded price page and drawn map sheet gets a row with its hash and how much of
+    it was used. ``out_dir`` must be new, and appears only if all assets read back as written and
+    every shown price is its quote.
+    """
+    folder = out_dir or scratch_folder(spark, "bundle")
+    files.refuse_existing(spark, folder)
+    run = CandidateRun(Tables(spark, data_dir), settings, files.draft_of(folder), with_map=True)
+    run.run()
+    run.release.verify()
+    unbound = run.release.manifest["findings"]["unbound_prices"]
+    require(unbound == 0, f"{unbound} rows show another price than their quote")
+    files.publish(spark, run.release.folder, folder)
+    bundle = Release(spark, folder)
+    digest = F.lit(bundle.manifest["bundle_sha256"]).alias("bundle_sha256")
+    return bundle.asset("inputs").select(*INPUT_COLUMNS, digest)
+
+
 def _export(tables: Tables, settings: Settings, folder: str) -> Release:
-    mart = dashboard_month(Models(tables, settings))
+    mart = dashboard_month(Models(tables, settings), listed=[COMPANY])
     return export_release(mart, tables["reference_prices"], settings, folder)
