@@ -38,7 +38,7 @@ def expected_tokens(mixture):
 def test_posteriors_worked_out_by_hand(model):
     rows = [(1, "def"), (1, "def"), (2, "def tale\ndef  def"), (3, "new"), (4, None), (None, "")]
     members = by_id(domain_memberships(documents(rows), model))
-    assert members[1].posteriors == members[2].posteriors == pytest.approx([3.1 / 4.2, 1.1 / 4.2])
+    assert all(members[doc].posteriors == pytest.approx([3.1 / 4.2, 1.1 / 4.2]) for doc in (1, 2))
     assert all(members[doc].posteriors == [0.5, 0.5] for doc in (3, 4, None))
     assert [members[doc][2:4] for doc in (1, 2, 3, 4)] == [(2, 1), (1, 4), (1, 1), (1, 0)]
 
