@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.llm.corpus import id_and_text, join_decisions, stored, text_version, whole_text
-from wellbook.sources.tables import spread
 
 _SMOOTHING = 0.1
 
@@ -80,7 +79,7 @@ def domain_memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     divided by the root of their number. A text without known words has the priors.
     """
     words = (
-        spread(id_and_text(docs))
+        id_and_text(docs)
         .withColumn("version", text_version())
         .select("doc_id", "version", F.posexplode_outer(_words()).alias("place", "word"))
         .withColumn("bucket", F.when(F.col("word").isNotNull(), _bucket(model.buckets)))

@@ -77,9 +77,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document the rate and the copies that bring the corpus to its target mixture."""
-    docs = read_table(spark, data_dir, "documents")
-    return stages.target_mixture(spark, docs, data_dir).rates.drop("version")
+    """Give each document its likeliest domain, and the rate and copies that meet the targets."""
+    mixture = stages.target_mixture(spark, read_table(spark, data_dir, "documents"), data_dir)
+    posterior = F.array_max(F.map_values("posteriors"))
+    likeliest = F.map_keys(F.map_filter("posteriors", lambda _, share: share == posterior))
+    best = [F.get(likeliest, 0).alias("domain"), posterior.alias("posterior")]
+    return mixture.rates.select("doc_id", "n_tokens", *best, "rate", "copies")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
