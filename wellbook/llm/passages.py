@@ -302,18 +302,22 @@ class _Dealer:
     crowded: Broadcast
 
     def spans(self, texts: DataFrame, wave: int) -> DataFrame:
-        """Cut, deal and compare the passages of one wave."""
+        """Cut, deal and compare the passages of one wave.
+
+        What a task settles itself and what it passes on depends on the order of its rows. They are
+        sorted, so that a task which is repeated after a loss sends just what it sent before.
+        """
         widths = [1]
         while widths[0] * self.routing.fan_out < self.buckets:
             widths.insert(0, widths[0] * self.routing.fan_out)
         tasks = max(shuffle_partitions(texts.sparkSession), self.buckets // 32)
 
         def shuffled(packs: DataFrame) -> DataFrame:
-            # A total order makes a retried task form the same blocks, and so the same routes.
             dealt = packs.repartition(tasks, "route", "salt")
             return dealt.sortWithinPartitions("route", "salt", "pack")
 
-        packs = texts.mapInArrow(lambda rows: self._start(rows, wave, widths[0]), _PACKS)
+        in_order = texts.sortWithinPartitions("doc_id", "version")
+        packs = in_order.mapInArrow(lambda rows: self._start(rows, wave, widths[0]), _PACKS)
         for width in widths[1:]:
             packs = shuffled(packs).mapInArrow(lambda rows, w=width: self._relay(rows, w), _PACKS)
         return shuffled(packs).mapInArrow(lambda rows: self._finish(rows), _SPANS)
