@@ -5,12 +5,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.support import CLASHING, frame
 from wellbook.llm import stages
 from wellbook.llm.corpus import read_table, stored
 from wellbook.llm.pii import find_personal_data
 
-ORDER = [stages.filter_quality, stages.deduplicate, stages.decontaminate, stages.mask, stages.mix]
+ORDER = [stage for _, stage in corpus_pipeline.STAGES]
 
 
 @pytest.fixture(scope="module")
