@@ -35,7 +35,7 @@ def test_blocks_of_broken_markup(page, texts):
 
 def test_paths_follow_implied_end_tags():
     page = '<body class=ad><ul id="sideBar"><li><a>ab</a>cd<li><b>e</ul><p>f<div hidden>g</div>'
-    assert [block[1:] for block in split_blocks(page)] == [
+    assert [block[1:6] for block in split_blocks(page)] == [
         ("li", {"ul", ".side", ".bar", "li"}, 0.5, 0, 3),
         ("li", {"ul", ".side", ".bar", "li", "b"}, 0, 1, 1),
         ("p", {"p"}, 0, 2, 1),

@@ -7,8 +7,11 @@ import re
 from collections import Counter
 from functools import lru_cache
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
+ANCESTORS = 4
+
 # Kinds of elements in the HTML standard: those that don't break a line of text, those without an
 # end tag, and those whose content is not the text of the page.
 _INLINE = frozenset(
@@ -52,6 +55,7 @@ class Block(NamedTuple):
             each of those with a leading dot.
         link_share: How much of it is inside links.
         closed, opened: How many block-level elements end and begin since the block before.
+        ancestors: Serial numbers of the nearest block-level elements around it, innermost first.
     """
 
     text: str
@@ -60,6 +64,7 @@ class Block(NamedTuple):
     link_share: float
     closed: int
     opened: int
+    ancestors: tuple[int, ...]
 
 
 class _Element(NamedTuple):
@@ -67,6 +72,7 @@ class _Element(NamedTuple):
     path: frozenset[str]
     block_tag: str
     depth: int
+    ancestors: tuple[int, ...]
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -113,7 +119,8 @@ class _Reader:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._stack = [_Element("", frozenset(), "body", 0)]
+        self._stack = [_Element("", frozenset(), "body", 0, (0,) * ANCESTORS)]
+        self._serials = count(1)
         self._open = Counter()
         self._pieces: list[str] = []
         self._holder: _Element | None = None
@@ -138,7 +145,9 @@ class _Reader:
                 self.end(last)
         if tag not in _VOID:
             parent = self._stack[-1]
-            place = (parent.block_tag, parent.depth) if tag in _INLINE else (tag, parent.depth + 1)
+            place = parent.block_tag, parent.depth, parent.ancestors
+            if tag not in _INLINE:
+                place = tag, parent.depth + 1, (next(self._serials), *parent.ancestors[:-1])
             self._stack.append(_Element(tag, parent.path | _path_words(tag, attributes), *place))
             self._open[tag] += 1
 
@@ -159,6 +168,6 @@ class _Reader:
             raw = "".join(self._pieces)
             steps = self._last_depth - self._least_depth, holder.depth - self._least_depth
             place = holder.block_tag, holder.path, self._link_chars / len(raw), *steps
-            self.blocks.append(Block(" ".join(raw.split()), *place))
+            self.blocks.append(Block(" ".join(raw.split()), *place, holder.ancestors))
             self._last_depth = self._least_depth = holder.depth
         self._pieces, self._holder, self._link_chars = [], None, 0

@@ -5,10 +5,8 @@ model" (2020). A page is the sequence of its leaf blocks. Each is a vector of it
 hashed words and its shape, and a bidirectional LSTM labels it in the light of the whole page.
 """
 
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -18,23 +16,23 @@ from pyspark.sql import functions as F
 
 from wellbook.llm import arrays
 from wellbook.llm.corpus import bounded_sample, whole_text
-from wellbook.llm.html_blocks import Block, split_blocks
+from wellbook.llm.html_blocks import ANCESTORS, Block, split_blocks
 from wellbook.llm.logistic import sigmoid
 from wellbook.llm.lstm import Adam, LstmPass, Parameters, lstm_parameters
 from wellbook.llm.page_layouts import LabelledPage, compose_page, label_by_markup
 from wellbook.llm.text import Texts, chunks, decode
 from wellbook.sources.tables import spread
 
-# The rows and columns of the two embedding tables.
-_PATHS, _WORDS = (1 << 14, 12), (1 << 12, 4)
-_SHAPE_FEATURES = 7
+# How many of a block's inputs describe its path, its words and its shape.
+_PATH_WIDTH, _WORD_WIDTH, _SHAPE_WIDTH = 12, 4, 6 + 3 * ANCESTORS
+_WORD_BUCKETS = 1 << 12
 _HIDDEN = 24
 _BATCH_PAGES = 24
 
 
 @dataclass(frozen=True)
 class _Encoded:
-    """Pages as numbers. Pages have ``lengths`` blocks, and blocks so many paths and words."""
+    """Pages as numbers: each has ``lengths`` blocks, and those so many paths and distinct words."""
 
     lengths: np.ndarray
     shapes: np.ndarray
@@ -42,29 +40,35 @@ class _Encoded:
     path_counts: np.ndarray
     words: np.ndarray
     word_counts: np.ndarray
+    word_weights: np.ndarray
 
     @classmethod
-    def of(cls, pages: Sequence[Sequence[Block]]) -> "_Encoded":
+    def of(cls, pages: Sequence[Sequence[Block]], names: Mapping[str, int]) -> "_Encoded":
         blocks = list(chain.from_iterable(pages))
-        paths = [_path_rows(block.tag, block.path) for block in blocks]
+        paths = [[names[name] for name in _path_names(block) if name in names] for block in blocks]
         texts = Texts([block.text for block in blocks])
         words = texts.words()
+        hashes = texts.folded_hash(words.starts, words.ends)
+        distinct, _ = words.distinct(hashes)
         places = [(block.link_share, block.closed, block.opened) for block in blocks]
         links, closed, opened = np.reshape(places, (-1, 3)).T
+        lengths = np.fromiter(map(len, pages), np.int64)
         shapes = [
             np.minimum(np.log1p(words.counts), 5) - 2,
             np.isin(texts.points[texts.offsets[1:] - 2], list(map(ord, ".!?"))),
-            2 * links,
+            *_surroundings(blocks, lengths, words.counts, links),
             *(np.minimum(steps, 4) - 1 for steps in (closed, opened)),
             *(steps > 1 for steps in (closed, opened)),
         ]
         return cls(
-            np.fromiter(map(len, pages), np.int64),
+            lengths,
             np.column_stack(shapes).astype(np.float32),
             np.fromiter(chain.from_iterable(paths), np.int64),
             np.fromiter(map(len, paths), np.int64),
-            texts.folded_hash(words.starts, words.ends).view(np.int64) & (_WORDS[0] - 1),
-            words.counts,
+            hashes[distinct].view(np.int64) & (_WORD_BUCKETS - 1),
+            np.bincount(words.owners[distinct], minlength=len(blocks)),
+            # Damped, so that neither a lone word nor a repeated one can outweigh the markup.
+            (1 / (words.counts[:, None] + 10)).astype(np.float32),
         )
 
     @classmethod
@@ -72,40 +76,60 @@ class _Encoded:
         return cls(*(np.concatenate([getattr(p, f.name) for p in parts]) for f in fields(cls)))
 
 
-@lru_cache(maxsize=1024)
-def _path_rows(tag: str, path: frozenset[str]) -> list[int]:
-    return sorted(zlib.crc32(name.encode()) % _PATHS[0] for name in (f"<{tag}>", *path))
+def _surroundings(
+    blocks: Sequence[Block], lengths: np.ndarray, words: np.ndarray, links: np.ndarray
+) -> list[np.ndarray]:
+    """Describe each block's ancestors: their share of the page's prose, links and titles."""
+    pages = arrays.owners_of(lengths)
+    serials = np.array([block.ancestors for block in blocks], np.int64).reshape(-1, ANCESTORS)
+    elements = np.unique(pages[:, None] << 32 | serials, return_inverse=True)[1].ravel()
+    # Near the root the list is padded with the page itself, which must count a block only once.
+    is_new = np.diff(serials, prepend=-1) != 0
+
+    def total(values: np.ndarray) -> np.ndarray:
+        sums = np.bincount(elements, (values[:, None] * is_new).ravel())
+        return sums[elements].reshape(serials.shape)
+
+    prose = words * (1 - links)
+    return [
+        2 * np.sqrt(total(prose) / (np.bincount(pages, prose)[pages, None] + 1)) - 1,
+        2 * total(words * links) / np.maximum(total(words), 1),
+        total(np.array([block.tag == "h1" for block in blocks])) > 0,
+    ]
+
+
+def _path_names(block: Block) -> list[str]:
+    return [f"<{block.tag}>", *sorted(block.path)]
 
 
 class BlockLabeller:
-    """The network. Embeddings start at zero, so a name never seen in training has no effect."""
+    """The network, trained on labelled pages. Tags and classes that those lack have no effect."""
 
-    def __init__(self, seed: int = 0) -> None:
-        self._draw = np.random.default_rng(seed)
-        inputs = _PATHS[1] + _WORDS[1] + _SHAPE_FEATURES
+    def __init__(self, pages: Sequence[LabelledPage], steps: int = 700, seed: int = 0) -> None:
+        """Minimise the log loss over random batches of pages, with a falling learning rate."""
+        names = {name for page in pages for block in page.blocks for name in _path_names(block)}
+        self._names = {name: row for row, name in enumerate(sorted(names))}
+        draw, inputs = np.random.default_rng(seed), _PATH_WIDTH + _WORD_WIDTH + _SHAPE_WIDTH
         parameters = {
-            "paths": np.zeros(_PATHS),
-            "words": np.zeros(_WORDS),
-            **lstm_parameters(inputs, _HIDDEN, self._draw),
-            "output": self._draw.normal(0, 0.3, 2 * _HIDDEN + inputs),
+            "paths": np.zeros((len(names), _PATH_WIDTH)),
+            "words": np.zeros((_WORD_BUCKETS, _WORD_WIDTH)),
+            **lstm_parameters(inputs, _HIDDEN, draw),
+            "output": draw.normal(0, 0.3, 2 * _HIDDEN + inputs),
             "output_bias": np.zeros(1),
         }
         self._parameters = {name: value.astype(np.float32) for name, value in parameters.items()}
 
-    def fit(self, pages: Sequence[LabelledPage], steps: int = 400) -> "BlockLabeller":
-        """Minimise the log loss over random batches of pages, with a falling learning rate."""
-        encoded, optimiser = [_Encoded.of([page.blocks]) for page in pages], Adam(self._parameters)
-        for step in range(steps):
-            chosen = self._draw.integers(len(pages), size=_BATCH_PAGES)
+        encoded = [_Encoded.of([page.blocks], self._names) for page in pages]
+        chances = np.array([page.weight for page in pages]) / sum(page.weight for page in pages)
+        optimiser = Adam(self._parameters)
+        for step, chosen in enumerate(draw.choice(len(pages), (steps, _BATCH_PAGES), p=chances)):
             labels = np.concatenate([pages[i].is_main for i in chosen]).astype(np.float32)
             gradients = self._gradients(_Encoded.joined([encoded[i] for i in chosen]), labels)
             optimiser.step(gradients, rate=0.03 * (1 - step / steps))
-        return self
 
     def main_texts(self, pages: Sequence[Sequence[Block]]) -> list[str]:
         """Label every block of the pages, and join each page's main blocks by one space."""
-        encoded = _Encoded.of(pages)
-        is_main = iter(self._forward(encoded)[0] > 0)
+        is_main = iter(self._forward(_Encoded.of(pages, self._names))[0] > 0)
         return [" ".join([block.text for block in page if next(is_main)]) for page in pages]
 
     def _forward(self, pages: _Encoded) -> tuple[np.ndarray, np.ndarray, LstmPass]:
@@ -114,7 +138,7 @@ class BlockLabeller:
             return arrays.sums(vectors, arrays.offsets_of(counts), np.float32)
 
         paths = embed("paths", pages.paths, pages.path_counts)
-        words = embed("words", pages.words, pages.word_counts) * _word_weights(pages)
+        words = embed("words", pages.words, pages.word_counts) * pages.word_weights
         inputs = np.hstack([paths, words, pages.shapes])
         lstm = LstmPass(self._parameters, inputs, pages.lengths)
         seen = np.hstack([lstm.outputs, inputs])
@@ -130,30 +154,25 @@ class BlockLabeller:
         d_seen = np.outer(d_margins, self._parameters["output"])
         d_states, d_direct = np.hsplit(d_seen, [2 * _HIDDEN])
         d_inputs, gradients = lstm.backward(d_states)
-        d_paths, d_words, _ = np.hsplit(d_inputs + d_direct, [_PATHS[1], _PATHS[1] + _WORDS[1]])
-        d_words = d_words * _word_weights(pages)
+        d_paths, d_words, _ = np.hsplit(d_inputs + d_direct, [_PATH_WIDTH, -_SHAPE_WIDTH])
+        d_words = d_words * pages.word_weights
         return {
             **gradients,
-            "paths": scatter(_PATHS[0], pages.paths, pages.path_counts, d_paths),
-            "words": scatter(_WORDS[0], pages.words, pages.word_counts, d_words),
+            "paths": scatter(len(self._names), pages.paths, pages.path_counts, d_paths),
+            "words": scatter(_WORD_BUCKETS, pages.words, pages.word_counts, d_words),
             "output": d_margins @ seen,
             "output_bias": d_margins.sum(keepdims=True),
         }
 
 
-def _word_weights(pages: _Encoded) -> np.ndarray:
-    """Average a block's words, damped so that a lone rare word can't outweigh the markup."""
-    return (1 / (pages.word_counts[:, None] + 10)).astype(np.float32)
-
-
 def fit_block_labeller(
-    pages: DataFrame, max_pages: int = 300, max_page_bytes: int = 250_000, layouts: int = 2000
+    pages: DataFrame, max_pages: int = 300, max_page_bytes: int = 250_000, layouts: int = 3000
 ) -> BlockLabeller:
     """Train on at most ``max_pages`` of the ``html`` column, and on ``layouts`` made of their text.
 
     The sample reaches the driver, so it takes only pages of up to ``max_page_bytes``. No labels
-    are needed (see :mod:`wellbook.llm.page_layouts`); if you have some, call
-    :meth:`BlockLabeller.fit` instead. Without usable pages, the layouts hold filler text.
+    are needed (see :mod:`wellbook.llm.page_layouts`); if you have some, pass them to
+    :class:`BlockLabeller` instead. Without usable pages, the layouts hold filler text.
     """
     small = pages.select(whole_text("html")).where(F.octet_length("html") <= max_page_bytes)
     sample = decode(bounded_sample(small, "html", max_pages).toArrow()["html"])
@@ -161,7 +180,9 @@ def fit_block_labeller(
     texts = [block.text for html in sample for block in split_blocks(html) if not block.link_share]
     paragraphs = texts or ["Lorem ipsum dolor sit amet. " * count for count in range(1, 20)]
     composed = [compose_page(paragraphs, seed) for seed in range(layouts)]
-    return BlockLabeller().fit([*labelled, *composed])
+    # However few they are, real pages are a third of what the network is shown.
+    real = [page._replace(weight=layouts / 2 / len(labelled)) for page in labelled]
+    return BlockLabeller([*real, *composed])
 
 
 def extract_main_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:

@@ -8,6 +8,7 @@ names, or silent, and only length, links and the neighbouring blocks give the ar
 
 import random
 from collections.abc import Sequence
+from functools import reduce
 from html import escape
 from typing import NamedTuple
 
@@ -15,10 +16,11 @@ from wellbook.llm.html_blocks import Block, split_blocks
 
 
 class LabelledPage(NamedTuple):
-    """A page's blocks, and for each whether it is main text."""
+    """A page's blocks, whether each is main text, and how often to train on it."""
 
     blocks: list[Block]
     is_main: list[bool]
+    weight: float = 1.0
 
 
 class _Part(NamedTuple):
@@ -35,10 +37,10 @@ _AROUND = {
         "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar links",
         "Home|About us|Contact|News|Next page|Skip to content",
     ),
-    "header": _Part("header", "header masthead banner logo brand topbar tagline", "Welcome|Log in"),
+    "header": _Part("header", "header masthead banner logo brand top tagline", "Welcome|Log in"),
     "footer": _Part(
         "footer",
-        "footer foot copyright legal contentinfo colophon",
+        "footer foot bottom copyright legal contentinfo colophon",
         "© All rights reserved|Privacy policy|Terms of use|Impressum|Mentions légales",
     ),
     "sidebar": _Part(
@@ -98,7 +100,13 @@ class _Composer:
 
     def __init__(self, paragraphs: Sequence[str], draw: random.Random) -> None:
         self._paragraphs, self._draw = paragraphs, draw
-        self._markup = draw.choice(["semantic", "semantic", "named", "named", "silent"])
+        self._styles = draw.sample(["semantic", "named", "silent"], draw.choice([1, 1, 2, 3]))
+        self._box = draw.choice(["div"] * 6 + ["td", "section"])
+
+    @property
+    def _markup(self) -> str:
+        """How much the next element gives away; many pages mix several styles."""
+        return self._draw.choice(self._styles)
 
     def page(self) -> str:
         middle = self._some(0.15, "sidebar", "advert", "menu") + self._article()
@@ -107,22 +115,30 @@ class _Composer:
             wrapper = "main" if self._markup == "semantic" else "div"
             middle = self._element(wrapper, middle, f"{_NEUTRAL} main content")
         top = self._some(0.3, "notice", "advert", "form") + self._some(0.7, "header", "menu")
-        page = top + middle + self._some(0.8, "footer") + self._some(0.15, "notice")
+        bands = [top, middle, self._some(0.8, "footer") + self._some(0.15, "notice", "menu")]
+        page = f"<table><tr>{'<tr>'.join(bands)}</table>" if self._box == "td" else "".join(bands)
+        if self._chance(0.05):
+            # Some sites wrap everything in a form, or name the wrapper after one of its parts.
+            return self._draw.choice(["<form>", '<div class="with-sidebar">']) + page
         return self._element("div", page, _NEUTRAL) if self._chance(0.3) else page
 
     def _article(self) -> str:
-        tag = self._draw.choice(["p", "p", "p", "p", "div"])
+        tags = self._draw.choice([["p"]] * 5 + [["div"]] * 2 + [["p", "div"]])
         count = self._draw.choice([0, 0, 1, 2, 3, 5, 8, 12, 30])
-        body = self._element(tag, self._main(200)) + "".join(self._piece(tag) for _ in range(count))
+        body = self._paragraph(tags, 200) + "".join(self._piece(tags) for _ in range(count))
+        if self._chance(0.1):
+            body = "<br><br>".join(self._main(200) for _ in self._few(4))
         if self._chance(0.3):
             body = self._element(self._draw.choice(["div", "section"]), body, _ARTICLE.names)
-        title = self._element(self._draw.choice(["h1", "h1", "h2"]), self._main(10), "title")
+        heading = self._draw.choice(["h1", "h1", "h1", "h2", "h2", "h3", "div"])
+        title = self._element(heading, self._main(10), "title headline heading")
         if self._chance(0.2):
             wrapper = "header" if self._markup == "semantic" else "div"
             title = self._element(wrapper, title, "header")
-        return self._region(_ARTICLE, title * self._chance(0.85) + body)
+        article = title * self._chance(0.85) + body
+        return article if self._chance(0.1) else self._region(_ARTICLE, article)
 
-    def _piece(self, paragraph_tag: str) -> str:
+    def _piece(self, paragraph_tags: Sequence[str]) -> str:
         """Write the next part of an article, or something that interrupts it."""
         match self._draw.randrange(20):
             case 0 | 1:
@@ -137,9 +153,12 @@ class _Composer:
                 rows = (f"<tr><th>{self._main(3)}<td>{self._main(8)}" for _ in self._few(3))
                 figure = f"<figure><img><figcaption>{self._main(12)}</figure>"
                 return self._draw.choice([self._element("table", "".join(rows)), figure])
-            case 5 | 6:
+            case 5:
                 return self._boilerplate(self._draw.choice(sorted(_AROUND.keys() - {"header"})))
-        return self._element(paragraph_tag, self._main(self._draw.choice([4, 40, 200, 200, 200])))
+        return self._paragraph(paragraph_tags, self._draw.choice([4, 40, 200, 200, 200]))
+
+    def _paragraph(self, tags: Sequence[str], most_words: int) -> str:
+        return reduce(lambda inner, tag: self._element(tag, inner), tags, self._main(most_words))
 
     def _boilerplate(self, kind: str) -> str:
         part = _AROUND[kind]
@@ -151,7 +170,8 @@ class _Composer:
             return self._element(tag, text) if tag else text
 
         def links(most_words: int) -> str:
-            outer, inner = self._draw.choice([("ul", "<li>"), ("ul", "<li>"), ("div", " | ")])
+            lists = [("ul", "<li>")] * 4 + [("div", " | "), ("p", " "), ("div", "<p>"), ("b", " ")]
+            outer, inner = self._draw.choice(lists)
             items = [inner + line(most_words, "a") for _ in self._few(8)]
             return self._element(outer, "".join(items))
 
@@ -179,15 +199,18 @@ class _Composer:
 
     def _region(self, part: _Part, inner: str) -> str:
         """Wrap a part of the page in as much markup as this page gives away."""
-        if self._markup == "silent":
-            tag = "form" if part.tag == "form" else self._draw.choice(["div", "div", "td"])
-            return f"<{tag}>{inner}</{tag}>"
-        if self._markup == "semantic" and part.tag != "section" and self._chance(0.7):
+        markup = self._markup
+        while self._chance(0.2):
+            inner = self._element("div", inner)
+        if markup == "silent":
+            tag = "form" if part.tag == "form" else self._box
+            return self._element(tag, inner, f"{_NEUTRAL} main")
+        if markup == "semantic" and part.tag != "section" and self._chance(0.7):
             is_main = part is _ARTICLE and self._chance(0.25)
             return self._element("main" if is_main else part.tag, inner, part.names)
         names = [self._draw.choice(part.names.split())]
-        names += [self._draw.choice(f"{_NEUTRAL} {_ARTICLE.names}".split())] * self._chance(0.3)
-        tag = self._draw.choice(["div", "div", "div", "section", "td"])
+        names += [self._draw.choice(f"{_NEUTRAL} {_ARTICLE.names}".split())] * self._chance(0.2)
+        tag = "section" if self._chance(0.2) else self._box
         return f'<{tag} class="{"-".join(names)}">{inner}</{tag}>'
 
     def _element(self, tag: str, inner: str, names: str = _NEUTRAL) -> str:
@@ -199,6 +222,8 @@ class _Composer:
         text = _MAIN + self._text(most_words)
         if self._chance(0.1):
             return self._element(self._draw.choice("b i em strong span code".split()), text)
+        if most_words > 100 and self._chance(0.05):
+            return "<br><br>".join([text, *(self._text(most_words) for _ in self._few(4))])
         return f"{text} <a>{self._text(3)}</a>" if self._chance(0.1) else text
 
     def _text(self, most_words: int) -> str:
