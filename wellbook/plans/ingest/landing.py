@@ -18,13 +18,12 @@ from wellbook.functions.reshape import named
 from wellbook.operators.checks import require_row_count
 from wellbook.operators.diff import same_rows
 from wellbook.operators.joins import lookup
-from wellbook.plans.ingest.review import Downloads, files_to_land, well_month_census
+from wellbook.plans.ingest.review import Downloads, files_to_land
 from wellbook.session import in_parallel
 from wellbook.settings import Scope, Settings
 from wellbook.sources.formats import write_json_lines
 from wellbook.sources.schemas import LINEAGE_FIELDS, RECORD_FIELDS, in_scope
 from wellbook.storage import files
-from wellbook.storage.scratch import materialize
 from wellbook.storage.table import Table, clustered
 
 LANDED_FIELDS = {"feed_id": "bigint", "file_id": "bigint", **RECORD_FIELDS, **LINEAGE_FIELDS}
@@ -51,7 +50,7 @@ def land_history(downloads: Downloads, folder: str) -> Landing:
     spark = downloads.files.sparkSession
     files.refuse_existing(spark, folder)
     landing = Landing(spark, folder)
-    review = materialize(downloads.review(well_month_census(downloads.parsed)))
+    review = downloads.reviewed
 
     def land() -> dict:
         chosen = files_to_land(review)
@@ -80,10 +79,9 @@ def load_through_json(downloads: Downloads, folder: str) -> DataFrame:
     accepted download has one loads nothing.
     """
     spark = downloads.files.sparkSession
-    review = downloads.review(well_month_census(downloads.parsed))
     too_low = F.least("prod_pet", "prod_gas") < -downloads.settings.gates.negative_roundoff
     spoilt = downloads.parsed.where(too_low).select("file_id").distinct()
-    clean = files_to_land(review).join(spoilt, "file_id", "left_anti")
+    clean = files_to_land(downloads.reviewed).join(spoilt, "file_id", "left_anti")
     manifest = Table(spark, f"{folder}/manifest").replace(file_manifest(downloads, clean))
 
     records = lookup(downloads.parsed, manifest.select("file_id"), ["file_id"])

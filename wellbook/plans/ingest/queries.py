@@ -60,7 +60,7 @@ def source_manifest(spark: SparkSession, data_dir: str, settings: Settings = DEF
     Rows are keyed by file and month. Nothing is stored.
     """
     downloads = Downloads.of(Tables(spark, data_dir), settings)
-    chosen = files_to_land(downloads.review(well_month_census(downloads.parsed)))
+    chosen = files_to_land(downloads.reviewed)
     described = [*FEED_YEAR, "file_id", "source_sha256", "extracted_at", "year_rows"]
     months = F.inline("month_rows").alias("period", "row_count")
     return landing.file_manifest(downloads, chosen).select(*described, months)

@@ -50,6 +50,11 @@ class Downloads:
         """The :meth:`records` as shared Parquet, for jobs that look at them more than once."""
         return store_scratch(self.records())
 
+    @cached_property
+    def reviewed(self) -> DataFrame:
+        """The :meth:`review` of the :attr:`parsed` records."""
+        return materialize(self.review(well_month_census(self.parsed)))
+
     def rejects(self) -> DataFrame:
         """List the bad records of files with a good header, each with its reason and its text.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.errors import require
+from wellbook.plans.release.acceptance import FeedAcceptance
 from wellbook.plans.release.candidate import CandidateRun
 from wellbook.plans.release.export import Release, export_release
 from wellbook.plans.release.price_series import price_documents, unnest_documents
@@ -102,6 +103,21 @@ def release_bundle(
     return bundle.asset("inputs").select(*INPUT_COLUMNS, digest)
 
 
+def release_acceptance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Take each feed's own candidate through every gate, and export only the feeds that pass.
+
+    Rows are keyed by feed and gate. One gate holds the candidate against the baseline made of the
+    feed's first accepted files, so a feed that restated its history isn't released unnoticed.
+    """
+    folder = out_dir or scratch_folder(spark, "acceptance")
+    acceptance = FeedAcceptance(Tables(spark, data_dir), settings, folder)
+    acceptance.build()
+    acceptance.judge()
+    return acceptance.export()
+
+
 def _export(tables: Tables, settings: Settings, folder: str) -> Release:
     mart = dashboard_month(Models(tables, settings), listed=[COMPANY])
     return export_release(mart, tables["reference_prices"], settings, folder)

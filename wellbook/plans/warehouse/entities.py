@@ -93,7 +93,9 @@ def entity_names(cells: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> Da
     return spellings.groupBy(*ENTITY).agg(latest_name("spelling", "until").alias("entity_name"))
 
 
-def entity_directory(grouped_cells: DataFrame, listed: Sequence[str] = DIMENSIONS) -> DataFrame:
+def entity_directory(
+    grouped_cells: DataFrame, listed: Sequence[str] = DIMENSIONS, within: Sequence[str] = ()
+) -> DataFrame:
     """List every entity with its current name, grouping rule and the legal companies behind it.
 
     The basin's list names every company, so leave it out of ``listed`` unless it is needed.
@@ -103,10 +105,10 @@ def entity_directory(grouped_cells: DataFrame, listed: Sequence[str] = DIMENSION
         F.coalesce("company_name", F.lit(MISSING_COMPANY_NAME)).alias("name"),
     )
     wanted = F.when(F.col("dimension").isin(*listed), legal).alias("legal")
-    spellings = _spellings(grouped_cells, DIMENSIONS, wanted, F.col("rule_version"))
+    spellings = _spellings(grouped_cells, DIMENSIONS, wanted, "rule_version", *within)
     pairs = F.sort_array(F.collect_set("legal"))
     entries = F.transform(pairs, lambda pair: F.concat_ws("=", pair["id"], pair["name"]))
-    return spellings.groupBy("dimension", "entity_id").agg(
+    return spellings.groupBy(*within, "dimension", "entity_id").agg(
         latest_name("spelling", "until").alias("entity_name"),
         F.max("until").alias("name_period"),
         F.max("rule_version").alias("rule_version"),
@@ -114,7 +116,7 @@ def entity_directory(grouped_cells: DataFrame, listed: Sequence[str] = DIMENSION
     )
 
 
-def _spellings(cells: DataFrame, dimensions: Sequence[str], *details: Column) -> DataFrame:
+def _spellings(cells: DataFrame, dimensions: Sequence[str], *details: Column | str) -> DataFrame:
     """Reduce cells to each entity's distinct names and details, with the last period of each."""
     entities = one_row_each(
         {"dimension": kind, "entity_id": entity_id(kind), "spelling": entity_name(kind)}

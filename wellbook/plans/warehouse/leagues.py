@@ -4,6 +4,8 @@ A league can hold any number of entities, so nothing here runs a window over a w
 are found by a top-k that starts on the map side, and the rest are summed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from wellbook.functions.rules import holds
 from wellbook.operators.ordered import top_rows
 from wellbook.operators.timeline import Timeline
 from wellbook.plans.warehouse.entities import ENTITY
-from wellbook.plans.warehouse.panel import FLUID_MONTH, LEAGUE, PANEL_KEY, by_volume
+from wellbook.plans.warehouse.panel import FLUID_MONTH, LEAGUE, PANEL_KEY, by_volume, join_monthly
 from wellbook.storage.scratch import materialize
 
 TOP = 5
@@ -29,10 +31,11 @@ def leaders(panel: DataFrame, count: int = TOP) -> DataFrame:
     return top.withColumn("volume_rank", F.col("volume_rank").cast("bigint"))
 
 
-def concentration(top: DataFrame, basin: DataFrame) -> DataFrame:
+def concentration(top: DataFrame, basin: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Give the :func:`leaders`' share of each month and its change on the year, in points."""
-    volumes = top.groupBy(*LEAGUE).agg(F.sum("volume").alias("top5_volume"))
-    shares = volumes.join(F.broadcast(basin), FLUID_MONTH, "left").select(
+    volumes = top.groupBy(*within, *LEAGUE).agg(F.sum("volume").alias("top5_volume"))
+    shares = join_monthly(volumes, basin, FLUID_MONTH, "left", within).select(
+        *within,
         "fluid",
         "dimension",
         "period",
@@ -40,20 +43,20 @@ def concentration(top: DataFrame, basin: DataFrame) -> DataFrame:
         "top5_volume",
         F.try_divide(F.col("top5_volume") * 100, "basin_volume").alias("top5_share_pct"),
     )
-    earlier = Timeline("fluid", "dimension").earlier("top5_share_pct", 12)
+    earlier = Timeline(*within, "fluid", "dimension").earlier("top5_share_pct", 12)
     return shares.withColumns(
         {"yoy_top5_share_pct": earlier, "top5_share_yoy_pp": F.col("top5_share_pct") - earlier}
     )
 
 
-def mark_contributors(compared: DataFrame) -> DataFrame:
+def mark_contributors(compared: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``contribution_selected``: among the league's five largest yearly changes in rate."""
     delta = F.col("yoy_rate_delta")
     order = [F.abs(delta).desc(), "entity_id"]
-    top = top_rows(compared.where(delta.isNotNull()), LEAGUE, order, TOP)
+    top = top_rows(compared.where(delta.isNotNull()), [*within, *LEAGUE], order, TOP)
     # Five rows per fluid, dimension and month, kept because several readers need them.
-    marks = materialize(top.select(*PANEL_KEY, F.lit(True).alias("contribution_selected")))
-    marked = compared.join(F.broadcast(marks), PANEL_KEY, "left")
+    marks = materialize(top.select(*within, *PANEL_KEY, F.lit(True).alias("contribution_selected")))
+    marked = join_monthly(compared, marks, PANEL_KEY, "left", within)
     return marked.withColumn("contribution_selected", holds(F.col("contribution_selected")))
 
 

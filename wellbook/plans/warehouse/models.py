@@ -20,6 +20,7 @@ class Models:
 
     A job saves work by asking only for the ``dimensions`` that it needs, and for ``named=False``
     if it shows no names. ``fact`` stands in for the fact of ``tables`` once that has been stored.
+    With ``within`` columns, each of their values gets a fact and a panel of its own.
     """
 
     def __init__(
@@ -30,10 +31,12 @@ class Models:
         *,
         named: bool = True,
         fact: DataFrame | None = None,
+        within: Sequence[str] = (),
     ) -> None:
         self.tables = tables
         self.settings = settings
         self.dimensions = dimensions
+        self.within = within
         self._named = named
         self._stored_fact = fact
 
@@ -46,14 +49,14 @@ class Models:
     @cached_property
     def staged(self) -> DataFrame:
         """The declarations in scope, superseded ones included."""
-        return facts.stage(self.tables["declarations"], self.settings.scope)
+        return facts.stage(self.tables["declarations"], self.settings.scope, self.within)
 
     @cached_property
     def fact(self) -> DataFrame:
         """One row per well and accepted month."""
         if self._stored_fact is not None:
             return self._stored_fact
-        return facts.well_month_fact(self.staged, self.settings.window)
+        return facts.well_month_fact(self.staged, self.settings.window, self.within)
 
     @cached_property
     def quotes(self) -> DataFrame:
@@ -86,12 +89,12 @@ class Models:
     @cached_property
     def entity_months(self) -> DataFrame:
         """Both fluids' figures per entity and month with facts."""
-        return panel.entity_months(entities.per_entity(self.cells, self.dimensions))
+        return panel.entity_months(entities.per_entity(self.cells, self.dimensions), self.within)
 
     @cached_property
     def basin(self) -> DataFrame:
         """The basin's figures per fluid and month with facts."""
-        return panel.basin_months(self.cells)
+        return panel.basin_months(self.cells, self.within)
 
     @cached_property
     def price_context(self) -> DataFrame:
@@ -101,12 +104,12 @@ class Models:
     @cached_property
     def volume_panel(self) -> DataFrame:
         """The dense panel of physical figures."""
-        return panel.volume_panel(self.entity_months, self.settings.window)
+        return panel.volume_panel(self.entity_months, self.settings.window, self.within)
 
     @cached_property
     def panel(self) -> DataFrame:
         """The dense panel with shares and USD values."""
-        return panel.with_values(self.volume_panel, self.price_context)
+        return panel.with_values(self.volume_panel, self.price_context, self.within)
 
     @cached_property
     def league_size(self) -> int:
@@ -116,7 +119,8 @@ class Models:
 
     def with_ranks(self, rows: DataFrame) -> DataFrame:
         """Add ``volume_rank`` to panel rows that make up whole leagues."""
-        return number_rows(rows, panel.LEAGUE, panel.by_volume(), "volume_rank", self.league_size)
+        league = [*self.within, *panel.LEAGUE]
+        return number_rows(rows, league, panel.by_volume(), "volume_rank", self.league_size)
 
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Add ``entity_name`` to panel rows."""
@@ -128,4 +132,4 @@ class Models:
         kinds = [kind for kind in BELOW_BASIN if kind in self.dimensions]
         parts = ("id", "name") if self._named else ("id",)
         by = [f"{kind}_{part}" for kind in kinds for part in parts]
-        return monthly_cells(mark_shared_wells(self.fact, filings), by)
+        return monthly_cells(mark_shared_wells(self.fact, filings), [*self.within, *by])

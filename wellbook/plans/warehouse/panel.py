@@ -2,8 +2,12 @@
 
 The panel keeps three states apart. *Zero* was declared as zero. *Absent* wasn't declared: its
 volume is 0 and ``is_absent`` is set. *Unknown* is a null USD value.
+
+Functions that take ``within`` columns make a separate panel for each of their values.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +15,13 @@ from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import days_in_month
 from wellbook.functions.numbers import change, or_zero, percent, percent_change, sort_key, trend
 from wellbook.functions.reshape import by_fluid, named, one_row_each
+from wellbook.operators.joins import lookup
 from wellbook.operators.timeline import COMPARISONS, Timeline, fill_months
 from wellbook.plans.warehouse.cells import with_well_counts
 from wellbook.plans.warehouse.entities import ENTITY
 from wellbook.plans.warehouse.prices import quotes_by_fluid
 from wellbook.settings import MonthWindow
+from wellbook.storage.scratch import materialize
 
 PANEL_KEY = ["fluid", "dimension", "entity_id", "period"]
 # The entities of one league compete with each other for ranks and shares.
@@ -34,19 +40,28 @@ COMPARISON_COLUMNS = """
 """.split()
 
 
-def entity_months(entity_cells: DataFrame) -> DataFrame:
+def join_monthly(
+    rows: DataFrame, figures: DataFrame, on: Sequence[str], how: str, within: Sequence[str]
+) -> DataFrame:
+    """Join a few figures per panel and month. Only those of a single panel are surely small."""
+    if within:
+        return lookup(rows, materialize(figures), [*within, *on], how)
+    return rows.join(F.broadcast(figures), list(on), how)
+
+
+def entity_months(entity_cells: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Merge the cells of each entity and month, counting a shared well once."""
     wells = {f"{fluid.name}_wells": f"{fluid.name}_positive_rows" for fluid in FLUIDS}
     sums = ["row_count", *wells]
     for fluid in FLUIDS:
         sums += [fluid.native_column, f"{fluid.name}_valid_rows"]
     figures = {name: F.sum(name) for name in sums} | {"last_batched_at": F.max("last_batched_at")}
-    counted = with_well_counts(entity_cells, ENTITY, **wells)
-    return counted.groupBy(*ENTITY, "period").agg(*named(figures))
+    counted = with_well_counts(entity_cells, [*within, *ENTITY], **wells)
+    return counted.groupBy(*within, *ENTITY, "period").agg(*named(figures))
 
 
-def basin_months(cells: DataFrame) -> DataFrame:
-    """Total the basin per fluid and month with facts: two rows a month, so safe to broadcast."""
+def basin_months(cells: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Total the basin per fluid and month with facts."""
     per_fluid = [
         F.struct(
             F.lit(fluid.name).alias("fluid"),
@@ -56,8 +71,8 @@ def basin_months(cells: DataFrame) -> DataFrame:
         )
         for fluid in FLUIDS
     ]
-    months = cells.groupBy("period").agg(F.array(*per_fluid).alias("fluids"))
-    return months.select("period", F.inline("fluids"))
+    months = cells.groupBy(*within, "period").agg(F.array(*per_fluid).alias("fluids"))
+    return months.select(*within, "period", F.inline("fluids"))
 
 
 def price_context(basin: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -67,7 +82,7 @@ def price_context(basin: DataFrame, quotes: DataFrame) -> DataFrame:
     return priced.withColumn("valuation_method", by_fluid(lambda fluid: fluid.valuation_method))
 
 
-def volume_panel(months: DataFrame, window: MonthWindow) -> DataFrame:
+def volume_panel(months: DataFrame, window: MonthWindow, within: Sequence[str] = ()) -> DataFrame:
     """Spread :func:`entity_months` over the whole window and both fluids."""
     per_fluid = one_row_each(
         {
@@ -78,7 +93,8 @@ def volume_panel(months: DataFrame, window: MonthWindow) -> DataFrame:
         }
         for fluid in FLUIDS
     )
-    panel = fill_months(months, ENTITY, window).select(
+    panel = fill_months(months, [*within, *ENTITY], window).select(
+        *within,
         *ENTITY,
         "period",
         days_in_month("period").alias("days_in_month"),
@@ -90,13 +106,13 @@ def volume_panel(months: DataFrame, window: MonthWindow) -> DataFrame:
     return panel.withColumn("rate", F.col("volume") / F.col("days_in_month"))
 
 
-def with_shares(panel: DataFrame, basin: DataFrame) -> DataFrame:
+def with_shares(panel: DataFrame, basin: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the columns of :func:`basin_months` and each row's ``share_pct`` of the basin."""
-    joined = panel.join(F.broadcast(basin), FLUID_MONTH, "left")
+    joined = join_monthly(panel, basin, FLUID_MONTH, "left", within)
     return joined.withColumn("share_pct", percent(F.col("volume"), F.col("basin_volume")))
 
 
-def with_values(panel: DataFrame, context: DataFrame) -> DataFrame:
+def with_values(panel: DataFrame, context: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add shares and USD figures from the :func:`price_context`.
 
     A month has one price, so valuing a total equals totalling its valued wells. An absent entity
@@ -107,7 +123,7 @@ def with_values(panel: DataFrame, context: DataFrame) -> DataFrame:
     )
     priced_per_volume = by_fluid(lambda fluid: fluid.base_per_volume * fluid.priced_per_base)
     value = F.when(is_valid, F.col("volume") * priced_per_volume * F.col("price_usd"))
-    return with_shares(panel, context).withColumns(
+    return with_shares(panel, context, within).withColumns(
         {
             "value_usd": value,
             "daily_value_usd": value / F.col("days_in_month"),
@@ -122,10 +138,10 @@ def by_volume() -> list[Column]:
     return [sort_key(F.col("volume")).desc(), F.col("entity_id")]
 
 
-def with_bases(panel: DataFrame, *measures: str) -> DataFrame:
+def with_bases(panel: DataFrame, *measures: str, series: Timeline = SERIES) -> DataFrame:
     """Add each measure as it was a month (``mom_*``) and a year (``yoy_*``) before."""
     bases = {
-        f"{comparison}_{measure}": SERIES.earlier(measure, months)
+        f"{comparison}_{measure}": series.earlier(measure, months)
         for measure in measures
         for comparison, months in COMPARISONS.items()
     }

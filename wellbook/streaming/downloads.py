@@ -10,7 +10,7 @@ from wellbook.errors import require
 from wellbook.functions.rules import any_of
 from wellbook.operators.joins import lookup
 from wellbook.plans.ingest.landing import file_lineage, stamp_lineage
-from wellbook.plans.ingest.review import FEED_YEAR, Downloads, files_to_land, well_month_census
+from wellbook.plans.ingest.review import FEED_YEAR, Downloads, files_to_land
 from wellbook.session import in_parallel
 from wellbook.settings import Settings
 from wellbook.sources.schemas import SCHEMAS
@@ -67,7 +67,7 @@ class FileLanding(StreamJob):
         if self.current_files.has_batch(batch_id):
             return
         downloads = self._downloads_of(batch)
-        review = materialize(downloads.review(well_month_census(downloads.parsed)))
+        review = downloads.reviewed
         newer = files_to_land(review)
         if self.current_files.exists:
             stored = self.current_files.read(matching=newer.select(*FEED_YEAR))
