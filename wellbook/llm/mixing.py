@@ -115,30 +115,24 @@ def fit_mixture(
     The result has ``total_tokens``, by default as many as the input. Domains without a weight
     keep their present share, and the others divide the rest in proportion to their weights. A
     weight for a domain that the model doesn't know is ignored, so with no known domain all rates
-    are equal. A document without tokens has the rate of its posteriors, and adds nothing.
+    are equal. A null or empty text has the rate of the priors, and adds no tokens. Repeated rows
+    count as often as they occur, and share one row of the result.
 
-    ``copies`` is the rate, rounded up or down by a hash of the id and ``seed``.
+    Steps end when no domain misses its target by more than ``tolerance`` of all tokens, or when
+    they gain nothing more. ``copies`` is the rate, rounded by a hash of the id and ``seed``.
     """
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
     members = stored(domain_memberships(docs, model))
-    posteriors, tokens = _elements("posteriors", model.domains), F.col("rows") * F.col("n_tokens")
-    present, *masses = _totals(members, [tokens, *(tokens * share for share in posteriors)])
+    present, *masses = _token_totals(members, F.lit(1), len(model.domains))
     scale = total_tokens / present if total_tokens is not None and present else 1.0
     targets = [scale * mass for mass in _reweighted(model.domains, masses, weights)]
 
-    descent = _Descent(posteriors, min(scale, max_rate), max_rate)
-    expected = [min(scale, max_rate) * mass for mass in masses]
-    previous = expected
+    descent = _Descent(members, masses, targets, start=min(scale, max_rate), max_rate=max_rate)
     for _ in range(max_steps):
-        if all(abs(t - e) <= tolerance * scale * present for t, e in zip(targets, expected)):
-            break
-        descent.step(targets, masses, expected, previous)
-        rated = members.withColumn("rate", descent.rate())
-        gained = [tokens * F.col("rate") * share for share in posteriors]
-        previous, expected = expected, _totals(rated, gained)
-        if all(abs(e - p) <= 0.01 * tolerance * present for e, p in zip(expected, previous)):
+        if descent.has_settled(tolerance * scale * present):
             break
+        descent.step()
 
     uniform = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
     names = F.lit(list(model.domains)).cast("array<string>")
@@ -150,7 +144,8 @@ def fit_mixture(
         "rate",
         F.floor(F.col("rate") + uniform).cast("int").alias("copies"),
     )
-    return Mixture(rates, dict(zip(model.domains, targets)), dict(zip(model.domains, expected)))
+    by_domain = [dict(zip(model.domains, tokens)) for tokens in (targets, descent.expected)]
+    return Mixture(rates, *by_domain)
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -173,20 +168,36 @@ class _Descent:
     each pass replays them, and no table of rates has to be rewritten.
     """
 
-    def __init__(self, posteriors: Sequence[Column], start: float, max_rate: float) -> None:
-        self._posteriors, self._start, self._max_rate = posteriors, float(start), float(max_rate)
+    def __init__(
+        self,
+        members: DataFrame,
+        masses: Sequence[float],
+        targets: Sequence[float],
+        start: float,
+        max_rate: float,
+    ) -> None:
+        self._members, self._start, self._max_rate = members, float(start), float(max_rate)
+        self._masses, self._targets = [max(mass, 1e-9) for mass in masses], targets
+        self.expected = self._previous = [start * mass for mass in masses]
         self._steps: list[list[float]] = []
-        self._run, self._loss = 0, math.inf
+        self._slow_steps, self._loss = 0, math.inf
+
+    def has_settled(self, slack: float) -> bool:
+        """Tell whether the targets are met, or the last step hardly came closer to them."""
+        is_stuck = self._steps and math.dist(self.expected, self._previous) <= slack / 100
+        return math.dist(self.expected, self._targets) <= slack or bool(is_stuck)
 
-    def step(self, *totals: Sequence[float]) -> None:
-        """Add a step, given each domain's target, present, expected and previous tokens."""
-        domains = [(t, max(mass, 1e-9), now, before) for t, mass, now, before in zip(*totals)]
+    def step(self) -> None:
+        """Move all rates once, and add up their tokens in one pass over the documents."""
+        domains = list(zip(self._targets, self._masses, self.expected, self._previous))
         loss = sum((target - now) ** 2 / mass for target, mass, now, _ in domains)
         # Momentum builds up only while progress is slow, and starts again after an overshoot.
-        self._run = self._run + 1 if self._loss / 10 < loss <= self._loss else 0
-        self._loss, momentum = loss, self._run / (self._run + 3)
+        self._slow_steps = self._slow_steps + 1 if self._loss / 10 < loss <= self._loss else 0
+        self._loss, momentum = loss, self._slow_steps / (self._slow_steps + 3)
         pulls = [(t - now - momentum * (now - before)) / mass for t, mass, now, before in domains]
         self._steps.append([momentum, *pulls])
+        self._previous = self.expected
+        _, *self.expected = _token_totals(self._members, self.rate(), len(domains))
 
     def rate(self) -> Column:
         """Compute a document's rate after all steps so far."""
@@ -195,7 +206,7 @@ class _Descent:
             return F.struct(now.alias("now"), before.alias("before"))
 
         def advance(rate: Column, step: Column) -> Column:
-            pull = sum(share * step[k + 1] for k, share in enumerate(self._posteriors))
+            pull = sum(F.col("posteriors")[k] * step[k + 1] for k in range(len(self._masses)))
             moved = rate.now + step[0] * (rate.now - rate.before) + pull
             return state(F.least(F.greatest(moved, F.lit(0.0)), F.lit(self._max_rate)), rate.now)
 
@@ -225,5 +236,12 @@ def _elements(array: str, domains: Sequence[str]) -> list[Column]:
     return [F.col(array)[k] for k in range(len(domains))]
 
 
+def _token_totals(members: DataFrame, rate: Column, domains: int) -> list[float]:
+    """Add up the tokens that a rate is expected to give: in all, and then for each domain."""
+    rated = members.withColumn("tokens", rate * F.col("rows") * F.col("n_tokens"))
+    shares = [F.lit(1), *(F.col("posteriors")[k] for k in range(domains))]
+    return _totals(rated, [F.col("tokens") * share for share in shares])
+
+
 def _totals(rows: DataFrame, values: Sequence[Column]) -> list[float]:
     return [total or 0 for total in rows.agg(F.count("*"), *map(F.sum, values)).first()[1:]]
