@@ -1,8 +1,8 @@
 """The steps that turn raw documents into a training corpus.
 
-Each takes a session, the documents that the step before it kept, and the folder with ``labels`` and
-``benchmark``. It learns from and works on those documents alone, and keeps all their columns. How
-nulls, repeated rows and empty tables fare is told by the operator that it calls.
+Each takes a session, the documents that the step before it kept, and the folder of input tables.
+Models learn from that folder's ``documents``, since ``labels`` judge those texts. All columns are
+kept, whatever their names, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,30 +20,33 @@ LANGUAGE_WEIGHTS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    return keep_good_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")))
+    """Drop the rows that the quality classifier rejects. A null text is judged as an empty one."""
+    return keep_good_quality(docs, fit_quality(*_labelled_tables(spark, data_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first of each group of copies. Repeated rows are copies, and so are blank texts."""
     expose_to_workers(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the rows that contain a benchmark item. Null and empty texts stay."""
     return drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mask(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask personal data, and bring ``n_chars`` up to date where the documents have it."""
+    """Mask personal data and bring ``n_chars`` up to date. Every row stays, and null stays null."""
     masked = mask_personal_data(docs)
     length = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return masked.withColumns(length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out and repeat documents to meet the target mixture; ``copy`` numbers the repeats."""
+    """Leave out and repeat documents to meet the target mixture; ``copy`` numbers the repeats.
+
+    A null text has no tokens and an average rate. Repeated rows share one fate.
+    """
     return resample(docs, target_mixture(spark, docs, data_dir))
 
 
@@ -56,7 +59,11 @@ def target_mixture(
     ``lang`` is trusted only for reviewed documents, those in ``labels``; at most ``max_examples``
     of them train the classifier that places all documents.
     """
-    reviewed = read_table(spark, data_dir, "labels").select(doc_id())
-    chosen = F.broadcast(bounded_sample(reviewed, "doc_id", max_examples))
-    examples = docs.select(doc_id(), "text", F.col("lang").alias("domain")).join(chosen, "doc_id")
+    originals, labels = _labelled_tables(spark, data_dir)
+    chosen = F.broadcast(bounded_sample(labels.select(doc_id()), "doc_id", max_examples))
+    examples = originals.join(chosen, "doc_id").select("text", F.col("lang").alias("domain"))
     return fit_mixture(docs, fit_domains(examples), LANGUAGE_WEIGHTS)
+
+
+def _labelled_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("documents", "labels")]
