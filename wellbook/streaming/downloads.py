@@ -50,7 +50,7 @@ class FileLanding(StreamJob):
     @property
     def landed(self) -> Table:
         """The rows of the current files, and of files replaced since the last compaction."""
-        return self.table("landed")
+        return self.table("landed", month=F.col("periodo"))
 
     @property
     def current_files(self) -> Table:

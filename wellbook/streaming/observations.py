@@ -44,7 +44,7 @@ class ObservationState(StreamJob):
         rejected = verdicts.where(F.col("verdict").isin(REJECTED)).select(
             "observation_id", *FEED_MONTH, "observed_at", "received_at", "fingerprint", "verdict"
         )
-        self.table("rejected").append(rejected, batch_id)
+        self.table("rejected", month=F.col("period")).append(rejected, batch_id)
 
     def result(self) -> DataFrame:
         """Read the state of every month that has a taken observation."""
