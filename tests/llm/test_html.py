@@ -2,12 +2,14 @@
 
 import html
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import by_id, frame, prose
+from wellbook.llm import html_extraction
 from wellbook.llm.corpus import read_table
 from wellbook.llm.html_blocks import split_blocks
 from wellbook.llm.html_extraction import extract_main_text, fit_block_labeller
@@ -118,3 +120,10 @@ def test_null_empty_and_very_long_pages(model):
 
 def test_an_empty_table_trains_on_filler_and_gives_no_rows():
     assert extract_main_text(pages([]), fit_block_labeller(pages([]), layouts=2)).collect() == []
+
+
+def test_a_page_of_very_many_blocks_does_not_slow_the_training():
+    with patch.object(html_extraction, "BlockLabeller") as train:
+        long = f"<article>{'<p>x' * 20_000}"
+        fit_block_labeller(pages([long, "<article>short</article>"]), layouts=5)
+    assert max(len(page.blocks) for page in train.call_args.args[0]) < 400

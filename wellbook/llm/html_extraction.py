@@ -19,7 +19,7 @@ from wellbook.llm.corpus import bounded_sample, whole_text
 from wellbook.llm.html_blocks import ANCESTORS, Block, split_blocks
 from wellbook.llm.logistic import sigmoid
 from wellbook.llm.lstm import Adam, LstmPass, Parameters, lstm_parameters
-from wellbook.llm.page_layouts import LabelledPage, compose_page, label_by_markup
+from wellbook.llm.page_layouts import LabelledPage, compose_page, is_paragraph, label_by_markup
 from wellbook.llm.text import Texts, chunks, decode
 from wellbook.sources.tables import spread
 
@@ -166,18 +166,24 @@ class BlockLabeller:
 
 
 def fit_block_labeller(
-    pages: DataFrame, max_pages: int = 300, max_page_bytes: int = 250_000, layouts: int = 3000
+    pages: DataFrame,
+    max_pages: int = 300,
+    max_page_bytes: int = 250_000,
+    max_page_blocks: int = 400,
+    layouts: int = 3000,
 ) -> BlockLabeller:
     """Train on at most ``max_pages`` of the ``html`` column, and on ``layouts`` made of their text.
 
-    The sample reaches the driver, so it takes only pages of up to ``max_page_bytes``. No labels
-    are needed (see :mod:`wellbook.llm.page_layouts`); if you have some, pass them to
-    :class:`BlockLabeller` instead. Without usable pages, the layouts hold filler text.
+    One process does the training, so the sample takes only pages within ``max_page_bytes`` and
+    ``max_page_blocks``; extraction has no such bounds. No labels are needed (see
+    :mod:`wellbook.llm.page_layouts`). If you have some, pass them to :class:`BlockLabeller`
+    instead. Without usable pages, the layouts hold filler text.
     """
     small = pages.select(whole_text("html")).where(F.octet_length("html") <= max_page_bytes)
-    sample = decode(bounded_sample(small, "html", max_pages).toArrow()["html"])
+    split = map(split_blocks, decode(bounded_sample(small, "html", max_pages).toArrow()["html"]))
+    sample = [blocks for blocks in split if len(blocks) <= max_page_blocks]
     labelled = list(filter(None, map(label_by_markup, sample)))
-    texts = [block.text for html in sample for block in split_blocks(html) if not block.link_share]
+    texts = [block.text for blocks in sample for block in blocks if is_paragraph(block)]
     paragraphs = texts or ["Lorem ipsum dolor sit amet. " * count for count in range(1, 20)]
     composed = [compose_page(paragraphs, seed) for seed in range(layouts)]
     # However few they are, real pages are a third of what the network is shown.

@@ -80,14 +80,18 @@ _BOILERPLATE_MARKS = {"nav", "footer", "aside", "dialog", "form", "button"} | {
 _MAIN = "\ue000"
 
 
-def label_by_markup(html: str) -> LabelledPage | None:
+def label_by_markup(blocks: list[Block]) -> LabelledPage | None:
     """Label a page by its own landmarks, unless they mark no main text."""
-    blocks = split_blocks(html)
     landmark = "article" if any("article" in block.path for block in blocks) else "main"
     is_main = [landmark in b.path and b.path.isdisjoint(_BOILERPLATE_MARKS) for b in blocks]
     return LabelledPage(blocks, is_main) if any(is_main) else None
 
 
+def is_paragraph(block: Block) -> bool:
+    """Tell whether a block is plain text of an ordinary length, fit to be set in many layouts."""
+    return not block.link_share and len(block.text) <= 3000
+
+
 def compose_page(paragraphs: Sequence[str], seed: int) -> LabelledPage:
     """Set some of the paragraphs as an article, amid boilerplate that is made of them too."""
     blocks = split_blocks(_Composer(paragraphs, random.Random(seed)).page())
