@@ -4,8 +4,8 @@ A document belongs to each domain in part, by the posterior of a classifier that
 labelled table. Raising one document's rate therefore adds tokens to several domains, and the rates
 are the solution of a bounded least-squares problem rather than one quotient for each domain.
 
-Everything here is built-in Spark functions. The texts are never shuffled to fit the rates, and the
-driver sees only a few sums for each domain.
+Everything here is built-in Spark functions. The texts are never shuffled to fit the rates, and
+only a few sums for each domain are collected.
 """
 
 import math

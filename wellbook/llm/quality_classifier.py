@@ -76,7 +76,7 @@ def fit_quality(
 ) -> RuleEnsemble:
     """Learn ``labels.quality`` from at most ``max_rows`` documents that aren't held out.
 
-    Only those rows' statistics reach the driver. The lasso's penalty is ``sparsity`` times the
+    Only those rows' statistics are collected. The lasso's penalty is ``sparsity`` times the
     root of their number. Without examples of both classes the model has no rules, and scores every
     text with the smoothed share of good ones.
     """
