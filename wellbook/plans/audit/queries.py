@@ -107,7 +107,7 @@ def scope_reclassifications(
     """Find the wells that were reclassified into or out of scope, with the volume gained or lost.
 
     Rows are keyed by well, year, direction and the classification that it has when out of scope.
-    Months that no reviewed correction explains yet are the reviewers' work list.
+    It also counts the months that a correction already explains.
     """
     tables = Tables(spark, data_dir)
     sides = tables["prior_declarations"], tables["declarations"]
