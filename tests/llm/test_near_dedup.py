@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -85,6 +86,23 @@ def test_tiles_are_bounded_and_bring_each_probe_to_every_member():
         assert len(set().union(*[tile for tile in tiles if probe in tile])) == 600
 
 
+def test_variants_that_match_only_their_original_are_all_settled_around_pivots():
+    original, draw, rows = words(400, 0), random.Random(0), []
+    for doc in range(300):
+        edited = set(draw.sample(range(400), 7))
+        rows.append((doc, " ".join(f"{doc}" if i in edited else w for i, w in enumerate(original))))
+    tiles, shipped = near_dedup._tiles, []
+
+    def count_tiles(*arguments):
+        shipped.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    docs = documents([*rows, (999, " ".join(original))])
+    with patch.object(near_dedup, "_tiles", count_tiles):
+        classes = classes_of(near_duplicate_classes(docs, NearCopies(block_docs=20)))
+    assert set(classes.values()) == {0} and shipped[1] == 0
+
+
 def test_one_row_of_each_class_stays():
     text, long = prose(100, 1), prose(150_000, 2)
     rows = [(5, text), (5, text), (9, f"{text} more"), (None, text), (6, long), (7, f"x {long}")]

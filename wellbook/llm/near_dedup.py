@@ -4,8 +4,8 @@ Texts with equal multisets of shingles are collapsed first. The others are candi
 BagMinHash signatures agree in a whole band, and every link is verified on the multisets themselves.
 A bucket of candidates can hold much of the corpus, so its pairs are never listed:
 
-1. Each member is compared with the bucket's smallest document. That is linear, and unites most of
-   a group of copies.
+1. Each member is compared with the bucket's most central document. That is linear, and unites
+   most of a group of copies.
 2. Where a bucket still has several classes, those outside its largest are compared with all
    members. So no link is lost, and the largest class is never compared with itself.
 3. Before that, a crowded bucket is cleared of documents that share too little with *all* other
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellbook.llm import arrays
@@ -131,16 +131,23 @@ def _sign(texts: DataFrame, near: NearCopies) -> DataFrame:
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
-    """List the documents of each bucket that has several, with its smallest as the ``pivot``."""
+    """List the documents of each bucket that has several.
+
+    A document's ``centrality`` is the size of all its buckets together. The text that others were
+    copied from agrees with most of them in most bands, so it has the greatest.
+    """
     banded = originals.select("doc_id", "version", "bytes", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n"))
-    return stored(lookup(banded, stored(buckets.where("n > 1").drop("n")), ["bucket"]))
+    sizes = stored(banded.groupBy("bucket").count().where("count > 1"))
+    centrality = F.sum("count").over(Window.partitionBy("doc_id", "version"))
+    return stored(lookup(banded, sizes, ["bucket"]).withColumn("centrality", centrality))
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    """Group documents around each of their pivots, once however many bands they share with it."""
-    is_probe = (F.col("doc_id") == F.col("pivot")).alias("is_probe")
-    stars = members.select(F.col("pivot").alias("group"), "doc_id", "bytes", is_probe)
+    """Group documents around the most central member of each of their buckets, once for each."""
+    pivot = F.min_by("doc_id", F.struct(-F.col("centrality"), "doc_id")).alias("group")
+    pivots = stored(members.groupBy("bucket").agg(pivot))
+    is_probe = (F.col("doc_id") == F.col("group")).alias("is_probe")
+    stars = lookup(members, pivots, ["bucket"]).select("group", "doc_id", "bytes", is_probe)
     return stored(stars.distinct())
 
 
