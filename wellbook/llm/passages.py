@@ -35,7 +35,7 @@ from wellbook.llm.text import CHUNK_BYTES, chunks, from_bytes
 from wellbook.operators.joins import stack
 from wellbook.sources.tables import spread
 
-_PACKS = "route long, salt long, pack binary"
+_PACKS = "route long, lane long, pack binary"
 _SPANS = "doc_id long, version int, start int, end int"
 # The route of packs that hold finished spans instead of passages.
 _FINISHED = -1
@@ -43,6 +43,8 @@ _FINISHED = -1
 _ANCHOR_SLOTS = 1 << 22
 # How many bytes of an average bucket are looked at to find crowded anchors.
 _PROBE_BYTES = 16 * 1024
+# However few shuffle partitions the session has, a task gets no more buckets than about this.
+_BUCKETS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -294,7 +296,11 @@ def _document_spans(
 
 @dataclass(frozen=True)
 class _Dealer:
-    """Moves passages to their buckets. A route of width ``w`` leads to ``w`` buckets."""
+    """Moves passages to their buckets.
+
+    A route of width ``w`` leads to ``w`` buckets, and its packs are salted over as many lanes.
+    Lanes are dealt to tasks in turn, which loads them more evenly than a hash would.
+    """
 
     matcher: Matcher
     routing: Routing
@@ -310,11 +316,11 @@ class _Dealer:
         widths = [1]
         while widths[0] * self.routing.fan_out < self.buckets:
             widths.insert(0, widths[0] * self.routing.fan_out)
-        tasks = max(shuffle_partitions(texts.sparkSession), self.buckets // 32)
+        tasks = max(shuffle_partitions(texts.sparkSession), self.buckets // _BUCKETS_PER_TASK)
 
         def shuffled(packs: DataFrame) -> DataFrame:
-            dealt = packs.repartition(tasks, "route", "salt")
-            return dealt.sortWithinPartitions("route", "salt", "pack")
+            dealt = packs.repartitionById(tasks, (F.col("lane") % tasks).cast("int"))
+            return dealt.sortWithinPartitions("route", "lane", "pack")
 
         in_order = texts.sortWithinPartitions("doc_id", "version")
         packs = in_order.mapInArrow(lambda rows: self._start(rows, wave, widths[0]), _PACKS)
@@ -354,8 +360,8 @@ class _Dealer:
             passages, routes = passages.take(order), routes[order]
             firsts, counts = arrays.equal_runs(routes)
             packs = [_pack(passages.slice(first, count)) for first, count in zip(firsts, counts)]
-            salts = np.full(len(packs), _salt(block) % width)
-            yield pa.record_batch({"route": routes[firsts], "salt": salts, "pack": packs})
+            lanes = routes[firsts] * width + _salt(block) % width
+            yield pa.record_batch({"route": routes[firsts], "lane": lanes, "pack": packs})
 
 
 def _blocks(tables: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:
@@ -384,7 +390,7 @@ def _pack(table: pa.Table) -> bytes:
 
 
 def _pack_spans(spans: pa.Table) -> pa.RecordBatch:
-    return pa.record_batch({"route": [_FINISHED], "salt": [_salt(spans)], "pack": [_pack(spans)]})
+    return pa.record_batch({"route": [_FINISHED], "lane": [_salt(spans)], "pack": [_pack(spans)]})
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.Table]]]:
