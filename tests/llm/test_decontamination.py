@@ -1,13 +1,15 @@
 """Made-up benchmark questions, planted verbatim and with other values."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from tests.llm.support import CLASHING, by_id, documents, frame, prose
-from wellbook.llm import queries
+from wellbook.llm import decontamination, queries
 from wellbook.llm.bloom import BloomFilter
 from wellbook.llm.corpus import read_table
-from wellbook.llm.decontamination import drop_contaminated, flag_contaminated
+from wellbook.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
 
 RIDE = "{} rides {} in {} and gives {} a lift. How far does {} ride with {} if they keep that pace?"
 QUESTION = RIDE.format("Mia", "12 km", "3 hours", "Noah", "Mia", "Noah")
@@ -60,6 +62,30 @@ def test_odd_rows_and_the_end_of_a_very_long_text():
     assert {row[:2] for row in kept.collect()} == {*rows[:2], rows[5], *rows[7:]}
 
 
+def test_a_passage_of_many_items_and_many_documents_is_checked_once():
+    opening = "read the question below with care and then pick the one answer that fits it best"
+    items = benchmark([f"{opening} {prose(20, seed)}" for seed in range(30)])
+    rows = [(doc, f"{prose(doc, 100 + doc)} so {opening} now") for doc in range(200)]
+
+    def checked_windows(docs):
+        check = decontamination._matched_items
+        with patch.object(decontamination, "_matched_items", wraps=check) as spy:
+            assert {row.n_items for row in flag_contaminated(docs, items).collect()} == {30}
+        return spy.call_args.args[0].count()
+
+    assert checked_windows(documents(rows)) == checked_windows(documents(rows[:1]))
+
+
+def test_every_item_of_a_document_is_listed_with_salted_joins(as_if_huge):
+    changed = CASES["other names too"][0]
+    rows = [(1, f"{QUESTION} {prose(9, 1)} {SERIES}"), (2, changed), (3, prose(40, 2))]
+    rows += [(doc, QUESTION) for doc in (4, 4, 5, 6, 7)]
+    found = find_benchmark_items(documents(rows), benchmark()).drop("version").collect()
+    verbatim = [(doc, 0, 1.0, False) for doc in (1, 4, 5, 6, 7)]
+    # The template's first window has five placeholders, too many to match the first of 24 tokens.
+    assert sorted(found) == sorted([*verbatim, (1, 2, 1.0, False), (2, 0, 23 / 24, True)])
+
+
 def test_empty_tables():
     assert flag_contaminated(documents([]), benchmark()).collect() == []
     assert drop_contaminated(documents([(1, QUESTION), (2, "")]), benchmark(())).count() == 2

@@ -4,6 +4,9 @@ Documents and items are turned into templates (:mod:`wellbook.llm.templates`), a
 their windows are joined. Windows that line up are then checked for consistent slots: where the item
 repeats a value, the document must repeat its replacement. So a question with its people and figures
 swapped is caught, and a text that merely has the same small words in the same places is not.
+
+All the benchmark's windows in one document are its *trace*, and each distinct trace is checked
+once. So an instruction that opens many items and stands in many documents doesn't pair them all.
 """
 
 from collections.abc import Iterator
@@ -11,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellbook.llm.bloom import BloomFilter
@@ -52,15 +55,69 @@ def find_benchmark_items(
     documents or items give one row. Only windows that pass a Bloom filter of the benchmark leave
     the task that read them, and texts are never shuffled.
     """
+    suspects, found = _search(docs, benchmark, overlap)
+    return lookup(suspects, stored(found), ["trace"]).drop("trace")
+
+
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
+    """Say for each row whether it is ``contaminated``, by how many items, and by which one most."""
+    suspects, found = _search(docs, benchmark, overlap)
+    best = F.struct("item_id", "coverage", "reparameterised")
+    verdicts = found.groupBy("trace").agg(
+        F.count("*").alias("n_items"),
+        F.min_by(best, F.struct(-F.col("coverage"), "item_id")).alias("best"),
+    )
+    key = F.struct("doc_id", "version").alias("key")
+    flagged = lookup(suspects, stored(verdicts), ["trace"]).select(key, "n_items", "best")
+    rows = id_and_text(docs).withColumn("version", text_version()).select(key)
+    return rows.join(flagged, "key", "left").select(
+        "key.doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        "best.*",
+    )
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
+    """Keep the rows, with all their columns, that contain no benchmark item."""
+    suspects, found = _search(docs, benchmark, overlap)
+    return without(docs, lookup(suspects, stored(found.select("trace").distinct()), ["trace"]))
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
+    """Return the ``trace`` of each document that has one, and the items that each trace holds."""
     items = stored(_item_windows(benchmark, overlap))
-    hits = stored(_document_windows(docs, items))
-    pair = ["doc_id", "version", "item_id", "item_version"]
+    hits = stored(_traced(stored(_document_windows(docs, items)), items))
+    suspects = hits.select("doc_id", "version", "trace").distinct()
+    traces = hits.select("trace", "window", "position", "slots").distinct()
+    return suspects, _matched_items(traces, items, overlap)
+
+
+def _traced(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Keep the windows that an item really has, and digest each document's into its ``trace``.
 
+    Positions count from the first such window, so the text around them makes no difference.
+    """
+    views = stored(items.select("window", "view").distinct())
+    hits = lookup(windows, views, ["window"]).distinct().repartition("doc_id", "version")
+    origin = F.min("position").over(Window.partitionBy("doc_id", "version", "view"))
+    lanes = [F.bit_xor(F.xxhash64(F.lit(lane), "window", "position", "slots")) for lane in (0, 1)]
+    trace = F.array([lane.over(Window.partitionBy("doc_id", "version")) for lane in lanes])
+    return hits.withColumn("position", F.col("position") - origin).withColumn("trace", trace)
+
+
+def _matched_items(traces: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """Line traces up with items, and keep the long matches whose slots are consistent."""
+    pair = ["trace", "item_id", "item_version"]
     places = F.sequence("item_position", F.col("item_position") + F.size("slots") - 1)
     swaps = F.filter(F.arrays_zip("item_slots", "slots"), lambda swap: swap.slots != 0)
     # Both lists are bounded by the length of one item.
     alignments = (
-        lookup(hits, items, ["window"])
+        lookup(traces, items, ["window"])
         .groupBy(*pair, "view", "tokens", F.col("position") - F.col("item_position"))
         .agg(_union(places).alias("places"), _union(swaps).alias("swaps"))
     )
@@ -76,42 +133,12 @@ def find_benchmark_items(
         .where(F.col("matched") >= F.least("tokens", F.lit(overlap.min_tokens)))
     )
     coverage = F.col("matched") / F.col("tokens")
-    return matches.groupBy("doc_id", "version", "item_id").agg(
+    return matches.groupBy("trace", "item_id").agg(
         F.max(coverage).alias("coverage"),
         F.max_by("changed", F.struct(coverage, ~F.col("changed"))).alias("reparameterised"),
     )
 
 
-def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
-) -> DataFrame:
-    """Say for each row whether it is ``contaminated``, by how many items, and by which one most."""
-    key = F.struct("doc_id", "version").alias("key")
-    best = F.struct("item_id", "coverage", "reparameterised")
-    found = (
-        find_benchmark_items(docs, benchmark, overlap)
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("n_items"),
-            F.min_by(best, F.struct(-F.col("coverage"), "item_id")).alias("best"),
-        )
-    )
-    rows = id_and_text(docs).withColumn("version", text_version()).select(key)
-    return rows.join(found, "key", "left").select(
-        "key.doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        "best.*",
-    )
-
-
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
-) -> DataFrame:
-    """Keep the rows, with all their columns, that contain no benchmark item."""
-    return without(docs, find_benchmark_items(docs, benchmark, overlap))
-
-
 def _is_one_to_one(swaps: Column, share: float) -> Column:
     """Tell whether both sides have at least ``share`` as many values as there are pairs."""
     values = [F.size(F.array_distinct(swaps[side])) for side in ("item_slots", "slots")]
