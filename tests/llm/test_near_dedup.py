@@ -70,7 +70,7 @@ def awkward_corpus():
     return list(zip(draw.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize("near", [NearCopies(), NearCopies(block_docs=4)])
+@pytest.mark.parametrize("near", [NearCopies(), NearCopies(block_docs=4, fan_out=3)])
 def test_classes_match_all_pairs(near):
     rows = awkward_corpus()
     assert classes_of(near_duplicate_classes(documents(rows), near)) == brute_force(rows)
@@ -86,6 +86,16 @@ def test_tiles_are_bounded_and_bring_each_probe_to_every_member():
         assert len(set().union(*[tile for tile in tiles if probe in tile])) == 600
 
 
+def test_the_pivot_of_a_large_group_reaches_its_tiles_through_relays():
+    near = NearCopies(block_docs=10, fan_out=8)
+    rows = [(7, doc, 100, doc == 0) for doc in range(600)]
+    members = frame(rows, "group long, doc_id long, bytes long, is_probe boolean")
+    texts = frame([(doc, str(doc)) for doc in range(600)], "doc_id long, text string")
+    shipped = near_dedup._with_texts(near_dedup._tiles(members, near), texts, near).collect()
+    assert Counter(row.text for row in shipped) == {str(doc): 1 for doc in range(600)} | {"0": 60}
+    assert max(Counter((row.doc_id, row.relay) for row in shipped).values()) == near.fan_out
+
+
 def test_variants_that_match_only_their_original_are_all_settled_around_pivots():
     original, draw, rows = words(400, 0), random.Random(0), []
     for doc in range(300):

@@ -42,6 +42,8 @@ class NearCopies:
         bands, band_slots: The signature's layout. The defaults miss a pair right at 0.8 with
             probability 5e-6, and one at 0.85 with 6e-9.
         block_docs, block_bytes: A tile is two blocks of about this size. They change no result.
+        fan_out: A text that more tiles need, as a large group's pivot is, reaches them through
+            relays that each serve this many. It changes no result.
     """
 
     shingle_words: int = 5
@@ -50,6 +52,7 @@ class NearCopies:
     band_slots: int = 6
     block_docs: int = 256
     block_bytes: int = 1 << 20
+    fan_out: int = 1024
 
     def bags(self, texts: pa.Array) -> Bags:
         """Count the shingles of some texts."""
@@ -217,16 +220,30 @@ def _tiles(members: DataFrame, near: NearCopies) -> DataFrame:
     )
     probes, others, draw = F.col("probe_blocks"), F.col("other_blocks"), F.xxhash64("doc_id")
     block = F.when(is_probe, F.pmod(draw, probes)).otherwise(probes + F.pmod(draw, others))
-    partners = F.sequence(F.lit(0), F.when(is_probe, probes + others).otherwise(probes) - 1)
+    end = F.when(is_probe, probes + others).otherwise(probes)
+    relays = F.sequence(F.lit(0), end - 1, F.lit(near.fan_out))
+    partners = F.sequence("relay", F.least(F.col("relay") + near.fan_out, end) - 1)
     return (
         lookup(members, stored(sizes.where(probes > 0)), ["group"])
-        .withColumns({"block": block, "partner": F.explode(partners)})
+        .withColumns({"block": block, "relay": F.explode(relays)})
+        .withColumn("partner", F.explode(partners))
         # A block is compared with itself inside any of its tiles.
         .where((F.col("block") != F.col("partner")) | (probes + others == 1))
-        .select("group", F.sort_array(F.array("block", "partner")).alias("tile"), "doc_id")
+        .select("group", F.sort_array(F.array("block", "partner")).alias("tile"), "doc_id", "relay")
     )
 
 
+def _with_texts(tiles: DataFrame, texts: DataFrame, near: NearCopies) -> DataFrame:
+    """Fetch the texts of the tiles. Each relay gets a copy, so no join key serves many tiles."""
+    relayed = tiles.where("relay > 0").groupBy("doc_id").agg(F.max("relay").alias("last"))
+    relays = F.sequence(F.lit(0), F.coalesce("last", F.lit(0)), F.lit(near.fan_out))
+    copies = lookup(texts, stored(relayed), ["doc_id"], "left").select(
+        "doc_id", F.explode(relays).alias("relay"), "text"
+    )
+    # Size estimates ignore exploded rows, so Spark must not choose to broadcast either side.
+    return tiles.join(copies.hint("merge"), ["doc_id", "relay"])
+
+
 def _verified_links(members: DataFrame, texts: DataFrame, near: NearCopies) -> DataFrame:
     """Link each document to the smallest one that it is connected to within a tile."""
 
@@ -238,7 +255,7 @@ def _verified_links(members: DataFrame, texts: DataFrame, near: NearCopies) -> D
         firsts = ids[_first_connected(near.is_reached(overlaps, unions))]
         return pa.table({"doc_id": ids[firsts < ids], "class_id": firsts[firsts < ids]})
 
-    tiles = _tiles(members, near).join(texts, "doc_id").groupBy("group", "tile")
+    tiles = _with_texts(_tiles(members, near), texts, near).groupBy("group", "tile")
     return tiles.applyInArrow(link, "doc_id long, class_id long")
 
 
