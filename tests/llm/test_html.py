@@ -2,6 +2,8 @@
 
 import html
 import re
+from itertools import product
+from string import ascii_lowercase
 from unittest.mock import patch
 
 import numpy as np
@@ -45,6 +47,13 @@ def test_paths_follow_implied_end_tags():
     ]
 
 
+def test_paths_stay_short_in_endless_nesting_and_no_text_is_lost():
+    names = list(map("".join, product(ascii_lowercase, repeat=3)))[:3000]
+    blocks = split_blocks("".join(f"<div class={name}>{name}" for name in names))
+    assert [block.text for block in blocks] == names
+    assert all(f".{block.text}" in block.path and len(block.path) < 600 for block in blocks)
+
+
 def test_lstm_gradients_match_finite_differences():
     draw, lengths = np.random.default_rng(0), np.array([2, 0, 5, 1])
     values = {**lstm_parameters(3, 2, draw), "inputs": draw.normal(size=(8, 3))}

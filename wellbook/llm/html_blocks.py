@@ -11,6 +11,8 @@ from itertools import count
 from typing import NamedTuple
 
 ANCESTORS = 4
+# As in browsers, elements nested deeper than this become siblings. Their text is still all read.
+_MAX_NESTING = 512
 
 # Kinds of elements in the HTML standard: those that don't break a line of text, those without an
 # end tag, and those whose content is not the text of the page.
@@ -148,7 +150,8 @@ class _Reader:
             place = parent.block_tag, parent.depth, parent.ancestors
             if tag not in _INLINE:
                 place = tag, parent.depth + 1, (next(self._serials), *parent.ancestors[:-1])
-            self._stack.append(_Element(tag, parent.path | _path_words(tag, attributes), *place))
+            around = self._stack[min(len(self._stack) - 1, _MAX_NESTING)].path
+            self._stack.append(_Element(tag, around | _path_words(tag, attributes), *place))
             self._open[tag] += 1
 
     def end(self, tag: str) -> None:
