@@ -1,14 +1,27 @@
 """Gates per feed. All feeds declare the same well, to show that they don't affect each other."""
 
+import json
 import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import accepting, ago, download, download_tables, page, record, tables, values
+from tests.support import (
+    accepting,
+    ago,
+    download,
+    download_tables,
+    frame,
+    page,
+    record,
+    tables,
+    values,
+)
+from tests.test_digests import plain_digest, plain_files
 from wellbook.errors import CheckFailed
-from wellbook.plans.release.acceptance import FeedAcceptance
+from wellbook.plans.release.acceptance import GATES, FeedAcceptance
+from wellbook.plans.release.feed_releases import FeedReleases, release_feeds
 from wellbook.plans.warehouse.dashboard import dashboard_month
 from wellbook.plans.warehouse.entities import COMPANY
 from wellbook.plans.warehouse.models import Models
@@ -43,8 +56,12 @@ def judged(tmp_path_factory):
     return acceptance
 
 
-def test_only_the_feed_that_passes_every_gate_is_exported(spark, judged):
-    report = judged.export()
+@pytest.fixture(scope="module")
+def report(judged):
+    return judged.export()
+
+
+def test_only_the_feed_that_passes_every_gate_is_exported(judged, report):
     assert values(report.where("status = 'fail'"), "feed_id", "gate", "failures") == [
         (2, "anchors", 3),
         (3, "model_tests", 11),
@@ -56,10 +73,10 @@ def test_only_the_feed_that_passes_every_gate_is_exported(spark, judged):
     assert values(report, "feed_id", "exported_rows") == [
         (feed, 12 * (feed == 1)) for feed in (1, 2, 3, 4) for _ in range(7)
     ]
-    exported = Path(judged.folder, "release/rows").glob("feed*")
+    exported = Path(judged.folder, "release/feeds").glob("feed*")
     assert [path.name for path in exported] == ["feed_id=1"]
-    manifest = spark.read.json(f"{judged.folder}/release/manifest")
-    assert values(manifest, "feed_id", "approved") == [(1, False)]
+    manifests = judged.releases.asset("manifest", "approved boolean")
+    assert values(manifests, "feed_id", "approved") == [(1, False)]
     subjects = values(judged.table("findings").read(), "subject")
     assert {"fact_effective_days_range", "oil area A1 2026-07-01 volume_differs"} < set(subjects)
 
@@ -74,11 +91,68 @@ def test_a_feeds_mart_is_the_one_that_its_rows_alone_give(judged):
     assert values(among_others) == values(dashboard_month(Models(alone, SUMMER), [COMPANY]))
 
 
-def test_verdicts_about_other_inputs_export_nothing(judged, out):
+def lines_in(folder):
+    texts = [path.read_text() for path in sorted(folder.rglob("part-*.json"))]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
+def test_a_feeds_folder_is_a_whole_release_that_anyone_can_check(judged, report):
+    folder = Path(judged.releases.folder, "feeds/feed_id=1")
+    rows, series = (plain_files(folder, f"asset={name}") for name in ("rows", "prices"))
+    hashes = [plain_digest(files)["sha256"] for files in (rows, series)]
+    (source,) = values(inputs()["source_files"].where("file_id = 2"), "claimed_sha256")
+    receipts = values(judged.releases.receipts().drop("inputs_sha256"))
+    passed = ",".join(sorted(GATES))
+    assert receipts[0][:6] == (1, "released", passed, 2, source, ago(hours=1))
+    assert receipts[0][6:] == (4, 8, 16, 0, *hashes, False)
+    passed = "anchors,export_rows,price_lineage,quote_binding"
+    assert receipts[3] == (4, "refused", passed, 0, "", *[None] * 7, False)
+
+    listed = [tuple(file.values()) for file in lines_in(folder / "asset=manifest_files")]
+    assert sorted(listed) == sorted(rows + series) and len(listed) == 3
+    (manifest,) = lines_in(folder / "asset=manifest")
+    assert [file["source_sha256"] for file in manifest["inputs"]] == [source]
+    assert manifest["missing_price_months"] == {"oil": [], "gas": []}
+    totals = lines_in(folder / "asset=rows/section=production")
+    assert [row["position"] for row in totals if row["entity_id"] is None] == [1, 2, 3, 4]
+    with pytest.raises(FileExistsError):
+        judged.export()
+
+
+def test_reordered_lines_in_a_feeds_release_are_noticed(spark, judged, report, out):
+    shutil.copytree(judged.releases.folder, out, ignore=shutil.ignore_patterns("*.crc"))
+    series = next(Path(out).glob("feeds/*/asset=prices/*.json"))
+    series.write_text("".join(series.read_text().splitlines(keepends=True)[::-1]))
+    assert values(FeedReleases(spark, out).faults(), "feed_id", "check") == [
+        (1, "hash_differs"), (1, "manifest_differs"), (1, "receipt_differs")
+    ]
+
+
+def test_without_an_accepted_feed_there_are_only_receipts(judged, out):
+    schema = "feed_id bigint, inputs_sha256 string, passed_gates string, is_accepted boolean"
+    sources = [judged.table(n).read() for n in ("mart", "reference_prices", "landing/manifest")]
+    releases = release_feeds(frame(schema, [(1, "", "", False)]), *sources, SUMMER, out)
+    assert values(releases.receipts(), "status", "raw_rows", "price_rows") == [("refused", 2, None)]
+
+
+@pytest.fixture
+def unexported(judged, out):
     shutil.copytree(judged.folder, out, ignore=shutil.ignore_patterns("release"))
-    copy = FeedAcceptance(inputs(), SUMMER, out)
-    prices = copy.table("reference_prices")
-    prices.replace(prices.read().withColumn("price", F.lit(99.0)))
-    with pytest.raises(CheckFailed, match="other inputs"):
-        copy.export()
-    assert not Path(out, "release").exists()
+    return FeedAcceptance(inputs(), SUMMER, out)
+
+
+@pytest.mark.parametrize("name", ["reference_prices", "mart"])
+def test_verdicts_about_a_replaced_table_export_nothing(unexported, name):
+    table = unexported.table(name)
+    table.replace(table.read().replace(80.0, 99.0))
+    with pytest.raises(CheckFailed, match=f"other inputs: {name} changed"):
+        unexported.export()
+    assert not Path(unexported.releases.folder).exists()
+
+
+def test_verdicts_about_files_that_were_altered_in_place_export_nothing(unexported):
+    for name in ("landing/declarations", "baseline", "fact"):
+        original = next(Path(unexported.table(name).folders[0]).glob("*.parquet"))
+        shutil.copy(original, original.with_stem("added"))
+    with pytest.raises(CheckFailed, match="landing/declarations, baseline, fact changed"):
+        unexported.export()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import frame, options, values
 from wellbook.functions import calendar, numbers, parsing, text
 from wellbook.functions.references import decode_plain_references
-from wellbook.functions.hashing import MultisetDigest, row_hash, surrogate_key
+from wellbook.functions.hashing import row_hash, surrogate_key
 
 
 def evaluate(function, inputs, kind="string"):
@@ -108,16 +108,6 @@ def test_a_null_and_an_empty_id_get_different_keys():
     assert len(set(values(rows.select(surrogate_key("month", "id"))))) == 3
 
 
-def test_a_multiset_digest_ignores_order_but_not_repeats_or_field_borders():
-    groups = {
-        "ab": ["a|", "b|"], "ba": ["b|", "a|"], "aab": ["a|", "a|", "b|"], "moved": ["|a", "b|"]
-    }
-    rows = [(name, *member.split("|")) for name, members in groups.items() for member in members]
-    digest = MultisetDigest("digest")
-    hashed = frame("name string, x string, y string", [*rows, ("none", None, None)]).withColumns(
-        digest.lanes(F.when(F.isnotnull("x"), row_hash("x", "y")))
-    )
-    found = dict(values(hashed.groupBy("name").agg(*digest.sums()).select("name", digest.finish())))
-    assert found["ab"] == found["ba"]
-    assert found["none"] == MultisetDigest.EMPTY
-    assert len(set(found.values())) == 4
+def test_a_row_hash_keeps_nulls_and_field_borders_apart():
+    pairs = frame("x string, y string", [("a", ""), ("", "a"), ("a", None), (None, "a"), ("a", "")])
+    assert len(set(values(pairs.select(row_hash("x", "y").alias("hash"))))) == 4

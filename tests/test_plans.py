@@ -1,17 +1,19 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import hashlib
 import re
 from unittest.mock import patch
 
 import pytest
 
-from tests.support import options, values
+from tests.support import frame, options, values
 from wellbook.catalog import QUERIES
 from wellbook.plans.ingest.review import Downloads
 from wellbook.plans.release import queries as release_queries
 from wellbook.plans.warehouse.cells import mark_shared_wells
 from wellbook.plans.warehouse.models import Models
 from wellbook.settings import DEFAULTS
+from wellbook.sources.declaration_csv import read_records
 from wellbook.sources.tables import Tables
 
 
@@ -89,3 +91,24 @@ def test_ranks_carry_no_provenance_and_a_release_lists_only_companies(spark, sam
     assert not {"legal_companies", "entity_name"} & set(rank.call_args.args[1].columns)
     listed = export.call_args.args[0].where("legal_companies != ''")
     assert set(values(listed, "dimension")) == {"company"}
+
+
+def test_raw_text_is_shuffled_once_to_be_hashed_and_once_to_be_parsed_without_broadcasts(
+    spark, sample_dir, plan_of, as_if_huge
+):
+    downloads = Downloads.of(Tables(spark, sample_dir), DEFAULTS)
+    with options({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        hashing = plan_of(downloads.digests(downloads.files))
+        parsing = plan_of(read_records(downloads.lines, downloads.layouts, DEFAULTS.scope))
+    for plan in (hashing, parsing):
+        assert len(re.findall(r"\) Exchange\nInput .*(content|record_text)#", plan)) == 1
+    assert "SortMergeJoin" not in hashing
+
+
+def test_a_folder_of_downloads_is_hashed_without_a_shuffle(spark, tmp_path, plan_of):
+    (tmp_path / "downloads").mkdir()
+    (tmp_path / "downloads" / "7.csv").write_text("a\r\nb")
+    tables = Tables(spark, str(tmp_path), source_files=frame("source_files", []))
+    digests = Downloads.of(tables, DEFAULTS).digests(tables["source_files"])
+    assert shuffles(plan_of(digests)) == 0
+    assert values(digests) == [(7, 4, hashlib.sha256(b"a\r\nb").hexdigest())]

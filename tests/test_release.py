@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import json
+import re
 import shutil
 from dataclasses import replace
 from pathlib import Path
@@ -26,12 +27,17 @@ from tests.support import (
     values,
     write_tables,
 )
+from tests.test_digests import plain_digest, plain_files
+from tests.test_resilience import flaky
+from wellbook.cli import main
 from wellbook.errors import CheckFailed
 from wellbook.plans.ingest.price_snapshot import load_prices
-from wellbook.plans.quality.publication import is_unfit_for_export
-from wellbook.plans.release import candidate, export, shards
+from wellbook.plans.quality.publication import AMOUNTS, is_unfit_for_export
+from wellbook.plans.release import candidate, export, inventory, shards, verification
 from wellbook.plans.release.candidate import PHASES, CandidateRun
 from wellbook.plans.release.queries import release_bundle
+from wellbook.plans.release.review import RowReview
+from wellbook.plans.release.verification import verify_delivery
 from wellbook.storage.table import Table
 
 SUMMER = accepting("2026-07", "2026-08")
@@ -100,13 +106,13 @@ def test_shards_are_gzip_json_that_match_their_manifest(finished):
 
 @pytest.mark.parametrize("column", ["volume", "fluid", "section"])
 def test_a_spoilt_shard_is_noticed(spark, finished, column):
-    schema = finished.release.manifest["schema"] + ", shard string"
+    schema = finished.release.manifest["asset_schemas"]["rows"] + ", shard string"
     stored = spark.read.schema(schema).json(f"{finished.folder}/delivery/shards")
     wrong = {"volume": -1.0, "fluid": "gas", "section": "production"}[column]
     spoilt = stored.withColumn(
         column, F.when(F.col("shard") == "oil-area", wrong).otherwise(F.col(column))
     )
-    described = shards.describe_shards(spoilt, frame("shard string, sha256 string", []))
+    described = shards.describe_shards(spoilt)
     with pytest.raises(CheckFailed):
         shards.require_complete(described.toArrow().to_pylist(), finished.release.manifest["rows"])
 
@@ -137,13 +143,137 @@ def test_a_mart_that_contradicts_its_price_series_is_failing(mart, prices, out):
 
 
 @pytest.mark.parametrize(
-    "column, wrong", [("volume_unit", "m3"), ("valuation_method", "guess"), ("rate", float("nan"))]
+    "column, wrong",
+    [
+        ("volume_unit", "m3"),
+        ("valuation_method", "guess"),
+        *zip(AMOUNTS, [float("nan"), -5.0, float("inf")] * 3, strict=True),
+    ],
 )
 def test_a_wrong_unit_method_or_number_is_unfit_for_export(mart, column, wrong):
     assert mart.where(is_unfit_for_export()).isEmpty()
     assert mart.withColumn(column, F.lit(wrong)).where(is_unfit_for_export()).count() == 36
 
 
+def test_row_faults_are_counted_once_by_the_write_itself(spark, mart, prices, out):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def at(area, column, value):
+        return {column: F.when(F.col("entity_id") == area, value).otherwise(F.col(column))}
+
+    spoilt = mart.withColumns(
+        at("A1", "mom_value_usd", float("nan"))
+        | at("A2", "value_usd", 1.01 * F.col("value_usd"))
+        | at("A3", "valuation_method", "unavailable")
+    )
+    review = RowReview(spoilt.mapInArrow(count_rows, spoilt.schema), prices, SUMMER.window)
+    flaky(review.rows).write.json(out)
+    faults = {"bad_mom_value_usd": 4, "wrong_energy_basis": 3, "wrong_availability": 3}
+    assert review.outcome()["faults"] == faults
+    assert (review.outcome()["findings"]["unfit_rows"], scanned.value) == (10, 36)
+
+
+def test_a_repeated_row_or_one_of_another_month_fails_the_candidate(mart, prices, out):
+    doubled = mart.union(mart.where("entity_id = 'A1' and fluid = 'oil'"))
+    manifest = export.export_release(doubled, prices, accepting("2026-08", "2026-09"), out).manifest
+    assert (manifest["findings"]["publication_errors"], manifest["status"]) == (2, "failing")
+    assert manifest["faults"] == {"unaccepted_row": 19}
+    assert manifest["missing_months"] == ["2026-09-01"]
+
+
+def test_anyone_can_recompute_the_hashes_of_a_release_and_its_shards(spark, finished):
+    release, delivery = (Path(finished.folder, name) for name in ("release", "delivery"))
+    stored = {name: plain_files(release, name) for name in finished.release.manifest["assets"]}
+    assert values(inventory.read_file_list(spark, str(release))) == sorted(sum(stored.values(), []))
+    stored |= {name: plain_files(delivery, f"shards/shard={name}") for name in shards.SHARDS}
+    listed = inventory.read_file_list(spark, str(delivery))
+    assert values(listed) == sorted(sum(stored.values(), []))
+    manifest = json.loads((delivery / "manifest.json").read_text())
+    assert manifest["assets"] == {name: plain_digest(files) for name, files in stored.items()}
+    assert manifest["release_sha256"] == finished.release.manifest["sha256"]
+
+
+@pytest.fixture
+def copy(finished, out):
+    """A consumer's copy of the release and its shards, without the file system's checksums."""
+    for name in ("release", "delivery"):
+        source, target = (Path(folder, name) for folder in (finished.folder, out))
+        shutil.copytree(source, target, ignore=shutil.ignore_patterns("*.crc"))
+    return Path(out)
+
+
+def test_an_intact_copy_is_verified_and_left_as_it_is(copy, capsys):
+    before = plain_files(copy)
+    with patch.object(verification, "OVERVIEW_BUDGET", 100):
+        assert main(["verify", str(copy)]) == 0
+    assert re.search(r"overview *\|NULL *\|over_budget", capsys.readouterr().out)
+    assert plain_files(copy) == before
+
+
+def test_a_release_with_exchanged_sections_is_not_sharded(spark, copy):
+    totals, entities = (copy / f"release/rows/section={name}" for name in export.SECTIONS)
+    aside = totals.rename(copy / "aside")
+    entities.rename(totals)
+    aside.rename(entities)
+    with pytest.raises(CheckFailed, match="rows was altered"):
+        shards.deliver(export.Release(spark, f"{copy}/release"), f"{copy}/again")
+    assert not Path(copy, "again").exists()
+
+
+def test_every_kind_of_damage_is_reported_with_its_file(spark, copy):
+    def shard(name):
+        return max(copy.glob(f"delivery/shards/shard={name}/*.gz"), key=lambda p: p.stat().st_size)
+
+    def rewrite(path, change):
+        lines = gzip.decompress(path.read_bytes()).splitlines(keepends=True)
+        path.write_bytes(gzip.compress(b"".join(change(lines))))
+
+    # The files are corrupted on purpose.
+    rewrite(shard("oil-company"), lambda lines: [*lines[1:], b"{not json\n"])
+    rewrite(shard("gas-area"), lambda lines: [*lines, lines[0].replace(b'"area"', b'"company"')])
+    shard("gas-company").write_bytes(b"no gzip")
+    next(copy.glob("release/prices/*.json")).rename(copy / "release/stray.json")
+    totals = next(copy.glob("release/rows/section=production/*.json"))
+    totals.write_text(totals.read_text().replace("BTU_V1", "BTU_V2"))
+
+    found = verify_delivery(spark, f"{copy}/release", f"{copy}/delivery")
+    counts = ["row_count", "invalid_rows", "misplaced_rows", "unmatched_rows"]
+    assert values(found.assets.where("not hash_ok and not verified"), "asset", *counts) == [
+        ("gas-area", 15, 0, 1, 0),
+        ("gas-company", 0, 0, 0, 2),
+        ("oil-company", 2, 1, 1, 1),
+        ("prices", 0, 0, 0, 0),
+        ("release", 36, 2, 0, 0),
+        ("stray.json", 0, 0, 0, 0),
+    ]
+    untouched = ["groups", "inputs", "oil-area", "overview"]
+    assert values(found.assets.where("verified"), "asset") == untouched
+    findings = values(found.findings, "asset", "check", "path", "failures")
+    path = str(totals.relative_to(copy / "release"))
+    assert [finding[1:] for finding in findings if finding[0] == "release"] == [
+        ("digest_differs", None, 1), ("hash_differs", path, 1), ("wrong_energy_basis", path, 2)
+    ]
+    checks = {"missing_file", "unlisted_file", "size_differs", "malformed_line", "unmatched_rows"}
+    assert checks < {finding[1] for finding in findings}
+
+
+def test_a_forged_file_is_noticed_even_if_the_list_of_files_is_forged_too(spark, copy):
+    series = next(copy.glob("release/prices/*.json"))
+    before = hashlib.sha256(series.read_bytes()).hexdigest()
+    series.write_text(series.read_text().replace("80.0", "90.0"))
+    for listing in copy.glob("delivery/manifest_files/*.json"):
+        after = hashlib.sha256(series.read_bytes()).hexdigest()
+        listing.write_text(listing.read_text().replace(before, after))
+    assert main(["verify", str(copy), "--report", f"{copy}/report"]) == 1
+    report = spark.read.json(f"{copy}/report")
+    assert values(report, "asset", "check") == [("prices", "digest_differs")]
+
+
 def test_an_altered_price_table_stops_the_run(out):
     def load_and_alter(spark, folder, table, settings):
         table.replace(load_prices(spark, folder, table, settings).where("month(periodo) > 1"))
@@ -198,7 +328,7 @@ def test_a_strict_run_stops_at_failed_model_tests(out):
 
 
 def test_an_interrupted_export_shows_no_release(mart, out):
-    with patch.object(export, "stored_digest", side_effect=OSError), pytest.raises(OSError):
+    with patch.object(inventory, "find_files", side_effect=OSError), pytest.raises(OSError):
         export.export_release(mart, frame("reference_prices", []), SUMMER, out)
     assert not Path(out).exists()
 

@@ -1,15 +1,8 @@
-"""Keys and digests of rows and of whole groups of rows."""
-
-import hashlib
+"""Keys and hashes of rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wellbook.functions.numbers import or_zero
-
-_LANES = 4
-_LANE_HEX_DIGITS = 15
-
 
 def surrogate_key(*parts: str) -> Column:
     """Spell a composite key as one text.
@@ -22,34 +15,3 @@ def surrogate_key(*parts: str) -> Column:
 def row_hash(*values: Column | str) -> Column:
     """Hash named values with SHA-256, keeping null, empty text and field borders apart."""
     return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
-
-
-class MultisetDigest:
-    """A digest of a group of rows that ignores their order but not their number.
-
-    Each row's hash is cut into integer lanes and the lanes are summed exactly. Sums combine on
-    the map side and in any order, so a group of any size is digested without being sorted or
-    gathered. The digest detects accidental change; it is not meant to resist a forger.
-    """
-
-    EMPTY = hashlib.sha256(":".join("0" * _LANES).encode()).hexdigest()
-
-    def __init__(self, name: str) -> None:
-        self.name = name
-        self._lanes = [f"{name}_lane_{lane}" for lane in range(_LANES)]
-
-    def lanes(self, hex_hash: Column) -> dict[str, Column]:
-        """Return the per-row columns to be summed; a null hash leaves the row out."""
-        starts = range(1, _LANES * _LANE_HEX_DIGITS, _LANE_HEX_DIGITS)
-        return {
-            lane: F.conv(hex_hash.substr(start, _LANE_HEX_DIGITS), 16, 10).cast("bigint")
-            for lane, start in zip(self._lanes, starts)
-        }
-
-    def sums(self) -> list[Column]:
-        """Return the aggregates of the lanes, which can be applied level after level."""
-        return [F.sum(F.col(lane).cast("decimal(38,0)")).alias(lane) for lane in self._lanes]
-
-    def finish(self) -> Column:
-        """Turn summed lanes into 64 hex digits; null lanes stand for an empty group."""
-        return F.sha2(F.concat_ws(":", *map(or_zero, self._lanes)), 256).alias(self.name)

@@ -1,86 +1,230 @@
-"""SHA-256 digests of downloaded files and of the files that jobs write."""
+"""SHA-256 digests of downloads, of stored files and folders, and of groups of rows.
+
+Every digest can be recomputed without this library. A file's is its plain SHA-256. A folder's is
+the root of a hash tree over its files' hashes and relative paths, which for up to 4,096 files is
+
+    find . -type f -size +0 ! -name '[._]*' -printf '%P\\n' | xargs sha256sum | sort | sha256sum
+
+in the C locale. Like Spark's readers, it ignores empty files and those named with a leading dot or
+underscore.
+"""
 
 import hashlib
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain, groupby, islice
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from wellbook.functions.hashing import MultisetDigest
 from wellbook.functions.numbers import or_zero
+from wellbook.operators.joins import lookup
+from wellbook.session import expose_to_workers, max_block_bytes
+from wellbook.storage import files
+from wellbook.storage.scratch import materialize
 
-_LINES_PER_BLOCK = 2048
+EMPTY_SHA256 = hashlib.sha256().hexdigest()
 
+# A tree has as many levels as it takes to bring its lowest nodes down to about so many leaves.
+_NODE_LEAVES = 4096
+_BRANCH_DIGITS = 2
+# The extensions of files that Spark's text reader would decompress.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_PIECE = "path string, byte_count bigint, offset bigint, number int, content binary, sha256 string"
 
-def line_digests(
-    lines: DataFrame, is_hashed: Column | bool = True, lines_per_block: int = _LINES_PER_BLOCK
-) -> DataFrame:
+
+def line_digests(lines: DataFrame, is_hashed: Column | bool = True) -> DataFrame:
     """Give the ``byte_count`` and ``sha256`` of each file that is stored as numbered lines.
 
     A line ends in a line feed, or in its ``line_end`` if the table has that column. SHA-256 is
-    sequential by construction, so everything else is done first and in parallel: lines are ordered
-    and joined into blocks. A file's blocks then stream through the hash, never held together.
+    sequential, so one shuffle puts each file's lines in order, and they stream through the hash.
     Lines for which ``is_hashed`` is false are only counted, and their text isn't shuffled.
     """
 
-    def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def report(files: dict) -> pa.RecordBatch:
-            sizes, hashes = zip(*files.values())
-            columns = [list(files), list(sizes), [state.hexdigest() for state in hashes]]
-            return pa.record_batch(columns, names=["file_id", "byte_count", "sha256"])
-
-        open_files = {}
-        for batch in batches:
-            ids, sizes = batch["file_id"].to_pylist(), batch["size"].to_pylist()
-            for file_id, size, block in zip(ids, sizes, batch["content"]):
-                total, state = open_files.get(file_id) or (0, hashlib.sha256())
-                state.update(block.as_buffer())
-                open_files[file_id] = (total + size, state)
-            if len(open_files) > 1:
-                unfinished = open_files.popitem()
-                yield report(open_files)
-                open_files = dict([unfinished])
-        if open_files:
-            yield report(open_files)
+    def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for file_id, runs in _grouped(batches, "file_id"):
+            size, state = 0, hashlib.sha256()
+            for run in runs:
+                size += run["size"].sum().as_py()
+                state.update(_joined(run["content"]))
+            yield {"file_id": file_id, "byte_count": size, "sha256": state.hexdigest()}
 
     line_end = F.col("line_end") if "line_end" in lines.columns else F.lit("\n")
-    line = F.struct("line_no", F.concat("record_text", line_end).alias("text"))
-    block = F.floor(F.col("line_no") / lines_per_block).alias("block")
-    hashed_lines = F.sort_array(F.collect_list(F.when(F.lit(is_hashed), line)))
-    blocks = lines.groupBy("file_id", block).agg(
-        F.sum(F.octet_length(line["text"])).alias("size"),
-        F.array_join(hashed_lines["text"], "").alias("content"),
-    )
-    in_order = blocks.repartition("file_id").sortWithinPartitions("file_id", "block")
-    return in_order.select("file_id", "size", F.col("content").cast("binary")).mapInArrow(
-        hash_blocks, "file_id bigint, byte_count bigint, sha256 string"
-    )
+    line = F.concat("record_text", line_end).cast("binary")
+    content = F.when(F.lit(is_hashed), line).otherwise(F.lit(b"")).alias("content")
+    measured = lines.select("file_id", "line_no", F.length(line).alias("size"), content)
+    in_order = measured.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+    return _map_to_rows(in_order, hash_files, "file_id bigint, byte_count bigint, sha256 string")
+
+
+def tree_digests(
+    rows: DataFrame,
+    keys: Sequence[str],
+    leaf: Column,
+    sums: Sequence[str] = (),
+    largest: int | None = None,
+) -> DataFrame:
+    """Give each group the ``sha256`` of its multiset of ``leaf`` texts, and its ``sums``.
+
+    A node's digest is the SHA-256 of its sorted lines, each ending in a line feed. A group of up to
+    4,096 rows is one node, whose lines are ``LEAF``, or ``LEAF *N`` for one that is there N times.
+    Every factor of 256 beyond that adds a level, on which lines branch by two more hex digits of
+    their own SHA-256, and a branch shows in its parent as ``DIGITS DIGEST``. So the order of rows
+    doesn't matter, and a large group is never gathered.
+
+    The rows should be stored, unless the size of the ``largest`` group is known to fit one node.
+    """
+    group, line, branch = F.struct(F.lit(0), *keys).alias("_group"), F.col("line"), F.col("branch")
+    totals = [F.sum(name).alias(name) for name in sums]
+    in_order = F.sort_array(F.collect_list(F.concat(line, F.lit("\n"))))
+    hashed = F.sha2(F.array_join(in_order, ""), 256)
+    leaves = rows.groupBy(*keys, leaf.alias("line")).agg(F.count("*").alias("copies"), *totals)
+    copies = F.when(F.col("copies") > 1, F.col("copies"))
+    lines = leaves.select(*keys, F.concat_ws(" *", line, copies).alias("line"), *sums)
+
+    deepest = 0
+    if largest is None or largest > _NODE_LEAVES:
+        limits = [_NODE_LEAVES << 4 * _BRANCH_DIGITS * level for level in range(6)]
+        digits = _BRANCH_DIGITS * sum((F.count("*") > limit).cast("int") for limit in limits)
+        large = materialize(rows.groupBy(group).agg(digits.alias("digits")).where("digits > 0"))
+        deepest = large.agg(or_zero(F.max("digits"))).first()[0]
+    if deepest:
+        lines = lookup(lines.select("*", group), large, ["_group"], "left").select(
+            *lines.columns, F.left(F.sha2(line, 256), or_zero("digits")).alias("branch")
+        )
+    for digits in range(deepest, 0, -_BRANCH_DIGITS):
+        nodes = lines.where(F.length(branch) == digits).groupBy(*keys, "branch")
+        nodes = nodes.agg(F.concat_ws(" ", branch, hashed).alias("line"), *totals)
+        raised = nodes.withColumn("branch", branch.substr(1, digits - _BRANCH_DIGITS))
+        lines = lines.where(F.length(branch) < digits).unionByName(raised)
+    return lines.groupBy(*keys).agg(*totals, hashed.alias("sha256"))
 
 
-def stored_digests(spark: SparkSession, path: str | list[str], *partitions: str) -> DataFrame:
-    """Give ``byte_count`` and ``sha256`` of the data files in a folder, per text partition column.
+def file_digests(
+    spark: SparkSession, folder: str, parts: Sequence[str] = (), lenient: bool = False
+) -> DataFrame:
+    """Give each file in a folder, or in some ``parts`` of it, its ``path``, size and ``sha256``.
 
-    Files are cut into chunks at their line feeds, which binary formats have too, so that none is
-    held in memory and a large one is shared by many tasks. A gzip file is hashed by its content.
-    The chunks' hashes are combined regardless of their order and of file names.
+    Only Spark's readers touch the files. One that fits a block is hashed as one value, and so is a
+    compressed one, which those readers can't stream as it is stored. Others stream through the
+    hash in the task that reads them. Only the files that Spark splits among tasks are shuffled, as
+    pieces keyed by path and offset. If ``lenient``, a file that can't be read has a null hash.
     """
-    reader = spark.read.option("recursiveFileLookup", True)
-    sizes = reader.load(path, format="binaryFile").select("path", "length")
-    chunks = reader.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"), F.sha2("value", 256).alias("chunk_hash")
-    )
-    labels = {name: F.regexp_extract("path", f".*/{name}=([^/]*)/", 1) for name in partitions}
-    digest = MultisetDigest("sha256")
-    return (
-        sizes.unionByName(chunks, allowMissingColumns=True)
-        .withColumns({**labels, **digest.lanes(F.col("chunk_hash"))})
-        .groupBy(*partitions)
-        .agg(or_zero(F.sum("length")).alias("byte_count"), *digest.sums())
-        .select(*partitions, "byte_count", digest.finish())
+    paths = [f"{folder}/{part}" for part in parts] or [folder]
+    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": lenient}
+    size = F.col("_metadata.file_size")
+    known = [files.relative_path(spark, folder).alias("path"), size.alias("byte_count")]
+    is_block = (size <= max_block_bytes(spark)) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    stored = spark.read.options(**options).load(paths, format="binaryFile")
+    hashed = stored.where(is_block).select(*known, F.sha2("content", 256).alias("sha256"))
+
+    if sum(files.measure(spark, path).bytes for path in paths) > max_block_bytes(spark):
+        lines = spark.read.options(**options).text(paths, lineSep="\n").where(~is_block)
+        path = files.relative_path(spark, folder, "path")
+        hashed = hashed.union(_streamed(lines).withColumn("path", path))
+    return stored.select(*known).join(hashed, ["path", "byte_count"], "left") if lenient else hashed
+
+
+def folder_digests(
+    listed: DataFrame, keys: Sequence[str] = (), largest: int | None = None
+) -> DataFrame:
+    """Give each group of :func:`file_digests` its ``byte_count`` and the ``sha256`` of its tree."""
+    leaf = F.concat_ws("  ", "sha256", "path")
+    return tree_digests(listed, keys, leaf, ["byte_count"], largest).fillna(0, "byte_count")
+
+
+def stored_digest(spark: SparkSession, folder: str, parts: Sequence[str] = ()) -> dict:
+    """Return the :func:`folder_digests` of a folder, or of some parts of it, for a manifest."""
+    listed = file_digests(spark, folder, parts)
+    count = sum(files.measure(spark, f"{folder}/{part}").files for part in parts or [""])
+    listed = materialize(listed) if count > _NODE_LEAVES else listed
+    return folder_digests(listed, largest=count).first().asDict()
+
+
+def _streamed(lines: DataFrame) -> DataFrame:
+    """Hash the files of a text scan. Binary formats have line feeds too, which cut them up."""
+
+    def hash_or_pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for _, runs in _grouped(batches, "split"):
+            head = next(runs)
+            split = head.drop_columns("content")[:1].to_pylist()[0]
+            contents = (_joined(run["content"]) for run in chain([head], runs))
+            if split["is_whole"]:
+                yield {**split, "sha256": _hash_lines(contents, split["byte_count"])}
+                continue
+            for number, content in enumerate(contents):
+                yield {**split, "number": number, "content": content.to_pybytes()}
+
+    def hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for _, runs in _grouped(batches, "path"):
+            head = next(runs)
+            file = head.drop_columns("content")[:1].to_pylist()[0]
+            contents = (_joined(run["content"]) for run in chain([head], runs))
+            yield {**file, "sha256": file["sha256"] or _hash_lines(contents, file["byte_count"])}
+
+    scanned = lines.selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) as split",
+        "_metadata.file_path as path",
+        "_metadata.file_size as byte_count",
+        "_metadata.file_block_start as offset",
+        "_metadata.file_block_length = _metadata.file_size as is_whole",
+        "binary(concat(value, '\\n')) as content",
     )
+    pieces = _map_to_rows(scanned, hash_or_pass_on, _PIECE, rows_per_batch=1)
+    in_order = pieces.repartition("path").sortWithinPartitions("path", "offset", "number")
+    return _map_to_rows(in_order, hash_pieces, "path string, byte_count bigint, sha256 string")
+
+
+def _hash_lines(contents: Iterable[pa.Buffer], size: int) -> str:
+    """Hash a file from its lines, each given with a line feed.
+
+    The line reader hides a leading BOM, and whether the last line was ended. Both show at the end,
+    in how many bytes of the file's ``size`` are left over.
+    """
+    plain, marked, held_back = hashlib.sha256(), hashlib.sha256(BOM_UTF8), b""
+    for content in contents:
+        for state in (plain, marked):
+            state.update(held_back)
+            state.update(content[:-1])
+        held_back, size = b"\n", size - len(content)
+    state = marked if size > 0 else plain
+    state.update(held_back if size in (0, len(BOM_UTF8)) else b"")
+    return state.hexdigest()
+
+
+def _grouped(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[object, Iterator]]:
+    """Yield each value of a column that comes in runs, with its rows as slices of the batches."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pc.run_end_encode(batch[key]).run_ends.to_pylist()
+            yield from (batch[start:end] for start, end in zip([0, *ends], ends))
+
+    return groupby(runs(), lambda run: run[key][0].as_py())
+
+
+def _joined(values: pa.Array) -> pa.Buffer:
+    whole = pa.ListArray.from_arrays([0, len(values)], values)
+    return pc.binary_join(whole, pa.scalar(b"", values.type))[0].as_buffer()
+
+
+def _map_to_rows(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]],
+    schema: str,
+    rows_per_batch: int = 1000,
+) -> DataFrame:
+    """Map each partition's Arrow batches to rows, which ``work`` yields as dicts."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = work(batches)
+        while some := list(islice(results, rows_per_batch)):
+            yield pa.RecordBatch.from_pylist(some, fields)
 
-def stored_digest(spark: SparkSession, path: str | list[str]) -> dict:
-    """Return :func:`stored_digests` of one or several folders together, for a manifest."""
-    return stored_digests(spark, path).first().asDict()
+    expose_to_workers(rows.sparkSession)
+    return rows.mapInArrow(in_batches, schema)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from wellbook.errors import require
 from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import month_start, utc_date
-from wellbook.functions.hashing import MultisetDigest, row_hash
 from wellbook.functions.numbers import or_zero
 from wellbook.functions.reshape import named
 from wellbook.operators.checks import require_row_count
 from wellbook.operators.diff import same_rows
+from wellbook.operators.digests import tree_digests
 from wellbook.operators.joins import lookup
 from wellbook.plans.ingest.review import Downloads, files_to_land
 from wellbook.session import in_parallel
@@ -184,15 +184,15 @@ def require_manifest(landed: DataFrame, manifest: DataFrame) -> None:
 
 def summarize_manifest(manifest: DataFrame) -> dict:
     """Total a manifest, with one digest for the whole bundle of files and its oldest retrieval."""
-    digest = MultisetDigest("bundle_sha256")
-    hashed = manifest.withColumns(digest.lanes(row_hash("feed_id", "anio", "source_sha256")))
     totals = {
         "file_count": F.count("*"),
         "row_count": or_zero(F.sum("year_rows")),
         "oldest_retrieval": F.min("extracted_at"),
     }
-    summary = hashed.agg(*named(totals), *digest.sums()).select(*totals, digest.finish())
-    return summary.first().asDict()
+    summary = manifest.agg(*named(totals)).first().asDict()
+    leaf = F.format_string("%s  %d/%d", "source_sha256", "feed_id", "anio")
+    bundle = tree_digests(manifest, [], leaf, largest=summary["file_count"]).first()
+    return {**summary, "bundle_sha256": bundle.sha256}
 
 
 def _with_stamps(rows: DataFrame) -> DataFrame:

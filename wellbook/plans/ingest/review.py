@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wellbook.functions.numbers import or_zero
 from wellbook.functions.rules import any_of, fails, first_label
-from wellbook.operators.digests import line_digests
+from wellbook.operators.digests import file_digests, line_digests
 from wellbook.operators.joins import lookup
 from wellbook.operators.ordered import top_rows
 from wellbook.settings import Settings
@@ -21,20 +21,29 @@ CENSUS_COUNTS = ["record_count", "faulty_records", "duplicate_records"]
 REVIEW_COLUMNS = ["file_id", *FEED_YEAR, "byte_count", "record_count", "bad_records", "status"]
 
 _GRAIN = ["file_id", "idpozo", "mes"]
+# Files to be hashed are known by a slot, so that their list can be broadcast however long it is.
+_FILE_SLOTS = 1 << 20
 
 
 class Downloads:
-    """Retrieval records together with their lines; lines of other files are ignored."""
+    """Retrieval records together with their lines; lines of other files are ignored.
 
-    def __init__(self, files: DataFrame, lines: DataFrame, settings: Settings) -> None:
+    If the lines were read from a ``folder``, its files are hashed where they lie.
+    """
+
+    def __init__(
+        self, files: DataFrame, lines: DataFrame, settings: Settings, folder: str | None = None
+    ) -> None:
         self.files = files
         self.lines = lines
         self.settings = settings
+        self.folder = folder
 
     @classmethod
     def of(cls, tables: Tables, settings: Settings) -> "Downloads":
         """Take all the downloads that the input tables hold."""
-        return cls(tables["source_files"], tables["source_lines"], settings)
+        folder = tables.original("source_lines")
+        return cls(tables["source_files"], tables["source_lines"], settings, folder)
 
     @cached_property
     def layouts(self) -> DataFrame:
@@ -76,6 +85,17 @@ class Downloads:
         texts = lookup(self.lines, spoilt, ["file_id"]).join(later, ["file_id", "line_no"])
         return faulty.union(texts.withColumn("reason", F.lit("duplicate_grain")).select(*columns))
 
+    def digests(self, wanted: DataFrame) -> DataFrame:
+        """Give the ``byte_count`` of each file, and the ``sha256`` of at least the ``wanted``."""
+        if self.folder:
+            found = file_digests(self.files.sparkSession, self.folder)
+            file_id = F.regexp_extract("path", r"^([^./]+)(\.[^/]*)?\.csv$", 1).try_cast("bigint")
+            return found.select(file_id.alias("file_id"), "byte_count", "sha256")
+        slot = F.pmod("file_id", F.lit(_FILE_SLOTS)).alias("slot")
+        slots = wanted.select(slot, F.lit(True).alias("is_hashed")).distinct()
+        marked = self.lines.select("*", slot).join(F.broadcast(slots), "slot", "left")
+        return line_digests(marked, F.col("is_hashed"))
+
     def review(self, census: DataFrame) -> DataFrame:
         """Add each file's byte and record counts and its ``status`` to its retrieval record.
 
@@ -89,8 +109,7 @@ class Downloads:
             "not_fresh": ~F.col("downloaded_at").between(oldest_fresh, now),
         }
         # A file that its retrieval record already rejects is only measured.
-        wanted = self.files.select("file_id", fails(any_of(faults.values())).alias("is_hashed"))
-        digests = line_digests(lookup(self.lines, wanted, ["file_id"]), F.col("is_hashed"))
+        digests = self.digests(self.files.where(fails(any_of(faults.values()))))
         faults |= {
             "hash_differs": F.coalesce("sha256", F.sha2(F.lit(""), 256)) != F.col("claimed_sha256"),
             "bad_header": ~has_header,

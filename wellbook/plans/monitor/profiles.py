@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wellbook.fluids import FLUIDS
 from wellbook.functions.calendar import month_start
-from wellbook.functions.hashing import MultisetDigest, row_hash
+from wellbook.functions.hashing import row_hash
 from wellbook.functions.numbers import or_zero
 from wellbook.functions.reshape import named
 from wellbook.functions.rules import holds
+from wellbook.operators.digests import EMPTY_SHA256, tree_digests
 from wellbook.operators.joins import lookup
 from wellbook.operators.ordered import OrderedGroups, long_groups, top_rows
 from wellbook.plans.ingest.review import (
@@ -21,7 +22,7 @@ from wellbook.plans.ingest.review import (
     well_month_census,
 )
 from wellbook.sources.schemas import SOURCE_FIELDS, in_scope
-from wellbook.storage.scratch import materialize
+from wellbook.storage.scratch import materialize, store_scratch
 
 FEED_MONTH = ["feed_id", "period"]
 FINGERPRINTS = ["fingerprint", "scope_fingerprint"]
@@ -45,7 +46,7 @@ class Profiled:
 
 
 def profile_downloads(downloads: Downloads, fingerprints: bool = True) -> Profiled:
-    """Review and profile the downloads in a single pass over their records."""
+    """Review and profile the downloads, parsing their records once."""
     scoped = holds(in_scope(downloads.settings.scope))
     figures = {
         "scope_rows": F.count_if(scoped),
@@ -56,31 +57,42 @@ def profile_downloads(downloads: Downloads, fingerprints: bool = True) -> Profil
         figures[fluid.native_column] = or_zero(F.sum(volume))
         figures[f"{fluid.name}_wells"] = holds(F.max(volume) > 0).cast("int")
 
-    records, digests = downloads.records(), []
+    records = downloads.records()
     if fingerprints:
-        everything, scope_only = digests = [MultisetDigest(name) for name in FINGERPRINTS]
-        meaning = F.col("meaning")
-        lanes = everything.lanes(meaning) | scope_only.lanes(F.when(scoped, meaning))
-        records = records.withColumn("meaning", record_meaning()).withColumns(lanes)
-    lane_sums = [lane for digest in digests for lane in digest.sums()]
-    wells = well_month_census(records, *named(figures), *lane_sums)
+        needed = "file_id mes idpozo fault formacion tipo_de_recurso prod_pet prod_gas".split()
+        records = store_scratch(records.select(*needed, record_meaning().alias("meaning")))
+    wells = well_month_census(records, *named(figures))
     sums = [F.sum(name).alias(name) for name in (*CENSUS_COUNTS, *figures)]
-    census = materialize(wells.groupBy("file_id", "mes").agg(*sums, *lane_sums))
+    census = materialize(wells.groupBy("file_id", "mes").agg(*sums))
 
     review = materialize(downloads.review(census))
     usable = review.where(F.col("status").isin(USABLE_STATUSES)).select(*FEED_YEAR, *DOWNLOAD_ORDER)
     counted = census.withColumnsRenamed(
         {"record_count": "row_count", "duplicate_records": "duplicate_rows"}
     )
+    if fingerprints:
+        largest = census.agg(or_zero(F.max("record_count"))).first()[0]
+        digests = _fingerprints(records.where("fault is null"), scoped, largest)
+        counted = materialize(counted.join(digests, ["file_id", "mes"]))
     months = counted.join(usable, "file_id").select(
         *usable.columns,
         month_start(F.col("anio"), F.col("mes")).alias("period"),
         *PROFILE_FIGURES,
-        *[digest.finish() for digest in digests],
+        *(FINGERPRINTS if fingerprints else []),
     )
     return Profiled(review, months)
 
 
+def _fingerprints(records: DataFrame, scoped: Column, largest: int) -> DataFrame:
+    """Digest the sorted meanings of each file's months: of all records, and of those in scope."""
+    everything, scope_only = FINGERPRINTS
+    kinds = F.array_compact(F.array(F.lit(everything), F.when(scoped, scope_only)))
+    leaves = records.select("file_id", "mes", "meaning", F.explode(kinds).alias("kind"))
+    digests = tree_digests(leaves, ["file_id", "mes", "kind"], F.col("meaning"), largest=largest)
+    roots = {name: F.max(F.when(F.col("kind") == name, F.col("sha256"))) for name in FINGERPRINTS}
+    return digests.groupBy("file_id", "mes").agg(*named(roots)).fillna(EMPTY_SHA256)
+
+
 def record_meaning() -> Column:
     """Hash what a typed record declares: numbers by value, times as instants, text exactly."""
     canonical = {"timestamp": F.unix_micros, "double": lambda name: F.col(name) + 0.0}
@@ -108,7 +120,7 @@ def with_vanished_months(months: DataFrame) -> DataFrame:
     due = lookup(files, materialize(debuts), FEED_YEAR).select(*files.columns, F.inline("debuts"))
     due = due.where(F.col("debut") <= download).drop("debut")
     empty = dict.fromkeys(PROFILE_FIGURES, 0)
-    empty |= {name: MultisetDigest.EMPTY for name in FINGERPRINTS if name in months.columns}
+    empty |= {name: EMPTY_SHA256 for name in FINGERPRINTS if name in months.columns}
     return due.join(months, due.columns, "left").fillna(empty)
 
 

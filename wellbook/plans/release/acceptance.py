@@ -9,24 +9,22 @@ So a feed's files, faults and figures never affect another's.
 ``baseline``        the figures of each year's *first* accepted file, in ``baseline_files``
 ``fact``, ``mart``  the candidates
 ``findings``        what failed, by feed and gate
-``verdicts``        each gate's outcome, with a digest of the inputs that it judged
-``release/``        the rows of the passing feeds, the price series and a manifest
+``verdicts``        each gate's outcome; its receipt names the tables that were judged
+``release/``        a release for each passing feed, and a receipt for every feed
 ==================  ====================================================================
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.errors import require
-from wellbook.functions.hashing import MultisetDigest, row_hash
 from wellbook.functions.numbers import or_zero
 from wellbook.functions.rules import pass_or_fail
 from wellbook.operators.checks import Rule
-from wellbook.operators.diff import same_rows
-from wellbook.operators.digests import stored_digest
-from wellbook.operators.joins import labelled, lookup, stack
+from wellbook.operators.digests import file_digests, folder_digests, tree_digests
+from wellbook.operators.joins import labelled, stack
 from wellbook.operators.ordered import top_rows
 from wellbook.plans.audit.baseline import accepted_baseline, reconcile_anchors
 from wellbook.plans.ingest import price_snapshot
@@ -38,8 +36,7 @@ from wellbook.plans.quality.publication import is_unfit_for_export, publication_
 from wellbook.plans.quality.raw_gates import history_gate
 from wellbook.plans.quality.reconcile import unbound_prices
 from wellbook.plans.quality.timeliness import freshness
-from wellbook.plans.release.export import as_published
-from wellbook.plans.release.price_series import price_documents
+from wellbook.plans.release.feed_releases import FeedReleases, release_feeds
 from wellbook.plans.warehouse import facts
 from wellbook.plans.warehouse.dashboard import dashboard_month
 from wellbook.plans.warehouse.entities import BELOW_BASIN, COMPANY, ENTITY
@@ -48,7 +45,6 @@ from wellbook.plans.warehouse.panel import PANEL_KEY
 from wellbook.plans.warehouse.prices import monthly_quotes
 from wellbook.session import in_parallel
 from wellbook.settings import Settings
-from wellbook.sources.formats import write_json_lines
 from wellbook.sources.price_html import trusted_pages
 from wellbook.sources.tables import Tables
 from wellbook.storage import files
@@ -58,6 +54,12 @@ from wellbook.storage.table import Table
 GATES = "raw_history price_lineage freshness model_tests anchors export_rows quote_binding".split()
 
 _FEED = ["feed_id"]
+# The tables that the verdicts rest on, and the folder of prepared prices that one gate reads.
+_JUDGED = """
+    feeds landing/declarations landing/manifest reference_prices company_groups baseline_files
+    baseline fact mart
+""".split()
+_PREPARED = "price_snapshot"
 
 
 class FeedAcceptance:
@@ -68,6 +70,7 @@ class FeedAcceptance:
         self.tables = tables
         self.settings = settings
         self.folder = folder
+        self.releases = FeedReleases(self.spark, f"{folder}/release")
 
     def table(self, name: str) -> Table:
         """Return one of the run's tables."""
@@ -99,34 +102,43 @@ class FeedAcceptance:
         self.table("mart").replace(dashboard_month(models, listed=[COMPANY]))
 
     def judge(self) -> None:
-        """Run every gate on the stored tables, and store the findings and the verdicts."""
-        found = stack(labelled(rows, gate=gate) for gate, rows in self._findings())
+        """Run every gate on the stored tables, and store the findings and the verdicts.
+
+        The version and digest of each table take effect together with the verdicts.
+        """
+        judged = {name: self.table(name) for name in _JUDGED}
+        evidence = self._evidence(judged)
+        rows = {name: table.read() for name, table in judged.items()}
+        found = stack(labelled(failures, gate=gate) for gate, failures in self._findings(rows))
         counts = self.table("findings").replace(found).groupBy("feed_id", "gate").count()
-        gates = self._input_digests().withColumn("gate", F.explode(F.lit(GATES)))
+        gates = _input_digests(rows, evidence).withColumn("gate", F.explode(F.lit(GATES)))
         outcome = {"failures": or_zero("count"), "status": pass_or_fail(F.isnull("count"))}
         verdicts = gates.join(counts, ["feed_id", "gate"], "left").withColumns(outcome)
-        self.table("verdicts").replace(verdicts.drop("count"))
+        self.table("verdicts").replace(verdicts.drop("count"), verify=lambda _: evidence)
 
     def export(self) -> DataFrame:
-        """Release the feeds that passed, and return the verdicts with the rows read back."""
-        verdicts = self.table("verdicts").read()
-        judged = verdicts.select("feed_id", "inputs_sha256").distinct()
-        require(same_rows(judged, self._input_digests()), "the verdicts are about other inputs")
-        failing = verdicts.where(F.col("status") != "pass").select("feed_id")
-        passing = materialize(judged.join(failing, "feed_id", "left_anti"))
-
-        draft = files.draft_of(f"{self.folder}/release")
-        rows = as_published(lookup(self.table("mart").read(), passing, _FEED, "left_semi"))
-        written = write_json_lines(rows, f"{draft}/rows", partition_by=[*_FEED, "section"])
-        counts = written.groupBy("feed_id").agg(F.count("*").alias("exported_rows"))
-        manifest = passing.join(counts, "feed_id").withColumn("approved", F.lit(False))
-        manifest = materialize(write_json_lines(manifest, f"{draft}/manifest"))
-        prices = self.table("reference_prices").read()
-        write_json_lines(price_documents(prices, self.settings), f"{draft}/prices")
-        files.publish(self.spark, draft, f"{self.folder}/release")
-        return verdicts.join(manifest, "feed_id", "left").select(
-            "feed_id", "gate", "failures", "status", or_zero("exported_rows").alias("exported_rows")
+        """Release the feeds that passed, and return the verdicts with the rows read back.
+
+        Exactly the versions that were judged are exported. If a table has been replaced or any of
+        its bytes altered since, nothing is.
+        """
+        files.refuse_existing(self.spark, self.releases.folder)
+        judged, stored = {name: self.table(name) for name in _JUDGED}, self.table("verdicts")
+        verdicts, recorded = stored.read(), stored.receipt["verified"] or {}
+        evidence = self._evidence(judged)
+        changed = [name for name in evidence if evidence[name] != recorded.get(name)]
+        require(not changed, f"the verdicts are about other inputs: {', '.join(changed)} changed")
+
+        passed = F.sort_array(F.collect_set(F.when(F.col("status") == "pass", F.col("gate"))))
+        outcomes = verdicts.groupBy("feed_id", "inputs_sha256").agg(
+            F.array_join(passed, ",").alias("passed_gates"),
+            (F.size(passed) == len(GATES)).alias("is_accepted"),
         )
+        sources = [judged[name].read() for name in ("mart", "reference_prices", "landing/manifest")]
+        release_feeds(materialize(outcomes), *sources, self.settings, self.releases.folder)
+        exported = or_zero(F.col("production_rows") + F.col("entity_rows")).alias("exported_rows")
+        counts = self.releases.receipts().select("feed_id", exported)
+        return verdicts.select("feed_id", "gate", "failures", "status").join(counts, "feed_id")
 
     def _models(self, raw: DataFrame, fact: DataFrame | None = None, **given: DataFrame) -> Models:
         # An accepted file has no well-month twice, so there is no tie for a row id to break.
@@ -135,33 +147,28 @@ class FeedAcceptance:
 
     def _load_prices(self) -> None:
         pages = trusted_pages(price_snapshot.fresh_pages(self.tables["price_pages"], self.settings))
-        prepared, table = f"{self.folder}/price_snapshot", self.table("reference_prices")
+        prepared, table = f"{self.folder}/{_PREPARED}", self.table("reference_prices")
         price_snapshot.prepare_prices(price_snapshot.price_snapshot(pages, self.settings), prepared)
         price_snapshot.load_prices(self.spark, prepared, table, self.settings)
 
-    def _input_digests(self) -> DataFrame:
-        """Digest each feed's candidate and baseline files with the prices and groups of all."""
-        shared = [*self.table("reference_prices").folders, *self.table("company_groups").folders]
-        shared_hash = F.lit(stored_digest(self.spark, shared)["sha256"])
-        inputs = stack(
-            [
-                labelled(self.table("landing/manifest").read(), role="candidate"),
-                labelled(self.table("baseline_files").read(), role="baseline"),
-                self.table("feeds").read().withColumn("source_sha256", shared_hash),
-            ]
-        )
-        digest = MultisetDigest("inputs_sha256")
-        hashed = inputs.withColumns(digest.lanes(row_hash("role", "anio", "source_sha256")))
-        return hashed.groupBy("feed_id").agg(*digest.sums()).select("feed_id", digest.finish())
-
-    def _findings(self) -> list[tuple[str, DataFrame]]:
+    def _evidence(self, judged: Mapping[str, Table]) -> dict[str, dict]:
+        """Give the version of each table and a digest of its files, all in one pass."""
+        parts = [f"{name}/{part}" for name in judged for part in judged[name].receipt["parts"]]
+        owner = F.regexp_extract("path", f"^({'|'.join([*judged, _PREPARED])})/", 1)
+        found = file_digests(self.spark, self.folder, [*parts, _PREPARED])
+        found = materialize(found.withColumn("table", owner))
+        digests = dict(folder_digests(found, ["table"]).drop("byte_count").collect())
+        versions = {name: judged[name].receipt["version"] for name in judged} | {_PREPARED: None}
+        return {name: {"version": versions[name], "sha256": digests.get(name)} for name in versions}
+
+    def _findings(self, judged: Mapping[str, DataFrame]) -> list[tuple[str, DataFrame]]:
         """List each gate's failures as ``feed_id`` and ``subject``."""
         names = "feeds landing/declarations reference_prices fact mart baseline".split()
-        feeds, raw, prices, fact, mart, baseline = (self.table(name).read() for name in names)
+        feeds, raw, prices, fact, mart, baseline = (judged[name] for name in names)
         anchors = reconcile_anchors(baseline, mart, _FEED).where("blocks_export")
         unbound = unbound_prices(mart, monthly_quotes(prices, self.settings.window))
         return [
-            ("raw_history", self._faulty_years(feeds, raw)),
+            ("raw_history", self._faulty_years(feeds, raw, judged["landing/manifest"])),
             *self._source_findings(feeds, raw, prices),
             *[("model_tests", broken) for broken in self._broken_rules(feeds, raw, fact)],
             ("model_tests", _about(name_conflicts(fact, _FEED), *ENTITY, "period")),
@@ -171,12 +178,9 @@ class FeedAcceptance:
             ("quote_binding", _about(unbound, *PANEL_KEY)),
         ]
 
-    def _faulty_years(self, feeds: DataFrame, raw: DataFrame) -> DataFrame:
+    def _faulty_years(self, feeds: DataFrame, raw: DataFrame, landed: DataFrame) -> DataFrame:
         """Find the years without a landed file whose every month passes the raw gate."""
-        loaded, manifest = (
-            rows.withColumnRenamed("file_id", "load_id")
-            for rows in (raw, self.table("landing/manifest").read())
-        )
+        loaded, manifest = (rows.withColumnRenamed("file_id", "load_id") for rows in (raw, landed))
         failed = history_gate(loaded, manifest, self.settings).where(F.col("status") == "fail")
         sound = manifest.join(failed.select("load_id"), "load_id", "left_anti")
         years = list(range(self.settings.window.start.year, self.settings.window.cutoff.year + 1))
@@ -192,7 +196,7 @@ class FeedAcceptance:
         stale = feeds.join(ages, F.col("feed_id") == F.col("source_key").cast("long"), "left_anti")
         quoted = freshness(prices, "prices", "product", "retrieved_at", self.settings)
         has_stale_prices = F.lit(quoted.where(is_fresh).isEmpty())
-        lineage = price_snapshot.lineage_of(prices, f"{self.folder}/price_snapshot", self.settings)
+        lineage = price_snapshot.lineage_of(prices, f"{self.folder}/{_PREPARED}", self.settings)
         products = [row.product for row in lineage.where(F.col("status") == "fail").collect()]
         each_product = feeds.withColumn("product", F.explode(F.lit(products).cast("array<string>")))
         return [
@@ -215,6 +219,20 @@ class FeedAcceptance:
         return [_broken_per_feed(rows, rules) for rows, rules in suites]
 
 
+def _input_digests(judged: Mapping[str, DataFrame], evidence: Mapping[str, dict]) -> DataFrame:
+    """Digest each feed's candidate and baseline files with the prices and groups of all."""
+    shared = " ".join(evidence[name]["sha256"] for name in ("reference_prices", "company_groups"))
+    inputs = stack(
+        [
+            labelled(judged["landing/manifest"], role="candidate"),
+            labelled(judged["baseline_files"], role="baseline"),
+            labelled(judged["feeds"], role="shared", source_sha256=shared),
+        ]
+    )
+    digests = tree_digests(inputs, _FEED, F.concat_ws(" ", "role", "anio", "source_sha256"))
+    return digests.withColumnRenamed("sha256", "inputs_sha256")
+
+
 def _broken_per_feed(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     broken = F.array_compact(F.array([F.when(rule.failures > 0, rule.name) for rule in rules]))
     listed = rows.groupBy("feed_id").agg(broken.alias("broken"))

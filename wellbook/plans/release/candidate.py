@@ -212,7 +212,8 @@ class CandidateRun:
         folder = f"{self.folder}/delivery"
         if not files.exists(self.spark, folder):
             deliver(self.release, folder)
-        return files.read_json(self.spark, f"{folder}/manifest.json")
+        manifest = files.read_json(self.spark, f"{folder}/manifest.json")
+        return {key: manifest[key] for key in ("release_sha256", "shards", "overview_over_budget")}
 
     def _loads(self) -> list[DataFrame]:
         """Read the raw table and its manifest, with each file as one load."""
@@ -268,7 +269,7 @@ class CandidateRun:
         files.write_json(self.spark, path, {**entry, "status": "passed", "result": result})
 
     def _evidence(self, phase: str) -> dict:
-        outputs = stored_digest(self.spark, [f"{self.folder}/{name}" for name in _HANDED_ON[phase]])
+        outputs = stored_digest(self.spark, self.folder, _HANDED_ON[phase])
         return files.as_json({"settings": asdict(self.settings), "outputs": outputs})
 
     def _resume_after(self, phases: Sequence[str]) -> None:

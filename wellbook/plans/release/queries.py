@@ -93,8 +93,8 @@ def release_bundle(
     folder = out_dir or scratch_folder(spark, "bundle")
     files.refuse_existing(spark, folder)
     run = CandidateRun(Tables(spark, data_dir), settings, files.draft_of(folder), with_map=True)
+    # The run ends by sharding the release, before which every stored file is hashed again.
     run.run()
-    run.release.verify()
     unbound = run.release.manifest["findings"]["unbound_prices"]
     require(unbound == 0, f"{unbound} rows show another price than their quote")
     files.publish(spark, run.release.folder, folder)
@@ -111,11 +111,27 @@ def release_acceptance(
     Rows are keyed by feed and gate. One gate holds the candidate against the baseline made of the
     feed's first accepted files, so a feed that restated its history isn't released unnoticed.
     """
-    folder = out_dir or scratch_folder(spark, "acceptance")
-    acceptance = FeedAcceptance(Tables(spark, data_dir), settings, folder)
+    return _judged(Tables(spark, data_dir), settings, out_dir).export()
+
+
+def release_receipts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Give each accepted feed a whole release of its own, and return every feed's receipt.
+
+    A receipt names the gates passed and the files behind the candidate. For a released feed it
+    counts the rows and quotes, with digests that anyone can recompute from the stored files.
+    """
+    acceptance = _judged(Tables(spark, data_dir), settings, out_dir)
+    acceptance.export()
+    return acceptance.releases.receipts().drop("inputs_sha256")
+
+
+def _judged(tables: Tables, settings: Settings, folder: str | None) -> FeedAcceptance:
+    acceptance = FeedAcceptance(tables, settings, folder or scratch_folder(tables.spark, "feeds"))
     acceptance.build()
     acceptance.judge()
-    return acceptance.export()
+    return acceptance
 
 
 def _export(tables: Tables, settings: Settings, folder: str) -> Release:

@@ -1,23 +1,34 @@
 """Spark sessions, the library's own tuning options, and running actions side by side."""
 
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Both options only choose between two exact methods; neither changes a result.
+# These options only choose between two exact methods; none changes a result.
 MAX_GROUP_ROWS = "spark.wellbook.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.wellbook.maxBroadcastRows"
+MAX_BLOCK_BYTES = "spark.wellbook.maxBlockBytes"
+
+# Spark's option to delete an action's shuffle files when it ends, not at a garbage collection.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_OPTIONS = {
+    RELEASE_SHUFFLES: "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -47,6 +58,24 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "200000"))
 
 
+def max_block_bytes(spark: SparkSession) -> int:
+    """Return the size above which a stored file is streamed instead of being read as one value."""
+    return int(spark.conf.get(MAX_BLOCK_BYTES, str(16 << 20)))
+
+
+def expose_to_workers(spark: SparkSession) -> None:
+    """Let Python workers import the library from where this process found it.
+
+    That makes a plain checkout work from any directory. Executors that don't see this path need
+    the library installed or sent with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    root = str(Path(__file__).resolve().parents[1])
+    if root not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:

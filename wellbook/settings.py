@@ -45,6 +45,11 @@ class MonthWindow:
         """The number of months in the window."""
         return month_number(self.cutoff) - month_number(self.start) + 1
 
+    @property
+    def months(self) -> list[date]:
+        """Every month of the window, in order."""
+        return [shift_month(self.start, offset) for offset in range(self.length)]
+
     def last(self, months: int) -> "MonthWindow":
         """Return the ``months`` months that end at the cutoff."""
         return MonthWindow(shift_month(self.cutoff, 1 - months), self.cutoff)

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wellbook.sources.schemas import SCHEMAS
@@ -28,16 +29,31 @@ def write_json_lines(
 ) -> DataFrame:
     """Write a new folder of JSON lines with explicit nulls, and return the rows as read back."""
     files.refuse_existing(rows.sparkSession, path)
+    add_json_lines(rows, path, partition_by, compression)
+    return read_json_lines(rows.sparkSession, path, rows.schema).select(*rows.columns)
+
+
+def add_json_lines(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "none"
+) -> None:
+    """Add files of JSON lines with explicit nulls to a folder that nothing else is writing to."""
     writer = rows.write.options(**_JSON, maxRecordsPerFile=_ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.json(path, compression=compression, ignoreNullFields=False)
-    return read_json_lines(rows.sparkSession, path, rows.schema).select(*rows.columns)
+    writer.json(path, mode="append", compression=compression, ignoreNullFields=False)
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_json_lines(
+    spark: SparkSession, path: str, schema: StructType | str, **options: object
+) -> DataFrame:
     """Read JSON lines with a declared schema; one bad record fails the job."""
-    return spark.read.schema(schema).options(**_JSON).json(path, mode="FAILFAST")
+    return spark.read.schema(schema).options(**_JSON, **options).json(path, mode="FAILFAST")
+
+
+def parse_json_line(line: Column, schema: str) -> Column:
+    """Read one line as a struct. If it doesn't fit, the added field ``malformed`` has its text."""
+    options = {**_JSON, "columnNameOfCorruptRecord": "malformed"}
+    return F.from_json(line, f"{schema}, malformed string", options)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -28,6 +28,7 @@ class Tables:
         self.spark = spark
         self._folder = folder
         self._opened = given
+        self._given = set(given)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -38,15 +39,22 @@ class Tables:
         """Return the same inputs with some tables swapped for others."""
         return Tables(self.spark, self._folder, **{**self._opened, **given})
 
+    def original(self, name: str) -> str | None:
+        """Return the path of the files that a table is read from, if it isn't Parquet."""
+        if name in self._given or name not in _ORIGINALS or self._folder is None:
+            return None
+        path = f"{self._folder}/{_ORIGINALS[name][0]}"
+        is_converted = files.exists(self.spark, f"{self._folder}/{name}.parquet")
+        return path if not is_converted and files.exists(self.spark, path) else None
+
     def _open(self, name: str) -> DataFrame:
         if self._folder is None:
             raise KeyError(f"table {name} was not given, and there is no folder to read")
         path = f"{self._folder}/{name}.parquet"
         if files.exists(self.spark, path):
             return self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        original, read = _ORIGINALS.get(name, (None, None))
-        if original and files.exists(self.spark, f"{self._folder}/{original}"):
-            return read(self.spark, f"{self._folder}/{original}")
+        if original := self.original(name):
+            return _ORIGINALS[name][1](self.spark, original)
         raise FileNotFoundError(f"the input table {path} is missing")
 
 

@@ -6,10 +6,18 @@ through one rename.
 
 import json
 from datetime import datetime, timezone
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+class Size(NamedTuple):
+    """How much lies in a folder and all those below it."""
+
+    files: int
+    bytes: int
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -32,6 +40,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def measure(spark: SparkSession, folder: str) -> Size:
+    """Count the files in a folder and their bytes, without reading them."""
+    system, location = _resolve(spark, folder)
+    summary = system.getContentSummary(location)
+    return Size(summary.getFileCount(), summary.getLength())
+
+
+def relative_path(spark: SparkSession, folder: str, uri: str = "_metadata.file_path") -> Column:
+    """Turn the URI of a scanned file into its path below ``folder``."""
+    system, location = _resolve(spark, folder)
+    above = f"^[^/]*(//[^/]*)?(/[^/]+){{{system.makeQualified(location).depth()}}}/"
+    # A plus in a path stands for itself, but the decoder is one for forms.
+    return F.url_decode(F.replace(F.regexp_replace(uri, above, ""), F.lit("+"), F.lit("%2B")))
+
+
 def new_folder(parent: str) -> str:
     """Return an unused name inside ``parent``, for output that is kept run after run."""
     return f"{parent}/{uuid4().hex}"
