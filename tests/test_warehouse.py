@@ -17,6 +17,7 @@ from tests.support import (
     tables,
     values,
 )
+from wellbook.errors import CheckFailed
 from wellbook.operators.checks import check_rules
 from wellbook.plans.quality.model_tests import valuation_rules
 from wellbook.plans.warehouse import rollups, valuation
@@ -215,3 +216,24 @@ def test_the_group_seed_is_read_as_text(spark, tmp_path):
     (tmp_path / "company_groups.csv").write_text(f'{header}\n007,1,"A, B",2023-01-01,,1.0\n')
     groups = Tables(spark, str(tmp_path))["company_groups"]
     assert values(groups) == [("007", "1", "A, B", "2023-01-01", None, "1.0")]
+
+
+def test_successive_group_rules_apply_by_month_and_leave_the_totals_alone():
+    rows = [declaration(1, f"2026-0{number}") for number in (5, 6, 7, 8)]
+    first = group_rule("C1", "2026-05-02", "2026-07-20")
+    second = group_rule("C1", "2026-07-10", None, operator_group_id="H", rule_version="v2")
+    models = Models(tables(declarations=rows, company_groups=[second, first, first]))
+    mart = dashboard_month(models).where("fluid = 'gas' and not is_absent")
+    assert values(mart.where("dimension = 'company'"), "period", "entity_id", "rule_version") == [
+        (month("2026-05"), "C1", None),
+        (month("2026-06"), "G", "v1"),
+        (month("2026-07"), "G", "v1"),
+        (month("2026-08"), "H", "v2"),
+    ]
+    assert values(mart, "volume") == [1.0] * 12
+
+
+def test_two_group_rules_for_one_month_are_refused():
+    rules = [group_rule("C1", "2023-01-01", "2026-07-01"), group_rule("C1", "2026-06-02", "")]
+    with pytest.raises(CheckFailed, match="overlap for C1 from 2026-07-01"):
+        dashboard_month(Models(tables(declarations=[declaration()], company_groups=rules)))

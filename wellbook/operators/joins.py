@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.session import max_broadcast_rows, max_group_rows
@@ -13,19 +13,32 @@ from wellbook.storage.scratch import materialize
 _SALT_SLOTS = 1 << 22
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a narrow table with one row per key, where one key may hold most of the rows.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    where: Column | None = None,
+    count: int | None = None,
+) -> DataFrame:
+    """Join rows to a narrow table with few rows per key, where one key may hold most of the rows.
 
-    The table is counted, so it should be stored or materialized. A small one is broadcast, and a
-    large one takes the :func:`salted_join`.
+    Unless its ``count`` is known, the table is counted, so it should be stored or materialized. A
+    small one is broadcast, and a large one takes the :func:`salted_join`. Pairs match only
+    ``where`` that condition holds too.
     """
-    if table.count() <= max_broadcast_rows(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    if (table.count() if count is None else count) <= max_broadcast_rows(rows.sparkSession):
+        return _join(rows, F.broadcast(table), on, how, where)
+    return salted_join(rows, table, on, how, where)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    where: Column | None = None,
 ) -> DataFrame:
     """Shuffle both sides, spreading each frequent key of ``rows`` in proportion to its size.
 
@@ -45,7 +58,18 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), spread - 1)).alias("_salt")
     copies = table.select("*", slot).join(hot, "_slot", "left").select(*table.columns, every_salt)
     # Size estimates ignore exploded rows, so Spark must not choose to broadcast after all.
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return _join(salted, copies.hint("merge"), [*on, "_salt"], how, where).drop("_salt")
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
+    if where is None:
+        return rows.join(table, list(on), how)
+    theirs = {name: f"_table_{name}" for name in on}
+    matches = [F.col(name) == F.col(theirs[name]) for name in on]
+    joined = rows.join(table.withColumnsRenamed(theirs), [*matches, where], how)
+    return joined.drop(*theirs.values())
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -118,7 +118,7 @@ def _table_rules(window: MonthWindow) -> dict[str, list[Rule]]:
     return {
         "company_groups": [
             not_null("group_ids_not_null", "legal_operator_id", "operator_group_id"),
-            unique("group_company_unique", "legal_operator_id"),
+            unique("group_rule_unique", "legal_operator_id", "valid_from"),
         ],
         "well_month_fact": [
             *fact_rules(),

@@ -5,18 +5,20 @@ an id or a name get a placeholder, so that companies and areas always add up to
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.functions.parsing import parse_date
 from wellbook.functions.reshape import one_row_each
-from wellbook.operators.joins import lookup
+from wellbook.operators.intervals import join_in_force
 from wellbook.plans.warehouse.rollups import latest_name
 
 BASIN, COMPANY, AREA = DIMENSIONS = ("basin", "company", "area")
 BELOW_BASIN = (COMPANY, AREA)
 ENTITY = ["entity_id", "dimension"]
+RULE_SPAN = ("first_period", "last_period")
 
 # The id and name of the grand total, and the placeholders for undeclared ids and names.
 BASIN_ID = "total"
@@ -31,27 +33,31 @@ def id_or_missing(column: str) -> Column:
     return F.coalesce(column, F.lit(MISSING_ID))
 
 
-def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``group_id``, ``group_name`` and ``rule_version`` of the rule in force in each period.
+def group_rules(groups: DataFrame) -> DataFrame:
+    """Give each distinct rule its ``first_period`` and ``last_period``.
 
-    ``groups`` has one rule per legal company. An empty or null end leaves a rule open; any other
-    bound that isn't a date never matches.
+    A rule holds in the months that begin within its dates. An empty or null end leaves it open; any
+    other bound that isn't a date gives a null period, so that the rule never holds.
     """
+    start, end = (parse_date(F.col(name)) for name in ("valid_from", "valid_to"))
+    is_open = F.coalesce("valid_to", F.lit("")) == ""
     rules = groups.select(
         F.col("legal_operator_id").alias("company_id"),
         F.col("operator_group_id").alias("group_id"),
         F.col("operator_group_name").alias("group_name"),
         "rule_version",
-        parse_date(F.col("valid_from")).alias("valid_from"),
-        parse_date(F.col("valid_to")).alias("valid_to"),
-        (F.coalesce("valid_to", F.lit("")) == "").alias("is_open"),
-    )
-    period = F.col("period")
-    in_force = (F.col("valid_from") <= period) & (F.col("is_open") | (period <= F.col("valid_to")))
-    grouping = ("group_id", "group_name", "rule_version")
-    return lookup(rows, rules, ["company_id"], "left").select(
-        *rows.columns, *[F.when(in_force, F.col(name)).alias(name) for name in grouping]
+        (F.last_day(start - 1) + 1).alias("first_period"),
+        F.trunc(F.when(is_open, date.max).otherwise(end), "month").alias("last_period"),
     )
+    return rules.dropna(subset="company_id").distinct()
+
+
+def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``group_id``, ``group_name`` and ``rule_version`` of the rule in force in each period.
+
+    A company may pass from one group to another. Two rules for one of its months are refused.
+    """
+    return join_in_force(rows, group_rules(groups), ["company_id"], "period", *RULE_SPAN)
 
 
 def entity_id(dimension: str) -> Column:
