@@ -44,9 +44,9 @@ def accepting(start: str, cutoff: str) -> Settings:
 
 
 @contextmanager
-def options(values: Mapping[str, str]) -> Iterator[None]:
-    """Set options of the active session for a while."""
-    conf = SparkSession.active().conf
+def options(values: Mapping[str, str], spark: SparkSession | None = None) -> Iterator[None]:
+    """Set options of a session, by default the active one, for a while."""
+    conf = (spark or SparkSession.active()).conf
     before = {name: conf.get(name, None) for name in values}
     for name, value in values.items():
         conf.set(name, value)
@@ -87,6 +87,21 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in fetched] if len(chosen.columns) == 1 else fetched
 
 
+def rows_scanned(rows: DataFrame, folder: str) -> int:
+    """Compute rows, and count what their scans of a folder decoded, before any filter."""
+    with options({"spark.sql.adaptive.enabled": "false"}, rows.sparkSession):
+        computed = rows.select("*")
+        computed.collect()
+    leaves = computed._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+        if folder in scan.relation().location().rootPaths().toString()
+    )
+
+
 def declaration(well: int | None = 1, period: str = "2026-08", **fields) -> dict:
     """Make an in-scope declaration of load 1; later ones have greater row ids."""
     first_day = month(period)

@@ -1,6 +1,5 @@
 """The general operators, against brute force, with one key holding most of the rows."""
 
-import hashlib
 from collections import Counter
 from random import Random
 
@@ -12,9 +11,10 @@ from wellbook.errors import CheckFailed
 from wellbook.operators import checks
 from wellbook.operators.components import connected_components
 from wellbook.operators.diff import keyed_diff, same_rows
-from wellbook.operators.digests import line_digests, stored_digest
+from wellbook.operators.intervals import join_in_force
 from wellbook.operators.joins import lookup
 from wellbook.operators.ordered import OrderedGroups, long_groups, number_rows, top_rows
+from wellbook.operators.skipping import near_keys
 from wellbook.operators.timeline import Timeline, fill_months
 from wellbook.session import MAX_GROUP_ROWS
 from wellbook.settings import MonthWindow
@@ -93,30 +93,41 @@ def test_components_finish_a_chain_that_takes_more_than_a_dozen_passes(spark):
     assert values(labels.groupBy("component").count()) == [(0, 20_001)]
 
 
-def test_a_file_is_hashed_in_line_order_across_blocks_and_batches():
-    texts = {1: [f"línea {number}" for number in range(50)], 2: [""], 3: ["a\nb", "c"]}
-    lines = [(file, number, text) for file in texts for number, text in enumerate(texts[file])]
-    contents = {file: "".join(f"{text}\n" for text in texts[file]).encode() for file in texts}
-    with options({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        found = values(line_digests(frame("source_lines", lines[::-1]), lines_per_block=4))
-    assert found == [
-        (f, len(data), hashlib.sha256(data).hexdigest()) for f, data in contents.items()
-    ]
-
-
-def test_a_stored_file_has_one_digest_however_it_is_split_and_another_when_altered(spark, tmp_path):
-    content = Random(1).randbytes(50_000)
-    (tmp_path / "data.bin").write_bytes(content)
-    whole = stored_digest(spark, str(tmp_path))
-    limits = {
-        "spark.sql.files.maxPartitionBytes": "4k",
-        "spark.sql.sources.binaryFile.maxLength": "1000",
-    }
-    with options(limits):
-        assert stored_digest(spark, str(tmp_path)) == whole
-    (tmp_path / "data.bin").write_bytes(content[:777] + bytes([content[777] ^ 1]) + content[778:])
-    altered = stored_digest(spark, str(tmp_path))
-    assert whole["byte_count"] == altered["byte_count"] == 50_000 and altered != whole
+@pytest.mark.parametrize("route", ["spark", "as_if_huge"])
+def test_an_interval_join_matches_a_plain_search(request, route):
+    request.getfixturevalue(route)
+    spans = [(1, 0, 2, "a"), (1, 3, 3, "b"), (1, 7, 9, "c"), (2, 2, 7, "d")]
+    never = [(1, 5, 1, "backward"), (1, None, 9, "unbounded")]
+    rows = [(key, at) for key in (1, 1, 1, 2, 3, None) for at in (None, *range(11))]
+    intervals = frame("k int, low int, high int, v string", spans + never)
+    joined = join_in_force(frame("k int, at int", rows), intervals, ["k"], "at", "low", "high")
+    in_force = {(key, at): v for key, low, high, v in spans for at in range(low, high + 1)}
+    assert Counter(values(joined)) == Counter((*row, in_force.get(row)) for row in rows)
+
+
+@pytest.mark.parametrize("other", [(9, 12), (4, 5), (0, 9)])
+def test_intervals_that_share_a_point_are_refused(other):
+    intervals = frame("k int, low int, high int", [(1, 0, 9), (1, *other), (2, 0, 9)])
+    with pytest.raises(CheckFailed, match=f"overlap for 1 from {other[0]}"):
+        join_in_force(frame("k int, at int", []), intervals, ["k"], "at", "low", "high")
+
+
+def test_key_ranges_single_out_clusters_even_beside_a_far_stray(spark):
+    wanted = [*range(100, 400), *range(70_000, 70_050), 33_333, 2**60 + 1]
+    is_near = near_keys(frame("id bigint", zip(wanted)), ranges=8)
+    table = spark.range(100_000).union(spark.range(2**60, 2**60 + 3))
+    assert values(table.where(is_near)) == sorted(wanted)
+
+
+@pytest.mark.parametrize("columns", [("name", "period"), ("period", "name")])
+@pytest.mark.parametrize("count", [0, 1, 12])
+def test_key_ranges_lose_no_text_date_or_null(columns, count):
+    names = [None, "", "a", "same start 1", "same start 2", "ñ", "\uffff", "😀"]
+    rows = [(name, day) for name in names for day in (None, month("0001-01"), month("2026-08"))]
+    wanted = Random(count).sample(rows, count)
+    is_near = near_keys(frame("name string, period date", wanted).select(*columns), ranges=3)
+    found = values(frame("name string, period date", rows).where(is_near))
+    assert set(wanted) <= set(found) and (count > 1 or found == wanted)
 
 
 def test_a_missing_month_is_no_base_and_voids_the_year_to_date():

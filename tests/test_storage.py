@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, month, values
+from tests.support import frame, month, rows_scanned, values
 from wellbook.errors import CheckFailed
 from wellbook.operators.checks import require_row_count
 from wellbook.sources.formats import read_json_lines, write_csv, write_json_lines
@@ -46,23 +46,23 @@ def test_upserts_and_deletes_survive_compaction(spark, out):
     assert values(table.read(matching=frame("id int", [(1,), (4,)]))) == [(4, "c")]
 
 
-def test_a_table_by_month_reads_and_folds_only_the_touched_months(spark, out):
-    def rows(*entries):
-        dated = [(period and month(period), text) for period, text in entries]
-        return frame("period date, v string", dated)
-
-    table = Table(spark, out, key=["period"], max_parts=2, month=F.col("period"))
-    table.upsert(rows())
-    assert table.read().isEmpty()
-    table.upsert(rows(("2026-07", "kept"), ("2026-08", "a"), (None, "undated")))
-    untouched = {folder for folder in table.folders if not folder.endswith("26-08")}
-    for text in "bcd":
-        table.upsert(rows(("2026-08", text)))
-    august = table.read(matching=rows(("2026-08", "")).select("period"))
-    assert values(august, "v") == ["d"]
-    assert [Path(path).parent.name for path in august.inputFiles()] == ["of_month=26-08"] * 2
-    assert len(untouched) == 2 and untouched < set(table.folders)
-    assert values(Table(spark, out).read(), "v") == ["d", "kept", "undated"]
+def test_small_changes_are_folded_without_rewriting_a_large_part(spark, out):
+    table = Table(spark, out, key=["id"], max_parts=3, order=["id"])
+    table.replace(spark.range(5000).selectExpr("int(id) as id", "sha1(string(id)) as v"))
+    (large,) = table.folders
+    for change in [(1, "gone"), (2, "a"), (2, "b"), (3, "c")]:
+        table.upsert(pairs(change), delete_where=F.col("v") == "gone")
+    assert len(table.folders) == 3 and table.folders[0] == large
+    assert values(table.read(matching=frame("id int", zip([1, 2, 3])))) == [(2, "b"), (3, "c")]
+    assert Table(spark, out).read().count() == 4999
+
+
+def test_a_sorted_table_reads_only_the_pages_of_the_wanted_keys(spark, out):
+    table = Table(spark, out, key=["id"], order=["id"])
+    table.replace(spark.range(200_000).repartition(4))
+    found = table.read(matching=frame("id bigint", zip([5, 100_000, 199_999, -1])))
+    assert values(found) == [5, 100_000, 199_999]
+    assert rows_scanned(found, out) <= 3000
 
 
 def test_a_batch_is_applied_once(spark, out):

@@ -1,6 +1,7 @@
 """Streams give the batch result however they are cut, and after a stop between any two writes."""
 
 import itertools
+from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -8,6 +9,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import (
     accepting,
@@ -19,11 +21,13 @@ from tests.support import (
     month,
     observation,
     record,
+    rows_scanned,
     values,
     write_tables,
 )
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.storage import files
+from wellbook.storage.table import Table
 from wellbook.streaming.declarations import CompanyTotals, FactUpsert
 from wellbook.streaming.downloads import FileLanding
 from wellbook.streaming.observations import AlertDelivery, ObservationState
@@ -53,8 +57,8 @@ def deliver(new_job, rows, stop_after=None):
     write_tables(inbox / str(next(_deliveries)), **{job.source: rows})
     if stop_after:
         with stopping_after(stop_after):
-            new_job().start(str(inbox)).awaitTermination()
-    job.start(str(inbox)).awaitTermination()
+            new_job().run(str(inbox))
+    job.run(str(inbox))
     return job
 
 
@@ -171,25 +175,76 @@ def test_a_live_landing_accepts_files_downloaded_after_it_was_set_up(spark, tmp_
     assert landed_at > file["downloaded_at"]
 
 
-@pytest.mark.parametrize("kind", [FactUpsert, CompanyTotals, ObservationState, AlertDelivery])
-def test_a_batch_of_one_month_reads_no_state_of_another(spark, out, kind):
-    def arrivals(period, days_ago):
-        if kind.source == "declarations":
-            return [declaration(days_ago, period)]
-        return [observation(ago(days=days_ago), f"v{days_ago}", period, duplicate_rows=1)]
+def many(row, table, **columns):
+    """Vary one input row 200,000 times, by expressions of a serial number ``n``."""
+    rows = frame(table, [row]).withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(199_999))))
+    return rows.withColumns({c: F.expr(columns[c]).cast(rows.schema[c].dataType) for c in columns})
 
+
+@contextmanager
+def state_rows_read():
+    """Add up how many stored rows are decoded for each table that is read meanwhile."""
+    read, counts = Table.read, Counter()
+
+    def read_and_count(table, matching=None):
+        rows = read(table, matching)
+        counts[Path(table.path).name] += rows_scanned(rows, table.path)
+        return rows
+
+    with patch.object(Table, "read", read_and_count):
+        yield counts
+
+
+def test_a_batch_of_ten_wells_reads_a_small_share_of_their_month(spark, out):
     def new_job():
-        return kind(spark, DEFAULTS, out)
-
-    deliver(new_job, arrivals("2026-07", 9) + arrivals("2026-08", 9))
-    # July's files are corrupted on purpose, so that reading them would fail the batch.
-    july = {path: path.read_bytes() for path in Path(out).glob("*/*/of_month=26-07/*.parquet")}
-    for path in july:
-        path.write_bytes(b"unreadable")
-    job = deliver(new_job, arrivals("2026-08", 8))
-    for path, content in july.items():
-        path.write_bytes(content)
-    assert july and set(values(job.result(), "period")) == {month("2026-07"), month("2026-08")}
+        return CompanyTotals(spark, DEFAULTS, out)
+
+    new_job().backfill(many(declaration(), "declarations", idpozo="n", idempresa="n div 2"), 1)
+    wells = range(7, 200_000, 20_000)
+    amendments = [declaration(w, idempresa=str(w // 2), prod_pet=1.0) for w in wells]
+    with state_rows_read() as counts:
+        job = deliver(new_job, amendments)
+    assert 10 <= counts["winners"] <= 10_000 and 10 <= counts["totals"] <= 10_000
+    assert values(job.result().groupBy("oil_m3").count()) == [(11.0, 10), (20.0, 99_990)]
+
+
+def test_a_batch_of_one_feed_reads_little_state_and_no_delivered_alert(spark, out):
+    def new_job():
+        return AlertDelivery(spark, DEFAULTS, out)
+
+    first = observation(ago(days=9), duplicate_rows=1)
+    new_job().backfill(many(first, "source_observations", feed_id="n", observation_id="-n"), 1)
+    faulty = {"feed_id": 777, "duplicate_rows": 1}
+    looks = [observation(ago(days=8), "a", **faulty), observation(ago(days=7), "b", **faulty)]
+    with state_rows_read() as counts:
+        job = deliver(new_job, looks)
+    assert counts.keys() == {"state"} and 1 <= counts["state"] <= 1000
+    assert values(job.result().groupBy("after_fingerprint").count()) == [("a", 400_000), ("b", 1)]
+    assert not spark.streams.active
+
+
+def test_alerts_that_were_delivered_before_the_stream_began_are_skipped(spark, out):
+    log = [observation(ago(days=9 - day), content, "2026-08") for day, content in enumerate("abab")]
+    earlier = deliver(lambda: AlertDelivery(spark, DEFAULTS, f"{out}/earlier"), log[:2])
+    Table(spark, f"{out}/delivered").replace(earlier.result())
+    job = deliver(lambda: AlertDelivery(spark, DEFAULTS, out), log[1:], stop_after="raised")
+    assert values(job.result(), "observed_at") == [ago(days=8), ago(days=7)]
+
+
+def test_a_live_stream_delivers_each_batch_before_it_takes_the_next(spark, out):
+    log = [observation(ago(days=9 - day), content, "2026-08") for day, content in enumerate("abab")]
+    job, inbox = AlertDelivery(spark, DEFAULTS, out), write_tables(Path(out, "inbox"))
+    stream = job.start(inbox, processingTime="100 milliseconds")
+    try:
+        for count, looks in enumerate([log[:2], log[2:]], start=1):
+            draft = write_tables(Path(out, "draft"), source_observations=looks)
+            files.publish(spark, draft, f"{inbox}/{count}")
+            while not job.state.has_batch(count - 1):
+                stream.processAllAvailable()
+            assert job.result().count() == count
+    finally:
+        for query in spark.streams.active:
+            query.stop()
 
 
 def test_a_late_file_does_not_open_the_lines_of_the_files_since(spark, tmp_path, out):

@@ -1,4 +1,4 @@
-"""The command line: list and run queries, run the phases of a release, and run the streams."""
+"""The command line: list and run queries, make and verify releases, and run the streams."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from wellbook.catalog import QUERIES
 from wellbook.errors import CheckFailed
 from wellbook.plans.release.candidate import ALL, PHASES, CandidateRun
+from wellbook.plans.release.verification import verify_delivery
 from wellbook.session import build_session
 from wellbook.settings import DEFAULTS, MonthWindow, Scope, Settings
 from wellbook.sources.tables import Tables
@@ -92,6 +93,16 @@ def _run_phases(args: argparse.Namespace) -> int:
     return int(manifest["status"] != "passing")
 
 
+def _verify(args: argparse.Namespace) -> int:
+    found = verify_delivery(_session(args), f"{args.folder}/release", f"{args.folder}/delivery")
+    if args.report:
+        found.findings.write.json(args.report)
+    found.assets.orderBy("asset").show(truncate=False)
+    if not found.findings.isEmpty():
+        found.findings.orderBy("asset", "path").show(truncate=False)
+    return int(not found.assets.where("not verified").isEmpty())
+
+
 def _run_stream(args: argparse.Namespace) -> int:
     if (args.job == "landing") != bool(args.lines):
         raise _UsageError("--lines goes with the landing stream, and with no other")
@@ -99,7 +110,7 @@ def _run_stream(args: argparse.Namespace) -> int:
     landing = {"lines_path": args.lines, "live": bool(args.every)} if args.lines else {}
     job = STREAMS[args.job](_session(args), settings, args.out, **landing)
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else {}
-    job.start(args.inbox, **trigger).awaitTermination()
+    job.run(args.inbox, **trigger)
     return 0
 
 
@@ -160,6 +171,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--map", action="store_true", help="add the map of the areas to the release")
     run.add_argument("--baseline", help="stored mart or revised baseline that must not change")
 
+    verify = commands.add_parser("verify", help="check a delivered release against its manifest")
+    verify.set_defaults(command=_verify)
+    verify.add_argument("folder", help="the folder that holds 'release' and 'delivery'")
+    verify.add_argument("--report", help="new folder for all findings, as JSON lines")
+    verify.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
     stream = commands.add_parser("stream", parents=[shared], help="start or resume a stream")
     stream.set_defaults(command=_run_stream)
     stream.add_argument("job", choices=STREAMS)

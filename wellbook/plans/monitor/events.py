@@ -1,7 +1,5 @@
 """Events that deserve a person's attention, and their delivery as alerts, each only once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,18 +76,13 @@ def as_alerts(events: DataFrame, source_id: str, *details: str) -> DataFrame:
     )
 
 
-def deliver_once(
-    alerts: DataFrame,
-    delivered: Table,
-    batch_id: int | None = None,
-    by: Sequence[str] = ("event_id",),
-) -> None:
-    """Append the alerts that the table doesn't hold yet, looking them up ``by`` these columns."""
+def deliver_once(alerts: DataFrame, delivered: Table) -> None:
+    """Append the alerts that the table lacks, reading it only near their own feeds and months."""
+    alerts = materialize(alerts)
     if delivered.exists:
-        alerts = materialize(alerts)
-        known = delivered.read(matching=alerts.select(*by))
+        known = delivered.read().where(near_keys(alerts.select(*FEED_MONTH)))
         alerts = alerts.join(known, "event_id", "left_anti").select(*alerts.columns)
-    delivered.append(alerts, batch_id)
+    delivered.append(alerts)
 
 
 def price_revisions(trusted_pages: DataFrame, window: MonthWindow) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Its folder holds the tables ``downloads`` (every file reviewed so far), ``profiles`` (their months),
 ``state`` and ``events``, and one report per run. A run parses only files that it hasn't seen, and
-derives the state from the stored profiles. Every write is keyed or deduplicated, so a run can be
-repeated or resumed, and how the downloads are split over runs makes no difference to the state.
+derives the state from the stored profiles. It looks up delivered events only for feeds that have
+such files or a month that turned. Every write is keyed or deduplicated, so a run can be repeated or
+resumed, and how the downloads are split over runs makes no difference to the state.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,7 +46,7 @@ class SourceMonitor:
         self.downloads = Table(spark, f"{folder}/downloads", key=["file_id"])
         self.profiles = Table(spark, f"{folder}/profiles", key=["file_id", "period"])
         self.state = Table(spark, f"{folder}/state", key=FEED_MONTH)
-        self.events = Table(spark, f"{folder}/events")
+        self.events = Table(spark, f"{folder}/events", order=FEED_MONTH)
 
     def bootstrap(self, source_files: DataFrame, source_lines: DataFrame) -> DataFrame:
         """Start a new monitor from the feeds whose first profiles agree with what would be landed.
@@ -67,7 +68,7 @@ class SourceMonitor:
             lambda: store(Table(self.spark, f"{self.folder}/unverified"), seeds, "left_semi"),
             lambda: store(self.profiles, seen.months),
         )
-        store(self.downloads, seen.review)
+        store(self.downloads, seen.review.withColumn("run", F.lit(self._run)))
         return seeds
 
     def run(
@@ -87,13 +88,18 @@ class SourceMonitor:
         self._write_report(states)
         return self.state.read()
 
+    @property
+    def _run(self) -> int:
+        """The number of the run in progress. It moves on only when a run has stored its state."""
+        return self.state.receipt.get("version", 0) + 1
+
     def _take_in(self, source_files: DataFrame, source_lines: DataFrame) -> None:
         if self.downloads.exists:
             source_files = source_files.join(self.downloads.read(), "file_id", "left_anti")
         seen = profiles.profile_downloads(Downloads(source_files, source_lines, self.settings))
         # A file counts as seen only once its profiles are stored.
         self.profiles.upsert(seen.months)
-        self.downloads.upsert(seen.review)
+        self.downloads.upsert(seen.review.withColumn("run", F.lit(self._run)))
 
     def _judge(self, history: DataFrame, trusted_pages: DataFrame) -> DataFrame:
         """Assess the pending months; trouble anywhere in a feed holds all of them back."""
@@ -124,10 +130,13 @@ class SourceMonitor:
         ).select(*_STATE_COLUMNS, "decisive", "fingerprint")
 
     def _file_events(self, history: DataFrame) -> DataFrame:
-        """List new and revised months, faulty ones, and downloads that can't be used."""
+        """List new, revised and faulty months and unusable downloads of feeds with new files."""
+        downloads = self.downloads.read().where(F.col("run") == self._run).drop("run")
+        feeds = materialize(downloads.select("feed_id").distinct())
+        history = lookup(history, feeds, ["feed_id"], "left_semi")
         verdicts = {"first": F.isnull("previous"), "changed": F.col("changed")}
         looks = history.withColumn("verdict", first_label(verdicts, otherwise="confirmed"))
-        unusable = self.downloads.read().where(~F.col("status").isin(USABLE_STATUSES))
+        unusable = downloads.where(~F.col("status").isin(USABLE_STATUSES))
         failures = unusable.select(
             "feed_id",
             *DOWNLOAD_ORDER,
@@ -164,7 +173,7 @@ class SourceMonitor:
             F.col("reasons").alias("cause"),
             download.file_id.alias("source_id"),
             F.coalesce(download.downloaded_at, F.lit(self.settings.now)).alias("observed_at"),
-            F.lit(self.state.receipt.get("version", 0) + 1).alias("run"),
+            F.lit(self._run).alias("run"),
         )
 
     def _price_events(self, trusted_pages: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ halfway therefore leaves the table as it was, and readers never see a partial lo
 """
 
 import logging
-from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from uuid import uuid4
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.operators.ordered import top_rows
+from wellbook.operators.skipping import near_keys
 from wellbook.storage import files
 
 _log = logging.getLogger(__name__)
@@ -24,16 +24,18 @@ Verify = Callable[[DataFrame], dict | None]
 _CHANGE_FIELDS = "_version int, _deleted boolean"
 # Keeps files of a size that later jobs can share out, however few tasks write the table.
 _ROWS_PER_FILE = 1_000_000
+# A page is the least that a reader can skip to.
+_SKIPPABLE = {"parquet.page.row.count.limit": 1000}
 
 
 class Table:
     """A stored table that can be replaced, appended to or, given a ``key``, upserted.
 
     An upsert writes only the changed rows, and readers take each key's newest row. Once the table
-    consists of ``max_parts`` subfolders, the next change first folds them into one.
+    consists of ``max_parts`` subfolders, the next change first folds the newer ones into one.
 
-    Given the ``month`` of a row, which must follow from its key, each month has subfolders of its
-    own. A change then reads and folds only the months that it touches, however long the history.
+    Given an ``order``, every write is sorted by it, so that Parquet's own statistics let a reader
+    skip to the keys that it wants.
     """
 
     def __init__(
@@ -42,14 +44,13 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         max_parts: int = 32,
-        month: Column | None = None,
+        order: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.max_parts = max_parts
-        # Without the century, even nonsensical dates can't make more than 1,201 labels.
-        self._label = None if month is None else F.nvl(F.date_format(month, "yy-MM"), F.lit("none"))
+        self.order = list(order)
 
     @cached_property
     def receipt(self) -> dict:
@@ -77,11 +78,7 @@ class Table:
         """Return the current rows, or only those whose key columns occur in ``matching``."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        parts = self.receipt["parts"]
-        if matching is not None and self._label is not None:
-            touched = {label for (label,) in matching.select(self._label).distinct().collect()}
-            parts = [part for part in parts if _month_of(part) in {*touched, ""}]
-        return self._current_rows({**self.receipt, "parts": parts}, matching)
+        return self._current_rows(self.receipt, matching)
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Verify | None = None
@@ -91,7 +88,7 @@ class Table:
         ``verify`` gets the written rows before they take effect. It raises to keep the earlier
         content, or returns figures to be noted in the receipt.
         """
-        receipt = self._next_receipt(rows, self._write(rows, partition_by))
+        receipt = self._next_receipt(rows, [self._write(rows, partition_by)])
         written = self._current_rows(receipt)
         self._commit(receipt, verify(written) if verify else None)
         return written
@@ -131,40 +128,43 @@ class Table:
         return self.receipt.get("version", 0) + 1
 
     def _current_rows(self, receipt: dict, matching: DataFrame | None = None) -> DataFrame:
+        rows = self._last_changes(receipt, matching)
+        if receipt["key"]:
+            rows = rows.where(~F.col("_deleted").eqNullSafe(True))
+        return rows.select(*receipt["columns"])
+
+    def _last_changes(self, receipt: dict, matching: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{receipt['schema']}, {_CHANGE_FIELDS}")
         rows = reader.parquet(*[f"{self.path}/{part}" for part in receipt["parts"]])
         if matching is not None:
+            rows = rows.where(near_keys(matching.select(*self.order))) if self.order else rows
             rows = rows.join(matching, matching.columns, "left_semi")
-        if receipt["key"] and len({part.partition("/")[0] for part in receipt["parts"]}) > 1:
+        if receipt["key"] and len(receipt["parts"]) > 1:
             rows = top_rows(rows, receipt["key"], [F.desc("_version")])
-        if receipt["key"]:
-            rows = rows.where(~F.col("_deleted").eqNullSafe(True))
-        return rows.select(*receipt["columns"])
+        return rows
 
     def _parts_with(self, rows: DataFrame) -> list[str]:
-        """Write rows beside the present parts, after folding those of any month that is full."""
-        present, added = self.receipt.get("parts", []), self._write(rows)
-        counts = Counter(map(_month_of, present))
-        full = {month for month in map(_month_of, added) if counts[month] >= self.max_parts}
-        # A part that was written without months overlaps all others, so they are folded together.
-        folded = [part for part in present if _month_of(part) in full or (full and "" in counts)]
-        if folded:
-            added = self._write(self._current_rows({**self.receipt, "parts": folded})) + added
-        return [part for part in present if part not in folded] + added
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
+        """Write rows beside the present parts. One that outweighs all later ones isn't folded."""
+        parts = self.receipt.get("parts", [])
+        if len(parts) >= self.max_parts:
+            sizes = [files.measure(self.spark, folder).bytes for folder in self.folders]
+            light = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
+            kept = next(light, len(parts) - 2)
+            # Deletions must outlive the fold as long as an older part may hold their keys.
+            fold = self._last_changes if kept else self._current_rows
+            parts = [*parts[:kept], self._write(fold({**self.receipt, "parts": parts[kept:]}))]
+        return [*parts, self._write(rows)]
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         part = f"v{self._next_version:08d}-{uuid4().hex[:8]}"
-        if self._label is not None:
-            rows = rows.withColumn("of_month", self._label).hint("rebalance", "of_month")
-            partition_by = ["of_month"]
-        writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer = rows.write
+        if self.order:
+            writer = rows.orderBy(*self.order).write.options(**_SKIPPABLE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        writer = writer.option("maxRecordsPerFile", _ROWS_PER_FILE)
         writer.parquet(f"{self.path}/{part}", compression="zstd")
-        if self._label is None:
-            return [part]
-        names = files.names_in(self.spark, f"{self.path}/{part}")
-        return [f"{part}/{name}" for name in names if _month_of(name)]
+        return part
 
     def _next_receipt(self, rows: DataFrame, parts: list[str], batch_id: int | None = None) -> dict:
         return {
@@ -182,11 +182,6 @@ class Table:
         _log.info("%s is now at version %d", self.path, receipt["version"])
 
 
-def _month_of(part: str) -> str:
-    """Return the label of the month that a subfolder holds; empty if it may hold any."""
-    return part.partition("=")[2]
-
-
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Lay rows out in order across and within files, so that readers can skip by these columns.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.functions.calendar import in_window, month_start
+from wellbook.functions.calendar import in_window
 from wellbook.functions.numbers import or_zero, snap_to_zero
 from wellbook.functions.reshape import named, one_row_each
 from wellbook.plans.warehouse import facts
@@ -29,8 +29,8 @@ class FactUpsert(StreamJob):
 
     @property
     def winners(self) -> Table:
-        """The stored fact, laid out by declared month."""
-        return self.table("winners", *FACT_KEY, month=month_start(F.col("year"), F.col("month")))
+        """The stored fact, in which each well's months lie together."""
+        return self.table("winners", *FACT_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Keep the declarations in scope."""
@@ -70,8 +70,8 @@ class CompanyTotals(FactUpsert):
 
     @property
     def totals(self) -> Table:
-        """The stored totals, laid out by month."""
-        return self.table("totals", *_COMPANY_MONTH, month=F.col("period"))
+        """The stored totals."""
+        return self.table("totals", *_COMPANY_MONTH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the new winners to their totals, take the old ones out, and then store the new."""

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.errors import require
-from wellbook.functions.rules import any_of
 from wellbook.operators.joins import lookup
+from wellbook.operators.skipping import near_keys
 from wellbook.plans.ingest.landing import file_lineage, stamp_lineage
 from wellbook.plans.ingest.review import FEED_YEAR, Downloads, files_to_land
 from wellbook.session import in_parallel
@@ -18,8 +18,6 @@ from wellbook.storage.scratch import materialize
 from wellbook.storage.table import Table
 from wellbook.streaming.job import StreamJob
 
-_ID_RANGES = 64
-
 
 class FileLanding(StreamJob):
     """Lands each accepted download that is newer than the one stored for its feed and year.
@@ -50,7 +48,7 @@ class FileLanding(StreamJob):
     @property
     def landed(self) -> Table:
         """The rows of the current files, and of files replaced since the last compaction."""
-        return self.table("landed", month=F.col("periodo"))
+        return self.table("landed")
 
     @property
     def current_files(self) -> Table:
@@ -97,16 +95,10 @@ class FileLanding(StreamJob):
 
     def _downloads_of(self, batch: DataFrame) -> Downloads:
         """List the lines anew, as they arrive with their files, and let the scan skip old ones."""
-        span = F.max("file_id").cast("double") - F.min("file_id") + 1
-        width, judged_at = batch.agg(span / _ID_RANGES, F.max("judged_at")).first()
-        # Several narrow ranges, so that one late file doesn't open all the history in between.
-        ranges = batch.groupBy(F.floor(F.col("file_id") / (width or 1))).agg(
-            F.min("file_id").alias("lowest"), F.max("file_id").alias("highest")
-        )
-        wanted = [F.col("file_id").between(ids.lowest, ids.highest) for ids in ranges.collect()]
+        (judged_at,) = batch.agg(F.max("judged_at")).first()
         lines = self.spark.read.schema(SCHEMAS["source_lines"]).parquet(self.lines_path)
         return Downloads(
             batch.distinct(),
-            lines.where(any_of([F.lit(False), *wanted])),
+            lines.where(near_keys(batch.select("file_id"))),
             replace(self.settings, now=(judged_at or self.settings.now).astimezone(timezone.utc)),
         )

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,9 +31,12 @@ class StreamJob(ABC):
         self.folder = folder
         self._tables: dict[str, Table] = {}
 
-    def table(self, name: str, *key: str, month: Column | None = None) -> Table:
-        """Return one of the job's tables, looking up its latest receipt only the first time."""
-        table = Table(self.spark, f"{self.folder}/{name}", key, month=month)
+    def table(self, name: str, *key: str) -> Table:
+        """Return one of the job's tables, looking up its latest receipt only the first time.
+
+        It is sorted by its key, so a batch reads little more state than that of its own keys.
+        """
+        table = Table(self.spark, f"{self.folder}/{name}", key, order=key)
         return self._tables.setdefault(name, table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -59,6 +62,10 @@ class StreamJob(ABC):
             .start()
         )
 
+    def run(self, inbox: str, **trigger: Any) -> None:
+        """Like :meth:`start`, but wait for the stream to end and leave nothing running."""
+        self.start(inbox, **trigger).awaitTermination()
+
     def backfill(self, history: DataFrame, batches: int = 3) -> DataFrame:
         """Stream a stored table through the job in order of arrival, and return the result.
 
@@ -73,12 +80,12 @@ class StreamJob(ABC):
             if files.exists(self.spark, f"{outbox}/{delivery}"):
                 files.publish(self.spark, f"{outbox}/{delivery}", f"{inbox}/{delivery}")
             if files.exists(self.spark, f"{inbox}/{delivery}"):
-                self.start(inbox).awaitTermination()
+                self.run(inbox)
         return self.result()
 
     def _cut_into_deliveries(self, history: DataFrame, batches: int, outbox: str) -> None:
         shares = [number / batches for number in range(1, batches)]
-        borders = history.approxQuantile(self.arrival, shares, 0.01)
+        borders = history.approxQuantile(self.arrival, shares, 0.01) if shares else []
         draft = files.draft_of(outbox)
         if borders:
             delivery = sum((F.col(self.arrival) > border).cast("int") for border in borders)

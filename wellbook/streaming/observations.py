@@ -2,15 +2,20 @@
 
 Batches must follow ``observation_id`` order; rows within a batch may come in any order, and a
 repeated row may come at any time. Each batch is judged by the batch code, continuing from the
-stored state of just the months that it touches, so a busy month is still split over many tasks.
+stored state of just its own feeds and months, so a busy month is still split over many tasks.
 """
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from wellbook.plans.monitor import events
 from wellbook.plans.monitor.observations import REJECTED, judge, month_states, observed_months
 from wellbook.plans.monitor.profiles import FEED_MONTH
+from wellbook.storage import files
 from wellbook.storage.scratch import materialize
 from wellbook.storage.table import Table
 from wellbook.streaming.job import StreamJob
@@ -25,7 +30,7 @@ class ObservationState(StreamJob):
     @property
     def state(self) -> Table:
         """Each month's last taken observation, stability and counters."""
-        return self.table("state", *FEED_MONTH, month=F.col("period"))
+        return self.table("state", *FEED_MONTH)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Judge a batch, record what follows from the verdicts, and then advance the state."""
@@ -44,7 +49,7 @@ class ObservationState(StreamJob):
         rejected = verdicts.where(F.col("verdict").isin(REJECTED)).select(
             "observation_id", *FEED_MONTH, "observed_at", "received_at", "fingerprint", "verdict"
         )
-        self.table("rejected", month=F.col("period")).append(rejected, batch_id)
+        self.table("rejected").append(rejected, batch_id)
 
     def result(self) -> DataFrame:
         """Read the state of every month that has a taken observation."""
@@ -52,19 +57,64 @@ class ObservationState(StreamJob):
 
 
 class AlertDelivery(ObservationState):
-    """Appends each distinct alert to ``delivered`` once, however often it is raised."""
+    """Appends each distinct alert to ``delivered`` once, however often it is raised.
+
+    Each batch leaves its alerts in the folder ``raised``. A second stream reads them from there and
+    drops the ids that its state store has seen, so what was delivered is never read again. A batch
+    waits for that stream, which therefore meets the batches one by one and in order.
+    """
+
+    _courier: StreamingQuery | None = None
 
     @property
     def delivered(self) -> Table:
-        """The alerts so far, laid out by the month that they are about."""
-        return self.table("delivered", month=F.col("period"))
+        """The alerts so far. Those that it holds before the first batch count as delivered too."""
+        return self.table("delivered")
 
     def record(self, verdicts: DataFrame, batch_id: int) -> None:
         """Deliver the batch's alerts that are new."""
         raised = events.revision_events(verdicts, self.settings.window)
-        alerts = events.as_alerts(raised, "observation_id")
-        events.deliver_once(alerts, self.delivered, batch_id, by=["event_id", "period"])
+        alerts = events.as_alerts(raised, "observation_id").withColumn("is_due", F.lit(True))
+        has_begun = files.exists(self.spark, f"{self.folder}/raised/batch-0")
+        if self.delivered.exists and not has_begun:
+            self._hand_over(self.delivered.read().withColumn("is_due", F.lit(False)), "earlier")
+        self._hand_over(alerts, f"batch-{batch_id}")
+
+    def run(self, inbox: str, **trigger: Any) -> None:
+        """Run both streams, and stop the second when the first ends."""
+        try:
+            super().run(inbox, **trigger)
+        finally:
+            if self._courier:
+                self._courier.stop()
 
     def result(self) -> DataFrame:
         """Read the delivered alerts."""
         return self.delivered.read()
+
+    def _hand_over(self, alerts: DataFrame, name: str) -> None:
+        """Show the second stream some alerts, unless an earlier attempt has, and wait for it."""
+        target = f"{self.folder}/raised/{name}"
+        if not files.exists(self.spark, target):
+            draft = files.draft_of(f"{self.folder}/{name}")
+            alerts.write.parquet(draft)
+            files.publish(self.spark, draft, target)
+        if not (self._courier and self._courier.isActive):
+            self._courier = self._start_courier(alerts.schema)
+        self._courier.processAllAvailable()
+
+    def _start_courier(self, schema: StructType) -> StreamingQuery:
+        def append(alerts: DataFrame, batch_id: int) -> None:
+            # The store learns the ids only if the batch is computed, even one that is a repeat.
+            new = materialize(alerts).where("is_due").drop("is_due")
+            self.delivered.append(new, batch_id)
+
+        reader = self.spark.readStream.schema(schema)
+        return (
+            reader.parquet(f"{self.folder}/raised", recursiveFileLookup=True)
+            .dropDuplicates(["event_id"])
+            .writeStream.foreachBatch(append)
+            .option("checkpointLocation", f"{self.folder}/delivery_checkpoint")
+            .trigger(processingTime="200 milliseconds")
+            .start()
+        )
