@@ -1,34 +1,21 @@
 """Spark-side helpers that the corpus operators share: inputs, folds and intermediate tables."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbook.session import max_broadcast_rows
+from wellbook.session import RELEASE_SHUFFLES, expose_to_workers, max_broadcast_rows
 from wellbook.storage.scratch import store_scratch
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open ``NAME.parquet`` in a folder, on a session that is ready to run the operators."""
-    expose_to_workers(spark)
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
+    """Open ``NAME.parquet`` in a folder, and ready the session for the operators, once for all.
 
-def expose_to_workers(spark: SparkSession) -> None:
-    """Let Python workers import the library from where this process found it.
-
-    That makes a plain checkout work from any directory. Executors that don't see this path need
-    the library installed or sent with ``--py-files``.
+    They store each step's result, so its shuffle files would only fill the disks. A session that
+    the library didn't build is told to release them too.
     """
-    environment = spark.sparkContext.environment
-    known = environment.get("PYTHONPATH", "").split(os.pathsep)
-    root = str(Path(__file__).resolve().parents[2])
-    if root not in known:
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, root]))
+    expose_to_workers(spark)
+    spark.conf.set(RELEASE_SHUFFLES, "true")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def whole_text(column: str = "text") -> Column:
@@ -83,18 +70,8 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them from there, which cuts their lineage.
-
-    Spark is told to release the shuffle files behind them at once, since nothing reads those
-    again and they would otherwise fill the disks until the next garbage collection.
-    """
-    conf = rows.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return store_scratch(rows)
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+    """Write rows to the shared folder and read them from there, which cuts their lineage."""
+    return store_scratch(rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
