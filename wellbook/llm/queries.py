@@ -4,16 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.llm import stages
+from wellbook.llm.clustering import cluster_embeddings
 from wellbook.llm.corpus import is_held_out, read_table
 from wellbook.llm.decontamination import flag_contaminated
 from wellbook.llm.html_extraction import extract_main_text, fit_block_labeller
 from wellbook.llm.near_dedup import near_duplicate_classes
+from wellbook.llm.packing import Packing, pack_pieces
 from wellbook.llm.pii import BASE_RECOGNIZERS, find_personal_data
+from wellbook.llm.prefix_trie import build_prefix_trie
 from wellbook.llm.quality_classifier import MIN_QUALITY, fit_quality, score_quality
 from wellbook.llm.quality_rules import judge_quality
 from wellbook.llm.substring_dedup import remove_repeated_words
 from wellbook.llm.suffix_dedup import remove_repeated_bytes
+from wellbook.llm.tokenization import token_pieces, tokenizer_file
 from wellbook.llm.toxicity import MIN_TOXICITY, fit_toxicity, score_toxicity
+from wellbook.operators.joins import lookup
+
+# The vocabulary that sequences are encoded with, and the id that follows each document.
+VOCABULARY = "word_bpe_49k.json"
+END_ID = 1
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +112,34 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("version")
 
 
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each embedding its k-means cluster, with the inertia and a digest of the centroid."""
+    found = cluster_embeddings(read_table(spark, data_dir, "embeddings"))
+    (inertia,) = found.clusters.agg(F.sum("inertia")).first()
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").cast("long").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    described = lookup(found.members, clusters, ["cluster"])
+    return described.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each distinct opening of the conversations, with what sharing it would save."""
+    return build_prefix_trie(read_table(spark, data_dir, "conversations")).report()
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Place every document's token ids in few sequences of 4,096, cutting only longer ones."""
+    docs, packing = read_table(spark, data_dir, "documents"), Packing()
+    pieces = token_pieces(docs, tokenizer_file(VOCABULARY, tokenizer_dir), packing.capacity, END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), packing)
+
+
 def _verdict(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted]

@@ -16,17 +16,19 @@ CHUNK_BYTES = 256 * 1024
 LETTER, DIGIT, UPPER = 1, 2, 4
 
 
-def chunk_bounds(strings: pa.Array) -> Iterator[tuple[int, int]]:
-    """Yield the first row and row count of pieces of about ``CHUNK_BYTES``; no text is cut."""
+def chunk_bounds(strings: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Yield the first row and row count of pieces of about ``size`` bytes; no text is cut."""
     sizes = pc.binary_length(strings).fill_null(0).to_numpy()
     # Each row also counts a little, since some work arrays have a fixed size for each text.
-    return zip(*arrays.equal_runs(arrays.offsets_of(sizes + 128)[:-1] // CHUNK_BYTES))
+    return zip(*arrays.equal_runs(arrays.offsets_of(sizes + 128)[:-1] // size))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces with a bounded amount of text in ``column``."""
     for batch in batches:
-        for first, count in chunk_bounds(batch[column]):
+        for first, count in chunk_bounds(batch[column], size):
             yield batch.slice(first, count)
 
 
