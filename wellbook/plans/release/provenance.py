@@ -53,8 +53,8 @@ def drawn_sheets(layers: DataFrame, area_map: AreaMap) -> DataFrame:
     columns = {
         "kind": "map_layer",
         "input_id": F.col("layer_id"),
-        "sha256": F.sha2("geojson", 256),
+        "sha256": F.sha2("geojson", 256) if "geojson" in layers.columns else F.col("sha256"),
         "retrieved_at": F.timestamp_seconds(F.unix_date("retrieved_on").cast("bigint") * 86_400),
     }
-    sheets = layers.select("layer_id", *named(columns))
+    sheets = layers.select("layer_id", *named(columns)).dropna(subset="retrieved_at")
     return sheets.join(items, "layer_id").join(used, "layer_id").drop("layer_id")

@@ -1,4 +1,4 @@
-"""Saved price pages and map sheets, read from their files into the shape of their tables.
+"""Saved price pages, read from their files into the shape of their table.
 
 A file's name gives its id, and its modification time stands for the time of retrieval.
 """
@@ -6,8 +6,6 @@ A file's name gives its id, and its modification time stands for the time of ret
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellbook.functions.calendar import utc_date
-
 
 def file_number() -> Column:
     """Return the number that a scanned file is named after.
@@ -21,31 +19,13 @@ def file_number() -> Column:
 
 def read_page_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read files named ``PRODUCT/PAGE_ID.html`` as ``price_pages``; ids span the products."""
-    return _documents(spark, folder, "html").select(
-        F.col("number").alias("page_id"),
-        F.split_part("path", F.lit("/"), F.lit(-2)).alias("product"),
-        F.col("path").alias("source_url"),
-        "retrieved_at",
-        F.col("value").alias("html"),
-    )
-
-
-def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files named ``LAYER_ID.geojson`` as ``map_layers``."""
-    return _documents(spark, folder, "geojson").select(
-        F.col("number").alias("layer_id"),
-        utc_date("retrieved_at").alias("retrieved_on"),
-        F.col("value").alias("geojson"),
+    pages = spark.read.text(
+        folder, wholetext=True, pathGlobFilter="*.html", recursiveFileLookup=True
     )
-
-
-def _documents(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    texts = spark.read.text(
-        folder, wholetext=True, pathGlobFilter=f"*.{extension}", recursiveFileLookup=True
-    )
-    return texts.select(
-        file_number().alias("number"),
-        F.col("_metadata.file_path").alias("path"),
+    return pages.select(
+        file_number().alias("page_id"),
+        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("product"),
+        F.col("_metadata.file_path").alias("source_url"),
         F.col("_metadata.file_modification_time").alias("retrieved_at"),
-        "value",
+        F.col("value").alias("html"),
     )

@@ -1,5 +1,7 @@
 """Concession features from GeoJSON FeatureCollections."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,6 @@ FEATURE_KEY = ["layer_id", "feature_no"]
 
 # Each level is read as text by the level above. The depth of the coordinates depends on the
 # geometry's type, and one odd feature must not spoil the rest of its document.
-_DOCUMENT_SCHEMA = "array<struct<features: array<string>>>"
 _FEATURE_SCHEMA = """
     properties struct<SIGLA: string, NOMBRE: string>,
     geometry struct<type: string, coordinates: string>
@@ -45,21 +46,25 @@ def read_features(layers: DataFrame, region: Region) -> DataFrame:
     return judged.withColumn("parts", F.when(F.col("status") == "ok", _on_grid(F.col("parts"))))
 
 
+def parse_object(json: Column, arrays: Sequence[str]) -> Column:
+    """Read some array members of a JSON object, each element as text; null if it is malformed."""
+    members = ", ".join(f"{name}: array<string>" for name in arrays)
+    # Read as a list of one document, so that text after its end makes it invalid too.
+    documents = F.from_json(_as_list(json), f"array<struct<{members}>>", _STRICT_JSON)
+    only = F.transform(F.array(documents), lambda read: F.when(F.size(read) == 1, F.get(read, 0)))
+    return only[0]
+
+
 def _feature_texts(layers: DataFrame) -> DataFrame:
     """Cut documents into features and share those out, since one sheet may hold most of them."""
-    # Read as a list of one document, so that text after its end makes it invalid too.
-    documents = F.from_json(_as_list(F.col("geojson")), _DOCUMENT_SCHEMA, _STRICT_JSON)
-    listed = F.when(F.size("documents") == 1, F.get("documents", 0)["features"])
-    return (
-        layers.select("layer_id", documents.alias("documents"))
-        .select(
+    if "geojson" in layers.columns:
+        listed = parse_object(F.col("geojson"), ["features"])["features"]
+        layers = layers.select("layer_id", listed.alias("listed")).select(
             "layer_id",
-            listed.isNull().alias("is_invalid"),
-            F.posexplode_outer(listed).alias("feature_no", "text"),
+            F.isnull("listed").alias("is_invalid"),
+            F.posexplode_outer("listed").alias("feature_no", "text"),
         )
-        .where(F.col("is_invalid") | F.col("feature_no").isNotNull())
-        .repartition(*FEATURE_KEY)
-    )
+    return layers.where(F.col("is_invalid") | F.isnotnull("feature_no")).repartition(*FEATURE_KEY)
 
 
 def _as_list(json: Column) -> Column:

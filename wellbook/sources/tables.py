@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellbook.sources.csv_folder import read_csv_folder
-from wellbook.sources.documents import read_page_folder, read_sheet_folder
+from wellbook.sources.documents import read_page_folder
 from wellbook.sources.formats import read_group_seed
 from wellbook.sources.schemas import SCHEMAS
+from wellbook.sources.sheet_folder import read_sheet_folder
 from wellbook.storage import files
 
 # Tables that may lie in the folder in their original form instead of as Parquet.
