@@ -13,6 +13,7 @@ STATED = [name for name in QUERIES if has_sql(name)]
 ON_SAMPLE = """
     history_landing csv_record_rejects price_page_quotes area_month dashboard_month
     raw_history_gate apply_transfers anchor_containment source_monitor_run readiness_events
+    restatement_audit well_turnover
 """.split()
 
 # The queries that take another route when a group or a lookup table is large.

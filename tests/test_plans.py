@@ -112,3 +112,8 @@ def test_a_folder_of_downloads_is_hashed_without_a_shuffle(spark, tmp_path, plan
     digests = Downloads.of(tables, DEFAULTS).digests(tables["source_files"])
     assert shuffles(plan_of(digests)) == 0
     assert values(digests) == [(7, 4, hashlib.sha256(b"a\r\nb").hexdigest())]
+
+
+def test_turnover_shuffles_the_fact_by_well_once_and_then_only_sums(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["well_turnover"](spark, sample_dir))
+    assert len(re.findall(r"\) Exchange\nInput .*well_id#", plan)) == 2

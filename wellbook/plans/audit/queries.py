@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wellbook.plans.audit import baseline, snapshots
 from wellbook.plans.audit.parity import compare_releases
 from wellbook.plans.audit.reclassifications import reclassified_wells
+from wellbook.plans.audit.restatements import RestatementAudit
 from wellbook.plans.warehouse.dashboard import dashboard_month
 from wellbook.plans.warehouse.entities import AREA
 from wellbook.plans.warehouse.facts import FACT_KEY
@@ -12,6 +13,7 @@ from wellbook.plans.warehouse.models import Models
 from wellbook.session import in_parallel
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.sources.tables import Tables
+from wellbook.storage import files
 from wellbook.storage.scratch import scratch_folder
 from wellbook.storage.table import Table
 
@@ -162,6 +164,23 @@ def apply_transfers(
     return baseline.store_transferred(_corrected(models).rows, transitions, folder)
 
 
+def restatement_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, out_dir: str | None = None
+) -> DataFrame:
+    """Trace each change of an accepted volume to its causes, and say which still block the export.
+
+    Every figure of the baseline's months gets a row. It is 'explained' if it differs from the
+    baseline, but not once corrections and transfers are applied. ``out_dir`` must be new.
+    """
+    models, folder = _models(spark, data_dir, settings), out_dir or scratch_folder(spark, "audit")
+    files.refuse_existing(spark, folder)
+    accepted = Table(spark, f"{folder}/baseline")
+    accepted.replace(baseline.accepted_baseline(models.prior))
+    audit = RestatementAudit(models, accepted, folder)
+    audit.review()
+    return audit.audit()
+
+
 def _models(spark: SparkSession, data_dir: str, settings: Settings) -> Models:
     """Audits compare ids and figures, never names."""
     return Models(Tables(spark, data_dir), settings, named=False)

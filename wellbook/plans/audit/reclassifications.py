@@ -25,7 +25,7 @@ def reclassified_wells(
 
     So a late filing or a lost row, which one side doesn't have at all, never counts.
     """
-    pairs = _standing(before, settings, "old").join(_standing(after, settings, "new"), FACT_KEY)
+    pairs = _side(before, settings, "old").join(_side(after, settings, "new"), FACT_KEY)
     old, new = F.col("old"), F.col("new")
     inside = F.when(new.is_inside, new).otherwise(old)
     outside = F.when(new.is_inside, old).otherwise(new)
@@ -49,11 +49,15 @@ def reclassified_wells(
     )
 
 
-def _standing(declarations: DataFrame, settings: Settings, name: str) -> DataFrame:
-    """Give each well-month its fact or, if it has no declaration in scope, its prevailing one."""
+def standing(declarations: DataFrame, settings: Settings) -> DataFrame:
+    """Give each well-month its fact or, if no declaration ``is_inside``, its prevailing one."""
     staged = facts.stage(declarations, scope=None, keep=_CLASSIFICATION)
     staged = staged.withColumn("is_inside", holds(in_scope(settings.scope)))
     order = [rank.desc() for rank in (F.col("is_inside"), *facts.precedence())]
     counts = ~F.col("is_inside") | in_window(F.col("period"), settings.window)
+    return top_rows(staged, FACT_KEY, order).where(counts)
+
+
+def _side(declarations: DataFrame, settings: Settings, name: str) -> DataFrame:
     shown = F.struct("is_inside", *_CLASSIFICATION, *[fluid.native_column for fluid in FLUIDS])
-    return top_rows(staged, FACT_KEY, order).where(counts).select(*FACT_KEY, shown.alias(name))
+    return standing(declarations, settings).select(*FACT_KEY, shown.alias(name))

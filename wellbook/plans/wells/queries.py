@@ -1,4 +1,4 @@
-"""The well-level estimates, run on a folder of tables."""
+"""The well-level estimates and analyses, run on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,6 +6,7 @@ from wellbook.plans.warehouse.models import Models
 from wellbook.plans.wells import sketches
 from wellbook.plans.wells.decline import fit_decline
 from wellbook.plans.wells.nowcast import nowcast
+from wellbook.plans.wells.turnover import well_movements
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.sources.tables import Tables
 from wellbook.storage.scratch import scratch_folder
@@ -60,3 +61,13 @@ def well_oil_nowcast(
     """
     fact = Models(Tables(spark, data_dir), settings).fact
     return nowcast(fact, settings.window.cutoff, out_dir or scratch_folder(spark, "nowcast"))
+
+
+def well_turnover(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Split each entity's monthly change in wells and daily rate by how its wells came and went.
+
+    Rows are keyed by fluid, entity, month and movement. Arrivals less departures are the change in
+    producing wells, so growth by drilling can be told from growth by takeover.
+    """
+    tables = Tables(spark, data_dir)
+    return well_movements(Models(tables, settings).fact, tables["company_groups"], settings.window)
