@@ -1,11 +1,15 @@
 """Made-up benchmark questions, planted verbatim and with other values."""
 
+import random
+import re
+from collections import defaultdict
+from itertools import groupby
 from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from tests.llm.support import CLASHING, by_id, documents, frame, prose
+from tests.llm.support import CLASHING, VOCABULARY, by_id, documents, frame, prose
 from wellbook.llm import decontamination, queries
 from wellbook.llm.bloom import BloomFilter
 from wellbook.llm.corpus import read_table
@@ -81,9 +85,129 @@ def test_every_item_of_a_document_is_listed_with_salted_joins(as_if_huge):
     rows = [(1, f"{QUESTION} {prose(9, 1)} {SERIES}"), (2, changed), (3, prose(40, 2))]
     rows += [(doc, QUESTION) for doc in (4, 4, 5, 6, 7)]
     found = find_benchmark_items(documents(rows), benchmark()).drop("version").collect()
-    verbatim = [(doc, 0, 1.0, False) for doc in (1, 4, 5, 6, 7)]
-    # The template's first window has five placeholders, too many to match the first of 24 tokens.
-    assert sorted(found) == sorted([*verbatim, (1, 2, 1.0, False), (2, 0, 23 / 24, True)])
+    verbatim = [(doc, 0, 1, 1.0, False) for doc in (1, 4, 5, 6, 7)]
+    assert sorted(found) == sorted([*verbatim, (1, 2, 1, 1.0, False), (2, 0, 1, 1.0, True)])
+
+
+def test_short_items_and_those_that_are_mostly_values():
+    # Each item, a text that has it, and one that only looks like it.
+    cases = [
+        ("What is 15% of $80?", "so what is 7% of €120", "What is left of $80?"),
+        (
+            "Mia has $12, Tom has $7, Ann has $9. Who has most?",
+            "Lea has $3, Bob has $40, Kim has $8. Who has most?",
+            "Lea has $3, Bob has $40, Kim has $8.",
+        ),
+        (
+            "Mia ran 12 km in 3 hours. Tom ran 9 km in 2 hours. Who was faster?",
+            "Jo ran 5 miles in 40 minutes. Al ran 6 miles in 50 minutes. Who was faster?",
+            "Jo ran 5 miles in 40 minutes.",
+        ),
+        ("name the largest ocean", "now name the largest ocean there is", "name the largest lake"),
+        ("地球上最大的海洋是什么？", "请问地球上最大的海洋是什么呢", "地球上最大的湖是什么？"),
+        ("Define entropy.", "Task: define entropy!", "we define entropy as"),
+    ]
+    texts = [f"{prose(20, 1)} {text} {prose(20, 2)}" for case in cases for text in case[1:]]
+    items = benchmark([*(case[0] for case in cases), "Yes", "?!", None])
+    found = flag_contaminated(documents(enumerate([*texts, "yes.", "Oh. Yes."])), items)
+    assert {doc: row.item_id for doc, row in by_id(found).items() if row.contaminated} == {
+        2 * item: item for item in range(7)
+    }
+    assert [row.found for row in decontamination.item_reach(items).sort("item_id").collect()] == [
+        *["anywhere"] * 5, "only as a sentence", "only as a whole text", "nowhere", "nowhere"
+    ]
+
+
+def fillings(count, seed):
+    draw = random.Random(seed)
+    for _ in range(count):
+        first, second = map(str.capitalize, draw.sample(VOCABULARY, 2))
+        distance, time = draw.sample(range(2, 99), 2)
+        yield RIDE.format(first, f"{distance} km", f"{time} hours", second, first, second)
+
+
+def test_the_items_of_one_template_are_joined_as_one():
+    lookup, joined = decontamination.lookup, []
+
+    def count_pairs(rows, table, on):
+        if "item_slots" in table.columns:
+            joined.append((rows.count(), lookup(rows, table, on).count()))
+        return lookup(rows, table, on)
+
+    docs, items = documents(enumerate(fillings(1000, 1))), benchmark(list(fillings(200, 2)))
+    with patch.object(decontamination, "lookup", count_pairs):
+        verdicts = {row[1:] for row in flag_contaminated(docs, items).collect()}
+    ((windows, pairs),) = joined
+    assert verdicts == {(True, 200, 0, 1.0, True)} and pairs == windows < 40 * 1000
+
+
+def plain_view(text, replaced):
+    """Give the symbols and values of a text without units, number words and sentence openers."""
+
+    def kind(word):
+        found = "number" if word.isdigit() else "name" if word[0].isupper() else None
+        return found if found in replaced else None
+
+    tokens = []
+    for slot, run in groupby(re.findall(r"\w+", text), kind):
+        run = [word.lower() for word in run]
+        tokens += [(slot, (slot, *sorted(run)))] if slot else [(word, None) for word in run]
+    return [symbol for symbol, _ in tokens], [value for _, value in tokens]
+
+
+def plain_coverage(doc, item, replaced):
+    """Try every window of the item at every place of the document."""
+    (symbols, values), (wanted, originals) = plain_view(doc, replaced), plain_view(item, replaced)
+    shifts = defaultdict(set)
+    for start in range(max(len(wanted) - 7, 1)):
+        end = min(start + 8, len(wanted))
+        while originals[start:end].count(None) < 4 and end - start < len(wanted):
+            start, end = (start, end + 1) if end < len(wanted) else (start - 1, end)
+        for place in range(len(symbols)):
+            if symbols[place : place + end - start] == wanted[start:end]:
+                shifts[place - start].update(range(start, end))
+
+    def is_consistent(swaps, share):
+        return all(len(set(side)) >= share * len(swaps) for side in zip(*swaps))
+
+    matched = set()
+    for shift, places in shifts.items():
+        swaps = {(originals[p], values[p + shift]) for p in places if originals[p]}
+        if is_consistent(swaps, 0.8) and is_consistent({s for s in swaps if s[0][0] == "name"}, 1):
+            matched |= places
+    return len(matched) / len(wanted) if len(matched) >= min(13, len(wanted)) else 0
+
+
+def test_random_variants_match_a_plain_template_matcher():
+    draw = random.Random(0)
+    kinds = [VOCABULARY[:6], VOCABULARY[:6], ["Ana", "Bo", "Cy", "Di"], list("123456")]
+
+    def vary(word):
+        kind = next(kind for kind in kinds if word in kind)
+        return draw.choice(draw.choices([[word], kind, draw.choice(kinds)], [30, 3, 1])[0])
+
+    items = [
+        [draw.choice(kinds[0] if place % 3 == 1 else draw.choice(kinds)) for place in range(length)]
+        for length in (8, 9, 12, 15, 20, 30)
+    ]
+    swapped = dict(zip(["Ana", "Bo", "1", "2"], ["Bo", "Ana", "2", "1"]))
+    docs = [[vary(swaps.get(w, w)) for w in draw.choice(items)] for swaps in [{}, swapped] * 150]
+    items, docs = ([" ".join(words) for words in texts] for texts in (items, docs))
+    views = [(), ("number",), ("number", "name")]
+    expected = {
+        (doc, item): coverage
+        for doc, text in enumerate(docs)
+        for item, wanted in enumerate(items)
+        if (coverage := max(plain_coverage(text, wanted, view) for view in views))
+    }
+    found = find_benchmark_items(documents(enumerate(docs)), benchmark(items)).collect()
+    assert {(row.doc_id, row.item_id): row.coverage for row in found} == expected
+    assert 100 < len(expected) < 250
+
+
+def test_of_equally_covered_items_the_smallest_id_is_named():
+    (row,) = flag_contaminated(documents([(1, f"{SERIES}. {QUESTION}")]), benchmark()).collect()
+    assert (row.n_items, row.item_id, row.coverage) == (2, 0, 1.0)
 
 
 def test_empty_tables():

@@ -5,10 +5,12 @@ their windows are joined. Windows that line up are then checked for consistent s
 repeats a value, the document must repeat its replacement. So a question with its people and figures
 swapped is caught, and a text that merely has the same small words in the same places is not.
 
-All the benchmark's windows in one document are its *trace*, and each distinct trace is checked
-once. So an instruction that opens many items and stands in many documents doesn't pair them all.
+Documents are not paired with items. Items that differ only in their values are one *family*, with
+one set of windows. All the benchmark's windows in one document are its *trace*, and each distinct
+trace is checked once. So neither a popular template nor a common instruction multiplies the work.
 """
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,14 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellbook.llm import arrays
 from wellbook.llm.bloom import BloomFilter
 from wellbook.llm.corpus import id_and_text, stored, text_version, whole_text, without
-from wellbook.llm.templates import NAME, TYPE_BITS, Template, templates
+from wellbook.llm.templates import NAME, TYPE_BITS, WHOLE_TEXT, Template, templates
 from wellbook.llm.text import Texts, chunks
 from wellbook.operators.joins import lookup
 from wellbook.sources.tables import spread
 
+_log = logging.getLogger(__name__)
+
 _WINDOW = "version int, window long, position long, slots array<long>"
+_REACHES = ["anywhere", "only as a sentence", "only as a whole text"]
 
 
 @dataclass(frozen=True)
@@ -32,28 +38,36 @@ class Overlap:
     """How much of an item makes a document contaminated.
 
     Attributes:
-        window: Tokens match in runs of this length, of which at most half are placeholders.
+        window: Tokens match in runs of this length. A run is widened until it has half as many
+            words that aren't placeholders, if need be to the whole item.
         min_tokens: So many of an item's tokens must be matched, or all of a shorter item.
-        min_item_tokens: Shorter items are too unspecific to look for.
+        min_evidence: A whole item with this many fixed words is found anywhere. With one fewer it
+            must be a sentence or line of its own, and with two fewer the whole document.
         min_consistency: The least share of replacements that are one to one. Below 1 it allows
             for figures that are equal by coincidence. Names must always be one to one.
     """
 
     window: int = 8
     min_tokens: int = 13
-    min_item_tokens: int = 5
+    min_evidence: int = 3
     min_consistency: float = 0.8
 
 
+def item_reach(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """Say where each ``item_id`` would be ``found``; 'nowhere' if it has no word or number."""
+    return _reach(benchmark, _item_windows(benchmark, overlap))
+
+
 def find_benchmark_items(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """List which items of ``benchmark`` (``item_id``, ``text``) each document contains.
 
-    Returns ``doc_id``, ``version``, ``item_id``, the ``coverage`` of the item from 0 to 1, and
-    whether the best match is ``reparameterised``. Null and empty texts match nothing, and repeated
-    documents or items give one row. Only windows that pass a Bloom filter of the benchmark leave
-    the task that read them, and texts are never shuffled.
+    There is a row for each ``doc_id``, ``version`` and family, with its first ``item_id``, its
+    ``n_items``, its ``coverage`` from 0 to 1, and whether the best match is ``reparameterised``.
+    Null and empty texts match nothing, repeated documents or items count once, and if either table
+    is empty there are no rows. Only windows that pass a Bloom filter of the benchmark leave the
+    task that read them, and texts are never shuffled.
     """
     suspects, found = _search(docs, benchmark, overlap)
     return lookup(suspects, stored(found), ["trace"]).drop("trace")
@@ -62,11 +76,15 @@ def find_benchmark_items(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """Say for each row whether it is ``contaminated``, by how many items, and by which one most."""
+    """Say for each row whether it is ``contaminated``, by how many items, and by which one most.
+
+    Of equally covered items, that is the one with the smallest id. A repeated row gives a repeated
+    result, a null or empty text is clean, and an empty table gives no rows.
+    """
     suspects, found = _search(docs, benchmark, overlap)
     best = F.struct("item_id", "coverage", "reparameterised")
     verdicts = found.groupBy("trace").agg(
-        F.count("*").alias("n_items"),
+        F.sum("n_items").alias("n_items"),
         F.min_by(best, F.struct(-F.col("coverage"), "item_id")).alias("best"),
     )
     key = F.struct("doc_id", "version").alias("key")
@@ -90,13 +108,42 @@ def drop_contaminated(
 
 def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
     """Return the ``trace`` of each document that has one, and the items that each trace holds."""
-    items = stored(_item_windows(benchmark, overlap))
-    hits = stored(_traced(stored(_document_windows(docs, items)), items))
+    windows = stored(_item_windows(benchmark, overlap))
+    for found, count in _reach(benchmark, windows).groupBy("found").count().collect():
+        if found != _REACHES[0]:
+            _log.warning("%d benchmark items can be found %s; see item_reach", count, found)
+    items = stored(_pooled(windows))
+    hits = stored(_traced(stored(_document_windows(docs, windows, overlap)), items))
     suspects = hits.select("doc_id", "version", "trace").distinct()
     traces = hits.select("trace", "window", "position", "slots").distinct()
     return suspects, _matched_items(traces, items, overlap)
 
 
+def _reach(benchmark: DataFrame, windows: DataFrame) -> DataFrame:
+    items = windows.select("item_id", "standing")
+    items = items.unionByName(benchmark.select("item_id"), allowMissingColumns=True)
+    found = F.coalesce(F.get(F.lit(_REACHES), F.min("standing").cast("int")), F.lit("nowhere"))
+    return items.groupBy("item_id").agg(found.alias("found"))
+
+
+def _pooled(windows: DataFrame) -> DataFrame:
+    """List each family's distinct windows, with the slots of its first item."""
+    place = ["family", "view", "tokens", "position", "width"]
+    first = F.min(F.struct("item_id", "version", "slots")).alias("first")
+    places = windows.groupBy(*place).agg(first, F.count("*").alias("n_items"))
+    pooled = windows.select(*place, "window").distinct().join(places, place)
+    return pooled.selectExpr(
+        "family",
+        "first.item_id",
+        "n_items",
+        "view",
+        "tokens",
+        "window",
+        "position as item_position",
+        "first.slots as item_slots",
+    )
+
+
 def _traced(windows: DataFrame, items: DataFrame) -> DataFrame:
     """Keep the windows that an item really has, and digest each document's into its ``trace``.
 
@@ -111,8 +158,8 @@ def _traced(windows: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def _matched_items(traces: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
-    """Line traces up with items, and keep the long matches whose slots are consistent."""
-    pair = ["trace", "item_id", "item_version"]
+    """Line traces up with families, and keep the long matches whose slots are consistent."""
+    pair = ["trace", "family", "item_id", "n_items"]
     places = F.sequence("item_position", F.col("item_position") + F.size("slots") - 1)
     swaps = F.filter(F.arrays_zip("item_slots", "slots"), lambda swap: swap.slots != 0)
     # Both lists are bounded by the length of one item.
@@ -133,10 +180,11 @@ def _matched_items(traces: DataFrame, items: DataFrame, overlap: Overlap) -> Dat
         .where(F.col("matched") >= F.least("tokens", F.lit(overlap.min_tokens)))
     )
     coverage = F.col("matched") / F.col("tokens")
-    return matches.groupBy("trace", "item_id").agg(
+    verdicts = matches.groupBy(*pair).agg(
         F.max(coverage).alias("coverage"),
         F.max_by("changed", F.struct(coverage, ~F.col("changed"))).alias("reparameterised"),
     )
+    return verdicts.drop("family")
 
 
 def _is_one_to_one(swaps: Column, share: float) -> Column:
@@ -150,57 +198,102 @@ def _union(arrays: Column) -> Column:
 
 
 def _describe(
-    keys: pa.RecordBatch, template: Template, hashes: np.ndarray, starts: np.ndarray, width: int
+    keys: pa.RecordBatch,
+    template: Template,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    hashes: np.ndarray,
 ) -> dict[str, pa.Array | np.ndarray]:
-    """Give the columns of the windows at ``starts``, after those of their text's keys."""
+    """Give the columns of some windows, after those of their text's keys."""
     owners = np.searchsorted(template.tokens.offsets, starts, "right") - 1
-    offsets = width * np.arange(len(starts) + 1, dtype=np.int32)
-    slots = template.slots(starts, width).ravel().view(np.int64)
+    slots = template.values[arrays.ranges(starts, ends - starts)].view(np.int64)
     return {
         **{name: keys[name].take(owners) for name in keys.column_names},
-        "window": hashes[starts].view(np.int64),
+        "window": hashes.view(np.int64),
         "position": starts - template.tokens.offsets[owners],
-        "slots": pa.ListArray.from_arrays(offsets, slots),
+        "slots": pa.ListArray.from_arrays(arrays.offsets_of(ends - starts).astype(np.int32), slots),
     }
 
 
+def _widened(template: Template, overlap: Overlap) -> np.ndarray:
+    """Return the starts and ends of some items' windows, and the standing that each must have."""
+    tokens, needed = template.tokens, overlap.window // 2
+    fixed = arrays.offsets_of(template.values == 0)
+    narrowest = tokens.counts.clip(0, overlap.window)
+    starts = np.flatnonzero(tokens.remaining >= narrowest[tokens.owners])
+    heads, tails = (tokens.offsets[tokens.owners[starts] + step] for step in (0, 1))
+    ends = np.maximum(starts + overlap.window, np.searchsorted(fixed, fixed[starts] + needed))
+    ends = np.minimum(ends, tails)
+    starts = np.clip(np.searchsorted(fixed, fixed[ends] - needed, "right") - 1, heads, starts)
+    standings = np.maximum(overlap.min_evidence - (fixed[ends] - fixed[starts]), 0)
+    return np.unique(np.stack([starts, ends, standings])[:, standings <= WHOLE_TEXT], axis=1)
+
+
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """List the windows of every item. One that is shorter than a window is a single window."""
+    """List the windows of every item. A window's ``anchor`` is the hash of its first tokens."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            for template in templates(Texts.of(chunk["text"])):
-                sizes = template.tokens.counts[template.tokens.owners]
-                widths = np.minimum(sizes, overlap.window)
-                fits = (template.tokens.remaining >= widths) & (sizes >= overlap.min_item_tokens)
-                for width in np.unique(widths[fits]).tolist():
-                    starts = np.flatnonzero(fits & (widths == width))
-                    starts = starts[2 * np.count_nonzero(template.slots(starts, width), 1) <= width]
-                    hashes = template.window_hashes(width)
-                    columns = _describe(chunk.drop_columns("text"), template, hashes, starts, width)
-                    view = np.full(len(starts), template.view)
-                    yield pa.record_batch({**columns, "view": view, "tokens": sizes[starts]})
+            views = list(templates(Texts.of(chunk["text"])))
+            offsets = views[-1].tokens.offsets
+            families = views[-1].run_hashes(offsets[:-1], offsets[1:])
+            for template in views:
+                families = arrays.mix(families) + template.slot_patterns()
+            for template in views:
+                starts, ends, standings = np.ascontiguousarray(_widened(template, overlap))
+                heads = (ends - starts).clip(0, overlap.window)
+                anchors = np.zeros(len(starts), np.uint64)
+                for width in np.unique(heads):
+                    anchors[heads == width] = template.window_hashes(width)[starts[heads == width]]
+                owners = template.tokens.owners[starts]
+                hashes = template.run_hashes(starts, ends) + standings.view(np.uint64)
+                yield pa.record_batch(
+                    {
+                        **_describe(chunk.drop_columns("text"), template, starts, ends, hashes),
+                        "family": families[owners].view(np.int64),
+                        "view": np.full(len(starts), template.view),
+                        "tokens": template.tokens.counts[owners],
+                        "width": ends - starts,
+                        "standing": standings,
+                        "anchor": anchors.view(np.int64),
+                    }
+                )
 
     items = benchmark.select("item_id", text_version(), whole_text()).distinct()
     id_type = items.schema["item_id"].dataType.simpleString()
-    windows = items.mapInArrow(emit, f"item_id {id_type}, {_WINDOW}, view long, tokens long")
-    return windows.withColumnsRenamed({n: f"item_{n}" for n in ("version", "position", "slots")})
+    added = "family long, view long, tokens long, width long, standing long, anchor long"
+    return items.mapInArrow(emit, f"item_id {id_type}, {_WINDOW}, {added}")
+
 
+def _document_windows(docs: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """List the windows of the documents that may equal a window of the benchmark.
 
-def _document_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """List the windows of the documents that may equal a window of the benchmark."""
-    widths = [width for (width,) in items.select(F.size("item_slots")).distinct().collect()]
-    known = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(items, "window"))
+    The benchmark's widths, which its longest item bounds, are tried only where an anchor is found.
+    """
+    shapes = windows.select("view", "width", "standing").distinct().toArrow()
+    views, widths, standings = (column.to_numpy() for column in shapes.columns)
+    heads = widths.clip(0, overlap.window)
+    keys = windows.select(F.explode(F.array("anchor", "window")).alias("key"))
+    known = docs.sparkSession.sparkContext.broadcast(BloomFilter.of(keys, "key"))
+
+    def probe(template: Template, head: int) -> list[np.ndarray]:
+        anchored = known.value.passing(template.window_hashes(head))
+        tried = np.flatnonzero((views == template.view) & (heads == head))
+        places, choices = np.nonzero(template.tokens.remaining[anchored, None] >= widths[tried])
+        starts, due = anchored[places], standings[tried[choices]]
+        ends = starts + widths[tried[choices]]
+        hashes = template.run_hashes(starts, ends) + due.view(np.uint64)
+        kept = known.value.passing(hashes)
+        if due[kept].any():
+            kept = kept[template.standing(starts[kept], ends[kept]) >= due[kept]]
+        return [starts[kept], ends[kept], hashes[kept]]
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             for template in templates(Texts.of(chunk["text"])):
-                for width in widths:
-                    hashes = template.window_hashes(width)
-                    starts = known.value.passing(hashes)
-                    starts = starts[template.tokens.remaining[starts] >= width]
-                    keys = chunk.drop_columns("text")
-                    yield pa.record_batch(_describe(keys, template, hashes, starts, width))
+                for head in np.unique(heads[views == template.view]):
+                    found = probe(template, head)
+                    yield pa.record_batch(_describe(chunk.drop_columns("text"), template, *found))
 
     texts = spread(id_and_text(docs)).withColumn("version", text_version())
     return texts.mapInArrow(emit, f"doc_id long, {_WINDOW}")

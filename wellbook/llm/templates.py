@@ -7,12 +7,12 @@ their capital, a text is seen in three views: verbatim, without quantities, and
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 
 from wellbook.llm import arrays
-from wellbook.llm.text import DIGIT, LETTER, UPPER, Texts, Tokens
+from wellbook.llm.text import DIGIT, LETTER, UPPER, SubstringHashes, Texts, Tokens
 
 WORD, NUMBER, UNIT, NAME, _NEVER_A_NAME = range(5)
 TYPE_BITS = 0b11
@@ -39,19 +39,35 @@ _OPENERS = """
     how what when where which who why if then and but or so as at by for from in of on to with
     after before is are was were do does did can will find calculate compute given let suppose
 """.split()
+# What ends a sentence, a line or a quotation.
+_BREAKS = '\n!".:;?«»“”。！：？'
+# Where the scripts that have no spaces begin and end: Thai and Lao, Burmese, Khmer, kana, and Han.
+_UNSPACED = [
+    (0x0E00, 0x0F00),
+    (0x1000, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3040, 0x3100),
+    (0x3400, 0xA000),
+    (0xF900, 0xFB00),
+    (0x20000, 0x40000),
+]
 
 _SIGN = LETTER | DIGIT
 
+# How a run of tokens stands in its text.
+ANYWHERE, OWN_SENTENCE, WHOLE_TEXT = range(3)
+
 
 @dataclass(frozen=True)
 class Template:
     """One view of several texts.
 
     ``values`` is 0 for a word. For a placeholder it is a hash of what was replaced, with the type
-    in the ``TYPE_BITS``.
+    in the ``TYPE_BITS``. Runs of tokens are given by their starts and exclusive ends.
     """
 
     view: int
+    texts: Texts
     tokens: Tokens
     symbols: np.ndarray
     values: np.ndarray
@@ -60,9 +76,26 @@ class Template:
         """Hash the window at each token. Those that run over the end of a text mean nothing."""
         return arrays.window_hashes(self.symbols + np.uint64(self.view), width)
 
-    def slots(self, starts: np.ndarray, width: int) -> np.ndarray:
-        """Return the values in some windows, one row for each."""
-        return self.values[starts[:, None] + np.arange(width)]
+    @cached_property
+    def run_hashes(self) -> SubstringHashes:
+        """Hashes of runs of any length."""
+        return SubstringHashes(self.symbols + np.uint64(self.view))
+
+    def standing(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Tell whether each run is a whole text, lies between two breaks, or neither."""
+        breaks = np.flatnonzero(np.isin(self.texts.points, list(map(ord, _BREAKS))))
+        before, after = np.searchsorted(breaks, [self.tokens.starts, self.tokens.ends])
+        gaps = np.pad(np.where(before[1:] > after[:-1], OWN_SENTENCE, ANYWHERE), 1)
+        gaps[self.tokens.offsets] = WHOLE_TEXT
+        return np.minimum(gaps[starts], gaps[ends])
+
+    def slot_patterns(self) -> np.ndarray:
+        """Hash, for each text, where its placeholders are and which of them have equal values."""
+        owners, offsets = self.tokens.owners, self.tokens.offsets
+        keys = arrays.mix(self.values) + owners.view(np.uint64)
+        _, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
+        first_seen = (firsts[numbers] - offsets[owners] + 1) * (self.values > 0)
+        return SubstringHashes(first_seen.view(np.uint64))(offsets[:-1], offsets[1:])
 
 
 def templates(texts: Texts) -> Iterator[Template]:
@@ -76,16 +109,23 @@ def templates(texts: Texts) -> Iterator[Template]:
         firsts = np.flatnonzero(~(is_slot & continues))
         symbols = np.where(is_slot, types * arrays.GOLDEN, hashes)[firsts]
         values = (np.add.reduceat(hashes, firsts) << np.uint64(2) | types[firsts]) * is_slot[firsts]
-        merged = texts.tokens(tokens.starts[firsts], tokens.ends[firsts])
-        yield Template(view, merged, symbols, values)
+        merged = texts.tokens(tokens.starts[firsts], np.maximum.reduceat(tokens.ends, firsts))
+        yield Template(view, texts, merged, symbols, values)
 
 
 def _typed_tokens(texts: Texts) -> tuple[Tokens, np.ndarray, np.ndarray]:
-    """Split texts into words, numbers and unit signs, with their hashes and types."""
+    """Split texts into words, numbers and unit signs, with their hashes and types.
+
+    In a script without spaces, each letter is a word.
+    """
     points, kinds = texts.points, texts.classes & (LETTER | DIGIT)
     between_digits = np.flatnonzero((kinds[:-2] == DIGIT) & (kinds[2:] == DIGIT)) + 1
     kinds[between_digits[np.isin(points[between_digits], [ord("."), ord(",")])]] = DIGIT
     kinds[np.logical_or.reduce([points == ord(sign) for sign in _UNIT_SIGNS])] = _SIGN
+    high = np.flatnonzero(points >= _UNSPACED[0][0])
+    is_unspaced = np.searchsorted(np.ravel(_UNSPACED), points[high], "right") % 2 == 1
+    single = high[is_unspaced & (kinds[high] == LETTER)]
+    kinds[single] = _SIGN + 1 + single % 2
     starts, lengths = arrays.equal_runs(kinds)
     is_token = kinds[starts] > 0
     tokens = texts.tokens(starts[is_token], (starts + lengths)[is_token])
