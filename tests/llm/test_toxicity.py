@@ -1,6 +1,9 @@
 """Maximal segments against brute force, and toxic passages in made-up texts."""
 
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -8,8 +11,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import by_id, documents, frame, prose, words
-from wellbook.llm import queries
-from wellbook.llm.corpus import read_table
+from wellbook.llm import queries, toxicity
+from wellbook.llm.corpus import read_table, training_sample
 from wellbook.llm.segments import ExtremeValues, maximal_segments
 from wellbook.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -92,6 +95,57 @@ def test_without_examples_the_score_is_even():
     assert by_id(score_toxicity(documents([(1, "snarfle")]), fit([], [])))[1].score == 0.5
 
 
+def plain_scorer(examples):
+    """Count every word of the examples in dicts, and return the log-odds of a word."""
+    counts = Counter()
+    for label, _, text in examples:
+        for word in set(re.findall(r"[^\W_]+", text.lower())):
+            counts.update([("word", word, label), ("stem", word[:5], label), label])
+    corpus = (counts[1] + 1) / (counts[0] + counts[1] + 2)
+
+    def judge(kind, token, prior):
+        clean, toxic = counts[kind, token, 0], counts[kind, token, 1]
+        share = (toxic + 2 * prior) / (clean + toxic + 2)
+        parts = [(clean, 1 - corpus), (toxic, corpus)]
+        g = 2 * sum(n * math.log(n / (clean + toxic) / expected) for n, expected in parts if n)
+        return share, math.log(share / (1 - share) * (1 - corpus) / corpus), g >= 20
+
+    def telling_odds(word):
+        share, odds, is_significant = judge("stem", word[:5], corpus)
+        inherits = odds >= 2 and is_significant
+        _, odds, is_significant = judge("word", word, share if inherits else corpus)
+        return odds if odds >= 2 and (inherits or is_significant) else None
+
+    rest = [counts[label] + 1 for label in (0, 1)]
+    for key, count in counts.items():
+        if key not in (0, 1) and key[0] == "word" and telling_odds(key[1]):
+            rest[key[2]] -= count
+    ordinary = min(math.log(rest[1] / rest[0] * (1 - corpus) / corpus), -1e-3)
+    return lambda word: telling_odds(word) or ordinary
+
+
+def best_sums(scores):
+    """Find the best segment's sum by Kadane's scan, then do the same to its left and its right."""
+    best, total, start = (0, 0, 0), 0, 0
+    for end, score in enumerate(scores, start=1):
+        total, start = (total + score, start) if total > 0 else (score, end - 1)
+        best = max(best, (total, start, end), key=lambda segment: segment[0])
+    top, start, end = best
+    return [*best_sums(scores[:start]), top, *best_sums(scores[end:])] if top > 0 else []
+
+
+def test_scores_of_the_sample_corpus_are_those_of_a_plain_scorer(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    examples = toxicity._without_copies(training_sample(docs, labels, "toxic", 40_000))
+    log_odds, model = plain_scorer(examples.collect()), fit_toxicity(docs, labels)
+    scored = by_id(queries.toxicity_scores(spark, sample_dir))
+    for doc in docs.collect():
+        scores = list(map(log_odds, re.findall(r"[^\W_]+", doc.text.lower())))
+        surprise = sum(max(model.chance.surprise(top, len(scores)), 0) for top in best_sums(scores))
+        expected = 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(surprise)))
+        assert scored[doc.doc_id].score == pytest.approx(expected)
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     scores = queries.toxicity_scores(spark, sample_dir).where("held_out")
     judged = scores.join(read_table(spark, sample_dir, "labels"), "doc_id").collect()

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.llm import arrays
@@ -20,6 +20,7 @@ from wellbook.llm.corpus import id_and_text, stored, training_sample
 from wellbook.llm.logistic import fit_lasso, sigmoid
 from wellbook.llm.segments import ExtremeValues, maximal_segments
 from wellbook.llm.text import Texts, Tokens, chunks
+from wellbook.operators.joins import lookup
 from wellbook.sources.tables import spread
 
 MIN_TOXICITY = 0.5
@@ -52,35 +53,6 @@ class Lexicon:
     stems: arrays.HashTable
     ordinary: float
 
-    @classmethod
-    def fit(cls, words: np.ndarray, stems: np.ndarray, counts: np.ndarray) -> "Lexicon":
-        """Estimate log-odds from each word's clean and toxic counts.
-
-        A stem's prior is the corpus, and a word's prior is its stem if that is telling. So rare
-        forms of an insult are caught, while a frequent harmless word speaks for itself.
-        """
-        totals = counts.sum(axis=0) + 1.0
-        corpus = totals / totals.sum()
-        stems, stem_of = np.unique(stems, return_inverse=True)
-        stem_counts = np.zeros((len(stems), 2))
-        np.add.at(stem_counts, stem_of, counts)
-        stem_shares = _posterior(stem_counts, corpus)
-        stem_odds = _log_odds(stem_shares, corpus)
-        is_telling = (stem_odds >= _MIN_LOG_ODDS) & _is_significant(stem_counts, corpus)
-
-        inherits = is_telling[stem_of]
-        priors = np.where(inherits[:, None], stem_shares[stem_of], corpus)
-        odds = _log_odds(_posterior(counts, priors), corpus)
-        is_toxic = (odds >= _MIN_LOG_ODDS) & (inherits | _is_significant(counts, corpus))
-        rest = totals - counts[is_toxic].sum(axis=0)
-        ordinary = min(float(_log_odds(rest[None], corpus)[0]), -1e-3)
-        listed = is_toxic | inherits
-        return cls(
-            arrays.HashTable(words[listed], np.where(is_toxic, odds, ordinary)[listed]),
-            arrays.HashTable(stems[is_telling], stem_odds[is_telling]),
-            ordinary,
-        )
-
     def segments(self, texts: Texts) -> Segments:
         """Scan whole texts for their maximal segments, with offsets in code points."""
         tokens, words, stems = _hashed_tokens(texts)
@@ -107,17 +79,74 @@ def _hashed_tokens(texts: Texts) -> tuple[Tokens, np.ndarray, np.ndarray]:
     return tokens, *(texts.folded_hash(tokens.starts, ends) for ends in (tokens.ends, stem_ends))
 
 
-def _posterior(counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    return (counts + _PRIOR_TOKENS * prior) / (counts.sum(axis=1, keepdims=True) + _PRIOR_TOKENS)
+def fit_lexicons(examples: DataFrame) -> list[Lexicon]:
+    """Fit a lexicon without each ``fold`` of the examples, and a last one with all of them.
+
+    A stem's prior is the corpus, and a word's prior is its stem if that is telling. So rare forms
+    of an insult are caught, while a frequent harmless word speaks for itself. Every word is counted
+    and judged in Spark, and only the telling stems and words are collected.
+    """
+    counts = stored(_word_counts(examples))
+    totals = counts.agg(*[F.sum(F.col("cells")[cell]) for cell in range(2 * _FOLDS)]).first()
+    totals = np.reshape([total or 0 for total in [*totals, 0, 0]], (-1, 2))
+    totals = totals.sum(axis=0) - totals + 1.0
+
+    def outside(fold: int, label: int) -> Column:
+        return sum(F.col("cells")[2 * other + label] for other in range(_FOLDS) if other != fold)
+
+    pairs = [F.array(outside(fold, 0), outside(fold, 1)) for fold in range(_FOLDS + 1)]
+    words = counts.select("word", "stem", F.posexplode(F.array(pairs)).alias("fold", "pair"))
+    words = words.selectExpr("fold", "word", "stem", "pair[0] as clean", "pair[1] as toxic")
+    corpus = F.lit((totals[:, 1] / totals.sum(axis=1)).tolist())[F.col("fold")]
+
+    stems = words.groupBy("fold", "stem").agg(*[F.sum(n).alias(n) for n in ("clean", "toxic")])
+    stems = stems.withColumn("share", _posterior(corpus)).withColumn("odds", _log_odds(corpus))
+    is_strong = F.col("odds") >= _MIN_LOG_ODDS
+    stems = stored(stems.where(is_strong & _is_significant(corpus)))
+    priors = stems.selectExpr("fold", "stem", "share as prior")
+    words = lookup(words, priors, ["fold", "stem"], "left")
+    words = words.withColumn("share", _posterior(F.coalesce("prior", corpus)))
+    inherits = F.isnotnull("prior")
+    words = words.withColumn("odds", _log_odds(corpus))
+    listed = words.where(inherits | (is_strong & _is_significant(corpus))).toArrow()
+    telling = stems.toArrow()
+
+    def lexicon(fold: int) -> Lexicon:
+        own, stems = (table.filter(pc.field("fold") == fold) for table in (listed, telling))
+        odds = own["odds"].to_numpy()
+        is_toxic = odds >= _MIN_LOG_ODDS
+        taken = [own[name].to_numpy()[is_toxic].sum() for name in ("clean", "toxic")]
+        ordinary = min(float(np.diff(np.log(1 - taken / totals[fold]))[0]), -1e-3)
+        return Lexicon(
+            arrays.HashTable(_unsigned(own["word"]), np.where(is_toxic, odds, ordinary)),
+            arrays.HashTable(_unsigned(stems["stem"]), stems["odds"].to_numpy()),
+            ordinary,
+        )
 
+    return [lexicon(fold) for fold in range(_FOLDS + 1)]
 
-def _log_odds(shares: np.ndarray, corpus: np.ndarray) -> np.ndarray:
-    return np.log(shares / corpus) @ np.array([-1, 1])
 
+def _unsigned(hashes: pa.ChunkedArray) -> np.ndarray:
+    return hashes.to_numpy().view(np.uint64)
 
-def _is_significant(counts: np.ndarray, corpus: np.ndarray) -> np.ndarray:
-    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * corpus
-    return 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1) >= _MIN_G
+
+def _posterior(prior: Column) -> Column:
+    """Estimate the toxic share of a token's occurrences."""
+    toxic = F.col("toxic")
+    return (toxic + _PRIOR_TOKENS * prior) / (F.col("clean") + toxic + _PRIOR_TOKENS)
+
+
+def _log_odds(corpus: Column) -> Column:
+    return F.log(F.col("share") / corpus) - F.log((1 - F.col("share")) / (1 - corpus))
+
+
+def _is_significant(corpus: Column) -> Column:
+    seen = F.greatest(F.col("clean") + F.col("toxic"), F.lit(1))
+    terms = [
+        F.col(name) * F.log(F.greatest(name, F.lit(1)) / (seen * share))
+        for name, share in (("clean", 1 - corpus), ("toxic", corpus))
+    ]
+    return 2 * sum(terms) >= _MIN_G
 
 
 @dataclass(frozen=True)
@@ -130,19 +159,14 @@ class ToxicityModel:
     slope: float
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, max_words: int = 300_000
-) -> ToxicityModel:
-    """Learn ``labels.toxic`` from at most ``max_rows`` documents that aren't held out.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000) -> ToxicityModel:
+    """Learn ``labels.toxic`` from every word of at most ``max_rows`` documents not held out.
 
-    The lexicon is chosen from that sample's ``max_words`` most frequent words. For calibration,
-    each example is scanned with a lexicon that hasn't seen it. Without examples of both classes,
-    every text scores the smoothed share of toxic ones.
+    For calibration, each example is scanned with a lexicon that hasn't seen it. Without examples of
+    both classes, every text scores the smoothed share of toxic ones.
     """
     examples = stored(_without_copies(training_sample(docs, labels, "toxic", max_rows)))
-    words, stems, counts = _word_counts(examples, max_words)
-    total = counts.sum(axis=1)
-    unseen = [Lexicon.fit(words, stems, total - counts[:, fold]) for fold in range(_FOLDS)]
+    *unseen, final = fit_lexicons(examples)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,7 +186,7 @@ def fit_toxicity(
     chance = ExtremeValues.fit(scores[~is_toxic[owners]], tokens[~is_toxic].sum(), _MIN_LOG_ODDS)
     evidence = _evidence(chance, tokens, owners, scores)
     intercept, (slope,) = fit_lasso(evidence[:, None], is_toxic, penalty=0.5)
-    return ToxicityModel(Lexicon.fit(words, stems, total), chance, intercept, float(slope))
+    return ToxicityModel(final, chance, intercept, float(slope))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
@@ -170,7 +194,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
 
     A passage has ``start`` and exclusive ``end`` in code points, its ``log_odds``, and a
     ``p_value`` of at most ``significance``. A null or empty text has none, and the score of any
-    text without a toxic token. Nothing is shuffled.
+    text without a toxic token. Of segments that tie, the shortest is the passage. A repeated row
+    gives a repeated result, and an empty table no rows. Nothing is shuffled.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,8 +251,8 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     )
 
 
-def _word_counts(examples: DataFrame, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return words, their stems, and how many examples of each fold and label have each word."""
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """Count the examples that have each ``word``, in ``cells`` by fold and label."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -238,13 +263,5 @@ def _word_counts(examples: DataFrame, max_words: int) -> tuple[np.ndarray, np.nd
             yield pa.record_batch({**hashes, "cell": cells[tokens.owners[picked]]})
 
     by_cell = F.array([F.count_if(F.col("cell") == cell).cast("int") for cell in range(2 * _FOLDS)])
-    table = (
-        examples.mapInArrow(emit, "word long, stem long, cell long")
-        .groupBy("word", "stem")
-        .agg(by_cell.alias("counts"), F.count("*").alias("total"))
-        .orderBy(F.desc("total"), "word")
-        .limit(max_words)
-        .toArrow()
-    )
-    counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS, 2)
-    return *(table[name].to_numpy().view(np.uint64) for name in ("word", "stem")), counts
+    occurrences = examples.mapInArrow(emit, "word long, stem long, cell long")
+    return occurrences.groupBy("word", "stem").agg(by_cell.alias("cells"))
