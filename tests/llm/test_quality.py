@@ -1,7 +1,11 @@
 """Text statistics, the rule ensemble and the outlier rules."""
 
+import math
+import re
 import zlib
+from collections import Counter
 from importlib.resources import files
+from itertools import combinations
 
 import duckdb
 import numpy as np
@@ -20,7 +24,7 @@ from wellbook.llm.quality_classifier import (
     score_quality,
 )
 from wellbook.llm.quality_rules import judge_quality
-from wellbook.llm.robust_covariance import chi_square_quantile, fit_groups
+from wellbook.llm.robust_covariance import chi_square_quantile, concentrate, fit_groups, shrink
 from wellbook.llm.statistics import text_counts
 
 
@@ -50,6 +54,13 @@ def test_counts_worked_out_by_hand():
     assert (counts[3].counts.n_repeat_words, counts[4].counts.n_repeat_words) == (0, 400_000)
 
 
+def test_texts_whose_polynomial_hashes_collide_are_told_apart():
+    first, second = ("".join(ab[n.bit_count() % 2] for n in range(2048)) for ab in ("ab", "ba"))
+    docs = documents([(1, f"{first}\n{second}"), (2, f"x y {first} x y {second}")])
+    for (counts,) in docs.select(text_counts(F.col("text"))).collect():
+        assert (counts.n_dup_lines, counts.n_repeat_words) == (0, 0)
+
+
 def test_the_lasso_meets_its_optimality_conditions():
     draw = np.random.default_rng(0)
     features = draw.normal(size=(500, 8))
@@ -107,6 +118,44 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     assert np.mean([row.predicted == row.quality for row in judged]) > 0.97
 
 
+def plain_features(text):
+    found = re.findall(r"[^ \t-\r]+", text or "")
+    lines = [line for line in (text or "").split("\n") if line.strip(" \t\v\f\r")]
+    windows = list(zip(found, found[1:], found[2:]))
+    times, characters = Counter(windows), "".join(found)
+    repeated = {i + step for i, each in enumerate(windows) if times[each] > 1 for step in range(3)}
+    per_word = {
+        "word_length": len(characters),
+        "short_word_share": sum(len(word) <= 3 for word in found),
+        "distinct_word_share": len(set(found)),
+        "repeat_word_share": len(repeated),
+        "full_stop_share": sum(word.endswith(".") for word in found),
+    }
+    kinds = {
+        "symbol_share": "#*$%&|<>".__contains__,
+        "upper_share": str.isupper,
+        "digit_share": str.isdecimal,
+        "mark_share": lambda character: not (character.isalpha() or character.isdecimal()),
+    }
+    return {
+        "log_words": math.log1p(len(found)),
+        "dup_line_share": (len(lines) - len(set(lines))) / max(len(lines), 1),
+        **{name: count / max(len(found), 1) for name, count in per_word.items()},
+        **{name: sum(map(kinds[name], characters)) / max(len(characters), 1) for name in kinds},
+    }
+
+
+def test_scores_are_those_of_the_rules_on_plainly_counted_features(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    model, odd = fit_quality(docs, labels), [(-1, None), (-2, prose(200_000, 1))]
+    scores = by_id(queries.quality_scores(spark, sample_dir))
+    scores |= by_id(score_quality(documents(odd), model))
+    for doc, text in [*docs.select("doc_id", "text").collect(), *odd]:
+        features = plain_features(text)
+        applying = [w for rule, w in model.weights.items() if all(c.holds(features) for c in rule)]
+        assert scores[doc].score == pytest.approx(sigmoid(model.intercept + sum(applying)))
+
+
 def test_chi_square_quantiles_match_the_tables():
     assert chi_square_quantile(0.95, 1) == pytest.approx(3.841, abs=1e-3)
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.449, abs=1e-3)
@@ -125,6 +174,31 @@ def test_the_covariance_ignores_a_fifth_of_outliers():
     assert (models["constant"].size, models["constant"].center) == (3, [3, 3])
 
 
+def test_tiny_groups_get_the_subset_with_the_least_determinant():
+    def determinant(subset):
+        return np.linalg.det(np.cov(np.transpose(subset)))
+
+    draw = np.random.default_rng(0)
+    groups = {
+        str(group): np.vstack([draw.normal(size=(7, 2)), draw.normal(0, 40, (3, 2))]).tolist()
+        for group in range(8)
+    }
+    rows = [(group, *point) for group, points in groups.items() for point in points]
+    fitted = concentrate(frame(rows, "group string, x double, y double"), ["x", "y"], 0.7, 1e-3)
+    for group, model in by_id(fitted, "group").items():
+        best = min(combinations(groups.pop(group), 7), key=determinant)
+        assert model.center == pytest.approx(np.mean(best, axis=0))
+    assert not groups
+
+
+def test_an_estimate_leaves_its_parents_smoothly_as_its_group_grows():
+    schema = "group string, parent string, size long, center array<double>, whitening array<double>"
+    sizes = [1, 12, 59, 60, 10_000]
+    groups = frame([(str(size), "all", size, [1.0], [2.0]) for size in sizes], schema)
+    shrunk = by_id(shrink(groups, frame([("all", None, 0, [0.0], [2.0])], schema), 12), "group")
+    assert [shrunk[str(n)].center[0] for n in sizes] == pytest.approx([n / (n + 12) for n in sizes])
+
+
 def test_documents_are_judged_by_their_own_source_and_odd_rows_are_defined():
     rows = [(doc, prose(120, doc), "en", "books") for doc in range(80)]
     rows += [(doc, prose(120, doc).upper(), "en", "telegrams") for doc in range(100, 170)]
@@ -132,7 +206,7 @@ def test_documents_are_judged_by_their_own_source_and_odd_rows_are_defined():
     rows += [(900, prose(120, 900).upper(), "en", "books"), (901, prose(120, 9), "en", "telegrams")]
     rows += [(902, spam(1), "xx", "rare"), (903, prose(120, 903), "xx", "rare"), rows[0]]
     rows += [(904, None, "en", "books"), (905, prose(49, 1), "en", None)]
-    rows += [(906, "a b " * 50, "", "")]
+    rows += [(906, "a b " * 50, "", ""), (907, prose(200_000, 907), "en", "books")]
     docs = frame(rows, "doc_id long, text string, lang string, source string")
     judged = judge_quality(docs.withColumns({"kept": F.lit(1), "group": F.lit(2)})).collect()
     assert len(judged) == len(rows)

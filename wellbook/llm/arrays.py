@@ -54,6 +54,11 @@ def equal_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(keys))
 
 
+def number_distinct(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Number values from 0 as they first occur, so that exactly the equal ones share a number."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def true_runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the start and the exclusive end of each run of true values."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))

@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.llm.corpus import doc_id, stored, whole_text
-from wellbook.llm.robust_covariance import chi_square_quantile, fit_groups, squared_distance
+from wellbook.llm.robust_covariance import chi_square_quantile, fit_groups, shrink, squared_distance
 from wellbook.llm.statistics import text_counts, text_features
 from wellbook.operators.joins import lookup
 from wellbook.sources.tables import spread
 
-# A document is compared with the first of these groups that is large enough.
-_PEER_GROUPS = (("lang", "source"), ("lang",), ())
+# The corpus is divided by these columns in turn.
+_PEERS = ("lang", "source")
 _SHARES = ("short_word_share", "repeat_word_share", "symbol_share", "upper_share", "mark_share")
 
 
@@ -23,7 +23,7 @@ def judge_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     tail: float = 1e-6,
-    min_group: int = 60,
+    prior_rows: float = 12,
 ) -> DataFrame:
     """Give each document its counts, a squared Mahalanobis ``distance`` and the verdict ``kept``.
 
@@ -32,9 +32,10 @@ def judge_quality(
     kept; that includes null and empty texts. All others make up the estimates, and are kept unless
     their distance is in the outer ``tail`` of the chi-square distribution.
 
-    A language and source with fewer than ``min_group`` such documents is judged by its language,
-    and a language that small by the whole corpus. Null is a language or source like any other.
-    Repeated rows count as often as they occur.
+    Every language and source has its own estimate, whatever its size. That is shrunk towards the
+    language's, which counts as ``prior_rows`` documents, as the language's is towards the corpus's.
+    Null is a language or source like any other. Repeated rows count as often as they occur, and
+    rows at tied distances all count alike. An empty table gives no rows.
     """
     base_failed = (F.col("counts.n_words") < min_words) | (
         100 * F.col("counts.n_repeat_words") > max_repeat_percent * F.col("counts.n_words")
@@ -46,19 +47,18 @@ def judge_quality(
         .drop("text")
         .withColumns({"base_failed": base_failed, **vector})
     )
-    groups = [_group_key(columns) for columns in _PEER_GROUPS]
+    peers = F.array([F.col(name).cast("string") for name in _PEERS])
+    groups = [F.to_json(F.slice(peers, 1, depth)) for depth in range(len(_PEERS) + 1)]
     points = measured.where("not base_failed").withColumn("group", F.explode(F.array(groups)))
-    models = fit_groups(points, list(vector))
+    fitted, path = fit_groups(points, list(vector)), F.from_json("group", "array<string>")
+    models = fitted.where(F.size(path) == 0)
+    for depth in range(len(_PEERS)):
+        children = fitted.withColumn("parent", F.to_json(F.slice(path, 1, depth)))
+        models = shrink(children.where(F.size(path) == depth + 1), models, prior_rows)
 
-    judged = measured.withColumn("distance", F.lit(None).cast("double"))
-    for columns, group in zip(_PEER_GROUPS, groups):
-        usable = models.where(F.col("size") >= (min_group if columns else 1))
-        distance = F.when(~F.col("base_failed"), squared_distance(list(vector)))
-        judged = (
-            lookup(judged.withColumn("group", group), usable, ["group"], "left")
-            .withColumn("distance", F.coalesce("distance", distance))
-            .drop(*models.columns)
-        )
+    distance = F.when(~F.col("base_failed"), squared_distance(list(vector)))
+    judged = lookup(measured.withColumn("group", groups[-1]), models, ["group"], "left")
+    judged = judged.withColumn("distance", distance)
     is_near = F.col("distance") <= chi_square_quantile(1 - tail, len(vector))
     kept = (~F.col("base_failed") & is_near).alias("kept")
     return judged.select("doc_id", "counts.*", "base_failed", "distance", kept)
@@ -68,8 +68,3 @@ def _near_normal(features: dict[str, Column]) -> dict[str, Column]:
     """Transform the statistics so that their spread depends little on their level."""
     shares = {name: F.asin(F.sqrt(features[name])) for name in _SHARES}
     return {"word_length": F.log1p(features["word_length"]), **shares}
-
-
-def _group_key(columns: tuple[str, ...]) -> Column:
-    """Write a group's values as a text that is never null and differs between levels."""
-    return F.to_json(F.array(F.lit(""), *[F.col(name).cast("string") for name in columns]))

@@ -10,7 +10,7 @@ a group of any size reaches one task as at most ``2 * _OUTER_SHELL + 1`` rows.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.llm.corpus import stored
-from wellbook.operators.joins import lookup
+from wellbook.operators.joins import lookup, stack
 
-_MODEL = "group string, size long, center array<double>, whitening array<double>, log_det double"
+_MODEL = """
+    group string, size long, center array<double>, whitening array<double>, log_det double,
+    gain double
+"""
 # Each shell is 3% thick in squared distance. The first and the last are open-ended.
 _SHELLS_PER_LOG = 32
 _OUTER_SHELL = 8 * _SHELLS_PER_LOG
@@ -30,29 +33,63 @@ _REWEIGHTED_SHARE = 0.975
 
 
 def fit_groups(
-    points: DataFrame,
-    columns: Sequence[str],
-    support: float = 0.7,
-    least_spread: float = 0.05,
-    max_steps: int = 10,
+    points: DataFrame, columns: Sequence[str], support: float = 0.7, least_spread: float = 0.05
 ) -> DataFrame:
     """Estimate each ``group`` of stored ``points``, for :func:`squared_distance`.
 
-    ``support`` is the share of rows that the estimate rests on. ``least_spread`` is added to every
-    direction as a standard deviation, so constant columns and tiny groups have an estimate too.
-    Steps stop when no group's determinant shrinks by another 1%. A last step then takes back all
-    rows that aren't outlying, which makes the estimate more precise.
+    After :func:`concentrate`, a last step takes back all rows that aren't outlying, which makes the
+    estimate more precise.
     """
-    models = _start(points, columns, least_spread)
-    for _ in range(max_steps):
-        before = models.select("group", F.col("log_det").alias("before"))
-        models = _step(points, models, columns, partial(_nearest, support), support, least_spread)
-        if models.join(before, "group").where("abs(before - log_det) > 0.01").isEmpty():
-            break
+    models = concentrate(points, columns, support, least_spread)
     inliers = partial(_within, chi_square_quantile(_REWEIGHTED_SHARE, len(columns)))
     return _step(points, models, columns, inliers, _REWEIGHTED_SHARE, least_spread)
 
 
+def concentrate(
+    points: DataFrame, columns: Sequence[str], support: float, least_spread: float
+) -> DataFrame:
+    """Estimate each group from its most concentrated rows, which are a share of ``support``.
+
+    ``least_spread`` is added to every direction as a standard deviation, so constant columns and
+    tiny groups have an estimate too. A group takes steps until its determinant shrinks by less than
+    1%, which must happen, since that spread bounds it from below.
+    """
+    moving, settled = _start(points, columns, least_spread), []
+    while not (settled and moving.isEmpty()):
+        models = _step(points, moving, columns, partial(_nearest, support), support, least_spread)
+        moving = models.where("gain > 0.01")
+        settled.append(models.where("gain <= 0.01"))
+    return stack(settled)
+
+
+def shrink(models: DataFrame, parents: DataFrame, prior_rows: float) -> DataFrame:
+    """Pull each estimate towards that of its ``parent``, which counts as ``prior_rows`` rows.
+
+    The two normal densities are averaged geometrically, so in each direction the sharper one has
+    more say. A few outliers therefore can't hide by widening the estimate of their tiny group.
+    """
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            sizes, precision, pull = batch["size"].to_numpy()[:, None, None], 0, 0
+            for side, weight in (("own", sizes), ("prior", prior_rows)):
+                center = np.array(batch[side].field("center").to_pylist())[:, :, None]
+                root = batch[side].field("whitening").flatten().to_numpy()
+                root = root.reshape(*center.shape[:2], -1)
+                share = weight / (sizes + prior_rows) * (root.mT @ root)
+                precision, pull = precision + share, pull + share @ center
+            covariance = np.linalg.inv(precision)
+            whitening = np.linalg.inv(np.linalg.cholesky(covariance))
+            pooled = [list(each.reshape(len(batch), -1)) for each in (covariance @ pull, whitening)]
+            yield pa.record_batch([batch["group"], *pooled], ["group", "center", "whitening"])
+
+    estimate = F.struct("center", "whitening")
+    priors = parents.select(F.col("group").alias("parent"), estimate.alias("prior"))
+    paired = lookup(models.withColumn("own", estimate), priors, ["parent"])
+    schema = "group string, center array<double>, whitening array<double>"
+    return stored(paired.select("group", "size", "own", "prior").mapInArrow(pool, schema))
+
+
 def squared_distance(columns: Sequence[str]) -> Column:
     """Measure the squared Mahalanobis distance of a point that is joined to its group's model."""
     gaps = [F.col(name) - F.col("center")[i] for i, name in enumerate(columns)]
@@ -86,7 +123,7 @@ def _start(points: DataFrame, columns: Sequence[str], least_spread: float) -> Da
     models = points.groupBy("group").agg(
         F.array([q[1] for q in quartiles]).alias("center"),
         F.array(diagonal).alias("whitening"),
-        sum(2 * F.log(spread) for spread in spreads).alias("log_det"),
+        F.lit(math.inf).alias("log_det"),
     )
     return stored(models)
 
@@ -123,13 +160,15 @@ def _step(
         products[pairs] = products[pairs[::-1]] = moments[width:]
         covariance = consistency * (products - np.outer(center, center))
         root = np.linalg.cholesky(covariance + least_spread**2 * np.eye(width))
+        log_det = 2 * np.log(np.diag(root)).sum()
         return pa.table(
             {
                 "group": table["group"][:1],
                 "size": [counts.sum()],
                 "center": [center],
                 "whitening": [np.linalg.inv(root).ravel()],
-                "log_det": [2 * np.log(np.diag(root)).sum()],
+                "log_det": [log_det],
+                "gain": [table["log_det"][0].as_py() - log_det],
             }
         )
 
@@ -138,7 +177,7 @@ def _step(
     terms = [*columns, *(F.col(columns[i]) * F.col(columns[j]) for i, j in zip(*pairs))]
     shells = (
         lookup(points, models, ["group"])
-        .groupBy("group", shell.alias("shell"))
+        .groupBy("group", "log_det", shell.alias("shell"))
         .agg(F.count("*").alias("rows"), F.array([F.sum(term) for term in terms]).alias("sums"))
     )
     return stored(shells.groupBy("group").applyInArrow(estimate, _MODEL))

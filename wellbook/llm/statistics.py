@@ -21,7 +21,7 @@ def text_counts(text: Column) -> Column:
     """Count a text's words, lines and characters, as a struct with the fields in ``COUNTS``.
 
     Words lie between ASCII white space, and characters are code points. A null text counts 0
-    everywhere. Words, windows and lines are compared by 64-bit hashes.
+    everywhere. Words, windows and lines are compared exactly.
 
     - ``n_short_words`` have at most three characters, and ``n_full_stops`` end with a dot.
     - ``n_repeat_words`` lie in a window of three words that the text has at least twice.
@@ -62,7 +62,7 @@ def text_features(counts: Column) -> dict[str, Column]:
 
 def _count(texts: Texts) -> dict[str, np.ndarray]:
     words = texts.words()
-    lengths, hashes = words.ends - words.starts, texts.hash(words.starts, words.ends)
+    lengths, identities = words.ends - words.starts, texts.identities(words)
     starts, ends = arrays.true_runs(texts.points != ord("\n"))
     has_word = np.searchsorted(words.starts, starts) < np.searchsorted(words.starts, ends)
     lines = texts.tokens(starts[has_word], ends[has_word])
@@ -71,10 +71,10 @@ def _count(texts: Texts) -> dict[str, np.ndarray]:
         "n_words": words.counts,
         "word_chars": arrays.sums(lengths, words.offsets),
         "n_short_words": arrays.sums(lengths <= 3, words.offsets),
-        "n_distinct_words": _distinct(words, hashes),
-        "n_repeat_words": _in_repeated_windows(words, hashes, width=3),
+        "n_distinct_words": _distinct(words, identities),
+        "n_repeat_words": _in_repeated_windows(words, identities, width=3),
         "n_lines": lines.counts,
-        "n_dup_lines": lines.counts - _distinct(lines, texts.hash(lines.starts, lines.ends)),
+        "n_dup_lines": lines.counts - _distinct(lines, texts.identities(lines)),
         "n_symbols": arrays.sums(is_symbol, texts.offsets),
         "n_letters": arrays.sums(texts.classes & LETTER > 0, texts.offsets),
         "n_upper": arrays.sums(texts.classes & UPPER > 0, texts.offsets),
@@ -83,17 +83,20 @@ def _count(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def _distinct(tokens: Tokens, hashes: np.ndarray) -> np.ndarray:
-    firsts, _ = tokens.distinct(hashes)
-    return np.bincount(tokens.owners[firsts], minlength=len(tokens.counts))
+def _distinct(tokens: Tokens, identities: np.ndarray) -> np.ndarray:
+    is_new = np.diff(np.maximum.accumulate(identities), prepend=-1)
+    return arrays.sums(is_new, tokens.offsets)
 
 
-def _in_repeated_windows(words: Tokens, hashes: np.ndarray, width: int) -> np.ndarray:
+def _in_repeated_windows(words: Tokens, identities: np.ndarray, width: int) -> np.ndarray:
+    """Lengthen the windows word by word, keeping only those that are still found twice."""
     starts = np.flatnonzero(words.remaining >= width)
-    keys = (arrays.window_hashes(hashes, width) + words.owners.view(np.uint64))[starts]
-    order = np.argsort(keys)
-    _, sizes = arrays.equal_runs(keys[order])
-    repeated = starts[order[np.repeat(sizes > 1, sizes)]]
-    is_covered = np.zeros(len(hashes), bool)
-    is_covered[repeated[:, None] + np.arange(width)] = True
+    windows = identities[starts]
+    for step in range(width):
+        if step:
+            windows = arrays.number_distinct(windows * len(identities) + identities[starts + step])
+        is_repeated = np.bincount(windows)[windows] > 1
+        starts, windows = starts[is_repeated], windows[is_repeated]
+    is_covered = np.zeros(len(identities), bool)
+    is_covered[starts[:, None] + np.arange(width)] = True
     return arrays.sums(is_covered, words.offsets)

@@ -143,11 +143,6 @@ class Texts:
         """The bits ``LETTER``, ``DIGIT`` and ``UPPER`` of each code point."""
         return _unicode_tables()[0].take(self.points)
 
-    @cached_property
-    def hash(self) -> SubstringHashes:
-        """Hashes of stretches as they are written."""
-        return SubstringHashes(self.points)
-
     @cached_property
     def folded_hash(self) -> SubstringHashes:
         """Hashes of stretches in lower case."""
@@ -157,6 +152,13 @@ class Texts:
         """Assign ordered stretches to their texts."""
         return Tokens(starts, ends, np.searchsorted(starts, self.offsets))
 
+    def identities(self, tokens: Tokens) -> np.ndarray:
+        """Give two stretches one number only if they are the same characters of the same text."""
+        edges = 4 * np.append(np.column_stack([tokens.starts, tokens.ends]), len(self.points))
+        with_gaps = from_bytes(self.points, edges)
+        spellings = arrays.number_distinct(with_gaps.take(np.arange(0, len(with_gaps), 2)))
+        return arrays.number_distinct(spellings * len(self) + tokens.owners)
+
     def words(self) -> Tokens:
         """Find the runs of anything but white space."""
         return self.tokens(*arrays.true_runs(~is_space(self.points)))
