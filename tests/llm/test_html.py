@@ -30,8 +30,11 @@ from wellbook.llm.lstm import LstmPass, lstm_parameters
         (f"&#{'9' * 5000};", ["\ufffd"]),
         ("<div><b>" * 50_000 + "deep", ["deep"]),
         ("", []),
+        ("<script data-base=/js/>a</script>b<style/>c</style><iframe src=/x/>d</iframe>", ["b"]),
+        ("<svg><svg/><svg>a</svg>b</svg>c<script>'<script>'</script>d", ["cd"]),
+        ("<p>a <i class=ad>b<b>c</b></i>d<span class=note>e</span>", ["a de", "bc"]),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_blocks_of_broken_markup(page, texts):
     assert [block.text for block in split_blocks(page)] == texts
@@ -47,11 +50,20 @@ def test_paths_follow_implied_end_tags():
     ]
 
 
-def test_paths_stay_short_in_endless_nesting_and_no_text_is_lost():
+def test_paths_keep_every_known_name_at_any_depth_and_no_text_is_lost():
     names = list(map("".join, product(ascii_lowercase, repeat=3)))[:3000]
-    blocks = split_blocks("".join(f"<div class={name}>{name}" for name in names))
-    assert [block.text for block in blocks] == names
-    assert all(f".{block.text}" in block.path and len(block.path) < 600 for block in blocks)
+    page = "".join(f"<div class={name}>{name}" for name in names) + "<aside class=ad><p>last"
+    blocks = split_blocks(page, known={".aaa", "div", "aside", ".ad", "p"})
+    assert [block.text for block in blocks] == [*names, "last"]
+    assert {block.path for block in blocks[:-1]} == {frozenset({".aaa", "div"})}
+    assert blocks[-1].path == {".aaa", "div", "aside", ".ad", "p"}
+
+
+def test_only_the_names_around_the_leading_article_are_a_frames():
+    page = "<form><article class=ad><h1>Long title</h1></article><div class=ad><article><h1>Other"
+    assert [block.path - {"article", "h1"} for block in split_blocks(page)] == [
+        {"^form", "^.ad"}, {"^form", "div", ".ad"}
+    ]
 
 
 def test_lstm_gradients_match_finite_differences():
@@ -118,6 +130,32 @@ def test_other_layouts_than_the_samples(model, layout):
     assert extract_main_text(pages([page]), model).first().text == expected
 
 
+BODY = "<h1>{title}</h1><p>{a}</p><p>{b}</p>"
+TRAPS = {
+    "topics as classes": f'<article class="post category-social tag-legal">{BODY}</article>',
+    "one form": f'<form id="page"><nav><a>Home</a></nav><article>{BODY}</article></form>',
+    "no adverts": f'<div class="no-ads"><article>{BODY}</article></div>',
+    "no landmark": f'<div class="has-comments"><div>{BODY}</div><p class="comment">{{noise}}</div>',
+    "lesser title": f'<article class="tag-cookies">{BODY.replace("h1", "h2")}</article>',
+    "script": f"<article>{BODY}<script data-base=/js/>{{noise}}</script></article>",
+    "nested drawing": f"<article>{BODY}<svg><svg></svg><text>{{noise}}</text></svg></article>",
+    "inline": """<article><h1>{title}</h1><p>{a} <span class="ad">Buy now</span></p>
+        <p><span hidden>{noise}</span> {b}</p></article>""",
+    "long thread": f"<article class='tag-ads'>{BODY}</article><div id=comments>"
+    + "<article><p>{noise}</p></article>" * 30,
+    "deep": f"{'<div>' * 600}<article>{BODY}<aside class=ad><p>{{noise}}</aside></article>",
+}
+
+
+@pytest.mark.parametrize("trap", TRAPS)
+@pytest.mark.parametrize("around", ["%s", "<header><a>Site</a></header>%s<footer>{noise}</footer>"])
+def test_misleading_markup_neither_loses_nor_spoils_the_article(model, trap, around):
+    for length in (8, 25, 80):
+        parts = {"title": prose(5, 1)[:-1], "a": prose(length, 2), "b": prose(length, 3)}
+        page = (around % TRAPS[trap]).format(noise=prose(7, 4), **parts)
+        assert model.main_texts([page]) == [" ".join(parts.values()).replace("\n", " ")]
+
+
 def test_null_empty_and_very_long_pages(model):
     paragraphs = [" ".join(prose(20, seed).split()) for seed in range(8000)]
     long = f"<article><p>{'<p>'.join(paragraphs)}</article><footer>x</footer>"

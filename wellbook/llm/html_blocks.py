@@ -1,18 +1,20 @@
 """Split a web page into its leaves: the runs of text between block-level tags.
 
 Real pages are rarely well formed, so this reads tags leniently, in one pass and without recursion.
+
+Paths are relative to the article. An element that *frames* it, as the form around a whole page or
+``<article class="tag-social">`` does, means something else by its names than one beside or inside.
 """
 
 import re
 from collections import Counter
+from collections.abc import Container
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
-from itertools import count
 from typing import NamedTuple
 
 ANCESTORS = 4
-# As in browsers, elements nested deeper than this become siblings. Their text is still all read.
-_MAX_NESTING = 512
 
 # Kinds of elements in the HTML standard: those that don't break a line of text, those without an
 # end tag, and those whose content is not the text of the page.
@@ -23,6 +25,7 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CODE = frozenset({"script", "style"})
 _NOT_TEXT = _CODE | set("iframe noscript object select svg template textarea title".split())
+_NESTING = frozenset({"object", "svg", "template"})
 # Start tags that end an open element even without its end tag. Any block also ends a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -33,6 +36,9 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
     "body": {"head"},
 }
+# Names that make an inline element a leaf of its own, and three ways of naming the article.
+_INSERTS = set(".ad .ads .adv .advert .advertisement .hidden .promo .sponsor .sponsored".split())
+_LANDMARKS = ({"article"}, {"main", ".main"}, {".article", ".entry", ".post", ".story"})
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?--!?>|.*) | [!?][^>]*+>? |
@@ -40,7 +46,10 @@ _MARKUP = re.compile(
         (?P<attributes>(?:[^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | =)*+) >? )""",
     re.DOTALL | re.VERBOSE,
 )
-_END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in _NOT_TEXT}
+_OWN_TAGS = {
+    tag: re.compile(rf"<(/{'?' * (tag in _NESTING)}){tag}(?![^\s/>])([^>]*+)>?", re.IGNORECASE)
+    for tag in _NOT_TEXT
+}
 _NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"\shidden(?:[\s=]|$)|display\s*:\s*none", re.IGNORECASE)
@@ -54,7 +63,7 @@ class Block(NamedTuple):
         text: Decoded, with single spaces, and never empty.
         tag: The block-level element that holds it.
         path: The tags of all elements around it, and the words of their classes, ids and roles,
-            each of those with a leading dot.
+            each of those with a leading dot. A frame's words, and a form that is one, have a caret.
         link_share: How much of it is inside links.
         closed, opened: How many block-level elements end and begin since the block before.
         ancestors: Serial numbers of the nearest block-level elements around it, innermost first.
@@ -69,16 +78,31 @@ class Block(NamedTuple):
     ancestors: tuple[int, ...]
 
 
-class _Element(NamedTuple):
+@dataclass(slots=True)
+class _Element:
+    """A node of the page. From ``blocks`` on, the fields are known only once the page is read."""
+
     tag: str
-    path: frozenset[str]
+    names: frozenset[str]
+    parent: "_Element | None"
+    level: int
+    is_insert: bool
     block_tag: str
     depth: int
     ancestors: tuple[int, ...]
+    blocks: int = 0
+    prose: int = 0
+    has_title: bool = False
+    is_frame: bool = False
+    path: set[str] | None = None
+
 
+def split_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
+    """Return a page's blocks in order, without markup, comments, scripts and styles.
 
-def split_blocks(html: str) -> list[Block]:
-    """Return a page's blocks in order, without markup, comments, scripts and styles."""
+    An inline advert or hidden text is lifted out of its block and follows it. Given the ``known``
+    names, paths have no others, and so stay short at any depth.
+    """
     reader, position, unclosed = _Reader(), 0, set()
     while found := _MARKUP.search(html, position):
         if found.start() > position:
@@ -94,16 +118,29 @@ def split_blocks(html: str) -> list[Block]:
             reader.end(tag)
         elif tag not in _NOT_TEXT:
             reader.start(tag, attributes)
-        elif tag not in unclosed and not attributes.endswith("/"):
-            if end := _END_TAGS[tag].search(html, position):
-                position = end.end()
+        elif tag not in unclosed and (tag in _CODE or not _closes_itself(attributes)):
+            if end := _end_of(tag, html, position):
+                position = end
             elif tag in _CODE:
                 position = len(html)
             else:
                 unclosed.add(tag)
     reader.add_text(html[position:])
-    reader.end_block()
-    return reader.blocks
+    return reader.finish(known)
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Look for a last slash that isn't part of an unquoted value."""
+    return attributes.endswith("/") and not re.search("=[^\"'=]*+$", attributes.split()[-1])
+
+
+def _end_of(tag: str, html: str, position: int) -> int | None:
+    depth = 1
+    for found in _OWN_TAGS[tag].finditer(html, position):
+        depth += -1 if found[1] else not _closes_itself(found[2])
+        if not depth:
+            return found.end()
+    return None
 
 
 @lru_cache(maxsize=1024)
@@ -116,29 +153,38 @@ def _path_words(tag: str, attributes: str) -> frozenset[str]:
     return frozenset([tag, *(f".{word.lower()}" for word in words)])
 
 
+class _Leaf:
+    """Text that is being gathered, and the outermost element that holds any of it."""
+
+    def __init__(self) -> None:
+        self.pieces: list[str] = []
+        self.holder: _Element | None = None
+        self.link_chars = 0
+
+
 class _Reader:
-    """The open elements and the unfinished block at one point of a page."""
+    """The open elements and the unfinished leaves at one point of a page."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._stack = [_Element("", frozenset(), "body", 0, (0,) * ANCESTORS)]
-        self._serials = count(1)
+        page = _Element("", frozenset(), None, 0, False, "body", 0, (0,) * ANCESTORS, path=set())
+        self._stack, self._elements = [page], []
         self._open = Counter()
-        self._pieces: list[str] = []
-        self._holder: _Element | None = None
-        self._link_chars = self._last_depth = self._least_depth = 0
+        self._text, self._inserted = _Leaf(), _Leaf()
+        self._finished: list[tuple] = []
+        self._last_depth = self._least_depth = 0
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             # Python refuses to read a number of thousands of digits.
             text = unescape(_HUGE_REFERENCE.sub(r"&#\1", text))
-        self._pieces.append(text)
+        element = self._stack[-1]
+        leaf = self._inserted if element.is_insert else self._text
+        leaf.pieces.append(text)
         if text and not text.isspace():
-            element = self._stack[-1]
-            if self._holder is None or len(element.path) < len(self._holder.path):
-                self._holder = element
-            if "a" in element.path:
-                self._link_chars += len(text)
+            if leaf.holder is None or element.level < leaf.holder.level:
+                leaf.holder = element
+            if self._open["a"]:
+                leaf.link_chars += len(text)
 
     def start(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE:
@@ -146,12 +192,15 @@ class _Reader:
             while (last := self._stack[-1].block_tag) == "p" or last in _ENDED_BY.get(tag, ()):
                 self.end(last)
         if tag not in _VOID:
-            parent = self._stack[-1]
-            place = parent.block_tag, parent.depth, parent.ancestors
-            if tag not in _INLINE:
-                place = tag, parent.depth + 1, (next(self._serials), *parent.ancestors[:-1])
-            around = self._stack[min(len(self._stack) - 1, _MAX_NESTING)].path
-            self._stack.append(_Element(tag, around | _path_words(tag, attributes), *place))
+            parent, names = self._stack[-1], _path_words(tag, attributes)
+            if tag in _INLINE:
+                is_insert = parent.is_insert or not _INSERTS.isdisjoint(names)
+                place = is_insert, parent.block_tag, parent.depth, parent.ancestors
+            else:
+                ancestors = len(self._elements) + 1, *parent.ancestors[:-1]
+                place = False, tag, parent.depth + 1, ancestors
+            self._elements.append(_Element(tag, names, parent, len(self._stack), *place))
+            self._stack.append(self._elements[-1])
             self._open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -167,10 +216,51 @@ class _Reader:
         self._least_depth = min(self._least_depth, self._stack[-1].depth)
 
     def end_block(self) -> None:
-        if holder := self._holder:
-            raw = "".join(self._pieces)
-            steps = self._last_depth - self._least_depth, holder.depth - self._least_depth
-            place = holder.block_tag, holder.path, self._link_chars / len(raw), *steps
-            self.blocks.append(Block(" ".join(raw.split()), *place, holder.ancestors))
-            self._last_depth = self._least_depth = holder.depth
-        self._pieces, self._holder, self._link_chars = [], None, 0
+        if not (self._text.pieces or self._inserted.pieces):
+            return
+        for leaf in (self._text, self._inserted):
+            if holder := leaf.holder:
+                raw = "".join(leaf.pieces)
+                text, link_share = " ".join(raw.split()), leaf.link_chars / len(raw)
+                steps = self._last_depth - self._least_depth, holder.depth - self._least_depth
+                self._finished.append((text, holder, link_share, *steps))
+                self._last_depth = self._least_depth = holder.depth
+                holder.blocks += 1
+                holder.prose += round(len(text) * (1 - link_share))
+                holder.has_title |= holder.block_tag == "h1"
+        self._text, self._inserted = _Leaf(), _Leaf()
+
+    def finish(self, known: Container[str] | None) -> list[Block]:
+        self.end_block()
+        self._mark_frames()
+        for element in self._elements:
+            if element.blocks:
+                parent, names = element.parent, element.names
+                if element.is_frame:
+                    names = [f"^{n}" if n.startswith(".") or n == "form" else n for n in names]
+                # A path is copied only where the text branches, so deep nesting costs no more.
+                element.path = parent.path if element.blocks == parent.blocks else set(parent.path)
+                element.path.update(names if known is None else filter(known.__contains__, names))
+        return [
+            Block(text, holder.block_tag, frozenset(holder.path), *place, holder.ancestors)
+            for text, holder, *place in self._finished
+        ]
+
+    def _mark_frames(self) -> None:
+        """Mark what has a title and most of the prose, the leading landmarks, and their parents."""
+        for element in reversed(self._elements):
+            parent = element.parent
+            parent.blocks += element.blocks
+            parent.prose += element.prose
+            parent.has_title |= element.has_title
+        half = self._stack[0].prose / 2
+        titled = [element for element in self._elements if element.has_title]
+        leads = [element for element in titled if element.prose > half]
+        for names in _LANDMARKS:
+            if found := [element for element in titled if names & element.names]:
+                leads.append(max(found, key=lambda element: element.prose))
+            elif first := next((e for e in self._elements if not names.isdisjoint(e.names)), None):
+                leads += [first] * (first.prose > half)
+        for element in leads:
+            while element and not element.is_frame:
+                element.is_frame, element = True, element.parent

@@ -19,7 +19,7 @@ from wellbook.llm.corpus import bounded_sample, whole_text
 from wellbook.llm.html_blocks import ANCESTORS, Block, split_blocks
 from wellbook.llm.logistic import sigmoid
 from wellbook.llm.lstm import Adam, LstmPass, Parameters, lstm_parameters
-from wellbook.llm.page_layouts import LabelledPage, compose_page, is_paragraph, label_by_markup
+from wellbook.llm.page_layouts import LabelledPage, compose_page, label_by_markup
 from wellbook.llm.text import Texts, chunks, decode
 from wellbook.sources.tables import spread
 
@@ -127,8 +127,9 @@ class BlockLabeller:
             gradients = self._gradients(_Encoded.joined([encoded[i] for i in chosen]), labels)
             optimiser.step(gradients, rate=0.03 * (1 - step / steps))
 
-    def main_texts(self, pages: Sequence[Sequence[Block]]) -> list[str]:
-        """Label every block of the pages, and join each page's main blocks by one space."""
+    def main_texts(self, sources: Sequence[str]) -> list[str]:
+        """Label every block of some HTML pages, and join each page's main blocks by one space."""
+        pages = [split_blocks(html, self._names) for html in sources]
         is_main = iter(self._forward(_Encoded.of(pages, self._names))[0] > 0)
         return [" ".join([block.text for block in page if next(is_main)]) for page in pages]
 
@@ -180,10 +181,11 @@ def fit_block_labeller(
     instead. Without usable pages, the layouts hold filler text.
     """
     small = pages.select(whole_text("html")).where(F.octet_length("html") <= max_page_bytes)
-    split = map(split_blocks, decode(bounded_sample(small, "html", max_pages).toArrow()["html"]))
-    sample = [blocks for blocks in split if len(blocks) <= max_page_blocks]
+    drawn = decode(bounded_sample(small, "html", max_pages).toArrow()["html"])
+    short = [html for html in drawn if len(split_blocks(html, known=())) <= max_page_blocks]
+    sample = list(map(split_blocks, short))
     labelled = list(filter(None, map(label_by_markup, sample)))
-    texts = [block.text for blocks in sample for block in blocks if is_paragraph(block)]
+    texts = [block.text for blocks in sample for block in blocks if not block.link_share]
     paragraphs = texts or ["Lorem ipsum dolor sit amet. " * count for count in range(1, 20)]
     composed = [compose_page(paragraphs, seed) for seed in range(layouts)]
     # However few they are, real pages are a third of what the network is shown.
@@ -196,12 +198,13 @@ def extract_main_text(pages: DataFrame, model: BlockLabeller) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by one space in page order. Null or empty HTML, and a page that is all boilerplate, give
-    an empty text. Nothing is shuffled.
+    an empty text. A block with even odds is boilerplate. A repeated row gives a repeated result,
+    and an empty table no rows. Nothing is shuffled.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
-            texts = model.main_texts([split_blocks(html) for html in decode(chunk["html"])])
+            texts = model.main_texts(decode(chunk["html"]))
             yield chunk.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
     rows = spread(pages.select("page_id", "url", whole_text("html")))

@@ -87,23 +87,22 @@ def label_by_markup(blocks: list[Block]) -> LabelledPage | None:
     return LabelledPage(blocks, is_main) if any(is_main) else None
 
 
-def is_paragraph(block: Block) -> bool:
-    """Tell whether a block is plain text of an ordinary length, fit to be set in many layouts."""
-    return not block.link_share and len(block.text) <= 3000
-
-
 def compose_page(paragraphs: Sequence[str], seed: int) -> LabelledPage:
     """Set some of the paragraphs as an article, amid boilerplate that is made of them too."""
-    blocks = split_blocks(_Composer(paragraphs, random.Random(seed)).page())
+    draw = random.Random(seed)
+    blocks = split_blocks(_Composer(paragraphs, draw, misleading=0.2).page())
+    # A misleading name that doesn't show as a frame's would only teach to distrust that name.
+    if any(_MAIN in b.text and (b.path - {"form"}) & _BOILERPLATE_MARKS for b in blocks):
+        blocks = split_blocks(_Composer(paragraphs, draw, misleading=0).page())
     plain = [block._replace(text=block.text.replace(_MAIN, "") or "-") for block in blocks]
     return LabelledPage(plain, [_MAIN in block.text for block in blocks])
 
 
 class _Composer:
-    """Writes one random page."""
+    """Writes one random page, where wrappers have this chance of a ``misleading`` name."""
 
-    def __init__(self, paragraphs: Sequence[str], draw: random.Random) -> None:
-        self._paragraphs, self._draw = paragraphs, draw
+    def __init__(self, paragraphs: Sequence[str], draw: random.Random, misleading: float) -> None:
+        self._paragraphs, self._draw, self._misleading = paragraphs, draw, misleading
         self._styles = draw.sample(["semantic", "named", "silent"], draw.choice([1, 1, 2, 3]))
         self._box = draw.choice(["div"] * 6 + ["td", "section"])
 
@@ -121,10 +120,18 @@ class _Composer:
         top = self._some(0.3, "notice", "advert", "form") + self._some(0.7, "header", "menu")
         bands = [top, middle, self._some(0.8, "footer") + self._some(0.15, "notice", "menu")]
         page = f"<table><tr>{'<tr>'.join(bands)}</table>" if self._box == "td" else "".join(bands)
-        if self._chance(0.05):
-            # Some sites wrap everything in a form, or name the wrapper after one of its parts.
-            return self._draw.choice(["<form>", '<div class="with-sidebar">']) + page
-        return self._element("div", page, _NEUTRAL) if self._chance(0.3) else page
+        if self._chance(0.06):
+            page = f"<form>{page}</form>"
+        return self._misnamed(self._element("div", page, _NEUTRAL)) if self._chance(0.3) else page
+
+    def _misnamed(self, wrapper: str) -> str:
+        """Perhaps name an element after a topic, or after a part that the page has or lacks."""
+        if not self._chance(self._misleading):
+            return wrapper
+        kinds = self._draw.choices(["category", "tag", "has", "with", "no"], k=2)
+        parts = self._draw.choices(list(_AROUND.values()), k=2)
+        names = [f"{kind}-{self._draw.choice(p.names.split())}" for kind, p in zip(kinds, parts)]
+        return wrapper.replace(">", f' id="{" ".join(names)}">', 1)
 
     def _article(self) -> str:
         tags = self._draw.choice([["p"]] * 5 + [["div"]] * 2 + [["p", "div"]])
@@ -140,7 +147,10 @@ class _Composer:
             wrapper = "header" if self._markup == "semantic" else "div"
             title = self._element(wrapper, title, "header")
         article = title * self._chance(0.85) + body
-        return article if self._chance(0.1) else self._region(_ARTICLE, article)
+        if self._chance(0.1):
+            return article
+        article = self._misnamed(self._region(_ARTICLE, article))
+        return self._misnamed(self._element("div", article)) if self._chance(0.2) else article
 
     def _piece(self, paragraph_tags: Sequence[str]) -> str:
         """Write the next part of an article, or something that interrupts it."""
@@ -228,6 +238,10 @@ class _Composer:
             return self._element(self._draw.choice("b i em strong span code".split()), text)
         if most_words > 100 and self._chance(0.05):
             return "<br><br>".join([text, *(self._text(most_words) for _ in self._few(4))])
+        if self._chance(0.03):
+            advert = f'class="{self._draw.choice(_AROUND["advert"].names.split())}"'
+            tag, names = map(self._draw.choice, (["span", "span", "a"], [advert, "hidden"]))
+            return f"{text} <{tag} {names}>{self._text(self._draw.choice([3, 30]))}</{tag}>"
         return f"{text} <a>{self._text(3)}</a>" if self._chance(0.1) else text
 
     def _text(self, most_words: int) -> str:
