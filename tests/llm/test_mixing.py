@@ -1,9 +1,11 @@
 """Domain posteriors and the rates that meet a target mixture."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import CLASHING, by_id, documents, frame
 from wellbook.llm import queries
@@ -48,6 +50,7 @@ def test_expected_tokens_meet_the_targets(model):
     mixture = fit_mixture(corpus(), model, weights, total_tokens=20_000)
     assert mixture.target_tokens == pytest.approx({"code": 12_000, "story": 8_000})
     assert expected_tokens(mixture) == pytest.approx(mixture.target_tokens, rel=1e-3)
+    assert mixture.missed == ["absent"]
 
 
 def test_soft_memberships_are_solved_as_least_squares(model):
@@ -64,6 +67,41 @@ def test_rates_stop_at_their_bounds_when_a_target_is_out_of_reach(model):
     assert mixture.expected_tokens["code"] < 0.4 * mixture.target_tokens["code"]
 
 
+def test_active_bounds_give_the_bounded_least_squares_optimum_and_a_reported_miss(model):
+    texts = ["def " * 9, "def tale def " * 3, "def tale " * 8, "tale tale def " * 3, "tale " * 30]
+    mixture = fit_mixture(documents(enumerate(texts)), model, {"code": 3, "story": 1}, max_rate=2)
+    rows = mixture.rates.sort("doc_id").collect()
+    tokens = np.array([[row.n_tokens * row.posteriors[d] for row in rows] for d in model.domains])
+    scale = tokens.sum(axis=1, keepdims=True) ** -0.5
+    matrix, targets = scale * tokens, scale[:, 0] * list(mixture.target_tokens.values())
+    candidates = []
+    for choice in product([0, 2, np.nan], repeat=len(rows)):
+        is_free, rates = np.isnan(choice), np.nan_to_num(np.array(choice, float))
+        rates[is_free] = np.linalg.lstsq(matrix[:, is_free], targets - matrix @ rates)[0]
+        candidates.append(rates.clip(0, 2))
+    best = min(candidates, key=lambda rates: np.linalg.norm(matrix @ rates - targets))
+    assert {0, 2} < set(best) and [row.rate for row in rows] == pytest.approx(best, abs=0.01)
+    assert mixture.missed == ["code", "story"]
+
+
+def test_a_very_long_text_is_counted_whole_and_a_column_named_copy_survives(model):
+    docs = documents([(1, "tale " * 300_000)]).withColumn("copy", F.lit("mine"))
+    mixture = fit_mixture(docs, model, {})
+    assert mixture.rates.first()[2:5] == (300_000, {"code": pytest.approx(0), "story": 1}, 1)
+    assert resample(docs, mixture).select("copy", "_copy").collect() == [("mine", 1)]
+
+
+def test_any_column_can_be_the_domain_and_a_tie_shows_the_first(spark, tmp_path):
+    rows = [(1, "def", "web"), (2, "tale", "books"), (3, "unknown", None)]
+    docs = frame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id").write.parquet(f"{tmp_path}/labels.parquet")
+    weights = {"web": 1, "books": 1, "news": 1}
+    tied = by_id(queries.mixing_rates(spark, str(tmp_path), weights, "source"))[3]
+    assert (tied.domain, tied.posterior, tied.missed_domains) == ("books", 0.5, "news")
+    assert [tied.target_tokens, tied.expected_tokens] == pytest.approx([1.5, 1.5])
+
+
 def test_resampling_repeats_rows_with_all_their_columns(model):
     docs = corpus().union(documents([(None, "def " * 100), (1000, None)]))
     mixture = fit_mixture(docs, model, {"code": 1, "story": 1})

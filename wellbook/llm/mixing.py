@@ -8,6 +8,7 @@ Everything here is built-in Spark functions. The texts are never shuffled to fit
 only a few sums for each domain are collected.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -15,7 +16,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellbook.llm.corpus import id_and_text, join_decisions, stored, text_version, whole_text
+from wellbook.llm.corpus import (
+    id_and_text,
+    join_decisions,
+    stored,
+    text_version,
+    unused_name,
+    whole_text,
+)
+
+_log = logging.getLogger(__name__)
 
 _SMOOTHING = 0.1
 
@@ -39,12 +49,14 @@ class Mixture:
     """Fitted ``rates``, with the tokens that each domain should get and is expected to get.
 
     ``rates`` has ``doc_id``, ``version``, ``n_tokens``, ``posteriors`` by domain, ``rate`` and
-    ``copies``. Expected and target tokens differ where the bounds on rates don't allow the target.
+    ``copies``. ``missed`` names the domains whose target the bounds on rates don't allow, and those
+    that have a weight but are unknown to the model.
     """
 
     rates: DataFrame
     target_tokens: Mapping[str, float]
     expected_tokens: Mapping[str, float]
+    missed: Sequence[str]
 
 
 def fit_domains(examples: DataFrame, buckets: int = 1 << 16, max_domains: int = 64) -> DomainModel:
@@ -107,31 +119,32 @@ def fit_mixture(
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
-    max_steps: int = 60,
     seed: int = 0,
 ) -> Mixture:
     """Find a rate from 0 to ``max_rate`` for each document, so that domains meet ``weights``.
 
     The result has ``total_tokens``, by default as many as the input. Domains without a weight
     keep their present share, and the others divide the rest in proportion to their weights. A
-    weight for a domain that the model doesn't know is ignored, so with no known domain all rates
-    are equal. A null or empty text has the rate of the priors, and adds no tokens. Repeated rows
-    count as often as they occur, and share one row of the result.
+    weight for a domain that the model doesn't know is reported as missed, so with no known domain
+    all rates are equal. A null or empty text has the rate of the priors, and adds no tokens.
+    Repeated rows count as often as they occur, and share one row of the result. An empty table
+    gives no rates.
 
-    Steps end when no domain misses its target by more than ``tolerance`` of all tokens, or when
+    Steps go on until no domain misses its target by more than ``tolerance`` of all tokens, or until
     they gain nothing more. ``copies`` is the rate, rounded by a hash of the id and ``seed``.
     """
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("weights must not be negative")
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     members = stored(domain_memberships(docs, model))
     present, *masses = _token_totals(members, F.lit(1), len(model.domains))
     scale = total_tokens / present if total_tokens is not None and present else 1.0
     targets = [scale * mass for mass in _reweighted(model.domains, masses, weights)]
 
     descent = _Descent(members, masses, targets, start=min(scale, max_rate), max_rate=max_rate)
-    for _ in range(max_steps):
-        if descent.has_settled(tolerance * scale * present):
-            break
+    slack = tolerance * scale * present
+    while not descent.has_settled(slack):
         descent.step()
 
     uniform = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 32)) / (1 << 32)
@@ -144,19 +157,23 @@ def fit_mixture(
         "rate",
         F.floor(F.col("rate") + uniform).cast("int").alias("copies"),
     )
-    by_domain = [dict(zip(model.domains, tokens)) for tokens in (targets, descent.expected)]
-    return Mixture(rates, *by_domain)
+    due, expected = (dict(zip(model.domains, tokens)) for tokens in (targets, descent.expected))
+    missed = [domain for domain in due if abs(expected[domain] - due[domain]) > slack]
+    missed += [domain for domain in weights if domain not in due and weights[domain] > 0]
+    if missed:
+        _log.warning("the mixture misses its targets for %s", ", ".join(missed))
+    return Mixture(rates, due, expected, missed)
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Repeat each row as often as its ``copies`` say, and number the repeats from 1 as ``copy``.
 
-    All columns are kept, except that an existing ``copy`` is replaced.
+    All columns are kept. If one is called ``copy`` already, the numbers are ``_copy``.
     """
     drawn = mixture.rates.where("copies > 0").select("doc_id", "version", "copies")
     joined, decision = join_decisions(docs, drawn)
     numbers = F.explode(F.sequence(F.lit(1), F.col(decision).copies))
-    return joined.withColumn("copy", numbers).drop(decision)
+    return joined.withColumn(unused_name(docs, "copy"), numbers).drop(decision)
 
 
 class _Descent:

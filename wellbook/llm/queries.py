@@ -1,5 +1,8 @@
 """Each corpus operator with its production settings, applied to the tables in a folder."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,13 +88,26 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document its likeliest domain, and the rate and copies that meet the targets."""
-    mixture = stages.target_mixture(spark, read_table(spark, data_dir, "documents"), data_dir)
-    posterior = F.array_max(F.map_values("posteriors"))
+def mixing_rates(
+    spark: SparkSession,
+    data_dir: str,
+    weights: Mapping[str, float] = stages.LANGUAGE_WEIGHTS,
+    domain: str = "lang",
+) -> DataFrame:
+    """Give each document its rate and copies, and its likeliest domain with that one's target."""
+    docs = read_table(spark, data_dir, "documents")
+    mixture = stages.target_mixture(spark, docs, data_dir, weights, domain)
+    posterior = F.array_max(F.map_values("posteriors")).alias("posterior")
+    # Of equally likely domains, the first by name is shown.
     likeliest = F.map_keys(F.map_filter("posteriors", lambda _, share: share == posterior))
-    best = [F.get(likeliest, 0).alias("domain"), posterior.alias("posterior")]
-    return mixture.rates.select("doc_id", "n_tokens", *best, "rate", "copies")
+    shown = ["doc_id", "n_tokens", F.array_min(likeliest).alias("domain"), posterior]
+    tokens = {"target_tokens": mixture.target_tokens, "expected_tokens": mixture.expected_tokens}
+    outcome = {
+        name: F.from_json(F.lit(json.dumps(by_domain)), "map<string, double>")[F.col("domain")]
+        for name, by_domain in tokens.items()
+    }
+    outcome["missed_domains"] = F.lit(",".join(mixture.missed))
+    return mixture.rates.select(*shown, "rate", "copies").withColumns(outcome)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ Models learn from that folder's ``documents``, since ``labels`` judge those text
 kept, whatever their names, and no documents give no documents.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,27 +44,38 @@ def mask(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return masked.withColumns(length)
 
 
-def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix(
+    spark: SparkSession,
+    docs: DataFrame,
+    data_dir: str,
+    weights: Mapping[str, float] = LANGUAGE_WEIGHTS,
+    domain: str = "lang",
+) -> DataFrame:
     """Leave out and repeat documents to meet the target mixture; ``copy`` numbers the repeats.
 
     A null text has no tokens and an average rate. Repeated rows share one fate.
     """
-    return resample(docs, target_mixture(spark, docs, data_dir))
+    return resample(docs, target_mixture(spark, docs, data_dir, weights, domain))
 
 
 def target_mixture(
-    spark: SparkSession, docs: DataFrame, data_dir: str, max_examples: int = 20_000
+    spark: SparkSession,
+    docs: DataFrame,
+    data_dir: str,
+    weights: Mapping[str, float],
+    domain: str,
+    max_examples: int = 20_000,
 ) -> Mixture:
-    """Fit the rates that give the corpus ``LANGUAGE_WEIGHTS`` at its present size.
+    """Fit the rates that give the values of a ``domain`` column their ``weights``, at equal size.
 
-    The domains are languages, which a text reveals, rather than the crawl that it came from.
-    ``lang`` is trusted only for reviewed documents, those in ``labels``; at most ``max_examples``
-    of them train the classifier that places all documents.
+    The column should be one that a text reveals, as it does its language and may its source. It is
+    trusted only for reviewed documents, those in ``labels``; at most ``max_examples`` of them train
+    the classifier that places all documents.
     """
     originals, labels = _labelled_tables(spark, data_dir)
     chosen = F.broadcast(bounded_sample(labels.select(doc_id()), "doc_id", max_examples))
-    examples = originals.join(chosen, "doc_id").select("text", F.col("lang").alias("domain"))
-    return fit_mixture(docs, fit_domains(examples), LANGUAGE_WEIGHTS)
+    examples = originals.join(chosen, "doc_id").select("text", F.col(domain).alias("domain"))
+    return fit_mixture(docs, fit_domains(examples), weights)
 
 
 def _labelled_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
