@@ -78,6 +78,16 @@ def test_checksums_confirm_and_context_adjusts():
     ]
 
 
+def test_assigned_secrets_are_found_but_not_names_or_placeholders():
+    key = "made_UP0123456789abcdef"
+    harmless = ["token = read_token_from_file", "password: xxxxxxxxxxxxxxx1", f"public key: {key}"]
+    assert found_in(f'TOKEN = "{key}"!', f"api key={key}", *harmless) == [
+        [("secret", f'TOKEN = "{key}"', 0.6)],
+        [("secret", f"key={key}", 0.95)],
+        *[[]] * 3,
+    ]
+
+
 def test_masking_merges_overlaps_and_leaves_the_rest():
     texts = {
         "😀 a@b.cd\ufeff or 1.2.3.4": "😀 [EMAIL]\ufeff or [IP]",
@@ -115,4 +125,7 @@ def test_the_report_on_the_sample_corpus_matches_the_plain_patterns(spark, sampl
         spans = plain_spans(doc.text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN]
-        assert report[doc.doc_id][1:] == (*counts, sha256(listed.encode()).hexdigest(), listed)
+        assert report[doc.doc_id][1:6] == (*counts, sha256(listed.encode()).hexdigest())
+        spans += [("secret", *key.span()) for key in re.finditer(r'(?i)token = "\w+"', doc.text)]
+        spans.sort(key=lambda span: span[1])
+        assert report[doc.doc_id].spans == ",".join(":".join(map(str, span)) for span in spans)

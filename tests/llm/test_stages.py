@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, frame
+from tests.llm.support import CLASHING, frame, prose
 from wellbook.llm import stages
 from wellbook.llm.corpus import read_table, stored
 from wellbook.llm.pii import find_personal_data
@@ -49,11 +49,20 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, do
     assert shares == pytest.approx(stages.LANGUAGE_WEIGHTS, abs=0.05)
 
 
+def test_the_whole_pipeline_leaves_no_copies_but_its_own_and_no_secrets(spark, sample_dir, docs):
+    corpus, has_secret = corpus_pipeline.run(spark, sample_dir), F.col("text").contains('token = "')
+    assert corpus.columns == [*docs.columns, "copy"]
+    assert corpus.select("text", "copy").distinct().count() == corpus.count() > docs.count() / 2
+    assert corpus.where(has_secret).isEmpty() and not docs.where(has_secret).isEmpty()
+
+
 @pytest.mark.parametrize("stage", ORDER)
 def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, sample_dir, docs, stage):
     rows = [(None,) * 5, (5000, "", None, None, None), *[(5001, "Twice.", "xx", "s", 6)] * 2]
+    rows.append((5002, prose(100_000, 0), "en", "s", None))
     odd = docs.where("doc_id < 40").union(frame(rows, docs.schema))
-    odd = odd.withColumns({name: F.lit("extra") for name in [*CLASHING, "key", "decision", "row"]})
+    clashing = [*CLASHING, "key", "decision", "row", "copy"]
+    odd = odd.withColumns(dict.fromkeys(clashing, F.lit("extra")))
     result = stage(spark, odd, sample_dir)
     assert result.dtypes[: len(odd.columns)] == odd.dtypes
     assert {value for row in result.collect() for value in row[5 : len(odd.columns)]} == {"extra"}

@@ -69,6 +69,15 @@ def _is_ip_address(value: Column) -> Column:
     return F.forall(parts, lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _looks_random(assignment: Column) -> Column:
+    """Tell a generated key from a word, a name in code or a row of placeholders."""
+    value = F.regexp_extract(assignment, r"""[:=] *+["']?+([^"']*)""", 1)
+    is_mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+    case_changes = F.regexp_count(value, F.lit("[a-z][A-Z]"))
+    is_varied = F.size(F.array_distinct(F.split(value, ""))) >= 8
+    return is_varied & (is_mixed | (case_changes >= 5))
+
+
 # The length of an IBAN in the countries of the Single Euro Payments Area.
 _IBAN_COUNTRIES = {
     15: "NO",
@@ -198,6 +207,16 @@ RECOGNIZERS = (
         support=_PHONE_WORDS,
         doubt=_SERIAL_WORDS,
     ),
+    Recognizer(
+        "secret",
+        hint="[:=]",
+        pattern="(?i:token|secret|key|passw(?:or)?d)"
+        r"""["']?+ *+[:=] *+["']?+[\w+/.=-]{16,}+["']?""",
+        score=0.6,
+        support="api|auth|bearer|access|private|credentials?",
+        doubt="example|public",
+        is_valid=_looks_random,
+    ),
 )
 
 
@@ -207,7 +226,8 @@ def find_personal_data(
     """Return ``doc_id`` and its ``spans``, each with ``kind``, ``start``, ``end`` and ``score``.
 
     Offsets are code points, and the end is exclusive. Spans are ordered by start and then as the
-    recognizers are; those of different kinds may overlap. A null or empty text has none.
+    recognizers are; those of different kinds may overlap. A null or empty text has none. A repeated
+    row gives a repeated result, and an empty table no rows.
     """
     spans = personal_spans(F.col("text"), recognizers, min_score)
     return id_and_text(docs).select("doc_id", spans.alias("spans"))
