@@ -97,7 +97,11 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
-    """Return ``doc_id`` and a ``score`` from 0 to 1. A null text scores as an empty one."""
+    """Return ``doc_id`` and a ``score`` from 0 to 1.
+
+    A null text scores as an empty one, and a statistic that ties with a rule's threshold is not
+    above it. A repeated row gives a repeated result, and an empty table no rows.
+    """
     counted = docs.select(doc_id(), text_counts(whole_text()).alias("counts"))
     return counted.select("doc_id", model.score(text_features(F.col("counts"))).alias("score"))
 

@@ -30,7 +30,7 @@ def remove_repeated_words(
     Returns ``doc_id``, ``n_words``, the maximal removed ``spans`` (word numbers, end exclusive)
     and the ``kept`` words, joined by one space. A null or blank text has no words. Rows with one
     ``doc_id`` don't count against each other, and a row without an id neither loses words nor
-    takes any from others.
+    takes any from others. An empty table gives no rows.
     """
     return remove_repeats(docs, LempelZivMatcher(min_words), routing).select(
         "doc_id",

@@ -28,7 +28,7 @@ def remove_repeated_bytes(
     Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (byte offsets, end exclusive)
     and the ``kept`` bytes, which may begin or end inside a character. A null or short text loses
     nothing. Rows with one ``doc_id`` don't count against each other, and a row without an id
-    neither loses bytes nor takes any from others.
+    neither loses bytes nor takes any from others. An empty table gives no rows.
     """
     cleaned = remove_repeats(docs, SuffixMatcher(min_bytes), routing)
     return cleaned.withColumnRenamed("n_units", "n_bytes")
