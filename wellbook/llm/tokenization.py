@@ -8,6 +8,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +30,7 @@ _CHUNK_BYTES = 6 << 20
 _KNOWN_WORDS = 1 << 19
 # The tokenizer's own results take some hundred bytes for each token.
 _ENCODED_AT_ONCE = 1 << 20
+_WORDS_AT_ONCE = 128
 # A text with every kind of ASCII white space, between words that tokenizers treat specially.
 _PROBE = " The cat's\tHat,  12 3.5\n\n's \u0301e\rΟΔΟΣ\vit\f( <|x|> ) 漢 字 the "
 
@@ -82,7 +84,7 @@ class Encoder:
         self._capacity = known_words
         self._words = pa.array([], pa.string())
         self._ids, self._counts = np.zeros(0, ID_TYPE), np.zeros(0, np.int64)
-        probe = pa.array([_PROBE])
+        probe = pa.array([_PROBE, " ".join(reversed(_PROBE.split()))])
         self.splits_words = np.array_equal(self._by_word(probe)[0], self._whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,11 +114,19 @@ class Encoder:
         """Return each word's place among the known ones, after adding those that are new."""
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids, counts = self._whole(coded.dictionary[known:])
-        self._words = coded.dictionary
-        self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
+        self._words, learnt = coded.dictionary, [(self._ids, self._counts)]
+        for first in range(known, len(self._words), _WORDS_AT_ONCE):
+            learnt.append(self._side_by_side(decode(self._words.slice(first, _WORDS_AT_ONCE))))
+        self._ids, self._counts = map(np.concatenate, zip(*learnt))
         return coded.indices.to_numpy()[known:]
 
+    def _side_by_side(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text, which is quicker, and tell their tokens apart by offset."""
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found))
+        spaces = arrays.offsets_of(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
+        return np.array(found.ids, ID_TYPE), np.diff(np.searchsorted(starts, spaces))
+
     def _forget(self) -> None:
         """Keep the words that were met first, which tend to be the frequent ones."""
         self._words, self._counts = self._words[: self._capacity], self._counts[: self._capacity]
