@@ -94,7 +94,8 @@ def test_copies_of_one_conversation_are_shared_among_blocks():
 def test_tied_turns_end_at_one_node_and_tokens_can_be_counted_otherwise():
     rows = [(1, 0, "a", "x y"), (1, 0, "b", "z"), (2, 7, "b", "z"), (2, 7, "a", "x y")]
     trie = build_prefix_trie(turns(rows), tokens=F.size(F.split("text", " ")))
-    assert sorted(trie.ends.collect()) == [(1, 0, 0, 2), (2, 1, 0, 2)]
+    ends = trie.ends.select(F.explode("conv_ids"), "first", "depth")
+    assert sorted(ends.collect()) == [(1, 0, 2), (2, 0, 2)]
     assert trie.nodes.where("depth = 0").first().saved_tokens == 3
 
 

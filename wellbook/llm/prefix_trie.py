@@ -50,7 +50,8 @@ class PrefixTrie:
             from place ``first`` on. ``conv_id`` is its smallest member and ``depth`` its number of
             turns. It has ``parent_conv_id``, ``n_children``, and ``n_ends`` members without further
             turns. ``n_leaves`` and ``saved_tokens`` are about its subtree, itself included.
-        ends: Each ``conv_id`` with its ``place``, and the ``first`` and ``depth`` of its last node.
+        ends: The ascending ``conv_ids`` that end at the node with this ``first`` and ``depth``,
+            from ``place`` on. Unless the list ``is_whole``, other rows may hold more of it.
     """
 
     nodes: DataFrame
@@ -59,16 +60,17 @@ class PrefixTrie:
     def report(self) -> DataFrame:
         """List the nodes, with a digest of the ids that end at each, ascending and comma-joined.
 
-        The ids stream through the hash, so a node may have any number of them.
+        The parts of a long list stream through the hash, so a node may have any number of ids.
         """
-        comma = F.when(F.col("place") > F.col("first"), ",")
-        lines = self.ends.select(
+        listed, comma = F.array_join("conv_ids", ","), F.when(F.col("place") > F.col("first"), ",")
+        parts = self.ends.where("not is_whole").select(
             F.col("first").alias("file_id"),
             F.col("place").alias("line_no"),
-            F.concat_ws("", comma, "conv_id").alias("record_text"),
+            F.concat_ws("", comma, listed).alias("record_text"),
             F.lit("").alias("line_end"),
         )
-        digests = line_digests(lines).select(F.col("file_id").alias("first"), "sha256")
+        digests = self.ends.where("is_whole").select("first", F.sha2(listed, 256).alias("sha256"))
+        digests = digests.union(line_digests(parts).drop("byte_count"))
         digest = F.when(F.col("n_ends") > 0, F.col("sha256")).otherwise(F.sha2(F.lit(""), 256))
         joined = self.nodes.join(digests.hint("merge"), "first", "left")
         figures = [name for name in _SUMS if name != "n_ends"]
@@ -244,11 +246,11 @@ def _join_fragments(closed: DataFrame, spanning: DataFrame) -> PrefixTrie:
     adopted = lookup(waiting, stored(parents.toDF(*under, "parent_conv_id")), under, "left")
     nodes = [closed.dropna(subset="parent_conv_id"), adopted]
 
-    def members(fragments: DataFrame, node_first: str) -> DataFrame:
-        listed = fragments.select("*", F.posexplode("ends").alias("step", "member"))
-        columns = listed.select("member", F.col("first") + F.col("step"), node_first, "depth")
-        return columns.toDF("conv_id", "place", "first", "depth")
+    def members(fragments: DataFrame, node_first: str, is_whole: bool) -> DataFrame:
+        lists = fragments.where("n_ends > 0").select(node_first, "depth", "first", "ends")
+        lists = lists.toDF("first", "depth", "place", "conv_ids")
+        return lists.withColumn("is_whole", F.lit(is_whole))
 
     known, found = (part.select(*shown, "parent_conv_id") for part in nodes)
-    ends = members(closed, "first").union(members(spanning, "node.first"))
+    ends = members(closed, "first", True).union(members(spanning, "node.first", False))
     return PrefixTrie(known.union(found), ends)
