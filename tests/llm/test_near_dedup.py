@@ -70,7 +70,7 @@ def awkward_corpus():
     return list(zip(draw.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize("near", [NearCopies(), NearCopies(block_docs=4, fan_out=3)])
+@pytest.mark.parametrize("near", [NearCopies(), NearCopies(block_docs=4, crowd_docs=0, fan_out=3)])
 def test_classes_match_all_pairs(near):
     rows = awkward_corpus()
     assert classes_of(near_duplicate_classes(documents(rows), near)) == brute_force(rows)
@@ -113,6 +113,28 @@ def test_variants_that_match_only_their_original_are_all_settled_around_pivots()
     assert set(classes.values()) == {0} and shipped[1] == 0
 
 
+def form_letters(count):
+    """Letters of one wording, in which eight fields each take one of forty values."""
+    wording, draw = words(200, 0), random.Random(count)
+    for doc in range(count):
+        filled = [f"{i}-{draw.randrange(40)}" if i % 25 == 12 else w for i, w in enumerate(wording)]
+        yield doc, " ".join(filled)
+
+
+def test_form_letters_are_shipped_a_few_times_each_however_many_there_are():
+    tiles, shipped = near_dedup._tiles, Counter()
+
+    def count_tiles(*arguments):
+        shipped[count] += tiles(*arguments).count()
+        return tiles(*arguments)
+
+    with patch.object(near_dedup, "_tiles", count_tiles):
+        for count in (4000, 1000):
+            classes = classes_of(near_duplicate_classes(documents(form_letters(count))))
+    assert classes == brute_force(form_letters(1000))
+    assert shipped[4000] < 4.4 * shipped[1000] < 8 * 4400
+
+
 def test_one_row_of_each_class_stays():
     text, long = prose(100, 1), prose(150_000, 2)
     rows = [(5, text), (5, text), (9, f"{text} more"), (None, text), (6, long), (7, f"x {long}")]

@@ -4,12 +4,13 @@ Texts with equal multisets of shingles are collapsed first. The others are candi
 BagMinHash signatures agree in a whole band, and every link is verified on the multisets themselves.
 A bucket of candidates can hold much of the corpus, so its pairs are never listed:
 
-1. Each member is compared with the bucket's most central document. That is linear, and unites
-   most of a group of copies.
+1. Each document is compared with the most central one of all its buckets. That is linear, and
+   unites most of a group of copies.
 2. Where a bucket still has several classes, those outside its largest are compared with all
    members. So no link is lost, and the largest class is never compared with itself.
-3. Before that, a crowded bucket is cleared of documents that share too little with *all* other
-   classes together to match any one document. That disposes of buckets formed by boilerplate.
+3. Before that, crowded buckets, which boilerplate forms, are replaced by much smaller groups: those
+   of the documents that share a rare shingle. This prefix filter (Xiao et al., 2008) is exact.
+4. Small groups with the same first document are merged, so that a text travels once for them all.
 
 Comparisons run in tiles of bounded size, and a tile returns one link for each document at most.
 """
@@ -23,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellbook.functions.reshape import one_row_each
 from wellbook.llm import arrays
 from wellbook.llm.bag_minhash import Bags
 from wellbook.llm.corpus import id_and_text, join_decisions, stored, text_version, without
@@ -42,6 +44,8 @@ class NearCopies:
         bands, band_slots: The signature's layout. The defaults miss a pair right at 0.8 with
             probability 5e-6, and one at 0.85 with 6e-9.
         block_docs, block_bytes: A tile is two blocks of about this size. They change no result.
+        crowd_docs: A bucket is crowded if it has more documents than this outside its largest
+            class. Every link within the crowd is found, even one that no band proposes.
         fan_out: A text that more tiles need, as a large group's pivot is, reaches them through
             relays that each serve this many. It changes no result.
     """
@@ -52,6 +56,7 @@ class NearCopies:
     band_slots: int = 6
     block_docs: int = 256
     block_bytes: int = 1 << 20
+    crowd_docs: int = 32
     fan_out: int = 1024
 
     def bags(self, texts: pa.Array) -> Bags:
@@ -68,7 +73,8 @@ def near_duplicate_classes(docs: DataFrame, near: NearCopies = NearCopies()) ->
 
     A text shorter than a shingle is one shingle. Null and blank texts are copies of each other. A
     row without an id has no class. Where different texts share an id, the classes of which that id
-    is the first copy become one.
+    is the first copy become one. A repeated row gives a repeated result, a similarity right at the
+    threshold is a link, and an empty table gives no rows.
     """
     texts = id_and_text(docs)
     signed = stored(_sign(spread(texts).withColumn("version", text_version()), near))
@@ -83,8 +89,9 @@ def near_duplicate_classes(docs: DataFrame, near: NearCopies = NearCopies()) ->
     texts = stored(join_decisions(texts, candidates, "left_semi")[0])
 
     classes = _classes(_verified_links(_stars(members), texts, near))
-    unsettled = _without_hopeless(_unsettled(members, classes, near), texts, near)
-    classes = _classes(classes.union(_verified_links(unsettled, texts, near)))
+    buckets = _unsettled(_with_class(members, classes).withColumnRenamed("bucket", "group"))
+    groups = _merged(_without_crowds(buckets, texts, near), near)
+    classes = _classes(classes.union(_verified_links(groups, texts, near)))
 
     by_fingerprint = stored(_with_class(originals, classes).select("fingerprint", "class_id"))
     rows = lookup(signed, by_fingerprint, ["fingerprint"], "left")
@@ -146,12 +153,16 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    """Group documents around the most central member of each of their buckets, once for each."""
-    pivot = F.min_by("doc_id", F.struct(-F.col("centrality"), "doc_id")).alias("group")
-    pivots = stored(members.groupBy("bucket").agg(pivot))
-    is_probe = (F.col("doc_id") == F.col("group")).alias("is_probe")
-    stars = lookup(members, pivots, ["bucket"]).select("group", "doc_id", "bytes", is_probe)
-    return stored(stars.distinct())
+    """Group each document with its pivot, the most central one that it shares any bucket with."""
+    rank = F.struct(-F.col("centrality"), "doc_id", "bytes")
+    pivots = stored(members.groupBy("bucket").agg(F.min(rank).alias("pivot")))
+    chosen = lookup(members, pivots, ["bucket"]).groupBy("doc_id", "bytes")
+    chosen = chosen.agg(F.min("pivot").alias("pivot")).where("doc_id != pivot.doc_id")
+    both = one_row_each(
+        {"doc_id": F.col(f"{side}doc_id"), "bytes": F.col(f"{side}bytes"), "is_probe": bool(side)}
+        for side in ("", "pivot.")
+    )
+    return stored(chosen.select(F.col("pivot.doc_id").alias("group"), both).distinct())
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -164,49 +175,73 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _unsettled(members: DataFrame, classes: DataFrame, near: NearCopies) -> DataFrame:
-    """List the members of buckets with several classes; those outside the largest are probes."""
-    members = _with_class(members, classes).withColumnRenamed("bucket", "group")
+def _unsettled(members: DataFrame) -> DataFrame:
+    """List the members of groups with several classes; those outside the largest are probes."""
     parts = members.groupBy("group", "class_id").agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id", "version")).alias("digest")
+        F.count("*").alias("n"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(20)")).alias("digest"),
+        F.min("doc_id").alias("first"),
     )
-    buckets = parts.groupBy("group").agg(
+    groups = parts.groupBy("group").agg(
         F.max(F.struct("n", "class_id")).class_id.alias("largest"),
         (F.sum("n") - F.max("n")).alias("probes"),
-        F.bit_xor("digest").alias("digest"),
-    )
-    # Several bands often gather the very same documents, and one such bucket is enough.
-    distinct = (
-        buckets.where("probes > 0")
-        .groupBy("digest", "largest", (F.col("probes") > near.block_docs).alias("is_crowded"))
-        .agg(F.min("group").alias("group"))
+        F.sum("n").alias("size"),
+        F.sum("digest").alias("digest"),
+        F.min("first").alias("first"),
     )
+    # Several bands or shingles often gather the very same documents, and one such group is enough.
+    alike = groups.where("probes > 0").groupBy(*groups.columns[1:])
+    unsettled = lookup(members, stored(alike.agg(F.min("group").alias("group"))), ["group"])
     is_probe = (F.col("class_id") != F.col("largest")).alias("is_probe")
-    unsettled = lookup(members, stored(distinct.drop("digest")), ["group"])
-    return stored(unsettled.select("group", "doc_id", "bytes", "class_id", is_probe, "is_crowded"))
+    about = ["group", "probes", "size", "first"]
+    return stored(unsettled.select(*about, "doc_id", "bytes", "class_id", is_probe))
 
 
-def _without_hopeless(members: DataFrame, texts: DataFrame, near: NearCopies) -> DataFrame:
-    """Clear crowded buckets of the documents that provably have no link to another class there."""
-    crowd = members.where("is_crowded").select("doc_id", "class_id")
+def _without_crowds(members: DataFrame, texts: DataFrame, near: NearCopies) -> DataFrame:
+    """Regroup the documents of crowded buckets, and drop every bucket that has no others."""
+    crowd = members.where(F.col("probes") > near.crowd_docs).select("doc_id", "bytes", "class_id")
     if crowd.isEmpty():
         return members
+    crowd = stored(crowd.distinct())
+    needed = stored(members.join(crowd, "doc_id", "left_anti").select("group").distinct())
+    rare = _rare_shingles(lookup(texts, crowd, ["doc_id"]), near)
+    regrouped = _unsettled(stored(lookup(rare, crowd, ["doc_id"])))
+    return lookup(members, needed, ["group"]).unionByName(regrouped)
+
+
+def _rare_shingles(texts: DataFrame, near: NearCopies) -> DataFrame:
+    """Put each document in a ``group`` for each shingle that can be the rarest one of a link.
+
+    A link's overlap is at most that shingle and the ``rest`` of the more frequent ones. This must
+    reach the threshold even with the smallest document that has the shingle.
+    """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             bags = near.bags(chunk["text"])
             ids = {name: chunk[name].take(bags.owners) for name in ("doc_id", "class_id")}
-            counts = {"shingle": bags.elements.view(np.int64), "n": bags.weights}
-            yield pa.record_batch(ids | counts)
-
-    schema = "doc_id long, class_id long, shingle long, n long"
-    shingles = stored(texts.join(crowd.distinct(), "doc_id").mapInArrow(list_shingles, schema))
-    is_shared = (F.min("class_id") < F.max("class_id")).alias("is_shared")
-    shared = stored(shingles.groupBy("shingle").agg(is_shared).where("is_shared"))
-    has_hope = near.is_reached(F.sum(F.when(F.col("is_shared"), F.col("n"))), F.sum("n"))
-    marked = lookup(shingles, shared, ["shingle"], "left")
-    hopes = marked.groupBy("doc_id").agg(has_hope.alias("hope"))
-    return stored(members.join(hopes, "doc_id", "left").where("hope or not is_crowded"))
+            counts = {"n": bags.weights, "size": bags.sizes[bags.owners]}
+            yield pa.record_batch({**ids, "group": bags.elements.view(np.int64), **counts})
+
+    schema = "doc_id long, class_id long, group long, n long, size long"
+    shingles = stored(texts.mapInArrow(list_shingles, schema))
+    spans_classes = (F.min("class_id") < F.max("class_id")).alias("spans_classes")
+    shared = shingles.groupBy("group").agg(F.count("*").alias("holders"), spans_classes)
+    shared = stored(shared.where("spans_classes").drop("spans_classes"))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "group")
+    rest, size = F.col("rest"), F.col("size")
+    ranked = lookup(shingles, shared, ["group"])
+    ranked = ranked.withColumn("rest", F.sum("n").over(commonest_first))
+    rare = stored(ranked.where(near.is_reached(rest, size)).select("group", "doc_id", rest, size))
+    smallest = stored(rare.groupBy("group").agg(F.min(size).alias("smallest")))
+    has_hope = near.is_reached(rest, size + F.col("smallest") - rest)
+    return lookup(rare, smallest, ["group"]).where(has_hope).select("group", "doc_id").distinct()
+
+
+def _merged(members: DataFrame, near: NearCopies) -> DataFrame:
+    group = F.when(F.col("size") <= near.crowd_docs, F.col("first")).otherwise(F.col("group"))
+    merged = members.groupBy(group.alias("group"), "doc_id", "bytes")
+    return stored(merged.agg(F.bool_or("is_probe").alias("is_probe")))
 
 
 def _tiles(members: DataFrame, near: NearCopies) -> DataFrame:
