@@ -1,6 +1,7 @@
 """Fingerprints, verdicts, readiness and the monitor's memory."""
 
 from datetime import datetime, timezone
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -158,6 +159,25 @@ def test_the_monitor_remembers_between_runs_and_alerts_once(spark, tmp_path):
     assert run("at-once", history)[0] == after_failure
 
 
+def test_a_run_looks_up_only_the_events_of_feeds_with_new_files_even_after_a_stop(spark, out):
+    history = [season(1, 4), season(2, 4, feed_id=2), season(3, 3, july_oil=11, feed_id=2)]
+
+    def run(files):
+        monitor = SourceMonitor(spark, DEFAULTS, out)
+        monitor.run(*file_tables(*files), priced_through_september())
+        return monitor.events.read()
+
+    run(history[:2])
+    with patch.object(events, "deliver_once", side_effect=OSError), pytest.raises(OSError):
+        run(history)
+    with patch.object(events, "near_keys", wraps=events.near_keys) as near_keys:
+        delivered = run(history)
+    assert set(values(near_keys.call_args.args[0], "feed_id")) == {2}
+    assert values(delivered, "feed_id", "kind") == [
+        (1, "new_month_observed"), (2, "accepted_month_revised"), (2, "new_month_observed")
+    ]
+
+
 def test_each_turn_of_readiness_is_an_alert_with_its_own_cause(spark, out):
     history = [season(1, 4), season(2, 1), season(3, 0.5, claimed_sha256=""), season(4, 0)]
     for known in (2, 3, 4, 4):

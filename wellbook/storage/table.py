@@ -26,6 +26,8 @@ _CHANGE_FIELDS = "_version int, _deleted boolean"
 _ROWS_PER_FILE = 1_000_000
 # A page is the least that a reader can skip to.
 _SKIPPABLE = {"parquet.page.row.count.limit": 1000}
+# A table of no more than a few rows for each wanted key is read sooner than searched.
+_BYTES_PER_KEY = 256
 
 
 class Table:
@@ -137,17 +139,21 @@ class Table:
         reader = self.spark.read.schema(f"{receipt['schema']}, {_CHANGE_FIELDS}")
         rows = reader.parquet(*[f"{self.path}/{part}" for part in receipt["parts"]])
         if matching is not None:
-            rows = rows.where(near_keys(matching.select(*self.order))) if self.order else rows
-            rows = rows.join(matching, matching.columns, "left_semi")
+            if self.order and sum(self._sizes()) > _BYTES_PER_KEY * matching.count():
+                rows = rows.where(near_keys(matching.select(*self.order)))
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if receipt["key"] and len(receipt["parts"]) > 1:
             rows = top_rows(rows, receipt["key"], [F.desc("_version")])
         return rows
 
+    def _sizes(self) -> list[int]:
+        return [files.measure(self.spark, folder).bytes for folder in self.folders]
+
     def _parts_with(self, rows: DataFrame) -> list[str]:
         """Write rows beside the present parts. One that outweighs all later ones isn't folded."""
         parts = self.receipt.get("parts", [])
         if len(parts) >= self.max_parts:
-            sizes = [files.measure(self.spark, folder).bytes for folder in self.folders]
+            sizes = self._sizes()
             light = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
             kept = next(light, len(parts) - 2)
             # Deletions must outlive the fold as long as an older part may hold their keys.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wellbook.functions.calendar import in_window
 from wellbook.functions.numbers import or_zero, snap_to_zero
 from wellbook.functions.reshape import named, one_row_each
+from wellbook.operators.joins import stack
 from wellbook.plans.warehouse import facts
 from wellbook.plans.warehouse.entities import id_or_missing
 from wellbook.plans.warehouse.facts import FACT_KEY
@@ -44,17 +45,16 @@ class FactUpsert(StreamJob):
         """List each well-month that gets a ``new`` winner, with its ``old`` one if it had any."""
 
         def entries(rows: DataFrame, name: str) -> DataFrame:
-            rank = F.struct(*facts.precedence()).alias(f"{name}_rank")
-            return rows.select(*FACT_KEY, F.struct(*_STORED).alias(name), rank)
+            entry = F.struct(F.struct(*facts.precedence()).alias("rank"), *_STORED)
+            return rows.select(*FACT_KEY, entry.alias(name))
 
-        challengers = facts.winners(batch)
+        holders = batch.limit(0)
         if self.winners.exists:
-            holders = self.winners.read(matching=batch.select(*FACT_KEY).distinct())
-        else:
-            holders = challengers.where(F.lit(False))
-        pairs = entries(challengers, "new").join(entries(holders, "old"), FACT_KEY, "left")
-        prevails = F.isnull("old") | (F.col("new_rank") > F.col("old_rank"))
-        return pairs.where(prevails).select(*FACT_KEY, "new", "old")
+            holders = self.winners.read(matching=batch.select(*FACT_KEY))
+        contenders = stack([entries(batch, "new"), entries(holders, "old")]).groupBy(*FACT_KEY)
+        best = contenders.agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        prevailing = best.where(F.isnull("old") | (F.col("new.rank") > F.col("old.rank")))
+        return prevailing.withColumns({n: F.col(n).dropFields("rank") for n in ("new", "old")})
 
     def result(self) -> DataFrame:
         """Read the winners whose period is an accepted month."""
@@ -80,7 +80,7 @@ class CompanyTotals(FactUpsert):
         successions = materialize(self.successions(batch))
         amounts = self._signed_amounts(successions)
         if self.totals.exists:
-            touched = amounts.select(*_COMPANY_MONTH).distinct()
+            touched = amounts.select(*_COMPANY_MONTH)
             amounts = amounts.unionByName(self.totals.read(matching=touched))
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in _COMPANY_MONTH]
         updated = amounts.groupBy(*_COMPANY_MONTH).agg(*sums)

@@ -38,7 +38,7 @@ class ObservationState(StreamJob):
             return
         saved = None
         if self.state.exists:
-            touched = batch.select("feed_id", F.col("periodo").alias("period")).distinct()
+            touched = batch.select("feed_id", F.col("periodo").alias("period"))
             saved = materialize(self.state.read(matching=touched))
         verdicts = materialize(judge(batch, self.settings, saved))
         self.record(verdicts, batch_id)
