@@ -132,7 +132,7 @@ def test_form_letters_are_shipped_a_few_times_each_however_many_there_are():
         for count in (4000, 1000):
             classes = classes_of(near_duplicate_classes(documents(form_letters(count))))
     assert classes == brute_force(form_letters(1000))
-    assert shipped[4000] < 4.4 * shipped[1000] < 8 * 4400
+    assert shipped[4000] < min(4.4 * shipped[1000], 8 * 4000)
 
 
 def test_one_row_of_each_class_stays():

@@ -44,8 +44,7 @@ class NearCopies:
         bands, band_slots: The signature's layout. The defaults miss a pair right at 0.8 with
             probability 5e-6, and one at 0.85 with 6e-9.
         block_docs, block_bytes: A tile is two blocks of about this size. They change no result.
-        crowd_docs: A bucket is crowded if it has more documents than this outside its largest
-            class. Every link within the crowd is found, even one that no band proposes.
+        small_group: Groups of up to so many documents are merged. It changes no result.
         fan_out: A text that more tiles need, as a large group's pivot is, reaches them through
             relays that each serve this many. It changes no result.
     """
@@ -56,7 +55,7 @@ class NearCopies:
     band_slots: int = 6
     block_docs: int = 256
     block_bytes: int = 1 << 20
-    crowd_docs: int = 32
+    small_group: int = 32
     fan_out: int = 1024
 
     def bags(self, texts: pa.Array) -> Bags:
@@ -198,8 +197,12 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _without_crowds(members: DataFrame, texts: DataFrame, near: NearCopies) -> DataFrame:
-    """Regroup the documents of crowded buckets, and drop every bucket that has no others."""
-    crowd = members.where(F.col("probes") > near.crowd_docs).select("doc_id", "bytes", "class_id")
+    """Regroup the documents of crowded buckets, and drop every bucket that has no others.
+
+    While its probes fit one block, a bucket isn't crowded: its tiles need each other text once,
+    which is cheaper than listing that text's shingles.
+    """
+    crowd = members.where(F.col("probes") > near.block_docs).select("doc_id", "bytes", "class_id")
     if crowd.isEmpty():
         return members
     crowd = stored(crowd.distinct())
@@ -239,7 +242,7 @@ def _rare_shingles(texts: DataFrame, near: NearCopies) -> DataFrame:
 
 
 def _merged(members: DataFrame, near: NearCopies) -> DataFrame:
-    group = F.when(F.col("size") <= near.crowd_docs, F.col("first")).otherwise(F.col("group"))
+    group = F.when(F.col("size") <= near.small_group, F.col("first")).otherwise(F.col("group"))
     merged = members.groupBy(group.alias("group"), "doc_id", "bytes")
     return stored(merged.agg(F.bool_or("is_probe").alias("is_probe")))
 
