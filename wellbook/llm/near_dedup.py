@@ -21,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellbook.functions.reshape import one_row_each
@@ -174,11 +174,16 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
+def _membership() -> Column:
+    """Digest which documents a group has."""
+    return F.sum(F.xxhash64("doc_id").cast("decimal(20)"))
+
+
 def _unsettled(members: DataFrame) -> DataFrame:
     """List the members of groups with several classes; those outside the largest are probes."""
     parts = members.groupBy("group", "class_id").agg(
         F.count("*").alias("n"),
-        F.sum(F.xxhash64("doc_id").cast("decimal(20)")).alias("digest"),
+        _membership().alias("digest"),
         F.min("doc_id").alias("first"),
     )
     groups = parts.groupBy("group").agg(
@@ -197,48 +202,56 @@ def _unsettled(members: DataFrame) -> DataFrame:
 
 
 def _without_crowds(members: DataFrame, texts: DataFrame, near: NearCopies) -> DataFrame:
-    """Regroup the documents of crowded buckets, and drop every bucket that has no others.
+    """Replace crowded buckets, and those with none but their probes, by rare shingles' groups.
 
     While its probes fit one block, a bucket isn't crowded: its tiles need each other text once,
     which is cheaper than listing that text's shingles.
     """
-    crowd = members.where(F.col("probes") > near.block_docs).select("doc_id", "bytes", "class_id")
-    if crowd.isEmpty():
+    is_crowded = F.col("probes") > near.block_docs
+    if members.where(is_crowded).isEmpty():
         return members
-    crowd = stored(crowd.distinct())
-    needed = stored(members.join(crowd, "doc_id", "left_anti").select("group").distinct())
+    crowd = members.where(is_crowded).groupBy("doc_id", "bytes", "class_id")
+    crowd = stored(crowd.agg(F.bool_or("is_probe").alias("is_probe")))
+    others = members.where(~is_crowded).join(crowd.where("is_probe"), "doc_id", "left_anti")
     rare = _rare_shingles(lookup(texts, crowd, ["doc_id"]), near)
     regrouped = _unsettled(stored(lookup(rare, crowd, ["doc_id"])))
-    return lookup(members, needed, ["group"]).unionByName(regrouped)
+    kept = lookup(members, stored(others.select("group").distinct()), ["group"], "left_semi")
+    return kept.unionByName(regrouped)
 
 
 def _rare_shingles(texts: DataFrame, near: NearCopies) -> DataFrame:
-    """Put each document in a ``group`` for each shingle that can be the rarest one of a link.
+    """Make a ``group`` of each shingle that can be the rarest one of a probe's link.
 
     A link's overlap is at most that shingle and the ``rest`` of the more frequent ones. This must
-    reach the threshold even with the smallest document that has the shingle.
+    reach the threshold even with the smallest document that has the shingle. Only probes are ranked
+    in this way; the large classes merely join the groups that result. Shingles that occur in the
+    very same documents, as those of one passage do, make one group.
     """
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             bags = near.bags(chunk["text"])
-            ids = {name: chunk[name].take(bags.owners) for name in ("doc_id", "class_id")}
+            ids = {n: chunk[n].take(bags.owners) for n in ("doc_id", "class_id", "is_probe")}
             counts = {"n": bags.weights, "size": bags.sizes[bags.owners]}
-            yield pa.record_batch({**ids, "group": bags.elements.view(np.int64), **counts})
+            yield pa.record_batch({**ids, "shingle": bags.elements.view(np.int64), **counts})
 
-    schema = "doc_id long, class_id long, group long, n long, size long"
+    schema = "doc_id long, class_id long, is_probe boolean, shingle long, n long, size long"
     shingles = stored(texts.mapInArrow(list_shingles, schema))
-    spans_classes = (F.min("class_id") < F.max("class_id")).alias("spans_classes")
-    shared = shingles.groupBy("group").agg(F.count("*").alias("holders"), spans_classes)
-    shared = stored(shared.where("spans_classes").drop("spans_classes"))
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "group")
     rest, size = F.col("rest"), F.col("size")
-    ranked = lookup(shingles, shared, ["group"])
+    shared = shingles.groupBy("shingle").agg(
+        F.xxhash64(_membership()).alias("group"),
+        F.count("*").alias("holders"),
+        F.min(size).alias("smallest"),
+        (F.min("class_id") < F.max("class_id")).alias("spans_classes"),
+    )
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "group", "shingle")
+    ranked = lookup(shingles.where("is_probe"), stored(shared.where("spans_classes")), ["shingle"])
     ranked = ranked.withColumn("rest", F.sum("n").over(commonest_first))
-    rare = stored(ranked.where(near.is_reached(rest, size)).select("group", "doc_id", rest, size))
-    smallest = stored(rare.groupBy("group").agg(F.min(size).alias("smallest")))
-    has_hope = near.is_reached(rest, size + F.col("smallest") - rest)
-    return lookup(rare, smallest, ["group"]).where(has_hope).select("group", "doc_id").distinct()
+    has_hope = near.is_reached(rest, F.greatest(size, size + F.col("smallest") - rest))
+    rare = stored(ranked.where(has_hope).select("group", "doc_id", "shingle"))
+    wanted = stored(rare.groupBy("group").agg(F.min("shingle").alias("shingle")))
+    joining = lookup(shingles.where("not is_probe"), wanted, ["shingle"])
+    return rare.drop("shingle").union(joining.select("group", "doc_id")).distinct()
 
 
 def _merged(members: DataFrame, near: NearCopies) -> DataFrame:
