@@ -16,11 +16,13 @@ from wellbook.llm import prefix_trie, queries
 from wellbook.llm.corpus import read_table
 from wellbook.llm.prefix_trie import build_prefix_trie
 from wellbook.llm.range_minima import RangeMinima
+from wellbook.llm.turn_bands import cut_into_stretches
 
 
 def turns(rows):
     table = frame(rows, "conv_id long, turn int, role string, text string")
-    return table.withColumns(dict.fromkeys(["depth", "path", "step", "first"], F.lit("extra")))
+    clashing = ["depth", "path", "step", "first", "band", "row"]
+    return table.withColumns(dict.fromkeys(clashing, F.lit("extra")))
 
 
 def by_listing(rows, turnless=()):
@@ -80,13 +82,30 @@ def test_nodes_are_the_same_in_blocks_of_any_size(block_rows):
     assert sorted(trie.report().collect()) == by_listing(rows, [3000, -99])
 
 
+@pytest.mark.parametrize(("band_turns", "block_rows"), [(1, 1000), (2, 3), (3, 1000)])
+def test_nodes_are_the_same_in_bands_of_any_depth(band_turns, block_rows):
+    rows, listed = branching_rows(), frame([(3000,), (2000,)], "conv_id long")
+    trie = build_prefix_trie(turns(rows), listed, block_rows=block_rows, band_turns=band_turns)
+    assert sorted(trie.report().collect()) == by_listing(rows, [3000])
+
+
+def test_a_conversation_with_most_of_the_turns_is_never_held_whole(as_if_huge):
+    texts = {1: "a" * 90, 2: "a" * 8, 3: "a" * 9 + "bb", 4: "b" + "a" * 15, 5: "a" * 16 + "b"}
+    rows = [(conv, n, "user", text) for conv in texts for n, text in enumerate(texts[conv])]
+    stretches = cut_into_stretches(turns(rows), None, None, band_turns=8)
+    assert max(len(row.tokens) for row in stretches.collect()) == 10
+    trie = build_prefix_trie(turns(rows), band_turns=8)
+    assert sorted(trie.report().collect()) == by_listing(rows)
+
+
 def test_retried_tasks_and_salted_joins_change_nothing(as_if_huge):
     rows = branching_rows()[:120]
     assert sorted(build_prefix_trie(flaky(turns(rows))).report().collect()) == by_listing(rows)
 
 
 def test_copies_of_one_conversation_are_shared_among_blocks():
-    paths = prefix_trie._paths(turns((conv, 0, "user", "hi") for conv in range(100)), None, None)
+    copies = turns((conv, 0, "user", "hi") for conv in range(100))
+    paths = cut_into_stretches(copies, None, None, band_turns=64)
     blocks = prefix_trie._in_blocks(paths, 10).groupBy("block").count()
     assert max(size for _, size in blocks.collect()) == 11
 

@@ -10,6 +10,10 @@ The sorted list is cut into blocks of equal size, whatever their content. A sear
 block goes on in a second sparse table, of the blocks' minima. Each block then contributes one
 *fragment* to a node that spans several, so a prefix of any number of conversations is summed up
 from one row for each block.
+
+What is sorted are stretches of bounded length (see ``turn_bands``), so a block is bounded too. All
+bands are searched together. If there is more than one, a first search of the later bands tells each
+stretch how many leaves and saved tokens lie below it, and those enter the running sums.
 """
 
 from collections.abc import Iterator
@@ -21,29 +25,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellbook.llm import arrays
-from wellbook.llm.corpus import shuffle_partitions, stored, whole_text
+from wellbook.llm.corpus import shuffle_partitions, stored
 from wellbook.llm.range_minima import RangeMinima
 from wellbook.llm.text import to_bytes
+from wellbook.llm.turn_bands import DIGEST_BYTES, STRETCH, cut_into_stretches
 from wellbook.operators.digests import line_digests
 from wellbook.operators.joins import lookup
-from wellbook.operators.ordered import number_rows
+from wellbook.operators.ordered import OrderedGroups, number_rows
 
-# Turns are compared by so many bytes of their SHA-256.
-_DIGEST_BYTES = 16
 # Blocks grow rather than exceed this number, so their minima take at most 4 MiB to broadcast.
 _MOST_BLOCKS = 1 << 20
 
 _SUMS = ["n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens"]
+_BELOW = ["leaves_below", "saved_below"]
 _FRAGMENT = f"""
     block long, first long, depth long, conv_id long, {', '.join(f'{n} long' for n in _SUMS)},
     starts_earlier boolean, reaches_end boolean, parent_conv_id long,
-    parent_starts_earlier boolean, ends array<long>
+    parent_starts_earlier boolean, ends array<long>, band long
 """
 
 
 @dataclass(frozen=True)
 class PrefixTrie:
-    """A trie as two tables. The sorted conversations have places from 0.
+    """A trie as two tables. The sorted conversations have places from 0, one for each band.
 
     Attributes:
         nodes: One row for each distinct prefix, whose members are the ``n_convs`` conversations
@@ -84,47 +88,77 @@ def build_prefix_trie(
     conversations: DataFrame | None = None,
     tokens: Column | None = None,
     block_rows: int = 1 << 15,
+    band_turns: int = 64,
 ) -> PrefixTrie:
     """Build the trie of a table of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A node saves the ``tokens`` of its last turn for each member but one. By default those are the
     text's code points; any other measure must follow from role and text too. The ids in
-    ``conversations`` are members even if they have no turns. ``block_rows`` changes no result.
+    ``conversations`` are members even if they have no turns. ``block_rows`` and ``band_turns``
+    bound what a task holds, and change no result.
 
     - A null role or text is empty, a null turn comes first, and a row without an id is ignored.
     - Turns with one number are ordered by their digests, so alike in every conversation. A repeated
       row is one more turn.
-    - Texts may have any length. A conversation takes 24 bytes for each turn, in one row.
+    - Texts may have any length, and conversations any number of turns.
     - Other columns are ignored. Without conversations there are no nodes, not even a root.
     """
-    paths = stored(_paths(turns, conversations, tokens))
-    count = paths.count()
-    size = min(block_rows, count // shuffle_partitions(turns.sparkSession))
+    if min(block_rows, band_turns) < 1:
+        raise ValueError("block_rows and band_turns must be positive")
+    stretches = cut_into_stretches(turns, conversations, tokens, band_turns)
+    found = _search(_with_figures_below(stretches, band_turns, block_rows), block_rows)
+
+    def at_true_depths(rows: DataFrame) -> DataFrame:
+        """Keep each band's own turns, and the first band's anchor as the root."""
+        own_turns, band = F.col("depth") - 1, F.col("band")
+        kept = rows.where(own_turns.between(F.least(band, F.lit(1)), band_turns))
+        return kept.withColumn("depth", band * band_turns + own_turns).drop("band")
+
+    parent = F.when(F.col("depth") > 0, F.col("parent_conv_id"))
+    nodes = at_true_depths(found.nodes).withColumn("parent_conv_id", parent)
+    return PrefixTrie(nodes, at_true_depths(found.ends))
+
+
+def _with_figures_below(stretches: DataFrame, band_turns: int, block_rows: int) -> DataFrame:
+    """Add the leaves and saved tokens that later bands contribute to a stretch's prefixes.
+
+    Each subtree that starts with a band's first turn is credited to its smallest member, less the
+    top node, which the band before has counted as a leaf.
+    """
+    alone = stretches.withColumns(dict.fromkeys(_BELOW, F.lit(0).cast("long")))
+    later = alone.where("band > 0")
+    if later.isEmpty():
+        return alone
+    tops = _search(later, block_rows).nodes.where("depth = 2").hint("merge")
+    long = stretches.where((F.col("band") > 0) | (F.size("tokens") > band_turns))
+    saved_by_top = (F.col("n_convs") - 1) * F.get("tokens", 1)
+    credits = long.join(tops, STRETCH, "left").select(
+        *STRETCH,
+        F.negative("band").alias("height"),
+        (F.col("n_leaves") - 1).alias("leaves"),
+        (F.col("saved_tokens") - saved_by_top).alias("saved"),
+    )
+    upwards = OrderedGroups(stored(credits), ["conv_id"], ["height"])
+    below = upwards.with_earlier(
+        upwards.rows, leaves_below=(F.sum, F.col("leaves")), saved_below=(F.sum, F.col("saved"))
+    )
+    below = below.select(*STRETCH, *_BELOW).hint("merge")
+    return stored(stretches.join(below, STRETCH, "left").fillna(0, _BELOW))
+
+
+def _search(stretches: DataFrame, block_rows: int) -> PrefixTrie:
+    """Build the trie of some stretches. Depths count the anchor, and rows have their ``band``."""
+    count = stretches.count()
+    size = min(block_rows, count // shuffle_partitions(stretches.sparkSession))
     size = max(size, count // _MOST_BLOCKS + 1)
     blocks = -(-count // size)
-    sorted_paths = _in_blocks(paths, size).where(F.col("block") < blocks)
+    sorted_paths = _in_blocks(stretches, size).where(F.col("block") < blocks)
     fragments = stored(sorted_paths.groupBy("block").applyInArrow(_fragments, _FRAGMENT))
     is_open = F.col("starts_earlier") | F.col("reaches_end")
     spanning = stored(_with_origins(fragments.where(is_open), blocks))
     return _join_fragments(fragments.where(~is_open), spanning)
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, tokens: Column | None) -> DataFrame:
-    """Give each conversation its ``path`` of turn digests, and the ``tokens`` of those turns."""
-    conv_id, role, text = F.col("conv_id").cast("long"), whole_text("role"), whole_text()
-    content = F.concat_ws(":", F.octet_length(role), role, text)
-    digest = F.unhex(F.left(F.sha2(content, 256), F.lit(2 * _DIGEST_BYTES)))
-    size = F.length(text) if tokens is None else F.coalesce(tokens, F.lit(0))
-    step = F.struct("turn", digest.alias("digest"), size.cast("long").alias("tokens"))
-    rows = turns.select(conv_id, step.alias("step"))
-    if conversations is not None:
-        rows = rows.unionByName(conversations.select(conv_id), allowMissingColumns=True)
-    steps = F.sort_array(F.collect_list("step"))
-    path = F.unhex(F.array_join(F.transform(steps["digest"], F.hex), ""))
-    gathered = rows.dropna(subset="conv_id").groupBy("conv_id")
-    return gathered.agg(path.alias("path"), steps["tokens"].alias("tokens"))
-
-
 def _in_blocks(paths: DataFrame, size: int) -> DataFrame:
     """Sort the paths into blocks. Each also gets the last row before it, to compare its first."""
     numbered = number_rows(paths, [], ["path", "conv_id"], "number")
@@ -136,7 +170,7 @@ def _in_blocks(paths: DataFrame, size: int) -> DataFrame:
 def common_turns(paths: pa.Array) -> np.ndarray:
     """Count the leading turns that each path shares with the one before it; -1 for the first."""
     data, offsets = to_bytes(paths)
-    digests, offsets = data.view(f"V{_DIGEST_BYTES}"), offsets // _DIGEST_BYTES
+    digests, offsets = data.view(f"V{DIGEST_BYTES}"), offsets // DIGEST_BYTES
     lengths = np.diff(offsets)
     common = np.minimum(lengths[:-1], lengths[1:])
     pairs, depths = arrays.owners_of(common), arrays.ranges(0, common)
@@ -178,6 +212,10 @@ def _fragments(block: pa.Table) -> pa.Table:
         running = arrays.offsets_of(values)
         return running[rights] - running[lefts + 1]
 
+    def of_members(name: str) -> np.ndarray:
+        running = arrays.offsets_of(block[name].to_numpy())
+        return running[rights] - running[rows]
+
     ids = block["conv_id"].to_numpy()
     smallest = RangeMinima(ids).minimum(rows, rights)
     starts_earlier, reaches_end = lefts < 0, rights == len(ids)
@@ -195,13 +233,14 @@ def _fragments(block: pa.Table) -> pa.Table:
             "n_convs": rights - rows,
             "n_ends": n_ends,
             "n_children": np.bincount(children, minlength=len(rows)),
-            "n_leaves": after_first_member(is_fork) + ~starts_earlier,
-            "saved_tokens": repeated - above,
+            "n_leaves": after_first_member(is_fork) + ~starts_earlier + of_members("leaves_below"),
+            "saved_tokens": repeated - above + of_members("saved_below"),
             "starts_earlier": starts_earlier,
             "reaches_end": reaches_end,
             "parent_conv_id": pa.array(smallest, mask=starts_earlier | reaches_end).take(parents),
             "parent_starts_earlier": starts_earlier[parents],
             "ends": pa.ListArray.from_arrays(arrays.offsets_of(n_ends).astype(np.int32), ids),
+            "band": block["band"].take(rows),
         }
     )
 
@@ -231,7 +270,7 @@ def _with_origins(open_fragments: DataFrame, blocks: int) -> DataFrame:
 def _join_fragments(closed: DataFrame, spanning: DataFrame) -> PrefixTrie:
     """Sum the open fragments up to nodes, and tell their children and members about those."""
     node = ["origin", "depth"]
-    least = [F.min(name).alias(name) for name in ("first", "conv_id", "block")]
+    least = [F.min(name).alias(name) for name in ("first", "conv_id", "block", "band")]
     merged = stored(spanning.groupBy(*node).agg(*least, *[F.sum(n).alias(n) for n in _SUMS]))
     identities = merged.select(*node, F.struct("first", "conv_id").alias("node"))
     spanning = lookup(spanning, identities, node)
@@ -240,15 +279,15 @@ def _join_fragments(closed: DataFrame, spanning: DataFrame) -> PrefixTrie:
     under = ["block", "depth", "parent_starts_earlier"]
     parents = spanning.select("block", F.col("depth") + 1, "starts_earlier", "node.conv_id")
     heads = spanning.where("not starts_earlier").select(*node, "parent_starts_earlier")
-    shown = ["first", "depth", "conv_id", *_SUMS]
+    shown = ["band", "first", "depth", "conv_id", *_SUMS]
     waiting = closed.where("parent_conv_id is null").select(*shown, "block", under[-1])
     waiting = waiting.union(merged.join(heads, node).select(*waiting.columns))
     adopted = lookup(waiting, stored(parents.toDF(*under, "parent_conv_id")), under, "left")
     nodes = [closed.dropna(subset="parent_conv_id"), adopted]
 
     def members(fragments: DataFrame, node_first: str, is_whole: bool) -> DataFrame:
-        lists = fragments.where("n_ends > 0").select(node_first, "depth", "first", "ends")
-        lists = lists.toDF("first", "depth", "place", "conv_ids")
+        lists = fragments.where("n_ends > 0").select("band", node_first, "depth", "first", "ends")
+        lists = lists.toDF("band", "first", "depth", "place", "conv_ids")
         return lists.withColumn("is_whole", F.lit(is_whole))
 
     known, found = (part.select(*shown, "parent_conv_id") for part in nodes)
