@@ -79,6 +79,21 @@ def test_a_compressed_file_is_hashed_as_it_is_stored(spark, tmp_path):
         assert values(file_digests(spark, str(tmp_path))) == plain_files(tmp_path)
 
 
+def test_large_compressed_files_are_not_held_whole_either(spark, tmp_path):
+    for codec in ("gzip", "bzip2"):
+        spark.range(9000, numPartitions=1).write.json(str(tmp_path / codec), compression=codec)
+    # Made up for the test: noise that only has the names of compressed files.
+    noise = Random(2).randbytes(20_000)
+    write(tmp_path, {"a.zstd": noise, "b.GZ": noise + b"\n", "c.gz.txt": noise, "d.gz": b"1"})
+    limits = {
+        MAX_BLOCK_BYTES: "1000",
+        "spark.sql.sources.binaryFile.maxLength": "1000",
+        "spark.sql.files.maxPartitionBytes": "8k",
+    }
+    with options(limits):
+        assert values(file_digests(spark, str(tmp_path))) == plain_files(tmp_path)
+
+
 def test_a_folders_digest_binds_paths_and_line_order_but_not_where_the_folder_lies(spark, tmp_path):
     variants = {
         "original": {"s=a/part": b"1\n2\n", "s=b/part": b"3\n"},
@@ -97,6 +112,15 @@ def test_a_file_that_fails_its_checksum_has_no_hash_for_a_lenient_reader(spark,
     assert values(file_digests(spark, out, lenient=True)) == [(part.name, 9, None)]
 
 
+def test_a_large_file_that_breaks_off_has_no_hash_for_a_lenient_reader(spark, out):
+    spark.range(50_000, numPartitions=1).write.json(out)
+    (part,) = Path(out).glob("*.json")
+    part.write_text(part.read_text().replace("49999", "49990"))
+    with options({MAX_BLOCK_BYTES: "1000"}):
+        found = values(file_digests(spark, out, lenient=True))
+    assert found == [(part.name, part.stat().st_size, None)]
+
+
 def test_a_groups_digest_ignores_order_but_not_repeats():
     groups = {"ab": "ab", "ba": "ba", "aab": "aab", None: "abb"}
     rows = frame("k string, v string", [(key, v) for key in groups for v in groups[key]])

@@ -33,7 +33,7 @@ EMPTY_SHA256 = hashlib.sha256().hexdigest()
 _NODE_LEAVES = 4096
 _BRANCH_DIGITS = 2
 # The extensions of files that Spark's text reader would decompress.
-_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _PIECE = "path string, byte_count bigint, offset bigint, number int, content binary, sha256 string"
 
 
@@ -109,23 +109,26 @@ def file_digests(
 ) -> DataFrame:
     """Give each file in a folder, or in some ``parts`` of it, its ``path``, size and ``sha256``.
 
-    Only Spark's readers touch the files. One that fits a block is hashed as one value, and so is a
-    compressed one, which those readers can't stream as it is stored. Others stream through the
-    hash in the task that reads them. Only the files that Spark splits among tasks are shuffled, as
-    pieces keyed by path and offset. If ``lenient``, a file that can't be read has a null hash.
+    Only Spark's readers touch the files. One that fits a block is hashed as one value. Any larger
+    one, compressed or not, streams through the hash in the task that reads it. Only the files that
+    Spark splits among tasks are shuffled, as pieces keyed by path and offset. If ``lenient``, a
+    file that can't be read has a null hash.
     """
     paths = [f"{folder}/{part}" for part in parts] or [folder]
     options = {"recursiveFileLookup": True, "ignoreCorruptFiles": lenient}
     size = F.col("_metadata.file_size")
     known = [files.relative_path(spark, folder).alias("path"), size.alias("byte_count")]
-    is_block = (size <= max_block_bytes(spark)) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    is_block = size <= max_block_bytes(spark)
     stored = spark.read.options(**options).load(paths, format="binaryFile")
     hashed = stored.where(is_block).select(*known, F.sha2("content", 256).alias("sha256"))
 
     if sum(files.measure(spark, path).bytes for path in paths) > max_block_bytes(spark):
-        lines = spark.read.options(**options).text(paths, lineSep="\n").where(~is_block)
+        extension = F.regexp_extract(F.lower("_metadata.file_name"), _COMPRESSED, 0)
         path = files.relative_path(spark, folder, "path")
-        hashed = hashed.union(_streamed(lines).withColumn("path", path))
+        for (kind,) in stored.where(~is_block).select(extension).distinct().collect():
+            lines = spark.read.options(**options, **_as_stored(kind)).text(paths, lineSep="\n")
+            streamed = _streamed(lines.where(~is_block & (extension == kind)))
+            hashed = hashed.union(streamed.withColumn("path", path))
     return stored.select(*known).join(hashed, ["path", "byte_count"], "left") if lenient else hashed
 
 
@@ -145,6 +148,17 @@ def stored_digest(spark: SparkSession, folder: str, parts: Sequence[str] = ()) -
     return folder_digests(listed, largest=count).first().asDict()
 
 
+def _as_stored(extension: str) -> dict[str, str]:
+    """Give the reader options under which files with this extension aren't decompressed."""
+    options = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": extension,
+        # Hadoop's shaded client, which Spark ships with, knows the option by this name.
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": extension,
+    }
+    return options if extension else {}
+
+
 def _streamed(lines: DataFrame) -> DataFrame:
     """Hash the files of a text scan. Binary formats have line feeds too, which cut them up."""
 
@@ -164,7 +178,9 @@ def _streamed(lines: DataFrame) -> DataFrame:
             head = next(runs)
             file = head.drop_columns("content")[:1].to_pylist()[0]
             contents = (_joined(run["content"]) for run in chain([head], runs))
-            yield {**file, "sha256": file["sha256"] or _hash_lines(contents, file["byte_count"])}
+            if file["number"] is not None:
+                file["sha256"] = _hash_lines(contents, file["byte_count"])
+            yield file
 
     scanned = lines.selectExpr(
         "xxhash64(_metadata.file_path, _metadata.file_block_start) as split",
@@ -179,11 +195,12 @@ def _streamed(lines: DataFrame) -> DataFrame:
     return _map_to_rows(in_order, hash_pieces, "path string, byte_count bigint, sha256 string")
 
 
-def _hash_lines(contents: Iterable[pa.Buffer], size: int) -> str:
+def _hash_lines(contents: Iterable[pa.Buffer], size: int) -> str | None:
     """Hash a file from its lines, each given with a line feed.
 
     The line reader hides a leading BOM, and whether the last line was ended. Both show at the end,
-    in how many bytes of the file's ``size`` are left over.
+    in how many bytes of the file's ``size`` are left over. Any other remainder means that the
+    reader gave up on the file, which then has no hash.
     """
     plain, marked, held_back = hashlib.sha256(), hashlib.sha256(BOM_UTF8), b""
     for content in contents:
@@ -191,6 +208,8 @@ def _hash_lines(contents: Iterable[pa.Buffer], size: int) -> str:
             state.update(held_back)
             state.update(content[:-1])
         held_back, size = b"\n", size - len(content)
+    if size not in (-1, 0, len(BOM_UTF8) - 1, len(BOM_UTF8)):
+        return None
     state = marked if size > 0 else plain
     state.update(held_back if size in (0, len(BOM_UTF8)) else b"")
     return state.hexdigest()
