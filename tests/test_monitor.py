@@ -21,7 +21,7 @@ from tests.support import (
 )
 from wellbook.catalog import sql_for
 from wellbook.plans.ingest.review import Downloads
-from wellbook.plans.monitor import events, profiles, queries, readiness
+from wellbook.plans.monitor import events, profiles, queries, readiness, summaries
 from wellbook.plans.monitor.observations import judge
 from wellbook.plans.monitor.run import SourceMonitor
 from wellbook.settings import DEFAULTS, Settings
@@ -178,6 +178,26 @@ def test_a_run_looks_up_only_the_events_of_feeds_with_new_files_even_after_a_sto
     ]
 
 
+def test_a_run_goes_through_older_profiles_only_for_a_year_with_a_late_download(spark, tmp_path):
+    without_june = [record(1, mes) for mes in (7, 8, 9)]
+    deliveries = [
+        [*[season(number, 6 - number / 6) for number in range(1, 7)], season(7, 2, feed_id=2)],
+        [season(8, 5), season(9, 4, july_oil=11), season(10, 4, july_oil=12)],
+        [download(11, without_june, downloaded_at=ago(days=1)), season(12, 3, 11, feed_id=2)],
+    ]
+
+    def run(folder, files):
+        monitor = SourceMonitor(spark, DEFAULTS, str(tmp_path / folder))
+        with patch.object(summaries, "with_changes", wraps=summaries.with_changes) as compared:
+            state = monitor.run(*file_tables(*files), priced_through_september())
+        gone_through = set(values(compared.call_args.args[0], "file_id"))
+        return gone_through, (values(state), values(monitor.summaries.read()))
+
+    gone_through, outcomes = zip(*[run("stepwise", files) for files in deliveries])
+    assert gone_through[1:] == ({6, 8, 9, 10}, {10, 11, 7, 12})
+    assert outcomes[-1] == run("at-once", sum(deliveries, []))[1]
+
+
 def test_each_turn_of_readiness_is_an_alert_with_its_own_cause(spark, out):
     history = [season(1, 4), season(2, 1), season(3, 0.5, claimed_sha256=""), season(4, 0)]
     for known in (2, 3, 4, 4):

@@ -1,10 +1,12 @@
 """The monitor as a recurring batch job over repeated downloads.
 
 Its folder holds the tables ``downloads`` (every file reviewed so far), ``profiles`` (their months),
-``state`` and ``events``, and one report per run. A run parses only files that it hasn't seen, and
-derives the state from the stored profiles. It looks up delivered events only for feeds that have
-such files or a month that turned. Every write is keyed or deduplicated, so a run can be repeated or
-resumed, and how the downloads are split over runs makes no difference to the state.
+``summaries`` (those profiles folded into one row for each feed and month), ``state`` and
+``events``, and one report per run. A run parses only files that it hasn't seen, and folds only
+their profiles into the summaries. It then judges every summary, since time and prices move on for
+all. It looks up delivered events only for months that have news. Every write is keyed or
+deduplicated, so a run can be repeated or resumed, and how the downloads are split over runs makes
+no difference to the state.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,11 +18,17 @@ from wellbook.functions.numbers import differs
 from wellbook.functions.rules import any_of, first_label, holds
 from wellbook.operators.checks import count_by
 from wellbook.operators.joins import lookup, stack
-from wellbook.plans.ingest.review import DOWNLOAD_ORDER, Downloads, files_to_land, latest_downloads
+from wellbook.plans.ingest.review import (
+    DOWNLOAD_ORDER,
+    FEED_YEAR,
+    Downloads,
+    files_to_land,
+    latest_downloads,
+)
 from wellbook.plans.monitor import events, profiles, readiness
-from wellbook.plans.monitor.observations import METRICS
 from wellbook.plans.monitor.profiles import FEED_MONTH, USABLE_STATUSES
 from wellbook.plans.monitor.readiness import OBSERVING, READY
+from wellbook.plans.monitor.summaries import PROFILE_ORDER, catch_up
 from wellbook.session import in_parallel
 from wellbook.settings import Settings
 from wellbook.storage import files
@@ -29,6 +37,7 @@ from wellbook.storage.table import Table
 
 ACCEPTED = "accepted"
 
+_FILE_MONTH = ["file_id", "period"]
 _STATE_COLUMNS = """
     feed_id period observed_at stable_since observations revisions row_count status reasons
 """.split()
@@ -44,7 +53,8 @@ class SourceMonitor:
         self.settings = settings
         self.folder = folder
         self.downloads = Table(spark, f"{folder}/downloads", key=["file_id"])
-        self.profiles = Table(spark, f"{folder}/profiles", key=["file_id", "period"])
+        self.profiles = Table(spark, f"{folder}/profiles", key=_FILE_MONTH, order=PROFILE_ORDER)
+        self.summaries = Table(spark, f"{folder}/summaries", key=FEED_MONTH, order=FEED_YEAR)
         self.state = Table(spark, f"{folder}/state", key=FEED_MONTH)
         self.events = Table(spark, f"{folder}/events", order=FEED_MONTH)
 
@@ -76,12 +86,16 @@ class SourceMonitor:
     ) -> DataFrame:
         """Take in the new downloads, judge every month, deliver new events and return the state."""
         self._take_in(source_files, source_lines)
-        history = profiles.with_changes(profiles.with_vanished_months(self.profiles.read()))
-        history = materialize(history)
+        reviewed = self.downloads.read()
+        is_usable, is_new = F.col("status").isin(USABLE_STATUSES), F.col("run") == self._run
+        usable = reviewed.where(is_usable)
+        progress = catch_up(self.summaries, self.profiles, usable, usable.where(is_new))
+        self.summaries.upsert(progress.summaries)
         pages = materialize(trusted_pages)
-        states = materialize(self._judge(history, pages))
+        states = materialize(self._judge(pages))
         # Events go first: they are found by comparing with the state that is about to be replaced.
-        raised = stack([self._file_events(history), self._turns(states), self._price_events(pages)])
+        of_files = self._file_events(progress.looks, reviewed.where(is_new & ~is_usable))
+        raised = stack([of_files, self._turns(states), self._price_events(pages)])
         events.deliver_once(events.as_alerts(raised, "source_id", "cause", "run"), self.events)
         current = states.select(*_STATE_COLUMNS)
         self.state.upsert(current.subtract(self.state.read()) if self.state.exists else current)
@@ -101,7 +115,7 @@ class SourceMonitor:
         self.profiles.upsert(seen.months)
         self.downloads.upsert(seen.review.withColumn("run", F.lit(self._run)))
 
-    def _judge(self, history: DataFrame, trusted_pages: DataFrame) -> DataFrame:
+    def _judge(self, trusted_pages: DataFrame) -> DataFrame:
         """Assess the pending months; trouble anywhere in a feed holds all of them back."""
         is_accepted = F.col("period") <= self.settings.window.cutoff
         is_faulty = (F.col("duplicate_rows") > 0) | (is_accepted & (F.col("row_count") == 0))
@@ -111,8 +125,10 @@ class SourceMonitor:
             F.bool_or(has_failed).alias("has_outage"),
             F.coalesce(F.max(F.when(has_failed, download)), F.max(download)).alias("decisive"),
         )
+        summaries = self.summaries.read()
         states = (
-            _stability(history)
+            summaries.select("*", "latest.*")
+            .withColumnRenamed("downloaded_at", "observed_at")
             .join(outages, "feed_id", "left")
             .withColumn("has_fault", F.bool_or(is_faulty).over(Window.partitionBy("feed_id")))
         )
@@ -120,7 +136,7 @@ class SourceMonitor:
             "source_observation_failed": F.col("has_outage"),
             "source_quality_failure": F.col("has_fault") & ~holds(F.col("has_outage")),
         }
-        first_looks = history.where(F.col("previous").isNull())
+        first_looks = summaries.select(*FEED_MONTH, "first.*")
         assessed = readiness.assess_now(states, first_looks, trusted_pages, self.settings, trouble)
         return assessed.withColumns(
             {
@@ -129,14 +145,10 @@ class SourceMonitor:
             }
         ).select(*_STATE_COLUMNS, "decisive", "fingerprint")
 
-    def _file_events(self, history: DataFrame) -> DataFrame:
-        """List new, revised and faulty months and unusable downloads of feeds with new files."""
-        downloads = self.downloads.read().where(F.col("run") == self._run).drop("run")
-        feeds = materialize(downloads.select("feed_id").distinct())
-        history = lookup(history, feeds, ["feed_id"], "left_semi")
+    def _file_events(self, looks: DataFrame, unusable: DataFrame) -> DataFrame:
+        """List the new, revised and faulty months among some profiles, and the failed downloads."""
         verdicts = {"first": F.isnull("previous"), "changed": F.col("changed")}
-        looks = history.withColumn("verdict", first_label(verdicts, otherwise="confirmed"))
-        unusable = downloads.where(~F.col("status").isin(USABLE_STATUSES))
+        looks = looks.withColumn("verdict", first_label(verdicts, otherwise="confirmed"))
         failures = unusable.select(
             "feed_id",
             *DOWNLOAD_ORDER,
@@ -198,26 +210,6 @@ class SourceMonitor:
         files.write_json(self.spark, path, report)
 
 
-def _stability(history: DataFrame) -> DataFrame:
-    """Give each month's last profile, its revisions, and how long it has stayed the same."""
-    is_reset = F.col("previous").isNull() | F.col("changed")
-    latest = F.max(F.struct(*DOWNLOAD_ORDER, "fingerprint", *METRICS))
-    months = history.groupBy(*FEED_MONTH).agg(
-        F.count_if("changed").alias("revisions"),
-        F.max(F.when(is_reset, F.col("downloaded_at"))).alias("stable_since"),
-        latest.alias("latest"),
-    )
-    months = materialize(months)
-    streaks = (
-        lookup(history, months.select(*FEED_MONTH, "stable_since"), FEED_MONTH)
-        .where(F.col("downloaded_at") >= F.col("stable_since"))
-        .groupBy(*FEED_MONTH)
-        .agg(F.count_distinct("downloaded_at").alias("observations"))
-    )
-    counted = months.join(streaks, FEED_MONTH).select("*", "latest.*")
-    return counted.withColumnRenamed("downloaded_at", "observed_at")
-
-
 def _verify_seeds(seen: profiles.Profiled, settings: Settings) -> DataFrame:
     """Hold each accepted month's first profile against that of the file that would be landed."""
     months = materialize(seen.months.where(in_window(F.col("period"), settings.window)))
