@@ -184,14 +184,14 @@ def many(row, table, **columns):
 @contextmanager
 def state_rows_read():
     """Add up how many stored rows are decoded for each table that is read meanwhile."""
-    read, counts = Table.read, Counter()
+    scan, counts = Table._changes, Counter()
 
-    def read_and_count(table, matching=None):
-        rows = read(table, matching)
+    def scan_and_count(table, receipt, near):
+        rows = scan(table, receipt, near)
         counts[Path(table.path).name] += rows_scanned(rows, table.path)
         return rows
 
-    with patch.object(Table, "read", read_and_count):
+    with patch.object(Table, "_changes", scan_and_count):
         yield counts
 
 

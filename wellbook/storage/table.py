@@ -82,6 +82,10 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return self._current_rows(self.receipt, matching)
 
+    def changes_near(self, keys: DataFrame) -> DataFrame:
+        """Scan, without a shuffle, all stored versions of these keys and of some beside them."""
+        return self._changes(self.receipt, keys)
+
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Verify | None = None
     ) -> DataFrame:
@@ -135,12 +139,16 @@ class Table:
             rows = rows.where(~F.col("_deleted").eqNullSafe(True))
         return rows.select(*receipt["columns"])
 
-    def _last_changes(self, receipt: dict, matching: DataFrame | None = None) -> DataFrame:
+    def _changes(self, receipt: dict, near: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(f"{receipt['schema']}, {_CHANGE_FIELDS}")
         rows = reader.parquet(*[f"{self.path}/{part}" for part in receipt["parts"]])
+        if near is not None and self.order and sum(self._sizes()) > _BYTES_PER_KEY * near.count():
+            rows = rows.where(near_keys(near.select(*self.order)))
+        return rows
+
+    def _last_changes(self, receipt: dict, matching: DataFrame | None = None) -> DataFrame:
+        rows = self._changes(receipt, matching)
         if matching is not None:
-            if self.order and sum(self._sizes()) > _BYTES_PER_KEY * matching.count():
-                rows = rows.where(near_keys(matching.select(*self.order)))
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if receipt["key"] and len(receipt["parts"]) > 1:
             rows = top_rows(rows, receipt["key"], [F.desc("_version")])

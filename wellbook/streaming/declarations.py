@@ -42,7 +42,11 @@ class FactUpsert(StreamJob):
         self.winners.upsert(self.successions(batch).select(*FACT_KEY, "new.*"), batch_id)
 
     def successions(self, batch: DataFrame) -> DataFrame:
-        """List each well-month that gets a ``new`` winner, with its ``old`` one if it had any."""
+        """List each well-month that gets a ``new`` winner, with its ``old`` one if it had any.
+
+        Each stored winner outranks the one before it. So the one aggregation that compares a
+        well-month's declarations also finds its current winner, and drops the keys without news.
+        """
 
         def entries(rows: DataFrame, name: str) -> DataFrame:
             entry = F.struct(F.struct(*facts.precedence()).alias("rank"), *_STORED)
@@ -50,7 +54,7 @@ class FactUpsert(StreamJob):
 
         holders = batch.limit(0)
         if self.winners.exists:
-            holders = self.winners.read(matching=batch.select(*FACT_KEY))
+            holders = self.winners.changes_near(batch.select(*FACT_KEY))
         contenders = stack([entries(batch, "new"), entries(holders, "old")]).groupBy(*FACT_KEY)
         best = contenders.agg(F.max("new").alias("new"), F.max("old").alias("old"))
         prevailing = best.where(F.isnull("old") | (F.col("new.rank") > F.col("old.rank")))
