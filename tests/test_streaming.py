@@ -20,11 +20,13 @@ from tests.support import (
     frame,
     month,
     observation,
+    options,
     record,
     rows_scanned,
     values,
     write_tables,
 )
+from wellbook.session import MAX_BROADCAST_ROWS
 from wellbook.settings import DEFAULTS, Settings
 from wellbook.storage import files
 from wellbook.storage.table import Table
@@ -208,6 +210,23 @@ def test_a_batch_of_ten_wells_reads_a_small_share_of_their_month(spark, out):
     assert values(job.result().groupBy("oil_m3").count()) == [(11.0, 10), (20.0, 99_990)]
 
 
+@pytest.mark.parametrize("limit, shuffled, shuffles", [(1000, 1000, 1), (999, None, 2)])
+def test_scattered_wells_shuffle_only_their_own_state_if_they_can_be_broadcast(
+    spark, out, capsys, limit, shuffled, shuffles
+):
+    job = FactUpsert(spark, DEFAULTS, out)
+    job.apply(job.prepare(many(declaration(), "declarations", idpozo="n", prod_gas="sqrt(n)")), 0)
+    amendments = [declaration(well, prod_pet=1.0) for well in range(7, 200_000, 200)]
+    batch = job.prepare(frame("declarations", amendments))
+    with options({MAX_BROADCAST_ROWS: str(limit)}):
+        holders = job.winners.changes_near(batch.select(*job.winners.key), 1000).count()
+        job.successions(batch).orderBy(*job.winners.order).explain()
+        job.apply(batch, 1)
+    assert holders == shuffled if shuffled else holders > 100_000
+    assert capsys.readouterr().out.count(" Exchange ") == shuffles
+    assert values(job.result().groupBy("oil_m3").count()) == [(1.0, 1000), (10.0, 199_000)]
+
+
 def test_a_batch_of_one_feed_reads_little_state_and_no_delivered_alert(spark, out):
     def new_job():
         return AlertDelivery(spark, DEFAULTS, out)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wellbook.functions.rules import all_of, any_of
+from wellbook.session import max_broadcast_rows
 
 
 def near_keys(keys: DataFrame, ranges: int = 32) -> Column:
@@ -43,6 +44,19 @@ def near_keys(keys: DataFrame, ranges: int = 32) -> Column:
     return all_of([in_a_cluster, *(within(name, clusters) for name in others)])
 
 
+def sifted(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """Drop the rows of other keys in the task that reads them, if ``count`` keys can be broadcast.
+
+    Many scattered keys widen the ranges until they span the table, and this keeps what lies between
+    them out of the next shuffle. With more keys all rows stay, since a join would shuffle them too.
+    """
+    if count > max_broadcast_rows(rows.sparkSession):
+        return rows
+    wanted = keys.toDF(*[f"_wanted_{name}" for name in keys.columns])
+    same = [F.col(own).eqNullSafe(F.col(other)) for own, other in zip(keys.columns, wanted.columns)]
+    return rows.join(F.broadcast(wanted), same, "left_semi")
+
+
 def _position(name: str, kind: str) -> Column:
     """Place values on a line, roughly in their order. Only the ranges' widths depend on it."""
     if kind == "string":

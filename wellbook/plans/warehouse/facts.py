@@ -49,6 +49,12 @@ _SELECTING_FIELDS = ["periodo", "rectificado", "formacion", "tipo_de_recurso"]
 STAGED_FIELDS = [*_ATTRIBUTES.values(), *_MEASURES.values(), *_SELECTING_FIELDS]
 
 
+def fields_behind(columns: Sequence[str]) -> list[str]:
+    """List what staging reads from a declaration if only some of its columns are used."""
+    unused = {field for name, field in (_ATTRIBUTES | _MEASURES).items() if name not in columns}
+    return [field for field in STAGED_FIELDS if field in SOURCE_KEY or field not in unused]
+
+
 def period_matches_key() -> Column:
     """Test whether a fact's period is the year and month that it was declared for."""
     return (F.year("period") == F.col("year")) & (F.month("period") == F.col("month"))

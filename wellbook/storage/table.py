@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellbook.operators.ordered import top_rows
-from wellbook.operators.skipping import near_keys
+from wellbook.operators.skipping import near_keys, sifted
 from wellbook.storage import files
 
 _log = logging.getLogger(__name__)
@@ -82,9 +82,14 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         return self._current_rows(self.receipt, matching)
 
-    def changes_near(self, keys: DataFrame) -> DataFrame:
-        """Scan, without a shuffle, all stored versions of these keys and of some beside them."""
-        return self._changes(self.receipt, keys)
+    def changes_near(self, keys: DataFrame, count: int) -> DataFrame:
+        """Scan, without a shuffle, all stored versions of ``count`` keys and of some others.
+
+        If the keys can be broadcast, the others are at most a few rows for each key.
+        """
+        if not self._outweighs(count):
+            return self._changes(self.receipt, None)
+        return sifted(self._changes(self.receipt, keys), keys, count)
 
     def replace(
         self, rows: DataFrame, partition_by: Sequence[str] = (), verify: Verify | None = None
@@ -142,12 +147,16 @@ class Table:
     def _changes(self, receipt: dict, near: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(f"{receipt['schema']}, {_CHANGE_FIELDS}")
         rows = reader.parquet(*[f"{self.path}/{part}" for part in receipt["parts"]])
-        if near is not None and self.order and sum(self._sizes()) > _BYTES_PER_KEY * near.count():
+        if near is not None and self.order:
             rows = rows.where(near_keys(near.select(*self.order)))
         return rows
 
+    def _outweighs(self, key_count: int) -> bool:
+        return sum(self._sizes()) > _BYTES_PER_KEY * key_count
+
     def _last_changes(self, receipt: dict, matching: DataFrame | None = None) -> DataFrame:
-        rows = self._changes(receipt, matching)
+        is_searched = matching is not None and self.order and self._outweighs(matching.count())
+        rows = self._changes(receipt, matching if is_searched else None)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if receipt["key"] and len(receipt["parts"]) > 1:

@@ -10,6 +10,8 @@ from wellbook.operators.joins import stack
 from wellbook.plans.warehouse import facts
 from wellbook.plans.warehouse.entities import id_or_missing
 from wellbook.plans.warehouse.facts import FACT_KEY
+from wellbook.session import max_broadcast_rows, max_group_rows
+from wellbook.sources.tables import spread
 from wellbook.storage.scratch import materialize
 from wellbook.storage.table import Table
 from wellbook.streaming.job import StreamJob
@@ -37,6 +39,11 @@ class FactUpsert(StreamJob):
         """Keep the declarations in scope."""
         return facts.stage(stream, self.settings.scope).select(*FACT_KEY, *_STORED)
 
+    def backfill(self, history: DataFrame, batches: int = 3) -> DataFrame:
+        """Stream stored declarations, copying to the inbox only the fields that the job reads."""
+        needed = history.select(*facts.fields_behind(_STORED))
+        return super().backfill(spread(needed, self.arrival), batches)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the declarations that beat the stored ones."""
         self.winners.upsert(self.successions(batch).select(*FACT_KEY, "new.*"), batch_id)
@@ -46,17 +53,20 @@ class FactUpsert(StreamJob):
 
         Each stored winner outranks the one before it. So the one aggregation that compares a
         well-month's declarations also finds its current winner, and drops the keys without news.
+        A small batch ends in one task, which sorts it without a sample or a second shuffle.
         """
 
         def entries(rows: DataFrame, name: str) -> DataFrame:
             entry = F.struct(F.struct(*facts.precedence()).alias("rank"), *_STORED)
             return rows.select(*FACT_KEY, entry.alias(name))
 
-        holders = batch.limit(0)
+        holders, count = batch.limit(0), batch.count()
         if self.winners.exists:
-            holders = self.winners.changes_near(batch.select(*FACT_KEY))
+            holders = self.winners.changes_near(batch.select(*FACT_KEY), count)
         contenders = stack([entries(batch, "new"), entries(holders, "old")]).groupBy(*FACT_KEY)
         best = contenders.agg(F.max("new").alias("new"), F.max("old").alias("old"))
+        if count <= min(max_group_rows(self.spark), max_broadcast_rows(self.spark)):
+            best = best.coalesce(1)
         prevailing = best.where(F.isnull("old") | (F.col("new.rank") > F.col("old.rank")))
         return prevailing.withColumns({n: F.col(n).dropFields("rank") for n in ("new", "old")})
 
