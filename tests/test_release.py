@@ -274,6 +274,29 @@ def test_a_forged_file_is_noticed_even_if_the_list_of_files_is_forged_too(spark,
     assert values(report, "asset", "check") == [("prices", "digest_differs")]
 
 
+def test_a_garbled_list_of_files_is_a_finding_and_its_other_entries_still_count(spark, copy):
+    # The list is corrupted on purpose: the entry of the price series breaks off.
+    parts = copy.glob("delivery/manifest_files/*.json")
+    listing = next(part for part in parts if "prices/" in part.read_text())
+    lines = listing.read_text().splitlines()
+    listing.write_text("\n".join(line[:-20] if "prices/" in line else line for line in lines))
+    found = verify_delivery(spark, f"{copy}/release", f"{copy}/delivery")
+    assert values(found.assets.where("not verified"), "asset") == ["manifest_files", "prices"]
+    assert set(values(found.findings, "asset", "check")) == {
+        ("manifest_files", "malformed_line"), ("prices", "unlisted_file")
+    }
+
+
+def test_a_copy_without_its_list_of_files_has_no_verified_asset(spark, copy, tmp_path):
+    delivery = tmp_path / "incomplete"
+    shutil.copytree(copy / "delivery", delivery, ignore=shutil.ignore_patterns("manifest_files"))
+    found = verify_delivery(spark, f"{copy}/release", str(delivery))
+    assert found.assets.where("verified and byte_count > 0").isEmpty()
+    assert values(found.findings.where("check != 'unlisted_file'"), "path", "check") == [
+        ("manifest_files", "missing_file")
+    ]
+
+
 def test_an_altered_price_table_stops_the_run(out):
     def load_and_alter(spark, folder, table, settings):
         table.replace(load_prices(spark, folder, table, settings).where("month(periodo) > 1"))
