@@ -19,7 +19,7 @@ ON_SAMPLE = """
 # The queries that take another route when a group or a lookup table is large.
 WITH_TWO_ROUTES = """
     dashboard_month ranking_filter_sort csv_record_rejects duplicate_keys loaded_lineage_check
-    area_lineage observation_verdicts readiness_events source_monitor_run
+    area_lineage observation_verdicts readiness_events source_monitor_run stream_company_month
 """.split()
 
 
