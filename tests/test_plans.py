@@ -6,12 +6,13 @@ from unittest.mock import patch
 
 import pytest
 
-from tests.support import frame, options, values
+from tests.support import declaration, frame, options, tables, values
 from wellbook.catalog import QUERIES
 from wellbook.plans.ingest.review import Downloads
 from wellbook.plans.release import queries as release_queries
 from wellbook.plans.warehouse.cells import mark_shared_wells
 from wellbook.plans.warehouse.models import Models
+from wellbook.plans.wells.turnover import well_movements
 from wellbook.settings import DEFAULTS
 from wellbook.sources.declaration_csv import read_records
 from wellbook.sources.tables import Tables
@@ -117,3 +118,12 @@ def test_a_folder_of_downloads_is_hashed_without_a_shuffle(spark, tmp_path, plan
 def test_turnover_shuffles_the_fact_by_well_once_and_then_only_sums(spark, sample_dir, plan_of):
     plan = plan_of(QUERIES["well_turnover"](spark, sample_dir))
     assert len(re.findall(r"\) Exchange\nInput .*well_id#", plan)) == 2
+
+
+def test_turnover_takes_more_tasks_for_more_facts_and_keeps_no_sums_per_well(plan_of):
+    given = tables(declarations=[declaration()])
+    inputs = Models(given).fact, given["company_groups"], DEFAULTS.window
+    assert not re.search(r"Keys \[\d+\]: \[well_id#", plan_of(well_movements(*inputs)))
+    for facts, tasks in ((10**8, 400), (10**9, 4000)):
+        plan = plan_of(well_movements(*inputs, most_facts=facts))
+        assert re.search(rf"hashpartitioning\(well_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan)

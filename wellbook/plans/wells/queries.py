@@ -70,4 +70,5 @@ def well_turnover(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     producing wells, so growth by drilling can be told from growth by takeover.
     """
     tables = Tables(spark, data_dir)
-    return well_movements(Models(tables, settings).fact, tables["company_groups"], settings.window)
+    fact, declared = Models(tables, settings).fact, tables["declarations"].count()
+    return well_movements(fact, tables["company_groups"], settings.window, most_facts=declared)

@@ -2,7 +2,8 @@
 
 Everything that decides a well's movement lies in its own history, which the calendar bounds. So the
 facts are shuffled once, by well, before they are repeated for fluids and entities, and only the
-movements' partial sums are shuffled again.
+movements' partial sums are shuffled again. Spark would size the tasks by the narrow shuffled rows,
+not by their repeats, so here the number of tasks follows the number of facts.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,24 +18,31 @@ from wellbook.plans.warehouse.facts import per_fluid
 from wellbook.plans.warehouse.panel import PANEL_KEY
 from wellbook.settings import MonthWindow
 
+_FACTS_PER_TASK = 250_000
 
-def well_movements(fact: DataFrame, groups: DataFrame, window: MonthWindow) -> DataFrame:
+
+def well_movements(
+    fact: DataFrame, groups: DataFrame, window: MonthWindow, most_facts: int | None = None
+) -> DataFrame:
     """Count the wells of each ``movement``, with their daily rates now and a month before.
 
     A well that produces in an entity in both months is *continuing*. One that does only now has
     *moved in* from another, *resumed* after a pause, or is *first seen*. One that did only before
     has *moved out*, is *idle*, or is *unreported*. The window's first month has no month before.
+
+    The facts are counted, unless ``most_facts`` says how many there can be.
     """
-    producing = _producing_months(with_groups(fact, groups))
-    stay = Window.partitionBy("well_id", "fluid", *ENTITY).orderBy("period")
-    previous, following = (F.add_months("period", months) for months in (-1, 1))
+    count = fact.count() if most_facts is None else most_facts
+    tasks = max(fact.sparkSession.sparkContext.defaultParallelism, -(-count // _FACTS_PER_TASK))
+    producing = _producing_facts(with_groups(fact, groups).repartition(tasks, "well_id"))
+    stay = Window.partitionBy("well_id", "fluid", *ENTITY).orderBy("month_index")
     arrivals = {
-        "continuing": F.lag("period").over(stay) == previous,
+        "continuing": F.count("*").over(stay.rangeBetween(-1, -1)) > 0,
         "moved_in": F.col("well.produced_last"),
         "resumed": F.col("well.produced_ever"),
     }
     departures = {
-        "continuing": F.lead("period").over(stay) == following,
+        "continuing": F.count("*").over(stay.rangeBetween(1, 1)) > 0,
         "moved_out": F.col("well.produces_next"),
         "idle": F.col("well.reports_next"),
     }
@@ -42,14 +50,16 @@ def well_movements(fact: DataFrame, groups: DataFrame, window: MonthWindow) -> D
         {
             "arrival": first_label(arrivals, otherwise="first_seen"),
             "departure": first_label(departures, otherwise="unreported"),
+            # Of a well's several facts in one panel row, all add to the rate but only one counts.
+            "counts": ~F.equal_null(F.lag("period").over(stay), "period"),
         }
     )
     # A producing month is the present of its own period, and the past of the next.
     rate, has_left = F.col("volume") / days_in_month("period"), F.col("departure") != "continuing"
-    figures = ["wells", "rate", "previous_rate"]
+    figures, counts = ["wells", "rate", "previous_rate"], F.col("counts")
     roles = [
-        (F.col("period"), F.col("arrival"), 1, rate, 0.0),
-        (following, F.col("departure"), has_left.cast("int"), 0.0, rate),
+        (F.col("period"), F.col("arrival"), counts.cast("int"), rate, 0.0),
+        (F.add_months("period", 1), F.col("departure"), (counts & has_left).cast("int"), 0.0, rate),
     ]
     both = one_row_each(dict(zip(["period", "movement", *figures], role)) for role in roles)
     return (
@@ -60,9 +70,10 @@ def well_movements(fact: DataFrame, groups: DataFrame, window: MonthWindow) -> D
     )
 
 
-def _producing_months(grouped_fact: DataFrame) -> DataFrame:
-    """Sum each well's positive ``volume`` per panel row, and say what else the ``well`` does."""
-    history = Window.partitionBy("well_id").orderBy(month_index("period"))
+def _producing_facts(grouped_fact: DataFrame) -> DataFrame:
+    """Repeat each positive ``volume`` per panel row, and say what else its ``well`` does."""
+    indexed = grouped_fact.withColumn("month_index", month_index("period"))
+    history = Window.partitionBy("well_id").orderBy("month_index")
     last, upcoming = history.rangeBetween(-1, -1), history.rangeBetween(1, 1)
     around = {}
     for fluid in FLUIDS:
@@ -74,7 +85,7 @@ def _producing_months(grouped_fact: DataFrame) -> DataFrame:
             "reports_next": F.count("*").over(upcoming) > 0,
         }
         around[fluid.name] = F.struct(*named(doings))
-    rows = per_entity(per_fluid(grouped_fact.withColumns(around)).where(F.col("native") > 0))
+    rows = per_entity(per_fluid(indexed.withColumns(around)).where(F.col("native") > 0))
     well = by_fluid(lambda fluid: F.col(fluid.name)).alias("well")
-    volume = F.sum(by_fluid(lambda fluid: fluid.to_volume(F.col("native")))).alias("volume")
-    return rows.groupBy("well_id", *PANEL_KEY, well).agg(volume)
+    volume = by_fluid(lambda fluid: fluid.to_volume(F.col("native"))).alias("volume")
+    return rows.select("well_id", "month_index", *PANEL_KEY, well, volume)
