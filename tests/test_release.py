@@ -389,3 +389,16 @@ def test_a_phase_notices_altered_input(out, files):
     shutil.copy(original, original.with_stem("added"))
     with pytest.raises(CheckFailed, match="outputs"):
         CandidateRun(inputs(), SUMMER, out).run("load")
+
+
+def test_only_rows_that_the_overview_could_show_are_hashed_to_be_compared(spark, copy):
+    row_hash = verification.row_hash
+
+    def hash_leaders_only(row):
+        is_needless = (F.col("asset") == "rows") | (F.col("volume_rank") > 5)
+        return F.when(is_needless, F.raise_error("hashed in vain")).otherwise(row_hash(row))
+
+    with patch.object(verification, "row_hash", hash_leaders_only):
+        found = verify_delivery(spark, f"{copy}/release", f"{copy}/delivery")
+    counts = dict(values(found.assets.where("verified"), "asset", "row_count"))
+    assert (counts["release"], counts["overview"], counts["oil-area"]) == (36, 28, 14)
