@@ -138,3 +138,20 @@ def test_a_large_group_is_digested_branch_by_branch(as_if_huge, node_leaves, siz
     with patch.object(digests, "_NODE_LEAVES", node_leaves):
         found = values(tree_digests(rows, ["k"], F.col("v"), ["n"]))
     assert found == [(n, n, node(map(str, range(n)), 2 * level)) for level, n in enumerate(sizes)]
+
+
+@pytest.mark.parametrize("name, most_bytes", [("rows.json", 0), ("rows", 2048)])
+def test_a_file_larger_than_a_split_is_shuffled_in_small_pieces_or_not_at_all(
+    spark, tmp_path, name, most_bytes
+):
+    map_to_rows, mapped = digests._map_to_rows, []
+
+    def keep_rows(*arguments, **more):
+        mapped.append(map_to_rows(*arguments, **more))
+        return mapped[-1]
+
+    folder = write(tmp_path, {name: b"".join(b'{"id":%d}\n' % n for n in range(9000))})
+    limits = {MAX_BLOCK_BYTES: "1000", "spark.sql.files.maxPartitionBytes": "32k"}
+    with options(limits), patch.object(digests, "_map_to_rows", keep_rows):
+        assert values(file_digests(spark, folder)) == plain_files(tmp_path)
+        assert max(len(piece.content or b"") for piece in mapped[0].collect()) == most_bytes

@@ -32,8 +32,9 @@ EMPTY_SHA256 = hashlib.sha256().hexdigest()
 # A tree has as many levels as it takes to bring its lowest nodes down to about so many leaves.
 _NODE_LEAVES = 4096
 _BRANCH_DIGITS = 2
-# The extensions of files that Spark's text reader would decompress.
-_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_EXTENSION = r"\.[a-z]+\d?$"
+# Arrow fills a batch with thousands of rows, so the pieces of a split file have to be small.
+_PIECE_BYTES = 2048
 _PIECE = "path string, byte_count bigint, offset bigint, number int, content binary, sha256 string"
 
 
@@ -110,9 +111,9 @@ def file_digests(
     """Give each file in a folder, or in some ``parts`` of it, its ``path``, size and ``sha256``.
 
     Only Spark's readers touch the files. One that fits a block is hashed as one value. Any larger
-    one, compressed or not, streams through the hash in the task that reads it. Only the files that
-    Spark splits among tasks are shuffled, as pieces keyed by path and offset. If ``lenient``, a
-    file that can't be read has a null hash.
+    one, compressed or not, streams through the hash in the task that reads it. Only a file without
+    an extension can't be kept in one task, and is shuffled as small pieces keyed by path and
+    offset. If ``lenient``, a file that can't be read has a null hash.
     """
     paths = [f"{folder}/{part}" for part in parts] or [folder]
     options = {"recursiveFileLookup": True, "ignoreCorruptFiles": lenient}
@@ -123,7 +124,7 @@ def file_digests(
     hashed = stored.where(is_block).select(*known, F.sha2("content", 256).alias("sha256"))
 
     if sum(files.measure(spark, path).bytes for path in paths) > max_block_bytes(spark):
-        extension = F.regexp_extract(F.lower("_metadata.file_name"), _COMPRESSED, 0)
+        extension = F.regexp_extract(F.lower("_metadata.file_name"), _EXTENSION, 0)
         path = files.relative_path(spark, folder, "path")
         for (kind,) in stored.where(~is_block).select(extension).distinct().collect():
             lines = spark.read.options(**options, **as_stored(kind)).text(paths, lineSep="\n")
@@ -170,8 +171,8 @@ def _streamed(lines: DataFrame) -> DataFrame:
             if split["is_whole"]:
                 yield {**split, "sha256": _hash_lines(contents, split["byte_count"])}
                 continue
-            for number, content in enumerate(contents):
-                yield {**split, "number": number, "content": content.to_pybytes()}
+            for number, piece in enumerate(chain.from_iterable(map(_cut, contents))):
+                yield {**split, "number": number, "content": piece}
 
     def hash_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for _, runs in _grouped(batches, "path"):
@@ -190,11 +191,16 @@ def _streamed(lines: DataFrame) -> DataFrame:
         "_metadata.file_block_length = _metadata.file_size as is_whole",
         "binary(concat(value, '\\n')) as content",
     )
-    pieces = _map_to_rows(scanned, hash_or_pass_on, _PIECE, rows_per_batch=1)
+    pieces = _map_to_rows(scanned, hash_or_pass_on, _PIECE)
     in_order = pieces.repartition("path").sortWithinPartitions("path", "offset", "number")
     return _map_to_rows(in_order, hash_pieces, "path string, byte_count bigint, sha256 string")
 
 
+def _cut(content: pa.Buffer) -> Iterator[bytes]:
+    for start in range(0, len(content), _PIECE_BYTES):
+        yield content[start : start + _PIECE_BYTES].to_pybytes()
+
+
 def _hash_lines(contents: Iterable[pa.Buffer], size: int) -> str | None:
     """Hash a file from its lines, each given with a line feed.
 
