@@ -156,3 +156,15 @@ def test_verdicts_about_files_that_were_altered_in_place_export_nothing(unexport
         shutil.copy(original, original.with_stem("added"))
     with pytest.raises(CheckFailed, match="landing/declarations, baseline, fact changed"):
         unexported.export()
+
+
+def test_the_small_files_of_many_feeds_are_written_by_all_cores(spark, judged, out):
+    schema = "feed_id bigint, inputs_sha256 string, passed_gates string, is_accepted boolean"
+    outcomes = frame(schema, [(feed, "", "", True) for feed in range(1, 25)]).coalesce(1)
+    sources = [judged.table(n).read() for n in ("mart", "reference_prices", "landing/manifest")]
+    release_feeds(outcomes, *sources, SUMMER, out)
+    assets = [f"feeds/*/asset={name}" for name in ("prices", "manifest", "manifest_files")]
+    for folders in (*assets, "receipts/*"):
+        tasks = [path.name.split("-")[1] for path in Path(out).glob(f"{folders}/part-*")]
+        assert len(tasks) == 24
+        assert len(set(tasks)) >= min(spark.sparkContext.defaultParallelism, 3)

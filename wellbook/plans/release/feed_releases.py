@@ -113,7 +113,7 @@ def release_feeds(
 
     def write(asset: str, rows: DataFrame, *sections: str) -> None:
         # Either way, a feed's rows lie together, so that it gets few files and not one per task.
-        rows = rows if sections else rows.hint("rebalance", "feed_id")
+        rows = rows if sections else _by_feed(rows)
         layout = ["feed_id", "asset", *sections]
         add_json_lines(rows.withColumn("asset", F.lit(asset)), f"{draft.folder}/feeds", layout)
 
@@ -132,12 +132,20 @@ def release_feeds(
     unpriced = _unpriced_months(documents, settings.window)
     write("manifest", _manifests(described, unpriced, settings))
     receipts = _receipts(described, sum(map(len, unpriced.values())))
-    add_json_lines(receipts, f"{draft.folder}/receipts", ["feed_id"])
+    add_json_lines(_by_feed(receipts), f"{draft.folder}/receipts", ["feed_id"])
     draft.verify()
     files.publish(spark, draft.folder, folder)
     return FeedReleases(spark, folder)
 
 
+def _by_feed(rows: DataFrame) -> DataFrame:
+    """Share the feeds among all cores.
+
+    Writing costs by the file here, while Spark would go by the few bytes and use a single task.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "feed_id")
+
+
 def _split_at_feed(path: Column) -> tuple[Column, Column]:
     feed_id = F.regexp_extract(path, "^feed_id=([^/]+)/", 1).try_cast("bigint").alias("feed_id")
     return feed_id, F.regexp_replace(path, "^feed_id=[^/]+/", "")
