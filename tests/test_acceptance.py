@@ -3,6 +3,7 @@
 import json
 import shutil
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tests.support import (
 )
 from tests.test_digests import plain_digest, plain_files
 from wellbook.errors import CheckFailed
+from wellbook.plans.release import feed_releases
 from wellbook.plans.release.acceptance import GATES, FeedAcceptance
 from wellbook.plans.release.feed_releases import FeedReleases, release_feeds
 from wellbook.plans.warehouse.dashboard import dashboard_month
@@ -168,3 +170,11 @@ def test_the_small_files_of_many_feeds_are_written_by_all_cores(spark, judged, o
         tasks = [path.name.split("-")[1] for path in Path(out).glob(f"{folders}/part-*")]
         assert len(tasks) == 24
         assert len(set(tasks)) >= min(spark.sparkContext.defaultParallelism, 3)
+
+
+def test_all_assets_are_reread_from_one_listing_of_the_feeds(judged, report):
+    read = feed_releases.read_json_lines
+    with patch.object(feed_releases, "read_json_lines", side_effect=read) as opened:
+        judged.releases.verify()
+    folders = [Path(call.args[1]).name for call in opened.call_args_list]
+    assert sorted(folders) == ["feeds", "receipts"]

@@ -13,10 +13,12 @@ All feeds are written together, by one job for each asset, but a feed's folder n
 Paths are relative to the feed's folder, so a copy of it can be checked wherever it lies.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wellbook.errors import require
 from wellbook.fluids import FLUID_NAMES
@@ -27,6 +29,7 @@ from wellbook.operators.joins import lookup, stack
 from wellbook.plans.release.export import ENTITIES, PRICES, PRODUCTION, ROWS, as_published, in_order
 from wellbook.plans.release.inventory import FILE_FIELDS, FILE_LIST, asset_name, file_faults
 from wellbook.plans.release.price_series import price_documents
+from wellbook.session import in_parallel
 from wellbook.settings import MonthWindow, Settings
 from wellbook.sources.formats import add_json_lines, read_json_lines
 from wellbook.storage import files
@@ -58,11 +61,19 @@ class FeedReleases:
 
     def asset(self, name: str, schema: str) -> DataFrame:
         """Read some fields of one asset of all feeds, with the ``feed_id`` and the ``file``."""
-        root = f"{self.folder}/feeds"
-        rows = read_json_lines(self.spark, root, schema, recursiveFileLookup=True)
+        return self.assets({name: schema})[name]
+
+    def assets(self, schemas: Mapping[str, str]) -> dict[str, DataFrame]:
+        """Read each :meth:`asset` from one listing of the feeds; no two may name the same field."""
+        root, fields = f"{self.folder}/feeds", ", ".join(schemas.values())
+        rows = read_json_lines(self.spark, root, fields, recursiveFileLookup=True)
         feed_id, path = _split_at_feed(files.relative_path(self.spark, root))
-        of_asset = rows.where(path.startswith(f"asset={name}/"))
-        return of_asset.select(feed_id, path.alias("file"), "*")
+        return {
+            name: rows.where(path.startswith(f"asset={name}/")).select(
+                feed_id, path.alias("file"), *StructType.fromDDL(schema).names
+            )
+            for name, schema in schemas.items()
+        }
 
     def stored_files(self) -> DataFrame:
         """Hash each feed's files, other than those of its manifest."""
@@ -73,16 +84,22 @@ class FeedReleases:
 
     def faults(self) -> DataFrame:
         """Reread every release, and name each ``check`` of its manifest or receipt that fails."""
-        found = self.stored_files()
+        schemas = {
+            ROWS: "position bigint",
+            PRICES: "prices array<string>",
+            "manifest": ", ".join(f"{name} {kind}" for name, kind in _FIGURES.items()),
+            FILE_LIST: FILE_FIELDS,
+        }
+        found, stored, receipts = in_parallel(
+            self.spark, self.stored_files, lambda: self.assets(schemas), self.receipts
+        )
         section = F.regexp_extract("file", "section=([^/]+)", 1)
-        rows = self.asset(ROWS, "position bigint").withColumn("section", section)
-        read_back = _figures(rows, self.asset(PRICES, "prices array<string>"), found)
-        fields = ", ".join(f"{name} {kind}" for name, kind in _FIGURES.items())
+        read_back = _figures(stored[ROWS].withColumn("section", section), stored[PRICES], found)
         claims = {
-            "manifest_differs": self.asset("manifest", fields),
-            "receipt_differs": self.receipts().where(F.col("status") == "released"),
+            "manifest_differs": stored["manifest"],
+            "receipt_differs": receipts.where(F.col("status") == "released"),
         }
-        faults = [file_faults(self.asset(FILE_LIST, FILE_FIELDS), found, ["feed_id"])]
+        faults = [file_faults(stored[FILE_LIST], found, ["feed_id"])]
         for check, claimed in claims.items():
             agreeing = stack([read_back, claimed]).groupBy("feed_id", *_FIGURES).count()
             faults.append(agreeing.where("count != 2").select("feed_id", *named({"check": check})))
