@@ -21,6 +21,7 @@ from tests.support import (
     feature,
     frame,
     layer,
+    options,
     page,
     record,
     tables,
@@ -38,6 +39,7 @@ from wellbook.plans.release.candidate import PHASES, CandidateRun
 from wellbook.plans.release.queries import release_bundle
 from wellbook.plans.release.review import RowReview
 from wellbook.plans.release.verification import verify_delivery
+from wellbook.session import MAX_BLOCK_BYTES
 from wellbook.storage.table import Table
 
 SUMMER = accepting("2026-07", "2026-08")
@@ -402,3 +404,10 @@ def test_only_rows_that_the_overview_could_show_are_hashed_to_be_compared(spark,
         found = verify_delivery(spark, f"{copy}/release", f"{copy}/delivery")
     counts = dict(values(found.assets.where("verified"), "asset", "row_count"))
     assert (counts["release"], counts["overview"], counts["oil-area"]) == (36, 28, 14)
+
+
+def test_released_rows_come_in_files_that_fit_a_block(finished, mart, prices, out):
+    with options({MAX_BLOCK_BYTES: "8192", "spark.sql.shuffle.partitions": "1"}):
+        release = export.export_release(mart, prices, SUMMER, out)
+    assert max(size for _, size, _ in plain_files(Path(out), "rows")) <= 8192
+    assert values(release.rows()) == values(finished.release.rows())
