@@ -411,3 +411,10 @@ def test_released_rows_come_in_files_that_fit_a_block(finished, mart, prices, ou
         release = export.export_release(mart, prices, SUMMER, out)
     assert max(size for _, size, _ in plain_files(Path(out), "rows")) <= 8192
     assert values(release.rows()) == values(finished.release.rows())
+
+
+def test_shards_are_cut_by_the_size_of_a_block_too(finished, out):
+    with options({MAX_BLOCK_BYTES: "2000", "spark.sql.files.minPartitionNum": "1"}):
+        shards.deliver(finished.release, out)
+    lines = [gzip.decompress(path.read_bytes()).count(b"\n") for path in Path(out).rglob("*.gz")]
+    assert (max(lines), sum(lines)) == (5, 60)
