@@ -5,8 +5,9 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import declaration, frame, options, tables, values
+from tests.support import declaration, frame, options, page, tables, values
 from wellbook.catalog import QUERIES
 from wellbook.plans.ingest.review import Downloads
 from wellbook.plans.release import queries as release_queries
@@ -14,6 +15,7 @@ from wellbook.plans.warehouse.cells import mark_shared_wells
 from wellbook.plans.warehouse.models import Models
 from wellbook.plans.wells.turnover import well_movements
 from wellbook.settings import DEFAULTS
+from wellbook.sources import price_html
 from wellbook.sources.declaration_csv import read_records
 from wellbook.sources.tables import Tables
 
@@ -127,3 +129,17 @@ def test_turnover_takes_more_tasks_for_more_facts_and_keeps_no_sums_per_well(pla
     for facts, tasks in ((10**8, 400), (10**9, 4000)):
         plan = plan_of(well_movements(*inputs, most_facts=facts))
         assert re.search(rf"hashpartitioning\(well_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
+def test_bare_numbers_on_a_price_page_are_not_searched_for_references():
+    decode = price_html.decode_plain_references
+
+    def decode_others_only(cell):
+        return F.when(cell == "80.00", F.raise_error("decoded in vain")).otherwise(decode(cell))
+
+    saved = page(1, "oil", [])
+    cells = ["2025", *["80.00"] * 10, " 81.00 ", "&#56;2.00"]
+    saved["html"] += f"<table><tr><td>{'<td>'.join(cells)}</table>"
+    with patch.object(price_html, "decode_plain_references", decode_others_only):
+        quotes = price_html.read_pages(frame("price_pages", [saved])).select(F.inline("quotes"))
+    assert values(quotes, "price") == [*[80] * 10, 81, 82]

@@ -83,8 +83,8 @@ def _quotes(html: Column) -> Column:
 
 
 def _cell_text(cell: Column) -> Column:
-    """Decode a cell's character references and trim it."""
-    return strip(decode_plain_references(cell))
+    """Decode a cell's character references and trim it; a bare number needs neither."""
+    return F.when(matches(cell, r"[\d.]*+"), cell).otherwise(strip(decode_plain_references(cell)))
 
 
 def _release_date(html: Column) -> Column:
