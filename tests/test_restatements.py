@@ -97,3 +97,18 @@ def test_every_movement_of_a_well():
         ("B", "moved_in", 1, 62, 0),
     ]
     assert set(values(moves, "fluid", "period")) == {("gas", month(f"2026-0{n}")) for n in (5, 6)}
+
+
+def test_the_snapshots_are_paired_once_for_both_transfers_and_causes(reviewed, out):
+    audit = RestatementAudit(reviewed.models, reviewed.baseline, out)
+    standing, transitions = restatements.standing, restatements.dimension_transitions
+    with (
+        patch.object(restatements, "standing", side_effect=standing) as resolved,
+        patch.object(restatements, "dimension_transitions", side_effect=transitions) as compared,
+    ):
+        audit.review()
+        audit.audit()
+    assert resolved.call_count == 2
+    wells = [values(side, "well_id") for side in compared.call_args.args]
+    # Well 1 is there for its new June only, and well 4 didn't change.
+    assert wells == [[2, 5, 6], [1, 2, 3, 5, 7]]

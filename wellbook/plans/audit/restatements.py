@@ -8,6 +8,8 @@
 ==================  =====================================================================
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +19,18 @@ from wellbook.functions.hashing import row_hash
 from wellbook.functions.numbers import differs, or_zero, snap_to_zero
 from wellbook.functions.reshape import by_fluid, named, one_row_each
 from wellbook.functions.rules import first_label
+from wellbook.operators.diff import keyed_diff
 from wellbook.operators.digests import stored_digest, tree_digests
 from wellbook.plans.audit import baseline as revisions
 from wellbook.plans.audit.reclassifications import standing
 from wellbook.plans.audit.snapshots import dimension_transitions
 from wellbook.plans.warehouse.entities import DIMENSIONS, entity_id, with_groups
-from wellbook.plans.warehouse.facts import FACT_KEY, STAGED_FIELDS, per_fluid
+from wellbook.plans.warehouse.facts import FACT_KEY, MEASURES, STAGED_FIELDS, per_fluid
 from wellbook.plans.warehouse.models import Models
 from wellbook.plans.warehouse.panel import PANEL_KEY
 from wellbook.session import in_parallel
 from wellbook.storage import files
-from wellbook.storage.scratch import materialize
+from wellbook.storage.scratch import materialize, store_scratch
 from wellbook.storage.table import Table
 
 CAUSES = ["revised", "moved", "rescoped", "filed_or_lost"]
@@ -48,11 +51,15 @@ class RestatementAudit:
     def review(self) -> None:
         """Apply the corrections and then the transfers to a copy of the baseline, and bind it."""
         files.refuse_existing(self.spark, f"{self.folder}/binding.json")
-        models, tables = self.models, self.models.tables
+        tables = self.models.tables
         entries, groups = tables["reviewed_corrections"], tables["company_groups"]
-        revision = revisions.correct(self.baseline.read(), entries, groups)
-        corrected = revisions.store_corrected(revision, f"{self.folder}/corrected")
-        transitions = dimension_transitions(models.prior.fact, models.fact)
+
+        def correct() -> DataFrame:
+            revision = revisions.correct(self.baseline.read(), entries, groups)
+            return revisions.store_corrected(revision, f"{self.folder}/corrected")
+
+        corrected, changed = in_parallel(self.spark, correct, lambda: self._changed)
+        transitions = dimension_transitions(*(side.where("is_inside") for side in changed))
         revisions.store_transferred(corrected, transitions, f"{self.folder}/transferred")
         files.write_json(self.spark, f"{self.folder}/binding.json", self._digests())
 
@@ -74,7 +81,7 @@ class RestatementAudit:
             self.spark,
             self.reviewed_baseline,
             lambda: materialize(revisions.in_covered_months(models.volume_panel, models.prior)),
-            lambda: materialize(change_causes(models)),
+            lambda: materialize(change_causes(models, self._changed)),
         )
         before = revisions.reconcile_anchors(self.baseline.read(), panel)
         after = revisions.reconcile_anchors(reviewed, panel)
@@ -93,6 +100,10 @@ class RestatementAudit:
         report.replace(rows.where("blocks_export"), verify=lambda _: _verdict(rows))
         return rows
 
+    @cached_property
+    def _changed(self) -> list[DataFrame]:
+        return changed_well_months(self.models)
+
     @property
     def _reviewed(self) -> Table:
         return Table(self.spark, f"{self.folder}/transferred/baseline")
@@ -109,15 +120,31 @@ class RestatementAudit:
         return dict(zip(digests, in_parallel(self.spark, *digests.values())))
 
 
-def change_causes(models: Models) -> DataFrame:
+def changed_well_months(models: Models) -> list[DataFrame]:
+    """Give the retained and the current :func:`standing` of each well-month where they differ.
+
+    Only these can be transfers or causes, so the whole snapshots are paired just once for both.
+    """
+    sides = [standing(m.tables["declarations"], m.settings) for m in (models.prior, models)]
+    compared = ["is_inside", "period", "company_id", "area_id", *MEASURES]
+    pairs = keyed_diff(*sides, FACT_KEY, compared)
+    changed = store_scratch(pairs.where(F.col("classification") != "identical"))
+    return [
+        changed.where(F.isnotnull(side)).select(*FACT_KEY, f"{side}.*")
+        for side in ("before", "after")
+    ]
+
+
+def change_causes(models: Models, changed: list[DataFrame] | None = None) -> DataFrame:
     """Split each panel row's change since the retained snapshot into its ``CAUSES``.
 
     A well-month that is a fact on both sides was *revised* for a row that has it both times, and
     *moved* for any other. One that is a fact on one side was *rescoped* if the other declares it
-    only out of scope, and else *filed or lost*. Unchanged facts are dropped as soon as they meet.
+    only out of scope, and else *filed or lost*. Pass the :func:`changed_well_months` if known.
     """
-    old, new = F.col("old"), F.col("new")
-    pairs = _side(models.prior, "old").join(_side(models, "new"), FACT_KEY, "full")
+    old, new, groups = F.col("old"), F.col("new"), models.tables["company_groups"]
+    before, after = changed or changed_well_months(models)
+    pairs = _side(before, groups, "old").join(_side(after, groups, "new"), FACT_KEY, "full")
     sides = [{"sign": 1, "own": new, "other": old}, {"sign": -1, "own": old, "other": new}]
     facts = pairs.where(~old.eqNullSafe(new)).select(one_row_each(sides)).where("own.is_inside")
 
@@ -140,12 +167,10 @@ def change_causes(models: Models) -> DataFrame:
     return changes.agg(*[snap_to_zero(or_zero(sums[name]), _NOISE).alias(name) for name in sums])
 
 
-def _side(snapshot: Models, name: str) -> DataFrame:
-    declared = standing(snapshot.tables["declarations"], snapshot.settings)
+def _side(declared: DataFrame, groups: DataFrame, name: str) -> DataFrame:
     entities = named({kind: entity_id(kind) for kind in DIMENSIONS})
     shown = F.struct("is_inside", "period", *entities, *[fluid.native_column for fluid in FLUIDS])
-    grouped = with_groups(declared, snapshot.tables["company_groups"])
-    return grouped.select(*FACT_KEY, shown.alias(name))
+    return with_groups(declared, groups).select(*FACT_KEY, shown.alias(name))
 
 
 def _source_digest(declarations: DataFrame) -> str:
