@@ -147,3 +147,19 @@ def test_one_row_of_each_class_stays():
 def test_the_sample_corpus_matches_all_pairs(spark, sample_dir):
     rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert classes_of(queries.near_duplicates(spark, sample_dir)) == brute_force(rows)
+
+
+def test_members_are_dealt_into_tiles_only_once(spark):
+    near, dealt = NearCopies(block_docs=10, fan_out=8), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            dealt.add(len(batch))
+            yield batch
+
+    rows = [(7, doc, 100, doc == 0) for doc in range(200)]
+    members = frame(rows, "group long, doc_id long, bytes long, is_probe boolean")
+    texts = frame([(doc, str(doc)) for doc in range(200)], "doc_id long, text string")
+    tiles = near_dedup._tiles(members, near)
+    shipped = near_dedup._with_texts(tiles.mapInArrow(count_rows, tiles.schema), texts, near)
+    assert len(shipped.collect()) == dealt.value == 219

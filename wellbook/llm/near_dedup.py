@@ -286,6 +286,7 @@ def _tiles(members: DataFrame, near: NearCopies) -> DataFrame:
 
 def _with_texts(tiles: DataFrame, texts: DataFrame, near: NearCopies) -> DataFrame:
     """Fetch the texts of the tiles. Each relay gets a copy, so no join key serves many tiles."""
+    tiles = stored(tiles)
     relayed = tiles.where("relay > 0").groupBy("doc_id").agg(F.max("relay").alias("last"))
     relays = F.sequence(F.lit(0), F.coalesce("last", F.lit(0)), F.lit(near.fan_out))
     copies = lookup(texts, stored(relayed), ["doc_id"], "left").select(
